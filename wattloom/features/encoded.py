@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import NumericType, StringType
 
-from wattloom.features.table import FeatureTable, Layout
+from wattloom.features.table import FeatureTable, Layout, first_values
 from wattloom.features.vocabulary import Vocabulary, count_uses
 from wattloom.functions.times import calendar_categories, cyclic_coordinates
 from wattloom.operators.columns import as_doubles, fill_nulls
@@ -48,10 +48,13 @@ class EncodedRecipe:
 
     def from_raw(self, rows: DataFrame, side: SideTables) -> FeatureTable:
         """Features of tagged raw rows."""
-        layout, carried = together(
-            side.spark, lambda: self.learn_layout(rows, side), lambda: with_carried_weather(rows, side)
+        layout, carried, origin = together(
+            side.spark,
+            lambda: self.learn_layout(rows, side),
+            lambda: with_carried_weather(rows, side),
+            lambda: first_values(rows, ROOM),
         )
-        return self.from_carried(carried, side, layout)
+        return replace(self.from_carried(carried, side, layout), origin=origin)
 
     def from_carried(self, rows: DataFrame, side: SideTables, layout: Layout) -> FeatureTable:
         """Features of rows that have their weather. Homes and rooms are encoded before they are joined."""

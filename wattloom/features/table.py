@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -22,6 +22,12 @@ from wattloom.sources.outputs import Output
 MAX_DENSE_COLUMNS = 4096
 
 
+def first_values(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:
+    """The values of the first row that has all the named numbers, if there is one."""
+    complete = rows.selectExpr(*map(quoted, names)).where(" AND ".join(f"{quoted(n)} IS NOT NULL" for n in names))
+    return dict(zip(names, map(float, complete.first() or ())))
+
+
 @dataclass(frozen=True, eq=False)
 class Layout:
     """The features of a table: its numeric columns in order, then the indicators of its vocabulary."""
@@ -69,10 +75,15 @@ class Layout:
 
 @dataclass(frozen=True, eq=False)
 class FeatureTable:
-    """Rows with a finite double for each numeric feature and an `indicators` array. Other columns ride along."""
+    """Rows with a finite double for each numeric feature and an `indicators` array. Other columns ride along.
+
+    `origin` gives a typical value for those features that may lie far from 0. Fits measure from there, so
+    that sums of squares keep their precision. Without it they look at the first row.
+    """
 
     rows: DataFrame
     layout: Layout
+    origin: Mapping[str, float] | None = None
 
     @classmethod
     def from_columns(cls, rows: DataFrame, numeric: Sequence[str], encoded: Sequence[str] = ()) -> FeatureTable:

@@ -66,9 +66,9 @@ def k_means(points: DataFrame, key: str, column: str, size: int, k: int) -> tupl
 
 def _summarise(points: DataFrame, key: str, column: str, centres: np.ndarray, earlier: np.ndarray, mean_point) -> list:
     """For each centre that attracts points: their mean, their lowest key, and how many were elsewhere `earlier`."""
-    assigned = points.selectExpr("*", f"{_nearest(column, centres)} AS at", f"{_nearest(column, earlier)} AS was")
-    facts = (mean_point.alias("centre"), F.min(key).alias("lowest"), F.expr("count_if(at <> was) AS n_moved"))
-    return sorted(assigned.groupBy("at").agg(*facts).collect())
+    assigned = points.selectExpr("*", f"{_nearest(column, centres)} AS _at", f"{_nearest(column, earlier)} AS _was")
+    facts = (mean_point.alias("centre"), F.min(key).alias("lowest"), F.expr("count_if(_at <> _was) AS n_moved"))
+    return sorted(assigned.groupBy(F.col("_at").alias("at")).agg(*facts).collect())
 
 
 def _with_farthest(points: DataFrame, column: str, centres: np.ndarray, k: int) -> np.ndarray:

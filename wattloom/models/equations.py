@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.features.table import FeatureTable, Layout
-from wattloom.functions.sql_text import quoted
+from wattloom.features.table import FeatureTable, Layout, first_values
+from wattloom.functions.sql_text import double_literal, quoted
 from wattloom.models import kernels
 from wattloom.models.variables import CONSTANT, FIRST_FEATURE, TARGET, first_indicator, in_spans, variable_spans
 from wattloom.models.weights import Accuracy, LinearWeights
@@ -35,11 +35,11 @@ class Moments:
     scatter: np.ndarray
 
     @classmethod
-    def of_sums(cls, sums: np.ndarray) -> Moments:
+    def of_sums(cls, sums: np.ndarray, origin: np.ndarray) -> Moments:
         n_rows = sums[CONSTANT, CONSTANT]
         scatter = sums - np.outer(sums[CONSTANT], sums[CONSTANT]) / n_rows
         varies = np.diag(scatter) > _NOISE * np.diag(sums)
-        return cls(n_rows, sums[CONSTANT] / n_rows, scatter * np.outer(varies, varies))
+        return cls(n_rows, origin + sums[CONSTANT] / n_rows, scatter * np.outer(varies, varies))
 
     @property
     def varying_features(self) -> np.ndarray:
@@ -57,20 +57,29 @@ class NormalEquations:
 
     Sums add up, so one pass over the rows serves every penalty, every union of segments (folds, months)
     and every subset of the features. `entries` holds the non-zero upper triangle: segment, i, j, total.
+    The label and numeric features are measured from their value in `origin`, or from 0.
     """
 
-    def __init__(self, entries: DataFrame, layout: Layout):
-        self.layout = layout
+    def __init__(self, entries: DataFrame, layout: Layout, origin: Mapping[str, float]):
+        self.layout, self.origin = layout, origin
         self.entries = stage(entries.groupBy("segment", "i", "j").agg(F.sum("total").alias("total")))
 
     @classmethod
     def of(cls, features: FeatureTable) -> NormalEquations:
         """Sum over the rows with a finite label, by their `segment` column if they have one."""
-        return cls.of_groups(labelled(features.rows), features.layout)
+        rows, origin = labelled(features.rows), features.origin
+        if origin is None:
+            origin = first_values(rows, (LABEL, *features.layout.numeric))
+        return cls.of_groups(rows, features.layout, origin)
 
     @classmethod
     def of_groups(
-        cls, groups: DataFrame, layout: Layout, size: str = "1", scatter: Mapping[tuple[str, str], str] | None = None
+        cls,
+        groups: DataFrame,
+        layout: Layout,
+        origin: Mapping[str, float],
+        size: str = "1",
+        scatter: Mapping[tuple[str, str], str] | None = None,
     ) -> NormalEquations:
         """Sum over groups of rows, each given by its `size` and the means of its label and features.
 
@@ -80,14 +89,18 @@ class NormalEquations:
         dense = (LABEL, *layout.numeric)
         number = {name: at for at, name in enumerate(dense, TARGET)}
         pairs = [tuple(sorted((number[a], number[b]))) for a, b in scatter]
+        shifted = (quoted(name) + (f" - {double_literal(origin[name])}" if name in origin else "") for name in dense)
         columns = groups.selectExpr(
             f"CAST({'segment' if 'segment' in groups.columns else 0} AS INT) AS _segment",
             f"CAST({size} AS DOUBLE) AS _size",
             "indicators",
-            *(f"{value} AS _x{at}" for at, value in enumerate([*map(quoted, dense), *scatter.values()])),
+            *(f"{value} AS _x{at}" for at, value in enumerate([*shifted, *scatter.values()])),
         )
         kernel = partial(kernels.sum_products, n_dense=len(dense), extra_pairs=pairs)
-        return cls(columns.mapInArrow(kernel, kernels.PRODUCTS_SCHEMA), layout)
+        return cls(columns.mapInArrow(kernel, kernels.PRODUCTS_SCHEMA), layout, origin)
+
+    def _at_origin(self, weights: LinearWeights) -> dict[str, float]:
+        return {name: w * self.origin.get(name, 0.0) for name, w in zip(self.layout.numeric, weights.numeric.tolist())}
 
     @cached_property
     def is_narrow(self) -> bool:
@@ -130,7 +143,8 @@ class NormalEquations:
             i, j, total = (column.to_numpy() for column in self.summed(segments).toArrow().columns)
         upper = np.zeros((FIRST_FEATURE + self.layout.width,) * 2)
         np.add.at(upper, (i, j), total)
-        return Moments.of_sums(upper + np.triu(upper, 1).T)
+        origin = [0.0, *(self.origin.get(name, 0.0) for name in (LABEL, *self.layout.numeric))]
+        return Moments.of_sums(upper + np.triu(upper, 1).T, np.pad(origin, (0, self.layout.vocabulary.width)))
 
     def ridge(
         self, penalty: float, segments: Collection[int] | None = None, without: Collection[str] = ()
@@ -144,7 +158,9 @@ class NormalEquations:
         dropped = [variable_spans(self.layout)[name] for name in without]
         if not self.is_narrow:
             kept = self.summed(segments).where(f"NOT {in_spans('i', dropped)} AND NOT {in_spans('j', dropped)}")
-            return solve_wide_ridge(kept, self.layout, penalty)
+            shifted = solve_wide_ridge(kept, self.layout, penalty)
+            offset = self.origin.get(LABEL, 0.0) - sum(self._at_origin(shifted).values())
+            return replace(shifted, intercept=shifted.intercept + offset)
         moments = self.moments(segments)
         free = np.setdiff1d(moments.varying_features, [variable for span in dropped for variable in span])
         values, error = _solve_scaled(
@@ -165,7 +181,8 @@ class NormalEquations:
             for name, span in spans.items()
         )
         totals = sums.join(weights.indicator_table(), "position", "left").agg(*shares).first()
-        return {name: (total or 0.0) / self.n_rows() for name, total in zip(spans, totals)}
+        base = self._at_origin(weights)
+        return {name: base.get(name, 0.0) + (total or 0.0) / self.n_rows() for name, total in zip(spans, totals)}
 
 
 def _solve_scaled(matrix: np.ndarray, target: np.ndarray, is_regular: bool) -> tuple[np.ndarray, float]:

@@ -19,9 +19,9 @@ from wattloom.features.table import Layout
 from wattloom.models.equations import NormalEquations
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.readings import labelled
-from wattloom.schemas import LABEL, METER
+from wattloom.schemas import LABEL, METER, ROOM
 from wattloom.session import together
-from wattloom.sources.staging import stage
+from wattloom.sources.staging import Staged, stage_with
 
 _TERMS = {LABEL: (LABEL, None), **VARYING}
 
@@ -51,18 +51,19 @@ class MeterSums:
     recipe: PhysicsRecipe
     side: SideTables
     sums: DataFrame
+    origin: dict[str, float]
 
     @classmethod
     def of(cls, readings: DataFrame, side: SideTables, segment: Column | None = None) -> MeterSums:
         """Sum labelled readings. `segment` may use the parsed time; rows for which it is null are left out."""
 
-        def summed() -> DataFrame:
+        def summed() -> tuple[Staged, dict]:
             rows = labelled_signals(readings, side).withColumn("segment", F.lit(0) if segment is None else segment)
             sums = rows.groupBy("segment", *METER).agg(*product_sums([LABEL, *signals()]))
-            return stage(sums).table.where("segment IS NOT NULL")
+            return stage_with(sums, **{name: F.expr(f"coalesce(rint(avg({name})), 0)") for name in ROOM})
 
-        recipe, sums = together(side.spark, lambda: PhysicsRecipe.fit(readings, side), summed)
-        return cls(recipe, side, sums)
+        recipe, (sums, origin) = together(side.spark, lambda: PhysicsRecipe.fit(readings, side), summed)
+        return cls(recipe, side, sums.table.where("segment IS NOT NULL"), origin)
 
     def equations(self, indicators: bool = True) -> NormalEquations:
         """The normal equations of all physics features, or of the numeric ones alone."""
@@ -76,4 +77,4 @@ class MeterSums:
         if not indicators:
             layout = Layout.of_numbers(layout.spark, layout.numeric)
             groups = layout.vocabulary.with_indicators(groups)
-        return NormalEquations.of_groups(groups, layout, "n", scatter)
+        return NormalEquations.of_groups(groups, layout, self.origin, "n", scatter)

@@ -39,7 +39,9 @@ def weather_pivot(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _joined(spark: SparkSession, input_dir: str, side_table: DataFrame, *keys: str) -> DataFrame:
-    return with_zero_counts(Lookup.of(side_table, *keys).attach(read_input(spark, input_dir, "readings")))
+    readings = read_input(spark, input_dir, "readings")
+    joined = with_zero_counts(Lookup.of(side_table, *keys).attach(readings))
+    return joined.select(*readings.columns, *side_table.drop(*keys).columns)
 
 
 def join_homes(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -70,7 +72,8 @@ def join_other_appliances(spark: SparkSession, input_dir: str) -> DataFrame:
 def join_weather_nearest_hour(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every reading with the weather of its location and nearest hour, before any gap is filled."""
     tables = read_inputs(spark, input_dir, "readings", "homes", "weather")
-    return SideTables.for_weather(tables, METRICS).with_weather(tables["readings"])
+    joined = SideTables.for_weather(tables, METRICS).with_weather(tables["readings"])
+    return joined.select(*tables["readings"].columns, "location", *METRICS)
 
 
 def forward_fill(spark: SparkSession, input_dir: str) -> DataFrame:

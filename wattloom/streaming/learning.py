@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,10 +60,11 @@ class RunningRidge:
         earlier = self.models.batches()
         if batch in earlier:
             return
-        equations = NormalEquations.of(features)
+        # Sums of different batches can only be added if they are measured from the same origin.
+        equations = NormalEquations.of(replace(features, origin={}))
         if earlier:
             sums = self.output.spark.read.schema(PRODUCTS_SCHEMA).parquet(f"{self.models.path(earlier[-1])}/sums")
-            equations = NormalEquations(sums.unionByName(equations.entries.table), features.layout)
+            equations = NormalEquations(sums.unionByName(equations.entries.table), features.layout, equations.origin)
         with self.output.drafting(self.models.entry(batch)) as draft:
             equations.entries.table.write.parquet(f"{draft}/sums")
             Ridge(self.penalty).fit_equations(equations).save(draft)

@@ -28,5 +28,10 @@ def append_stream(stream: DataFrame, output: Output, name: str, interval: str |
 def apply_stream(
     stream: DataFrame, output: Output, apply: Callable[[DataFrame, int], object], interval: str | None = None
 ) -> None:
-    """Call `apply` with each batch and its rising number. After a stop, the last batch may come again."""
+    """Call `apply` with each batch and its rising number. After a stop, the last batch may come again.
+
+    If nothing has ever arrived, it gets an empty batch numbered -1, so that its tables exist all the same.
+    """
     _run(stream.writeStream.foreachBatch(apply), output, interval)
+    if not output.files.names(output.path("progress/commits")):
+        apply(output.spark.createDataFrame([], stream.schema), -1)
