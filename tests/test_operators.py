@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same, values
 from tests.support.limits import TINY_LIMITS, settings
-from wattloom.operators.columns import as_doubles, fill_nulls, numeric_columns, text_columns
+from wattloom.operators.columns import as_doubles, as_features, numeric_columns, text_columns
 from wattloom.operators.fill import carry_forward
 from wattloom.operators.lookup import Lookup
 from wattloom.operators.neighbours import nearest_neighbours
@@ -101,5 +101,5 @@ def test_columns_by_type_and_their_conversion(spark):
     schema = "`a.b` string, flag boolean, `odd``name` double, n int"
     rows = local_rows(spark, [("3+", True, float("inf"), None), (" 2 ", False, 1.5, 4)], schema)
     assert (text_columns(rows), numeric_columns(rows)) == (["a.b"], ["odd`name", "n"])
-    filled = fill_nulls(as_doubles(rows, rows.columns), {"a.b": 10, "n": 0})
+    filled = as_features(as_doubles(rows, rows.columns), {"a.b": 10, "n": 0})
     assert values(filled) == [(10.0, 1.0, None, 0.0), (2.0, 0.0, 1.5, 4.0)]

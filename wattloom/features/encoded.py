@@ -8,10 +8,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import NumericType, StringType
 
+from wattloom.features.side import SideFeatures
 from wattloom.features.table import FeatureTable, Layout, first_values
 from wattloom.features.vocabulary import Vocabulary, count_uses
 from wattloom.functions.times import calendar_categories, cyclic_coordinates
-from wattloom.operators.columns import as_doubles, fill_nulls
+from wattloom.operators.columns import as_features
 from wattloom.operators.enrich import SideTables, with_carried_weather
 from wattloom.operators.homes import HOME_TOTALS
 from wattloom.operators.weather import MEASURES
@@ -38,9 +39,12 @@ class EncodedRecipe:
         """The same recipe with some text columns left unencoded."""
         return replace(self, encoded=tuple(name for name in self.encoded if name not in columns))
 
-    def learn_layout(self, rows: DataFrame, side: SideTables) -> Layout:
-        """Find the levels that tagged rows use. Rows are counted per meter first, and only then joined to text."""
-        timed = side.with_weather(rows).withColumns(self.time_columns(TIME))
+    def learn_layout(self, rows: DataFrame, side: SideTables, with_weather: DataFrame | None = None) -> Layout:
+        """Find the levels that tagged rows use. Rows are counted per meter first, and only then joined to text.
+
+        `with_weather` holds the same rows with parsed time and weather, if they are at hand already.
+        """
+        timed = (with_weather or side.with_weather(rows)).withColumns(self.time_columns(TIME))
         per_meter = side.with_dwelling(count_uses(rows, *METER))
         per_moment = [name for name in self.encoded if name not in DWELLING_TEXT]
         uses = [per_meter, count_uses(timed, *per_moment)] if per_moment else [per_meter]
@@ -48,22 +52,16 @@ class EncodedRecipe:
 
     def from_raw(self, rows: DataFrame, side: SideTables) -> FeatureTable:
         """Features of tagged raw rows."""
-        layout, carried, origin = together(
-            side.spark,
-            lambda: self.learn_layout(rows, side),
-            lambda: with_carried_weather(rows, side),
-            lambda: first_values(rows, ROOM),
-        )
-        return replace(self.from_carried(carried, side, layout), origin=origin)
-
-    def from_carried(self, rows: DataFrame, side: SideTables, layout: Layout) -> FeatureTable:
-        """Features of rows that have their weather. Homes and rooms are encoded before they are joined."""
-        words = layout.vocabulary
-        joined = words.encode(rows.withColumns(self.time_columns(TIME)))
+        return self.from_carried(with_carried_weather(rows, side), side)
+
+    def from_carried(self, rows: DataFrame, side: SideTables) -> FeatureTable:
+        """Features of tagged rows that have their weather. Homes and rooms are encoded before they are joined."""
+        layout, origin = together(side.spark, lambda: self.learn_layout(rows, side, rows), lambda: first_values(rows, ROOM))
+        joined = layout.vocabulary.with_indicators(rows.withColumns(self.time_columns(TIME)))
+        own = dict.fromkeys(set(self.numeric) & set(joined.columns), 0.0)
         for lookup in (side.homes, side.rooms):
-            joined = lookup.derive(words.encode(lookup.table).drop(*DWELLING_TEXT)).attach(joined)
-        numbers = fill_nulls(as_doubles(joined, self.numeric), dict.fromkeys(self.numeric, 0.0))
-        return FeatureTable(words.with_indicators(numbers), layout)
+            joined = SideFeatures.of(lookup, layout).attach(joined)
+        return FeatureTable(as_features(joined, own), layout, origin)
 
     def from_enriched(self, enriched: DataFrame) -> FeatureTable:
         """Features of a stored enriched table, which needs no side table any more."""

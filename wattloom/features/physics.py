@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.features.encoded import PERIOD_COLUMNS
+from wattloom.features.side import SideFeatures
 from wattloom.features.table import FeatureTable, Layout
 from wattloom.features.vocabulary import Vocabulary, count_uses
-from wattloom.functions.numbers import finite_or_null
 from wattloom.functions.physics import (
+    INDOOR_TEMPERATURE,
     active_residents,
     is_active,
     room_heat_loss,
-    temperature_gap,
     temperature_or_default,
 )
-from wattloom.operators.columns import as_doubles, fill_nulls
+from wattloom.operators.columns import as_features
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.homes import with_zero_counts
 from wattloom.operators.lookup import Lookup
@@ -41,15 +42,28 @@ _FROM_SIDE_TABLES = (
 )
 # Features that are the same for all readings of a meter.
 FIXED = (*METER, *_FROM_SIDE_TABLES)
-# Every other feature is one of `signals`, some of them multiplied by a fixed feature.
+
+
+class Line(NamedTuple):
+    """A feature that, within one meter, is `slope` × (`signal` − `root`). `slope` is SQL over the fixed features."""
+
+    signal: str
+    slope: str = "1D"
+    root: float = 0.0
+
+    def at(self, signal_value: str) -> str:
+        return f"{self.slope} * ({signal_value} - {self.root}D)"
+
+
+# Every other feature is a straight line in one of the `signals`, which lets fits work from sums per meter.
 VARYING = {
-    "humidity": ("humidity", None),
-    "temperature": ("temperature", None),
-    "windspeed": ("windspeed", None),
-    "hour": ("hour", None),
-    "physics_heat_loss": ("temperature_gap", "floorarea"),
-    "is_active": ("is_active", None),
-    "physics_activity": ("is_active", "num_residents"),
+    "humidity": Line("humidity"),
+    "temperature": Line("temperature"),
+    "windspeed": Line("windspeed"),
+    "hour": Line("hour"),
+    "physics_heat_loss": Line("temperature", "-floorarea", INDOOR_TEMPERATURE),
+    "is_active": Line("is_active"),
+    "physics_activity": Line("is_active", "num_residents"),
 }
 NUMERIC = (*FIXED, *VARYING)
 
@@ -67,17 +81,29 @@ def open_physics_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, Si
 
 def signals() -> dict[str, Column]:
     """What changes between the readings of one meter, for rows with a parsed time and weather. Gaps are filled."""
-    temperature = temperature_or_default("temperature")
     return {
         "humidity": F.coalesce("humidity", F.lit(0.0)),
-        "temperature": temperature,
+        "temperature": temperature_or_default("temperature"),
         "windspeed": F.coalesce("windspeed", F.lit(0.0)),
         "hour": F.coalesce(F.hour(TIME), F.lit(0.0)),
-        "temperature_gap": temperature_gap(temperature),
         "is_active": is_active(F.hour(TIME)).cast("double"),
     }
 
 
+def _physics_terms(floorarea: Column) -> dict[str, Column]:
+    return {
+        "physics_heat_loss": room_heat_loss(floorarea, F.col("temperature")),
+        "physics_activity": active_residents(F.col("num_residents"), F.hour(TIME)),
+    }
+
+
+def with_varying_features(rows: DataFrame, side: SideTables) -> DataFrame:
+    """Add the signals to rows with a parsed time and a `location`, and the physics terms if they have a floor area."""
+    varying = attach_weather(rows, side.weather).withColumns(signals())
+    terms = _physics_terms(F.col("floorarea")) if {"floorarea", "num_residents"} <= set(rows.columns) else {}
+    return as_features(varying.withColumns(terms), dict.fromkeys(terms, 0.0))
+
+
 def median_floorarea(readings: DataFrame, rooms: Lookup) -> float | None:
     """The exact median floor area over readings: each room weighs as much as it has readings."""
     return overall_median(rooms.only("floorarea").attach(count_uses(readings, *ROOM)), "floorarea", weight="n_train")
@@ -91,13 +117,7 @@ def with_physics_terms(rows: DataFrame, side: SideTables, floorarea: float | Non
     at_home = with_zero_counts(side.homes.only("location", "num_residents").attach(with_parsed_time(rows)))
     joined = side.rooms.only("room_type", "floorarea").attach(attach_weather(at_home, side.weather.only("temperature")))
     filled = joined.withColumn("temperature", temperature_or_default("temperature"))
-    area = F.coalesce("floorarea", F.lit(floorarea))
-    return filled.withColumns(
-        {
-            "physics_heat_loss": room_heat_loss(area, F.col("temperature")),
-            "physics_activity": active_residents(F.col("num_residents"), F.hour(TIME)),
-        }
-    )
+    return filled.withColumns(_physics_terms(F.coalesce("floorarea", F.lit(floorarea))))
 
 
 @dataclass(frozen=True, eq=False)
@@ -116,6 +136,12 @@ class PhysicsRecipe:
         vocabulary, median = together(side.spark, levels, lambda: median_floorarea(readings, side.rooms))
         return cls(Layout(NUMERIC, vocabulary), median)
 
+    @classmethod
+    def fit_numbers(cls, readings: DataFrame, side: SideTables, numeric: Sequence[str]) -> PhysicsRecipe:
+        """A cheaper recipe for just some numeric features. Physics terms need `floorarea` and `num_residents`."""
+        median = median_floorarea(readings, side.rooms) if "floorarea" in numeric else None
+        return cls(Layout.of_numbers(side.spark, numeric), median)
+
     def save(self, path: str) -> None:
         self.layout.save(path)
         Files(self.layout.spark).write_json(f"{path}/fill_values.json", {"floorarea": self.floorarea})
@@ -124,28 +150,20 @@ class PhysicsRecipe:
     def load(cls, spark: SparkSession, path: str) -> PhysicsRecipe:
         return cls(Layout.load(spark, path), **Files(spark).read_json(f"{path}/fill_values.json"))
 
-    def transform(self, rows: DataFrame, side: SideTables) -> FeatureTable:
-        """Features of raw rows, static or streaming. Their other columns stay, as do the encoded text columns."""
-        located = self._as_numbers(side.homes).attach(with_parsed_time(rows))
-        with_signals = attach_weather(located, side.weather).withColumns(signals())
-        products = {
-            name: F.coalesce(finite_or_null(F.col(factor) * F.col(signal)), F.lit(0.0))
-            for name, (signal, factor) in VARYING.items()
-            if factor
-        }
-        features = self._with_room(with_signals, side).withColumns(products).drop("temperature_gap")
-        return FeatureTable(features, self.layout)
-
-    def with_fixed_features(self, meters: DataFrame, side: SideTables) -> DataFrame:
-        """Add `FIXED` and `indicators` to rows that have the meter columns, which become doubles."""
-        return self._with_room(self._as_numbers(side.homes).attach(meters), side)
-
-    def _as_numbers(self, lookup: Lookup) -> Lookup:
-        """Convert a side table before its join, so that text is read once per home or room."""
-        table = lookup.table.withColumnRenamed("num_electric_appliances", "num_appliances").drop(*PERIOD_COLUMNS)
-        return lookup.derive(self.layout.vocabulary.encode(as_doubles(table, _FROM_SIDE_TABLES)))
-
-    def _with_room(self, rows: DataFrame, side: SideTables) -> DataFrame:
-        joined = as_doubles(self._as_numbers(side.rooms).attach(rows), METER)
-        filled = fill_nulls(joined, {**dict.fromkeys(FIXED, 0.0), "floorarea": self.floorarea or 0.0})
-        return self.layout.vocabulary.with_indicators(filled)
+    def side_features(self, side: SideTables) -> tuple[SideFeatures, SideFeatures]:
+        """The features of the homes and of the rooms."""
+        homes = side.homes.derive(side.homes.table.withColumnRenamed("num_electric_appliances", "num_appliances"))
+        rooms = SideFeatures.of(side.rooms, self.layout, {"floorarea": self.floorarea or 0.0})
+        return SideFeatures.of(homes, self.layout), rooms
+
+    def transform(self, rows: DataFrame, side: SideTables, keep: Sequence[str] = ()) -> FeatureTable:
+        """Features of raw rows, static or streaming, with `location` and the side tables' text columns in `keep`."""
+        fixed = self.with_fixed_features(with_parsed_time(rows), side, keep)
+        return FeatureTable(with_varying_features(fixed, side), self.layout)
+
+    def with_fixed_features(self, rows: DataFrame, side: SideTables, keep: Sequence[str] = ()) -> DataFrame:
+        """Add `location`, `FIXED` and `indicators` to rows that have the meter columns, which become doubles."""
+        homes, rooms = self.side_features(side)
+        at_home = homes.attach(rows, ["location", *keep])
+        in_room = rooms.attach(at_home, keep) if rooms.defaults or rooms.null_indicators or keep else at_home
+        return as_features(in_room, dict.fromkeys(METER, 0.0))

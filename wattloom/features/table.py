@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wattloom.features.vocabulary import Vocabulary, count_uses
 from wattloom.functions.numbers import is_finite
 from wattloom.functions.sql_text import quoted
-from wattloom.operators.columns import as_doubles, fill_nulls
+from wattloom.operators.columns import as_features
 from wattloom.operators.readings import of_split
 from wattloom.schemas import LABEL, SCORE, TRAIN
 from wattloom.session import together
@@ -95,8 +95,7 @@ class FeatureTable:
     @classmethod
     def in_layout(cls, rows: DataFrame, layout: Layout) -> FeatureTable:
         """Bring a table with the layout's columns into that layout. What is no finite number becomes 0."""
-        numbers = fill_nulls(as_doubles(rows, layout.numeric), dict.fromkeys(layout.numeric, 0.0))
-        return cls(layout.vocabulary.with_indicators(layout.vocabulary.encode(numbers)), layout)
+        return cls(layout.vocabulary.with_indicators(as_features(rows, dict.fromkeys(layout.numeric, 0.0))), layout)
 
     def where(self, condition: Column | str) -> FeatureTable:
         return replace(self, rows=self.rows.where(condition))
@@ -104,11 +103,6 @@ class FeatureTable:
     def split(self, name: str) -> FeatureTable:
         return replace(self, rows=of_split(self.rows, name))
 
-    def only(self, numeric: Sequence[str]) -> FeatureTable:
-        """The same rows with just some numeric features and no indicators."""
-        layout = Layout.of_numbers(self.rows.sparkSession, numeric)
-        return FeatureTable(layout.vocabulary.with_indicators(self.rows), layout)
-
     def published(self) -> DataFrame:
         """The columns that are stored: split, row id, features, and the label last."""
         return self.rows.selectExpr("split", "row_id", *map(quoted, self.layout.numeric), "indicators", LABEL)

@@ -20,7 +20,6 @@ from wattloom.sources.staging import Staged, local_rows, stage, stage_with
 INLINE_LEVELS = 64
 INLINE_BYTES = 32_768
 
-_UNSEEN = -1
 _COUNTS = ("n_train", "n_score")
 
 
@@ -128,36 +127,25 @@ class Vocabulary:
         """The table with each indicator's `feature` name: column, underscore and level, or 'nan' for null."""
         return self.table.withColumn("feature", F.expr("concat(column_name, '_', coalesce(level, 'nan'))"))
 
-    def _code(self, name: str) -> str:
-        return f"_code_{self.spans[name].start}"
+    def with_indicators(self, rows: DataFrame) -> DataFrame:
+        """Add `indicators`: the ascending positions that are 1, for those of the columns that `rows` has.
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add a hidden position column for each of the vocabulary's columns that `rows` has.
-
-        Applied to a side table before its join, this compares text once per home instead of once per reading.
-        """
-        present = [name for name in self.sizes if name in rows.columns]
-        rows = rows.selectExpr("*", *(self._inline_code(name) for name in present if name in self.inline))
-        for name in present:
-            if name not in self.inline:
-                own = self._wide_levels.table.where(_is_any_of([name])).selectExpr("level AS _level", "position AS _at")
-                known = Lookup(own, self.sizes[name], {"_level": self._wide_levels.variable_bytes["level"]}, ("_level",))
-                code = F.expr(f"IF(_level IS NULL, NULL, coalesce(_at, {_UNSEEN}))")
-                matched = known.attach(rows.withColumn("_level", F.col(quoted(name))))
-                rows = matched.withColumn(self._code(name), code).drop("_level", "_at")
-        return rows
-
-    def _inline_code(self, name: str) -> str:
-        column = quoted(name)
-        known = zip(self.inline[name], self.spans[name])
-        cases = " ".join(f"WHEN {column} = {text_literal(level)} THEN {position}" for level, position in known)
-        return f"CASE {cases} WHEN {column} IS NOT NULL THEN {_UNSEEN} END AS {self._code(name)}"
-
-    def with_indicators(self, encoded: DataFrame) -> DataFrame:
-        """Gather the position columns into `indicators`, the ascending positions that are 1.
-
-        A null, also one left by a join without a match, takes its column's null indicator; an unseen level has none.
+        A null takes its column's null indicator, and an unseen level has none.
         """
-        codes = ", ".join(f"coalesce({self._code(name)}, {span[-1]})" for name, span in self.spans.items())
-        indicators = F.expr(f"array_remove(CAST(array({codes}) AS ARRAY<INT>), {_UNSEEN})")
-        return encoded.withColumn("indicators", indicators).drop(*map(self._code, self.sizes))
+        codes, joined = [], []
+        for name in (name for name in self.sizes if name in rows.columns):
+            column, span = quoted(name), self.spans[name]
+            if name in self.inline:
+                known = (f"WHEN {column} = {text_literal(level)} THEN {at}" for level, at in zip(self.inline[name], span))
+                otherwise = " ".join(known)
+            else:
+                joined.append(f"_position_{span.start}")
+                rows = self._positions(name, joined[-1]).attach(rows.withColumn("_level", F.expr(column))).drop("_level")
+                otherwise = f"ELSE {joined[-1]}"
+            codes.append(f"CASE WHEN {column} IS NULL THEN {span[-1]} {otherwise} END")
+        indicators = F.expr(f"array_compact(array({', '.join(codes)}))" if codes else "CAST(array() AS ARRAY<INT>)")
+        return rows.withColumn("indicators", indicators).drop(*joined)
+
+    def _positions(self, name: str, column: str) -> Lookup:
+        levels = self._wide_levels.table.where(_is_any_of([name])).selectExpr("level AS _level", f"position AS {column}")
+        return Lookup(levels, self.sizes[name], {"_level": self._wide_levels.variable_bytes["level"]}, ("_level",))

@@ -16,18 +16,14 @@ def temperature_or_default(temperature: Column | str) -> Column:
     return F.coalesce(temperature, F.lit(DEFAULT_TEMPERATURE))
 
 
-def temperature_gap(temperature: Column, indoors: float = INDOOR_TEMPERATURE) -> Column:
-    """Degrees by which it is colder outside than inside; negative on warm days."""
-    return indoors - temperature
-
-
 def heating_degrees(temperature: Column, base: Column | float = INDOOR_TEMPERATURE) -> Column:
     """Degrees below the temperature at which heating starts; 0 above it."""
     return F.greatest(base - temperature, F.lit(0.0))
 
 
 def room_heat_loss(floorarea: Column, temperature: Column) -> Column:
-    return floorarea * temperature_gap(temperature)
+    """Floor area times the degrees by which it is colder outside; negative on warm days."""
+    return floorarea * (INDOOR_TEMPERATURE - temperature)
 
 
 def is_active(hour: Column) -> Column:

@@ -6,7 +6,10 @@ declare that way and a few milliseconds as one `selectExpr`.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+
+import numpy as np
+from numpy.typing import ArrayLike
 
 from wattloom.functions.numbers import DECIMAL_PATTERN
 
@@ -25,9 +28,10 @@ def double_literal(value: float) -> str:
     return f"{float(value)!r}D"
 
 
-def double_array(values: Iterable[float]) -> str:
-    """An array constant that stays a single node of the plan, however long it is."""
-    return f"from_json('[{','.join(repr(float(value)) for value in values)}]', 'array<double>')"
+def double_array(values: ArrayLike) -> str:
+    """An array constant, or one of arrays for a matrix, that stays a single node of the plan however long it is."""
+    array = np.asarray(values, dtype=float)
+    return f"from_json('{json.dumps(array.tolist())}', '{'array<' * array.ndim}double{'>' * array.ndim}')"
 
 
 def finite_double(name: str, is_text: bool = False) -> str:

@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattloom.features.physics import SIDE_INPUTS, PhysicsRecipe, physics_side_tables
-from wattloom.features.table import FeatureTable
+from wattloom.features.table import FeatureTable, Layout
+from wattloom.functions.sql_text import quoted
 from wattloom.models.linear import LeastSquares, Ridge
 from wattloom.models.meter_sums import MeterSums
 from wattloom.models.regressor import Regressor
+from wattloom.models.scoring import PhysicsScorer
+from wattloom.models.weights import LinearWeights
 from wattloom.operators.columns import numeric_columns
 from wattloom.operators.enrich import SideTables
 from wattloom.schemas import LABEL, PREDICTED
@@ -72,17 +74,26 @@ class ConsumptionModel:
             self.regressor.fit(self.recipe.transform(readings, self.side))
         return self
 
-    def features(self, rows: DataFrame) -> FeatureTable:
-        """The features that this model sees in raw rows."""
-        if self.recipe:
-            return self.recipe.transform(rows, self.side)
-        return FeatureTable.in_layout(rows, self.regressor.layout) if self.regressor.layout else own_numbers(rows)
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Raw rows, static or streaming, unchanged but for their `predicted` column."""
-        # Features take the names of the raw columns they come from, so the originals ride along in a struct.
-        packed = rows.drop(PREDICTED).withColumn("_raw", F.struct("*"))
-        return self.regressor.predict(self.features(packed)).select("_raw.*", PREDICTED)
+    def predict(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Raw rows, static or streaming, unchanged but for their `predicted` column.
+
+        `keep` names text columns of their homes or rooms to add, by which results can be grouped.
+        """
+        # Features take the names of the raw columns that they come from, so copies of those ride along.
+        names = [name for name in rows.columns if name != PREDICTED]
+        copies = (f"{quoted(name)} AS _raw_{at}" for at, name in enumerate(names))
+        scored = self._scored(rows.selectExpr(*map(quoted, names), *copies), keep)
+        return scored.selectExpr(*(f"_raw_{at} AS {quoted(name)}" for at, name in enumerate(names)), *keep, PREDICTED)
+
+    def _scored(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        regressor = self.regressor
+        if self.recipe is None:
+            layout = regressor.layout or Layout.of_numbers(rows.sparkSession, ())
+            return regressor.predict(FeatureTable.in_layout(rows, layout))
+        if isinstance(regressor, LeastSquares):
+            scorer = PhysicsScorer(self.recipe, self.side, [regressor.weights or LinearWeights.zeros(regressor.layout)])
+            return scorer.predict(scorer.prepare(rows, keep))
+        return regressor.predict(self.recipe.transform(rows, self.side, keep))
 
     def save(self, path: str) -> None:
         """Write regressor, vocabulary and floor-area median into one new folder."""

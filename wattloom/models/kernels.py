@@ -8,16 +8,16 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PRODUCTS_SCHEMA = "segment int, i int, j int, total double"
-CHUNK_CELLS = 4_000_000
+CHUNK_CELLS = 2_000_000
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -67,18 +67,40 @@ def _upper_triangle(matrix: np.ndarray) -> tuple:
     return i, j, matrix[i, j]
 
 
+def _shared_start(slots: np.ndarray) -> tuple[int, np.ndarray]:
+    """How many leading slots take few combinations of values, and the number of each row's combination."""
+    group = np.zeros(slots.shape[1], dtype=int)
+    for length, slot in enumerate(slots):
+        finer, combinations = pd.factorize(group * (slot.max() + 2) + slot + 1, size_hint=1024)
+        if 4 * len(combinations) > len(group):
+            return length, group
+        group = finer
+    return len(slots), group
+
+
 def _products(dense: np.ndarray, slots: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
-    """Weighted sums of products of all variables. Indicators are counted, never spelled out as columns."""
+    """Weighted sums of products of all variables. Indicators are counted, never spelled out as columns.
+
+    Rows of one meter agree in most indicators, so those are counted once for all such rows.
+    """
     weighted = dense * weights
     yield _upper_triangle(weighted @ dense.T)
     used = np.flatnonzero(weighted.any(axis=1))
-    coded = [_renumber(np.where(slot < 0, -1, slot + len(dense))) for slot in slots]
-    for variables, index in coded:
-        sums = [np.bincount(index, weighted[row], len(variables)) for row in used]
-        yield np.repeat(used, len(variables)), np.tile(variables, len(used)), np.concatenate(sums)
-    for (left, left_index), (right, right_index) in combinations_with_replacement(coded, 2):
-        pairs, index = _renumber(left_index * len(right) + right_index)
-        yield left[pairs // len(right)], right[pairs % len(right)], np.bincount(index, weights, len(pairs))
+    by_row = [_renumber(np.where(slot < 0, -1, slot + len(dense))) for slot in slots], [weighted[at] for at in used]
+
+    n_shared, group = _shared_start(slots)
+    member = np.empty(group.max() + 1, dtype=int)
+    member[group] = np.arange(len(group))
+    by_group = [(values, index[member]) for values, index in by_row[0]], [np.bincount(group, a) for a in by_row[1]]
+
+    for at in range(len(slots)):
+        coded, amounts = by_group if at < n_shared else by_row
+        right, index = coded[at]
+        sums = [np.bincount(index, amount, len(right)) for amount in amounts]
+        yield np.repeat(used, len(right)), np.tile(right, len(used)), np.concatenate(sums)
+        for left, left_index in coded[: at + 1]:
+            pairs, pair = _renumber(left_index * len(right) + index)
+            yield left[pairs // len(right)], right[pairs % len(right)], np.bincount(pair, amounts[0], len(pairs))
 
 
 def sum_products(

@@ -189,7 +189,7 @@ class Huber(LinearRegressor):
 
     def _learn(self, train: FeatureTable) -> None:
         if train.layout.vocabulary.width:
-            raise ValueError("the Huber fit takes numeric features only; choose them with FeatureTable.only")
+            raise ValueError("the Huber fit takes numeric features only")
         names = (LABEL, *train.layout.numeric)
         rows = stage_columnar(train.rows.selectExpr(*(f"{quoted(name)} AS x{at}" for at, name in enumerate(names))))
         self._keep(self._descend(rows, len(names)))

@@ -14,8 +14,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.features.physics import VARYING, PhysicsRecipe, signals
-from wattloom.features.table import Layout
+from wattloom.features.physics import NUMERIC, VARYING, Line, PhysicsRecipe, signals
 from wattloom.models.equations import NormalEquations
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.readings import labelled
@@ -23,7 +22,7 @@ from wattloom.schemas import LABEL, METER, ROOM
 from wattloom.session import together
 from wattloom.sources.staging import Staged, stage_with
 
-_TERMS = {LABEL: (LABEL, None), **VARYING}
+_LINES = {LABEL: Line(LABEL), **VARYING}
 
 
 def product_sums(names: Sequence[str]) -> list[Column]:
@@ -36,12 +35,12 @@ def product_sums(names: Sequence[str]) -> list[Column]:
 def centred_sum(a: str, b: str) -> str:
     """SQL for Σ(a − mean a)(b − mean b), from the columns of `product_sums`."""
     a, b = sorted((a, b))
-    return f"(sum_{a}_{b} - sum_{a} * sum_{b} / n)"
+    return f"(sum_{a}_{b} - sum_{a} * sum_{b} * (1D / n))"
 
 
 def labelled_signals(readings: DataFrame, side: SideTables) -> DataFrame:
-    """Readings with a finite label, their parsed time and their signals."""
-    return side.with_weather(labelled(readings)).withColumns(signals())
+    """Readings with a finite label, their parsed time and their signals, ready to be summed per meter."""
+    return side.near_room_mates(side.with_weather(labelled(readings))).withColumns(signals())
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,27 +53,26 @@ class MeterSums:
     origin: dict[str, float]
 
     @classmethod
-    def of(cls, readings: DataFrame, side: SideTables, segment: Column | None = None) -> MeterSums:
+    def of(cls, readings: DataFrame, side: SideTables, segment: Column | None = None, indicators: bool = True) -> MeterSums:
         """Sum labelled readings. `segment` may use the parsed time; rows for which it is null are left out."""
 
+        def learned() -> PhysicsRecipe:
+            return PhysicsRecipe.fit(readings, side) if indicators else PhysicsRecipe.fit_numbers(readings, side, NUMERIC)
+
         def summed() -> tuple[Staged, dict]:
             rows = labelled_signals(readings, side).withColumn("segment", F.lit(0) if segment is None else segment)
             sums = rows.groupBy("segment", *METER).agg(*product_sums([LABEL, *signals()]))
             return stage_with(sums, **{name: F.expr(f"coalesce(rint(avg({name})), 0)") for name in ROOM})
 
-        recipe, (sums, origin) = together(side.spark, lambda: PhysicsRecipe.fit(readings, side), summed)
+        recipe, (sums, origin) = together(side.spark, learned, summed)
         return cls(recipe, side, sums.table.where("segment IS NOT NULL"), origin)
 
-    def equations(self, indicators: bool = True) -> NormalEquations:
-        """The normal equations of all physics features, or of the numeric ones alone."""
-        means = (f"{factor or 1} * sum_{signal} / n AS {name}" for name, (signal, factor) in _TERMS.items())
+    def equations(self) -> NormalEquations:
+        """The normal equations of the recipe's features."""
+        means = (f"{line.at(f'sum_{line.signal} / n')} AS {name}" for name, line in _LINES.items())
         groups = self.recipe.with_fixed_features(self.sums, self.side).selectExpr("*", *means)
         scatter = {
-            (a, b): f"{a_factor or 1} * {b_factor or 1} * {centred_sum(a_signal, b_signal)}"
-            for (a, (a_signal, a_factor)), (b, (b_signal, b_factor)) in combinations_with_replacement(_TERMS.items(), 2)
+            (a, b): f"{one.slope} * {other.slope} * {centred_sum(one.signal, other.signal)}"
+            for (a, one), (b, other) in combinations_with_replacement(_LINES.items(), 2)
         }
-        layout = self.recipe.layout
-        if not indicators:
-            layout = Layout.of_numbers(layout.spark, layout.numeric)
-            groups = layout.vocabulary.with_indicators(groups)
-        return NormalEquations.of_groups(groups, layout, self.origin, "n", scatter)
+        return NormalEquations.of_groups(groups, self.recipe.layout, self.origin, "n", scatter)

@@ -17,6 +17,9 @@ from wattloom.schemas import LABEL, ROOM
 from wattloom.session import together
 from wattloom.sources.staging import stage
 
+# The physics features that these regressors look at.
+ROOM_FEATURES = (*ROOM, "hour", "temperature")
+
 
 class _TwoTables(Regressor):
     """A table of what holds for all rooms, refined by a table of what is special about each."""

@@ -1,20 +1,18 @@
-"""The weights of a linear model, and scoring rows with one such model or with many at once."""
+"""The weights of a linear model, and scoring feature rows with them."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.features.table import FeatureTable, Layout
-from wattloom.functions.numbers import at_least_zero
+from wattloom.features.table import Layout
 from wattloom.functions.sql_text import double_array, double_literal, quoted
 from wattloom.operators.lookup import Lookup
-from wattloom.schemas import PREDICTED
+from wattloom.session import DIRECT_WIDTH
 from wattloom.sources.files import Files
 from wattloom.sources.staging import local_columns, local_rows
 
@@ -57,7 +55,10 @@ class LinearWeights:
     @classmethod
     def zeros(cls, layout: Layout) -> LinearWeights:
         """The model that predicts 0, for where there is nothing to fit on."""
-        nothing = Lookup(local_rows(layout.spark, [], "position int, weight double"), 0, {}, ("position",))
+        if layout.vocabulary.width <= DIRECT_WIDTH.of(layout.spark):
+            nothing = np.zeros(layout.vocabulary.width)
+        else:
+            nothing = Lookup(local_rows(layout.spark, [], "position int, weight double"), 0, {}, ("position",))
         return cls(layout, 0.0, np.zeros(len(layout.numeric)), nothing, Accuracy("none", 0, 0.0, 0.0))
 
     @property
@@ -134,37 +135,20 @@ def _sum_of(terms: list[str]) -> str:
 
 
 def _with_indicator_sum(rows: DataFrame, weights: Lookup, layout: Layout) -> DataFrame:
-    """Add `_indicator_sum` by one join per encoded column, so that rows are neither exploded nor regrouped."""
-    slots = range(len(layout.vocabulary.sizes))
-    keys = tuple("_position" if key == "position" else key for key in weights.keys)
-    for slot in slots:
-        renamed = weights.table.withColumnsRenamed({"position": "_position", "weight": f"_weight_{slot}"})
-        positioned = rows.withColumn("_position", F.get("indicators", slot))
-        rows = replace(weights, table=renamed, keys=keys).attach(positioned)
-    total = F.expr(_sum_of(["0D", *(f"coalesce(_weight_{slot}, 0D)" for slot in slots)]))
-    return rows.withColumn("_indicator_sum", total).drop("_position", *(f"_weight_{slot}" for slot in slots))
-
-
-def predict_by_segment(features: FeatureTable, models: Mapping[tuple[int, int], LinearWeights]) -> DataFrame:
-    """Predict each row with every model of its `segment`, in one pass over the rows.
-
-    `models` is keyed by segment and variant number. The result has a row for each input row and
-    `variant`; negative predictions are raised to 0. The plan has the same size for any number of models.
-    """
-    layout, spark = features.layout, features.layout.spark
-    names = [f"_w{index}" for index in range(len(layout.numeric))]
-    schema = ", ".join(["segment int, variant int, _model int, _intercept double", *(f"{n} double" for n in names)])
-    heads = [(*key, at, model.intercept, *model.numeric) for at, (key, model) in enumerate(models.items())]
-    rows = Lookup(local_rows(spark, heads, schema), len(heads), {}, ("segment",)).attach(features.rows, "inner")
-
-    numbered = list(enumerate(models.values()))
-    narrow = [(at, *entry) for at, model in numbered if model.is_narrow for entry in enumerate(model.indicators)]
-    tables = [local_rows(spark, narrow, "_model int, position int, weight double")]
-    tables += [model.indicator_table().withColumn("_model", F.lit(at)) for at, model in numbered if not model.is_narrow]
-    n_weights = len(models) * layout.vocabulary.width
-    weights = Lookup(reduce(DataFrame.unionByName, tables), n_weights, {}, ("_model", "position"))
-
-    terms = ["_intercept", "_indicator_sum", *(f"{w} * {quoted(name)}" for w, name in zip(names, layout.numeric))]
-    scored = _with_indicator_sum(rows, weights, layout).withColumn(PREDICTED, F.expr(_sum_of(terms)))
-    clipped = scored.withColumn(PREDICTED, at_least_zero(F.col(PREDICTED)))
-    return clipped.drop("_model", "_intercept", "_indicator_sum", *names)
+    """Add `_indicator_sum`. Columns of few levels are summed from a constant, and each other one takes a join."""
+    words = layout.vocabulary
+    few = [position for name in words.inline for position in words.spans[name]]
+    held = dict(weights.table.where(f"position IN ({', '.join(map(str, [-1, *few]))})").select("position", "weight").collect())
+    cases, total = ["WHEN false THEN 0D"], []
+    for name, span in words.spans.items():
+        within = f"at BETWEEN {span[0]} AND {span[-1]}"
+        if name in words.inline:
+            cases.append(f"WHEN {within} THEN {double_array([held.get(at, 0.0) for at in span])}[at - {span[0]}]")
+        else:
+            total.append(f"_weight_{span[0]}")
+            own = weights.table.selectExpr("position AS at", f"weight AS {total[-1]}").where(within)
+            positioned = rows.withColumn("_at", F.expr(f"get(filter(indicators, at -> {within}), 0)"))
+            rows = Lookup(own.withColumnRenamed("at", "_at"), len(span), {}, ("_at",)).attach(positioned)
+    inline = f"aggregate(indicators, 0D, (total, at) -> total + CASE {' '.join(cases)} ELSE 0D END)"
+    summed = F.expr(_sum_of([inline, *(f"coalesce({name}, 0D)" for name in total)]))
+    return rows.withColumn("_indicator_sum", summed).drop("_at", *total)

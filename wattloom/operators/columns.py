@@ -38,8 +38,10 @@ def _as_double(name: str, kind: str) -> str:
     return f"CAST({quoted(name)} AS DOUBLE)"
 
 
-def fill_nulls(table: DataFrame, values: Mapping[str, float]) -> DataFrame:
-    """Give the nulls of each named column a constant; those columns become doubles."""
+def as_features(table: DataFrame, fill: Mapping[str, float]) -> DataFrame:
+    """Like `as_doubles` for the columns in `fill`, but what is no finite number takes the column's constant."""
+    types = dict(table.dtypes)
+    present = (name for name in fill if name in types)
     return replace_columns(
-        table, {name: f"coalesce({quoted(name)}, {double_literal(value)})" for name, value in values.items()}
+        table, {name: f"coalesce({_as_double(name, types[name])}, {double_literal(fill[name])})" for name in present}
     )

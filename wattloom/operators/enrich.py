@@ -61,6 +61,14 @@ class SideTables:
         """Parse the time and add the home's `location` and the weather there at the nearest hour."""
         return attach_weather(self.with_location(with_parsed_time(rows)), self.weather)
 
+    def near_room_mates(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each room together if there are very many rooms; a busy room is still split.
+
+        A task would otherwise meet most rooms only once, and a wide aggregate per meter would make the
+        shuffled rows larger instead of fewer.
+        """
+        return rows if self.rooms.only().is_small else rows.hint("rebalance", *ROOM)
+
     def with_dwelling(self, rows: DataFrame) -> DataFrame:
         """Add all that is known about each row's home and room."""
         return self.rooms.attach(with_zero_counts(self.homes.attach(rows)))

@@ -27,16 +27,19 @@ class Lookup(Staged):
         """The same lookup with fewer columns, which may bring it under the broadcast limit."""
         return self.derive(self.table.selectExpr(*self.keys, *columns))
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the table is measured to be small, and the session does not forbid broadcasts."""
+        return self.is_small and not self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the side table to `rows` (left, inner, semi or anti). Null keys match nothing.
 
-        A table that is measured to be small is broadcast, unless the session forbids broadcasts.
-        A larger one is joined under a salt, which divides each key's rows, the null key's too, among
-        several tasks. No later step can rely on the salted partitioning, so adaptive execution is
-        always free to split a partition that is still too large.
+        A table that cannot be broadcast is joined under a salt, which divides each key's rows, the null
+        key's too, among several tasks. No later step can rely on the salted partitioning, so adaptive
+        execution is always free to split a partition that is still too large.
         """
-        allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        if allowed and self.is_small:
+        if self.is_broadcast:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)

@@ -50,7 +50,9 @@ def merge_observations(parts: DataFrame) -> DataFrame:
     values = (f"min_by({metric}, {metric}_arrival) AS {metric}" for metric in metrics)
     arrivals = (f"min({metric}_arrival) AS {metric}_arrival" for metric in metrics)
     counts = ["sum(n_observations) AS n_observations"] if "n_observations" in parts.columns else []
-    return parts.groupBy(*STATION_TIME).agg(*map(F.expr, (*values, *arrivals, *counts)))
+    # Text values make this a sorting aggregate, and sorts are fastest when their first key has many values.
+    merged = parts.groupBy("date_hour", "locationid").agg(*map(F.expr, (*values, *arrivals, *counts)))
+    return merged.selectExpr(*parts.columns)
 
 
 def hourly(weather: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:

@@ -21,13 +21,13 @@ def robust_consumption_fit(
 ) -> DataFrame:
     """Weights that meter spikes cannot drag away: errors beyond `threshold` Wh count linearly, not squared."""
     readings, side = open_physics_inputs(spark, input_dir)
-    features = PhysicsRecipe.fit(readings, side).transform(spread(readings, "row_id"), side)
-    model = Huber(threshold).fit(features.only(ROBUST_FEATURES))
+    features = PhysicsRecipe.fit_numbers(readings, side, ROBUST_FEATURES).transform(spread(readings, "row_id"), side)
+    model = Huber(threshold).fit(features)
     Output(spark, output_dir, "robust_consumption_fit").report("accuracy", **model.accuracy())
     return model.listing().select("feature", "weight")
 
 
 def sparse_consumption_fit(spark: SparkSession, input_dir: str, strength: float = 0.02) -> DataFrame:
     """The few numeric features that carry the prediction, found by a lasso that sets the other weights to 0."""
-    equations = MeterSums.of(*open_physics_inputs(spark, input_dir)).equations(indicators=False)
+    equations = MeterSums.of(*open_physics_inputs(spark, input_dir), indicators=False).equations()
     return Lasso(strength).fit_equations(equations).listing().selectExpr("feature", "weight", "weight <> 0 AS selected")

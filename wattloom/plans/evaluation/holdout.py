@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.features.encoded import CALENDAR, CYCLIC, PERIOD_COLUMNS, EncodedRecipe
-from wattloom.features.physics import ENCODED, SIDE_INPUTS, open_physics_inputs
-from wattloom.features.table import FeatureTable
+from wattloom.features.physics import ENCODED, SIDE_INPUTS, PhysicsRecipe, open_physics_inputs
 from wattloom.functions.numbers import at_least_zero
 from wattloom.models.consumption import ConsumptionModel
 from wattloom.models.equations import NormalEquations
 from wattloom.models.linear import DEFAULT_PENALTY, Ridge
 from wattloom.models.meter_sums import MeterSums
 from wattloom.models.regressor import Regressor
-from wattloom.models.rooms import RoomProfiles, RoomQuantiles
-from wattloom.models.weights import predict_by_segment
+from wattloom.models.rooms import ROOM_FEATURES, RoomProfiles, RoomQuantiles
+from wattloom.models.scoring import PhysicsScorer
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.readings import labelled, tagged
 from wattloom.plans.evaluation.days import (
@@ -53,12 +52,17 @@ def compare_recipes(spark: SparkSession, input_dir: str, penalty: float = DEFAUL
     return local_rows(spark, physics + others, schema)
 
 
-def _measure_physics(readings: DataFrame, side: SideTables, penalty: float) -> list[tuple]:
+def _ridge_on_training_days(readings: DataFrame, side: SideTables, penalty: float) -> tuple[ConsumptionModel, int]:
+    """The physics model, and the number of rows that it was fitted on. Its recipe is learned from all readings."""
     sums = MeterSums.of(readings, side, training_segment())
     equations = sums.equations()
-    scored = Ridge(penalty).fit_equations(equations).predict(sums.recipe.transform(held_out(readings), side))
-    errors = scored.agg(*error_measures(*_COMPARED)).first()
-    return [("physics", equations.n_rows(), *errors)] if equations.n_rows() and errors["n_rows"] else []
+    return ConsumptionModel.of_parts(side, sums.recipe, Ridge(penalty).fit_equations(equations)), equations.n_rows()
+
+
+def _measure_physics(readings: DataFrame, side: SideTables, penalty: float) -> list[tuple]:
+    model, n_train = _ridge_on_training_days(readings, side, penalty)
+    errors = model.predict(held_out(readings)).agg(*error_measures(*_COMPARED)).first()
+    return [("physics", n_train, *errors)] if n_train and errors["n_rows"] else []
 
 
 def _measure_others(readings: DataFrame, side: SideTables, penalty: float) -> list[tuple]:
@@ -93,9 +97,9 @@ def feature_group_ablation(spark: SparkSession, input_dir: str, penalty: float =
     equations = sums.equations()
     groups, errors = list(FEATURE_GROUPS), {}
     if equations.n_rows():
-        models = {(0, at): equations.ridge(penalty, without=FEATURE_GROUPS[name]) for at, name in enumerate(groups)}
-        features = sums.recipe.transform(held_out(readings).withColumn("segment", F.lit(0)), side)
-        measured = predict_by_segment(features, models).groupBy("variant").agg(*error_measures("rmse"))
+        scorer = PhysicsScorer(sums.recipe, side, [equations.ridge(penalty, without=FEATURE_GROUPS[name]) for name in groups])
+        variants = scorer.prepare(held_out(readings)).selectExpr("*", f"explode(sequence(0, {len(groups) - 1})) AS variant")
+        measured = scorer.predict(variants, "variant").groupBy("variant").agg(*error_measures("rmse"))
         errors = {groups[variant]: rmse for variant, rmse in sorted(measured.collect())}
     rows = [(name, rmse, rmse - errors["none"]) for name, rmse in errors.items()]
     return local_rows(spark, rows, "dropped string, rmse double, rmse_increase double")
@@ -104,13 +108,12 @@ def feature_group_ablation(spark: SparkSession, input_dir: str, penalty: float =
 def error_by_segment(spark: SparkSession, input_dir: str, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """The physics model's held-out errors by location, kind of home, room, circuit and hour."""
     readings, side = open_physics_inputs(spark, input_dir)
-    sums = MeterSums.of(readings, side, training_segment())
-    features = sums.recipe.transform(held_out(readings).withColumn("circuit", F.col("type")), side)
-    scored = Ridge(penalty).fit_equations(sums.equations()).predict(features)
-    cells = scored.groupBy(*ENCODED, F.col("circuit").alias("type"), F.hour(TIME).cast("string").alias("hour"))
+    model, _ = _ridge_on_training_days(readings, side, penalty)
+    scored = model.predict(held_out(readings), keep=ENCODED)
     measures = ["n_rows", "mean_actual", "bias", "rmse"]
     return (
-        cells.agg(*error_measures(*measures))
+        scored.groupBy(*ENCODED, "type", F.hour(TIME).cast("string").alias("hour"))
+        .agg(*error_measures(*measures))
         .unpivot(measures, [*ENCODED, "type", "hour"], "dimension", "segment")
         .groupBy("dimension", "segment")
         .agg(
@@ -122,23 +125,25 @@ def error_by_segment(spark: SparkSession, input_dir: str, penalty: float = DEFAU
     )
 
 
-def against_ridge(readings: DataFrame, side: SideTables, challenger: Regressor) -> DataFrame:
-    """Each held-out reading with the predictions of ridge and of a challenger fitted on the same features."""
-    sums = MeterSums.of(readings, side, training_segment())
-    train, test = (sums.recipe.transform(part(readings), side) for part in (not_held_out, held_out))
-    ridge, _ = together(side.spark, lambda: Ridge().fit_equations(sums.equations()), lambda: challenger.fit(train))
-    for column, regressor in {"ridge_predicted": ridge, PREDICTED: challenger}.items():
-        test = FeatureTable(regressor.predict(test, column), test.layout)
-    return test.rows.selectExpr("row_id", f"{LABEL} AS actual", "ridge_predicted", PREDICTED)
+def _room_model(readings: DataFrame, side: SideTables, regressor: Regressor) -> ConsumptionModel:
+    recipe = PhysicsRecipe.fit_numbers(readings, side, ROOM_FEATURES)
+    return ConsumptionModel.of_parts(side, recipe, regressor.fit(recipe.transform(not_held_out(readings), side)))
 
 
 def nonlinear_model_holdout(spark: SparkSession, input_dir: str) -> DataFrame:
     """Held-out predictions of ridge and of a model that learns each room's daily curve and response to cold."""
-    return against_ridge(*open_physics_inputs(spark, input_dir), RoomProfiles())
+    readings, side = open_physics_inputs(spark, input_dir)
+    (ridge, _), profiles = together(
+        spark,
+        lambda: _ridge_on_training_days(readings, side, DEFAULT_PENALTY),
+        lambda: _room_model(readings, side, RoomProfiles()),
+    )
+    scored = profiles.predict(ridge.predict(held_out(readings)).withColumnRenamed(PREDICTED, "ridge_predicted"))
+    return scored.selectExpr("row_id", f"{LABEL} AS actual", "ridge_predicted", PREDICTED)
 
 
 def upper_bound_forecast(spark: SparkSession, input_dir: str, quantile: float = 0.9) -> DataFrame:
     """For each held-out reading, a level that it should stay under nine times in ten."""
     readings, side = open_physics_inputs(spark, input_dir)
-    model = ConsumptionModel(side, RoomQuantiles(quantile)).fit(not_held_out(readings))
-    return model.predict(held_out(readings)).selectExpr("row_id", f"{LABEL} AS actual", f"{PREDICTED} AS upper_wh")
+    scored = _room_model(readings, side, RoomQuantiles(quantile)).predict(held_out(readings))
+    return scored.selectExpr("row_id", f"{LABEL} AS actual", f"{PREDICTED} AS upper_wh")

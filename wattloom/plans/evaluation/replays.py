@@ -12,8 +12,10 @@ from wattloom.functions.times import month_start
 from wattloom.models.consumption import ConsumptionModel
 from wattloom.models.linear import DEFAULT_PENALTY, Ridge
 from wattloom.models.meter_sums import MeterSums
-from wattloom.models.weights import LinearWeights, predict_by_segment
-from wattloom.plans.evaluation.days import dated, day_fold, error_measures
+from wattloom.models.scoring import PhysicsScorer
+from wattloom.models.weights import LinearWeights
+from wattloom.operators.lookup import Lookup
+from wattloom.plans.evaluation.days import N_FOLDS, dated, day_fold, error_measures
 from wattloom.plans.forecasting.physics import MODEL
 from wattloom.schemas import TIME
 from wattloom.sources.outputs import Output
@@ -32,14 +34,16 @@ def tune_ridge_penalty(
     readings, side = open_physics_inputs(spark, input_dir)
     sums = MeterSums.of(readings, side, day_fold())
     equations = sums.equations()
-    folds = set(equations.sizes)
-    models = {
-        (fold, variant): equations.ridge(penalty, folds - {fold}) or LinearWeights.zeros(equations.layout)
-        for fold in folds
-        for variant, penalty in enumerate(penalties)
-    }
-    features = sums.recipe.transform(dated(readings).withColumn("segment", day_fold()), side)
-    measured = predict_by_segment(features, models).groupBy("variant").agg(*error_measures("n_rows", "rmse", "mae"))
+    models = [
+        equations.ridge(penalty, set(range(N_FOLDS)) - {fold}) or LinearWeights.zeros(equations.layout)
+        for penalty in penalties
+        for fold in range(N_FOLDS)
+    ]
+    scorer = PhysicsScorer(sums.recipe, side, models)
+    rows = scorer.prepare(dated(readings).withColumn("fold", day_fold()))
+    variants = rows.selectExpr("*", f"explode(sequence(0, {len(penalties) - 1})) AS variant")
+    scored = scorer.predict(variants, f"variant * {N_FOLDS} + fold")
+    measured = scored.groupBy("variant").agg(*error_measures("n_rows", "rmse", "mae"))
     errors = {float(penalties[row["variant"]]): row for row in sorted(measured.collect())}
     best = min(errors, key=lambda penalty: (errors[penalty]["rmse"], -penalty), default=None)
     if best is not None:
@@ -57,18 +61,19 @@ def monthly_backtest(
     first_day = F.unix_date(month_start(TIME))
     sums = MeterSums.of(readings, side, first_day)
     equations = sums.equations()
-    months, n_train, models, history = list(equations.sizes), 0, {}, []
+    months, n_train, models, history = list(equations.sizes), 0, [], []
     for at, month in enumerate(months):
         if n_train >= max(min_history, 1):
-            models[month, 0] = equations.ridge(penalty, months[:at])
-            history.append((month, n_train))
+            history.append((month, len(models), n_train))
+            models.append(equations.ridge(penalty, months[:at]))
         n_train += equations.sizes[month]
 
-    features = sums.recipe.transform(dated(readings).withColumn("segment", first_day), side)
+    scorer = PhysicsScorer(sums.recipe, side, models or [LinearWeights.zeros(equations.layout)])
+    tested = Lookup(local_rows(spark, history, "day int, model int, n_train bigint"), len(history), {}, ("day",))
+    rows = tested.attach(dated(readings).withColumn("day", first_day), "inner")
     return (
-        predict_by_segment(features, models)
-        .groupBy("segment")
+        scorer.predict(scorer.prepare(rows), "model")
+        .groupBy("day", "n_train")
         .agg(*error_measures("n_rows", "rmse", "mae", "bias"))
-        .join(local_rows(spark, history, "segment int, n_train bigint"), "segment")
-        .selectExpr("date_from_unix_date(segment) AS month", "n_train", "n_rows AS n_test", "rmse", "mae", "bias")
+        .selectExpr("date_from_unix_date(day) AS month", "n_train", "n_rows AS n_test", "rmse", "mae", "bias")
     )

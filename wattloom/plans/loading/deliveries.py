@@ -13,7 +13,7 @@ from wattloom.functions.numbers import parse_decimal, parse_integer
 from wattloom.schemas import DATASETS, REQUESTS, SCHEMAS, delivered_schema
 from wattloom.session import together
 from wattloom.sources.csv_files import inferred_type
-from wattloom.sources.deliveries import LINE, REJECTED_SCHEMA, Deliveries, distinct_lines, headers, with_values
+from wattloom.sources.deliveries import LINE, REJECTED_SCHEMA, distinct_lines, headers, parse_deliveries, with_values
 from wattloom.sources.inputs import read_input
 from wattloom.sources.outputs import Output
 from wattloom.sources.staging import local_rows
@@ -48,29 +48,23 @@ class LoadedTables:
         """Load the lines that no earlier load has accepted or rejected."""
         earlier = self._loads()
         done = self._read("file_name string, line_no bigint", *DATASETS, REJECTED) if earlier else None
-        deliveries = Deliveries(csv_lines, DATASETS, skip=done)
-
-        def load(dataset: str, folder: str) -> DataFrame:
-            parsed = deliveries.parse(dataset)
-            parsed.accepted.orderBy(*LINE).write.parquet(f"{folder}/{dataset}")
-            return parsed.rejected
-
+        parsed = parse_deliveries(csv_lines, DATASETS, skip=done)
+        tables = {dataset: parsed.accepted(dataset) for dataset in DATASETS} | {REJECTED: parsed.rejected()}
         with self.output.drafting(f"loads/{len(earlier):06d}") as draft:
-            rejected = together(self.output.spark, *(partial(load, dataset, draft) for dataset in DATASETS))
-            reduce(DataFrame.union, rejected).write.parquet(f"{draft}/{REJECTED}")
+            together(self.output.spark, *(partial(rows.write.parquet, f"{draft}/{name}") for name, rows in tables.items()))
 
     def profile(self) -> DataFrame:
         """Loaded and rejected lines per dataset, with each declared column's nulls and distinct values."""
         values = reduce(DataFrame.union, map(self._cells, DATASETS))
-        counts = values.groupBy("dataset", "column_name").agg(
+        counts = values.groupBy("dataset", "position").agg(
             F.count("*").alias("n_loaded"),
             F.count_if(F.isnull("value")).alias("n_null"),
             F.count_distinct("value").alias("n_distinct"),
         )
-        declared = [(dataset, name) for dataset in DATASETS for name in delivered_schema(dataset).names]
+        declared = [(dataset, *column) for dataset in DATASETS for column in enumerate(delivered_schema(dataset).names)]
         return (
-            local_rows(self.output.spark, declared, "dataset string, column_name string")
-            .join(counts, ["dataset", "column_name"], "left")
+            local_rows(self.output.spark, declared, "dataset string, position int, column_name string")
+            .join(counts, ["dataset", "position"], "left")
             .join(self.rejected().groupBy("dataset").agg(F.count("*").alias("n_rejected")), "dataset", "left")
             .select("dataset", "column_name", "n_loaded", "n_rejected", "n_null", "n_distinct")
             .fillna(0)
@@ -78,11 +72,8 @@ class LoadedTables:
 
     def _cells(self, dataset: str) -> DataFrame:
         # Typed values are equal exactly if their texts are, once adding 0 has turned -0.0 into 0.0.
-        pairs = (
-            f"'{field.name}', CAST({field.name}{' + 0D' if field.dataType == DoubleType() else ''} AS STRING)"
-            for field in delivered_schema(dataset)
-        )
-        cells = f"stack({len(delivered_schema(dataset))}, {', '.join(pairs)}) AS (column_name, value)"
+        texts = (f"string({f.name}{' + 0D' if f.dataType == DoubleType() else ''})" for f in delivered_schema(dataset))
+        cells = f"posexplode(array({', '.join(texts)})) AS (position, value)"
         return self.table(dataset).selectExpr(f"'{dataset}' AS dataset", cells)
 
 

@@ -19,7 +19,7 @@ from wattloom.operators.weather import (
 )
 from wattloom.schemas import TIME, attributes
 from wattloom.session import together
-from wattloom.sources.deliveries import LINE, Deliveries
+from wattloom.sources.deliveries import LINE, parse_deliveries
 from wattloom.sources.inputs import read_inputs
 from wattloom.sources.outputs import Output
 from wattloom.sources.versioned import Partitioning, VersionedTable
@@ -36,10 +36,11 @@ def merge_home_surveys(spark: SparkSession, input_dir: str, output_dir: str | No
     """
     tables = read_inputs(spark, input_dir, "homes", "csv_lines")
     output = Output(spark, output_dir, "merge_home_surveys")
-    delivered = Deliveries(tables["csv_lines"], ["homes"]).parse("homes")
+    delivered = parse_deliveries(tables["csv_lines"], ["homes"])
+    incoming = delivered.accepted("homes")
     answers = F.struct(*attributes("homes"))
     latest = (
-        delivered.accepted.where("homeid IS NOT NULL")
+        incoming.where("homeid IS NOT NULL")
         .groupBy("homeid")
         .agg(F.max_by(answers, F.struct(*LINE)).alias("new"))
     )
@@ -54,8 +55,8 @@ def merge_home_surveys(spark: SparkSession, input_dir: str, output_dir: str | No
     stored, *_ = together(
         spark,
         lambda: output.write("homes", merged),
-        lambda: output.set_aside("rejected", delivered.rejected, "home lines were rejected"),
-        lambda: output.set_aside("without_homeid", delivered.accepted.where("homeid IS NULL"), "home rows have no id"),
+        lambda: output.set_aside("rejected", delivered.rejected(), "home lines were rejected"),
+        lambda: output.set_aside("without_homeid", incoming.where("homeid IS NULL"), "home rows have no id"),
     )
     return stored
 
@@ -81,7 +82,7 @@ def backfill_late_weather(spark: SparkSession, input_dir: str, output_dir: str |
     _, delivered, locations = together(
         spark,
         catch_up,
-        lambda: Deliveries(tables["csv_lines"], ["weather"]).parse("weather").accepted,
+        lambda: parse_deliveries(tables["csv_lines"], ["weather"]).accepted("weather"),
         lambda: home_lookup(tables["homes"], "location"),
     )
     _merge_weather(table, delivered, _DELIVERED_ARRIVAL)

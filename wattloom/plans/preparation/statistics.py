@@ -19,7 +19,6 @@ _PER_SIGNAL = {
     "covariance": f"covar_pop({{0}}, {LABEL})",
     "low": "min({0})",
     "high": "max({0})",
-    "nonzero": "count_if({0} <> 0)",
 }
 
 
@@ -32,8 +31,9 @@ def feature_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
 
     def summarise_meters() -> tuple:
         facts = (f"{sql.format(name)} AS {name}_{fact}" for name in (*signals(), LABEL) for fact, sql in _PER_SIGNAL.items())
+        nonzero = (f"count_if({line.signal} <> {line.root}D) AS {name}_nonzero" for name, line in VARYING.items())
         return stage_with(
-            labelled_signals(readings, side).groupBy(*METER).agg(*map(F.expr, ("count(*) AS n", *facts))),
+            labelled_signals(readings, side).groupBy(*METER).agg(*map(F.expr, ("count(*) AS n", *facts, *nonzero))),
             mean=F.expr(f"try_divide(sum(n * {LABEL}_mean), sum(n))"),
             varies=F.expr(f"coalesce(min({LABEL}_low) < max({LABEL}_high), false)"),
         )
@@ -63,13 +63,13 @@ def feature_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _scaled_facts(feature: str) -> str:
-    """A varying feature's facts within one meter, from those of its signal and its fixed factor."""
-    signal, factor = VARYING[feature]
-    factor = factor or "1D"
-    ends = f"{factor} * {signal}_low + 0D, {factor} * {signal}_high + 0D"
+    """A varying feature's facts within one meter, from those of its signal."""
+    line = VARYING[feature]
+    signal, slope = line.signal, line.slope
+    mean, low, high = (f"{line.at(f'{signal}_{fact}')} + 0D" for fact in ("mean", "low", "high"))
     return (
-        f"'{feature}', {factor} * {signal}_mean, {factor} * {factor} * {signal}_variance, "
-        f"{factor} * {signal}_covariance, least({ends}), greatest({ends}), IF({factor} = 0, 0, {signal}_nonzero)"
+        f"'{feature}', {mean}, {slope} * {slope} * {signal}_variance, {slope} * {signal}_covariance, "
+        f"least({low}, {high}), greatest({low}, {high}), IF({slope} = 0, 0, {feature}_nonzero)"
     )
 
 

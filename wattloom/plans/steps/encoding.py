@@ -11,7 +11,7 @@ from wattloom.features.physics import ENCODED, PhysicsRecipe, median_floorarea,
 from wattloom.features.table import FeatureTable
 from wattloom.features.vocabulary import Vocabulary, count_uses
 from wattloom.models.mllib import with_vector
-from wattloom.operators.columns import fill_nulls, text_columns
+from wattloom.operators.columns import as_features, text_columns
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.readings import stacked
 from wattloom.schemas import ROOM, TIME
@@ -34,7 +34,7 @@ def impute_median(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each reading's floor area, with the median where it is unknown."""
     readings, side = _readings_and_dwellings(spark, input_dir, "rooms")
     areas = side.rooms.only("floorarea").attach(readings).select("row_id", "floorarea")
-    return fill_nulls(areas, {"floorarea": median_floorarea(readings, side.rooms) or 0.0})
+    return as_features(areas, {"floorarea": median_floorarea(readings, side.rooms) or 0.0})
 
 
 def category_levels(spark: SparkSession, input_dir: str) -> DataFrame:

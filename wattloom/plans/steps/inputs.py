@@ -10,20 +10,20 @@ from wattloom.operators.columns import as_doubles, numeric_columns, text_columns
 from wattloom.operators.homes import electric, with_room_type
 from wattloom.operators.readings import as_requests, of_split, stacked, tagged
 from wattloom.operators.weather import of_metrics
-from wattloom.schemas import ROOM, SCORE, TRAIN
-from wattloom.sources.deliveries import Deliveries, parse_requests
+from wattloom.schemas import REQUESTS, ROOM, SCORE, TRAIN
+from wattloom.sources.deliveries import parse_deliveries, parse_requests
 from wattloom.sources.inputs import read_input, read_inputs
 from wattloom.sources.staging import local_rows
 
 
 def csv_scan(spark: SparkSession, input_dir: str, dataset: str = "readings") -> DataFrame:
     """The delivered CSV lines of one dataset as typed rows."""
-    return Deliveries(read_input(spark, input_dir, "csv_lines"), [dataset]).parse(dataset).accepted
+    return parse_deliveries(read_input(spark, input_dir, "csv_lines"), [dataset]).accepted(dataset)
 
 
 def positional_readings(spark: SparkSession, input_dir: str) -> DataFrame:
     """The lines of headerless request files, with their four fields named and typed."""
-    return parse_requests(read_input(spark, input_dir, "csv_lines")).accepted
+    return parse_requests(read_input(spark, input_dir, "csv_lines")).accepted(REQUESTS)
 
 
 def side_tables(spark: SparkSession, input_dir: str) -> DataFrame:

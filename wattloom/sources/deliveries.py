@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from wattloom.functions.csv_text import null_if_missing, split_record
+from wattloom.functions.numbers import parse_decimal, parse_integer
 from wattloom.operators.lookup import Lookup
 from wattloom.schemas import REQUEST_SCHEMA, REQUESTS, delivered_schema
-from wattloom.sources.csv_files import typed
-from wattloom.sources.staging import stage
+from wattloom.sources.staging import stage_columnar
 
 LINE = ("file_name", "line_no")
 REJECTED_SCHEMA = "dataset string, file_name string, line_no bigint, reason string, line string"
@@ -21,16 +21,17 @@ REJECTED_SCHEMA = "dataset string, file_name string, line_no bigint, reason stri
 
 @dataclass(frozen=True)
 class Parsed:
-    """Judged lines of one dataset: each has its typed values, or the `reason` why it cannot be loaded."""
+    """Judged lines: each has the `cells` of its dataset's declared columns, or a `reason` why it cannot be loaded."""
 
     lines: DataFrame
-    schema: StructType
+    schemas: Mapping[str, StructType]
 
-    @property
-    def accepted(self) -> DataFrame:
-        return self.lines.where("reason IS NULL").selectExpr(*LINE, *self.schema.names)
+    def accepted(self, dataset: str) -> DataFrame:
+        """One dataset's typed rows, each with its file name and line number."""
+        fields = enumerate(self.schemas[dataset])
+        values = (f"CAST(cells[{at}] AS {field.dataType.simpleString()}) AS {field.name}" for at, field in fields)
+        return self.lines.where(f"dataset = '{dataset}' AND reason IS NULL").selectExpr(*LINE, *values)
 
-    @property
     def rejected(self) -> DataFrame:
         return self.lines.where("reason IS NOT NULL").selectExpr("dataset", *LINE, "reason", "line")
 
@@ -51,51 +52,55 @@ def with_values(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", F.transform(split_record(F.col("line")), null_if_missing))
 
 
-class Deliveries:
-    """The lines of some datasets, matched to each dataset's declared columns through their file's header.
+def parse_deliveries(csv_lines: DataFrame, datasets: Sequence[str], skip: DataFrame | None = None) -> Parsed:
+    """Judge the data lines of some datasets, finding each declared column through the header of the line's file.
 
-    `skip` lists lines, by `file_name` and `line_no`, that are not to be parsed again.
+    Absent columns and missing trailing fields are null. `skip` lists lines, by file name and number, to leave out.
     """
-
-    def __init__(self, csv_lines: DataFrame, datasets: Sequence[str], skip: DataFrame | None = None):
-        def positions(dataset: str) -> str:
-            found = (f"CAST(array_position(names, '{name}') - 1 AS INT)" for name in delivered_schema(dataset).names)
-            return f"WHEN '{dataset}' THEN array({', '.join(found)})"
-
-        self.csv_lines, self.skip = csv_lines, skip
-        wanted = headers(csv_lines.where(F.col("dataset").isin(*datasets)))
-        at = f"CASE dataset {' '.join(map(positions, datasets))} END AS positions"
-        self.layouts = Lookup.of(wanted.selectExpr("file_name", "size(names) AS n_names", at), "file_name")
-
-    def parse(self, dataset: str) -> Parsed:
-        """Judge one dataset's data lines. Absent columns and missing trailing fields are null."""
-        schema = delivered_schema(dataset)
-        lines = distinct_lines(self.csv_lines.where(f"dataset = '{dataset}' AND line_no <> 1"))
-        if self.skip is not None:
-            lines = lines.join(self.skip, list(LINE), "left_anti")
-        fault = F.expr(
-            """CASE WHEN n_names IS NULL THEN 'no_header' WHEN fields IS NULL THEN 'bad_quoting'
-            WHEN size(fields) > n_names THEN 'too_many_fields' END"""
-        )
-        return _judge(self.layouts.attach(lines), schema, [f"positions[{at}]" for at in range(len(schema))], fault)
+    schemas = {dataset: delivered_schema(dataset) for dataset in datasets}
+    wanted = csv_lines.where(F.col("dataset").isin(*datasets))
+    positions = f"transform({_declared_names(schemas)}, name -> CAST(array_position(names, name) - 1 AS INT))"
+    layouts = headers(wanted).selectExpr("file_name", "size(names) AS n_names", f"{positions} AS positions")
+    lines = distinct_lines(wanted.where("line_no <> 1"))
+    if skip is not None:
+        lines = lines.join(skip, list(LINE), "left_anti")
+    fault = """CASE WHEN n_names IS NULL THEN 'no_header' WHEN fields IS NULL THEN 'bad_quoting'
+        WHEN size(fields) > n_names THEN 'too_many_fields' END"""
+    cells = "transform(positions, at -> get(fields, at))"
+    return _judge(Lookup.of(layouts, "file_name").attach(lines), schemas, cells, fault)
 
 
 def parse_requests(csv_lines: DataFrame) -> Parsed:
     """Judge the lines of request files, which have no header and exactly four fields."""
     lines = distinct_lines(csv_lines.where(F.col("dataset") == REQUESTS))
-    fault = F.expr(
-        f"CASE WHEN fields IS NULL THEN 'bad_quoting' WHEN size(fields) <> {len(REQUEST_SCHEMA)} THEN 'field_count' END"
+    fault = f"IF(fields IS NULL, 'bad_quoting', IF(size(fields) <> {len(REQUEST_SCHEMA)}, 'field_count', NULL))"
+    return _judge(lines, {REQUESTS: REQUEST_SCHEMA}, "fields", fault)
+
+
+def _by_dataset(texts: Mapping[str, Iterable[str]]) -> str:
+    """SQL for the array of texts that belongs to the row's dataset."""
+    cases = (f"WHEN '{dataset}' THEN split('{' '.join(words)}', ' ')" for dataset, words in texts.items())
+    return f"CASE dataset {' '.join(cases)} END"
+
+
+def _declared_names(schemas: Mapping[str, StructType]) -> str:
+    return _by_dataset({dataset: schema.names for dataset, schema in schemas.items()})
+
+
+def _is_junk(cell: Column, kind: Column) -> Column:
+    number = F.when(kind == "bigint", parse_integer(cell)).when(kind == "double", parse_decimal(cell))
+    return (kind != "string") & cell.isNotNull() & number.isNull()
+
+
+def _judge(lines: DataFrame, schemas: Mapping[str, StructType], cells: str, fault: str) -> Parsed:
+    """Parse each line once for all later readers. A rejected line keeps its text instead of its cells."""
+    kinds = _by_dataset({name: (field.dataType.simpleString() for field in schema) for name, schema in schemas.items()})
+    first_junk = F.array_position(F.zip_with("cells", F.expr(kinds), _is_junk), True).cast("int")
+    bad_number = F.concat(F.lit("bad_number: "), F.get(F.expr(_declared_names(schemas)), first_junk - 1))
+    judged = (
+        with_values(lines.sortWithinPartitions("dataset", *LINE))
+        .selectExpr("dataset", *LINE, "line", f"{cells} AS cells", f"{fault} AS reason")
+        .withColumn("reason", F.coalesce("reason", bad_number))
     )
-    return _judge(lines, REQUEST_SCHEMA, range(len(REQUEST_SCHEMA)), fault)
-
-
-def _judge(lines: DataFrame, schema: StructType, positions: Sequence[int | str], fault: Column) -> Parsed:
-    texts = (F.expr(f"get(fields, {at}) AS {name}") for name, at in zip(schema.names, positions))
-    picked = with_values(lines).select("dataset", *LINE, "line", fault.alias("reason"), *texts)
-    numbers = [field for field in schema if field.dataType != StringType()]
-    read = picked.withColumns({f"_{field.name}": typed(F.col(field.name), field.dataType) for field in numbers})
-    junk = (f"IF({f.name} IS NOT NULL AND _{f.name} IS NULL, 'bad_number: {f.name}', NULL)" for f in numbers)
-    values = (f"_{field.name} AS {field.name}" if field in numbers else field.name for field in schema)
-    judged = read.selectExpr("dataset", *LINE, "line", f"coalesce({', '.join(['reason', *junk])}) AS reason", *values)
-    # Staging parses each line once for both outcomes; only rejected lines keep their text.
-    return Parsed(stage(judged.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))).table, schema)
+    kept = ("IF(reason IS NULL, cells, NULL) AS cells", "IF(reason IS NULL, NULL, line) AS line")
+    return Parsed(stage_columnar(judged.selectExpr("dataset", *LINE, "reason", *kept)), schemas)

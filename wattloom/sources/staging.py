@@ -56,9 +56,13 @@ class Staged:
         """Whether the table may be broadcast or collected."""
         return self.n_bytes <= SMALL_TABLE_BYTES.of(self.table.sparkSession)
 
-    def derive(self, table: DataFrame) -> Self:
-        """Carry the bound over to a table made from this one that adds no rows, and only fixed-width columns."""
-        return replace(self, table=table)
+    def derive(self, table: DataFrame, **bytes_per_row: int) -> Self:
+        """Carry the bound over to a table made from this one that has no more rows.
+
+        For each new column that is not of fixed width, `bytes_per_row` has to give a bound.
+        """
+        added = {name: size * self.n_rows for name, size in bytes_per_row.items()}
+        return replace(self, table=table, variable_bytes={**self.variable_bytes, **added})
 
 
 def _variable_bytes(value: str, kind: DataType) -> str | None:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.sources.files import Files
-from wattloom.sources.staging import stage_with
 
 DEFAULT_BUCKETS = 16
 
@@ -78,24 +77,28 @@ class VersionedTable:
         writes = (f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data"))
         return sorted({f"{write}/{name}" for write in writes for name in self._files.names(write)} - {*self.folders()})
 
-    def read(self, partitions: Collection[str] | None = None, like: DataFrame | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all. A table not yet written has the columns of `like`."""
-        if not self.exists and like is None:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows of the given partitions, or of all."""
+        if not self.exists:
             raise FileNotFoundError(f"{self.path} holds no table yet")
-        schema = StructType.fromJson(self._state["schema"]) if self.exists else like.schema
-        return self.spark.read.schema(schema).parquet(*self.folders(partitions))
+        return self.spark.read.schema(StructType.fromJson(self._state["schema"])).parquet(*self.folders(partitions))
 
-    def stage(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Compute a batch once, and find the partitions that it touches."""
-        named = rows.withColumn("_partition", F.expr(self.partitioning.rule).cast("string"))
-        staged, seen = stage_with(named, partitions=F.collect_set("_partition"))
-        return staged.table.drop("_partition"), list(seen["partitions"])
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that some rows belong to."""
+        found = rows.selectExpr(f"{self.partitioning.rule} AS part").distinct().selectExpr("string(part)")
+        return [part for (part,) in found.collect()]
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], mark: int | None = None) -> list[str]:
-        """Rewrite the partitions that `rows` touch as `combine` of their stored and new rows, and return them."""
-        rows, touched = self.stage(rows)
+        """Rewrite the partitions that `rows` touch as `combine` of their stored and new rows, and return them.
+
+        `rows` is read twice, so stage it first if it is costly to compute.
+        """
+        if not self.exists:
+            self.replace(combine(rows), mark)
+            return list(self._state["folders"])
+        touched = self.partitions_of(rows)
         if not self.has_applied(mark):
-            self.replace(combine(self.read(touched, like=rows).unionByName(rows)), mark)
+            self.replace(combine(self.read(touched).unionByName(rows)), mark)
         return touched
 
     def replace(self, rows: DataFrame, mark: int | None = None) -> None:

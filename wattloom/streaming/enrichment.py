@@ -76,20 +76,15 @@ class WeatherMatcher:
 
     def apply(self, batch: DataFrame, mark: int) -> None:
         """Take a batch in which readings have a `row_id` and temperatures a `weather_row_id`."""
-
-        def side(table: VersionedTable, key: str, value: str) -> tuple[DataFrame, list[str]]:
-            return table.stage(batch.where(F.isnotnull(key)).select(*_PLACE_AND_HOUR, key, value))
-
         batch = stage(batch).table
-        (readings, reading_periods), (temperatures, weather_periods) = together(
-            self.spark,
-            lambda: side(self.readings, "row_id", LABEL),
-            lambda: side(self.temperatures, "weather_row_id", "temperature"),
-        )
+        readings = batch.where("row_id IS NOT NULL").select(*_PLACE_AND_HOUR, "row_id", LABEL)
+        temperatures = batch.where("row_id IS NULL").select(*_PLACE_AND_HOUR, "weather_row_id", "temperature")
         # Pairs are stored first. If the run stops after that, they are not made again from sides that hold this batch.
-        if not self.pairs.has_applied(mark):
-            known = self.temperatures.read(reading_periods, like=temperatures).unionByName(temperatures)
-            waiting = self.readings.read(weather_periods, like=readings)
+        if not self.pairs.exists:
+            self.pairs.append(_pairs(readings, temperatures), mark)
+        elif not self.pairs.has_applied(mark):
+            known = self.temperatures.read(self.pairs.partitions_of(readings)).unionByName(temperatures)
+            waiting = self.readings.read(self.pairs.partitions_of(temperatures))
             self.pairs.append(_pairs(readings, known).unionByName(_pairs(waiting, temperatures)), mark)
         together(
             self.spark, lambda: self.readings.append(readings, mark), lambda: self.temperatures.append(temperatures, mark)

@@ -135,7 +135,7 @@ class DriftWatcher:
 
     @staticmethod
     def _errors(model: ConsumptionModel, readings: DataFrame) -> DataFrame:
-        scored = model.regressor.predict(model.features(readings))
+        scored = model.predict(readings, keep=["location"])
         return scored.groupBy("location").agg(*error_measures("n_rows", "rmse", "bias"))
 
     def _check(self, batch: int, in_use: int) -> DataFrame:
