@@ -28,7 +28,9 @@ def spark(request):
     # A zone with clock changes shows up any step that lets wall-clock times pass through the session's zone.
     chosen = {"spark.sql.session.timeZone": "Europe/London", "spark.sql.shuffle.partitions": "8"}
     chosen |= {"spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("tests", "local[*]", chosen | (TINY_LIMITS if request.config.getoption("tiny_limits") else {}))
+    chosen |= {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC", "spark.sql.artifact.isolation.enabled": "false"}
+    chosen |= TINY_LIMITS if request.config.getoption("tiny_limits") else {}
+    session = build_session("tests", "local[*]", chosen)
     session.sparkContext.setLogLevel("OFF")
     return session
 

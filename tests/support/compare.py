@@ -22,15 +22,15 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def _type_name(kind: pa.DataType) -> str:
-    return f"array<{kind.value_type}>" if pa.types.is_list(kind) else str(kind)
+def _columns(table: pa.Table) -> list[str]:
+    return [f"{f.name} {f'array<{f.type.value_type}>' if pa.types.is_list(f.type) else f.type}" for f in table.schema]
 
 
 def assert_same(actual, expected, rtol: float = 1e-9, atol: float = 1e-9) -> None:
     """Same columns, types and rows. Doubles may differ within the tolerances, but null never equals NaN."""
     actual = _as_arrow(actual)
     expected = _as_arrow(expected, like=actual)
-    assert [(f.name, _type_name(f.type)) for f in actual.schema] == [(f.name, _type_name(f.type)) for f in expected.schema]
+    assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name, left, right in zip(actual.column_names, _in_order(actual).columns, _in_order(expected).columns):
         if pa.types.is_floating(left.type):

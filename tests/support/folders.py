@@ -42,7 +42,8 @@ class InputFolder:
     def table(self, name: str) -> pa.Table:
         """An input table, or the result of the `.sql` file of this name."""
         if name not in self._results:
-            self._results[name] = self._database.sql(f"FROM {name}" if name in SCHEMAS else plain_sql(name)).to_arrow_table()
+            query = f"FROM {name}" if name in SCHEMAS else plain_sql(name)
+            self._results[name] = self._database.sql(query).to_arrow_table()
         return self._results[name]
 
     def frame(self, name: str) -> pd.DataFrame:

@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql.types import DoubleType, StringType
 
-from wattloom.schemas import DATASETS, SCHEMAS, delivered_schema
+from wattloom.schemas import DATASETS, REQUEST_SCHEMA, SCHEMAS, delivered_schema
 
 # The period holds a month's end, and the hour that British clocks skip on 28 March.
 START = datetime(2021, 3, 26)
@@ -23,7 +23,9 @@ BAD_TIMES = [
     None, "", "soon", "2021-02-30 08:00:00", "2021-03-27 24:00:00", "2021-03-27 10:00:60", "2021-3-27 1:00:00",
     "2021-03-27T10:00:00", " 2021-03-27 10:00:00", "2021-03-27 10:00:00\n", "2021-03-27 10:00:00.5", "2021-03-27",
 ]
-NUMBER_TEXTS = [None, "", "12d", "7f", "NaN", "Infinity", "1,5", "1e999", "0x10", " 55 ", "+40", "1e2", ".5", "53.", "-0"]
+NUMBER_TEXTS = [
+    None, "", "12d", "7f", "NaN", "Infinity", "1,5", "1e999", "0x10", " 55 ", "+40", "1e2", ".5", "53.", "-0",
+]
 AGE_BANDS = ["0-4", "40-44", "95-99", "10-14", "65+", "70+", " 30 - 34 ", "aged 20-24", "1-2-3", "50-", "30–34", None]
 CIRCUITS = ["sockets", "space_heat", "lighting"]
 
@@ -48,7 +50,8 @@ def _dwellings(rng: random.Random) -> dict[str, list]:
         if home and home <= N_HOMES:
             opens = f"{START + timedelta(minutes=97 * home):%d/%m/%Y %H:%M}"
             add(
-                "homes", homeid=home, location=LOCATIONS[home % 7], hometype=["flat", "house", "Flat", None][home % 9 % 4],
+                "homes", homeid=home, location=LOCATIONS[home % 7],
+                hometype=["flat", "house", "Flat", None][home % 9 % 4],
                 residents=rng.choice([1, 2, 3, None]), starttime=rng.choice([opens] * 9 + [None, "1/3/2021 09:00"]),
                 endtime=rng.choice(["03/04/2021 12:30"] * 7 + ["01/01/2020 00:00", "31/04/2021 00:00", None]),
                 outdoor_space=rng.choice(["garden", "none"]),
@@ -62,7 +65,8 @@ def _dwellings(rng: random.Random) -> dict[str, list]:
         for _ in range(rng.randrange(9)):
             add(
                 "appliances", homeid=home, roomid=rng.choice([10 * (home or 0)] * 5 + [11, None]),
-                powertype=rng.choice(["electric"] * 5 + ["Electric", "gas", None]), number=rng.choice([1, 1, 2, 0, None]),
+                powertype=rng.choice(["electric"] * 5 + ["Electric", "gas", None]),
+                number=rng.choice([1, 1, 2, 0, None]),
                 appliancetype=rng.choice(["fridge", "Fridge", "kettle", "oven", "fan `2`.x", None]),
             )
         for _ in range(rng.randrange(3)):
@@ -79,7 +83,8 @@ def _weather(rng: random.Random) -> list[tuple]:
     rows = []
     for location in ("Northwick", "St. Ann's, Vær", "Elsewhere"):
         for hour in range(3, N_HOURS):
-            values = {"temperature": round(10 * _temperature(hour)), "humidity": rng.randrange(900), "winddirection": 90}
+            values = {"temperature": round(10 * _temperature(hour)), "humidity": rng.randrange(900)}
+            values |= {"winddirection": 90}
             values |= {"windspeed": rng.randrange(3) * 70, "conditions": rng.choice(["rain, heavy", "fog", "5"])}
             for metric, value in values.items():
                 if rng.random() < 0.1 or hour in range(60, 66) or hour in range(100, 107):
@@ -105,7 +110,8 @@ def _reports(rng: random.Random) -> list[tuple]:
                 value = round(heat + 20 + 60 * ((hour + home % 4 * 5) % 24 > 15) + rng.expovariate(0.05), 2)
                 if home % 3 == 0 and hour - first in range(5, 10 + home * 2):
                     value = [0.0, 77.7][home % 2]
-                timed.append((START + timedelta(hours=hour, minutes=[0, 30, 41][home % 3]), home, 10 * home + room, circuit, value))
+                moment = START + timedelta(hours=hour, minutes=[0, 30, 41][home % 3])
+                timed.append((moment, home, 10 * home + room, circuit, value))
     # One meter sends a third of all rows.
     for _ in range(len(timed) // 2):
         value = rng.choice([5.0] * 8 + [round(rng.uniform(0, 650), 2)] * 3)
@@ -159,11 +165,17 @@ def _deliveries(rng: random.Random, tables: dict[str, list]) -> list[tuple]:
         names = delivered_schema(dataset).names
         for number, header in enumerate([names, [*reversed(names), "remark", names[1]], names[:-1], names]):
             quoting = csv.QUOTE_ALL if number == 1 else csv.QUOTE_MINIMAL
-            lines = [damaged(_line([row.get(name, "x" * 3000) for name in header], quoting)) for row in records(dataset)]
+            fields = ([row.get(name, "x" * 3000) for name in header] for row in records(dataset))
+            lines = [damaged(_line(record, quoting)) for record in fields]
             files[dataset, number] = [_line(header, quoting) if number < 3 else rng.choice([None, '"broken']), *lines]
-    files["requests", 0] = [damaged(_line([row[n] for n in SCHEMAS["readings"].names[1:5]])) for _ in range(6) for row in records("scoring_rows")]
+    requests = ([row[name] for name in REQUEST_SCHEMA.names] for _ in range(6) for row in records("scoring_rows"))
+    files["requests", 0] = [damaged(_line(record)) for record in requests]
     files["notes", 0] = ["a,A,,b", "1,2.5,3", "2,NA,x,"]
-    lines = [(f"{name}_{n}.csv", at, name, line) for (name, n), file in files.items() for at, line in enumerate(file, 1)]
+    lines = [
+        (f"{name}_{number}.csv", at, name, line)
+        for (name, number), file in files.items()
+        for at, line in enumerate(file, 1)
+    ]
     return lines + [line for line in lines if line[0].endswith("_0.csv")]
 
 
@@ -172,7 +184,7 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
     tables, reports = _dwellings(rng), _reports(rng)
     tables["weather"] = _weather(rng)
     tables["readings"] = [(11 * at - 9000 + 2**40 * (at > 4000), *row) for at, row in enumerate(_spoil(rng, reports))]
-    unseen = [("2021-05-02 09:00:00", N_HOMES, 10 * N_HOMES, "car", 0.0), ("2021-03-28 01:30:00", 30, 301, "sockets", 0.0)]
+    unseen = [("2021-05-02 09:00:00", N_HOMES, 10 * N_HOMES, "car"), ("2021-03-28 01:30:00", 30, 301, "sockets")]
     requests = _spoil(rng, rng.sample(reports, 400)) + unseen
     tables["scoring_rows"] = [(50 * at, *row[:4], rng.choice([-1.0, None])) for at, row in enumerate(requests)]
     return tables | {"csv_lines": _deliveries(rng, tables)}

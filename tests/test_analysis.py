@@ -45,7 +45,8 @@ def test_robust_fit_reaches_the_minimum(spark, inputs, tmp_path):
         best = np.linalg.solve(weighted @ x + np.diag([0] + [10] * 9), weighted @ y)
     found = dict(weights.robust_consumption_fit(spark, inputs.path, tmp_path).collect())
     assert len(found) == 10
-    assert objective(np.array([found[name] for name in ("intercept", *weights.ROBUST_FEATURES)])) <= objective(best) * (1 + 1e-6)
+    reached = objective(np.array([found[name] for name in ("intercept", *weights.ROBUST_FEATURES)]))
+    assert reached <= objective(best) * (1 + 1e-6)
     assert reported_accuracy(tmp_path)["converged"]
 
 
@@ -90,7 +91,8 @@ def test_disaggregation_recovers_known_loads(spark, tmp_path):
     """A fridge draws 40 Wh in every hour and an oven 300 Wh at 18:00, over a base of 10 Wh."""
     owned = {room: {"fridge": room % 3, "oven": room // 3 % 2} for room in range(12)}
     readings = [
-        (24 * room + hour, f"2021-01-01 {hour:02}:00:00", room, room, "sockets", 10.0 + 40 * n["fridge"] + 300 * n["oven"] * (hour == 18))
+        (24 * room + hour, f"2021-01-01 {hour:02}:00:00", room, room, "sockets")
+        + (10.0 + 40 * n["fridge"] + 300 * n["oven"] * (hour == 18),)
         for room, n in owned.items()
         for hour in range(24)
     ]
@@ -104,7 +106,7 @@ def test_disaggregation_recovers_known_loads(spark, tmp_path):
 
 
 def test_home_and_day_effects_reach_the_minimum(spark, inputs, tmp_path):
-    rows = inputs.frame("usable_readings").merge(inputs.frame("homes")[["homeid", "location"]]).dropna(subset="location")
+    rows = inputs.frame("usable_readings").merge(inputs.frame("homes")[["homeid", "location"]].dropna())
     rows = rows.assign(day=rows[TIME].dt.date, y=rows[LABEL] - rows[LABEL].mean())
     found = homes.home_and_day_effects(spark, inputs.path, tmp_path).toPandas()
     sides = {"home": ["location", "homeid"], "day": ["location", "day"]}
@@ -129,7 +131,8 @@ def test_load_shape_clusters(spark, inputs, tmp_path):
     np.testing.assert_allclose(np.stack(found["shape"]), shapes)
 
     def distances(clusters: np.ndarray) -> np.ndarray:
-        return np.stack([np.linalg.norm(shapes - shapes[clusters == at].mean(axis=0), axis=1) for at in np.unique(clusters)])
+        centres = (shapes[clusters == at].mean(axis=0) for at in np.unique(clusters))
+        return np.stack([np.linalg.norm(shapes - centre, axis=1) for centre in centres])
 
     clusters = found["cluster"].to_numpy()
     np.testing.assert_allclose(found["distance"], distances(clusters)[clusters, np.arange(len(shapes))], atol=1e-12)
@@ -149,7 +152,8 @@ def test_similar_homes_are_the_true_nearest(spark, inputs):
     readings, known = inputs.frame("readings"), inputs.frame("homes").dropna(subset="location").set_index("homeid")
     mean_wh = readings[np.isfinite(readings[LABEL])].groupby("homeid")[LABEL].mean()
     rooms, totals = inputs.frame("rooms").groupby("homeid"), inputs.frame("home_aggregates").set_index("homeid")
-    axes = [rooms.size(), rooms["floorarea"].sum() / 100, totals["num_residents"], totals["num_electric_appliances"] / 3]
+    equipment = totals["num_electric_appliances"] / 3
+    axes = [rooms.size(), rooms["floorarea"].sum() / 100, totals["num_residents"], equipment]
     profiles = pd.concat(axes, axis=1).reindex(known.index).fillna(0)
     metered = known.index.isin(mean_wh.index)
 

@@ -42,7 +42,9 @@ def test_without_any_label_every_forecast_is_zero(spark, unlabelled, name):
     assert_same(jobs()[name](spark, unlabelled.path), unlabelled.table("unfitted_predict"))
 
 
-@pytest.mark.parametrize("name", ["calendar_features", "physics_features", "consumption_spikes", "home_peer_ranking", "weather_as_of"])
+@pytest.mark.parametrize(
+    "name", ["calendar_features", "physics_features", "consumption_spikes", "home_peer_ranking", "weather_as_of"]
+)
 def test_results_do_not_depend_on_size_limits(spark, built, tiny_limits, name):
     assert_same(jobs()[name](spark, built.path), built.table(name))
 

@@ -34,7 +34,8 @@ def test_compare_recipes(spark, inputs):
     for name, features in recipes.items():
         train, test = features.holdout()
         errors = train.ridge().predict(test.x) - test.y
-        rows.append((name, len(train.y), len(test.y), rmse(errors), np.abs(errors).mean(), 1 - rmse(errors) ** 2 / test.y.var()))
+        r_squared = 1 - rmse(errors) ** 2 / test.y.var()
+        rows.append((name, len(train.y), len(test.y), rmse(errors), np.abs(errors).mean(), r_squared))
     expected = pd.DataFrame(rows, columns=["recipe", "n_train", "n_test", "rmse", "mae", "r_squared"])
     assert_same(holdout.compare_recipes(spark, inputs.path), expected, rtol=1e-7)
 
@@ -57,7 +58,8 @@ def test_feature_group_ablation(spark, inputs):
 
 def test_error_by_segment(spark, inputs):
     train, test = dense(inputs, "physics").holdout()
-    rows = test.rows.assign(y=test.y, error=train.ridge().predict(test.x) - test.y, hour=test.rows[TIME].dt.hour.astype(str))
+    errors = train.ridge().predict(test.x) - test.y
+    rows = test.rows.assign(y=test.y, error=errors, hour=test.rows[TIME].dt.hour.astype(str))
     cells = rows.melt(["y", "error"], ["location", "hometype", "room_type", "type", "hour"], "dimension", "segment")
     expected = cells.groupby(["dimension", "segment"], dropna=False, as_index=False).agg(
         n_rows=("y", "size"), mean_actual=("y", "mean"), bias=("error", "mean"), rmse=("error", rmse)
@@ -85,7 +87,8 @@ def test_monthly_backtest(spark, inputs):
         train, test = rows.where(months < month), rows.where(months == month)
         if len(train.y) >= 1000:
             errors = train.ridge().predict(test.x) - test.y
-            expected.append((month.start_time.date(), len(train.y), len(test.y), rmse(errors), np.abs(errors).mean(), errors.mean()))
+            measures = (rmse(errors), np.abs(errors).mean(), errors.mean())
+            expected.append((month.start_time.date(), len(train.y), len(test.y), *measures))
     expected = pd.DataFrame(expected, columns=["month", "n_train", "n_test", "rmse", "mae", "bias"])
     assert_same(replays.monthly_backtest(spark, inputs.path), expected, atol=1e-4)
 
@@ -93,7 +96,7 @@ def test_monthly_backtest(spark, inputs):
 def test_room_profiles_beat_ridge_on_held_out_days(spark, realistic):
     train, test = dense(realistic, "physics").holdout()
     scored = holdout.nonlinear_model_holdout(spark, realistic.path).toArrow()
-    expected = pd.DataFrame({"row_id": test.rows["row_id"], "actual": test.y, "ridge_predicted": train.ridge().predict(test.x)})
+    expected = test.rows[["row_id"]].assign(actual=test.y, ridge_predicted=train.ridge().predict(test.x))
     assert_same(scored.drop_columns("predicted"), expected, atol=1e-6)
     scored = scored.to_pandas()
     assert (scored["predicted"] >= 0).all()

@@ -3,10 +3,16 @@
 import pytest
 
 from tests.support.compare import assert_same, values
+from tests.support.folders import write_tables
+from wattloom.features.encoded import CYCLIC
 from wattloom.features.physics import NUMERIC, PhysicsRecipe, open_physics_inputs
 from wattloom.features.table import FeatureTable, Layout
 from wattloom.features.vocabulary import INLINE_LEVELS
-from wattloom.schemas import LABEL
+from wattloom.operators.enrich import SideTables, enriched
+from wattloom.operators.readings import stacked
+from wattloom.plans.preparation.enrichment import home_aggregates
+from wattloom.schemas import DATASETS, LABEL
+from wattloom.sources.inputs import read_inputs
 from wattloom.sources.staging import local_rows
 
 
@@ -47,10 +53,27 @@ def test_the_label_cannot_be_a_feature(spark):
         FeatureTable.from_columns(spark.range(1).toDF(LABEL), [LABEL])
 
 
+def test_undeclared_columns_become_features(spark, built):
+    tables = read_inputs(spark, built.path, *DATASETS)
+    tables["homes"] = tables["homes"].selectExpr("*", "homeid * 2 AS panels", "string(homeid % 2) AS tariff")
+    rows = stacked(tables["readings"], tables["scoring_rows"])
+    features = CYCLIC.from_enriched(enriched(rows, SideTables(tables)))
+    assert features.layout.numeric[-1] == "panels"
+    assert set(values(features.dense().where("homeid = 3"), "panels", "tariff_0", "tariff_1")) == {(6, 0, 1)}
+
+
+def test_mean_age_with_exactly_matched_bands(spark, tmp_path):
+    persons = [{"personid": at, "homeid": 1, "ageband": band} for at, band in enumerate(["40-44", "35-39"])]
+    folder = write_tables(tmp_path, {"persons": persons, "appliances": [], "other_appliances": []})
+    assert values(home_aggregates(spark, folder.path)) == [(1, 2, 19.5, 0, 0)]
+    assert values(home_aggregates(spark, folder.path, ages="exact")) == [(1, 2, 39.5, 0, 0)]
+
+
 def test_a_saved_physics_recipe_gives_a_row_the_same_features_alone(spark, built, tmp_path):
     readings, side = open_physics_inputs(spark, built.path)
     PhysicsRecipe.fit(readings, side).save(str(tmp_path))
     chosen = readings.where("roomid = 9999")
-    alone = PhysicsRecipe.load(spark, str(tmp_path)).transform(chosen, side).rows.select("row_id", *NUMERIC, "indicators")
+    features = PhysicsRecipe.load(spark, str(tmp_path)).transform(chosen, side)
+    alone = features.rows.select("row_id", *NUMERIC, "indicators")
     whole = built.frame("physics_features").query("split == 'train'")
     assert_same(alone, whole[whole["row_id"].isin(values(chosen, "row_id"))][alone.columns])

@@ -24,9 +24,10 @@ def test_trained_weights_and_scoring_from_the_saved_model(spark, inputs, tmp_pat
     features = dense(inputs, "physics")
     fit = features.labelled().ridge()
     levels = inputs.frame("category_levels").sort_values("position")
+    indicators = levels["column_name"] + "_" + levels["level"].fillna("nan")
     expected = pd.DataFrame(
         {
-            "feature": ["intercept", *features.sources[:44], *(levels["column_name"] + "_" + levels["level"].fillna("nan"))],
+            "feature": ["intercept", *features.sources[:44], *indicators],
             "kind": ["intercept", *["numeric"] * 44, *np.where(levels["level"].isna(), "null", "level")],
             "weight": [fit.intercept, *fit.weights],
         }
@@ -56,7 +57,11 @@ def test_consumption_model_leaves_the_raw_columns_alone(spark, inputs):
 
 @pytest.mark.parametrize(
     ("job", "recipe", "without"),
-    [(tables.cyclic_forecast, "cyclic", PERIOD), (tables.calendar_forecast, "calendar", PERIOD), (tables.full_width_forecast, "cyclic", ())],
+    [
+        (tables.cyclic_forecast, "cyclic", PERIOD),
+        (tables.calendar_forecast, "calendar", PERIOD),
+        (tables.full_width_forecast, "cyclic", ()),
+    ],
 )
 def test_forecast_from_encoded_features(spark, inputs, job, recipe, without):
     assert_same(job(spark, inputs.path), dense(inputs, recipe, without).forecast(), atol=1e-3)

@@ -98,7 +98,8 @@ def test_csv_records(check):
 
 
 def test_very_long_records_do_not_overflow_the_stack(check):
-    check(lambda line: F.size(csv_text.split_record(line)), {'"' + 'a""' * 200_000 + '",b': 2, '"a",' * 100_000: 100_001})
+    lengths = {'"' + 'a""' * 200_000 + '",b': 2, '"a",' * 100_000: 100_001}
+    check(lambda line: F.size(csv_text.split_record(line)), lengths)
 
 
 def test_sql_constants_survive_any_content(spark):

@@ -67,7 +67,8 @@ REGRESSORS = {
 def test_every_regressor_keeps_the_interface(spark, tmp_path, make):
     names = ["homeid", "roomid", "hour", "temperature"]
     columns = ("id % 2 AS homeid", "id % 3 AS roomid", "id % 24 AS hour", "id % 17 AS temperature")
-    features = FeatureTable.from_columns(spark.range(400).selectExpr("id", *columns, f"90D - 7 * (id % 17) AS {LABEL}"), names)
+    rows = spark.range(400).selectExpr("id", *columns, f"90D - 7 * (id % 17) AS {LABEL}")
+    features = FeatureTable.from_columns(rows, names)
     for blank in (make(), make().fit(features.where("id < 0"))):
         assert set(values(blank.predict(features), "predicted")) == {0.0}
 
@@ -151,7 +152,8 @@ def test_a_lone_outlier_gets_its_cluster_even_if_seeds_come_from_a_sample(spark,
 
 
 def test_large_locations_get_the_same_effects_in_several_waves(spark, monkeypatch):
-    columns = ("string(id % 24 % 3) AS location", "id % 24 AS homeid", "date_from_unix_date(int(id % 24 % 4 + id % 5)) AS day")
+    day = "date_from_unix_date(int(id % 24 % 4 + id % 5)) AS day"
+    columns = ("string(id % 24 % 3) AS location", "id % 24 AS homeid", day)
     readings = spark.range(900).selectExpr(*columns, f"double(id % 24 * 3 + id % 5 * 11 + id % 7) AS {LABEL}")
     exact, _ = fit_effects(readings, 10.0)
     monkeypatch.setattr(vectors, "MAX_LENGTH", 30)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same, values
 from tests.support.limits import TINY_LIMITS, settings
+from wattloom.operators import lookup
 from wattloom.operators.columns import as_doubles, as_features, numeric_columns, text_columns
 from wattloom.operators.fill import carry_forward
 from wattloom.operators.lookup import Lookup
@@ -43,7 +44,7 @@ def test_lookup_equals_a_plain_join(table, how):
 
 def test_only_what_is_measured_to_be_small_is_broadcast(spark):
     side = Lookup.of(spark.range(50).selectExpr("id", "id AS number", "repeat('x', 1000) AS note"), "id")
-    with settings(spark, {SMALL_TABLE_BYTES.key: "10000"}):
+    with settings(spark, {SMALL_TABLE_BYTES.key: "10000", "spark.sql.autoBroadcastJoinThreshold": "10m"}):
         assert "Broadcast" not in final_plan(side.attach(spark.range(100)))
         assert "BroadcastHashJoin" in final_plan(side.only("number").attach(spark.range(100)))
 
@@ -55,6 +56,20 @@ def test_a_hot_key_is_joined_by_several_tasks(spark, tiny_limits):
         assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) <= 3000
 
 
+def test_a_hot_key_is_split_even_if_the_side_table_is_too_large_to_copy(spark, tiny_limits, monkeypatch):
+    monkeypatch.setattr(lookup, "SALT_BUDGET_BYTES", 0)
+    rows = spark.range(0, 90_000, 1, 16).selectExpr("id", "IF(id % 3 = 0, 7, id % 5000) AS k")
+    small_tasks = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with settings(spark, small_tasks):
+        joined = Lookup.of(spark.range(5000).selectExpr("id AS k", "id AS v"), "k").attach(rows)
+        assert "skew=true" in final_plan(joined.groupBy("k").sum("id", "v"))
+
+
 @pytest.mark.parametrize("keys", [[], ["part"]])
 def test_carry_forward_across_blocks_and_gaps(table, random, keys):
     order = np.unique(np.concatenate([np.arange(-150, 150), random.integers(-(2**18), 2**18, 200)]))
@@ -74,7 +89,8 @@ def test_running_counts_with_a_hot_and_a_null_group(table, random):
 
 
 def test_exact_medians(table, random):
-    frame = pd.DataFrame({"k": random.choice(["hot"] * 30 + [None, *"abcdefghij"], 400), "v": random.integers(0, 60, 400)})
+    keys = random.choice(["hot"] * 30 + [None, *"abcdefghij"], 400)
+    frame = pd.DataFrame({"k": keys, "v": random.integers(0, 60, 400)})
     frame["v"] = frame["v"].mask(frame["v"] > 55)
     expected = frame.dropna(subset="v").groupby("k", dropna=False, as_index=False).agg(median=("v", "median"))
     assert_same(grouped_median(table(frame), ["k"], "v"), expected)

@@ -69,9 +69,11 @@ def test_a_late_correction_rewrites_only_its_month(spark, tmp_path):
     january, february = VersionedTable(spark, f"{tmp_path}/out/daily_consumption").folders()
     assert january.endswith("month=2021-01-01")
 
-    later = write_tables(tmp_path / "after", {"readings": [*readings, (3, "2021-01-05 10:00:00", 1, 1, "sockets", 4.0)]})
+    correction = (3, "2021-01-05 10:00:00", 1, 1, "sockets", 4.0)
+    later = write_tables(tmp_path / "after", {"readings": [*readings, correction]})
     for _ in range(2):
-        assert_same(refresh_daily_consumption(spark, later.path, tmp_path / "out"), later.table("refresh_daily_consumption"))
+        refreshed = refresh_daily_consumption(spark, later.path, tmp_path / "out")
+        assert_same(refreshed, later.table("refresh_daily_consumption"))
     folders = VersionedTable(spark, f"{tmp_path}/out/daily_consumption").folders()
     assert february in folders and january not in folders
 
@@ -79,7 +81,8 @@ def test_a_late_correction_rewrites_only_its_month(spark, tmp_path):
 def test_merging_the_same_home_files_again_changes_nothing(spark, built, tmp_path):
     merged = built.table("merge_home_surveys")
     assert set(merged["action"].to_pylist()) == {"inserted", "updated", "unchanged"}
-    again = merge_home_surveys(spark, write_tables(tmp_path, {"homes": merged.to_pylist(), **built.rows("csv_lines")}).path)
+    folder = write_tables(tmp_path, {"homes": merged.to_pylist(), **built.rows("csv_lines")})
+    again = merge_home_surveys(spark, folder.path)
     assert_same(again.where("action = 'unchanged'").drop("action"), merged.drop_columns("action"))
 
 

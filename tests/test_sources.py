@@ -4,12 +4,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same, values
-from tests.support.folders import write_tables
+from tests.support.compare import values
 from tests.support.limits import settings
 from wattloom.plans.loading.deliveries import LoadedTables, load_csv_inputs
 from wattloom.plans.loading.validation import validate_readings
 from wattloom.plans.steps.inputs import side_tables
+from wattloom.sources import versioned
 from wattloom.sources.csv_files import name_by_position, read_inferred_csv
 from wattloom.sources.inputs import InputError, read_input, read_inputs
 from wattloom.sources.outputs import Output
@@ -20,7 +20,8 @@ SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.ope
 
 
 def test_all_missing_inputs_and_columns_are_named_at_once(spark, tmp_path):
-    pd.DataFrame({"otherapplianceid": [1], "homeid": ["one"], "number": ["2"]}).to_parquet(tmp_path / "other_appliances.parquet")
+    wrong = pd.DataFrame({"otherapplianceid": [1], "homeid": ["one"], "number": ["2"]})
+    wrong.to_parquet(tmp_path / "other_appliances.parquet")
     with pytest.raises(InputError) as problem:
         read_inputs(spark, tmp_path, "homes", "other_appliances", "weather")
     for part in ("homes is missing", "weather is missing", "lacks column appliance_name", "homeid is string"):
@@ -31,7 +32,8 @@ def test_csv_inputs_are_typed_and_numbered_in_file_order(spark, tmp_path):
     (tmp_path / "readings.csv").mkdir()
     for name, homes in {"b.csv": range(60, 100), "a.csv": range(60)}.items():
         lines = [f'None,"a ""b"", c",{home},,2021-01-01 00:00:00' for home in homes]
-        (tmp_path / "readings.csv" / name).write_text("\n".join(["total_consumption_Wh,type,HomeId,roomid,timestamp_local", *lines]))
+        header = "total_consumption_Wh,type,HomeId,roomid,timestamp_local"
+        (tmp_path / "readings.csv" / name).write_text("\n".join([header, *lines]))
     with settings(spark, SMALL_SPLITS):
         rows = sorted(values(read_input(spark, tmp_path, "readings")))
     assert rows == [(home + 1, "2021-01-01 00:00:00", home, None, 'a "b", c', None) for home in range(100)]
@@ -44,7 +46,8 @@ def test_junk_in_a_declared_number_is_an_error(spark, tmp_path):
 
 
 def test_types_are_inferred_from_all_values(spark, tmp_path):
-    (tmp_path / "any.csv").write_text('n,x,class,band,blank\n1,2,1,"£1,000",\nNA,.5,3+,Missing,None\n', encoding="utf-8")
+    text = 'n,x,class,band,blank\n1,2,1,"£1,000",\nNA,.5,3+,Missing,None\n'
+    (tmp_path / "any.csv").write_text(text, encoding="utf-8")
     rows = read_inferred_csv(spark, f"{tmp_path}/any.csv")
     assert [kind for _, kind in rows.dtypes] == ["bigint", "double", "string", "string", "double"]
     assert values(rows) == [(1, 2.0, "1", "£1,000", None), (None, 0.5, "3+", "Missing", None)]
@@ -64,7 +67,8 @@ def test_delivered_files_are_loaded_once_in_order_and_bad_lines_get_a_reason(spa
     folder.mkdir(parents=True)
     # Deliberately broken lines, made up for the test.
     broken = ['1,"open', "x,1", "1,2,3"]
-    (folder / "first +1.csv").write_text("\r\n".join(["homeid,number", *(f"{at},5+" for at in range(300)), "", *broken]))
+    lines = ["homeid,number", *(f"{at},5+" for at in range(300)), "", *broken]
+    (folder / "first +1.csv").write_text("\r\n".join(lines))
     with settings(spark, SMALL_SPLITS):
         load_csv_inputs(spark, tmp_path / "in", tmp_path / "out")
     (folder / "second.csv").write_text("number,homeid\n2,300\n")
@@ -135,6 +139,14 @@ def test_a_versioned_table_survives_a_failed_merge_and_skips_a_repeated_batch(sp
         VersionedTable(spark, str(tmp_path), Partitioning.by_hash("k"))
 
 
+def test_appending_does_not_pile_up_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS", 2)
+    table = VersionedTable(spark, str(tmp_path), Partitioning("part", "0"))
+    for batch in range(4):
+        table.append(spark.range(batch, batch + 1), batch)
+    assert sorted(values(table.read(), "id")) == [0, 1, 2, 3] and len(table.folders()) == 2
+
+
 def test_of_two_writers_of_one_version_only_the_first_succeeds(spark, tmp_path):
     one, other = (VersionedTable(spark, str(tmp_path), Partitioning.by_hash("id", buckets=2)) for _ in range(2))
     one.append(spark.range(3))

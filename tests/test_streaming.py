@@ -80,7 +80,13 @@ def test_stream_equals_its_batch_result(spark, built, tmp_path, job, streamed, s
 
 @pytest.mark.parametrize(
     "job",
-    [enrichment.stream_enrich_readings, enrichment.stream_match_weather, summaries.stream_location_load, summaries.stream_meter_status, learning.stream_model_refresh],
+    [
+        enrichment.stream_enrich_readings,
+        enrichment.stream_match_weather,
+        summaries.stream_location_load,
+        summaries.stream_meter_status,
+        learning.stream_model_refresh,
+    ],
 )
 def test_a_stream_to_which_nothing_has_arrived_yet_is_empty(spark, built, tmp_path, job):
     streamed = ["readings", "weather"] if job is enrichment.stream_match_weather else ["readings"]
@@ -97,7 +103,8 @@ def test_refreshed_model_equals_one_fit_on_all_rows(spark, inputs, tmp_path):
     rows = inputs.frame("stream_enrich_readings")
     rows = rows[rows["floorarea"].notna() & np.isfinite(rows[LABEL])]
     fit = ridge(rows[list(enrichment.LIVE_FEATURES)].to_numpy(float), rows[LABEL].to_numpy())
-    expected = {"feature": ["intercept", *enrichment.LIVE_FEATURES], "weight": [fit.intercept, *fit.weights], "n_rows": len(rows)}
+    names = ["intercept", *enrichment.LIVE_FEATURES]
+    expected = {"feature": names, "weight": [fit.intercept, *fit.weights], "n_rows": len(rows)}
 
     inbox = Inbox(inputs, tmp_path / "in", "readings")
     weights = run_with_stops(spark, learning.stream_model_refresh, inbox, tmp_path / "out", "models/0000000001")
@@ -114,7 +121,8 @@ def test_the_model_is_swapped_when_one_location_drifts_and_only_then(spark, buil
         inbox.put("readings", part, arrow_table("readings", rows))
 
     def run():
-        return learning.stream_drift_retraining(spark, inbox.path, tmp_path / "out", files_per_batch=1, history_batches=1)
+        output = tmp_path / "out"
+        return learning.stream_drift_retraining(spark, inbox.path, output, files_per_batch=1, history_batches=1)
 
     with stopping_at("models/0000000002"), pytest.raises(StreamingQueryException, match="Stopped"):
         run()

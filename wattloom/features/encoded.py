@@ -12,8 +12,8 @@ from wattloom.features.side import SideFeatures
 from wattloom.features.table import FeatureTable, Layout, first_values
 from wattloom.features.vocabulary import Vocabulary, count_uses
 from wattloom.functions.times import calendar_categories, cyclic_coordinates
-from wattloom.operators.columns import as_features
-from wattloom.operators.enrich import SideTables, with_carried_weather
+from wattloom.operators.columns import as_features, numeric_columns, text_columns
+from wattloom.operators.enrich import ENRICHED_COLUMNS, SideTables, with_carried_weather
 from wattloom.operators.homes import HOME_TOTALS
 from wattloom.operators.weather import MEASURES
 from wattloom.schemas import METER, ROOM, TIME, attributes
@@ -56,7 +56,9 @@ class EncodedRecipe:
 
     def from_carried(self, rows: DataFrame, side: SideTables) -> FeatureTable:
         """Features of tagged rows that have their weather. Homes and rooms are encoded before they are joined."""
-        layout, origin = together(side.spark, lambda: self.learn_layout(rows, side, rows), lambda: first_values(rows, ROOM))
+        layout, origin = together(
+            side.spark, lambda: self.learn_layout(rows, side, with_weather=rows), lambda: first_values(rows, ROOM)
+        )
         joined = layout.vocabulary.with_indicators(rows.withColumns(self.time_columns(TIME)))
         own = dict.fromkeys(set(self.numeric) & set(joined.columns), 0.0)
         for lookup in (side.homes, side.rooms):
@@ -64,11 +66,16 @@ class EncodedRecipe:
         return FeatureTable(as_features(joined, own), layout, origin)
 
     def from_enriched(self, enriched: DataFrame) -> FeatureTable:
-        """Features of a stored enriched table, which needs no side table any more."""
+        """Features of an enriched table, which needs no side table any more.
+
+        Columns beyond the declared ones become features too: numbers as they are, and text as indicators.
+        """
+        extra = enriched.drop(*ENRICHED_COLUMNS)
+        numeric, encoded = (*self.numeric, *numeric_columns(extra)), (*self.encoded, *text_columns(extra))
         timed = enriched.withColumns(self.time_columns(TIME))
-        groups = [[name for name in self.encoded if (name in DWELLING_TEXT) == fixed] for fixed in (True, False)]
-        words = Vocabulary.fit(self.encoded, *(count_uses(timed, *group) for group in groups if group))
-        return FeatureTable.in_layout(timed, Layout(self.numeric, words))
+        groups = [[name for name in encoded if (name in DWELLING_TEXT) == fixed] for fixed in (True, False)]
+        words = Vocabulary.fit(encoded, *(count_uses(timed, *group) for group in groups if group))
+        return FeatureTable.in_layout(timed, Layout(numeric, words))
 
 
 CYCLIC = EncodedRecipe(

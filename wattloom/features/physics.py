@@ -70,7 +70,7 @@ NUMERIC = (*FIXED, *VARYING)
 
 def physics_side_tables(tables: Mapping[str, DataFrame]) -> SideTables:
     """Only what this recipe needs of the side tables."""
-    return SideTables({name: tables[name] for name in SIDE_INPUTS}, MEASURES, ages=False)
+    return SideTables({name: tables[name] for name in SIDE_INPUTS}, MEASURES, ages=None)
 
 
 def open_physics_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, SideTables]:
@@ -128,19 +128,22 @@ class PhysicsRecipe:
     floorarea: float | None
 
     @classmethod
-    def fit(cls, readings: DataFrame, side: SideTables) -> PhysicsRecipe:
-        def levels() -> Vocabulary:
+    def fit(cls, readings: DataFrame, side: SideTables, only: Sequence[str] | None = None) -> PhysicsRecipe:
+        """Learn from raw readings. `only` names numeric features for a cheaper recipe that has no others.
+
+        The physics terms need both `floorarea` and `num_residents` among them.
+        """
+
+        def layout() -> Layout:
+            if only is not None:
+                return Layout.of_numbers(side.spark, only)
             per_room = side.homes.only("location", "hometype").attach(count_uses(readings, *ROOM))
-            return Vocabulary.fit(ENCODED, side.rooms.only("room_type").attach(per_room))
+            return Layout(NUMERIC, Vocabulary.fit(ENCODED, side.rooms.only("room_type").attach(per_room)))
 
-        vocabulary, median = together(side.spark, levels, lambda: median_floorarea(readings, side.rooms))
-        return cls(Layout(NUMERIC, vocabulary), median)
+        def median() -> float | None:
+            return median_floorarea(readings, side.rooms) if only is None or "floorarea" in only else None
 
-    @classmethod
-    def fit_numbers(cls, readings: DataFrame, side: SideTables, numeric: Sequence[str]) -> PhysicsRecipe:
-        """A cheaper recipe for just some numeric features. Physics terms need `floorarea` and `num_residents`."""
-        median = median_floorarea(readings, side.rooms) if "floorarea" in numeric else None
-        return cls(Layout.of_numbers(side.spark, numeric), median)
+        return cls(*together(side.spark, layout, median))
 
     def save(self, path: str) -> None:
         self.layout.save(path)

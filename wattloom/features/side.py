@@ -44,5 +44,6 @@ class SideFeatures:
         absent.append(f"CAST(array({', '.join(map(str, self.null_indicators))}) AS ARRAY<INT>) AS indicators")
         own = [*(quoted(name) for name in rows.columns if name != "indicators"), *keep]
         joined = packed.attach(rows).selectExpr("*", f"coalesce(_side, struct({', '.join(absent)})) AS _found")
-        merged = "sort_array(concat(indicators, _found.indicators))" if "indicators" in rows.columns else "_found.indicators"
+        has_own = "indicators" in rows.columns
+        merged = "sort_array(concat(indicators, _found.indicators))" if has_own else "_found.indicators"
         return joined.selectExpr(*own, *(f"_found.{quoted(name)}" for name in self.defaults), f"{merged} AS indicators")

@@ -136,16 +136,19 @@ class Vocabulary:
         for name in (name for name in self.sizes if name in rows.columns):
             column, span = quoted(name), self.spans[name]
             if name in self.inline:
-                known = (f"WHEN {column} = {text_literal(level)} THEN {at}" for level, at in zip(self.inline[name], span))
+                numbered = enumerate(self.inline[name], span.start)
+                known = (f"WHEN {column} = {text_literal(level)} THEN {position}" for position, level in numbered)
                 otherwise = " ".join(known)
             else:
                 joined.append(f"_position_{span.start}")
-                rows = self._positions(name, joined[-1]).attach(rows.withColumn("_level", F.expr(column))).drop("_level")
+                keyed = rows.withColumn("_level", F.expr(column))
+                rows = self._positions(name, joined[-1]).attach(keyed).drop("_level")
                 otherwise = f"ELSE {joined[-1]}"
             codes.append(f"CASE WHEN {column} IS NULL THEN {span[-1]} {otherwise} END")
         indicators = F.expr(f"array_compact(array({', '.join(codes)}))" if codes else "CAST(array() AS ARRAY<INT>)")
         return rows.withColumn("indicators", indicators).drop(*joined)
 
     def _positions(self, name: str, column: str) -> Lookup:
-        levels = self._wide_levels.table.where(_is_any_of([name])).selectExpr("level AS _level", f"position AS {column}")
+        own = self._wide_levels.table.where(_is_any_of([name]))
+        levels = own.selectExpr("level AS _level", f"position AS {column}")
         return Lookup(levels, self.sizes[name], {"_level": self._wide_levels.variable_bytes["level"]}, ("_level",))

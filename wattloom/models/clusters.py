@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.sql_text import double_array, double_literal
 from wattloom.sources.staging import stage_with
 
-SEED_POINTS = 4096
+SEED_POINTS = 500
 SEED_RUNS = 30
 MAX_STEPS = 100
 # Iterations end when no more than this share of the points would change cluster.

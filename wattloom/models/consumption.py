@@ -6,7 +6,8 @@ import logging
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattloom.features.physics import SIDE_INPUTS, PhysicsRecipe, physics_side_tables
 from wattloom.features.table import FeatureTable, Layout
@@ -18,6 +19,7 @@ from wattloom.models.scoring import PhysicsScorer
 from wattloom.models.weights import LinearWeights
 from wattloom.operators.columns import numeric_columns
 from wattloom.operators.enrich import SideTables
+from wattloom.operators.readings import with_parsed_time
 from wattloom.schemas import LABEL, PREDICTED
 from wattloom.sources.files import Files
 from wattloom.sources.inputs import missing_inputs, read_inputs
@@ -45,13 +47,15 @@ def own_numbers(rows: DataFrame) -> FeatureTable:
 
 
 class ConsumptionModel:
-    """A regressor, ridge by default, behind the physics recipe.
+    """Any regressor, ridge by default, behind the physics recipe or behind `only` some of its numeric features.
 
     Without `side` tables it falls back on the rows' own numeric columns. Unfitted, it predicts 0.
     """
 
-    def __init__(self, side: SideTables | None = None, regressor: Regressor | None = None):
-        self.side = side
+    def __init__(
+        self, side: SideTables | None = None, regressor: Regressor | None = None, only: Sequence[str] | None = None
+    ):
+        self.side, self.only = side, only
         self.regressor = regressor or Ridge()
         self.recipe: PhysicsRecipe | None = None
 
@@ -62,16 +66,18 @@ class ConsumptionModel:
         model.recipe = recipe
         return model
 
-    def fit(self, readings: DataFrame) -> Self:
+    def fit(self, readings: DataFrame, when: Column | None = None) -> Self:
+        """Learn the recipe from all raw readings, and fit the regressor on those whose parsed time meets `when`."""
+        chosen = readings if when is None else with_parsed_time(readings).where(when)
         if self.side is None:
-            self.regressor.fit(own_numbers(readings))
+            self.regressor.fit(own_numbers(chosen))
         elif isinstance(self.regressor, LeastSquares):
-            sums = MeterSums.of(readings, self.side)
+            sums = MeterSums.of(readings, self.side, None if when is None else F.when(when, 0), self.only)
             self.recipe = sums.recipe
             self.regressor.fit_equations(sums.equations())
         else:
-            self.recipe = PhysicsRecipe.fit(readings, self.side)
-            self.regressor.fit(self.recipe.transform(readings, self.side))
+            self.recipe = PhysicsRecipe.fit(readings, self.side, self.only)
+            self.regressor.fit(self.recipe.transform(chosen, self.side))
         return self
 
     def predict(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

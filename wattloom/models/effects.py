@@ -54,7 +54,7 @@ def fit_effects(readings: DataFrame, penalty: float) -> tuple[DataFrame, Accurac
         days = reduce(DataFrame.unionByName, _large_day_effects(large, penalty, seen["noise"]), days)
 
     home_effect = f"{_over_home('excess - n * day_effect')} / ({_over_home('n')} + {penalty})"
-    with_days = cells.table.join(days.withColumnRenamed("effect", "day_effect"), ["location", "day"])
+    with_days = Lookup.of(days.withColumnRenamed("effect", "day_effect"), "location", "day").attach(cells.table)
     fitted = stage(with_days.withColumn("home_effect", F.expr(home_effect))).table
     return fitted, _accuracy(fitted, penalty, seen["noise"])
 
@@ -65,7 +65,8 @@ def _large_day_effects(cells: DataFrame, penalty: float, noise: float) -> list[D
     n_waves = math.ceil(2 * days.n_rows / vectors.MAX_LENGTH)
     waves = days.derive(days.table.withColumn("wave", F.pmod(F.xxhash64("location"), F.lit(n_waves))))
     numbered = running_counts(waves, ["wave"], ["location", "day"])
-    slots = Lookup.of(numbered.selectExpr("location", "day", "wave", "CAST(n_before AS INT) AS slot"), "location", "day")
+    numbered = numbered.selectExpr("location", "day", "wave", "CAST(n_before AS INT) AS slot")
+    slots = Lookup.of(numbered, "location", "day")
     slotted = slots.attach(cells).selectExpr("wave", "slot", "homeid", "n", "excess", f"{_over_home('n')} AS n_home")
     slotted = stage(slotted).table
     solved = []
@@ -83,7 +84,8 @@ def _solve_wave(cells: DataFrame, length: int, penalty: float, allowed_gap: floa
         return vectors.summed_vector(rows.selectExpr("slot", net), length)
 
     def multiply(effects: np.ndarray) -> np.ndarray:
-        return net_of_homes(vectors.as_lookup(cells.sparkSession, effects).attach(cells), "n * value") + penalty * effects
+        with_effects = vectors.as_lookup(cells.sparkSession, effects).attach(cells)
+        return net_of_homes(with_effects, "n * value") + penalty * effects
 
     target = net_of_homes(cells, "excess")
     diagonal = vectors.summed_vector(cells.selectExpr("slot", f"n * (1 - n / (n_home + {penalty}D))"), length) + penalty

@@ -49,7 +49,8 @@ class Moments:
         """Complete the weights of some variables with zeros and with the intercept that fits the means."""
         vector = np.zeros(len(self.means))
         vector[variables] = values
-        return LinearWeights.of_vector(layout, self.means[TARGET] - self.means @ vector, vector[FIRST_FEATURE:], accuracy)
+        intercept = self.means[TARGET] - self.means @ vector
+        return LinearWeights.of_vector(layout, intercept, vector[FIRST_FEATURE:], accuracy)
 
 
 class NormalEquations:
@@ -134,7 +135,7 @@ class NormalEquations:
 
     def moments(self, segments: Collection[int] | None = None) -> Moments:
         if not self.is_narrow:
-            raise ValueError(f"{self.layout.width} features are too many for a fit in memory; only ridge scales further")
+            raise ValueError(f"{self.layout.width} features are too many for any fit but ridge")
         if self._held:
             segment, *entries = self._held
             chosen = slice(None) if segments is None else np.isin(segment, list(segments))
@@ -164,7 +165,9 @@ class NormalEquations:
         moments = self.moments(segments)
         free = np.setdiff1d(moments.varying_features, [variable for span in dropped for variable in span])
         values, error = _solve_scaled(
-            moments.scatter[np.ix_(free, free)] + penalty * np.eye(len(free)), moments.scatter[free, TARGET], penalty > 0
+            moments.scatter[np.ix_(free, free)] + penalty * np.eye(len(free)),
+            moments.scatter[free, TARGET],
+            is_regular=penalty > 0,
         )
         return moments.weights(self.layout, free, values, Accuracy("direct", 1, error, _DIRECT_TOLERANCE))
 
@@ -172,9 +175,11 @@ class NormalEquations:
         """What each numeric feature and each encoded column adds to the prediction of an average row."""
         spans = variable_spans(self.layout)
         if self.is_narrow and weights.is_narrow:
-            shares = self.moments().means * np.concatenate([np.zeros(FIRST_FEATURE), weights.numeric, weights.indicators])
+            vector = np.concatenate([np.zeros(FIRST_FEATURE), weights.numeric, weights.indicators])
+            shares = self.moments().means * vector
             return {name: float(shares[span].sum()) for name, span in spans.items()}
-        sums = self.summed().where(F.col("i") == CONSTANT).withColumn("position", F.col("j") - first_indicator(self.layout))
+        position = F.col("j") - first_indicator(self.layout)
+        sums = self.summed().where(F.col("i") == CONSTANT).withColumn("position", position)
         factors = dict(zip(self.layout.numeric, weights.numeric.tolist()))
         shares = (
             F.sum(F.when(F.expr(in_spans("j", [span])), F.col("total") * factors.get(name, F.col("weight"))))

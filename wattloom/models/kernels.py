@@ -59,7 +59,8 @@ def _entries(segment: int, pieces: Iterable[tuple]) -> pa.RecordBatch:
     i, j, total = (np.concatenate(part) for part in zip(*pieces))
     keep = (total != 0) & (i >= 0) & (j >= 0)
     indices = (np.full(keep.sum(), segment), i[keep], j[keep])
-    return pa.record_batch([*(index.astype(np.int32) for index in indices), total[keep]], ["segment", "i", "j", "total"])
+    columns = [*(index.astype(np.int32) for index in indices), total[keep]]
+    return pa.record_batch(columns, ["segment", "i", "j", "total"])
 
 
 def _upper_triangle(matrix: np.ndarray) -> tuple:

@@ -64,10 +64,12 @@ class LinearRegressor(Regressor):
 class LeastSquares(LinearRegressor):
     """A linear regressor that needs nothing of the rows but their sums of products."""
 
+    n_rows: int = 0
+
     def fit_equations(self, equations: NormalEquations, segments: Collection[int] | None = None) -> Self:
         """Fit from sums that have been computed already, on some of their segments or on all."""
-        self.layout = equations.layout
-        self._keep(self._solve(equations, segments) if equations.n_rows(segments) else None)
+        self.layout, self.n_rows = equations.layout, equations.n_rows(segments)
+        self._keep(self._solve(equations, segments) if self.n_rows else None)
         return self
 
     def _learn(self, train: FeatureTable) -> None:

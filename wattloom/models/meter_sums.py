@@ -14,7 +14,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.features.physics import NUMERIC, VARYING, Line, PhysicsRecipe, signals
+from wattloom.features.physics import VARYING, Line, PhysicsRecipe, signals
 from wattloom.models.equations import NormalEquations
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.readings import labelled
@@ -53,18 +53,20 @@ class MeterSums:
     origin: dict[str, float]
 
     @classmethod
-    def of(cls, readings: DataFrame, side: SideTables, segment: Column | None = None, indicators: bool = True) -> MeterSums:
-        """Sum labelled readings. `segment` may use the parsed time; rows for which it is null are left out."""
+    def of(
+        cls, readings: DataFrame, side: SideTables, segment: Column | None = None, only: Sequence[str] | None = None
+    ) -> MeterSums:
+        """Sum labelled readings. `segment` may use the parsed time; rows for which it is null are left out.
 
-        def learned() -> PhysicsRecipe:
-            return PhysicsRecipe.fit(readings, side) if indicators else PhysicsRecipe.fit_numbers(readings, side, NUMERIC)
+        The recipe is learned from all the readings, and `only` is as for `PhysicsRecipe.fit`.
+        """
 
         def summed() -> tuple[Staged, dict]:
             rows = labelled_signals(readings, side).withColumn("segment", F.lit(0) if segment is None else segment)
             sums = rows.groupBy("segment", *METER).agg(*product_sums([LABEL, *signals()]))
             return stage_with(sums, **{name: F.expr(f"coalesce(rint(avg({name})), 0)") for name in ROOM})
 
-        recipe, (sums, origin) = together(side.spark, learned, summed)
+        recipe, (sums, origin) = together(side.spark, lambda: PhysicsRecipe.fit(readings, side, only), summed)
         return cls(recipe, side, sums.table.where("segment IS NOT NULL"), origin)
 
     def equations(self) -> NormalEquations:

@@ -46,7 +46,8 @@ class PhysicsScorer:
         """On prepared rows, the estimate, which may be negative, of the model whose number `model` gives as SQL."""
         values = {name: f"coalesce({finite_double(name, is_text=name == 'type')}, 0D)" for name in METER}
         values |= {name: name for name in VARYING}
-        terms = [f"{double_array(self._numeric[name])}[{model}] * {x}" for name, x in values.items() if self._numeric[name].any()]
+        used = (name for name in values if self._numeric[name].any())
+        terms = [f"{double_array(self._numeric[name])}[{model}] * {values[name]}" for name in used]
         parts = (double_array([each.intercept for each in self.models]), "_home_parts", "_room_parts")
         return F.expr(" + ".join([*(f"{part}[{model}]" for part in parts), *terms]))
 
@@ -54,14 +55,17 @@ class PhysicsScorer:
         """Add a model's estimate, raised to 0 if negative."""
         return prepared.withColumn(column, self.estimate(model)).withColumn(column, at_least_zero(F.col(column)))
 
-    def _with_parts(self, rows: DataFrame, features: SideFeatures, column: str, factor: str, keep: Sequence[str]) -> DataFrame:
+    def _with_parts(
+        self, rows: DataFrame, features: SideFeatures, column: str, factor: str, keep: Sequence[str]
+    ) -> DataFrame:
         """Join each model's weighted sum of one side table's features, and the `factor` of a physics term."""
         names = [name for name in features.defaults if name == factor or self._numeric[name].any()]
         weights = np.array([self._numeric[name] for name in names]).T
         products = " + ".join(f"w[{at}] * {name}" for at, name in enumerate(names))
         table, level_sum = self._levels.summed(features)
         parts = f"transform({double_array(weights)}, (w, model) -> {products} + {level_sum}) AS {column}"
-        narrow = table.selectExpr(*features.lookup.keys, *(name for name in table.columns if name in keep), factor, parts)
+        kept = (name for name in table.columns if name in keep)
+        narrow = table.selectExpr(*features.lookup.keys, *kept, factor, parts)
         joined = features.lookup.derive(narrow, **{column: 16 + 9 * len(self.models)}).attach(rows)
         absent = weights @ [features.defaults[name] for name in names] + self._levels.total(features.null_indicators)
         defaults = {column: F.expr(double_array(absent)), factor: F.lit(features.defaults[factor])}
@@ -79,7 +83,8 @@ class _LevelArrays:
 
     def summed(self, features: SideFeatures) -> tuple[DataFrame, str]:
         """The side table, and SQL for the summed weight of a row's indicators under the numbered `model`."""
-        return features.lookup.table, f"aggregate(indicators, 0D, (s, at) -> s + {double_array(self.weights)}[model][at])"
+        weight = f"{double_array(self.weights)}[model][at]"
+        return features.lookup.table, f"aggregate(indicators, 0D, (total, at) -> total + {weight})"
 
 
 class _LevelTable:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.features.table import Layout
+from wattloom.features.vocabulary import Vocabulary
 from wattloom.functions.sql_text import double_array, double_literal, quoted
+from wattloom.models.variables import in_spans
 from wattloom.operators.lookup import Lookup
 from wattloom.session import DIRECT_WIDTH
 from wattloom.sources.files import Files
@@ -89,8 +92,8 @@ class LinearWeights:
         if self.is_narrow:
             indicators = self.indicators * np.repeat([name in names for name in words.sizes], [*words.sizes.values()])
         else:
-            tests = [f"position BETWEEN {span[0]} AND {span[-1]}" for name, span in words.spans.items() if name in names]
-            indicators = self.indicators.derive(self.indicators.table.where(" OR ".join(tests) or "false"))
+            chosen = in_spans("position", [span for name, span in words.spans.items() if name in names])
+            indicators = self.indicators.derive(self.indicators.table.where(chosen))
         return replace(self, intercept=intercept, numeric=numeric, indicators=indicators)
 
     def score(self, rows: DataFrame, column: str) -> DataFrame:
@@ -98,7 +101,7 @@ class LinearWeights:
         terms = [double_literal(self.intercept)]
         terms += [f"{double_literal(w)} * {quoted(name)}" for name, w in zip(self.layout.numeric, self.numeric) if w]
         if not self.is_narrow:
-            summed = _with_indicator_sum(rows, self.indicators, self.layout)
+            summed = _with_indicator_sum(rows, self.indicators, self.layout.vocabulary)
             return summed.withColumn(column, F.expr(_sum_of([*terms, "_indicator_sum"]))).drop("_indicator_sum")
         if self.indicators.any():
             terms.append(f"aggregate(indicators, 0D, (total, at) -> total + {double_array(self.indicators)}[at])")
@@ -134,21 +137,22 @@ def _sum_of(terms: list[str]) -> str:
     return f"({_sum_of(terms[:half])} + {_sum_of(terms[half:])})"
 
 
-def _with_indicator_sum(rows: DataFrame, weights: Lookup, layout: Layout) -> DataFrame:
-    """Add `_indicator_sum`. Columns of few levels are summed from a constant, and each other one takes a join."""
-    words = layout.vocabulary
-    few = [position for name in words.inline for position in words.spans[name]]
-    held = dict(weights.table.where(f"position IN ({', '.join(map(str, [-1, *few]))})").select("position", "weight").collect())
-    cases, total = ["WHEN false THEN 0D"], []
-    for name, span in words.spans.items():
-        within = f"at BETWEEN {span[0]} AND {span[-1]}"
-        if name in words.inline:
-            cases.append(f"WHEN {within} THEN {double_array([held.get(at, 0.0) for at in span])}[at - {span[0]}]")
-        else:
-            total.append(f"_weight_{span[0]}")
-            own = weights.table.selectExpr("position AS at", f"weight AS {total[-1]}").where(within)
-            positioned = rows.withColumn("_at", F.expr(f"get(filter(indicators, at -> {within}), 0)"))
-            rows = Lookup(own.withColumnRenamed("at", "_at"), len(span), {}, ("_at",)).attach(positioned)
-    inline = f"aggregate(indicators, 0D, (total, at) -> total + CASE {' '.join(cases)} ELSE 0D END)"
-    summed = F.expr(_sum_of([inline, *(f"coalesce({name}, 0D)" for name in total)]))
-    return rows.withColumn("_indicator_sum", summed).drop("_at", *total)
+def _with_indicator_sum(rows: DataFrame, weights: Lookup, words: Vocabulary) -> DataFrame:
+    """Add `_indicator_sum`. Each wide column takes a join; the weights of all others go into the plan."""
+    terms = [_sum_of_narrow_columns(weights.table, words)]
+    for span in (words.spans[name] for name in words.wide_columns):
+        own = weights.table.where(in_spans("position", [span])).selectExpr("position AS _at", f"weight AS _w{span[0]}")
+        positioned = rows.withColumn("_at", F.expr(f"get(filter(indicators, at -> {in_spans('at', [span])}), 0)"))
+        rows = Lookup(own, len(span), {}, ("_at",)).attach(positioned)
+        terms.append(f"coalesce(_w{span[0]}, 0D)")
+    joined = (f"_w{words.spans[name][0]}" for name in words.wide_columns)
+    return rows.withColumn("_indicator_sum", F.expr(_sum_of(terms))).drop("_at", *joined)
+
+
+def _sum_of_narrow_columns(weights: DataFrame, words: Vocabulary) -> str:
+    edges = [0, *(edge for name in words.wide_columns for edge in (words.spans[name].start, words.spans[name].stop))]
+    runs = [range(start, stop) for start, stop in batched([*edges, words.width], 2) if start < stop]
+    held = dict(weights.where(in_spans("position", runs)).select("position", "weight").collect())
+    constants = (double_array([held.get(position, 0.0) for position in run]) for run in runs)
+    lookups = [f"get({constant}, at - {run.start})" for constant, run in zip(constants, runs)]
+    return f"aggregate(indicators, 0D, (total, at) -> total + coalesce({', '.join([*lookups, '0D'])}))"

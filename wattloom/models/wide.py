@@ -55,7 +55,8 @@ class _ReducedSystem:
         remaining = mirrored.where(f"NOT {in_spans('j', [widest])}")
         eliminated = in_spans("i", [widest])
         pivots = entries.where(f"i = j AND {eliminated}").select("i", (F.col("total") + penalty).alias("pivot"))
-        inner = remaining.where(f"NOT {eliminated}").selectExpr(f"{slot('i')} AS other", f"{slot('j')} AS slot", "total")
+        inner = remaining.where(f"NOT {eliminated}")
+        inner = inner.selectExpr(f"{slot('i')} AS other", f"{slot('j')} AS slot", "total")
         links = remaining.join(pivots, "i").selectExpr("i AS variable", f"{slot('j')} AS slot", "total", "pivot")
         self.inner, self.links = together(self.spark, lambda: stage(inner).table, lambda: stage(links).table)
 
@@ -75,7 +76,8 @@ class _ReducedSystem:
     def preconditioner(self) -> Callable[[np.ndarray], np.ndarray]:
         """Division by the reduced matrix's core block, and by its diagonal for the other slots."""
         core, scaled = self.n_core, self.links.selectExpr("variable", "slot", "total / sqrt(pivot) AS value")
-        vectors = scaled.where(f"slot < {core}").groupBy("variable").agg(F.expr("collect_list(struct(slot, value)) AS v"))
+        as_vector = F.expr("collect_list(struct(slot, value)) AS v")
+        vectors = scaled.where(f"slot < {core}").groupBy("variable").agg(as_vector)
         kernel = partial(kernels.sum_outer_products, width=core)
         lost_in_core = vectors.select("v.slot", "v.value").mapInArrow(kernel, kernels.PRODUCTS_SCHEMA)
         entries = (

@@ -13,7 +13,9 @@ from wattloom.sources.outputs import Output
 from wattloom.sources.versioned import Partitioning, VersionedTable
 
 
-def arrival_batches(rows: DataFrame, n_batches: int, after: int | None = None) -> Iterator[tuple[DataFrame, int | None]]:
+def arrival_batches(
+    rows: DataFrame, n_batches: int, after: int | None = None
+) -> Iterator[tuple[DataFrame, int | None]]:
     """Cut the rows that arrived after `row_id` `after` into consecutive batches, each with its highest `row_id`.
 
     Without such rows there is one empty batch, so that a table always comes into being.

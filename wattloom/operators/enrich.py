@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from wattloom.functions.sql_text import quoted
 from wattloom.operators.fill import carry_forward
 from wattloom.operators.homes import HOME_TOTALS, home_totals, with_room_type, with_zero_counts
 from wattloom.operators.lookup import Lookup
@@ -28,7 +29,9 @@ class SideTables:
     are computed side by side, starting now.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame], metrics: Sequence[str] = METRICS, ages: bool = True):
+    def __init__(
+        self, tables: Mapping[str, DataFrame], metrics: Sequence[str] = METRICS, ages: str | None = "substring"
+    ):
         self.spark = next(iter(tables.values())).sparkSession
         builders = {
             "homes": lambda: Lookup.of(_homes_with_totals(tables, ages), "homeid"),
@@ -74,7 +77,7 @@ class SideTables:
         return self.rooms.attach(with_zero_counts(self.homes.attach(rows)))
 
 
-def _homes_with_totals(tables: Mapping[str, DataFrame], ages: bool) -> DataFrame:
+def _homes_with_totals(tables: Mapping[str, DataFrame], ages: str | None) -> DataFrame:
     sources = {name: tables[name] for name in ("persons", "appliances", "other_appliances") if name in tables}
     return tables["homes"].join(home_totals(**sources, ages=ages), "homeid", "full") if sources else tables["homes"]
 
@@ -89,5 +92,9 @@ def with_carried_weather(rows: DataFrame, side: SideTables) -> DataFrame:
 
 
 def enriched(rows: DataFrame, side: SideTables) -> DataFrame:
-    """Tagged rows with their home, room and weather. The wide columns are joined after the fill's shuffle."""
-    return side.with_dwelling(with_carried_weather(rows, side)).selectExpr(*ENRICHED_COLUMNS)
+    """Tagged rows with their home, room and weather. The wide columns are joined after the fill's shuffle.
+
+    Columns that the rows, homes or rooms have beyond the declared ones come last.
+    """
+    joined = side.with_dwelling(with_carried_weather(rows, side))
+    return joined.selectExpr(*ENRICHED_COLUMNS, *map(quoted, joined.drop(*ENRICHED_COLUMNS).columns))

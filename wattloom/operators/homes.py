@@ -38,15 +38,18 @@ def home_totals(
     persons: DataFrame | None = None,
     appliances: DataFrame | None = None,
     other_appliances: DataFrame | None = None,
-    ages: bool = True,
+    ages: str | None = "substring",
 ) -> DataFrame:
     """One row per home in any of the given tables, with those of `HOME_TOTALS` that the tables supply.
 
-    The tables are stacked and aggregated together, which takes one shuffle and no join.
+    The tables are stacked and aggregated together, which takes one shuffle and no join. `ages` says how
+    bands are matched, 'substring' or 'exact' (see `band_age`); None leaves the mean age out.
     """
+    if ages not in ("substring", "exact", None):
+        raise ValueError(f"ages are matched by 'substring' or 'exact', not by {ages!r}")
     parts = []
     if persons is not None:
-        age = [band_age(F.col("ageband")).alias("avg_resident_age")] if ages else []
+        age = [band_age(F.col("ageband"), exact=ages == "exact").alias("avg_resident_age")] if ages else []
         parts.append(persons.select("homeid", F.expr("IF(personid IS NULL, 0, 1) AS num_residents"), *age))
     if appliances is not None:
         number = "IF(powertype = 'electric', number, NULL) AS num_electric_appliances"

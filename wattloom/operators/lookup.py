@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from wattloom.sources.staging import Staged, stage
 
-SALTS = 16
+# A side table that is not broadcast is copied this many times, as long as the copies stay within the budget.
+MAX_SALTS = 16
+SALT_BUDGET_BYTES = 512 * 2**20
 
 
 @dataclass(frozen=True)
@@ -30,17 +32,20 @@ class Lookup(Staged):
     @property
     def is_broadcast(self) -> bool:
         """Whether the table is measured to be small, and the session does not forbid broadcasts."""
-        return self.is_small and not self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        threshold = self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        return self.is_small and not threshold.startswith("-")
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the side table to `rows` (left, inner, semi or anti). Null keys match nothing.
 
-        A table that cannot be broadcast is joined under a salt, which divides each key's rows, the null
-        key's too, among several tasks. No later step can rely on the salted partitioning, so adaptive
-        execution is always free to split a partition that is still too large.
+        A table that cannot be broadcast is joined under a salt. That divides each key's rows among several
+        tasks and scatters the rows with null keys over all of them. As no later step can rely on the salted
+        partitioning, adaptive execution is also always free to split a partition that is still too large.
         """
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+        n_salts = max(1, min(MAX_SALTS, SALT_BUDGET_BYTES // max(self.n_bytes, 1)))
+        copies = self.table.selectExpr("*", f"explode(sequence(0, {n_salts - 1})) AS _salt")
+        has_key = " AND ".join(f"{key} IS NOT NULL" for key in self.keys)
+        salted = rows.selectExpr("*", f"IF({has_key}, spark_partition_id() % {n_salts}, spark_partition_id()) AS _salt")
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")

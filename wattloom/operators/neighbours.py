@@ -38,7 +38,8 @@ def nearest_neighbours(
 
     def search(probes: DataFrame) -> DataFrame:
         distance = F.expr(f"sqrt({' + '.join(f'({a} - _to_{a}) * ({a} - _to_{a})' for a in axes)})")
-        return _first(probes.join(sites, grid.cell).withColumn("distance", distance), spot, ["distance", "neighbour"], k)
+        pairs = probes.join(sites, grid.cell).withColumn("distance", distance)
+        return _first(pairs, spot, ["distance", "neighbour"], k)
 
     filled = sites.groupBy(*grid.cell).count().where(f"count >= {k} OR _level = {grid.top}")
     around = grid.on_all_levels(queries.select(*spot).distinct()).join(filled, grid.cell, "left_semi")

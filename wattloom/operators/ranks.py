@@ -27,8 +27,10 @@ def split_large_groups(rows: Staged, keys: Sequence[str]) -> tuple[DataFrame, Da
     return large.attach(hashed, "left_anti").drop("_group"), large.attach(hashed, "left_semi").drop("_group")
 
 
-def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_groups(left: DataFrame, right: DataFrame | Lookup, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on grouping keys, for which null is a value like any other."""
+    if isinstance(right, Lookup):
+        right = F.broadcast(right.table) if right.is_broadcast else right.table
     right = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
     same_group = F.expr(" AND ".join(f"{key} <=> _right_{key}" for key in keys))
     return left.join(right, same_group, how).drop(*(f"_right_{key}" for key in keys))
@@ -43,30 +45,41 @@ def _running(keys: Sequence[str], order: Sequence[Column | str], weight: Column)
 
 
 def _running_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column, middle_only: bool
 ) -> DataFrame:
     """Cut the sorted rows into slices, count within each, and add the totals of the group's earlier slices."""
     # Range bounds are sampled anew on each run, so the slices are fixed by staging them.
     sliced = stage(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())).table
     totals = sliced.groupBy("_slice", *keys).agg(F.sum(weight).alias("_weight"))
-    across = _running(keys, ["_slice"], F.col("_weight"))
-    offsets = totals.select("_slice", *keys, across["n_before"].alias("_offset"), across["n_group"].alias("n_group"))
-    within = sliced.withColumn("n_before", _running(["_slice", *keys], order, weight)["n_before"])
-    joined = join_groups(within, offsets, ["_slice", *keys])
-    return joined.withColumn("n_before", F.col("n_before") + F.col("_offset")).drop("_slice", "_offset")
+    totals = totals.withColumns(_running(keys, ["_slice"], F.col("_weight")))
+    if middle_only:
+        totals = totals.where(_holds_middle(F.col("_weight")))
+    offsets = Lookup.of(totals.selectExpr("_slice", *keys, "n_before AS _offset", "n_group"))
+    n_before = F.col("_offset") + _running(["_slice", *keys], order, weight)["n_before"]
+    counted = join_groups(sliced, offsets, ["_slice", *keys]).withColumn("n_before", n_before)
+    return counted.drop("_slice", "_offset")
+
+
+def _holds_middle(weight: Column) -> Column:
+    return F.col("n_group").between(2 * F.col("n_before"), 2 * (F.col("n_before") + weight))
 
 
 def running_counts(
-    rows: Staged, keys: Sequence[str], order: Sequence[Column | str], weight: str | None = None
+    rows: Staged,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    weight: str | None = None,
+    middle_only: bool = False,
 ) -> DataFrame:
     """Add `n_before`, the weight of the group's earlier rows, and `n_group`, the weight of the whole group.
 
-    `order` has to be unique within a group; without a `weight` column every row weighs 1.
+    `order` has to be unique within a group; without a `weight` column every row weighs 1. If only the
+    rows in the middle of each group are needed, `middle_only` spares sorting the rest of a large group.
     """
     each = F.col(weight) if weight else F.lit(1)
     small, large = split_large_groups(rows, keys)
     counted = small.withColumns(_running(keys, order, each))
-    return counted if large is None else counted.unionByName(_running_in_slices(large, keys, order, each))
+    return counted if large is None else counted.unionByName(_running_in_slices(large, keys, order, each, middle_only))
 
 
 def tally(rows: DataFrame, keys: Sequence[str], value: Column | str, weight: str | None = None) -> Staged:
@@ -77,12 +90,11 @@ def tally(rows: DataFrame, keys: Sequence[str], value: Column | str, weight: str
 
 def median_of_counted(counted: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Each group's median from a tally that has its running counts, in rising or falling order."""
-    holds_middle = "2 * n_before <= n_group AND n_group <= 2 * (n_before + n)"
-    return counted.where(holds_middle).groupBy(*keys).agg(F.avg("value").alias(name))
+    return counted.where(_holds_middle(F.col("n"))).groupBy(*keys).agg(F.avg("value").alias(name))
 
 
 def median_of_tally(values: Staged, keys: Sequence[str], name: str) -> DataFrame:
-    return median_of_counted(running_counts(values, keys, ["value"], "n"), keys, name)
+    return median_of_counted(running_counts(values, keys, ["value"], "n", middle_only=True), keys, name)
 
 
 def grouped_median(

@@ -30,7 +30,8 @@ def _with_unit_columns(loads: DataFrame, units: DataFrame, keys: Sequence[str])
     owned = F.expr("map_from_entries(collect_list(struct(kind, units))) AS owned")
     joined = loads.join(units.join(numbered, "appliancetype").groupBy(*keys).agg(owned), list(keys), "left")
     names = [f"units_{kind}" for kind in range(len(kinds))]
-    rows = joined.selectExpr(*loads.columns, *(f"try_element_at(owned, {at}) AS {name}" for at, name in enumerate(names)))
+    counts = (f"try_element_at(owned, {kind}) AS {name}" for kind, name in enumerate(names))
+    rows = joined.selectExpr(*loads.columns, *counts)
     return FeatureTable.in_layout(rows, Layout.of_numbers(loads.sparkSession, names)), kinds
 
 

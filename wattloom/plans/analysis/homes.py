@@ -75,7 +75,7 @@ def similar_metered_homes(spark: SparkSession, input_dir: str, n_neighbours: int
     profiles = (
         tables["homes"]
         .join(rooms, "homeid", "left")
-        .join(home_totals(tables["persons"], tables["appliances"], ages=False), "homeid", "left")
+        .join(home_totals(tables["persons"], tables["appliances"], ages=None), "homeid", "left")
         .join(means, "homeid", "left")
         .selectExpr("homeid", "location", "mean_wh IS NOT NULL AS is_metered", *axes)
     )

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.features.physics import PhysicsRecipe, open_physics_inputs
+from wattloom.features.physics import NUMERIC, open_physics_inputs
+from wattloom.models.consumption import ConsumptionModel
 from wattloom.models.linear import Huber, Lasso
-from wattloom.models.meter_sums import MeterSums
 from wattloom.sources.outputs import Output
 from wattloom.sources.staging import spread
 
@@ -21,13 +21,15 @@ def robust_consumption_fit(
 ) -> DataFrame:
     """Weights that meter spikes cannot drag away: errors beyond `threshold` Wh count linearly, not squared."""
     readings, side = open_physics_inputs(spark, input_dir)
-    features = PhysicsRecipe.fit_numbers(readings, side, ROBUST_FEATURES).transform(spread(readings, "row_id"), side)
-    model = Huber(threshold).fit(features)
+    model = Huber(threshold)
+    ConsumptionModel(side, model, only=ROBUST_FEATURES).fit(spread(readings, "row_id"))
     Output(spark, output_dir, "robust_consumption_fit").report("accuracy", **model.accuracy())
     return model.listing().select("feature", "weight")
 
 
 def sparse_consumption_fit(spark: SparkSession, input_dir: str, strength: float = 0.02) -> DataFrame:
     """The few numeric features that carry the prediction, found by a lasso that sets the other weights to 0."""
-    equations = MeterSums.of(*open_physics_inputs(spark, input_dir), indicators=False).equations()
-    return Lasso(strength).fit_equations(equations).listing().selectExpr("feature", "weight", "weight <> 0 AS selected")
+    readings, side = open_physics_inputs(spark, input_dir)
+    model = Lasso(strength)
+    ConsumptionModel(side, model, only=NUMERIC).fit(readings)
+    return model.listing().selectExpr("feature", "weight", "weight <> 0 AS selected")

@@ -40,13 +40,8 @@ def held_out(readings: DataFrame) -> DataFrame:
     return dated(readings).where(day_fold() == HELD_OUT)
 
 
-def not_held_out(readings: DataFrame) -> DataFrame:
-    return dated(readings).where(day_fold() != HELD_OUT)
-
-
-def training_segment() -> Column:
-    """One segment for all training days, and null for other rows."""
-    return F.when(day_fold() != HELD_OUT, 0)
+def is_training_day() -> Column:
+    return day_fold() != HELD_OUT
 
 
 def error_measures(*names: str) -> list[Column]:

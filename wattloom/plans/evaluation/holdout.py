@@ -2,29 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.features.encoded import CALENDAR, CYCLIC, PERIOD_COLUMNS, EncodedRecipe
-from wattloom.features.physics import ENCODED, SIDE_INPUTS, PhysicsRecipe, open_physics_inputs
+from wattloom.features.physics import ENCODED, SIDE_INPUTS, open_physics_inputs
 from wattloom.functions.numbers import at_least_zero
 from wattloom.models.consumption import ConsumptionModel
 from wattloom.models.equations import NormalEquations
 from wattloom.models.linear import DEFAULT_PENALTY, Ridge
 from wattloom.models.meter_sums import MeterSums
-from wattloom.models.regressor import Regressor
 from wattloom.models.rooms import ROOM_FEATURES, RoomProfiles, RoomQuantiles
 from wattloom.models.scoring import PhysicsScorer
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.readings import labelled, tagged
-from wattloom.plans.evaluation.days import (
-    HELD_OUT,
-    day_fold,
-    error_measures,
-    held_out,
-    not_held_out,
-    training_segment,
-)
+from wattloom.plans.evaluation.days import error_measures, held_out, is_training_day
 from wattloom.schemas import LABEL, PREDICTED, ROOM, TIME, TRAIN
 from wattloom.session import together
 from wattloom.sources.inputs import read_inputs
@@ -52,17 +46,11 @@ def compare_recipes(spark: SparkSession, input_dir: str, penalty: float = DEFAUL
     return local_rows(spark, physics + others, schema)
 
 
-def _ridge_on_training_days(readings: DataFrame, side: SideTables, penalty: float) -> tuple[ConsumptionModel, int]:
-    """The physics model, and the number of rows that it was fitted on. Its recipe is learned from all readings."""
-    sums = MeterSums.of(readings, side, training_segment())
-    equations = sums.equations()
-    return ConsumptionModel.of_parts(side, sums.recipe, Ridge(penalty).fit_equations(equations)), equations.n_rows()
-
-
 def _measure_physics(readings: DataFrame, side: SideTables, penalty: float) -> list[tuple]:
-    model, n_train = _ridge_on_training_days(readings, side, penalty)
+    ridge = Ridge(penalty)
+    model = ConsumptionModel(side, ridge).fit(readings, is_training_day())
     errors = model.predict(held_out(readings)).agg(*error_measures(*_COMPARED)).first()
-    return [("physics", n_train, *errors)] if n_train and errors["n_rows"] else []
+    return [("physics", ridge.n_rows, *errors)] if ridge.n_rows and errors["n_rows"] else []
 
 
 def _measure_others(readings: DataFrame, side: SideTables, penalty: float) -> list[tuple]:
@@ -71,7 +59,7 @@ def _measure_others(readings: DataFrame, side: SideTables, penalty: float) -> li
         lambda time: CYCLIC.time_columns(time) | CALENDAR.time_columns(time), CYCLIC.numeric, CALENDAR.encoded
     )
     features = both.without(PERIOD_COLUMNS).from_raw(tagged(readings, TRAIN), side)
-    equations = NormalEquations.of(features.where(day_fold() != HELD_OUT))
+    equations = NormalEquations.of(features.where(is_training_day()))
     if not equations.n_rows():
         return []
     subsets = {
@@ -80,7 +68,7 @@ def _measure_others(readings: DataFrame, side: SideTables, penalty: float) -> li
         "fallback": ROOM,
         "mean": (),
     }
-    rows = labelled(features.rows).where(day_fold() == HELD_OUT)
+    rows = labelled(features.rows).where(~is_training_day())
     for recipe, used in subsets.items():
         rows = equations.ridge(penalty, without=set(features.layout.names) - set(used)).score(rows, recipe)
     pairs = ", ".join(f"'{recipe}', {recipe}" for recipe in subsets)
@@ -93,12 +81,14 @@ def _measure_others(readings: DataFrame, side: SideTables, penalty: float) -> li
 def feature_group_ablation(spark: SparkSession, input_dir: str, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """How much the held-out error rises when the physics model is refitted without each group of features."""
     readings, side = open_physics_inputs(spark, input_dir)
-    sums = MeterSums.of(readings, side, training_segment())
+    sums = MeterSums.of(readings, side, F.when(is_training_day(), 0))
     equations = sums.equations()
     groups, errors = list(FEATURE_GROUPS), {}
     if equations.n_rows():
-        scorer = PhysicsScorer(sums.recipe, side, [equations.ridge(penalty, without=FEATURE_GROUPS[name]) for name in groups])
-        variants = scorer.prepare(held_out(readings)).selectExpr("*", f"explode(sequence(0, {len(groups) - 1})) AS variant")
+        models = [equations.ridge(penalty, without=FEATURE_GROUPS[name]) for name in groups]
+        scorer = PhysicsScorer(sums.recipe, side, models)
+        rows = scorer.prepare(held_out(readings))
+        variants = rows.selectExpr("*", f"explode(sequence(0, {len(groups) - 1})) AS variant")
         measured = scorer.predict(variants, "variant").groupBy("variant").agg(*error_measures("rmse"))
         errors = {groups[variant]: rmse for variant, rmse in sorted(measured.collect())}
     rows = [(name, rmse, rmse - errors["none"]) for name, rmse in errors.items()]
@@ -108,7 +98,7 @@ def feature_group_ablation(spark: SparkSession, input_dir: str, penalty: float =
 def error_by_segment(spark: SparkSession, input_dir: str, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """The physics model's held-out errors by location, kind of home, room, circuit and hour."""
     readings, side = open_physics_inputs(spark, input_dir)
-    model, _ = _ridge_on_training_days(readings, side, penalty)
+    model = ConsumptionModel(side, Ridge(penalty)).fit(readings, is_training_day())
     scored = model.predict(held_out(readings), keep=ENCODED)
     measures = ["n_rows", "mean_actual", "bias", "rmse"]
     return (
@@ -125,19 +115,11 @@ def error_by_segment(spark: SparkSession, input_dir: str, penalty: float = DEFAU
     )
 
 
-def _room_model(readings: DataFrame, side: SideTables, regressor: Regressor) -> ConsumptionModel:
-    recipe = PhysicsRecipe.fit_numbers(readings, side, ROOM_FEATURES)
-    return ConsumptionModel.of_parts(side, recipe, regressor.fit(recipe.transform(not_held_out(readings), side)))
-
-
 def nonlinear_model_holdout(spark: SparkSession, input_dir: str) -> DataFrame:
     """Held-out predictions of ridge and of a model that learns each room's daily curve and response to cold."""
     readings, side = open_physics_inputs(spark, input_dir)
-    (ridge, _), profiles = together(
-        spark,
-        lambda: _ridge_on_training_days(readings, side, DEFAULT_PENALTY),
-        lambda: _room_model(readings, side, RoomProfiles()),
-    )
+    ridge, profiles = ConsumptionModel(side, Ridge()), ConsumptionModel(side, RoomProfiles(), only=ROOM_FEATURES)
+    together(spark, *(partial(model.fit, readings, is_training_day()) for model in (ridge, profiles)))
     scored = profiles.predict(ridge.predict(held_out(readings)).withColumnRenamed(PREDICTED, "ridge_predicted"))
     return scored.selectExpr("row_id", f"{LABEL} AS actual", "ridge_predicted", PREDICTED)
 
@@ -145,5 +127,6 @@ def nonlinear_model_holdout(spark: SparkSession, input_dir: str) -> DataFrame:
 def upper_bound_forecast(spark: SparkSession, input_dir: str, quantile: float = 0.9) -> DataFrame:
     """For each held-out reading, a level that it should stay under nine times in ten."""
     readings, side = open_physics_inputs(spark, input_dir)
-    scored = _room_model(readings, side, RoomQuantiles(quantile)).predict(held_out(readings))
+    model = ConsumptionModel(side, RoomQuantiles(quantile), only=ROOM_FEATURES).fit(readings, is_training_day())
+    scored = model.predict(held_out(readings))
     return scored.selectExpr("row_id", f"{LABEL} AS actual", f"{PREDICTED} AS upper_wh")

@@ -20,10 +20,11 @@ def same_hour_baseline(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     tables = read_inputs(spark, input_dir, "readings", "scoring_rows")
     slot = [*METER, "hour_number"]
-    requests = with_parsed_time(tables["scoring_rows"]).select("id", *METER, slot_number(TIME, HOUR).alias("hour_number"))
+    hour_number = slot_number(TIME, HOUR).alias("hour_number")
+    requests = with_parsed_time(tables["scoring_rows"]).select("id", *METER, hour_number)
     history = (
         usable(tables["readings"])
-        .groupBy(*METER, slot_number(TIME, HOUR).alias("hour_number"))
+        .groupBy(*METER, hour_number)
         .agg(F.max(F.struct(TIME, "row_id", LABEL)).alias("own"))
     )
     # A request sorts ahead of the readings of its own hour, and so sees only those of earlier days.

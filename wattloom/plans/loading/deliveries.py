@@ -51,7 +51,8 @@ class LoadedTables:
         parsed = parse_deliveries(csv_lines, DATASETS, skip=done)
         tables = {dataset: parsed.accepted(dataset) for dataset in DATASETS} | {REJECTED: parsed.rejected()}
         with self.output.drafting(f"loads/{len(earlier):06d}") as draft:
-            together(self.output.spark, *(partial(rows.write.parquet, f"{draft}/{name}") for name, rows in tables.items()))
+            writes = (partial(rows.write.parquet, f"{draft}/{name}") for name, rows in tables.items())
+            together(self.output.spark, *writes)
 
     def profile(self) -> DataFrame:
         """Loaded and rejected lines per dataset, with each declared column's nulls and distinct values."""

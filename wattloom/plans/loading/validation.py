@@ -35,7 +35,8 @@ def validate_readings(spark: SparkSession, input_dir: str, output_dir: str | Non
     )
     columns = tables["readings"].columns
     reason = F.expr("CASE " + " ".join(f"WHEN {test} THEN '{name}'" for name, test in CHECKS.items()) + " END")
-    judged = side.with_dwelling(tables["readings"].withColumn("parsed_time", parse_time(TIME))).withColumn("reason", reason)
+    timed = tables["readings"].withColumn("parsed_time", parse_time(TIME))
+    judged = side.with_dwelling(timed).withColumn("reason", reason)
     accepted = judged.where("reason IS NULL").withColumn(TIME, F.col("parsed_time")).select(*columns)
     refused = judged.where("reason IS NOT NULL").select(*columns, "reason")
     per_reason = {name: F.expr(f"count_if(reason = '{name}')") for name in CHECKS}

@@ -47,7 +47,8 @@ def approx_encoding_width(spark: SparkSession, input_dir: str, max_levels: int =
     tables = read_inputs(spark, input_dir, "readings", "scoring_rows", "homes", "rooms")
     per_meter = stacked(tables["readings"], tables["scoring_rows"]).groupBy(*METER).agg(F.count("*").alias("n"))
     values = SideTables(tables).with_dwelling(per_meter).unpivot("n", list(DWELLING_TEXT), "column_name", "level")
-    blanks = local_rows(spark, [(0, name, None) for name in DWELLING_TEXT], "n bigint, column_name string, level string")
+    schema = "n bigint, column_name string, level string"
+    blanks = local_rows(spark, [(0, name, None) for name in DWELLING_TEXT], schema)
     sketch = F.hll_sketch_agg(F.expr("IF(level IS NULL, NULL, xxhash64(level))"), SKETCH_BITS)
     return (
         values.unionByName(blanks)

@@ -15,7 +15,7 @@ WITH filled AS (
     FROM filled
 ), numbers AS (
     SELECT split, row_id,
-        CASE WHEN regexp_full_match(COLUMNS(* EXCLUDE (split, row_id))::VARCHAR, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+        CASE WHEN COLUMNS(* EXCLUDE (split, row_id))::VARCHAR SIMILAR TO ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'
             AND isfinite(try_cast(COLUMNS(* EXCLUDE (split, row_id)) AS DOUBLE))
         THEN try_cast(COLUMNS(* EXCLUDE (split, row_id)) AS DOUBLE) ELSE 0 END
     FROM raw

@@ -30,7 +30,8 @@ def feature_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
     readings, side = open_physics_inputs(spark, input_dir)
 
     def summarise_meters() -> tuple:
-        facts = (f"{sql.format(name)} AS {name}_{fact}" for name in (*signals(), LABEL) for fact, sql in _PER_SIGNAL.items())
+        names = (*signals(), LABEL)
+        facts = (f"{sql.format(name)} AS {name}_{fact}" for name in names for fact, sql in _PER_SIGNAL.items())
         nonzero = (f"count_if({line.signal} <> {line.root}D) AS {name}_nonzero" for name, line in VARYING.items())
         return stage_with(
             labelled_signals(readings, side).groupBy(*METER).agg(*map(F.expr, ("count(*) AS n", *facts, *nonzero))),
@@ -81,10 +82,12 @@ def gram_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     readings, side = open_physics_inputs(spark, input_dir)
     rows = PhysicsRecipe.fit(readings, side).transform(spread(labelled(readings), "row_id"), side).rows
     dense = ("intercept", LABEL, *NUMERIC)
-    entries = rows.selectExpr("indicators", *dense[1:]).mapInArrow(kernels.sum_products_and_overlaps, kernels.PRODUCTS_SCHEMA)
+    columns = rows.selectExpr("indicators", *dense[1:])
+    entries = columns.mapInArrow(kernels.sum_products_and_overlaps, kernels.PRODUCTS_SCHEMA)
     pairs = entries.groupBy("i", "j").agg(
         F.expr("sum(IF(segment = 0, total, 0D)) AS product_sum"), F.expr("bool_or(segment = 1) AS overlap")
     )
     listed = ", ".join(f"'{name}'" for name in dense)
     names = ", ".join(f"coalesce(get(array({listed}), {at}), concat('indicator_', {at} - {len(dense)}))" for at in "ij")
-    return pairs.where("overlap").selectExpr(f"least({names}) AS feature_a", f"greatest({names}) AS feature_b", "product_sum")
+    in_order = (f"least({names}) AS feature_a", f"greatest({names}) AS feature_b")
+    return pairs.where("overlap").selectExpr(*in_order, "product_sum")

@@ -66,7 +66,7 @@ def enrichment_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     tables = read_inputs(spark, input_dir, "readings", "scoring_rows", "weather", "homes", "rooms", "persons")
     tables["homes"] = tables["homes"].selectExpr("homeid", "location", "true AS has_home")
     tables["rooms"] = tables["rooms"].selectExpr(*ROOM, "true AS has_room")
-    side = SideTables(tables, ["temperature"], ages=False)
+    side = SideTables(tables, ["temperature"], ages=None)
     rows = side.with_weather(stacked(tables["readings"], tables["scoring_rows"]))
     rows = rows.withColumn("source", F.expr("IF(temperature IS NULL, NULL, location)"))
     per_row = {
@@ -96,7 +96,7 @@ def enrichment_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
 def resident_count_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
     """Homes whose declared residents differ from their listed persons, with the number of readings affected."""
     tables = read_inputs(spark, input_dir, "homes", "persons", "readings")
-    listed = with_zero_counts(tables["homes"].join(home_totals(tables["persons"], ages=False), "homeid", "left"))
+    listed = with_zero_counts(tables["homes"].join(home_totals(tables["persons"], ages=None), "homeid", "left"))
     difference, n_readings = "num_residents - residents AS difference", "coalesce(count, 0) AS n_readings"
     return (
         listed.where("NOT residents <=> num_residents")

@@ -44,7 +44,12 @@ def stuck_meter_runs(spark: SparkSession, input_dir: str, min_readings: int = 6)
         readings.withColumns({"changed": changed, "closes_day": F.lead(LABEL).over(in_day).isNull()})
         .withColumn("piece", F.count_if("changed").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*METER, "day", "piece", F.col(LABEL).alias("stuck_wh"))
-        .agg(*map(F.expr, (f"min({TIME}) AS first", f"max({TIME}) AS last", "count(*) AS n", "any(closes_day) AS closes")))
+        .agg(
+            F.min(TIME).alias("first"),
+            F.max(TIME).alias("last"),
+            F.count("*").alias("n"),
+            F.bool_or("closes_day").alias("closes"),
+        )
         .withColumn("inside_day", F.expr("IF(piece = 1 OR closes, NULL, day)"))
         .where(f"inside_day IS NULL OR n >= {min_readings}")
     )

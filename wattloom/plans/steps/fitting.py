@@ -22,7 +22,8 @@ PHYSICS_TERMS = ("physics_heat_loss", "physics_activity")
 def _two_terms(spark: SparkSession, input_dir: str) -> FeatureTable:
     tables = read_inputs(spark, input_dir, "readings", "scoring_rows", "homes", "rooms", "persons", "weather")
     rows = stacked(tables["readings"], tables["scoring_rows"])
-    return FeatureTable.from_columns(with_physics_terms(rows, SideTables(tables, ["temperature"], ages=False)), PHYSICS_TERMS)
+    side = SideTables(tables, ["temperature"], ages=None)
+    return FeatureTable.from_columns(with_physics_terms(rows, side), PHYSICS_TERMS)
 
 
 def _forecast(regressor: Regressor, features: FeatureTable) -> DataFrame:

@@ -15,7 +15,7 @@ from wattloom.sources.inputs import read_input, read_inputs
 
 def resident_count(spark: SparkSession, input_dir: str) -> DataFrame:
     """Listed persons per home."""
-    return home_totals(**read_inputs(spark, input_dir, "persons"), ages=False)
+    return home_totals(**read_inputs(spark, input_dir, "persons"), ages=None)
 
 
 def mean_resident_age(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ from wattloom.sources.inputs import read_input, read_inputs
 
 def age_band_value(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each resident's age band as the number that the features use."""
-    return read_input(spark, input_dir, "persons").select("personid", "ageband", band_age(F.col("ageband")).alias("age"))
+    age = band_age(F.col("ageband")).alias("age")
+    return read_input(spark, input_dir, "persons").select("personid", "ageband", age)
 
 
 def capped_count(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -30,7 +31,8 @@ def capped_count(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def coerce_numeric(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each weather value as a number, or null."""
-    return read_input(spark, input_dir, "weather").select("row_id", "value", parse_decimal(F.col("value")).alias("number"))
+    number = parse_decimal(F.col("value")).alias("number")
+    return read_input(spark, input_dir, "weather").select("row_id", "value", number)
 
 
 def scale_tenths(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def fill_constant(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _physics_terms(spark: SparkSession, input_dir: str) -> DataFrame:
     tables = read_inputs(spark, input_dir, "readings", "homes", "rooms", "persons", "weather")
-    return with_physics_terms(tables["readings"], SideTables(tables, ["temperature"], ages=False))
+    return with_physics_terms(tables["readings"], SideTables(tables, ["temperature"], ages=None))
 
 
 def heat_loss(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -96,7 +96,8 @@ def location_peak_hours(spark: SparkSession, input_dir: str, n_peaks: int = 3) -
     """
     tables = read_inputs(spark, input_dir, "readings", "homes")
     locations = home_lookup(tables["homes"].where("location IS NOT NULL"), "location")
-    per_home = counted(tables["readings"]).groupBy("homeid", slot_number(TIME, HOUR).alias("hour")).agg(F.sum(LABEL).alias("wh"))
+    readings = counted(tables["readings"]).withColumn("hour", slot_number(TIME, HOUR))
+    per_home = readings.groupBy("homeid", "hour").agg(F.sum(LABEL).alias("wh"))
     hours = (
         locations.attach(per_home, "inner")
         .groupBy("location", "hour")
@@ -117,7 +118,8 @@ def location_peak_hours(spark: SparkSession, input_dir: str, n_peaks: int = 3) -
 def approx_consumption_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of consumption per location and room type."""
     tables = read_inputs(spark, input_dir, "readings", "homes", "rooms")
-    side = SideTables({"homes": tables["homes"].select("homeid", "location"), "rooms": tables["rooms"].select(*ROOM, "type")})
+    homes, rooms = tables["homes"].select("homeid", "location"), tables["rooms"].select(*ROOM, "type")
+    side = SideTables({"homes": homes, "rooms": rooms})
     quantiles = F.percentile_approx(LABEL, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         side.with_dwelling(labelled(tables["readings"]))

@@ -28,7 +28,7 @@ def home_peer_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy("homeid")
         .agg(per_day.alias("daily_wh"))
         .join(tables["homes"].select("homeid", "hometype"), "homeid")
-        .join(home_totals(tables["persons"], ages=False), "homeid", "left")
+        .join(home_totals(tables["persons"], ages=None), "homeid", "left")
     )
     homes = stage(with_zero_counts(homes).withColumn("level", F.round("daily_wh", 6))).table
     falling = running_counts(tally(homes, peers, "daily_wh"), peers, [F.desc("value")], "n")

@@ -26,7 +26,8 @@ def fill_weather_by_location(spark: SparkSession, input_dir: str) -> DataFrame:
     tables = read_inputs(spark, input_dir, "readings", "homes", "weather")
     side = SideTables.for_weather(tables, MEASURES)
     readings = side.with_location(with_parsed_time(tables["readings"]))
-    hours = stage(readings.select("location", nearest_hour_number(TIME).alias("weather_hour")).distinct()).table.dropna()
+    needed = readings.select("location", nearest_hour_number(TIME).alias("weather_hour")).distinct()
+    hours = stage(needed).table.dropna()
     earlier = Window.partitionBy("location").orderBy("weather_hour").rowsBetween(Window.unboundedPreceding, 0)
     n_known = F.expr(" + ".join(f"IF({name} IS NULL, 0, 1)" for name in MEASURES))
     filled = (
@@ -67,4 +68,5 @@ def weather_as_of(spark: SparkSession, input_dir: str, max_age_hours: int = 6) -
         .withColumn("fresh", F.expr(f"IF(now - latest.second <= {max_age_hours * HOUR}, latest, NULL)"))
     )
     observed_at = from_epoch_seconds("fresh.second").alias("observed_at")
-    return matched.select("row_id", "location", observed_at, "fresh.temperature", F.expr("now - fresh.second AS age_seconds"))
+    age = F.expr("now - fresh.second AS age_seconds")
+    return matched.select("row_id", "location", observed_at, "fresh.temperature", age)

@@ -14,7 +14,8 @@ from wattloom.sources.inputs import read_input
 
 def interpolate_weather_gaps(spark: SparkSession, input_dir: str, max_missing: int = 6) -> DataFrame:
     """Hourly temperatures, with gaps of up to six hours bridged by a straight line. Longer gaps stay open."""
-    known = hourly_temperatures(read_input(spark, input_dir, "weather")).withColumn("hour", slot_number("date_hour", HOUR))
+    temperatures = hourly_temperatures(read_input(spark, input_dir, "weather"))
+    known = temperatures.withColumn("hour", slot_number("date_hour", HOUR))
     in_time = Window.partitionBy("locationid").orderBy("hour")
     spans = known.withColumns(
         {

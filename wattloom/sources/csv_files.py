@@ -79,7 +79,7 @@ def read_declared_csv(spark: SparkSession, path: str, dataset: str) -> DataFrame
 
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Any CSV files with a header. Missing-value tokens are null, and each column's type follows from all its values."""
+    """Any CSV files with a header. Missing-value tokens are null; a column's type follows from all its values."""
     records = spark.read.options(header=True, enforceSchema=False, **_RFC_4180).csv(path)
     values = {name: null_if_missing(F.col(quoted(name))) for name in records.columns}
     counts = ((F.count(text), F.count(parse_decimal(text)), F.count(parse_integer(text))) for text in values.values())

@@ -29,7 +29,7 @@ class Parsed:
     def accepted(self, dataset: str) -> DataFrame:
         """One dataset's typed rows, each with its file name and line number."""
         fields = enumerate(self.schemas[dataset])
-        values = (f"CAST(cells[{at}] AS {field.dataType.simpleString()}) AS {field.name}" for at, field in fields)
+        values = (f"try_cast(cells[{at}] AS {field.dataType.simpleString()}) AS {field.name}" for at, field in fields)
         return self.lines.where(f"dataset = '{dataset}' AND reason IS NULL").selectExpr(*LINE, *values)
 
     def rejected(self) -> DataFrame:

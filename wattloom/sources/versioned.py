@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from wattloom.sources.files import Files
 
 DEFAULT_BUCKETS = 16
+MAX_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -103,23 +104,28 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, mark: int | None = None) -> None:
         """Make `rows` the whole content of each partition that has any of them."""
-        self._commit(rows, mark, keep_stored=False)
+        self._commit(rows, mark, kept={})
 
     def append(self, rows: DataFrame, mark: int | None = None) -> None:
-        self._commit(rows, mark, keep_stored=True)
+        """Add `rows`. A partition that has gathered many folders is rewritten as one on the way."""
+        kept = {partition: names for partition, names in self._state["folders"].items() if len(names) < MAX_FOLDERS}
+        crowded = self._state["folders"].keys() - kept.keys()
+        self._commit(rows.unionByName(self.read(crowded)) if crowded else rows, mark, kept)
 
-    def _commit(self, rows: DataFrame, mark: int | None, keep_stored: bool) -> None:
+    def _commit(self, rows: DataFrame, mark: int | None, kept: dict[str, list[str]]) -> None:
+        """Each partition that has any of `rows` then consists of its folders in `kept` and one new folder."""
         if self.has_applied(mark):
             return
         version = self._state["version"] + 1
         write = f"data/{version:08d}-{uuid.uuid4().hex[:12]}"
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         label, rule = self.partitioning.label, self.partitioning.rule
-        rows.withColumn(label, F.expr(rule)).hint("rebalance", label).write.partitionBy(label).parquet(f"{self.path}/{write}")
+        balanced = rows.withColumn(label, F.expr(rule)).hint("rebalance", label)
+        balanced.write.partitionBy(label).parquet(f"{self.path}/{write}")
         folders = dict(self._state["folders"])
         for name in self._files.names(f"{self.path}/{write}"):
             partition = name.partition("=")[2]
-            folders[partition] = [*(folders.get(partition, ()) if keep_stored else ()), f"{write}/{name}"]
+            folders[partition] = [*kept.get(partition, ()), f"{write}/{name}"]
         state = {
             "version": version,
             "mark": self.mark if mark is None else mark,

@@ -29,7 +29,7 @@ _PLACE_AND_HOUR = ("location", "date_hour")
 
 def enriched_stream(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
     """Arriving readings with the physics terms, from the side tables as they are now."""
-    side = SideTables(read_inputs(spark, folder, "homes", "rooms", "persons", "weather"), ["temperature"], ages=False)
+    side = SideTables(read_inputs(spark, folder, "homes", "rooms", "persons", "weather"), ["temperature"], ages=None)
     rows = with_physics_terms(stream_input(spark, folder, "readings", files_per_batch), side)
     return rows.select("row_id", TIME, *METER, "location", "room_type", *LIVE_FEATURES, LABEL)
 
@@ -54,7 +54,7 @@ def stream_forecast(
     interval: str | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Append a prediction for each arriving scoring row. Without `model_dir`, the first run trains and saves a model."""
+    """Append a prediction for each arriving scoring row. Without `model_dir`, the first run trains a model."""
     requests = stream_input(spark, input_dir, "scoring_rows", files_per_batch)
     output = Output(spark, output_dir, "stream_forecast")
     model = saved_model(output, input_dir, available_side_tables(spark, input_dir), model_dir)
@@ -87,7 +87,9 @@ class WeatherMatcher:
             waiting = self.readings.read(self.pairs.partitions_of(temperatures))
             self.pairs.append(_pairs(readings, known).unionByName(_pairs(waiting, temperatures)), mark)
         together(
-            self.spark, lambda: self.readings.append(readings, mark), lambda: self.temperatures.append(temperatures, mark)
+            self.spark,
+            lambda: self.readings.append(readings, mark),
+            lambda: self.temperatures.append(temperatures, mark),
         )
 
 

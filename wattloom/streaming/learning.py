@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattloom.features.physics import SIDE_INPUTS, physics_side_tables
 from wattloom.features.table import FeatureTable
@@ -88,7 +87,11 @@ def stream_model_refresh(
     stream = enriched_stream(spark, input_dir, files_per_batch).where("floorarea IS NOT NULL")
     output = Output(spark, output_dir, "stream_model_refresh")
     ridge = RunningRidge(output, penalty)
-    apply_stream(stream, output, lambda rows, batch: ridge.apply(FeatureTable.from_columns(rows, LIVE_FEATURES), batch), interval)
+
+    def refresh(rows: DataFrame, batch: int) -> None:
+        ridge.apply(FeatureTable.from_columns(rows, LIVE_FEATURES), batch)
+
+    apply_stream(stream, output, refresh, interval)
     return ridge.latest_weights()
 
 
@@ -141,7 +144,8 @@ class DriftWatcher:
     def _check(self, batch: int, in_use: int) -> DataFrame:
         path = self.models.path(in_use)
         live = self._errors(ConsumptionModel.load(self.spark, path, self.side), self._readings([batch]))
-        fitted = self.spark.read.parquet(f"{path}/errors").selectExpr("location", "rmse AS fitted_rmse", "bias AS fitted_bias")
+        fitted = self.spark.read.parquet(f"{path}/errors")
+        fitted = fitted.selectExpr("location", "rmse AS fitted_rmse", "bias AS fitted_bias")
         change = f"greatest(rmse - fitted_rmse, abs(bias - fitted_bias)) > {self.policy.tolerance} * fitted_rmse"
         drifted = f"n_rows >= {self.policy.min_rows} AND coalesce({change}, true) AS drifted"
         compared = join_groups(live, fitted, ["location"], "left")

@@ -4,7 +4,8 @@ WITH high AS (
     FROM usable_readings
     WHERE total_consumption_wh >= 500
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 90 MINUTES) OVER (PARTITION BY homeid ORDER BY timestamp_local) AS episode
+    SELECT *,
+        count(*) FILTER (pause > INTERVAL 90 MINUTES) OVER (PARTITION BY homeid ORDER BY timestamp_local) AS episode
     FROM high
 )
 SELECT homeid, min(timestamp_local) AS episode_start, max(timestamp_local) AS episode_end, count(*) AS n_readings,

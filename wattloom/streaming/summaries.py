@@ -100,7 +100,8 @@ def stream_meter_status(
     output = Output(spark, output_dir, "stream_meter_status")
     table = VersionedTable(spark, output.path("meter_status"), Partitioning.by_hash(*METER, buckets=buckets))
     stored = _keep_merged(stream, output, table, meter_status, merge_statuses, interval)
-    return stored.selectExpr(*METER, "n_rows", "n_bad", "first_time", "latest.time AS last_time", "latest.wh AS last_wh")
+    latest = ("latest.time AS last_time", "latest.wh AS last_wh")
+    return stored.selectExpr(*METER, "n_rows", "n_bad", "first_time", *latest)
 
 
 def _as_one_episode() -> list:
