@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -11,12 +12,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.brute_force import dense, ridge
-from tests.support.compare import assert_same
+from tests.support.compare import assert_same, values
 from tests.support.folders import InputFolder, arrow_table
 from tests.support.stops import stopping_at
 from wattloom.models.regressor import Regressor
 from wattloom.schemas import LABEL
-from wattloom.streaming import enrichment, learning, summaries
+from wattloom.sources.versioned import VersionedTable
+from wattloom.streaming import enrichment, episodes, learning, summaries
 
 N_PARTS = 3
 
@@ -70,7 +72,7 @@ def run_with_stops(spark, job, inbox: Inbox, output: Path, stop: str | None):
         (summaries.stream_hourly_weather, ["weather"], "00000002.json"),
         (summaries.stream_location_load, ["readings"], "location_load/versions/00000002.json"),
         (summaries.stream_meter_status, ["readings"], "00000003.json"),
-        (summaries.stream_high_use_episodes, ["readings"], "00000002.json"),
+        (episodes.stream_high_use_episodes, ["readings"], "00000002.json"),
     ],
 )
 def test_stream_equals_its_batch_result(spark, built, tmp_path, job, streamed, stop):
@@ -93,6 +95,20 @@ def test_a_stream_to_which_nothing_has_arrived_yet_is_empty(spark, built, tmp_pa
     assert job(spark, Inbox(built, tmp_path / "in", *streamed).path).count() == 0
 
 
+def test_a_late_reading_unites_episodes_across_partitions_and_leaves_the_others_alone(spark, built, tmp_path):
+    start = datetime(2021, 1, 1)
+    inbox, folders = Inbox(built, tmp_path / "in", "readings"), []
+    # The second delivery closes the only gap in four days. The third lies in the middle of the long episode.
+    for part, hours in enumerate([[*range(71), *range(72, 96), 500], [71], [40]]):
+        rows = [(1000 * part + hour, str(start + timedelta(hours=hour)), 1, 1, "cooker", 600.0) for hour in hours]
+        inbox.put("readings", part, arrow_table("readings", rows))
+        stored = episodes.stream_high_use_episodes(spark, inbox.path, tmp_path / "out", period="date")
+        folders.append(VersionedTable(spark, f"{tmp_path}/out/episodes").folders())
+    lone = start + timedelta(hours=500)
+    assert sorted(values(stored)) == [(1, start, start + timedelta(hours=95), 97, 600.0), (1, lone, lone, 1, 600.0)]
+    assert [len(current) for current in folders] == [3, 2, 2] and folders[0][-1] == folders[-1][-1]
+
+
 def test_stream_forecast(spark, inputs, tmp_path):
     inbox = Inbox(inputs, tmp_path / "in", "scoring_rows")
     scored = run_with_stops(spark, enrichment.stream_forecast, inbox, tmp_path / "out", None)

@@ -31,6 +31,7 @@ from wattloom.schemas import METER, ROOM, TIME, attributes
 from wattloom.session import together
 from wattloom.sources.files import Files
 from wattloom.sources.inputs import read_inputs
+from wattloom.sources.staging import stage
 
 SIDE_INPUTS = ("homes", "rooms", "persons", "appliances", "weather")
 ENCODED = ("room_type", "location", "hometype")
@@ -104,9 +105,9 @@ def with_varying_features(rows: DataFrame, side: SideTables) -> DataFrame:
     return as_features(varying.withColumns(terms), dict.fromkeys(terms, 0.0))
 
 
-def median_floorarea(readings: DataFrame, rooms: Lookup) -> float | None:
-    """The exact median floor area over readings: each room weighs as much as it has readings."""
-    return overall_median(rooms.only("floorarea").attach(count_uses(readings, *ROOM)), "floorarea", weight="n_train")
+def median_floorarea(per_room: DataFrame, rooms: Lookup) -> float | None:
+    """The exact median floor area over readings, from their `count_uses` per room."""
+    return overall_median(rooms.only("floorarea").attach(per_room), "floorarea", weight="n_train")
 
 
 def with_physics_terms(rows: DataFrame, side: SideTables, floorarea: float | None = None) -> DataFrame:
@@ -133,17 +134,16 @@ class PhysicsRecipe:
 
         The physics terms need both `floorarea` and `num_residents` among them.
         """
-
-        def layout() -> Layout:
-            if only is not None:
-                return Layout.of_numbers(side.spark, only)
-            per_room = side.homes.only("location", "hometype").attach(count_uses(readings, *ROOM))
-            return Layout(NUMERIC, Vocabulary.fit(ENCODED, side.rooms.only("room_type").attach(per_room)))
-
-        def median() -> float | None:
-            return median_floorarea(readings, side.rooms) if only is None or "floorarea" in only else None
-
-        return cls(*together(side.spark, layout, median))
+        per_room = count_uses(readings, *ROOM)
+        if only is not None:
+            median = median_floorarea(per_room, side.rooms) if "floorarea" in only else None
+            return cls(Layout.of_numbers(side.spark, only), median)
+        per_room = stage(per_room).table
+        with_text = side.rooms.only("room_type").attach(side.homes.only("location", "hometype").attach(per_room))
+        vocabulary, median = together(
+            side.spark, lambda: Vocabulary.fit(ENCODED, with_text), lambda: median_floorarea(per_room, side.rooms)
+        )
+        return cls(Layout(NUMERIC, vocabulary), median)
 
     def save(self, path: str) -> None:
         self.layout.save(path)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.sources.staging import Staged, stage
+from wattloom.sources.staging import Staged, stage, stage_columnar
 
 # A side table that is not broadcast is copied this many times, as long as the copies stay within the budget.
 MAX_SALTS = 16
@@ -49,3 +49,8 @@ class Lookup(Staged):
         has_key = " AND ".join(f"{key} IS NOT NULL" for key in self.keys)
         salted = rows.selectExpr("*", f"IF({has_key}, spark_partition_id() % {n_salts}, spark_partition_id()) AS _salt")
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+
+def reusable(rows: DataFrame, *attached: Lookup) -> DataFrame:
+    """Prepare rows for being read twice: broadcast joins are cheap to repeat, but shuffle joins are staged."""
+    return rows if all(lookup.is_broadcast for lookup in attached) else stage_columnar(rows)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.times import parse_time
 from wattloom.operators.enrich import SideTables
+from wattloom.operators.lookup import reusable
 from wattloom.schemas import LABEL, ROOM, TIME
 from wattloom.session import together
 from wattloom.sources.inputs import read_inputs
@@ -36,7 +37,7 @@ def validate_readings(spark: SparkSession, input_dir: str, output_dir: str | Non
     columns = tables["readings"].columns
     reason = F.expr("CASE " + " ".join(f"WHEN {test} THEN '{name}'" for name, test in CHECKS.items()) + " END")
     timed = tables["readings"].withColumn("parsed_time", parse_time(TIME))
-    judged = side.with_dwelling(timed).withColumn("reason", reason)
+    judged = reusable(side.with_dwelling(timed).withColumn("reason", reason), side.homes, side.rooms)
     accepted = judged.where("reason IS NULL").withColumn(TIME, F.col("parsed_time")).select(*columns)
     refused = judged.where("reason IS NOT NULL").select(*columns, "reason")
     per_reason = {name: F.expr(f"count_if(reason = '{name}')") for name in CHECKS}

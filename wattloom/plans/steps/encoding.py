@@ -27,14 +27,15 @@ def _readings_and_dwellings(spark: SparkSession, input_dir: str, *side_inputs: s
 def exact_median(spark: SparkSession, input_dir: str) -> DataFrame:
     """The floor area that stands in for unknown ones."""
     readings, side = _readings_and_dwellings(spark, input_dir, "rooms")
-    return local_rows(spark, [(median_floorarea(readings, side.rooms),)], "median_floorarea double")
+    median = median_floorarea(count_uses(readings, *ROOM), side.rooms)
+    return local_rows(spark, [(median,)], "median_floorarea double")
 
 
 def impute_median(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each reading's floor area, with the median where it is unknown."""
     readings, side = _readings_and_dwellings(spark, input_dir, "rooms")
     areas = side.rooms.only("floorarea").attach(readings).select("row_id", "floorarea")
-    return as_features(areas, {"floorarea": median_floorarea(readings, side.rooms) or 0.0})
+    return as_features(areas, {"floorarea": median_floorarea(count_uses(readings, *ROOM), side.rooms) or 0.0})
 
 
 def category_levels(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from wattloom.functions.physics import is_active
 from wattloom.functions.times import HOUR, calendar_parts, hour_start, month_start, slot_number
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.homes import home_lookup, with_room_type
-from wattloom.operators.ranks import join_groups, median_of_tally, tally
+from wattloom.operators.lookup import reusable
+from wattloom.operators.ranks import grouped_median, join_groups, median_of_tally, tally
 from wattloom.operators.readings import counted, labelled, usable
 from wattloom.operators.weather import attach_weather
 from wattloom.schemas import LABEL, METER, ROOM, TIME
@@ -28,14 +29,14 @@ def weekly_load_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean and exact median consumption by weekday and hour, for each kind of home and circuit."""
     tables = read_inputs(spark, input_dir, "readings", "homes")
     keys = ["hometype", "type", "weekday", "hour"]
-    rows = home_lookup(tables["homes"], "hometype").attach(usable(tables["readings"])).withColumns(calendar_parts(TIME))
+    kinds = home_lookup(tables["homes"], "hometype")
+    timed = usable(tables["readings"]).withColumns(calendar_parts(TIME))
+    rows = reusable(kinds.attach(timed).select(*keys, "homeid", LABEL), kinds)
     totals = rows.groupBy(*keys).agg(
         F.count("*").alias("n_readings"), F.count_distinct("homeid").alias("n_homes"), F.avg(LABEL).alias("mean_wh")
     )
-    totals, medians = together(
-        spark, lambda: stage(totals).table, lambda: median_of_tally(tally(rows, keys, LABEL), keys, "median_wh")
-    )
-    return join_groups(totals, medians, keys)
+    totals, medians = together(spark, lambda: stage(totals), lambda: grouped_median(rows, keys, LABEL, "median_wh"))
+    return join_groups(totals.table, medians, keys)
 
 
 def consumption_rollup(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, NumericType, StringType, TimestampNTZType
 
-from wattloom.schemas import SCHEMAS
+from wattloom.schemas import PREDICTED, SCHEMAS
 from wattloom.session import together
 from wattloom.sources.csv_files import read_declared_csv, read_lines
 from wattloom.sources.files import Files
@@ -39,10 +39,15 @@ def missing_inputs(spark: SparkSession, folder: str, *names: str) -> list[str]:
 
 
 def conform(table: DataFrame, name: str) -> DataFrame:
-    """The declared columns of input `name`, in their declared order, spelling and types."""
+    """The declared columns of input `name`, in their declared order, spelling and types.
+
+    Only the scoring rows' empty `predicted` may be absent.
+    """
     declared = SCHEMAS[name]
     if table.schema == declared:
         return table
+    if name == "scoring_rows" and PREDICTED not in map(str.lower, table.columns):
+        table = table.selectExpr("*", f"CAST(NULL AS DOUBLE) AS {PREDICTED}")
     stored = {field.name.lower(): field.dataType for field in table.schema}
     problems = []
     for field in declared:

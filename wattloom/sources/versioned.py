@@ -102,9 +102,9 @@ class VersionedTable:
             self.replace(combine(self.read(touched).unionByName(rows)), mark)
         return touched
 
-    def replace(self, rows: DataFrame, mark: int | None = None) -> None:
-        """Make `rows` the whole content of each partition that has any of them."""
-        self._commit(rows, mark, kept={})
+    def replace(self, rows: DataFrame, mark: int | None = None, partitions: Collection[str] = ()) -> None:
+        """Make `rows` the whole content of `partitions` and of each other partition that has any of them."""
+        self._commit(rows, mark, kept={partition: [] for partition in partitions})
 
     def append(self, rows: DataFrame, mark: int | None = None) -> None:
         """Add `rows`. A partition that has gathered many folders is rewritten as one on the way."""
@@ -122,7 +122,7 @@ class VersionedTable:
         label, rule = self.partitioning.label, self.partitioning.rule
         balanced = rows.withColumn(label, F.expr(rule)).hint("rebalance", label)
         balanced.write.partitionBy(label).parquet(f"{self.path}/{write}")
-        folders = dict(self._state["folders"])
+        folders = self._state["folders"] | kept
         for name in self._files.names(f"{self.path}/{write}"):
             partition = name.partition("=")[2]
             folders[partition] = [*kept.get(partition, ()), f"{write}/{name}"]

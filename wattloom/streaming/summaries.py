@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.numbers import is_finite
-from wattloom.functions.times import HOUR, epoch_seconds, hour_start, parse_time, slot_number
+from wattloom.functions.times import HOUR, hour_start, parse_time, slot_number
 from wattloom.operators.current import LiveSummary
 from wattloom.operators.homes import home_lookup
-from wattloom.operators.readings import of_known_meter, usable
+from wattloom.operators.readings import of_known_meter
 from wattloom.operators.weather import METRICS, STATION_TIME, first_observations, merge_observations
 from wattloom.schemas import LABEL, METER, TIME
 from wattloom.sources.inputs import read_input, stream_input
@@ -102,53 +102,3 @@ def stream_meter_status(
     stored = _keep_merged(stream, output, table, meter_status, merge_statuses, interval)
     latest = ("latest.time AS last_time", "latest.wh AS last_wh")
     return stored.selectExpr(*METER, "n_rows", "n_bad", "first_time", *latest)
-
-
-def _as_one_episode() -> list:
-    return [
-        F.min("episode_start").alias("episode_start"),
-        F.max("episode_end").alias("episode_end"),
-        F.sum("n_readings").alias("n_readings"),
-        F.max("peak_wh").alias("peak_wh"),
-    ]
-
-
-def episode_pieces(readings: DataFrame, min_wh: float, gap_seconds: int) -> DataFrame:
-    """High readings gathered by time slots as long as the gap, inside which they always belong together."""
-    high = usable(readings.where(F.col(LABEL) >= min_wh)).withColumn("slot", slot_number(TIME, gap_seconds))
-    single = (f"{TIME} AS episode_start", f"{TIME} AS episode_end", "1L AS n_readings", f"{LABEL} AS peak_wh")
-    return high.selectExpr("homeid", "slot", *single).groupBy("homeid", "slot").agg(*_as_one_episode()).drop("slot")
-
-
-def merge_episodes(pieces: DataFrame, gap_seconds: int) -> DataFrame:
-    """Unite a home's pieces that overlap or lie within the gap. A home has at most a few per slot of the calendar."""
-    in_time = Window.partitionBy("homeid").orderBy("episode_start")
-    reached = F.max("episode_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("begins", epoch_seconds("episode_start") - epoch_seconds(reached) > gap_seconds)
-        .withColumn("episode", F.count_if("begins").over(in_time))
-        .groupBy("homeid", "episode")
-        .agg(*_as_one_episode())
-        .drop("episode")
-    )
-
-
-def stream_high_use_episodes(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
-    interval: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-    min_wh: float = 500.0,
-    gap_minutes: int = 90,
-) -> DataFrame:
-    """Group a home's readings of 500 Wh or more into episodes with pauses of at most 90 minutes.
-
-    A late reading can unite two stored episodes.
-    """
-    stream = stream_input(spark, input_dir, "readings", files_per_batch)
-    output = Output(spark, output_dir, "stream_high_use_episodes")
-    table = VersionedTable(spark, output.path("episodes"), Partitioning.by_hash("homeid", buckets=buckets))
-    pieces = partial(episode_pieces, min_wh=min_wh, gap_seconds=60 * gap_minutes)
-    return _keep_merged(stream, output, table, pieces, partial(merge_episodes, gap_seconds=60 * gap_minutes), interval)
