@@ -27,3 +27,8 @@ def test_a_job_runs_from_csv_inputs(spark, built, tmp_path, capsys):
 def test_a_missing_input_ends_with_a_message(spark, tmp_path, capsys):
     assert main(["meter_outages", str(tmp_path)]) == 1
     assert "input readings is missing" in capsys.readouterr().err
+
+
+def test_a_missing_model_ends_with_a_message(spark, tmp_path, capsys):
+    assert main(["score_saved_model", str(tmp_path), "--model-dir", f"{tmp_path}/none"]) == 1
+    assert "none/regressor.json does not exist" in capsys.readouterr().err

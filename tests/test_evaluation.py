@@ -1,5 +1,7 @@
 """Held-out errors against ridge refitted on a dense matrix for every case."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -88,7 +90,7 @@ def test_monthly_backtest(spark, inputs):
         if len(train.y) >= 1000:
             errors = train.ridge().predict(test.x) - test.y
             measures = (rmse(errors), np.abs(errors).mean(), errors.mean())
-            expected.append((month.start_time.date(), len(train.y), len(test.y), *measures))
+            expected.append((date(month.year, month.month, 1), len(train.y), len(test.y), *measures))
     expected = pd.DataFrame(expected, columns=["month", "n_train", "n_test", "rmse", "mae", "bias"])
     assert_same(replays.monthly_backtest(spark, inputs.path), expected, atol=1e-4)
 

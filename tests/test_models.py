@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from tests.support import brute_force
 from tests.support.compare import assert_same, values
 from tests.support.limits import settings
-from wattloom.features.physics import open_physics_inputs
+from wattloom.features.physics import NUMERIC, open_physics_inputs
 from wattloom.features.table import FeatureTable
 from wattloom.models import clusters, vectors
 from wattloom.models.consumption import ConsumptionModel
@@ -22,6 +22,7 @@ from wattloom.models.regressor import FeatureMismatch, Regressor
 from wattloom.models.rooms import RoomProfiles, RoomQuantiles
 from wattloom.schemas import LABEL
 from wattloom.session import DIRECT_WIDTH, GROUP_ROWS
+from wattloom.sources.inputs import read_input
 from wattloom.sources.staging import local_rows
 
 
@@ -109,6 +110,15 @@ def test_sums_per_meter_give_the_same_equations_as_all_rows(spark, built):
     np.testing.assert_allclose(by_meter.scatter, by_row.scatter, rtol=1e-8, atol=1e-5)
 
 
+@pytest.mark.parametrize("only", [NUMERIC, ("temperature", "homeid")], ids=["all numbers", "two numbers"])
+def test_a_physics_model_on_some_features_only(spark, built, only):
+    readings, side = open_physics_inputs(spark, built.path)
+    scored = ConsumptionModel(side, only=only).fit(readings).predict(read_input(spark, built.path, "scoring_rows"))
+    features = brute_force.dense(built, "physics")
+    expected = features.without(set(features.sources) - set(only)).forecast()
+    assert_same(scored.select("id", "predicted"), expected, atol=1e-6)
+
+
 def test_a_physics_model_cannot_score_without_side_tables(spark, built, tmp_path):
     readings, side = open_physics_inputs(spark, built.path)
     ConsumptionModel(side).fit(readings).save(str(tmp_path))

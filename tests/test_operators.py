@@ -15,6 +15,7 @@ from wattloom.operators.lookup import Lookup
 from wattloom.operators.neighbours import nearest_neighbours
 from wattloom.operators.ranks import grouped_median, overall_median, running_counts
 from wattloom.session import SMALL_TABLE_BYTES
+from wattloom.sources.inputs import read_inputs
 from wattloom.sources.staging import local_rows, stage
 
 
@@ -56,6 +57,13 @@ def test_a_hot_key_is_joined_by_several_tasks(spark, tiny_limits):
         assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) <= 3000
 
 
+def test_filters_and_column_choices_reach_the_scan_through_a_salted_join(spark, built, tiny_limits):
+    tables = read_inputs(spark, built.path, "readings", "homes")
+    joined = Lookup.of(tables["homes"], "homeid").attach(tables["readings"])
+    plan = final_plan(joined.where("type = 'cooker'").select("location"))
+    assert "EqualTo(type,cooker)" in plan and "ReadSchema: struct<row_id:bigint,homeid:bigint,type:string>" in plan
+
+
 def test_a_hot_key_is_split_even_if_the_side_table_is_too_large_to_copy(spark, tiny_limits, monkeypatch):
     monkeypatch.setattr(lookup, "SALT_BUDGET_BYTES", 0)
     rows = spark.range(0, 90_000, 1, 16).selectExpr("id", "IF(id % 3 = 0, 7, id % 5000) AS k")

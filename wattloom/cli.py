@@ -50,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(f"wattloom {name}")
     try:
         result = jobs()[name](spark, **options)
-    except (InputError, FeatureMismatch, FileExistsError) as problem:
+    except (InputError, FeatureMismatch, FileExistsError, FileNotFoundError) as problem:
         print(f"error: {problem}", file=sys.stderr)
         return 1
     if result_path:

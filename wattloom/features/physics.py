@@ -98,11 +98,10 @@ def _physics_terms(floorarea: Column) -> dict[str, Column]:
     }
 
 
-def with_varying_features(rows: DataFrame, side: SideTables) -> DataFrame:
-    """Add the signals to rows with a parsed time and a `location`, and the physics terms if they have a floor area."""
-    varying = attach_weather(rows, side.weather).withColumns(signals())
+def with_varying_features(rows: DataFrame) -> DataFrame:
+    """Add the signals to rows with a parsed time and weather, and the physics terms if they have their factors."""
     terms = _physics_terms(F.col("floorarea")) if {"floorarea", "num_residents"} <= set(rows.columns) else {}
-    return as_features(varying.withColumns(terms), dict.fromkeys(terms, 0.0))
+    return as_features(rows.withColumns(signals()).withColumns(terms), dict.fromkeys(terms, 0.0))
 
 
 def median_floorarea(per_room: DataFrame, rooms: Lookup) -> float | None:
@@ -161,12 +160,17 @@ class PhysicsRecipe:
 
     def transform(self, rows: DataFrame, side: SideTables, keep: Sequence[str] = ()) -> FeatureTable:
         """Features of raw rows, static or streaming, with `location` and the side tables' text columns in `keep`."""
-        fixed = self.with_fixed_features(with_parsed_time(rows), side, keep)
-        return FeatureTable(with_varying_features(fixed, side), self.layout)
+        homes, rooms = self.side_features(side)
+        # The room's features are joined last, so that they never pass through a shuffle.
+        located = attach_weather(homes.attach(with_parsed_time(rows), ["location", *keep]), side.weather)
+        return FeatureTable(with_varying_features(_with_room(located, rooms, keep)), self.layout)
 
-    def with_fixed_features(self, rows: DataFrame, side: SideTables, keep: Sequence[str] = ()) -> DataFrame:
-        """Add `location`, `FIXED` and `indicators` to rows that have the meter columns, which become doubles."""
+    def with_fixed_features(self, meters: DataFrame, side: SideTables) -> DataFrame:
+        """Add `FIXED` and `indicators` to rows that have the meter columns, which become doubles."""
         homes, rooms = self.side_features(side)
-        at_home = homes.attach(rows, ["location", *keep])
-        in_room = rooms.attach(at_home, keep) if rooms.defaults or rooms.null_indicators or keep else at_home
-        return as_features(in_room, dict.fromkeys(METER, 0.0))
+        return _with_room(homes.attach(meters), rooms)
+
+
+def _with_room(rows: DataFrame, rooms: SideFeatures, keep: Sequence[str] = ()) -> DataFrame:
+    is_needed = rooms.defaults or rooms.null_indicators or keep
+    return as_features(rooms.attach(rows, keep) if is_needed else rows, dict.fromkeys(METER, 0.0))

@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.features.physics import SIDE_INPUTS, PhysicsRecipe, physics_side_tables
+from wattloom.features.physics import NUMERIC, SIDE_INPUTS, PhysicsRecipe, physics_side_tables
 from wattloom.features.table import FeatureTable, Layout
 from wattloom.functions.sql_text import quoted
 from wattloom.models.linear import LeastSquares, Ridge
@@ -71,7 +71,7 @@ class ConsumptionModel:
         chosen = readings if when is None else with_parsed_time(readings).where(when)
         if self.side is None:
             self.regressor.fit(own_numbers(chosen))
-        elif isinstance(self.regressor, LeastSquares):
+        elif self._works_from_sums(self.only or NUMERIC):
             sums = MeterSums.of(readings, self.side, None if when is None else F.when(when, 0), self.only)
             self.recipe = sums.recipe
             self.regressor.fit_equations(sums.equations())
@@ -91,12 +91,16 @@ class ConsumptionModel:
         scored = self._scored(rows.selectExpr(*map(quoted, names), *copies), keep)
         return scored.selectExpr(*(f"_raw_{at} AS {quoted(name)}" for at, name in enumerate(names)), *keep, PREDICTED)
 
+    def _works_from_sums(self, numeric: Sequence[str]) -> bool:
+        """Whether sums per meter and parts per home and room can stand in for the rows' features."""
+        return isinstance(self.regressor, LeastSquares) and tuple(numeric) == NUMERIC
+
     def _scored(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         regressor = self.regressor
         if self.recipe is None:
             layout = regressor.layout or Layout.of_numbers(rows.sparkSession, ())
             return regressor.predict(FeatureTable.in_layout(rows, layout))
-        if isinstance(regressor, LeastSquares):
+        if self._works_from_sums(self.recipe.layout.numeric):
             scorer = PhysicsScorer(self.recipe, self.side, [regressor.weights or LinearWeights.zeros(regressor.layout)])
             return scorer.predict(scorer.prepare(rows, keep))
         return regressor.predict(self.recipe.transform(rows, self.side, keep))

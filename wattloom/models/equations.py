@@ -126,7 +126,7 @@ class NormalEquations:
         return {int(segment): int(count) for segment, count in sorted(counts)}
 
     def n_rows(self, segments: Collection[int] | None = None) -> int:
-        return sum(size for segment, size in self.sizes.items() if segments is None or segment in segments)
+        return sum(self.sizes.get(segment, 0) for segment in (self.sizes if segments is None else segments))
 
     def summed(self, segments: Collection[int] | None = None) -> DataFrame:
         """The entries of the chosen segments, or of all, added up."""

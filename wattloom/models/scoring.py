@@ -21,6 +21,7 @@ from wattloom.models.weights import LinearWeights
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.lookup import Lookup
 from wattloom.operators.readings import with_parsed_time
+from wattloom.operators.weather import attach_weather
 from wattloom.schemas import METER, PREDICTED
 
 
@@ -40,7 +41,7 @@ class PhysicsScorer:
         homes, rooms = self.recipe.side_features(self.side)
         in_room = self._with_parts(with_parsed_time(rows), rooms, "_room_parts", "floorarea", keep)
         at_home = self._with_parts(in_room, homes, "_home_parts", "num_residents", ["location", *keep])
-        return with_varying_features(at_home, self.side)
+        return with_varying_features(attach_weather(at_home, self.side.weather))
 
     def estimate(self, model: int | str) -> Column:
         """On prepared rows, the estimate, which may be negative, of the model whose number `model` gives as SQL."""

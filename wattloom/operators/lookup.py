@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.sql_text import quoted
 from wattloom.sources.staging import Staged, stage, stage_columnar
 
 # A side table that is not broadcast is copied this many times, as long as the copies stay within the budget.
@@ -47,10 +48,17 @@ class Lookup(Staged):
         n_salts = max(1, min(MAX_SALTS, SALT_BUDGET_BYTES // max(self.n_bytes, 1)))
         copies = self.table.selectExpr("*", f"explode(sequence(0, {n_salts - 1})) AS _salt")
         has_key = " AND ".join(f"{key} IS NOT NULL" for key in self.keys)
-        salted = rows.selectExpr("*", f"IF({has_key}, spark_partition_id() % {n_salts}, spark_partition_id()) AS _salt")
+        scatter = f"hash({', '.join(map(quoted, _telling_columns(rows)))})"
+        salted = rows.selectExpr("*", f"IF({has_key}, pmod({scatter}, {n_salts}), {scatter}) AS _salt")
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
+def _telling_columns(rows: DataFrame) -> list[str]:
+    """Columns that tell rows apart. A salt made from them is the same on a retry, and lets filters pass the join."""
+    ids = [name for name in ("row_id", "id") if name in rows.columns]
+    return ids or [name for name, kind in rows.dtypes if "<" not in kind]
+
+
 def reusable(rows: DataFrame, *attached: Lookup) -> DataFrame:
     """Prepare rows for being read twice: broadcast joins are cheap to repeat, but shuffle joins are staged."""
     return rows if all(lookup.is_broadcast for lookup in attached) else stage_columnar(rows)

@@ -7,34 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.features.table import FeatureTable, Layout
-from wattloom.models.equations import NormalEquations
-from wattloom.models.linear import DEFAULT_PENALTY, NonNegativeRidge
+from wattloom.models.linear import DEFAULT_PENALTY
+from wattloom.models.loads import fit_unit_loads
 from wattloom.operators.homes import electric, with_room_type
 from wattloom.operators.readings import counted, labelled
 from wattloom.schemas import LABEL, ROOM, TIME
 from wattloom.sources.inputs import read_inputs
-from wattloom.sources.staging import local_rows, stage
+from wattloom.sources.staging import stage
 
-MAX_KINDS = 2000
 SOCKETS = "type = 'sockets'"
 
 
-def _with_unit_columns(loads: DataFrame, units: DataFrame, keys: Sequence[str]) -> tuple[FeatureTable, list[str]]:
-    """Give `loads` a feature for each kind of appliance, from `units` by keys and kind. Returns the kinds too."""
-    found = units.where("units > 0").select("appliancetype").distinct().limit(MAX_KINDS + 1).collect()
-    if len(found) > MAX_KINDS:
-        raise ValueError(f"there are more than {MAX_KINDS} kinds of appliance; group them before fitting")
-    kinds = sorted(row["appliancetype"] for row in found)
-    numbered = local_rows(loads.sparkSession, enumerate(kinds), "kind int, appliancetype string")
-    owned = F.expr("map_from_entries(collect_list(struct(kind, units))) AS owned")
-    joined = loads.join(units.join(numbered, "appliancetype").groupBy(*keys).agg(owned), list(keys), "left")
-    names = [f"units_{kind}" for kind in range(len(kinds))]
-    counts = (f"try_element_at(owned, {kind}) AS {name}" for kind, name in enumerate(names))
-    rows = joined.selectExpr(*loads.columns, *counts)
-    return FeatureTable.in_layout(rows, Layout.of_numbers(loads.sparkSession, names)), kinds
-
-
 def _units(appliances: DataFrame, keys: Sequence[str]) -> DataFrame:
     return appliances.groupBy(*keys, "appliancetype").agg(F.sum("number").alias("units"))
 
@@ -43,14 +26,13 @@ def appliance_load_estimates(spark: SparkSession, input_dir: str, penalty: float
     """The Wh that one electric appliance of each kind adds to a home's mean socket reading; never negative."""
     tables = read_inputs(spark, input_dir, "readings", "appliances")
     sockets = labelled(tables["readings"]).where(f"{SOCKETS} AND homeid IS NOT NULL")
-    homes = stage(sockets.groupBy("homeid").agg(F.avg(LABEL).alias(LABEL))).table
+    homes = stage(sockets.groupBy("homeid", F.lit(0).alias("segment")).agg(F.avg(LABEL).alias(LABEL))).table
     listed = electric(tables["appliances"]).where("appliancetype IS NOT NULL")
     units = stage(_units(listed, ["homeid"]).join(homes, "homeid", "left_semi")).table
-    features, kinds = _with_unit_columns(homes, units, ["homeid"])
-    weights = NonNegativeRidge(penalty).fit(features).weights
-    rows = [(kind, float(weights.numeric[at]), weights.intercept) for at, kind in enumerate(kinds)]
-    estimates = local_rows(spark, rows, "appliancetype string, wh_per_unit double, base_wh double")
-    return units.groupBy("appliancetype").agg(F.expr("count_if(units > 0) AS n_homes")).join(estimates, "appliancetype")
+    loads, base = fit_unit_loads(homes, units, ["homeid"], "appliancetype", penalty)
+    owners = units.groupBy("appliancetype").agg(F.expr("count_if(units > 0) AS n_homes"))
+    estimates = owners.join(loads, "appliancetype").join(base, "segment")
+    return estimates.selectExpr("appliancetype", "n_homes", "load AS wh_per_unit", "base AS base_wh")
 
 
 def appliance_disaggregation(spark: SparkSession, input_dir: str, penalty: float = DEFAULT_PENALTY) -> DataFrame:
@@ -70,15 +52,14 @@ def appliance_disaggregation(spark: SparkSession, input_dir: str, penalty: float
     hours = stage(hours).table
     listed = electric(tables["appliances"]).where("appliancetype IS NOT NULL AND number > 0")
     units = stage(_units(listed, ROOM).join(hours, list(ROOM), "left_semi")).table
-    features, kinds = _with_unit_columns(hours, units, ROOM)
-    unit_loads, base_loads = _hourly_loads(NormalEquations.of(features), kinds, penalty)
+    unit_loads, base_loads = fit_unit_loads(hours, units, ROOM, "appliancetype", penalty)
 
     room_hour = [*ROOM, "segment"]
     expected = units.join(unit_loads, "appliancetype")
     rates = stage(
         hours.join(expected.groupBy(*room_hour).agg(F.expr("sum(units * load) AS listed")), room_hour, "left")
         .join(base_loads, "segment")
-        .withColumn("rate", F.expr("coalesce(try_divide(wh, listed + base), 0D)"))
+        .withColumn("rate", F.expr("coalesce(try_divide(wh, listed + greatest(base, 0D)), 0D)"))
     ).table
     per_unit = expected.join(rates, room_hour).groupBy(*ROOM, "appliancetype").agg(F.expr("sum(load * rate) AS each"))
     named = listed.join(per_unit, [*ROOM, "appliancetype"]).withColumn("attributed_wh", F.expr("number * each"))
@@ -88,12 +69,3 @@ def appliance_disaggregation(spark: SparkSession, input_dir: str, penalty: float
     parts = named.join(rooms.drop("attributed_wh"), list(ROOM)).unionByName(rooms, allowMissingColumns=True)
     share = "try_divide(attributed_wh, room_wh) AS share"
     return parts.selectExpr(*ROOM, "room_type", "applianceid", "appliancetype", "attributed_wh", "room_wh", share)
-
-
-def _hourly_loads(equations: NormalEquations, kinds: list[str], penalty: float) -> tuple[DataFrame, DataFrame]:
-    fits = {hour: NonNegativeRidge(penalty).fit_equations(equations, [hour]).weights for hour in equations.sizes}
-    loads = [(hour, kind, float(load)) for hour, fit in fits.items() for kind, load in zip(kinds, fit.numeric)]
-    bases = [(hour, max(fit.intercept, 0.0)) for hour, fit in fits.items()]
-    spark = equations.layout.spark
-    unit_loads = local_rows(spark, loads, "segment int, appliancetype string, load double")
-    return unit_loads, local_rows(spark, bases, "segment int, base double")

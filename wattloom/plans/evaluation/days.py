@@ -1,4 +1,4 @@
-"""Dividing readings by whole days, and the error measures used on the held-out ones.
+"""Dividing readings into folds of whole days.
 
 Readings of one day are alike, so splitting by row would flatter every model.
 """
@@ -10,21 +10,11 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.times import day_number
 from wattloom.operators.readings import labelled, with_valid_time
-from wattloom.schemas import LABEL, PREDICTED, TIME
+from wattloom.schemas import TIME
 
 N_FOLDS = 5
 HELD_OUT = 0
 
-_ERROR = f"({PREDICTED} - {LABEL})"
-_MEASURES = {
-    "n_rows": "count(*)",
-    "mean_actual": f"avg({LABEL})",
-    "bias": f"avg({_ERROR})",
-    "mae": f"avg(abs({_ERROR}))",
-    "rmse": f"sqrt(avg({_ERROR} * {_ERROR}))",
-    "r_squared": f"1 - try_divide(avg({_ERROR} * {_ERROR}), var_pop({LABEL}))",
-}
-
 
 def day_fold() -> Column:
     """The fold of a row with a parsed time: its day's number modulo 5. Null without a time."""
@@ -42,8 +32,3 @@ def held_out(readings: DataFrame) -> DataFrame:
 
 def is_training_day() -> Column:
     return day_fold() != HELD_OUT
-
-
-def error_measures(*names: str) -> list[Column]:
-    """Aggregates over rows with a prediction and a label."""
-    return [F.expr(f"{_MEASURES[name]} AS {name}") for name in names]

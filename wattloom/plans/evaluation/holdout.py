@@ -12,13 +12,14 @@ from wattloom.features.physics import ENCODED, SIDE_INPUTS, open_physics_inputs
 from wattloom.functions.numbers import at_least_zero
 from wattloom.models.consumption import ConsumptionModel
 from wattloom.models.equations import NormalEquations
+from wattloom.models.errors import error_measures
 from wattloom.models.linear import DEFAULT_PENALTY, Ridge
 from wattloom.models.meter_sums import MeterSums
 from wattloom.models.rooms import ROOM_FEATURES, RoomProfiles, RoomQuantiles
 from wattloom.models.scoring import PhysicsScorer
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.readings import labelled, tagged
-from wattloom.plans.evaluation.days import error_measures, held_out, is_training_day
+from wattloom.plans.evaluation.days import held_out, is_training_day
 from wattloom.schemas import LABEL, PREDICTED, ROOM, TIME, TRAIN
 from wattloom.session import together
 from wattloom.sources.inputs import read_inputs

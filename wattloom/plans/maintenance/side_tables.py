@@ -11,6 +11,7 @@ from wattloom.operators.homes import home_lookup
 from wattloom.operators.readings import with_valid_time
 from wattloom.operators.weather import (
     MEASURES,
+    METRICS,
     STATION_TIME,
     attach_weather,
     first_observations,
@@ -25,7 +26,7 @@ from wattloom.sources.outputs import Output
 from wattloom.sources.versioned import Partitioning, VersionedTable
 
 # The order in which weather values count: the weather table by row, then deliveries by file and line.
-_STORED_ARRIVAL = "named_struct('delivered', false, 'file_name', '', 'position', row_id)"
+_STORED_ARRIVAL = "named_struct('delivered', false, 'file_name', '', 'position', {row_id})"
 _DELIVERED_ARRIVAL = "named_struct('delivered', true, 'file_name', file_name, 'position', line_no)"
 
 
@@ -61,9 +62,11 @@ def merge_home_surveys(spark: SparkSession, input_dir: str, output_dir: str | No
     return stored
 
 
-def _merge_weather(table: VersionedTable, weather: DataFrame, arrival: str, mark: int | None = None) -> None:
-    """Only first values are kept, and no count, so merging the same rows again changes nothing."""
-    table.merge(first_observations(weather, arrival=arrival), merge_observations, mark)
+def _ranked_as_stored(weather: DataFrame) -> DataFrame:
+    """First values of rows of the weather table, with arrivals that compare with those of deliveries."""
+    arrivals = (f"{metric}_arrival" for metric in METRICS)
+    ranks = {name: F.when(F.isnotnull(name), F.expr(_STORED_ARRIVAL.format(row_id=name))) for name in arrivals}
+    return first_observations(weather).withColumns(ranks)
 
 
 def backfill_late_weather(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,7 +80,7 @@ def backfill_late_weather(spark: SparkSession, input_dir: str, output_dir: str |
 
     def catch_up() -> None:
         for weather, mark in arrival_batches(tables["weather"], 1, after=table.mark):
-            _merge_weather(table, weather, _STORED_ARRIVAL, mark)
+            table.merge(_ranked_as_stored(weather), merge_observations, mark)
 
     _, delivered, locations = together(
         spark,
@@ -85,7 +88,8 @@ def backfill_late_weather(spark: SparkSession, input_dir: str, output_dir: str |
         lambda: parse_deliveries(tables["csv_lines"], ["weather"]).accepted("weather"),
         lambda: home_lookup(tables["homes"], "location"),
     )
-    _merge_weather(table, delivered, _DELIVERED_ARRIVAL)
+    # Only first values are kept, and no count, so merging the same delivery again changes nothing.
+    table.merge(first_observations(delivered, arrival=_DELIVERED_ARRIVAL), merge_observations)
 
     n_gained = " + ".join(f"IF({name}_arrival.delivered AND {name} IS NOT NULL, 1, 0)" for name in MEASURES)
     gains = table.read().selectExpr(*STATION_TIME, *MEASURES, f"{n_gained} AS n_gained").where("n_gained > 0")

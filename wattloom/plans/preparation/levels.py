@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.features.encoded import CYCLIC, DWELLING_TEXT
 from wattloom.features.vocabulary import count_levels, count_uses
+from wattloom.functions.sketches import distinct_sketch
 from wattloom.functions.times import calendar_parts
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.readings import stacked, with_parsed_time
@@ -14,9 +15,6 @@ from wattloom.schemas import METER, TIME
 from wattloom.sources.inputs import read_inputs
 from wattloom.sources.staging import local_rows, stage_with
 
-# 2**14 registers give distinct counts a standard error of 0.8 percent.
-SKETCH_BITS = 14
-
 
 def category_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every indicator of the cyclic recipe with its number, its name and how many rows of each split use it."""
@@ -49,10 +47,10 @@ def approx_encoding_width(spark: SparkSession, input_dir: str, max_levels: int =
     values = SideTables(tables).with_dwelling(per_meter).unpivot("n", list(DWELLING_TEXT), "column_name", "level")
     schema = "n bigint, column_name string, level string"
     blanks = local_rows(spark, [(0, name, None) for name in DWELLING_TEXT], schema)
-    sketch = F.hll_sketch_agg(F.expr("IF(level IS NULL, NULL, xxhash64(level))"), SKETCH_BITS)
+    n_levels = F.hll_sketch_estimate(distinct_sketch("level"))
     return (
         values.unionByName(blanks)
         .groupBy("column_name")
-        .agg(F.expr("sum(IF(level IS NULL, 0, n)) AS n_filled"), F.hll_sketch_estimate(sketch).alias("n_levels"))
+        .agg(F.expr("sum(IF(level IS NULL, 0, n)) AS n_filled"), n_levels.alias("n_levels"))
         .withColumn("too_wide", F.col("n_levels") > max_levels)
     )

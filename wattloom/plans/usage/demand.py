@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.physics import is_active
+from wattloom.functions.sketches import distinct_sketch
 from wattloom.functions.times import HOUR, calendar_parts, hour_start, month_start, slot_number
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.homes import home_lookup, with_room_type
@@ -18,8 +19,6 @@ from wattloom.session import together
 from wattloom.sources.inputs import read_input, read_inputs
 from wattloom.sources.staging import stage
 
-# 2**14 registers give distinct counts a standard error of 0.8 percent.
-SKETCH_BITS = 14
 # Estimated quantiles are off by at most one part in this many of the group's rows.
 QUANTILE_ACCURACY = 5000
 TRAILING_DAYS = (1, 7, 28)
@@ -138,7 +137,7 @@ def approx_active_meters(spark: SparkSession, input_dir: str) -> DataFrame:
     daily = (
         usable(read_input(spark, input_dir, "readings"))
         .groupBy(F.to_date(TIME).alias("seen"))
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg(F.xxhash64(*METER), SKETCH_BITS).alias("meters"))
+        .agg(F.count("*").alias("n"), distinct_sketch(*METER).alias("meters"))
     )
     estimates = (
         F.expr(f"hll_sketch_estimate(hll_union_agg(IF(age < {days}, meters, NULL))) AS meters_{days}d")

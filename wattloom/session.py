@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor, wait
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -55,8 +55,8 @@ def in_background[T](spark: SparkSession, work: Callable[[], T]) -> Future[T]:
     return future
 
 
-def together(spark: SparkSession, *works: Callable[[], object]) -> list:
-    """Run independent pieces of Spark work at once and return their results in order."""
-    futures = [in_background(spark, work) for work in works]
-    wait(futures)
+def together(spark: SparkSession, *works: Callable[[], object], at_once: int = 12) -> list:
+    """Run independent pieces of Spark work side by side, wait for all, and return their results in order."""
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work)) for work in works]
     return [future.result() for future in futures]

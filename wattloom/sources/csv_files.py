@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 
 from wattloom.functions.csv_text import null_if_missing
 from wattloom.functions.numbers import parse_decimal, parse_integer
@@ -55,6 +55,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _strictly_typed(text: Column, kind: DataType, name: str) -> Column:
     value = null_if_missing(text)
+    if isinstance(kind, StringType):
+        return value
     complaint = F.raise_error(F.concat(F.lit(f"{name} holds a value that is no {kind.simpleString()}: "), value))
     return F.coalesce(typed(value, kind), F.when(value.isNotNull(), complaint))
 
@@ -74,7 +76,7 @@ def read_declared_csv(spark: SparkSession, path: str, dataset: str) -> DataFrame
     ]
     key = schema.names[0]
     if key in ("row_id", "id") and key not in stored:
-        return _with_position(records, key, per_file=False).select(key, *columns)
+        return _with_position(records.select(*columns), key, per_file=False).drop("_file")
     return records.select(*columns)
 
 

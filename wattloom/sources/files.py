@@ -47,6 +47,8 @@ class Files:
 
     def read_json(self, path: str):
         system, location = self._resolve(path)
+        if not system.exists(location):
+            raise FileNotFoundError(f"{path} does not exist")
         stream = system.open(location)
         try:
             return json.loads(bytes(stream.readAllBytes()))

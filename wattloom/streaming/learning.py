@@ -10,13 +10,13 @@ from wattloom.features.physics import SIDE_INPUTS, physics_side_tables
 from wattloom.features.table import FeatureTable
 from wattloom.models.consumption import ConsumptionModel
 from wattloom.models.equations import NormalEquations
+from wattloom.models.errors import error_measures
 from wattloom.models.kernels import PRODUCTS_SCHEMA
 from wattloom.models.linear import DEFAULT_PENALTY, Ridge
 from wattloom.models.regressor import Regressor
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.ranks import join_groups
 from wattloom.operators.readings import labelled
-from wattloom.plans.evaluation.days import error_measures
 from wattloom.schemas import SCHEMAS
 from wattloom.sources.inputs import read_inputs, stream_input
 from wattloom.sources.outputs import Output
