@@ -11,7 +11,7 @@ from tests.support.compare import assert_same, values
 from tests.support.limits import settings
 from wattloom.features.physics import NUMERIC, open_physics_inputs
 from wattloom.features.table import FeatureTable
-from wattloom.models import clusters, vectors
+from wattloom.models import clusters, kernels, vectors
 from wattloom.models.consumption import ConsumptionModel
 from wattloom.models.effects import fit_effects
 from wattloom.models.equations import NormalEquations
@@ -102,6 +102,22 @@ def test_wide_ridge_equals_the_direct_solution(spark, tmp_path, direct_width, on
     assert_same(Regressor.load(spark, str(tmp_path)).predict(features).select("id", "predicted"), expected, atol=1e-3)
 
 
+@pytest.mark.parametrize("max_held", [5, 200, 10_000])
+def test_sums_of_products_do_not_depend_on_how_much_a_task_may_hold(monkeypatch, max_held):
+    monkeypatch.setattr(kernels, "CHUNK_CELLS", 200)
+    monkeypatch.setattr(kernels, "MAX_HELD_ENTRIES", max_held)
+    random = np.random.default_rng(8)
+    x, weights, flags = random.normal(size=900), random.random(900), random.random((900, 7)) < 0.3
+    columns = [np.zeros(900, dtype=np.int32), weights, [np.flatnonzero(row) for row in flags], x]
+    batches = pa.table(columns, ["segment", "weight", "indicators", "x"]).to_batches(25)
+
+    found = np.zeros((9, 9))
+    for entries in kernels.sum_products(batches, n_dense=1):
+        np.add.at(found, (entries["i"].to_numpy(), entries["j"].to_numpy()), entries["total"].to_numpy())
+    design = np.column_stack([np.ones(900), x, flags])
+    np.testing.assert_allclose(found, np.triu(design.T * weights @ design), atol=1e-9)
+
+
 def test_sums_per_meter_give_the_same_equations_as_all_rows(spark, built):
     readings, side = open_physics_inputs(spark, built.path)
     sums = MeterSums.of(readings, side)

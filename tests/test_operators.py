@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same, values
 from tests.support.limits import TINY_LIMITS, settings
-from wattloom.operators import lookup
 from wattloom.operators.columns import as_doubles, as_features, numeric_columns, text_columns
 from wattloom.operators.fill import carry_forward
 from wattloom.operators.lookup import Lookup
@@ -38,7 +37,7 @@ def final_plan(rows) -> str:
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(table, how):
-    rows = table(pd.DataFrame({"id": range(60), "k": ["hot", "hot", "a", "b", None, "absent"] * 10}))
+    rows = table(pd.DataFrame({"id": range(6000), "k": ["hot", "hot", "a", "b", None, "absent"] * 1000}))
     side = table(pd.DataFrame({"k": ["hot", "a", "a", "B", None], "v": range(5)}))
     assert_same(Lookup.of(side, "k").attach(rows, how), rows.join(side, "k", how))
 
@@ -50,11 +49,13 @@ def test_only_what_is_measured_to_be_small_is_broadcast(spark):
         assert "BroadcastHashJoin" in final_plan(side.only("number").attach(spark.range(100)))
 
 
-def test_a_hot_key_is_joined_by_several_tasks(spark, tiny_limits):
-    rows = spark.range(0, 8000, 1, 16).selectExpr("id", "IF(id < 0, id, 7) AS k")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        joined = Lookup.of(spark.range(10).toDF("k"), "k").attach(rows)
-        assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) <= 3000
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_key_with_half_of_all_rows_is_joined_by_several_tasks(spark, tiny_limits, hot_key):
+    rows = spark.range(40_000).selectExpr("id", f"IF(id % 2 = 0, {hot_key}, id % 1000) AS k")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = Lookup.of(spark.range(1000).toDF("k"), "k").attach(rows)
+        sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 40_000 and max(sizes) <= 10_000
 
 
 def test_filters_and_column_choices_reach_the_scan_through_a_salted_join(spark, built, tiny_limits):
@@ -64,9 +65,8 @@ def test_filters_and_column_choices_reach_the_scan_through_a_salted_join(spark,
     assert "EqualTo(type,cooker)" in plan and "ReadSchema: struct<row_id:bigint,homeid:bigint,type:string>" in plan
 
 
-def test_a_hot_key_is_split_even_if_the_side_table_is_too_large_to_copy(spark, tiny_limits, monkeypatch):
-    monkeypatch.setattr(lookup, "SALT_BUDGET_BYTES", 0)
-    rows = spark.range(0, 90_000, 1, 16).selectExpr("id", "IF(id % 3 = 0, 7, id % 5000) AS k")
+def test_a_hot_key_that_was_not_looked_for_is_still_split(spark, tiny_limits):
+    rows = spark.range(0, 90_000, 1, 16).selectExpr("id AS amount", "IF(id % 3 = 0, 7, id % 5000) AS k")
     small_tasks = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -75,7 +75,7 @@ def test_a_hot_key_is_split_even_if_the_side_table_is_too_large_to_copy(spark, t
     }
     with settings(spark, small_tasks):
         joined = Lookup.of(spark.range(5000).selectExpr("id AS k", "id AS v"), "k").attach(rows)
-        assert "skew=true" in final_plan(joined.groupBy("k").sum("id", "v"))
+        assert "skew=true" in final_plan(joined.groupBy("k").sum("amount", "v"))
 
 
 @pytest.mark.parametrize("keys", [[], ["part"]])

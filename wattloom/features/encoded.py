@@ -17,7 +17,7 @@ from wattloom.operators.enrich import ENRICHED_COLUMNS, SideTables, with_carried
 from wattloom.operators.homes import HOME_TOTALS
 from wattloom.operators.weather import MEASURES
 from wattloom.schemas import METER, ROOM, TIME, attributes
-from wattloom.session import together
+from wattloom.session import in_background
 
 DWELLING_TEXT = ("type", *attributes("homes", StringType), *attributes("rooms", StringType))
 SHARED_NUMBERS = (
@@ -51,15 +51,12 @@ class EncodedRecipe:
         return Layout(self.numeric, Vocabulary.fit(self.encoded, *uses))
 
     def from_raw(self, rows: DataFrame, side: SideTables) -> FeatureTable:
-        """Features of tagged raw rows."""
-        return self.from_carried(with_carried_weather(rows, side), side)
-
-    def from_carried(self, rows: DataFrame, side: SideTables) -> FeatureTable:
-        """Features of tagged rows that have their weather. Homes and rooms are encoded before they are joined."""
-        layout, origin = together(
-            side.spark, lambda: self.learn_layout(rows, side, with_weather=rows), lambda: first_values(rows, ROOM)
-        )
-        joined = layout.vocabulary.with_indicators(rows.withColumns(self.time_columns(TIME)))
+        """Features of tagged raw rows. Homes and rooms are encoded before they are joined."""
+        carried = in_background(side.spark, lambda: with_carried_weather(rows, side))
+        origin = first_values(rows, ROOM)
+        # Repeating broadcast joins is quicker than waiting for the fill, but repeating shuffle joins is not.
+        layout = self.learn_layout(rows, side, None if side.is_weather_broadcast else carried.result())
+        joined = layout.vocabulary.with_indicators(carried.result().withColumns(self.time_columns(TIME)))
         own = dict.fromkeys(set(self.numeric) & set(joined.columns), 0.0)
         for lookup in (side.homes, side.rooms):
             joined = SideFeatures.of(lookup, layout).attach(joined)

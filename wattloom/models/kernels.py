@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PRODUCTS_SCHEMA = "segment int, i int, j int, total double"
 CHUNK_CELLS = 2_000_000
+MAX_HELD_ENTRIES = 2_000_000
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -104,6 +106,30 @@ def _products(dense: np.ndarray, slots: np.ndarray, weights: np.ndarray) -> Iter
             yield left[pairs // len(right)], right[pairs % len(right)], np.bincount(pair, amounts[0], len(pairs))
 
 
+def _added_up(kernel: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """Hold a kernel's entries back, adding them up as they grow, until its input ends or they outgrow the bound.
+
+    That sends less, and avoids writing to the JVM while input is waiting, when one lost packet could block both sides.
+    """
+
+    @wraps(kernel)
+    def run(batches: Iterable[pa.RecordBatch], **settings) -> Iterator[pa.RecordBatch]:
+        held = []
+        for entries in kernel(batches, **settings):
+            held.append(entries)
+            if sum(batch.num_rows for batch in held) > 2 * MAX_HELD_ENTRIES:
+                keys = entries.schema.names[:-1]
+                sums = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate([("total", "sum")])
+                held = sums.select([*keys, "total_sum"]).rename_columns(entries.schema.names).to_batches()
+                if sums.num_rows > MAX_HELD_ENTRIES:
+                    yield from held
+                    held = []
+        yield from held
+
+    return run
+
+
+@_added_up
 def sum_products(
     batches: Iterable[pa.RecordBatch], n_dense: int, extra_pairs: Sequence[tuple[int, int]] = ()
 ) -> Iterator[pa.RecordBatch]:
@@ -124,6 +150,7 @@ def sum_products(
             yield _entries(segment, [*pieces, (extra_i, extra_j, extra.sum(axis=1))])
 
 
+@_added_up
 def sum_products_and_overlaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Segment 0 sums pairwise products; segment 1 counts the rows in which both factors are non-zero.
 
@@ -155,6 +182,7 @@ def huber_sums(batches: Iterable[pa.RecordBatch], weights: np.ndarray, threshold
     In order: the loss, half its negative gradient, half its curvature (from rows inside the threshold),
     and the curvature of the tightest parabolas over the rows outside it.
     """
+    totals = np.zeros(1 + len(weights) + 2 * len(weights) ** 2)
     for chunk in _chunks(batches):
         design = _stack(chunk.columns[1:], chunk.num_rows)
         residual = chunk[0].to_numpy() - weights @ design
@@ -162,8 +190,8 @@ def huber_sums(batches: Iterable[pa.RecordBatch], weights: np.ndarray, threshold
         inside = pull == residual
         outside = ~inside * threshold / np.maximum(np.abs(residual), threshold)
         curvatures = (((design * share) @ design.T).ravel() for share in (inside, outside))
-        totals = np.concatenate([[pull @ (2 * residual - pull)], design @ pull, *curvatures])
-        yield pa.record_batch([np.arange(len(totals), dtype=np.int32), totals], ["position", "total"])
+        totals += np.concatenate([[pull @ (2 * residual - pull)], design @ pull, *curvatures])
+    yield pa.record_batch([np.arange(len(totals), dtype=np.int32), totals], ["position", "total"])
 
 
 def conjugate_gradients(

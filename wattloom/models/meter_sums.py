@@ -38,6 +38,11 @@ def centred_sum(a: str, b: str) -> str:
     return f"(sum_{a}_{b} - sum_{a} * sum_{b} * (1D / n))"
 
 
+def typical_ids() -> dict[str, Column]:
+    """Aggregates for a middling home and room id. Ids can be huge, so their squares are measured from there."""
+    return {name: F.expr(f"coalesce(rint(avg({name})), 0)") for name in ROOM}
+
+
 def labelled_signals(readings: DataFrame, side: SideTables) -> DataFrame:
     """Readings with a finite label, their parsed time and their signals, ready to be summed per meter."""
     return side.near_room_mates(side.with_weather(labelled(readings))).withColumns(signals())
@@ -64,7 +69,7 @@ class MeterSums:
         def summed() -> tuple[Staged, dict]:
             rows = labelled_signals(readings, side).withColumn("segment", F.lit(0) if segment is None else segment)
             sums = rows.groupBy("segment", *METER).agg(*product_sums([LABEL, *signals()]))
-            return stage_with(sums, **{name: F.expr(f"coalesce(rint(avg({name})), 0)") for name in ROOM})
+            return stage_with(sums, **typical_ids())
 
         recipe, (sums, origin) = together(side.spark, lambda: PhysicsRecipe.fit(readings, side, only), summed)
         return cls(recipe, side, sums.table.where("segment IS NOT NULL"), origin)

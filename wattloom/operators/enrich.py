@@ -57,6 +57,11 @@ class SideTables:
     def weather(self) -> Lookup:
         return self._lookups["weather"].result()
 
+    @property
+    def is_weather_broadcast(self) -> bool:
+        """Whether `with_weather` does without shuffling the rows."""
+        return self.homes.only("location").is_broadcast and self.weather.is_broadcast
+
     def with_location(self, rows: DataFrame) -> DataFrame:
         return self.homes.only("location").attach(rows)
 

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.sql_text import quoted
-from wattloom.sources.staging import Staged, stage, stage_columnar
+from wattloom.session import GROUP_ROWS
+from wattloom.sources.staging import Staged, stage, stage_columnar, stage_with
 
-# A side table that is not broadcast is copied this many times, as long as the copies stay within the budget.
-MAX_SALTS = 16
-SALT_BUDGET_BYTES = 512 * 2**20
+# Hot keys are found by counting one row in this many. That only steers how the join is spread; all rows are joined.
+PROBE_ONE_IN = 128
+ROW_IDS = ("row_id", "id", "line_no")
 
 
 @dataclass(frozen=True)
@@ -36,27 +38,51 @@ class Lookup(Staged):
         threshold = self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
         return self.is_small and not threshold.startswith("-")
 
-    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def attach(self, rows: DataFrame, how: str = "left", ids: Sequence[str] = ROW_IDS) -> DataFrame:
         """Join the side table to `rows` (left, inner, semi or anti). Null keys match nothing.
 
-        A table that cannot be broadcast is joined under a salt. That divides each key's rows among several
-        tasks and scatters the rows with null keys over all of them. As no later step can rely on the salted
-        partitioning, adaptive execution is also always free to split a partition that is still too large.
+        A table that cannot be broadcast is joined under a salt: each hot key is divided into parts of a fair
+        size, for which only its own side rows are copied, and rows with null keys are scattered. The salt is
+        made from the row, so it is the same on a retry and lets filters pass the join. As no later step can
+        rely on the salted partitioning, adaptive execution is always free to split whatever skew remains.
+
+        `ids` are columns that tell the rows of one key apart. Hot keys are not looked for in streams, nor in
+        rows that have none of these columns, which are taken to be reduced to a few per key already.
         """
+        keys = list(self.keys)
         if self.is_broadcast:
-            return rows.join(F.broadcast(self.table), list(self.keys), how)
-        n_salts = max(1, min(MAX_SALTS, SALT_BUDGET_BYTES // max(self.n_bytes, 1)))
-        copies = self.table.selectExpr("*", f"explode(sequence(0, {n_salts - 1})) AS _salt")
-        has_key = " AND ".join(f"{key} IS NOT NULL" for key in self.keys)
-        scatter = f"hash({', '.join(map(quoted, _telling_columns(rows)))})"
-        salted = rows.selectExpr("*", f"IF({has_key}, pmod({scatter}, {n_salts}), {scatter}) AS _salt")
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
-
-
-def _telling_columns(rows: DataFrame) -> list[str]:
-    """Columns that tell rows apart. A salt made from them is the same on a retry, and lets filters pass the join."""
-    ids = [name for name in ("row_id", "id") if name in rows.columns]
-    return ids or [name for name, kind in rows.dtypes if "<" not in kind]
+            return rows.join(F.broadcast(self.table), keys, how)
+        table, n_parts = self.table, "1"
+        ids = [name for name in ids if name in rows.columns]
+        hot = _hot_keys(rows, keys, ids) if ids and not rows.isStreaming else None
+        if hot is not None:
+            rows, table = (part.join(F.broadcast(hot), keys, "left") for part in (rows, table))
+            n_parts = "coalesce(_n_parts, 1)"
+        scatter = f"hash({', '.join(ids or (quoted(name) for name, kind in rows.dtypes if '<' not in kind))})"
+        salted = rows.selectExpr("*", f"IF({_all_present(keys)}, pmod({scatter}, {n_parts}), {scatter}) AS _salt")
+        copies = table.selectExpr("*", f"explode(sequence(0, {n_parts} - 1)) AS _salt").drop("_n_parts")
+        return salted.drop("_n_parts").join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _all_present(keys: list[str]) -> str:
+    return " AND ".join(f"{key} IS NOT NULL" for key in keys)
+
+
+def _hot_keys(rows: DataFrame, keys: list[str], ids: list[str]) -> DataFrame | None:
+    """The keys with more than one shuffle partition's share of the rows, if any, and their number of parts.
+
+    So there are fewer of them than partitions, however large the data. Spark moves the probe's filter below
+    any earlier joins, which are therefore not repeated for all rows.
+    """
+    spark = rows.sparkSession
+    probed = rows.where(f"pmod(xxhash64({', '.join(ids)}), {PROBE_ONE_IN}) = 0 AND {_all_present(keys)}")
+    estimates = probed.groupBy(*keys).agg((F.count("*") * PROBE_ONE_IN).alias("_n"))
+    sizes, seen = stage_with(estimates, total=F.expr("coalesce(sum(_n), 0)"), largest=F.expr("coalesce(max(_n), 0)"))
+    fair_share = max(seen["total"] // int(spark.conf.get("spark.sql.shuffle.partitions")), GROUP_ROWS.of(spark))
+    if seen["largest"] <= fair_share:
+        return None
+    n_parts = f"CAST(ceil(4 * _n / {fair_share}) AS INT) AS _n_parts"
+    return sizes.table.where(f"_n > {fair_share}").selectExpr(*keys, n_parts)
 
 
 def reusable(rows: DataFrame, *attached: Lookup) -> DataFrame:

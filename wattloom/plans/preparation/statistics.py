@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.features.physics import FIXED, NUMERIC, VARYING, PhysicsRecipe, open_physics_inputs, signals
+from wattloom.functions.sql_text import double_literal
 from wattloom.models import kernels
-from wattloom.models.meter_sums import labelled_signals
+from wattloom.models.meter_sums import labelled_signals, typical_ids
 from wattloom.operators.readings import labelled
-from wattloom.schemas import LABEL, METER
+from wattloom.schemas import LABEL, METER, ROOM
 from wattloom.session import together
 from wattloom.sources.staging import spread, stage_with
 
@@ -37,28 +38,31 @@ def feature_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
             labelled_signals(readings, side).groupBy(*METER).agg(*map(F.expr, ("count(*) AS n", *facts, *nonzero))),
             mean=F.expr(f"try_divide(sum(n * {LABEL}_mean), sum(n))"),
             varies=F.expr(f"coalesce(min({LABEL}_low) < max({LABEL}_high), false)"),
+            **typical_ids(),
         )
 
-    recipe, (meters, label) = together(spark, lambda: PhysicsRecipe.fit(readings, side), summarise_meters)
+    recipe, (meters, overall) = together(spark, lambda: PhysicsRecipe.fit(readings, side), summarise_meters)
     meters = recipe.with_fixed_features(meters.table, side)
-    meters = meters.withColumn("label_offset", F.col(f"{LABEL}_mean") - (label["mean"] or 0.0))
+    meters = meters.withColumn("label_offset", F.col(f"{LABEL}_mean") - (overall["mean"] or 0.0))
     shared = ["n", "label_offset", f"{LABEL}_variance"]
     constant_in_meter = ("mean", "0D AS variance", "0D AS covariance", "mean AS low", "mean AS high")
     fixed = meters.unpivot(shared, list(FIXED), "feature", "mean")
     fixed = fixed.selectExpr(*shared, "feature", *constant_in_meter, "IF(mean = 0, 0, n) AS nonzero")
     varying = meters.selectExpr(*shared, f"stack({len(VARYING)}, {', '.join(map(_scaled_facts, VARYING))})")
 
-    totals = fixed.union(varying).groupBy("feature").agg(
+    origin = " ".join(f"WHEN '{name}' THEN {double_literal(overall[name])}" for name in ROOM)
+    cells = fixed.union(varying).withColumn("offset", F.expr(f"mean - CASE feature {origin} ELSE 0D END"))
+    totals = cells.groupBy("feature").agg(
         F.sum("nonzero").alias("n_nonzero"),
         F.min("low").alias("minimum"),
         F.max("high").alias("maximum"),
         F.expr("sum(n * mean) / sum(n) AS mean"),
-        F.expr("sum(n * (variance + mean * mean)) / sum(n) AS mean_square"),
-        F.expr("sum(n * (covariance + mean * label_offset)) / sum(n) AS covariance"),
+        F.expr("sum(n * (variance + offset * offset)) / sum(n) - pow(sum(n * offset) / sum(n), 2) AS variance"),
+        F.expr("sum(n * (covariance + offset * label_offset)) / sum(n) AS covariance"),
         F.expr(f"sum(n * ({LABEL}_variance + label_offset * label_offset)) / sum(n) AS label_variance"),
     )
-    stddev = F.expr("IF(minimum = maximum, 0D, sqrt(greatest(mean_square - mean * mean, 0D)))")
-    correlation = f"IF({label['varies']}, try_divide(covariance, stddev * sqrt(label_variance)), NULL)"
+    stddev = F.expr("IF(minimum = maximum, 0D, sqrt(greatest(variance, 0D)))")
+    correlation = f"IF({overall['varies']}, try_divide(covariance, stddev * sqrt(label_variance)), NULL)"
     described = ("feature", "n_nonzero", "mean", "stddev", "minimum", "maximum", f"{correlation} AS label_correlation")
     return totals.withColumn("stddev", stddev).selectExpr(*described)
 

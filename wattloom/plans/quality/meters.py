@@ -76,7 +76,7 @@ def consumption_spikes(
     values = tally(suspects.attach(readings, "left_semi"), METER, LABEL)
     medians = Lookup.of(median_of_tally(values, METER, "median_wh"), *METER)
     keys = [*METER, "median_wh"]
-    distances = tally(medians.attach(values.table), keys, F.expr("abs(value - median_wh)"), weight="n")
+    distances = tally(medians.attach(values.table, ids=["value"]), keys, F.expr("abs(value - median_wh)"), weight="n")
     usual = Lookup.of(median_of_tally(distances, keys, "mad_wh"), *METER)
     return (
         usual.attach(readings, "inner")

@@ -74,7 +74,7 @@ class VersionedTable:
         return [f"{self.path}/{folder}" for partition in wanted for folder in current.get(partition, ())]
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of runs that stopped."""
+        """Folders of earlier versions and of runs that stopped. Only ask while no job is writing."""
         writes = (f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data"))
         return sorted({f"{write}/{name}" for write in writes for name in self._files.names(write)} - {*self.folders()})
 
