@@ -14,6 +14,7 @@ class Files:
     def __init__(self, spark: SparkSession):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._temporary_folders: list[str] = []
 
     def _resolve(self, path: str):
         location = self._path_class(path)
@@ -72,8 +73,16 @@ class Files:
         system, location = self._resolve(path)
         system.mkdirs(location)
         system.deleteOnExit(location)
+        self._temporary_folders.append(path)
         return path
 
+    def remove_temporary_folders(self) -> None:
+        """Remove, without waiting for the application's end, the folders that this very object made."""
+        while self._temporary_folders:
+            system, location = self._resolve(self._temporary_folders.pop())
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
 
 def draft_of(path: str) -> str:
     """A fresh, hidden sibling of `path` to write to before publishing."""
