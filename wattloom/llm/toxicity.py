@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.abuse_terms import Hits, match_all, plain_words
-from wattloom.llm.arrays import as_struct, distinct_pairs, flattened, lists_by_owner, owners
+from wattloom.llm.arrays import as_struct, begins_run, distinct_pairs, flattened, lists_by_owner, owners
 from wattloom.llm.batches import broadcast_function, column_function, text_chunks
 from wattloom.llm.lexicon import STEM_MARK, Lexicon
 from wattloom.llm.scratch import Scratch
@@ -38,9 +38,9 @@ STEM_LENGTHS = range(4, 9)
 MAX_CANDIDATES = 50_000
 MAX_INNOCENT_WORDS = 100_000
 
-_LEAST_TEXTS = 3
-_LEAST_PRECISION = 0.8
-_TERMS_TO_EXPLAIN = 2
+_LEAST_USES = 4
+_LEAST_PRECISION = 0.75
+_WORDS_TO_EXPLAIN = 3
 _CHUNK_BYTES = 4 * 2**20
 
 
@@ -114,39 +114,39 @@ def fit_toxicity(
     with Scratch(docs.sparkSession) as scratch:
         texts = labelled_texts(docs, labels, label_col, id_col, text_col)
         texts = scratch.store(texts.withColumn("text", F.make_valid_utf8("text")))
-        counts = texts.mapInArrow(_count_terms, "term string, n_toxic long, n_texts long").groupBy("term")
-        counts = counts.agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_texts").alias("n_texts"))
-        counts = scratch.store(counts.where("n_texts > 1"))
+        counts = texts.mapInArrow(_count_terms, "term string, n_toxic long, n_uses long").groupBy("term")
+        counts = counts.agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_uses").alias("n_uses"))
+        counts = scratch.store(counts.where("n_uses > 1"))
         sample = scratch.store(bounded_sample(texts, max_fit_rows, max_fit_bytes))
 
         terms = [*seed_terms, *_learned_terms(counts, sample, list(seed_terms))]
-        known = counts.where(F.col("term").isin(terms)).selectExpr("term", "(n_toxic + 2) / (n_texts + 2)")
+        known = counts.where(F.col("term").isin(terms)).selectExpr("term", "(n_toxic + 2) / (n_uses + 2)")
         model = ToxicityModel(dict.fromkeys(terms, 1.0) | dict(known.collect()), _innocent_words(counts, terms))
 
         rows = sample.select("label", broadcast_function(model._feature_lists, "array<double>")("text")).toArrow()
     features = rows[1].combine_chunks().flatten().to_numpy().reshape(-1, len(PRIOR_WEIGHTS) - 1)
-    return replace(model, weights=tuple(fit_logistic(features, rows["label"].to_numpy(), PRIOR_WEIGHTS).round(4)))
+    return replace(model, weights=fit_logistic(features, rows["label"].to_numpy(), PRIOR_WEIGHTS).round(4).tolist())
 
 
-def _possible_terms(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For whole words and then each length of stem: the terms, and the distinct pairs of a text and a term in it."""
+def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
+    """The distinct pairs of a text and a word in it, and each word as a term: whole, and as a stem of each length."""
     words, spellings = plain_words(texts)
-    owner, codes = distinct_pairs(words.owner, words.codes)
     spellings = pc.if_else(pc.utf8_is_alpha(pc.utf8_slice_codeunits(spellings, 0, 1)), spellings, None)
     lengths = pc.utf8_length(spellings)
     stems = (pc.if_else(pc.greater(lengths, n), pc.utf8_slice_codeunits(spellings, 0, n), None) for n in STEM_LENGTHS)
-    for terms in (spellings, *(pc.binary_join_element_wise(stem, STEM_MARK, "") for stem in stems)):
-        terms = terms.dictionary_encode()
-        numbers = terms.indices.fill_null(-1).to_numpy()[codes]
-        yield terms.dictionary, *distinct_pairs(owner[numbers >= 0], numbers[numbers >= 0])
+    forms = [spellings, *(pc.binary_join_element_wise(stem, STEM_MARK, "") for stem in stems)]
+    return *distinct_pairs(words.owner, words.codes), forms
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each possible term is used, in toxic texts and in all. A text counts once for each distinct word."""
     for chunk in text_chunks(batches, _CHUNK_BYTES):
-        is_toxic = chunk["label"].to_numpy() == 1
-        for terms, owner, numbers in _possible_terms(chunk["text"]):
-            n_toxic, n_texts = (np.bincount(some, minlength=len(terms)) for some in (numbers[is_toxic[owner]], numbers))
-            yield pa.record_batch({"term": terms, "n_toxic": n_toxic, "n_texts": n_texts})
+        texts, words, forms = _distinct_words(chunk["text"])
+        is_toxic = chunk["label"].to_numpy()[texts] == 1
+        n_toxic, n_uses = (np.bincount(some, minlength=len(forms[0])) for some in (words[is_toxic], words))
+        uses = pa.concat_tables(pa.table({"term": form, "n_toxic": n_toxic, "n_uses": n_uses}) for form in forms)
+        totals = uses.drop_null().group_by("term", use_threads=False).aggregate([("n_toxic", "sum"), ("n_uses", "sum")])
+        yield from totals.rename_columns(uses.column_names).to_batches()
 
 
 def _learned_terms(counts: DataFrame, sample: DataFrame, seeds: list[str]) -> list[str]:
@@ -154,53 +154,56 @@ def _learned_terms(counts: DataFrame, sample: DataFrame, seeds: list[str]) -> li
 
     That passes over harmless words which only happen to stand in a toxic text and its near copies.
     """
-    likely = counts.where(f"n_toxic >= greatest({_LEAST_TEXTS}, {_LEAST_PRECISION} * n_texts)")
+    likely = counts.where(f"n_toxic >= greatest({_LEAST_USES}, {_LEAST_PRECISION} * n_uses)")
     # Among equals the narrowest term comes first: a whole word, or else the longest stem.
-    order = F.desc("n_toxic"), "n_texts", F.col("term").endswith(STEM_MARK), F.desc(F.length("term")), "term"
+    order = F.desc("n_toxic"), "n_uses", F.col("term").endswith(STEM_MARK), F.desc(F.length("term")), "term"
     likely = likely.where(~F.col("term").isin(seeds)).orderBy(*order).limit(MAX_CANDIDATES)
-    candidates = pa.array(seeds + likely.toArrow()["term"].to_pylist(), pa.string())
-
-    def candidates_in(texts: pa.Array) -> pa.Array:
-        found = [(o, pc.index_in(t, candidates).fill_null(-1).to_numpy()[n]) for t, o, n in _possible_terms(texts)]
-        owner, numbers = map(np.concatenate, zip(*found))
-        owner, numbers = distinct_pairs(owner[numbers >= 0], numbers[numbers >= 0])
-        return lists_by_owner(owner, len(texts), numbers.astype(np.int32))
-
-    rows = sample.select("label", broadcast_function(candidates_in, "array<int>")("text")).toArrow()
-    offsets, numbers = flattened(rows[1].combine_chunks())
-    owner, numbers = owners(offsets), numbers.to_numpy()
-    is_toxic = rows["label"].to_numpy()[owner] == 1
-    n_clean = np.bincount(numbers[~is_toxic], minlength=len(candidates) + 1)
-    owner, numbers = owner[is_toxic], numbers[is_toxic]
-    lacking = np.full(rows.num_rows, _TERMS_TO_EXPLAIN)
-    chosen, taken = [], numbers < len(seeds)
+    candidates = seeds + likely.toArrow()["term"].to_pylist()
+
+    matches = broadcast_function(partial(_matches, pa.array(candidates, pa.string())), "array<long>")
+    rows = sample.select("label", matches("text")).toArrow()
+    offsets, packed = flattened(rows[1].combine_chunks())
+    labels, packed = rows["label"].to_numpy(), packed.to_numpy()
+    chosen = _cover(owners(offsets), packed >> 32, packed & 0xFFFFFFFF, labels, len(seeds))
+    return [candidates[term] for term in chosen]
+
+
+def _matches(candidates: pa.Array, texts: pa.Array) -> pa.Array:
+    """Per text, sorted, a candidate in the upper 32 bits and a word that it matches in the lower."""
+    owner, words, forms = _distinct_words(texts)
+    terms = np.stack([pc.index_in(form, candidates).fill_null(-1).to_numpy()[words] for form in forms])
+    form, at = np.nonzero(terms >= 0)
+    packed = terms[form, at].astype(np.int64) << 32 | words[at]
+    order = np.lexsort((packed, owner[at]))
+    return lists_by_owner(owner[at][order], len(texts), packed[order])
+
+
+def _cover(texts: np.ndarray, terms: np.ndarray, words: np.ndarray, labels: np.ndarray, n_seeds: int) -> Iterator[int]:
+    """After the seeds, again and again the term that matches most new words of toxic texts not yet explained.
+
+    A text's words count as far as they are still needed, and each use in a clean text counts against the term.
+    """
+    places = texts << 32 | words
+    against = np.bincount(terms[labels[texts] == 0], minlength=terms.max(initial=0) + 1)
+    lacking, taken = _WORDS_TO_EXPLAIN * labels.astype(int), terms < n_seeds
     while True:
-        lacking -= np.bincount(owner[taken], minlength=len(lacking))
-        still_open = ~taken & (lacking[owner] > 0)
-        owner, numbers = owner[still_open], numbers[still_open]
-        gains = np.bincount(numbers, minlength=len(n_clean)) - 2 * n_clean
-        if gains.max() < _LEAST_TEXTS:
-            return chosen
-        chosen.append(candidates[gains.argmax()].as_py())
-        # A word that the chosen term already matches must not count again under a longer or shorter term.
-        taken = _overlapping(candidates, chosen[-1])[numbers]
-        owner, numbers = (values[~taken | (numbers == gains.argmax())] for values in (owner, numbers))
-        taken = numbers == gains.argmax()
-
-
-def _overlapping(candidates: pa.Array, term: str) -> np.ndarray:
-    """The term, its own stems and, if it is a stem, the terms that begin with it."""
-    related = pc.is_in(candidates, pa.array([term, *(term[:n] + STEM_MARK for n in range(len(term)))]))
-    if term.endswith(STEM_MARK):
-        longer = pc.and_(pc.starts_with(candidates, term[:-1]), pc.not_equal(candidates, term[:-1]))
-        related = pc.or_(related, longer)
-    return related.to_numpy(zero_copy_only=False)
+        lacking -= np.bincount(np.unique(places[taken]) >> 32, minlength=len(labels))
+        still_open = (lacking[texts] > 0) & ~np.isin(places, places[taken])
+        texts, terms, places = texts[still_open], terms[still_open], places[still_open]
+        firsts = np.flatnonzero(begins_run(texts << 32 | terms))
+        needed = np.minimum(np.diff(firsts, append=len(texts)), lacking[texts[firsts]])
+        n_texts, n_words = (np.bincount(terms[firsts], weights, len(against)) for weights in (None, needed))
+        gains = np.where(n_texts > 1, n_words - against, 0)
+        if gains.max() < _LEAST_USES:
+            return
+        yield gains.argmax()
+        taken = terms == gains.argmax()
 
 
 def _innocent_words(counts: DataFrame, terms: list[str]) -> list[str]:
     """Words that are no terms themselves but match one, and occur in several texts, most of them clean."""
     lexicon = Lexicon(terms)
     matches = column_function(lambda words: pa.array(match_all(lexicon, words)[0] >= 0), "boolean")
-    words = counts.where("2 * n_toxic < n_texts").where(~F.col("term").endswith(STEM_MARK) & ~F.col("term").isin(terms))
-    found = words.where(matches("term")).orderBy(F.desc("n_texts"), "term").limit(MAX_INNOCENT_WORDS)
+    words = counts.where("2 * n_toxic < n_uses").where(~F.col("term").endswith(STEM_MARK) & ~F.col("term").isin(terms))
+    found = words.where(matches("term")).orderBy(F.desc("n_uses"), "term").limit(MAX_INNOCENT_WORDS)
     return found.toArrow()["term"].to_pylist()
