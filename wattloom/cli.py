@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 
 from wattloom.catalog import jobs
 from wattloom.models.regressor import FeatureMismatch
-from wattloom.session import build_session
+from wattloom.session import STRICT, TIME_FORMAT, build_session
 from wattloom.sources.inputs import InputError
 
 
@@ -30,6 +30,8 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) ->
             default=argparse.SUPPRESS,
             help=None if required else f"default: {parameter.default}",
         )
+    parser.add_argument("--time-format", metavar="PATTERN", help="how times are written, such as yyyy-MM-dd'T'HH:mm:ss")
+    parser.add_argument("--strict", action="store_const", const="true", help="fail on an unreadable time or count")
     parser.add_argument("--save-result", metavar="PATH", help="write the returned table to this new Parquet folder")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print; default: 20")
 
@@ -47,7 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     name, result_path, n_shown = options.pop("job"), options.pop("save_result"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("wattloom").setLevel(logging.INFO)
-    spark = build_session(f"wattloom {name}")
+    reading = {TIME_FORMAT: options.pop("time_format"), STRICT: options.pop("strict")}
+    spark = build_session(f"wattloom {name}", settings={key: value for key, value in reading.items() if value})
     try:
         result = jobs()[name](spark, **options)
     except (InputError, FeatureMismatch, FileExistsError, FileNotFoundError) as problem:

@@ -26,10 +26,18 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def parse_time(text: Column | str, strict: bool = False) -> Column:
-    """Read a real time written exactly as yyyy-MM-dd HH:mm:ss. Other text is null, or an error if `strict`."""
+def parse_time(text: Column | str, strict: bool = False, time_format: str | None = None) -> Column:
+    """Read a real time written exactly as yyyy-MM-dd HH:mm:ss, or by a `time_format` of Spark that has no zone.
+
+    Other text is null, or an error if `strict`. Fractions of a second are dropped.
+    """
     text = _column(text)
-    parsed = F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
+    if time_format:
+        # Read as if in UTC, a time is not moved by the clock changes of the session's zone.
+        instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
+        parsed = from_epoch_seconds(F.unix_seconds(instant))
+    else:
+        parsed = F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
     if not strict:
         return parsed
     return F.coalesce(parsed, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("not a valid time: "), text))))

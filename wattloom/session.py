@@ -20,8 +20,18 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams keep every key, so their state belongs on disk, and a batch should upload only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# How the inputs' times are written, whether a bad time or count is an error, and where results go by default.
+TIME_FORMAT = "spark.wattloom.timeFormat"
+STRICT = "spark.wattloom.strict"
+RESULTS_DIR = "spark.wattloom.resultsDir"
+
 
 @dataclass(frozen=True)
 class Limit:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType
@@ -64,31 +66,31 @@ def _strictly_typed(text: Column, kind: DataType, name: str) -> Column:
 def read_declared_csv(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     """One input from CSV files with a header, under its declared types. A malformed line or number is an error.
 
-    Column names match in any case. A `row_id` or `id` that the files lack is the row's position in them.
+    Column names match in any case, and undeclared columns get the types that their values suggest. A `row_id` or
+    `id` that the files lack is the row's position in them.
+    """
+    rows = read_inferred_csv(spark, path, {field.name: field.dataType for field in SCHEMAS[dataset]}, f"{dataset}.")
+    key = SCHEMAS[dataset].names[0]
+    if key in ("row_id", "id") and key not in map(str.lower, rows.columns):
+        return _with_position(rows, key, per_file=False).drop("_file")
+    return rows
+
+
+def read_inferred_csv(
+    spark: SparkSession, path: str, declared: Mapping[str, DataType] | None = None, label: str = ""
+) -> DataFrame:
+    """Any CSV files with a header. Missing-value tokens are null; a column's type follows from all its values.
+
+    Only the types in `declared` are given instead, by lower-case name. `label` goes before names in errors.
     """
     records = spark.read.options(header=True, enforceSchema=False, **_RFC_4180).csv(path)
-    stored = {name.lower(): name for name in records.columns}
-    schema = SCHEMAS[dataset]
-    columns = [
-        _strictly_typed(F.col(quoted(stored[field.name])), field.dataType, f"{dataset}.{field.name}").alias(field.name)
-        for field in schema
-        if field.name in stored
-    ]
-    key = schema.names[0]
-    if key in ("row_id", "id") and key not in stored:
-        return _with_position(records.select(*columns), key, per_file=False).drop("_file")
-    return records.select(*columns)
-
-
-def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Any CSV files with a header. Missing-value tokens are null; a column's type follows from all its values."""
-    records = spark.read.options(header=True, enforceSchema=False, **_RFC_4180).csv(path)
-    values = {name: null_if_missing(F.col(quoted(name))) for name in records.columns}
-    counts = ((F.count(text), F.count(parse_decimal(text)), F.count(parse_integer(text))) for text in values.values())
-    kinds = records.agg(*(inferred_type(*triple) for triple in counts)).first()
-    return records.select(
-        *(typed(text, DataType.fromDDL(kind)).alias(name) for (name, text), kind in zip(values.items(), kinds))
-    )
+    kinds = {name: (declared or {}).get(name.lower()) for name in records.columns}
+    if unknown := [name for name, kind in kinds.items() if kind is None]:
+        values = (null_if_missing(F.col(quoted(name))) for name in unknown)
+        counts = ((F.count(text), F.count(parse_decimal(text)), F.count(parse_integer(text))) for text in values)
+        inferred = records.agg(*(inferred_type(*triple) for triple in counts)).first()
+        kinds |= zip(unknown, map(DataType.fromDDL, inferred))
+    return records.select(*(_strictly_typed(F.col(quoted(n)), kind, label + n).alias(n) for n, kind in kinds.items()))
 
 
 def name_by_position(rows: DataFrame) -> DataFrame:

@@ -2,27 +2,40 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, NumericType, StringType, TimestampNTZType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wattloom.schemas import PREDICTED, SCHEMAS
-from wattloom.session import together
+from wattloom.functions.household import open_ended_count
+from wattloom.functions.sql_text import quoted
+from wattloom.functions.times import parse_time
+from wattloom.schemas import PREDICTED, SCHEMAS, TIME
+from wattloom.session import STRICT, TIME_FORMAT, together
 from wattloom.sources.csv_files import read_declared_csv, read_lines
 from wattloom.sources.files import Files
 
 DELIVERIES_FOLDER = "deliveries"
 
+_TIMESTAMPS = (T.TimestampNTZType, T.TimestampType)
 # Stored types that are accepted for, and cast to, each declared type.
-_ACCEPTED = {LongType: IntegralType, DoubleType: NumericType, StringType: (StringType, TimestampNTZType)}
+_ACCEPTED = {T.LongType: T.IntegralType, T.DoubleType: T.NumericType, T.StringType: (T.StringType, *_TIMESTAMPS)}
+_TIME_COLUMNS = {"readings": TIME, "scoring_rows": TIME, "weather": "date_hour"}
+# The inputs whose undeclared columns can be features, and what is put before their names to keep them apart.
+_EXTRA_PREFIXES = {"readings": "reading_", "scoring_rows": "reading_", "homes": "home_", "rooms": "room_"}
+# Row numbers, the label and its placeholder are no features, in whichever table they stand.
+_NEVER_EXTRA = {*SCHEMAS["readings"].names, *SCHEMAS["scoring_rows"].names}
+
+log = logging.getLogger(__name__)
 
 
 class InputError(ValueError):
     """Inputs are absent or have the wrong columns. The message names every such problem."""
 
 
-def _fits(stored: DataType, declared: DataType) -> bool:
+def _fits(stored: T.DataType, declared: T.DataType) -> bool:
     return isinstance(stored, _ACCEPTED[type(declared)])
 
 
@@ -38,45 +51,76 @@ def missing_inputs(spark: SparkSession, folder: str, *names: str) -> list[str]:
     return [name for name in names if locate(spark, folder, name) is None]
 
 
-def conform(table: DataFrame, name: str) -> DataFrame:
+def conform(table: DataFrame, name: str, extra: bool = False) -> DataFrame:
     """The declared columns of input `name`, in their declared order, spelling and types.
 
-    Only the scoring rows' empty `predicted` may be absent.
+    Only the scoring rows' empty `predicted` may be absent. With `extra`, undeclared numbers, flags and texts of
+    readings, scoring rows, homes and rooms follow, named `reading_…`, `home_…` or `room_…`.
     """
     declared = SCHEMAS[name]
     if table.schema == declared:
-        return table
+        return _as_the_session_reads(table, name)
     if name == "scoring_rows" and PREDICTED not in map(str.lower, table.columns):
         table = table.selectExpr("*", f"CAST(NULL AS DOUBLE) AS {PREDICTED}")
     stored = {field.name.lower(): field.dataType for field in table.schema}
-    problems = []
+    problems, columns = [], []
     for field in declared:
-        if field.name not in stored:
+        kind, wanted = stored.pop(field.name, None), field.dataType.simpleString()
+        if kind is None:
             problems.append(f"{name} lacks column {field.name}")
-        elif not _fits(stored[field.name], field.dataType):
-            found, wanted = stored[field.name].simpleString(), field.dataType.simpleString()
-            problems.append(f"{name}.{field.name} is {found}, not {wanted}")
+        elif not _fits(kind, field.dataType):
+            problems.append(f"{name}.{field.name} is {kind.simpleString()}, not {wanted}")
+        value = f"CAST({field.name} AS {wanted})"
+        if isinstance(kind, _TIMESTAMPS):
+            value = f"substring_index({value}, '.', 1)"
+        columns.append(f"{value} AS {field.name}")
     if problems:
         raise InputError("; ".join(problems))
-    return table.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in declared))
+
+    for column, kind in stored.items():
+        is_feature = isinstance(kind, (T.NumericType, T.BooleanType, T.StringType)) and column not in _NEVER_EXTRA
+        if extra and is_feature and name in _EXTRA_PREFIXES:
+            value = f"int({quoted(column)})" if isinstance(kind, T.BooleanType) else quoted(column)
+            columns.append(f"{value} AS {quoted(_EXTRA_PREFIXES[name] + column)}")
+        else:
+            log.warning("this job does not use the undeclared column %s.%s", name, column)
+    return _as_the_session_reads(table.selectExpr(*columns), name)
+
+
+def _as_the_session_reads(table: DataFrame, name: str) -> DataFrame:
+    """Rewrite times in the session's `TIME_FORMAT` to the standard form; if it is `STRICT`, fail on bad values."""
+    settings, time = table.sparkSession.conf, _TIME_COLUMNS.get(name)
+    if time and (time_format := settings.get(TIME_FORMAT, None)):
+        table = table.withColumn(time, F.coalesce(parse_time(time, time_format=time_format).cast("string"), time))
+    if settings.get(STRICT, "false").lower() == "true":
+        if time:
+            table = table.withColumn(time, _checked(time, parse_time(time, strict=True)))
+        if name == "other_appliances":
+            table = table.withColumn("number", _checked("number", open_ended_count(F.col("number"), strict=True)))
+    return table
+
+
+def _checked(text: str, parsed: Column) -> Column:
+    return F.when(parsed.isNotNull(), F.col(text))
 
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_input(spark: SparkSession, folder: str, name: str, extra: bool = False) -> DataFrame:
     """One checked input table."""
     path = locate(spark, folder, name)
     if path is None:
         raise InputError(f"input {name} is missing from {folder}")
     if path.endswith(".parquet"):
-        return conform(spark.read.parquet(path), name)
-    return conform(read_lines(spark, path) if name == "csv_lines" else read_declared_csv(spark, path, name), name)
+        return conform(spark.read.parquet(path), name, extra)
+    table = read_lines(spark, path) if name == "csv_lines" else read_declared_csv(spark, path, name)
+    return conform(table, name, extra)
 
 
-def read_inputs(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
+def read_inputs(spark: SparkSession, folder: str, *names: str, extra: bool = False) -> dict[str, DataFrame]:
     """Several checked input tables by name. All are checked before the first problem is raised."""
 
     def attempt(name: str) -> DataFrame | InputError:
         try:
-            return read_input(spark, folder, name)
+            return read_input(spark, folder, name, extra)
         except InputError as problem:
             return problem
 
@@ -87,13 +131,25 @@ def read_inputs(spark: SparkSession, folder: str, *names: str) -> dict[str, Data
     return dict(zip(names, found))
 
 
-def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive at `<name>.parquet`, as a stream under the declared schema."""
-    folder = str(folder).rstrip("/")
-    if not Files(spark).exists(f"{folder}/{name}.parquet"):
+def _arrived(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet files at `<name>.parquet` as they are stored; under the declared schema while there are none."""
+    files, path = Files(spark), f"{str(folder).rstrip('/')}/{name}.parquet"
+    if not files.exists(path):
         raise InputError(f"input {name}.parquet is missing from {folder}")
-    reader = spark.readStream.schema(SCHEMAS[name])
+    return (spark.read if files.names(path) else spark.read.schema(SCHEMAS[name])).parquet(path)
+
+
+def arrived_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The rows of a streamed input that are there now, possibly none."""
+    return conform(_arrived(spark, folder, name), name)
+
+
+def stream_input(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None, extra: bool = False
+) -> DataFrame:
+    """The Parquet files that arrive at `<name>.parquet`, as a stream under the declared schema."""
+    reader = spark.readStream.schema(_arrived(spark, folder, name).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a glob, the path may name one file as well as a folder of files.
-    return reader.parquet(f"{folder}/{{{name}}}.parquet")
+    return conform(reader.parquet(f"{str(folder).rstrip('/')}/{{{name}}}.parquet"), name, extra)

@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.session import RESULTS_DIR
 from wattloom.sources.files import Files, draft_of
 from wattloom.sources.staging import shared_folder
 
@@ -22,15 +23,17 @@ class Output:
 
     Each result is written as a hidden draft and renamed when it is complete, so a name that exists is
     a finished result. Nothing is ever overwritten. Without a `folder`, a fresh one named after `job`
-    is taken in the shared folder.
+    is taken under `spark.wattloom.resultsDir`. Where that is not set either, the results count as scratch.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, job: str = "output"):
         self.spark = spark
         self.files = Files(spark)
-        self.folder = str(folder or f"{shared_folder(spark)}/wattloom-results/{job}-{uuid.uuid4().hex}").rstrip("/")
         if folder is None:
-            log.info("%s writes to %s", job, self.folder)
+            parent = spark.conf.get(RESULTS_DIR, None) or f"{shared_folder(spark)}/wattloom-results"
+            folder = f"{parent}/{job}-{uuid.uuid4().hex}"
+            log.info("%s writes to %s", job, folder)
+        self.folder = str(folder).rstrip("/")
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -75,6 +78,12 @@ class Output:
             log.warning("%d %s; see %s", n_rows, what, self.path(name))
         return n_rows
 
+    def pinned(self, name: str, value):
+        """The value that the first run in this folder gave under `name`."""
+        if not self.has(f"{name}.json"):
+            self.files.write_json(self.path(f"{name}.json"), value)
+        return self.files.read_json(self.path(f"{name}.json"))
+
     def report(self, name: str, **facts) -> None:
         """Log facts about this run and keep them under `reports/`, next to those of earlier runs."""
         log.info("%s: %s", name, facts)
