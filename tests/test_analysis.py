@@ -9,9 +9,10 @@ import pytest
 from tests.support.brute_force import dense, ridge, rmse
 from tests.support.compare import assert_same
 from tests.support.folders import write_tables
-from wattloom.models import loads
+from tests.support.limits import settings
 from wattloom.plans.analysis import appliances, homes, responses, weights
 from wattloom.schemas import LABEL, METER, ROOM, TIME
+from wattloom.session import DIRECT_WIDTH
 
 
 def reported_accuracy(folder) -> dict:
@@ -79,10 +80,10 @@ def test_appliance_loads_meet_the_conditions_for_a_minimum(spark, inputs):
     assert (descent < 1e-4).all() and (descent[w > 0].abs() < 1e-4).all()
 
 
-def test_very_many_kinds_of_appliance_get_the_same_loads(spark, inputs, monkeypatch):
+def test_more_kinds_of_appliance_than_one_block_holds_get_the_same_loads(spark, inputs):
     exact = appliances.appliance_load_estimates(spark, inputs.path).toArrow()
-    monkeypatch.setattr(loads, "MAX_DENSE_KINDS", 0)
-    assert_same(appliances.appliance_load_estimates(spark, inputs.path), exact, atol=1e-3)
+    with settings(spark, {DIRECT_WIDTH.key: str(exact.num_rows - 1)}):
+        assert_same(appliances.appliance_load_estimates(spark, inputs.path), exact, atol=1e-5)
 
 
 def test_disaggregation_hands_out_exactly_what_each_room_used(spark, inputs):

@@ -9,10 +9,16 @@ import pytest
 from tests.support.brute_force import dense, rmse
 from tests.support.compare import assert_same
 from tests.support.folders import InputFolder, write_tables
-from wattloom.features.physics import SIDE_INPUTS
+from tests.support.limits import settings
+from tests.support.plans import jobs_run
+from wattloom.features.physics import SIDE_INPUTS, open_physics_inputs
+from wattloom.models.equations import RidgeCase
+from wattloom.models.meter_sums import MeterSums
 from wattloom.models.regressor import Regressor
 from wattloom.plans.evaluation import holdout, replays
+from wattloom.plans.evaluation.days import day_fold
 from wattloom.schemas import LABEL, TIME
+from wattloom.session import DIRECT_WIDTH
 
 PERIOD = ("starttime", "endtime")
 
@@ -23,6 +29,20 @@ def realistic(data_root) -> InputFolder:
     return InputFolder(data_root / "sf0.01")
 
 
+@pytest.fixture(params=["direct", "wide"])
+def any_width(request, spark, inputs):
+    """Runs a test as it is, and with one indicator too many for the direct solver."""
+    width = inputs.table("category_levels").num_rows - (request.param == "wide")
+    with settings(spark, {DIRECT_WIDTH.key: str(width)}):
+        yield
+
+
+def test_more_cases_take_no_more_jobs(spark, inputs, any_width):
+    equations = MeterSums.of(*open_physics_inputs(spark, inputs.path), day_fold()).equations()
+    cases = [RidgeCase(penalty, {fold}) for penalty in (1.0, 10.0, 100.0) for fold in equations.sizes]
+    assert jobs_run(spark, lambda: equations.ridges(cases)) <= jobs_run(spark, lambda: equations.ridges(cases[:1])) + 2
+
+
 def test_compare_recipes(spark, inputs):
     physics = dense(inputs, "physics")
     recipes = {
@@ -42,7 +62,7 @@ def test_compare_recipes(spark, inputs):
     assert_same(holdout.compare_recipes(spark, inputs.path), expected, rtol=1e-7)
 
 
-def test_feature_group_ablation(spark, inputs):
+def test_feature_group_ablation(spark, inputs, any_width):
     groups = {
         "none": [],
         "ids": ["homeid", "roomid"],
@@ -69,7 +89,7 @@ def test_error_by_segment(spark, inputs):
     assert_same(holdout.error_by_segment(spark, inputs.path), expected, atol=1e-6)
 
 
-def test_tuning_saves_a_model_with_the_best_penalty(spark, inputs, tmp_path):
+def test_tuning_saves_a_model_with_the_best_penalty(spark, inputs, tmp_path, any_width):
     rows, penalties = dense(inputs, "physics").dated(), [0.1, 10.0, 1e3, 1e5, 1e7]
     pairs = [(rows.where(rows.folds() != fold), rows.where(rows.folds() == fold)) for fold in range(5)]
     errors = [np.concatenate([a.ridge(penalty).predict(b.x) - b.y for a, b in pairs]) for penalty in penalties]
@@ -82,7 +102,7 @@ def test_tuning_saves_a_model_with_the_best_penalty(spark, inputs, tmp_path):
     np.testing.assert_allclose(saved.weights.numeric, rows.ridge(best).weights[:44], atol=1e-5)
 
 
-def test_monthly_backtest(spark, inputs):
+def test_monthly_backtest(spark, inputs, any_width):
     rows = dense(inputs, "physics").dated()
     months, expected = rows.rows[TIME].dt.to_period("M"), []
     for month in months.unique():

@@ -1,121 +1,63 @@
-"""k-means with careful seeding.
-
-A single k-means run often ends in a poor local minimum, and many runs over a large table are costly.
-So the many runs are made on a small weighted sample in which outliers are well represented (a
-lightweight coreset: Bachem, Lucic and Krause, 2018). The best one only seeds Lloyd's iterations,
-which Spark runs over all points.
-"""
+"""k-means over all points with MLlib, restarted because a single run often ends in a poor local minimum."""
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.sql_text import double_array, double_literal
-from wattloom.sources.staging import stage_with
+from wattloom.functions.sql_text import double_array
+from wattloom.models.weights import Accuracy
+from wattloom.session import together
+from wattloom.sources.staging import stage, stage_with
 
-SEED_POINTS = 500
-SEED_RUNS = 30
-MAX_STEPS = 100
-# Iterations end when no more than this share of the points would change cluster.
+RESTARTS = 12
+FIRST_STEPS = 10
+# The share of the points that may still have a nearer centre than their own.
 SETTLED = 0.001
 
 
-def squared_distance(column: str, centre: np.ndarray) -> str:
-    """SQL for the squared Euclidean distance from an array column to a fixed point."""
-    squares = f"zip_with({column}, {double_array(centre)}, (a, b) -> (a - b) * (a - b))"
-    return f"aggregate({squares}, 0D, (total, square) -> total + square)"
-
-
-def _nearest(column: str, centres: np.ndarray) -> str:
-    choices = (f"struct({squared_distance(column, centre)} AS d, {at} AS at)" for at, centre in enumerate(centres))
-    return f"array_min(array({', '.join(choices)})).at"
-
-
 def k_means(points: DataFrame, key: str, column: str, size: int, k: int) -> tuple[DataFrame, np.ndarray]:
     """Cluster the arrays of `size` numbers in `column` into `k` groups, fewer only with fewer distinct points.
 
     Returns the points with their `cluster` and their `distance` to its centre, and the centres, each the
-    mean of its points. Clusters are numbered in order of their lowest `key`.
+    mean of its points. Clusters are numbered in order of their lowest `key`. The best of the restarts is given
+    more and more steps until its clusters are settled.
     """
-    mean_point = F.expr(f"array({', '.join(f'avg({column}[{at}])' for at in range(size))})")
-    variance = F.expr(" + ".join(f"var_pop({column}[{at}])" for at in range(size)))
-    staged, seen = stage_with(points, mean=mean_point, variance=variance)
-    points = staged.table
+    staged = stage(points)
     if not staged.n_rows:
-        return points.selectExpr("*", "0 AS cluster", "0D AS distance"), np.zeros((0, size))
-
-    centres = _seeds(points, key, column, np.array(seen["mean"]), seen["variance"], staged.n_rows, k)
-    means = _summarise(points, key, column, centres, centres, mean_point)
-    for _ in range(MAX_STEPS):
-        following = _with_farthest(points, column, np.array([row["centre"] for row in means]), k)
-        regrouped = _summarise(points, key, column, following, centres[[row["at"] for row in means]], mean_point)
-        if sum(row["n_moved"] for row in regrouped) <= SETTLED * staged.n_rows and len(regrouped) <= len(means):
-            break
-        centres, means = following, regrouped
-
-    means.sort(key=lambda row: row["lowest"])
-    numbers = " ".join(f"WHEN {row['at']} THEN {number}" for number, row in enumerate(means))
-    gaps = " ".join(f"WHEN {number} THEN {squared_distance(column, row['centre'])}" for number, row in enumerate(means))
-    clustered = points.selectExpr("*", f"{_nearest(column, centres)} AS _at")
-    clustered = clustered.selectExpr("*", f"CASE _at {numbers} END AS cluster").drop("_at")
-    measured = clustered.selectExpr("*", f"sqrt(CASE cluster {gaps} END) AS distance")
-    return measured, np.array([row["centre"] for row in means])
-
-
-def _summarise(points: DataFrame, key: str, column: str, centres: np.ndarray, earlier: np.ndarray, mean_point) -> list:
-    """For each centre that attracts points: their mean, their lowest key, and how many were elsewhere `earlier`."""
-    assigned = points.selectExpr("*", f"{_nearest(column, centres)} AS _at", f"{_nearest(column, earlier)} AS _was")
-    facts = (mean_point.alias("centre"), F.min(key).alias("lowest"), F.expr("count_if(_at <> _was) AS n_moved"))
-    return sorted(assigned.groupBy(F.col("_at").alias("at")).agg(*facts).collect())
-
-
-def _with_farthest(points: DataFrame, column: str, centres: np.ndarray, k: int) -> np.ndarray:
-    """Make up for missing centres with the points that are served worst, while there are such points."""
-    while len(centres) < k:
-        gap = f"array_min(array({', '.join(squared_distance(column, centre) for centre in centres)})) AS gap"
-        farthest = points.selectExpr(column, gap).orderBy(F.desc("gap")).first()
-        if farthest["gap"] <= 1e-28:
-            break
-        centres = np.vstack([centres, farthest[column]])
-    return centres
-
-
-def _seeds(
-    points: DataFrame, key: str, column: str, mean: np.ndarray, variance: float, n_points: int, k: int
-) -> np.ndarray:
-    importance = f"0.5D + 0.5D * {squared_distance(column, mean)} / {double_literal(variance or 1.0)}"
-    chance = f"least(1D, ({importance}) * {double_literal(SEED_POINTS / n_points)}) AS chance"
-    drawn = points.selectExpr(key, column, chance).where(f"pmod(xxhash64({key}), {2**53}) < chance * {2**53}")
-    rows = sorted(drawn.collect())
-    sample, weights = np.array([row[column] for row in rows]), np.array([1 / row["chance"] for row in rows])
-    random = np.random.default_rng(0)
-    runs = (_lloyd(sample, weights, _spread_out(sample, weights, k, random)) for _ in range(SEED_RUNS))
-    return min(runs, key=lambda run: run[0])[1]
-
-
-def _gaps(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.stack([np.square(sample - centre).sum(axis=1) for centre in centres], axis=1)
-
-
-def _spread_out(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++: draw each further centre in proportion to its squared distance from the earlier ones."""
-    chosen, appeal = [], weights
-    while len(chosen) < k and appeal.any():
-        chosen.append(random.choice(len(sample), p=appeal / appeal.sum()))
-        appeal = weights * _gaps(sample, sample[chosen]).min(axis=1)
-    return sample[chosen]
-
-
-def _lloyd(sample: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    cost = np.inf
-    for _ in range(MAX_STEPS):
-        gaps = _gaps(sample, centres)
-        cost, earlier = weights @ gaps.min(axis=1), cost
-        if cost >= earlier:
-            break
-        nearest = gaps.argmin(axis=1)
-        members = (nearest == np.unique(nearest)[:, None]) * weights
-        centres = members @ sample / members.sum(axis=1, keepdims=True)
-    return cost, centres
+        return staged.table.selectExpr("*", "0 AS cluster", "0D AS distance"), np.zeros((0, size))
+    vectors = staged.table.withColumn("_vector", array_to_vector(F.col(column)))
+
+    def fit(seed: int, steps: int = FIRST_STEPS) -> KMeansModel:
+        return KMeans(k=k, seed=seed, maxIter=steps, tol=1e-12, featuresCol="_vector", predictionCol="_at").fit(vectors)
+
+    models = together(points.sparkSession, *(partial(fit, seed) for seed in range(RESTARTS)))
+    model = min(models, key=lambda each: each.summary.trainingCost)
+    while True:
+        clustered, centres, n_misplaced = _measured(model.transform(vectors).drop("_vector"), key, column, size)
+        accuracy = Accuracy("k-means", model.summary.numIter, n_misplaced / staged.n_rows, SETTLED)
+        if accuracy.converged or accuracy.steps < model.getMaxIter():
+            accuracy.required()
+            return clustered, centres
+        model = fit(model.getSeed(), 4 * accuracy.steps)
+
+
+def _measured(assigned: DataFrame, key: str, column: str, size: int) -> tuple[DataFrame, np.ndarray, int]:
+    """The points under their final numbers, the clusters' means, and how many points are nearer to another mean."""
+    mean = F.expr(f"array({', '.join(f'avg({column}[{at}])' for at in range(size))})")
+    groups = assigned.groupBy("_at").agg(F.min(key).alias("lowest"), mean.alias("centre"))
+    _, labels, centres = zip(*sorted(groups.select("lowest", "_at", "centre").collect()))
+    squared = f"aggregate(zip_with({column}, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, each) -> total + each)"
+    numbered = assigned.withColumns(
+        {
+            "cluster": (F.array_position(F.lit(list(labels)), F.col("_at")) - 1).cast("int"),
+            "_gaps": F.expr(f"transform({double_array(centres)}, centre -> sqrt({squared}))"),
+        }
+    ).withColumn("distance", F.expr("_gaps[cluster]"))
+    measured, seen = stage_with(numbered, n_misplaced=F.expr("count_if(distance > array_min(_gaps) + 1e-7)"))
+    return measured.table.drop("_at", "_gaps"), np.array(centres), seen["n_misplaced"]

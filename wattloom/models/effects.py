@@ -8,21 +8,20 @@ one is solved inside one task, and the large ones by conjugate gradients with Sp
 from __future__ import annotations
 
 import math
-from functools import reduce
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.models import kernels, vectors
+from wattloom.models import kernels
+from wattloom.models.vectors import conjugate_gradients
 from wattloom.models.weights import Accuracy
 from wattloom.operators.lookup import Lookup
-from wattloom.operators.ranks import running_counts, split_large_groups
+from wattloom.operators.ranks import split_large_groups
 from wattloom.schemas import LABEL
 from wattloom.sources.staging import stage, stage_with
 
 TOLERANCE = 1e-4
-MAX_STEPS = 500
+_DAY = ("location", "day")
 
 
 def _over_home(amount: str) -> str:
@@ -34,7 +33,7 @@ def fit_effects(readings: DataFrame, penalty: float) -> tuple[DataFrame, Accurac
     """Fit readings that have `location`, `homeid` and `day`.
 
     Returns one row per home and day with `n`, `home_effect` and `day_effect`, and a proven bound on
-    how far the objective is above its minimum.
+    how far the objective is above its minimum. Missing the tolerance is an error.
     """
     summaries = ("count(*) AS n", f"avg({LABEL}) AS mean", f"var_pop({LABEL}) AS variance")
     cells, seen = stage_with(
@@ -48,54 +47,46 @@ def fit_effects(readings: DataFrame, penalty: float) -> tuple[DataFrame, Accurac
     small, large = split_large_groups(cells, ["location"])
     solve = kernels.day_effects_of_location
     days = small.groupBy("location").applyInArrow(
-        lambda table: solve(table, penalty), "location string, day date, effect double"
+        lambda table: solve(table, penalty), "location string, day date, effect double, steps long"
     )
     if large is not None:
-        days = reduce(DataFrame.unionByName, _large_day_effects(large, penalty, seen["noise"]), days)
+        days = days.unionByName(_large_day_effects(large, penalty, TOLERANCE * seen["noise"] / 4))
+    days, solved = stage_with(days.withColumnRenamed("effect", "day_effect"), steps=F.expr("coalesce(max(steps), 0)"))
 
     home_effect = f"{_over_home('excess - n * day_effect')} / ({_over_home('n')} + {penalty})"
-    with_days = Lookup.of(days.withColumnRenamed("effect", "day_effect"), "location", "day").attach(cells.table)
+    with_days = Lookup.of(days, *_DAY).only("day_effect").attach(cells.table, ids=["homeid"])
     fitted = stage(with_days.withColumn("home_effect", F.expr(home_effect))).table
-    return fitted, _accuracy(fitted, penalty, seen["noise"])
-
-
-def _large_day_effects(cells: DataFrame, penalty: float, noise: float) -> list[DataFrame]:
-    """Solve the locations in as many waves as it takes to keep each wave's vector of days within bounds."""
-    days = stage(cells.select("location", "day").distinct())
-    n_waves = math.ceil(2 * days.n_rows / vectors.MAX_LENGTH)
-    waves = days.derive(days.table.withColumn("wave", F.pmod(F.xxhash64("location"), F.lit(n_waves))))
-    numbered = running_counts(waves, ["wave"], ["location", "day"])
-    numbered = numbered.selectExpr("location", "day", "wave", "CAST(n_before AS INT) AS slot")
-    slots = Lookup.of(numbered, "location", "day")
-    slotted = slots.attach(cells).selectExpr("wave", "slot", "homeid", "n", "excess", f"{_over_home('n')} AS n_home")
-    slotted = stage(slotted).table
-    solved = []
-    for wave, length in slots.table.groupBy("wave").count().collect():
-        own = F.col("wave") == wave
-        effects = _solve_wave(slotted.where(own), length, penalty, TOLERANCE * noise / (2 * n_waves))
-        found = vectors.as_lookup(cells.sparkSession, effects).attach(slots.table.where(own))
-        solved.append(found.selectExpr("location", "day", "value AS effect"))
-    return solved
-
-
-def _solve_wave(cells: DataFrame, length: int, penalty: float, allowed_gap: float) -> np.ndarray:
-    def net_of_homes(rows: DataFrame, amount: str) -> np.ndarray:
-        net = f"{amount} - n * {_over_home(amount)} / (n_home + {penalty})"
-        return vectors.summed_vector(rows.selectExpr("slot", net), length)
-
-    def multiply(effects: np.ndarray) -> np.ndarray:
-        with_effects = vectors.as_lookup(cells.sparkSession, effects).attach(cells)
-        return net_of_homes(with_effects, "n * value") + penalty * effects
-
-    target = net_of_homes(cells, "excess")
-    diagonal = vectors.summed_vector(cells.selectExpr("slot", f"n * (1 - n / (n_home + {penalty}D))"), length) + penalty
+    return fitted, _accuracy(fitted, penalty, seen["noise"], solved["steps"]).required()
+
+
+def _large_day_effects(cells: DataFrame, penalty: float, allowed_gap: float) -> DataFrame:
+    """Solve all large locations as one system, whose vectors have a row per location and day."""
+    cells = stage(cells.withColumn("home_share", F.expr(f"n / ({_over_home('n')} + {penalty}D)"))).table
+
+    def net_of_homes(amount: str) -> str:
+        return f"{amount} - home_share * {_over_home(amount)}"
+
+    terms = cells.selectExpr(*_DAY, f"{net_of_homes('excess')} AS net", "n * (1 - home_share) AS own")
+    totals = ("sum(net) AS target", f"sum(own) + {penalty}D AS diagonal", "count(*) AS _n")
     # The objective is within |residual|² / penalty of its minimum, which says how small a residual is needed.
-    worst_gap = (target @ (target / diagonal)) * diagonal.max() / penalty
-    tolerance = max(math.sqrt(allowed_gap / worst_gap), 1e-10) if worst_gap else 1.0
-    return kernels.conjugate_gradients(multiply, target, lambda residual: residual / diagonal, tolerance, MAX_STEPS)[0]
+    worst_gap = F.expr(f"sum(target * target / diagonal) * max(diagonal) / {penalty}D")
+    days, seen = stage_with(terms.groupBy(*_DAY).agg(*map(F.expr, totals)), worst_gap=worst_gap)
+
+    def multiply(effects: DataFrame) -> DataFrame:
+        with_effects = Lookup.of(days.derive(effects), *_DAY).attach(cells, ids=["homeid"], sizes=lambda: days.table)
+        parts = with_effects.selectExpr(*_DAY, f"{net_of_homes('n * value')} AS net", "value").groupBy(*_DAY)
+        return parts.agg(F.expr(f"sum(net) + {penalty}D * first(value) AS value"))
+
+    def precondition(residuals: DataFrame) -> DataFrame:
+        return residuals.join(days.table, list(_DAY)).selectExpr(*_DAY, "value / diagonal AS value")
+
+    tolerance = max(math.sqrt(allowed_gap / seen["worst_gap"]), 1e-10) if seen["worst_gap"] else 1.0
+    target = days.table.selectExpr(*_DAY, "target AS value")
+    effects, accuracy = conjugate_gradients(target, _DAY, multiply, precondition, tolerance)
+    return effects.selectExpr(*_DAY, "value AS effect", f"{accuracy.steps}L AS steps")
 
 
-def _accuracy(fitted: DataFrame, penalty: float, noise: float) -> Accuracy:
+def _accuracy(fitted: DataFrame, penalty: float, noise: float, steps: int) -> Accuracy:
     """Bound the relative gap by the gradient. That of the home effects is 0 by construction."""
     left = "(excess - n * (home_effect + day_effect))"
     per_day = fitted.groupBy("location", "day").agg(
@@ -103,4 +94,4 @@ def _accuracy(fitted: DataFrame, penalty: float, noise: float) -> Accuracy:
     )
     gap, misfit = per_day.selectExpr(f"sum(slope * slope) / {penalty}", "sum(misfit)").first()
     error = gap / max(noise + misfit - gap, gap) if gap else 0.0
-    return Accuracy("elimination and conjugate gradients", 1, error, TOLERANCE)
+    return Accuracy("elimination and conjugate gradients", steps, error, TOLERANCE)

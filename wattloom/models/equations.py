@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from itertools import batched, chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,19 +14,30 @@ from pyspark.sql import functions as F
 from wattloom.features.table import FeatureTable, Layout, first_values
 from wattloom.functions.sql_text import double_literal, quoted
 from wattloom.models import kernels
-from wattloom.models.variables import CONSTANT, FIRST_FEATURE, TARGET, first_indicator, in_spans, variable_spans
+from wattloom.models.sparse import SparseProblem
+from wattloom.models.variables import CONSTANT, FIRST_FEATURE, NOISE, TARGET, first_indicator, in_spans, variable_spans
 from wattloom.models.weights import Accuracy, LinearWeights
-from wattloom.models.wide import solve_wide_ridge
+from wattloom.models.wide import as_linear_weights, problems_at_once, solve_wide_ridge
 from wattloom.operators.readings import labelled
 from wattloom.schemas import LABEL
 from wattloom.session import DIRECT_WIDTH
-from wattloom.sources.staging import stage
+from wattloom.sources.staging import local_rows, stage
 
-# A variance this small beside the mean square is rounding noise: the variable is constant.
-_NOISE = 1e-13
 _DIRECT_TOLERANCE = 1e-8
 
 
+@dataclass(frozen=True)
+class RidgeCase:
+    """Minimising Σ(label − b − x·w)² + penalty·Σw² over the chosen segments, or over all.
+
+    Features are unscaled and b is unpenalised. Constant features, and those named in `without`, get weight 0.
+    """
+
+    penalty: float
+    segments: Collection[int] | None = None
+    without: Collection[str] = ()
+
+
 @dataclass(frozen=True, eq=False)
 class Moments:
     """Row count, means and centred sums of products of all variables, held in memory."""
@@ -38,7 +50,7 @@ class Moments:
     def of_sums(cls, sums: np.ndarray, origin: np.ndarray) -> Moments:
         n_rows = sums[CONSTANT, CONSTANT]
         scatter = sums - np.outer(sums[CONSTANT], sums[CONSTANT]) / n_rows
-        varies = np.diag(scatter) > _NOISE * np.diag(sums)
+        varies = np.diag(scatter) > NOISE * np.diag(sums)
         return cls(n_rows, origin + sums[CONSTANT] / n_rows, scatter * np.outer(varies, varies))
 
     @property
@@ -134,8 +146,7 @@ class NormalEquations:
         return chosen.groupBy("i", "j").agg(F.sum("total").alias("total"))
 
     def moments(self, segments: Collection[int] | None = None) -> Moments:
-        if not self.is_narrow:
-            raise ValueError(f"{self.layout.width} features are too many for any fit but ridge")
+        """The chosen segments' sums as a matrix in memory, for equations that are narrow."""
         if self._held:
             segment, *entries = self._held
             chosen = slice(None) if segments is None else np.isin(segment, list(segments))
@@ -150,26 +161,56 @@ class NormalEquations:
     def ridge(
         self, penalty: float, segments: Collection[int] | None = None, without: Collection[str] = ()
     ) -> LinearWeights | None:
-        """Minimise Σ(label − b − x·w)² + penalty·Σw² over the chosen segments; None if they have no rows.
+        """Solve one `RidgeCase`; None if its segments have no rows."""
+        return self.ridges([RidgeCase(penalty, segments, without)])[0] if self.n_rows(segments) else None
+
+    def ridges(self, cases: Sequence[RidgeCase]) -> list[LinearWeights]:
+        """Solve many cases together. One that has no rows gets the model that predicts 0."""
+        posed = [case for case in cases if self.n_rows(case.segments)]
+        if self.is_narrow:
+            solved = map(self._narrow_ridge, posed)
+        else:
+            solved = chain.from_iterable(map(self._wide_ridges, batched(posed, problems_at_once(self.layout))))
+        return [next(solved) if self.n_rows(case.segments) else LinearWeights.zeros(self.layout) for case in cases]
 
-        Features are unscaled and b is unpenalised. Constant features, and those named in `without`, get weight 0.
-        """
-        if not self.n_rows(segments):
-            return None
-        dropped = [variable_spans(self.layout)[name] for name in without]
+    def sparse(self, problem: SparseProblem, segments: Collection[int] | None = None) -> LinearWeights:
+        """Solve a lasso or non-negative problem over the chosen segments, which must have rows."""
         if not self.is_narrow:
-            kept = self.summed(segments).where(f"NOT {in_spans('i', dropped)} AND NOT {in_spans('j', dropped)}")
-            shifted = solve_wide_ridge(kept, self.layout, penalty)
-            offset = self.origin.get(LABEL, 0.0) - sum(self._at_origin(shifted).values())
-            return replace(shifted, intercept=shifted.intercept + offset)
+            values, accuracy = problem.solve(stage(self.summed(segments).selectExpr("0 AS segment", "*")).table)
+            return self._from_origin(*as_linear_weights(values, 1, self.layout, accuracy))
         moments = self.moments(segments)
-        free = np.setdiff1d(moments.varying_features, [variable for span in dropped for variable in span])
+        free = moments.varying_features
+        curvature = moments.scatter[np.ix_(free, free)] + problem.penalty * np.eye(len(free))
+        scale, label_scale = np.sqrt(np.diag(curvature)), np.sqrt(moments.scatter[TARGET, TARGET]) or 1.0
+        slope = moments.scatter[free, TARGET] / (scale * label_scale)
+        values, accuracy = problem.minimise(curvature / np.outer(scale, scale), slope)
+        return moments.weights(self.layout, free, values * label_scale / scale, accuracy)
+
+    def _dropped(self, case: RidgeCase) -> list[range]:
+        return [variable_spans(self.layout)[name] for name in case.without]
+
+    def _narrow_ridge(self, case: RidgeCase) -> LinearWeights:
+        moments = self.moments(case.segments)
+        free = np.setdiff1d(moments.varying_features, list(chain.from_iterable(self._dropped(case))))
         values, error = _solve_scaled(
-            moments.scatter[np.ix_(free, free)] + penalty * np.eye(len(free)),
+            moments.scatter[np.ix_(free, free)] + case.penalty * np.eye(len(free)),
             moments.scatter[free, TARGET],
-            is_regular=penalty > 0,
+            is_regular=case.penalty > 0,
         )
-        return moments.weights(self.layout, free, values, Accuracy("direct", 1, error, _DIRECT_TOLERANCE))
+        return moments.weights(self.layout, free, values, Accuracy("direct", 1, error, _DIRECT_TOLERANCE).required())
+
+    def _wide_ridges(self, cases: Sequence[RidgeCase]) -> list[LinearWeights]:
+        uses = [(segment, at) for at, case in enumerate(cases) for segment in set(case.segments or self.sizes)]
+        uses = F.broadcast(local_rows(self.layout.spark, uses, "segment int, problem int"))
+        dropped = (f"{in_spans('i', spans)} OR {in_spans('j', spans)}" for spans in map(self._dropped, cases))
+        kept = self.entries.table.join(uses, "segment").where(f"NOT array({', '.join(dropped)})[problem]")
+        entries = stage(kept.groupBy("problem", "i", "j").sum("total").toDF(*self.entries.table.columns)).table
+        return list(map(self._from_origin, solve_wide_ridge(entries, self.layout, [case.penalty for case in cases])))
+
+    def _from_origin(self, shifted: LinearWeights) -> LinearWeights:
+        """The model for values as they are, from that for values measured from the origin."""
+        offset = self.origin.get(LABEL, 0.0) - sum(self._at_origin(shifted).values())
+        return replace(shifted, intercept=shifted.intercept + offset)
 
     def mean_contributions(self, weights: LinearWeights) -> dict[str, float]:
         """What each numeric feature and each encoded column adds to the prediction of an average row."""

@@ -150,30 +150,20 @@ def sum_products(
             yield _entries(segment, [*pieces, (extra_i, extra_j, extra.sum(axis=1))])
 
 
-@_added_up
-def sum_products_and_overlaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Segment 0 sums pairwise products; segment 1 counts the rows in which both factors are non-zero.
-
-    Input columns are the indicators, then the numbers.
-    """
-    for chunk in _chunks(batches):
-        slots, dense = _padded(chunk[0]), _stack(chunk.columns[1:], chunk.num_rows)
-        yield _entries(0, _products(dense, slots, dense[0]))
-        yield _entries(1, _products((dense != 0).astype(float), slots, dense[0]))
-
-
 def sum_outer_products(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Partial sums of v·vᵀ over sparse vectors, each given as a list of indices below `width` and one of values."""
-    step = max(CHUNK_CELLS // width, 1)
-    total = np.zeros((width, width))
+    """Partial sums of v·vᵀ per segment. Input columns: segment, a list of indices below `width`, and one of values."""
+    step, totals = max(CHUNK_CELLS // width, 1), {}
     for batch in batches:
         for start in range(0, batch.num_rows, step):
-            indices, values = batch.slice(start, step).columns
-            vectors = np.zeros((len(indices), width))
+            segments, indices, values = batch.slice(start, step).columns
+            vectors, segments = np.zeros((len(indices), width)), segments.to_numpy()
             owners = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())
             vectors[owners, indices.flatten().to_numpy()] = values.flatten().to_numpy()
-            total += vectors.T @ vectors
-    yield _entries(0, [_upper_triangle(total)])
+            for segment in np.unique(segments):
+                own = vectors[segments == segment]
+                totals[segment] = totals.get(segment, 0.0) + own.T @ own
+    for segment, total in totals.items():
+        yield _entries(segment, [_upper_triangle(total)])
 
 
 def huber_sums(batches: Iterable[pa.RecordBatch], weights: np.ndarray, threshold: float) -> Iterator[pa.RecordBatch]:
@@ -194,32 +184,11 @@ def huber_sums(batches: Iterable[pa.RecordBatch], weights: np.ndarray, threshold
     yield pa.record_batch([np.arange(len(totals), dtype=np.int32), totals], ["position", "total"])
 
 
-def conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray],
-    target: np.ndarray,
-    precondition: Callable[[np.ndarray], np.ndarray],
-    tolerance: float,
-    max_steps: int,
-) -> tuple[np.ndarray, int, float]:
-    """Solve a positive definite system. Returns the solution, the steps taken and the relative residual."""
-    solution, residual = np.zeros_like(target), target.copy()
-    direction = precondition(residual)
-    initial = energy = residual @ direction
-    steps = 0
-    while energy > tolerance**2 * initial and steps < max_steps:
-        image = multiply(direction)
-        stride = energy / (direction @ image)
-        solution += stride * direction
-        residual -= stride * image
-        hint = precondition(residual)
-        energy, previous = residual @ hint, energy
-        direction = hint + energy / previous * direction
-        steps += 1
-    return solution, steps, float(np.sqrt(abs(energy / initial))) if initial else 0.0
-
-
-def day_effects_of_location(cells: pa.Table, penalty: float) -> pa.Table:
-    """Fit the day effects of one location from its cells: `homeid`, `day`, `n` and summed `excess`."""
+def day_effects_of_location(cells: pa.Table, penalty: float, tolerance: float = 1e-10) -> pa.Table:
+    """Fit the day effects of one location by conjugate gradients, and say in how many `steps`.
+
+    Its cells have `homeid`, `day`, `n` and summed `excess`.
+    """
     n, excess = cells["n"].to_numpy().astype(float), cells["excess"].to_numpy()
     _, home = np.unique(cells["homeid"].to_numpy(), return_inverse=True)
     _, first, day = np.unique(cells["day"].to_numpy(), return_index=True, return_inverse=True)
@@ -229,11 +198,14 @@ def day_effects_of_location(cells: pa.Table, penalty: float) -> pa.Table:
         return np.bincount(day, sums - n * (np.bincount(home, sums) / home_weight)[home])
 
     diagonal = np.bincount(day, n - n * n / home_weight[home]) + penalty
-    effects, _, _ = conjugate_gradients(
-        lambda effect: net_of_homes(n * effect[day]) + penalty * effect,
-        net_of_homes(excess),
-        lambda residual: residual / diagonal,
-        tolerance=1e-10,
-        max_steps=2000,
-    )
-    return cells.select(["location", "day"]).take(first).append_column("effect", pa.array(effects))
+    effects, residual, steps = np.zeros(len(first)), net_of_homes(excess), 0
+    direction = residual / diagonal
+    initial = energy = residual @ direction
+    while energy > tolerance**2 * initial:
+        image = net_of_homes(n * direction[day]) + penalty * direction
+        stride, previous = energy / (direction @ image), energy
+        effects, residual = effects + stride * direction, residual - stride * image
+        energy = residual @ (residual / diagonal)
+        direction, steps = residual / diagonal + energy / previous * direction, steps + 1
+    days = cells.select(["location", "day"]).take(first)
+    return days.append_column("effect", pa.array(effects)).append_column("steps", pa.array([steps] * len(first)))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from abc import abstractmethod
 from collections.abc import Collection, Sequence
 from functools import partial
@@ -14,18 +13,15 @@ from pyspark.sql import DataFrame
 from wattloom.features.table import FeatureTable
 from wattloom.functions.sql_text import quoted
 from wattloom.models import kernels
-from wattloom.models.equations import Moments, NormalEquations
+from wattloom.models.equations import NormalEquations
 from wattloom.models.regressor import Regressor
-from wattloom.models.variables import TARGET
-from wattloom.models.vectors import summed_vector
-from wattloom.models.weights import Accuracy, LinearWeights
+from wattloom.models.sparse import SparseProblem
+from wattloom.models.weights import MAX_STEPS, Accuracy, LinearWeights
 from wattloom.schemas import LABEL
 from wattloom.sources.staging import local_rows, stage_columnar
 
 DEFAULT_PENALTY = 10.0
 
-log = logging.getLogger(__name__)
-
 
 class LinearRegressor(Regressor):
     """A regressor whose prediction is an intercept plus weighted features."""
@@ -46,11 +42,6 @@ class LinearRegressor(Regressor):
         """Whether, and how, the solver reached its tolerance."""
         return (self.weights or LinearWeights.zeros(self.layout)).accuracy.facts()
 
-    def _keep(self, weights: LinearWeights | None) -> None:
-        self.weights = weights
-        if weights and not weights.accuracy.converged:
-            log.warning("%s stopped short of its tolerance: %s", type(self).__name__, weights.accuracy)
-
     def _estimate(self, rows: DataFrame, column: str) -> DataFrame:
         return self.weights.score(rows, column)
 
@@ -69,7 +60,7 @@ class LeastSquares(LinearRegressor):
     def fit_equations(self, equations: NormalEquations, segments: Collection[int] | None = None) -> Self:
         """Fit from sums that have been computed already, on some of their segments or on all."""
         self.layout, self.n_rows = equations.layout, equations.n_rows(segments)
-        self._keep(self._solve(equations, segments) if self.n_rows else None)
+        self.weights = self._solve(equations, segments) if self.n_rows else None
         return self
 
     def _learn(self, train: FeatureTable) -> None:
@@ -108,10 +99,7 @@ class NonNegativeRidge(LeastSquares):
         return {"penalty": self.penalty}
 
     def _solve(self, equations: NormalEquations, segments: Collection[int] | None) -> LinearWeights:
-        moments = equations.moments(segments)
-        free, curvature, slope, units = _standardised(moments, self.penalty)
-        values, accuracy = minimise_non_negative(curvature, slope)
-        return moments.weights(self.layout, free, values * units, accuracy)
+        return equations.sparse(SparseProblem(self.penalty), segments)
 
 
 class Lasso(LeastSquares):
@@ -128,50 +116,7 @@ class Lasso(LeastSquares):
         return {"strength": self.strength}
 
     def _solve(self, equations: NormalEquations, segments: Collection[int] | None) -> LinearWeights:
-        moments = equations.moments(segments)
-        free, curvature, slope, units = _standardised(moments)
-        # Writing each weight as the difference of two non-negative parts makes the penalty linear.
-        parts, accuracy = minimise_non_negative(
-            np.kron([[1, -1], [-1, 1]], curvature), np.concatenate([slope, -slope]) - self.strength
-        )
-        rising, falling = np.split(parts, 2)
-        return moments.weights(self.layout, free, (rising - falling) * units, accuracy)
-
-
-def _standardised(moments: Moments, penalty: float = 0.0) -> tuple[np.ndarray, ...]:
-    """The varying features, their problem scaled to unit size, and the factors that scale weights back."""
-    free = moments.varying_features
-    curvature = moments.scatter[np.ix_(free, free)] + penalty * np.eye(len(free))
-    scale, label_scale = np.sqrt(np.diag(curvature)), np.sqrt(moments.scatter[TARGET, TARGET]) or 1.0
-    slope = moments.scatter[free, TARGET] / (scale * label_scale)
-    return free, curvature / np.outer(scale, scale), slope, label_scale / scale
-
-
-def minimise_non_negative(
-    curvature: np.ndarray, slope: np.ndarray, tolerance: float = 1e-9
-) -> tuple[np.ndarray, Accuracy]:
-    """Minimise x·curvature·x/2 − slope·x over x ≥ 0 by the active-set method of Lawson and Hanson."""
-    # A trace of ridge keeps exactly collinear features solvable.
-    curvature = curvature + 1e-12 * np.eye(len(slope))
-    point, steps = np.zeros(len(slope)), 0
-    while True:
-        descent = slope - curvature @ point
-        gain = np.where(point > 0, 0.0, descent)
-        if gain.max(initial=0.0) <= tolerance or steps > 10 * len(slope):
-            error = np.where(point > 0, np.abs(descent), gain).max(initial=0.0)
-            return point, Accuracy("active set", steps, float(error), tolerance)
-        free = point > 0
-        free[gain.argmax()] = True
-        while True:
-            goal = np.zeros(len(slope))
-            goal[free] = np.linalg.solve(curvature[np.ix_(free, free)], slope[free])
-            blocking = np.flatnonzero(goal < 0)
-            if not len(blocking):
-                break
-            reach = point[blocking] / (point[blocking] - goal[blocking])
-            point = np.maximum(point + reach.min() * (goal - point), 0.0)
-            free[blocking[reach.argmin()]] = False
-        point, steps = goal, steps + 1
+        return equations.sparse(SparseProblem(strength=self.strength, is_signed=True), segments)
 
 
 class Huber(LinearRegressor):
@@ -181,25 +126,23 @@ class Huber(LinearRegressor):
     always descends, and turns into Newton's method for as long as the objective keeps falling.
     """
 
-    def __init__(
-        self, threshold: float = 100.0, penalty: float = DEFAULT_PENALTY, tolerance: float = 1e-7, max_steps: int = 200
-    ):
-        self.threshold, self.penalty, self.tolerance, self.max_steps = threshold, penalty, tolerance, max_steps
+    def __init__(self, threshold: float = 100.0, penalty: float = DEFAULT_PENALTY, tolerance: float = 1e-7):
+        self.threshold, self.penalty, self.tolerance = threshold, penalty, tolerance
 
     def settings(self) -> dict:
-        return {name: getattr(self, name) for name in ("threshold", "penalty", "tolerance", "max_steps")}
+        return {name: getattr(self, name) for name in ("threshold", "penalty", "tolerance")}
 
     def _learn(self, train: FeatureTable) -> None:
         if train.layout.vocabulary.width:
             raise ValueError("the Huber fit takes numeric features only")
         names = (LABEL, *train.layout.numeric)
         rows = stage_columnar(train.rows.selectExpr(*(f"{quoted(name)} AS x{at}" for at, name in enumerate(names))))
-        self._keep(self._descend(rows, len(names)))
+        self.weights = self._descend(rows, len(names))
 
     def _descend(self, rows: DataFrame, size: int) -> LinearWeights | None:
         penalties = np.diag([0.0] + [self.penalty] * (size - 1))
         trial, caution, lowest = np.zeros(size), 1.0, np.inf
-        for step in range(1, self.max_steps + 1):
+        for step in range(1, MAX_STEPS + 1):
             loss, pull, *curvatures = self._sums(rows, trial)
             if not np.any(curvatures):
                 return None
@@ -215,13 +158,14 @@ class Huber(LinearRegressor):
             else:
                 caution = min(1.0, max(256 * caution, 1 / 16))
             trial = point + _solve_semidefinite(inside + penalties + caution * outside, descent)
-        accuracy = Accuracy("damped Newton", step, error, self.tolerance)
+        accuracy = Accuracy("damped Newton", step, error, self.tolerance).required()
         return LinearWeights.of_vector(self.layout, point[0], point[1:], accuracy)
 
     def _sums(self, rows: DataFrame, weights: np.ndarray) -> tuple:
         size = len(weights)
         kernel = partial(kernels.huber_sums, weights=weights, threshold=self.threshold)
-        totals = summed_vector(rows.mapInArrow(kernel, "position int, total double"), 1 + size + 2 * size * size)
+        summed = rows.mapInArrow(kernel, "position int, total double").groupBy("position").sum("total").toArrow()
+        totals = np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), 1 + size + 2 * size * size)
         return totals[0], totals[1 : 1 + size], *totals[1 + size :].reshape(2, size, size)
 
 

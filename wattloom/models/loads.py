@@ -1,35 +1,21 @@
 """What one unit of each kind of thing adds to an observed total: ridge with non-negative weights on counts.
 
-With few kinds, each becomes a column and one pass gives the exact answer. With many, the counts stay in
-long form, and projected gradient steps find the same minimum with Spark doing each product.
+Counts stay in long form and only kinds that someone has together are multiplied, so there may be any number of them.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.features.table import FeatureTable
-from wattloom.models import vectors
-from wattloom.models.equations import NormalEquations
-from wattloom.models.linear import NonNegativeRidge
+from wattloom.models.sparse import SparseProblem
+from wattloom.models.variables import CONSTANT, FIRST_FEATURE, TARGET
 from wattloom.operators.lookup import Lookup
 from wattloom.operators.ranks import running_counts
 from wattloom.schemas import LABEL
-from wattloom.sources.staging import local_columns, local_rows, stage
-
-MAX_DENSE_KINDS = 256
-TOLERANCE = 1e-12
-MAX_STEPS = 1000
-
-Fit = tuple[float, np.ndarray]
-
-log = logging.getLogger(__name__)
+from wattloom.sources.staging import stage
 
 
 def fit_unit_loads(
@@ -37,71 +23,20 @@ def fit_unit_loads(
 ) -> tuple[DataFrame, DataFrame]:
     """Explain the label of `totals` by the `units` of each `kind` under the same `keys`, for each `segment` apart.
 
-    Both tables are read several times. Returns the `load` per segment and kind, for the kinds that
-    someone has, and the `base` per segment.
+    Both tables are read several times. Returns the `load` per segment and kind, for the kinds that someone has
+    and that are listed in that segment, and the `base` per segment.
     """
-    spark = totals.sparkSession
     kinds = stage(units.where("units > 0").selectExpr("0 AS _all", kind).distinct())
-    if kinds.n_rows > vectors.MAX_LENGTH:
-        raise ValueError(f"{kinds.n_rows} values of {kind} are too many to give each a load")
-    numbered = running_counts(kinds, ["_all"], [kind]).selectExpr(kind, "CAST(n_before AS INT) AS slot")
-    slotted = Lookup.of(kinds.derive(numbered), kind).attach(units, "inner").select(*keys, "slot", "units")
-    fit = _fit_as_columns if kinds.n_rows <= MAX_DENSE_KINDS else _fit_in_long_form
-    fits = fit(totals, slotted, keys, kinds.n_rows, penalty)
-
-    segments, slots = np.repeat(list(fits), kinds.n_rows), np.tile(np.arange(kinds.n_rows), len(fits))
-    found = np.ravel([loads for _, loads in fits.values()])
-    loads = local_columns(spark, [segments, slots, found], "segment int, slot int, load double")
-    bases = local_rows(spark, [(segment, base) for segment, (base, _) in fits.items()], "segment int, base double")
-    return loads.join(numbered, "slot").drop("slot"), bases
-
-
-def _fit_as_columns(
-    totals: DataFrame, units: DataFrame, keys: Sequence[str], n_kinds: int, penalty: float
-) -> dict[int, Fit]:
-    owned = units.groupBy(*keys).agg(F.expr("map_from_entries(collect_list(struct(slot, units))) AS owned"))
-    names = [f"units_{slot}" for slot in range(n_kinds)]
-    counts = (f"try_element_at(owned, {slot}) AS {name}" for slot, name in enumerate(names))
-    rows = totals.join(owned, list(keys), "left").selectExpr("segment", LABEL, *counts)
-    equations = NormalEquations.of(replace(FeatureTable.from_columns(rows, names), origin={}))
-    fits = {at: NonNegativeRidge(penalty).fit_equations(equations, [at]).weights for at in equations.sizes}
-    return {segment: (weights.intercept, weights.numeric) for segment, weights in fits.items()}
-
-
-def _fit_in_long_form(
-    totals: DataFrame, units: DataFrame, keys: Sequence[str], n_kinds: int, penalty: float
-) -> dict[int, Fit]:
-    fits = {}
-    for segment, n_totals, mean in totals.groupBy("segment").agg(F.count("*"), F.avg(LABEL)).collect():
-        own = totals.where(F.col("segment") == segment).select(*keys, (F.col(LABEL) - mean).alias("excess"))
-        entries = stage(units.withColumn("units", F.col("units").cast("double")).join(own, list(keys))).table
-        offset, loads = _descend(entries, keys, n_kinds, n_totals, penalty)
-        fits[segment] = (mean + offset, loads)
-    return fits
-
-
-def _descend(entries: DataFrame, keys: Sequence[str], n_kinds: int, n_totals: int, penalty: float) -> Fit:
-    """Projected gradient steps of Barzilai-Borwein length, each cut back to the lowest point on its way."""
-
-    def per_kind(rows: DataFrame, amount: str) -> np.ndarray:
-        return vectors.summed_vector(rows.selectExpr("slot", amount), n_kinds)
-
-    def multiply(loads: np.ndarray) -> np.ndarray:
-        loaded = vectors.as_lookup(entries.sparkSession, loads).attach(entries)
-        expected = Lookup.of(loaded.groupBy(*keys).agg(F.expr("sum(units * value) AS expected")), *keys)
-        products = per_kind(expected.attach(entries), "units * expected")
-        return products - n_totals * means * (means @ loads) + penalty * loads
-
-    means, descent = per_kind(entries, "units") / n_totals, per_kind(entries, "units * excess")
-    diagonal = per_kind(entries, "units * units") - n_totals * means**2 + penalty
-    loads, length, initial = np.zeros(n_kinds), 1.0, descent @ (descent / diagonal)
-    for _ in range(MAX_STEPS):
-        if diagonal @ (np.maximum(loads + descent / diagonal, 0.0) - loads) ** 2 <= TOLERANCE * initial:
-            break
-        move = np.maximum(loads + length * descent / diagonal, 0.0) - loads
-        image = multiply(move)
-        stride, length = min(1.0, (descent @ move) / (move @ image)), (diagonal @ move**2) / (move @ image)
-        loads, descent = loads + stride * move, descent - stride * image
-    else:
-        log.warning("unit loads had not settled after %d steps", MAX_STEPS)
-    return -float(means @ loads), loads
+    numbered = running_counts(kinds, ["_all"], [kind]).selectExpr(kind, f"int(n_before + {FIRST_FEATURE}) AS variable")
+    owner = [*keys, "segment"]
+    counts = Lookup.of(kinds.derive(numbered), kind).attach(units, "inner", ids=keys).join(totals, list(keys))
+    cells = totals.selectExpr(*owner, f"stack(2, {CONSTANT}, 1D, {TARGET}, {LABEL}) AS (i, a)")
+    cells = cells.union(counts.selectExpr(*owner, "variable", "coalesce(double(units), 0D)"))
+    pairs = cells.join(cells.toDF(*owner, "j", "b"), owner).where("i <= j")
+    entries = stage(pairs.groupBy("segment", "i", "j").agg(F.expr("sum(a * b) AS total"))).table
+
+    weights, _ = SparseProblem(penalty).solve(entries)
+    listed = entries.where("i = j").selectExpr("segment", "i AS variable").join(numbered, "variable")
+    loads = listed.join(weights, ["segment", "variable"], "left")
+    bases = weights.where(F.col("variable") == CONSTANT).selectExpr("segment", "value AS base")
+    return loads.selectExpr("segment", kind, "coalesce(value, 0D) AS load"), bases

@@ -5,6 +5,8 @@ from __future__ import annotations
 from wattloom.features.table import Layout
 
 CONSTANT, TARGET, FIRST_FEATURE = 0, 1, 2
+# A variance this small beside the mean square is rounding noise: the variable is constant.
+NOISE = 1e-13
 
 
 def first_indicator(layout: Layout) -> int:

@@ -1,26 +1,42 @@
-"""Moving an iterative solver's vector between memory and tables."""
+"""Solving a linear system whose vectors are tables, and so may have any length."""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
-
-from wattloom.operators.lookup import Lookup
-from wattloom.sources.staging import local_columns
-
-# The longest vector that a solver may hold in memory: 64 MB.
-MAX_LENGTH = 2**23
-
-
-def as_lookup(spark: SparkSession, vector: np.ndarray) -> Lookup:
-    """The vector's entries as `value` by `slot`."""
-    table = local_columns(spark, [np.arange(len(vector), dtype=np.int32), vector], "slot int, value double")
-    return Lookup(table, len(vector), {}, ("slot",))
-
-
-def summed_vector(terms: DataFrame, length: int) -> np.ndarray:
-    """Add up a table of two columns, a slot below `length` and an amount, into a vector."""
-    slots, totals = terms.toDF("slot", "amount").groupBy("slot").sum("amount").toArrow().columns
-    vector = np.zeros(length)
-    vector[slots.to_numpy()] = totals.to_numpy()
-    return vector
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wattloom.models.weights import MAX_STEPS, Accuracy
+from wattloom.sources.staging import Iteration
+
+# From one vector to another. A vector has key columns and a `value`; an absent row stands for 0.
+LinearMap = Callable[[DataFrame], DataFrame]
+
+
+def conjugate_gradients(
+    target: DataFrame, keys: Sequence[str], multiply: LinearMap, precondition: LinearMap, tolerance: float
+) -> tuple[DataFrame, Accuracy]:
+    """Solve a positive definite system to a relative residual of `tolerance`. `target` has a row for every unknown."""
+    iteration = Iteration(target.sparkSession)
+
+    def with_mapped(state: DataFrame, column: str, linear_map: LinearMap) -> tuple[DataFrame, float]:
+        """Put the map of a column into `mapped`, and return the dot product of the two."""
+        mapped = linear_map(state.selectExpr(*keys, f"{column} AS value")).selectExpr(*keys, "value AS mapped")
+        joined = state.drop("mapped").join(mapped, list(keys), "left").withColumn("mapped", F.zeroifnull("mapped"))
+        return iteration.advance(joined, F.expr(f"coalesce(sum({column} * mapped), 0D)"))
+
+    state = target.selectExpr(*keys, "0D AS solution", "value AS residual", "0D AS direction")
+    state, initial = with_mapped(state, "residual", precondition)
+    energy, inertia, steps = initial, 0.0, 0
+    solution, residual, direction, mapped = map(F.col, ("solution", "residual", "direction", "mapped"))
+    while energy > tolerance**2 * initial and steps < MAX_STEPS:
+        state = state.withColumn("direction", mapped + inertia * direction)
+        state, curvature = with_mapped(state, "direction", multiply)
+        stride, previous = energy / curvature, energy
+        state = state.withColumns({"solution": solution + stride * direction, "residual": residual - stride * mapped})
+        state, energy = with_mapped(state, "residual", precondition)
+        inertia, steps = energy / previous, steps + 1
+    accuracy = Accuracy("conjugate gradients", steps, math.sqrt(abs(energy / initial)) if initial else 0.0, tolerance)
+    return state.selectExpr(*keys, "solution AS value"), accuracy.required()

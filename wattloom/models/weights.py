@@ -19,6 +19,13 @@ from wattloom.session import DIRECT_WIDTH
 from wattloom.sources.files import Files
 from wattloom.sources.staging import local_columns, local_rows
 
+# A solver that has not reached its tolerance after this many steps is taken to be stuck, and fails.
+MAX_STEPS = 10_000
+
+
+class NotConverged(ArithmeticError):
+    """A solver could not reach its tolerance. No result is ever made from such a fit."""
+
 
 @dataclass(frozen=True)
 class Accuracy:
@@ -33,6 +40,11 @@ class Accuracy:
     def converged(self) -> bool:
         return bool(self.error <= self.tolerance)
 
+    def required(self) -> Accuracy:
+        if not self.converged:
+            raise NotConverged(str(self))
+        return self
+
     def facts(self) -> dict:
         return {"converged": self.converged, **vars(self)}
 

@@ -1,115 +1,171 @@
-"""Ridge regression with more indicators than a matrix in memory can hold.
+"""Ridge regression with more indicators than a matrix in memory can hold, for many problems at once.
 
 Two indicators of one column never meet in a row, so the widest column's block of the normal equations
-is diagonal and can be eliminated exactly (its Schur complement). That column's levels, which may be as
-many as there are homes, stay in tables throughout. The remaining variables are found by conjugate
-gradients with Spark doing each product. The preconditioner is exact for as many of them as fit in
-memory, so a single step is enough unless a second column is wide too.
+is diagonal and can be eliminated exactly (its Schur complement). If the remaining variables fit in memory,
+they are solved directly. Otherwise conjugate gradients find them, preconditioned exactly for those that
+do fit, the *core*. The weights of every wide column stay in tables throughout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.features.table import Layout
+from wattloom.functions.sql_text import double_array
 from wattloom.models import kernels
 from wattloom.models.variables import CONSTANT, FIRST_FEATURE, TARGET, first_indicator, in_spans, variable_spans
-from wattloom.models.vectors import MAX_LENGTH, as_lookup, summed_vector
+from wattloom.models.vectors import conjugate_gradients
 from wattloom.models.weights import Accuracy, LinearWeights
 from wattloom.operators.lookup import Lookup
 from wattloom.session import DIRECT_WIDTH, together
 from wattloom.sources.staging import local_columns, stage
 
 TOLERANCE = 1e-7
-MAX_STEPS = 500
+# The cells of all the problems' core blocks that may be held at once.
+MAX_CORE_CELLS = 2**23
 
+_KEYS = ("segment", "variable")
 
-class _ReducedSystem:
-    """The equations that remain when the widest column is eliminated.
 
-    The remaining variables are renumbered into slots, narrow columns first; the first `n_core` slots
-    are those whose block is held in memory.
-    """
+def _divided(layout: Layout) -> tuple[list[range], list[range], range]:
+    """The variables of the core, those of other wide columns, and those of the widest."""
+    *others, widest = sorted((variable_spans(layout)[name] for name in layout.vocabulary.sizes), key=len)
+    n_narrow = sum(width <= DIRECT_WIDTH.of(layout.spark) for width in accumulate(map(len, others)))
+    return [range(first_indicator(layout)), *others[:n_narrow]], others[n_narrow:], widest
 
-    def __init__(self, entries: DataFrame, layout: Layout, penalty: float):
-        self.spark = layout.spark
-        *others, widest = sorted((variable_spans(layout)[name] for name in layout.vocabulary.sizes), key=len)
-        spans = [range(first_indicator(layout)), *others]
-        ends = np.cumsum([len(span) for span in spans])
-        if ends[-1] > MAX_LENGTH:
-            raise ValueError(f"{ends[-1]} features lie outside the widest column; encode fewer text columns")
-        self.variables = np.concatenate([np.arange(span.start, span.stop) for span in spans])
-        self.n_core = int(ends[ends <= ends[0] + DIRECT_WIDTH.of(self.spark)][-1])
-        self.penalties = np.where(self.variables < FIRST_FEATURE, 0.0, penalty)
-
-        def slot(column: str) -> str:
-            cases = (f"WHEN {in_spans(column, [s])} THEN {column} + {end - s.stop}" for s, end in zip(spans, ends))
-            return f"CASE {' '.join(cases)} END"
-
-        mirrored = entries.union(entries.where("i <> j").select("j", "i", "total"))
-        remaining = mirrored.where(f"NOT {in_spans('j', [widest])}")
-        eliminated = in_spans("i", [widest])
-        pivots = entries.where(f"i = j AND {eliminated}").select("i", (F.col("total") + penalty).alias("pivot"))
-        inner = remaining.where(f"NOT {eliminated}")
-        inner = inner.selectExpr(f"{slot('i')} AS other", f"{slot('j')} AS slot", "total")
-        links = remaining.join(pivots, "i").selectExpr("i AS variable", f"{slot('j')} AS slot", "total", "pivot")
-        self.inner, self.links = together(self.spark, lambda: stage(inner).table, lambda: stage(links).table)
-
-    def eliminated_weights(self, vector: np.ndarray) -> DataFrame:
-        """The best weight of each eliminated `variable` when the others are fixed at `vector`."""
-        weighted = as_lookup(self.spark, vector).attach(self.links, "inner")
-        return weighted.groupBy("variable").agg(F.expr("-sum(total * value / pivot) AS weight"))
-
-    def product(self, vector: np.ndarray) -> np.ndarray:
-        """The reduced matrix times `vector`. The label is no unknown, so its own row is left out."""
-        direct = as_lookup(self.spark, vector).attach(self.inner, "inner").selectExpr("other", "total * value")
-        through = self.links.join(self.eliminated_weights(vector), "variable").selectExpr("slot", "total * weight")
-        result = summed_vector(direct.union(through), len(vector)) + self.penalties * vector
-        result[TARGET] = 0.0
-        return result
-
-    def preconditioner(self) -> Callable[[np.ndarray], np.ndarray]:
-        """Division by the reduced matrix's core block, and by its diagonal for the other slots."""
-        core, scaled = self.n_core, self.links.selectExpr("variable", "slot", "total / sqrt(pivot) AS value")
-        as_vector = F.expr("collect_list(struct(slot, value)) AS v")
-        vectors = scaled.where(f"slot < {core}").groupBy("variable").agg(as_vector)
-        kernel = partial(kernels.sum_outer_products, width=core)
-        lost_in_core = vectors.select("v.slot", "v.value").mapInArrow(kernel, kernels.PRODUCTS_SCHEMA)
-        entries = (
-            self.inner.where(f"other = slot OR (other < slot AND slot < {core})")
-            .union(lost_in_core.selectExpr("i", "j", "-total"))
-            .union(scaled.where(f"slot >= {core}").selectExpr("slot", "slot", "-value * value"))
-        )
-        i, j, total = (part.to_numpy() for part in entries.groupBy("other", "slot").sum("total").toArrow().columns)
 
-        diagonal = self.penalties + np.bincount(i[i == j], total[i == j], len(self.variables))
-        block = np.zeros((core, core))
-        block[i[i < j], j[i < j]] = block[j[i < j], i[i < j]] = total[i < j]
-        block[TARGET, :] = block[:, TARGET] = 0.0
-        diagonal[TARGET] = 1.0
-        scale = np.sqrt(np.outer(diagonal[:core], diagonal[:core]))
-        inverse = np.linalg.inv(block / scale + np.eye(core)) / scale
-        return lambda residual: np.concatenate([inverse @ residual[:core], residual[core:] / diagonal[core:]])
+def problems_at_once(layout: Layout) -> int:
+    return max(MAX_CORE_CELLS // sum(map(len, _divided(layout)[0])) ** 2, 1)
+
 
+class _ReducedSystem:
+    """The equations that remain when the widest column is eliminated. Core variables also have a `slot` from 0."""
+
+    def __init__(self, entries: DataFrame, layout: Layout, penalties: Sequence[float]):
+        self.spark, self.penalties = layout.spark, np.array(penalties, dtype=float)
+        self.core_spans, self.wide_spans, widest = _divided(layout)
+        self.core = np.concatenate([np.arange(span.start, span.stop, dtype=np.int32) for span in self.core_spans])
+        self.penalty = f"IF(variable < {FIRST_FEATURE}, 0D, {double_array(penalties)}[segment])"
+
+        mirrored = entries.union(entries.where("i <> j").select("segment", "j", "i", "total"))
+        mirrored = mirrored.toDF("segment", "other", "variable", "total")
+        remaining, eliminated = mirrored.where(f"NOT {in_spans('variable', [widest])}"), in_spans("other", [widest])
+        pivots = mirrored.where(f"other = variable AND {eliminated}")
+        pivots = pivots.selectExpr("segment", "other", f"total + {self.penalty} AS pivot")
+        self.inner, self.links = together(
+            self.spark,
+            lambda: stage(remaining.where(f"NOT {eliminated}")).table,
+            lambda: stage(remaining.join(pivots, ["segment", "other"])).table,
+        )
 
-def solve_wide_ridge(entries: DataFrame, layout: Layout, penalty: float) -> LinearWeights:
-    """Solve ridge from the upper triangle `entries` (i, j, total) of the sums of products."""
-    if penalty <= 0:
+    def _slot(self, column: str) -> str:
+        ends = zip(self.core_spans, accumulate(map(len, self.core_spans)))
+        cases = (f"WHEN {in_spans(column, [span])} THEN {column} + {end - span.stop}" for span, end in ends)
+        return f"CASE {' '.join(cases)} END"
+
+    def _weighted(self, terms: DataFrame, vector: DataFrame) -> DataFrame:
+        """Add the vector's `value` to terms. Only core variables meet very many others, and those are broadcast."""
+        is_core = F.expr(in_spans("variable", self.core_spans))
+        weighted = terms.join(F.broadcast(vector.where(is_core)), list(_KEYS))
+        return weighted.union(terms.where(~is_core).join(vector, list(_KEYS))) if self.wide_spans else weighted
+
+    def core_vector(self, values: np.ndarray) -> DataFrame:
+        """A vector from a row of core values per problem."""
+        segments = np.arange(len(values), dtype=np.int32).repeat(len(self.core))
+        columns = [segments, np.tile(self.core, len(values)), values.ravel()]
+        return local_columns(self.spark, columns, "segment int, variable int, value double")
+
+    def eliminated_weights(self, vector: DataFrame) -> DataFrame:
+        """The best `weight` of each eliminated variable, named `other`, when the rest are fixed at `vector`."""
+        best = F.expr("-sum(total * value / pivot) AS weight")
+        return self._weighted(self.links, vector).groupBy("segment", "other").agg(best)
+
+    def product(self, vector: DataFrame) -> DataFrame:
+        """The reduced matrix times `vector`. The label is no unknown, so its own row is left out."""
+        through = self.links.join(self.eliminated_weights(vector), ["segment", "other"])
+        terms = (
+            vector.selectExpr(*_KEYS, f"{self.penalty} * value AS value")
+            .union(self._weighted(self.inner, vector).selectExpr("segment", "other", "total * value"))
+            .union(through.selectExpr(*_KEYS, "total * weight"))
+        )
+        return terms.where(f"variable <> {TARGET}").groupBy(*_KEYS).agg(F.sum("value").alias("value"))
+
+    def core_problems(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per problem the core's block scaled to a unit diagonal, its right-hand side scaled alike, and the scale."""
+        width, slot = len(self.core), self._slot("variable")
+        scaled = self.links.selectExpr("segment", "other", f"{slot} AS slot", "total / sqrt(pivot) AS value").dropna()
+        vectors = scaled.groupBy("segment", "other").agg(F.expr("collect_list(struct(slot, value)) AS v"))
+        kernel = partial(kernels.sum_outer_products, width=width)
+        lost = vectors.select("segment", "v.slot", "v.value").mapInArrow(kernel, kernels.PRODUCTS_SCHEMA)
+        own = self.inner.selectExpr("segment", f"{self._slot('other')} AS i", f"{slot} AS j", "total").where("i <= j")
+        entries = own.union(lost.selectExpr("segment", "i", "j", "-total")).groupBy("segment", "i", "j").sum("total")
+        segment, i, j, total = (column.to_numpy() for column in entries.toArrow().columns)
+
+        blocks = np.zeros((len(self.penalties), width, width))
+        blocks[segment, i, j] = blocks[segment, j, i] = total
+        blocks += self.penalties[:, None, None] * np.diag(self.core >= FIRST_FEATURE)
+        targets = blocks[:, TARGET] * (self.core != TARGET)
+        blocks[:, TARGET] = blocks[:, :, TARGET] = self.core == TARGET
+        scale = np.sqrt(np.diagonal(blocks, axis1=1, axis2=2))
+        return blocks / (scale[:, :, None] * scale[:, None, :]), targets / scale, scale
+
+    def solve_directly(self) -> tuple[DataFrame, Accuracy]:
+        blocks, targets, scale = self.core_problems()
+        solution = np.linalg.solve(blocks, targets[..., None])
+        misses, sizes = (np.linalg.norm(rows, axis=1) for rows in ((blocks @ solution)[..., 0] - targets, targets))
+        accuracy = Accuracy("elimination", 1, float(np.max(misses / np.where(sizes > 0, sizes, 1))), TOLERANCE)
+        return self.core_vector(solution[..., 0] / scale).where(f"variable <> {TARGET}"), accuracy.required()
+
+    def solve_iteratively(self) -> tuple[DataFrame, Accuracy]:
+        blocks, _, scale = self.core_problems()
+        inverses, squares = np.linalg.inv(blocks), self.inner.where("other = variable")
+        diagonal = squares.selectExpr(*_KEYS, f"total + {self.penalty} AS term")
+        diagonal = diagonal.union(self.links.selectExpr(*_KEYS, "-total * total / pivot"))
+        diagonal = diagonal.where(in_spans("variable", self.wide_spans)).groupBy(*_KEYS)
+        diagonal = stage(diagonal.agg(F.sum("term").alias("diagonal"))).table
+
+        def precondition(vector: DataFrame) -> DataFrame:
+            in_core = vector.selectExpr("segment", f"{self._slot('variable')} AS slot", "value").dropna()
+            segment, slot, value = (column.to_numpy() for column in in_core.toArrow().columns)
+            held = np.zeros_like(scale)
+            held[segment, slot] = value
+            divided = vector.join(diagonal, list(_KEYS)).selectExpr(*_KEYS, "value / diagonal")
+            return self.core_vector(np.einsum("sij,sj->si", inverses, held / scale) / scale).union(divided)
+
+        target = stage(self.product(squares.selectExpr(*_KEYS, f"double(variable = {TARGET}) AS value"))).table
+        return conjugate_gradients(target, _KEYS, self.product, precondition, TOLERANCE)
+
+
+def solve_wide_ridge(entries: DataFrame, layout: Layout, penalties: Sequence[float]) -> list[LinearWeights]:
+    """One fit per penalty, from the upper triangle `entries` (segment, i, j, total) of its sums of products.
+
+    The segment is the penalty's place in the list. Spark runs the same jobs however long that is.
+    """
+    if min(penalties) <= 0:
         raise ValueError("a fit this wide needs a positive penalty")
-    system = _ReducedSystem(entries, layout, penalty)
-    label = (system.variables == TARGET).astype(float)
-    target, precondition = together(layout.spark, lambda: system.product(label), system.preconditioner)
-    solution, steps, error = kernels.conjugate_gradients(system.product, target, precondition, TOLERANCE, MAX_STEPS)
-
-    offset = first_indicator(layout)
-    columns = [system.variables[offset:].astype(np.int32), solution[offset:]]
-    solved = local_columns(layout.spark, columns, "variable int, weight double")
-    weights = solved.union(system.eliminated_weights(solution - label))
-    indicators = Lookup.of(weights.select((F.col("variable") - offset).alias("position"), "weight"), "position")
-    accuracy = Accuracy("elimination and conjugate gradients", steps, error, TOLERANCE)
-    return LinearWeights(layout, float(solution[CONSTANT]), solution[FIRST_FEATURE:offset], indicators, accuracy)
+    system = _ReducedSystem(entries, layout, penalties)
+    solution, accuracy = system.solve_iteratively() if system.wide_spans else system.solve_directly()
+    less_label = system.core_vector(-np.ones((len(penalties), len(system.core)))).where(f"variable = {TARGET}")
+    weights = solution.union(system.eliminated_weights(solution.union(less_label)))
+    return as_linear_weights(weights, len(penalties), layout, accuracy)
+
+
+def as_linear_weights(weights: DataFrame, n_segments: int, layout: Layout, accuracy: Accuracy) -> list[LinearWeights]:
+    """One model per segment from a `value` per `variable`. The constant's is the intercept."""
+    weights, offset = stage(weights).table, first_indicator(layout)
+    numeric = np.zeros((n_segments, offset))
+    for segment, variable, value in weights.where(F.col("variable") < offset).collect():
+        numeric[segment, variable] = value
+    models = []
+    for segment, own in enumerate(numeric):
+        levels = weights.where(f"segment = {segment} AND variable >= {offset}")
+        levels = levels.selectExpr(f"variable - {offset} AS position", "value AS weight")
+        indicators = Lookup(levels, layout.vocabulary.width, {}, ("position",))
+        models.append(LinearWeights(layout, float(own[CONSTANT]), own[FIRST_FEATURE:], indicators, accuracy))
+    return models

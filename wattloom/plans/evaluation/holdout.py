@@ -11,7 +11,7 @@ from wattloom.features.encoded import CALENDAR, CYCLIC, PERIOD_COLUMNS, EncodedR
 from wattloom.features.physics import ENCODED, SIDE_INPUTS, open_physics_inputs
 from wattloom.functions.numbers import at_least_zero
 from wattloom.models.consumption import ConsumptionModel
-from wattloom.models.equations import NormalEquations
+from wattloom.models.equations import NormalEquations, RidgeCase
 from wattloom.models.errors import error_measures
 from wattloom.models.linear import DEFAULT_PENALTY, Ridge
 from wattloom.models.meter_sums import MeterSums
@@ -70,8 +70,9 @@ def _measure_others(readings: DataFrame, side: SideTables, penalty: float) -> li
         "mean": (),
     }
     rows = labelled(features.rows).where(~is_training_day())
-    for recipe, used in subsets.items():
-        rows = equations.ridge(penalty, without=set(features.layout.names) - set(used)).score(rows, recipe)
+    cases = [RidgeCase(penalty, without=set(features.layout.names) - set(used)) for used in subsets.values()]
+    for recipe, weights in zip(subsets, equations.ridges(cases)):
+        rows = weights.score(rows, recipe)
     pairs = ", ".join(f"'{recipe}', {recipe}" for recipe in subsets)
     scored = rows.selectExpr(LABEL, f"stack({len(subsets)}, {pairs}) AS (recipe, estimate)")
     scored = scored.withColumn(PREDICTED, at_least_zero(F.col("estimate")))
@@ -86,7 +87,7 @@ def feature_group_ablation(spark: SparkSession, input_dir: str, penalty: float =
     equations = sums.equations()
     groups, errors = list(FEATURE_GROUPS), {}
     if equations.n_rows():
-        models = [equations.ridge(penalty, without=FEATURE_GROUPS[name]) for name in groups]
+        models = equations.ridges([RidgeCase(penalty, without=FEATURE_GROUPS[name]) for name in groups])
         scorer = PhysicsScorer(sums.recipe, side, models)
         rows = scorer.prepare(held_out(readings))
         variants = rows.selectExpr("*", f"explode(sequence(0, {len(groups) - 1})) AS variant")

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from functools import partial
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,29 +11,21 @@ from pyspark.sql import functions as F
 from wattloom.features.physics import open_physics_inputs
 from wattloom.functions.times import month_start
 from wattloom.models.consumption import ConsumptionModel
-from wattloom.models.equations import NormalEquations
+from wattloom.models.equations import RidgeCase
 from wattloom.models.errors import error_measures
 from wattloom.models.linear import DEFAULT_PENALTY, Ridge
 from wattloom.models.meter_sums import MeterSums
 from wattloom.models.scoring import PhysicsScorer
-from wattloom.models.weights import LinearWeights
 from wattloom.operators.lookup import Lookup
 from wattloom.plans.evaluation.days import N_FOLDS, dated, day_fold
 from wattloom.plans.forecasting.physics import MODEL
 from wattloom.schemas import TIME
-from wattloom.session import together
 from wattloom.sources.outputs import Output
 from wattloom.sources.staging import local_rows
 
 PENALTIES = (0.1, 10.0, 1e3, 1e5, 1e7)
 
 
-def _solve_each(equations: NormalEquations, cases: Sequence[tuple[float, Collection[int]]]) -> list[LinearWeights]:
-    """Ridge for each penalty and choice of segments. With nothing to fit on, a model predicts 0."""
-    solved = together(equations.layout.spark, *(partial(equations.ridge, *case) for case in cases), at_once=4)
-    return [weights or LinearWeights.zeros(equations.layout) for weights in solved]
-
-
 def tune_ridge_penalty(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, penalties: Sequence[float] = PENALTIES
 ) -> DataFrame:
@@ -45,8 +36,8 @@ def tune_ridge_penalty(
     readings, side = open_physics_inputs(spark, input_dir)
     sums = MeterSums.of(readings, side, day_fold())
     equations = sums.equations()
-    cases = [(penalty, set(range(N_FOLDS)) - {fold}) for penalty in penalties for fold in range(N_FOLDS)]
-    scorer = PhysicsScorer(sums.recipe, side, _solve_each(equations, cases))
+    cases = [RidgeCase(penalty, set(range(N_FOLDS)) - {fold}) for penalty in penalties for fold in range(N_FOLDS)]
+    scorer = PhysicsScorer(sums.recipe, side, equations.ridges(cases))
     rows = scorer.prepare(dated(readings).withColumn("fold", day_fold()))
     variants = rows.selectExpr("*", f"explode(sequence(0, {len(penalties) - 1})) AS variant")
     scored = scorer.predict(variants, f"variant * {N_FOLDS} + fold")
@@ -71,7 +62,8 @@ def monthly_backtest(
     months, earlier = list(equations.sizes), [0, *accumulate(equations.sizes.values())]
     ready = [at for at in range(len(months)) if earlier[at] >= min_history]
     history = [(months[at], model, earlier[at]) for model, at in enumerate(ready)]
-    scorer = PhysicsScorer(sums.recipe, side, _solve_each(equations, [(penalty, months[:at]) for at in ready or [0]]))
+    models = equations.ridges([RidgeCase(penalty, months[:at]) for at in ready or [0]])
+    scorer = PhysicsScorer(sums.recipe, side, models)
     tested = Lookup(local_rows(spark, history, "day int, model int, n_train bigint"), len(history), {}, ("day",))
     rows = tested.attach(dated(readings).withColumn("day", first_day), "inner")
     return (

@@ -6,6 +6,7 @@ import tempfile
 import threading
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from pathlib import Path
 from typing import Self
 
 import pyarrow as pa
@@ -23,14 +24,14 @@ _setup_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without that setting."""
+    """The folder named by `spark.checkpoint.dir`. A local session without that setting gets a temporary one."""
     context = spark.sparkContext
     with _setup_lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-            folder = tempfile.mkdtemp(prefix="wattloom-")
+            folder = Files(spark).make_temporary_folder(Path(tempfile.gettempdir()).as_uri(), "wattloom")
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -101,14 +102,29 @@ def stage(table: DataFrame) -> Staged:
     return stage_with(table)[0]
 
 
-def stage_columnar(table: DataFrame) -> DataFrame:
+def stage_columnar(table: DataFrame, partition_by: Sequence[str] = (), files: Files | None = None) -> DataFrame:
     """Compute a table once into temporary Parquet files: the better choice for large tables read many times."""
     spark = table.sparkSession
-    path = Files(spark).make_temporary_folder(shared_folder(spark), "wattloom-staged") + "/rows"
-    table.write.parquet(path)
+    path = (files or Files(spark)).make_temporary_folder(shared_folder(spark), "wattloom-staged") + "/rows"
+    (table.hint("rebalance", *partition_by) if partition_by else table).write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 
+class Iteration:
+    """The tables of a loop, each computed from the one before. Only the latest is kept."""
+
+    def __init__(self, spark: SparkSession):
+        self._current, self._spare = Files(spark), Files(spark)
+
+    def advance(self, table: DataFrame, measure: Column) -> tuple[DataFrame, float]:
+        """Store the next table, and return it with the aggregate `measure`, computed in the same pass."""
+        observation = Observation()
+        stored = stage_columnar(table.observe(observation, measure.alias("measure")), files=self._spare)
+        self._current.remove_temporary_folders()
+        self._current, self._spare = self._spare, self._current
+        return stored, observation.get["measure"]
+
+
 def local_columns(spark: SparkSession, columns: Sequence[Sequence], schema: str) -> DataFrame:
     """A small table from Python columns, handed over through Arrow so that reading it needs no Python worker."""
     struct = StructType.fromDDL(schema)
