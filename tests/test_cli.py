@@ -1,8 +1,12 @@
 import pandas as pd
+import pytest
 
 from tests.support.compare import assert_same
+from tests.support.folders import write_tables
+from tests.support.limits import settings
 from wattloom.catalog import jobs
 from wattloom.cli import build_parser, main
+from wattloom.session import TIME_FORMAT
 
 
 def test_options_follow_the_parameters_of_the_job():
@@ -24,6 +28,22 @@ def test_a_job_runs_from_csv_inputs(spark, built, tmp_path, capsys):
     assert_same(spark.read.parquet(f"{tmp_path}/result"), built.table("home_aggregates"))
 
 
+@pytest.mark.parametrize("job", ["physics_forecast", "cyclic_forecast"])
+def test_training_and_scoring_with_iso_times_and_an_undeclared_column(spark, built, tmp_path, job):
+    """Consumption follows the undeclared `tariff` and the hour, so a forecast needs both."""
+    write_tables(tmp_path, built.rows("weather", "homes", "rooms", "persons", "appliances", "other_appliances"))
+    rows = pd.DataFrame([(hour, tariff) for hour in (3, 15) for tariff in range(3)], columns=["hour", "tariff"])
+    used = 100.0 * rows["tariff"] + 5 * rows["hour"]
+    rows = rows.assign(timestamp_local=rows.pop("hour").map("2030-01-01T{:02}:00:00".format))
+    rows = rows.assign(homeid=1, roomid=1, type="sockets")
+    rows.assign(total_consumption_wh=used).to_csv(tmp_path / "readings.csv", index=False)
+    rows.to_csv(tmp_path / "scoring_rows.csv", index=False)
+    options = ["--time-format", "yyyy-MM-dd'T'HH:mm:ss", "--penalty", "1e-4", "--save-result", f"{tmp_path}/result"]
+    with settings(spark, {TIME_FORMAT: ""}):
+        assert main([job, str(tmp_path), *options, "--show", "0"]) == 0
+    assert list(pd.read_parquet(tmp_path / "result").sort_values("id")["predicted"]) == pytest.approx(list(used), abs=0.1)
+
+
 def test_a_missing_input_ends_with_a_message(spark, tmp_path, capsys):
     assert main(["meter_outages", str(tmp_path)]) == 1
     assert "input readings is missing" in capsys.readouterr().err

@@ -5,8 +5,15 @@ import pytest
 from tests.support.brute_force import dense
 from tests.support.compare import assert_same
 from tests.support.folders import write_tables
+from tests.support.plans import shuffled_columns
 from wattloom.catalog import jobs
-from wattloom.schemas import LABEL, SCHEMAS
+from wattloom.features.vocabulary import Vocabulary
+from wattloom.operators import fill
+from wattloom.operators.enrich import SideTables, enriched, with_carried_weather
+from wattloom.operators.readings import stacked
+from wattloom.schemas import DATASETS, LABEL, SCHEMAS, attributes
+from wattloom.sources.inputs import read_inputs
+from wattloom.sources.staging import stage_columnar
 
 # Reports that have a fixed set of rows whatever the inputs hold.
 ROWS_WITHOUT_INPUT = {
@@ -52,3 +59,23 @@ def test_results_do_not_depend_on_size_limits(spark, built, tiny_limits, name):
 def test_the_physics_model_may_have_more_locations_than_fit_in_memory(spark, built, tiny_limits):
     explained = jobs()["explain_forecasts"](spark, built.path)
     assert_same(explained.select("id", "predicted"), dense(built, "physics").forecast(), atol=1e-4)
+
+
+def test_enrichment_shuffles_the_readings_four_times_and_never_with_wide_columns(spark, built, tiny_limits, monkeypatch):
+    staged = []
+    monkeypatch.setattr(fill, "stage_columnar", lambda rows: staged.append(rows) or stage_columnar(rows))
+    tables = read_inputs(spark, built.path, *DATASETS)
+    side = SideTables(tables)
+    result = enriched(with_carried_weather(stacked(tables["readings"], tables["scoring_rows"]), side), side)
+    of_readings = [names for part in (staged[0], result) for names in shuffled_columns(part) if "row_id" in names]
+    # One more is only for the rows whose gap in the weather reaches back beyond their block.
+    assert len([names for names in of_readings if not {"_block", "_salt"} <= names]) == 4
+    assert set().union(*of_readings) & {*attributes("homes"), *attributes("rooms")} == {"location"}
+    assert_same(result, built.table("enrich_readings"))
+
+
+def test_the_cyclic_and_calendar_tables_share_one_vocabulary(spark, built, monkeypatch):
+    learned, fit = [], Vocabulary.fit
+    monkeypatch.setattr(Vocabulary, "fit", lambda columns, *uses: learned.append(columns) or fit(columns, *uses))
+    jobs()["prepare_feature_tables"](spark, built.path, recipes=["calendar", "cyclic"])
+    assert len(learned) == 1

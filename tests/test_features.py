@@ -8,7 +8,7 @@ from wattloom.features.encoded import CYCLIC
 from wattloom.features.physics import NUMERIC, PhysicsRecipe, open_physics_inputs
 from wattloom.features.table import FeatureTable, Layout
 from wattloom.features.vocabulary import INLINE_LEVELS
-from wattloom.operators.enrich import SideTables, enriched
+from wattloom.operators.enrich import SideTables
 from wattloom.operators.readings import stacked
 from wattloom.plans.preparation.enrichment import home_aggregates
 from wattloom.schemas import DATASETS, LABEL
@@ -57,7 +57,7 @@ def test_undeclared_columns_become_features(spark, built):
     tables = read_inputs(spark, built.path, *DATASETS)
     tables["homes"] = tables["homes"].selectExpr("*", "homeid * 2 AS panels", "string(homeid % 2) AS tariff")
     rows = stacked(tables["readings"], tables["scoring_rows"])
-    features = CYCLIC.from_enriched(enriched(rows, SideTables(tables)))
+    features = CYCLIC.from_raw(rows, SideTables(tables))
     assert features.layout.numeric[-1] == "panels"
     assert set(values(features.dense().where("homeid = 3"), "panels", "tariff_0", "tariff_1")) == {(6, 0, 1)}
 

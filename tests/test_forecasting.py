@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests.support.brute_force import dense
-from tests.support.compare import assert_same
+from tests.support.compare import assert_same, values
 from tests.support.folders import write_tables
 from wattloom.features.physics import SIDE_INPUTS
 from wattloom.models.regressor import FeatureMismatch
@@ -142,11 +142,30 @@ def test_gram_matrix(spark, inputs):
 def test_design_matrix(spark, inputs):
     features = dense(inputs, "physics")
     train = features.where(features.rows["split"] == "train")
-    design = np.stack(encoding.design_matrix(spark, inputs.path).toArrow().sort_by("row_id")["design"].to_numpy())
-    assert (design[:, 0] == 1).all()
+    rows = encoding.design_matrix(spark, inputs.path).toArrow().sort_by("row_id").to_pylist()
+    design = np.zeros((len(rows), 1 + train.x.shape[1]))
+    for at, row in enumerate(rows):
+        design[at, row["positions"]] = row["values"]
+    assert (design[:, 0] == 1).all() and {len(row["values"]) for row in rows} == {1 + 44 + 3}
     np.testing.assert_allclose(design[:, 1:], train.x[train.rows["row_id"].argsort()])
 
 
+def test_a_tree_recovers_steps_in_both_physics_terms(spark, tmp_path):
+    """Rooms of over 100 use 500 Wh more, and the hours in which the resident is awake 70 Wh more."""
+    cases = [(room, hour) for room in range(4) for hour in (3, 6, 7, 22, 23)]
+    reports = [(at, f"2021-01-01 {hour:02}:00:00", 1, room, "sockets") for at, (room, hour) in enumerate(cases)]
+    used = [10.0 + 500 * (room >= 2) + 70 * (7 <= hour <= 22) for room, hour in cases]
+    tables = {
+        "readings": [(*report, wh) for report, wh in zip(reports, used)],
+        "scoring_rows": [(*report, None) for report in reports],
+        "rooms": [{"homeid": 1, "roomid": room, "floorarea": 50 + 40 * room} for room in range(4)],
+        "homes": [{"homeid": 1}],
+        "persons": [{"homeid": 1, "personid": 1}],
+        "weather": [],
+    }
+    assert sorted(values(fitting.pluggable_estimator(spark, write_tables(tmp_path, tables).path))) == [*enumerate(used)]
+
+
 def test_a_tree_predicts_a_few_levels_within_the_range_of_the_labels(spark, inputs):
     scored, labels = fitting.pluggable_estimator(spark, inputs.path).toPandas(), dense(inputs, "physics").labelled().y
     assert sorted(scored["id"]) == sorted(inputs.frame("scoring_rows")["id"])

@@ -15,11 +15,13 @@ from wattloom.models import clusters, kernels, vectors
 from wattloom.models.consumption import ConsumptionModel
 from wattloom.models.effects import fit_effects
 from wattloom.models.equations import NormalEquations
-from wattloom.models.linear import Huber, Lasso, NonNegativeRidge, Ridge, minimise_non_negative
+from wattloom.models.linear import Huber, Lasso, NonNegativeRidge, Ridge
 from wattloom.models.meter_sums import MeterSums
 from wattloom.models.mllib import MLlibRegressor
 from wattloom.models.regressor import FeatureMismatch, Regressor
 from wattloom.models.rooms import RoomProfiles, RoomQuantiles
+from wattloom.models.sparse import minimise_non_negative
+from wattloom.models.weights import NotConverged
 from wattloom.schemas import LABEL
 from wattloom.session import DIRECT_WIDTH, GROUP_ROWS
 from wattloom.sources.inputs import read_input
@@ -102,6 +104,18 @@ def test_wide_ridge_equals_the_direct_solution(spark, tmp_path, direct_width, on
     assert_same(Regressor.load(spark, str(tmp_path)).predict(features).select("id", "predicted"), expected, atol=1e-3)
 
 
+@pytest.mark.parametrize("make", [Lasso, NonNegativeRidge])
+def test_sparse_fits_with_more_features_than_one_block_holds(spark, make):
+    label = f"double(50 + 30 * (id % 12 % 5) - id % 7 + 3 * (id % 11)) AS {LABEL}"
+    rows = spark.range(600).selectExpr("id", "id % 7 AS falls", "1e4 + id % 11 AS rises", "string(id % 12) AS c", label)
+    features = FeatureTable.from_columns(rows, ["falls", "rises"], ["c"])
+    expected = make().fit(features).predict(features).select("id", "predicted").toArrow()
+    with settings(spark, {DIRECT_WIDTH.key: "11"}):
+        wide = make().fit(features)
+    assert wide.accuracy()["steps"] > 1
+    assert_same(wide.predict(features).select("id", "predicted"), expected, atol=1e-4)
+
+
 @pytest.mark.parametrize("max_held", [5, 200, 10_000])
 def test_sums_of_products_do_not_depend_on_how_much_a_task_may_hold(monkeypatch, max_held):
     monkeypatch.setattr(kernels, "CHUNK_CELLS", 200)
@@ -170,20 +184,36 @@ def test_fewer_distinct_points_give_fewer_clusters(spark):
     np.testing.assert_allclose(centres, [[1, 0.1], [0, 0.3]])
 
 
-def test_a_lone_outlier_gets_its_cluster_even_if_seeds_come_from_a_sample(spark, monkeypatch):
-    monkeypatch.setattr(clusters, "SEED_POINTS", 60)
+def test_clusters_that_have_not_settled_get_more_steps(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "FIRST_STEPS", 1)
+    monkeypatch.setattr(clusters, "RESTARTS", 1)
+    cloud = np.random.default_rng(2).random((500, 2))
+    clustered, centres = clusters.k_means(points(spark, cloud.tolist()), "id", "at", 2, k=4)
+    nearest = np.linalg.norm(cloud[:, None] - centres, axis=2).argmin(axis=1)
+    assert values(clustered.orderBy("id"), "cluster") == nearest.tolist()
+
+
+def test_a_lone_outlier_gets_its_cluster(spark):
     blobs = np.random.default_rng(2).normal(size=(3000, 2)) + np.tile([[0, 0], [30, 0], [0, 30]], (1000, 1))
     clustered, _ = clusters.k_means(points(spark, [*blobs.tolist(), [900, 900]]), "id", "at", 2, k=4)
     assert values(clustered.orderBy("id"), "cluster") == [0, 1, 2] * 1000 + [3]
 
 
-def test_large_locations_get_the_same_effects_in_several_waves(spark, monkeypatch):
+def test_large_locations_get_the_same_effects_or_none(spark, monkeypatch):
     day = "date_from_unix_date(int(id % 24 % 4 + id % 5)) AS day"
     columns = ("string(id % 24 % 3) AS location", "id % 24 AS homeid", day)
     readings = spark.range(900).selectExpr(*columns, f"double(id % 24 * 3 + id % 5 * 11 + id % 7) AS {LABEL}")
     exact, _ = fit_effects(readings, 10.0)
-    monkeypatch.setattr(vectors, "MAX_LENGTH", 30)
     with settings(spark, {GROUP_ROWS.key: "3"}):
         iterated, accuracy = fit_effects(readings, 10.0)
-    assert accuracy.converged
+        monkeypatch.setattr(vectors, "MAX_STEPS", 1)
+        with pytest.raises(NotConverged):
+            fit_effects(readings, 10.0)
+    assert accuracy.converged and accuracy.steps > 1
     assert_same(iterated, exact, atol=0.05)
+
+
+def test_four_unnamed_columns_are_scored_by_position(spark, built):
+    model = ConsumptionModel().fit(read_input(spark, built.path, "readings"))
+    requests = read_input(spark, built.path, "scoring_rows").drop("id", "predicted")
+    assert_same(model.predict(requests.toDF("_c0", "_c1", "_c2", "_c3")), model.predict(requests))

@@ -2,13 +2,15 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support.compare import assert_same
-from tests.support.folders import write_tables
+from tests.support.compare import assert_same, values
+from tests.support.folders import arrow_table, write_tables
+from tests.support.plans import rows_scanned
 from tests.support.stops import Stopped, stopping_at
 from wattloom.features.table import FeatureFolder
-from wattloom.operators.current import CurrentReadings
+from wattloom.operators.current import CurrentReadings, arrival_batches
 from wattloom.plans.maintenance.readings import refresh_daily_consumption, upsert_readings
 from wattloom.plans.maintenance.side_tables import backfill_late_weather, merge_home_surveys
 from wattloom.plans.preparation.features import RECIPES, prepare_feature_tables
@@ -60,22 +62,46 @@ def test_current_readings_do_not_depend_on_batch_order_or_repeats(spark, built,
     readings, current = read_input(spark, built.path, "readings"), CurrentReadings(spark, str(tmp_path), "week")
     for part in (1, 0, 1):
         current.apply(readings.where(f"pmod(hash(row_id), 2) = {part}"))
-    assert_same(current.table.read(), built.table("upsert_readings"))
+    assert_same(current.read(), built.table("upsert_readings"))
 
 
-def test_a_late_correction_rewrites_only_its_month(spark, tmp_path):
-    readings = [(1, "2021-01-05 10:00:00", 1, 1, "sockets", 90.0), (2, "2021-02-05 10:00:00", 1, 1, "sockets", 7.0)]
+def test_marked_batches_may_come_in_reverse_and_twice(spark, built, tmp_path):
+    batches = list(arrival_batches(read_input(spark, built.path, "readings"), 3))
+    current = CurrentReadings(spark, str(tmp_path))
+    for batch, mark in [*reversed(batches), batches[1]]:
+        current.apply(batch, mark)
+    assert_same(current.read(), built.table("upsert_readings"))
+    assert current.table.mark == batches[-1][1]
+
+
+def test_one_far_row_id_does_not_unbalance_the_batches(spark):
+    rows = spark.range(900).selectExpr(f"IF(id = 0, {2**63 - 1}, id) AS row_id")
+    assert [batch.count() for batch, _ in arrival_batches(rows, 3)] == pytest.approx([300] * 3, abs=10)
+
+
+def test_a_new_day_reads_no_stored_reading_of_earlier_days(spark, tmp_path):
+    current = CurrentReadings(spark, str(tmp_path))
+    for day in range(1, 21):
+        rows = [(100 * day + home, f"2021-01-{day:02} 10:00:00", home, 1, "sockets", 1.0) for home in range(50)]
+        batch = spark.createDataFrame(arrow_table("readings", rows))
+        current.apply(batch)
+    assert rows_scanned(current.on_days_of(batch)) == 50 and current.read().count() == 1000
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 2500
+
+
+def test_a_late_correction_writes_only_its_own_day(spark, tmp_path):
+    days = ["2021-01-05", "2021-01-06", "2021-02-05"]
+    readings = [(at, f"{day} 10:00:00", 1, 1, "sockets", 90.0) for at, day in enumerate(days)]
     refresh_daily_consumption(spark, write_tables(tmp_path / "before", {"readings": readings}).path, tmp_path / "out")
-    january, february = VersionedTable(spark, f"{tmp_path}/out/daily_consumption").folders()
-    assert january.endswith("month=2021-01-01")
+    before = VersionedTable(spark, f"{tmp_path}/out/daily_consumption").folders()
 
     correction = (3, "2021-01-05 10:00:00", 1, 1, "sockets", 4.0)
     later = write_tables(tmp_path / "after", {"readings": [*readings, correction]})
     for _ in range(2):
         refreshed = refresh_daily_consumption(spark, later.path, tmp_path / "out")
         assert_same(refreshed, later.table("refresh_daily_consumption"))
-    folders = VersionedTable(spark, f"{tmp_path}/out/daily_consumption").folders()
-    assert february in folders and january not in folders
+    (added,) = set(VersionedTable(spark, f"{tmp_path}/out/daily_consumption").folders()) ^ set(before)
+    assert added.endswith("month=2021-01-01") and values(spark.read.parquet(added), "total_wh") == [4.0]
 
 
 def test_merging_the_same_home_files_again_changes_nothing(spark, built, tmp_path):

@@ -1,20 +1,27 @@
 """Reading inputs from Parquet and CSV, and writing results that are whole or absent."""
 
+from datetime import datetime
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import values
+from tests.support.folders import write_tables
 from tests.support.limits import settings
+from wattloom.features.physics import SIDE_INPUTS
 from wattloom.plans.loading.deliveries import LoadedTables, load_csv_inputs
 from wattloom.plans.loading.validation import validate_readings
 from wattloom.plans.steps.inputs import side_tables
+from wattloom.plans.steps.values import parse_timestamp
+from wattloom.schemas import TIME
+from wattloom.session import RESULTS_DIR, STRICT, TIME_FORMAT
 from wattloom.sources import versioned
 from wattloom.sources.csv_files import name_by_position, read_inferred_csv
 from wattloom.sources.inputs import InputError, read_input, read_inputs
 from wattloom.sources.outputs import Output
 from wattloom.sources.staging import local_rows, stage_with
-from wattloom.sources.versioned import Partitioning, VersionedTable
+from wattloom.sources.versioned import Merging, Partitioning, VersionedTable
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
 
@@ -97,9 +104,44 @@ def test_staging_counts_rows_once_and_bounds_their_size(spark):
     assert 100 * 1000 < staged.n_bytes < 300 * 1000
 
 
-def test_side_table_sizes(spark, built):
-    sizes = dict(values(side_tables(spark, built.path), "side_table", "n_rows"))
-    assert sizes["rooms"] == built.table("rooms").num_rows and sizes["homes"] >= built.table("homes").num_rows
+def test_one_missing_side_table_puts_all_out_of_use(spark, built, tmp_path):
+    sizes = {name: built.table(name).num_rows for name in SIDE_INPUTS}
+    assert values(side_tables(spark, built.path)) == [(name, True, size, True) for name, size in sizes.items()]
+    partial = write_tables(tmp_path, built.rows(*SIDE_INPUTS[:-1]))
+    expected = [*((name, True, sizes[name], False) for name in SIDE_INPUTS[:-1]), ("weather", False, None, False)]
+    assert values(side_tables(spark, partial.path)) == expected
+
+
+def test_times_in_another_format_or_as_timestamps(spark, tmp_path):
+    """The first time falls into the hour that the session's zone skips in spring."""
+    texts = ["28.03.2021 01:30", "31.02.2021 00:00", None]
+    folder = write_tables(tmp_path, {"readings": [{"row_id": at, TIME: text} for at, text in enumerate(texts)]})
+    with settings(spark, {TIME_FORMAT: "dd.MM.yyyy HH:mm"}):
+        assert values(parse_timestamp(spark, folder.path), TIME) == [datetime(2021, 3, 28, 1, 30), None, None]
+        with settings(spark, {STRICT: "true"}), pytest.raises(Exception, match="not a valid time: 31.02.2021"):
+            parse_timestamp(spark, folder.path).collect()
+
+    typed = read_input(spark, folder.path, "readings").withColumn(TIME, F.expr("TIMESTAMP '2021-06-01 12:00:00.5'"))
+    typed.write.parquet(f"{tmp_path}/typed/readings.parquet")
+    assert values(parse_timestamp(spark, tmp_path / "typed"), TIME) == [datetime(2021, 6, 1, 12)] * 3
+
+
+def test_a_strict_session_fails_on_an_unreadable_count(spark, tmp_path):
+    folder = write_tables(tmp_path, {"other_appliances": [(1, 1, "fan", "5+"), (2, 1, "fan", "some")]})
+    with settings(spark, {STRICT: "true"}), pytest.raises(Exception, match="not a count: some"):
+        read_input(spark, folder.path, "other_appliances").collect()
+
+
+def test_undeclared_columns_are_kept_or_reported(spark, tmp_path, caplog):
+    (tmp_path / "readings.csv").write_text(f"{TIME},homeid,roomid,type,total_consumption_wh,Volts\n,1,1,cooker,5,230\n")
+    assert read_input(spark, tmp_path, "readings", extra=True).dtypes[-1] == ("reading_volts", "bigint")
+    assert not caplog.text
+    assert len(read_input(spark, tmp_path, "readings").columns) == 6 and "readings.volts" in caplog.text
+
+
+def test_results_go_to_their_own_folder(spark, tmp_path):
+    with settings(spark, {RESULTS_DIR: str(tmp_path)}):
+        assert Output(spark, None, "job").folder.startswith(f"{tmp_path}/job-")
 
 
 def failing(spark):
@@ -117,34 +159,33 @@ def test_a_failed_write_leaves_no_result_and_a_finished_one_is_never_replaced(sp
     assert output.read("table").count() == 3
 
 
-def test_a_versioned_table_survives_a_failed_merge_and_skips_a_repeated_batch(spark, tmp_path):
+def test_a_versioned_table_merges_by_key_and_survives_a_failed_batch(spark, tmp_path):
     def opened() -> VersionedTable:
-        return VersionedTable(spark, str(tmp_path), Partitioning("part", "k"))
+        return VersionedTable(spark, str(tmp_path), Partitioning("part", "k"), Merging(["k"], {"v": "sum(v)"}, "v <> 0"))
 
-    def add_up(rows):
-        return rows.groupBy("k").agg(F.sum("v").alias("v"))
+    def stored() -> list:
+        return sorted(values(VersionedTable(spark, str(tmp_path)).read()))
 
-    first, second = (local_rows(spark, rows, "k bigint, v bigint") for rows in ([(0, 1), (1, 2)], [(1, 5)]))
-    opened().merge(first, add_up, mark=0)
-    untouched = opened().folders(["0"])
+    opened().append(local_rows(spark, [(0, 1), (1, 2), (2, 3)], "k bigint, v bigint"), mark=0)
+    untouched = opened().folders()
     with pytest.raises(Exception, match="stopped"):
-        opened().merge(second, lambda _: failing(spark), mark=1)
-    assert sorted(values(opened().read())) == [(0, 1), (1, 2)]
+        opened().append(failing(spark), mark=1)
+    assert stored() == [(0, 1), (1, 2), (2, 3)] and opened().mark == 0
 
-    for _ in range(2):
-        opened().merge(second, add_up, mark=1)
-    assert sorted(values(opened().read())) == [(0, 1), (1, 7)]
-    assert opened().folders(["0"]) == untouched and len(opened().unused_folders()) == 1
+    opened().append(local_rows(spark, [(1, 5), (2, -3)], "k bigint, v bigint"), mark=1)
+    assert stored() == [(0, 1), (1, 7)] and set(untouched) < set(opened().folders())
     with pytest.raises(ValueError, match="partitioned by"):
         VersionedTable(spark, str(tmp_path), Partitioning.by_hash("k"))
 
 
-def test_appending_does_not_pile_up_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_FOLDERS", 2)
-    table = VersionedTable(spark, str(tmp_path), Partitioning("part", "0"))
-    for batch in range(4):
-        table.append(spark.range(batch, batch + 1), batch)
-    assert sorted(values(table.read(), "id")) == [0, 1, 2, 3] and len(table.folders()) == 2
+@pytest.mark.parametrize(("merging", "kept"), [(None, range(8)), (Merging(["k"]), [5, 6, 7])])
+def test_appending_does_not_pile_up_folders(spark, tmp_path, monkeypatch, merging, kept):
+    monkeypatch.setattr(versioned, "FOLDERS_PER_COMPACTION", 3)
+    table = VersionedTable(spark, str(tmp_path), Partitioning(), merging)
+    for batch in range(8):
+        table.append(spark.range(batch, batch + 1).selectExpr("id % 3 AS k", "id"), batch)
+    assert sorted(values(table.read(), "id")) == list(kept)
+    assert len(table.folders()) <= 3 and len(table.unused_folders()) >= 8
 
 
 def test_of_two_writers_of_one_version_only_the_first_succeeds(spark, tmp_path):

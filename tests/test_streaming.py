@@ -1,8 +1,10 @@
 """Streams fed in shuffled order, in several batches, with a stop in the middle of one."""
 
+import json
 import os
 import shutil
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -10,17 +12,22 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
-from tests.support.brute_force import dense, ridge
+from tests.support.brute_force import dense, ridge, rmse
 from tests.support.compare import assert_same, values
-from tests.support.folders import InputFolder, arrow_table
+from tests.support.folders import InputFolder, arrow_table, write_tables
+from tests.support.limits import settings
 from tests.support.stops import stopping_at
+from wattloom.features.physics import open_physics_inputs
 from wattloom.models.regressor import Regressor
-from wattloom.schemas import LABEL
-from wattloom.sources.versioned import VersionedTable
+from wattloom.schemas import DATASETS, LABEL
+from wattloom.session import GROUP_ROWS, SMALL_TABLE_BYTES
+from wattloom.sources import versioned
 from wattloom.streaming import enrichment, episodes, learning, summaries
 
 N_PARTS = 3
+LARGE_SIDE_TABLES = {SMALL_TABLE_BYTES.key: "0", GROUP_ROWS.key: "200", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 class Inbox:
@@ -67,8 +74,8 @@ def run_with_stops(spark, job, inbox: Inbox, output: Path, stop: str | None):
 @pytest.mark.parametrize(
     ("job", "streamed", "stop"),
     [
-        (enrichment.stream_enrich_readings, ["readings"], None),
-        (enrichment.stream_match_weather, ["readings", "weather"], "seen_temperatures/versions/00000002.json"),
+        (enrichment.stream_enrich_readings, ["readings"], "00000002.json"),
+        (enrichment.stream_match_weather, ["readings", "weather"], None),
         (summaries.stream_hourly_weather, ["weather"], "00000002.json"),
         (summaries.stream_location_load, ["readings"], "location_load/versions/00000002.json"),
         (summaries.stream_meter_status, ["readings"], "00000003.json"),
@@ -95,18 +102,82 @@ def test_a_stream_to_which_nothing_has_arrived_yet_is_empty(spark, built, tmp_pa
     assert job(spark, Inbox(built, tmp_path / "in", *streamed).path).count() == 0
 
 
+def rows_written(table: Path) -> list[int]:
+    """The rows that each batch wrote to a versioned table."""
+    writes = sorted((table / "data").iterdir())
+    return [sum(pq.read_metadata(file).num_rows for file in write.rglob("*.parquet")) for write in writes]
+
+
 def test_a_late_reading_unites_episodes_across_partitions_and_leaves_the_others_alone(spark, built, tmp_path):
-    start = datetime(2021, 1, 1)
-    inbox, folders = Inbox(built, tmp_path / "in", "readings"), []
+    start, inbox = datetime(2021, 1, 1), Inbox(built, tmp_path / "in", "readings")
     # The second delivery closes the only gap in four days. The third lies in the middle of the long episode.
     for part, hours in enumerate([[*range(71), *range(72, 96), 500], [71], [40]]):
         rows = [(1000 * part + hour, str(start + timedelta(hours=hour)), 1, 1, "cooker", 600.0) for hour in hours]
         inbox.put("readings", part, arrow_table("readings", rows))
-        stored = episodes.stream_high_use_episodes(spark, inbox.path, tmp_path / "out", period="date")
-        folders.append(VersionedTable(spark, f"{tmp_path}/out/episodes").folders())
+    stored = episodes.stream_high_use_episodes(spark, inbox.path, tmp_path / "out", files_per_batch=1, period="date")
     lone = start + timedelta(hours=500)
     assert sorted(values(stored)) == [(1, start, start + timedelta(hours=95), 97, 600.0), (1, lone, lone, 1, 600.0)]
-    assert [len(current) for current in folders] == [3, 2, 2] and folders[0][-1] == folders[-1][-1]
+    assert rows_written(tmp_path / "out" / "episodes") == [3, 2, 1]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (summaries.stream_location_load, "location_load"),
+        (summaries.stream_meter_status, "meter_status"),
+        (summaries.stream_hourly_weather, "hourly_weather"),
+        (episodes.stream_high_use_episodes, "episodes"),
+        (enrichment.stream_match_weather, None),
+    ],
+)
+def test_the_cost_of_a_batch_does_not_grow_with_the_state(spark, built, tmp_path, monkeypatch, job, table):
+    """Each of 20 days of one month brings a new meter, and corrects a report of the first day once more."""
+    inbox, progress, stop = Inbox(built, tmp_path / "in", "readings", "weather"), [], StreamingQuery.stop
+    home, location = built.frame("homes")[["homeid", "location"]].dropna().iloc[0]
+    readings, weather = [], []
+    for day in range(20):
+        times = [(100 * day + hour, f"2021-03-{day + 1:02} {hour:02}:00:00") for hour in range(6)]
+        readings.append([(*time, int(home), day, "cooker", 600.0) for time in times])
+        readings[-1].append((100 * day + 99, "2021-03-01 00:00:00", int(home), 0, "cooker", 700.0 + day))
+        weather.append([(*time, location, "temperature", "55") for time in times])
+        inbox.put("readings", day, arrow_table("readings", readings[-1]))
+        inbox.put("weather", day, arrow_table("weather", weather[-1]))
+    monkeypatch.setattr(versioned, "FOLDERS_PER_COMPACTION", 100)
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: progress.extend(query.recentProgress) or stop(query))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        result = job(spark, inbox.path, tmp_path / "out", files_per_batch=1)
+
+    whole = {"readings": sum(readings, []), "weather": sum(weather, []), **built.rows("homes")}
+    assert_same(result, write_tables(tmp_path / "whole", whole).table(job.__name__))
+    states = [json.loads(batch.json)["stateOperators"][0] for batch in progress]
+    assert len(states) == 20 and len({state["numRowsUpdated"] for state in states[1:]}) == 1
+    assert table is None or len(set(rows_written(tmp_path / "out" / table)[1:])) == 1
+
+
+@pytest.mark.parametrize(
+    "job", [enrichment.stream_enrich_readings, enrichment.stream_match_weather, summaries.stream_location_load]
+)
+def test_streams_with_side_tables_too_large_to_broadcast(spark, built, job):
+    with settings(spark, LARGE_SIDE_TABLES):
+        assert_same(job(spark, built.path), built.table(job.__name__))
+
+
+def test_models_in_streams_with_side_tables_too_large_to_broadcast(spark, built):
+    refreshed = learning.stream_model_refresh(spark, built.path).toArrow()
+    with settings(spark, LARGE_SIDE_TABLES):
+        assert_same(learning.stream_model_refresh(spark, built.path), refreshed)
+        assert_same(enrichment.stream_forecast(spark, built.path), dense(built, "physics").forecast(), atol=1e-6)
+
+
+def test_a_batch_takes_only_its_own_homes_rooms_and_days_from_large_side_tables(spark, built):
+    readings, side = open_physics_inputs(spark, built.path)
+    matched = built.frame("stream_enrich_readings").query("temperature != 10 and floorarea > 0")
+    with settings(spark, {SMALL_TABLE_BYTES.key: "1000"}):
+        needed = side.needed_by(readings.where(f"row_id = {matched['row_id'].iloc[0]}"))
+        assert not side.homes.is_broadcast and needed.homes.is_broadcast
+        assert (needed.homes.n_rows, needed.rooms.n_rows) == (1, 1)
+        assert len({hour // 24 for hour in values(needed.weather.table, "weather_hour")}) == 1
+    assert all("/day=" in file for file in side._weather_by_day.inputFiles())
 
 
 def test_stream_forecast(spark, inputs, tmp_path):
@@ -133,16 +204,25 @@ def test_the_model_is_swapped_when_one_location_drifts_and_only_then(spark, buil
     moved = set(built.frame("homes").query("location == 'Dryford'")["homeid"])
     raised = [row | {LABEL: (row[LABEL] or 0.0) + 800} if row["homeid"] in moved else row for row in readings]
     inbox = Inbox(built, tmp_path / "in", "readings")
-    for part, rows in enumerate([readings, readings, raised, raised]):
+    numbers = count()
+    deliveries = [[row | {"row_id": next(numbers)} for row in rows] for rows in [readings] * 4 + [raised] * 2]
+    for part, rows in enumerate(deliveries):
         inbox.put("readings", part, arrow_table("readings", rows))
 
-    def run():
-        output = tmp_path / "out"
-        return learning.stream_drift_retraining(spark, inbox.path, output, files_per_batch=1, history_batches=1)
-
-    with stopping_at("models/0000000002"), pytest.raises(StreamingQueryException, match="Stopped"):
-        run()
-    log = run().toPandas()
-    assert log.loc[log["drifted"], ["batch", "location"]].values.tolist() == [[2, "Dryford"]]
-    assert log.groupby("batch")["model_batch"].max().to_dict() == {1: 0, 2: 0, 3: 2}
+    with stopping_at("models/0000000004"), pytest.raises(StreamingQueryException, match="Stopped"):
+        learning.stream_drift_retraining(spark, inbox.path, tmp_path / "out", files_per_batch=1)
+    # Whatever is learned from here on cannot come from reading the first four deliveries again.
+    for part in range(4):
+        inbox.put("readings", part, arrow_table("readings", []))
+    log = learning.stream_drift_retraining(spark, inbox.path, tmp_path / "out", files_per_batch=1).toPandas()
+    assert sorted(log.loc[log["drifted"], ["batch", "location"]].values.tolist()) == [[4, "Dryford"], [5, "Dryford"]]
+    assert log.groupby("batch")["model_batch"].max().to_dict() == {1: 0, 2: 0, 3: 0, 4: 0, 5: 4}
     assert not log.duplicated(["batch", "location"]).any()
+
+    whole = write_tables(tmp_path / "whole", built.rows(*DATASETS) | {"readings": sum(deliveries, [])})
+    train, latest = dense(whole, "physics").labelled(), tmp_path / "out" / "models" / "0000000005"
+    fit, weights = train.ridge(), Regressor.load(spark, str(latest)).weights
+    np.testing.assert_allclose([*weights.numeric, *weights.indicators], fit.weights, atol=1e-4)
+    errors = pd.Series(fit.intercept + train.x @ fit.weights - train.y).groupby(train.rows["location"].to_numpy())
+    stored = pd.read_parquet(latest / "errors").dropna().sort_values("location")
+    np.testing.assert_allclose(stored[["rmse", "bias"]], errors.agg([rmse, "mean"]), atol=1e-4)

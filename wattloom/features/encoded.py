@@ -8,12 +8,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import NumericType, StringType
 
-from wattloom.features.side import SideFeatures
+from wattloom.features.side import with_dwelling_features
 from wattloom.features.table import FeatureTable, Layout, first_values
 from wattloom.features.vocabulary import Vocabulary, count_uses
 from wattloom.functions.times import calendar_categories, cyclic_coordinates
 from wattloom.operators.columns import as_features, numeric_columns, text_columns
-from wattloom.operators.enrich import ENRICHED_COLUMNS, SideTables, with_carried_weather
+from wattloom.operators.enrich import SideTables, with_carried_weather
 from wattloom.operators.homes import HOME_TOTALS
 from wattloom.operators.weather import MEASURES
 from wattloom.schemas import METER, ROOM, TIME, attributes
@@ -39,6 +39,13 @@ class EncodedRecipe:
         """The same recipe with some text columns left unencoded."""
         return replace(self, encoded=tuple(name for name in self.encoded if name not in columns))
 
+    def with_extras(self, extras: Sequence[DataFrame]) -> EncodedRecipe:
+        """The same recipe with all columns of these tables as well: numbers as they are, and text as indicators."""
+        numbers, texts = ([name for table in extras for name in of(table)] for of in (numeric_columns, text_columns))
+        of_time = self.time_columns(TIME)
+        encoded = sorted((*self.encoded, *texts), key=lambda name: name in of_time)
+        return replace(self, numeric=(*self.numeric, *numbers), encoded=tuple(encoded))
+
     def learn_layout(self, rows: DataFrame, side: SideTables, with_weather: DataFrame | None = None) -> Layout:
         """Find the levels that tagged rows use. Rows are counted per meter first, and only then joined to text.
 
@@ -46,33 +53,24 @@ class EncodedRecipe:
         """
         timed = (with_weather or side.with_weather(rows)).withColumns(self.time_columns(TIME))
         per_meter = side.with_dwelling(count_uses(rows, *METER))
-        per_moment = [name for name in self.encoded if name not in DWELLING_TEXT]
+        per_moment = [name for name in self.encoded if name not in per_meter.columns]
         uses = [per_meter, count_uses(timed, *per_moment)] if per_moment else [per_meter]
         return Layout(self.numeric, Vocabulary.fit(self.encoded, *uses))
 
     def from_raw(self, rows: DataFrame, side: SideTables) -> FeatureTable:
-        """Features of tagged raw rows. Homes and rooms are encoded before they are joined."""
+        """Features of tagged raw rows. Undeclared columns of the rows, homes and rooms become features too."""
         carried = in_background(side.spark, lambda: with_carried_weather(rows, side))
-        origin = first_values(rows, ROOM)
+        origin, recipe = first_values(rows, ROOM), self.with_extras(side.extra_columns(rows))
         # Repeating broadcast joins is quicker than waiting for the fill, but repeating shuffle joins is not.
-        layout = self.learn_layout(rows, side, None if side.is_weather_broadcast else carried.result())
-        joined = layout.vocabulary.with_indicators(carried.result().withColumns(self.time_columns(TIME)))
-        own = dict.fromkeys(set(self.numeric) & set(joined.columns), 0.0)
-        for lookup in (side.homes, side.rooms):
-            joined = SideFeatures.of(lookup, layout).attach(joined)
-        return FeatureTable(as_features(joined, own), layout, origin)
-
-    def from_enriched(self, enriched: DataFrame) -> FeatureTable:
-        """Features of an enriched table, which needs no side table any more.
-
-        Columns beyond the declared ones become features too: numbers as they are, and text as indicators.
-        """
-        extra = enriched.drop(*ENRICHED_COLUMNS)
-        numeric, encoded = (*self.numeric, *numeric_columns(extra)), (*self.encoded, *text_columns(extra))
-        timed = enriched.withColumns(self.time_columns(TIME))
-        groups = [[name for name in encoded if (name in DWELLING_TEXT) == fixed] for fixed in (True, False)]
-        words = Vocabulary.fit(encoded, *(count_uses(timed, *group) for group in groups if group))
-        return FeatureTable.in_layout(timed, Layout(numeric, words))
+        layout = recipe.learn_layout(rows, side, None if side.is_weather_broadcast else carried.result())
+        return replace(recipe.from_carried(carried.result(), side, layout.vocabulary), origin=origin)
+
+    def from_carried(self, carried: DataFrame, side: SideTables, words: Vocabulary) -> FeatureTable:
+        """Features of rows with carried weather, under a vocabulary that begins with this recipe's text columns."""
+        layout = Layout(self.numeric, words.leading(self.encoded))
+        timed = carried.withColumns(self.time_columns(TIME))
+        own = dict.fromkeys(set(self.numeric) & set(timed.columns), 0.0)
+        return FeatureTable(as_features(with_dwelling_features(timed, side, layout), own), layout)
 
 
 CYCLIC = EncodedRecipe(

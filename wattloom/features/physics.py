@@ -23,7 +23,7 @@ from wattloom.functions.physics import (
 from wattloom.operators.columns import as_features
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.homes import with_zero_counts
-from wattloom.operators.lookup import Lookup
+from wattloom.operators.lookup import Lookup, Sizes
 from wattloom.operators.ranks import overall_median
 from wattloom.operators.readings import with_parsed_time
 from wattloom.operators.weather import MEASURES, attach_weather
@@ -80,6 +80,11 @@ def open_physics_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, Si
     return tables["readings"], physics_side_tables(tables)
 
 
+def numeric_features(readings: DataFrame, side: SideTables) -> tuple[str, ...]:
+    """`NUMERIC`, and then the undeclared columns of readings, homes and rooms, which are read as numbers too."""
+    return (*NUMERIC, *(name for table in side.extra_columns(readings) for name in table.columns))
+
+
 def signals() -> dict[str, Column]:
     """What changes between the readings of one meter, for rows with a parsed time and weather. Gaps are filled."""
     return {
@@ -114,8 +119,10 @@ def with_physics_terms(rows: DataFrame, side: SideTables, floorarea: float | Non
 
     `floorarea` stands in for an unknown area; without it, such a row's heat loss is null.
     """
-    at_home = with_zero_counts(side.homes.only("location", "num_residents").attach(with_parsed_time(rows)))
-    joined = side.rooms.only("room_type", "floorarea").attach(attach_weather(at_home, side.weather.only("temperature")))
+    sizes = side.key_sizes(rows)
+    at_home = with_zero_counts(side.homes.only("location", "num_residents").attach(with_parsed_time(rows), sizes=sizes))
+    outside = attach_weather(at_home, side.weather.only("temperature"), sizes=sizes)
+    joined = side.rooms.only("room_type", "floorarea").attach(outside, sizes=sizes)
     filled = joined.withColumn("temperature", temperature_or_default("temperature"))
     return filled.withColumns(_physics_terms(F.coalesce("floorarea", F.lit(floorarea))))
 
@@ -133,7 +140,13 @@ class PhysicsRecipe:
 
         The physics terms need both `floorarea` and `num_residents` among them.
         """
-        per_room = count_uses(readings, *ROOM)
+        return cls.of_uses(count_uses(readings, *ROOM), side, only, only or numeric_features(readings, side))
+
+    @classmethod
+    def of_uses(
+        cls, per_room: DataFrame, side: SideTables, only: Sequence[str] | None = None, numeric: Sequence[str] = NUMERIC
+    ) -> PhysicsRecipe:
+        """Learn from the readings' `count_uses` per room, which is all that matters of them."""
         if only is not None:
             median = median_floorarea(per_room, side.rooms) if "floorarea" in only else None
             return cls(Layout.of_numbers(side.spark, only), median)
@@ -142,7 +155,7 @@ class PhysicsRecipe:
         vocabulary, median = together(
             side.spark, lambda: Vocabulary.fit(ENCODED, with_text), lambda: median_floorarea(per_room, side.rooms)
         )
-        return cls(Layout(NUMERIC, vocabulary), median)
+        return cls(Layout(tuple(numeric), vocabulary), median)
 
     def save(self, path: str) -> None:
         self.layout.save(path)
@@ -160,10 +173,14 @@ class PhysicsRecipe:
 
     def transform(self, rows: DataFrame, side: SideTables, keep: Sequence[str] = ()) -> FeatureTable:
         """Features of raw rows, static or streaming, with `location` and the side tables' text columns in `keep`."""
-        homes, rooms = self.side_features(side)
+        (homes, rooms), sizes = self.side_features(side), side.key_sizes(rows)
+        at_home = homes.attach(with_parsed_time(rows), ["location", *keep], sizes)
         # The room's features are joined last, so that they never pass through a shuffle.
-        located = attach_weather(homes.attach(with_parsed_time(rows), ["location", *keep]), side.weather)
-        return FeatureTable(with_varying_features(_with_room(located, rooms, keep)), self.layout)
+        joined = _with_room(attach_weather(at_home, side.weather, sizes=sizes), rooms, keep, sizes)
+        if extras := dict.fromkeys((name for name in self.layout.numeric if name not in NUMERIC), 0.0):
+            absent = {name: F.lit(0.0) for name in extras if name not in joined.columns}
+            joined = as_features(joined, extras).withColumns(absent)
+        return FeatureTable(with_varying_features(joined), self.layout)
 
     def with_fixed_features(self, meters: DataFrame, side: SideTables) -> DataFrame:
         """Add `FIXED` and `indicators` to rows that have the meter columns, which become doubles."""
@@ -171,6 +188,6 @@ class PhysicsRecipe:
         return _with_room(homes.attach(meters), rooms)
 
 
-def _with_room(rows: DataFrame, rooms: SideFeatures, keep: Sequence[str] = ()) -> DataFrame:
+def _with_room(rows: DataFrame, rooms: SideFeatures, keep: Sequence[str] = (), sizes: Sizes | None = None) -> DataFrame:
     is_needed = rooms.defaults or rooms.null_indicators or keep
-    return as_features(rooms.attach(rows, keep) if is_needed else rows, dict.fromkeys(METER, 0.0))
+    return as_features(rooms.attach(rows, keep, sizes) if is_needed else rows, dict.fromkeys(METER, 0.0))

@@ -6,11 +6,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattloom.features.table import Layout
 from wattloom.functions.sql_text import double_literal, quoted
 from wattloom.operators.columns import as_features
-from wattloom.operators.lookup import Lookup
+from wattloom.operators.enrich import SideTables
+from wattloom.operators.lookup import Lookup, Sizes
 
 
 @dataclass(frozen=True, eq=False)
@@ -30,7 +32,7 @@ class SideFeatures:
         table = words.with_indicators(as_features(lookup.table, defaults))
         return cls(lookup.derive(table, indicators=16 + 8 * len(nulls)), defaults, nulls)
 
-    def attach(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    def attach(self, rows: DataFrame, keep: Sequence[str] = (), sizes: Sizes | None = None) -> DataFrame:
         """Add the numeric features, extend the rows' `indicators`, and bring along the table's columns in `keep`.
 
         The features cross the join as one struct. As separate columns they would make Spark's generated
@@ -43,7 +45,16 @@ class SideFeatures:
         absent = [f"{double_literal(value)} AS {quoted(name)}" for name, value in self.defaults.items()]
         absent.append(f"CAST(array({', '.join(map(str, self.null_indicators))}) AS ARRAY<INT>) AS indicators")
         own = [*(quoted(name) for name in rows.columns if name != "indicators"), *keep]
-        joined = packed.attach(rows).selectExpr("*", f"coalesce(_side, struct({', '.join(absent)})) AS _found")
+        joined = packed.attach(rows, sizes=sizes)
+        joined = joined.selectExpr("*", f"coalesce(_side, struct({', '.join(absent)})) AS _found")
         has_own = "indicators" in rows.columns
         merged = "sort_array(concat(indicators, _found.indicators))" if has_own else "_found.indicators"
         return joined.selectExpr(*own, *(f"_found.{quoted(name)}" for name in self.defaults), f"{merged} AS indicators")
+
+
+def with_dwelling_features(rows: DataFrame, side: SideTables, layout: Layout) -> DataFrame:
+    """Encode the rows' own text, and add the features of their homes and rooms, encoded before they are joined."""
+    homes, rooms = (SideFeatures.of(lookup, layout) for lookup in (side.homes, side.rooms))
+    own = layout.vocabulary.with_indicators(rows).withColumnRenamed("indicators", "_own")
+    joined = side.per_dwelling(own, lambda dwellings: rooms.attach(homes.attach(dwellings)))
+    return joined.withColumn("indicators", F.sort_array(F.concat("_own", "indicators"))).drop("_own")

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.features.vocabulary import Vocabulary, count_uses
@@ -19,7 +19,7 @@ from wattloom.session import together
 from wattloom.sources.files import Files
 from wattloom.sources.outputs import Output
 
-MAX_DENSE_COLUMNS = 4096
+_SHAPE = "_shape.json"
 
 
 def first_values(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:
@@ -107,11 +107,16 @@ class FeatureTable:
         """The columns that are stored: split, row id, features, and the label last."""
         return self.rows.selectExpr("split", "row_id", *map(quoted, self.layout.numeric), "indicators", LABEL)
 
+    def design(self) -> DataFrame:
+        """The rows with the `positions` and `values` of a 1, the numeric features, and the indicators that are 1."""
+        numbers = ["1D", *map(quoted, self.layout.numeric)]
+        positions = f"concat(sequence(0, {len(numbers) - 1}), transform(indicators, at -> at + {len(numbers)}))"
+        values = f"concat(array({', '.join(numbers)}), array_repeat(1D, size(indicators)))"
+        return self.rows.withColumns({"positions": F.expr(positions), "values": F.expr(values)})
+
     def dense(self) -> DataFrame:
         """The rows with a named 0/1 column for each indicator, for tools that need a plain matrix."""
         words = self.layout.vocabulary
-        if words.width > MAX_DENSE_COLUMNS:
-            raise ValueError(f"{words.width} indicators are too many for one column each; use the indicators array")
         kept = [name for name in self.rows.columns if name != "indicators" and name not in words.sizes]
         taken, flags = {name.lower() for name in kept}, []
         for position, name in sorted(words.named().select("position", "feature").collect()):
@@ -144,6 +149,10 @@ class FeatureFolder:
         if missing := self.missing_parts():
             self._write(build(), missing)
 
+    def shape(self, split: str) -> dict[str, int]:
+        """A stored split's `n_rows`, `n_features` and `n_labelled`, as counted while it was written."""
+        return self.output.files.read_json(self.output.path(f"{split}/{_SHAPE}"))
+
     def load(self) -> FeatureTable:
         spark = self.output.spark
         rows = spark.read.parquet(self.output.path(TRAIN), self.output.path(SCORE))
@@ -154,9 +163,12 @@ class FeatureFolder:
             if part == "layout":
                 with self.output.drafting(part) as draft:
                     return features.layout.save(draft, listing=True)
-            rows = features.split(part).published()
-            stored, counts = self.output.write_with(part, rows, n_labelled=F.count_if(is_finite(LABEL)))
-            self.output.report(f"{part}_shape", n_features=features.layout.width, **counts)
-            return stored
+            rows, counts = features.split(part).published(), Observation()
+            totals = F.count("*").alias("n_rows"), F.count_if(is_finite(LABEL)).alias("n_labelled")
+            with self.output.drafting(part) as draft:
+                rows.observe(counts, *totals).write.parquet(draft)
+                self.output.files.write_json(f"{draft}/{_SHAPE}", {"n_features": features.layout.width, **counts.get})
+            self.output.report(f"{part}_shape", **self.shape(part))
+            return self.output.spark.read.schema(rows.schema).parquet(self.output.path(part))
 
         return together(self.output.spark, *(partial(write, part) for part in parts))

@@ -115,6 +115,14 @@ class Vocabulary:
         wanted = self.table.where(f"level IS NOT NULL AND {_is_any_of(self.wide_columns)}")
         return stage(wanted.select("position", "column_name", "level"))
 
+    def leading(self, columns: Sequence[str]) -> Vocabulary:
+        """The vocabulary of the first few columns, which keep their positions."""
+        if list(columns) != list(self.sizes)[: len(columns)]:
+            raise ValueError(f"the vocabulary does not begin with {', '.join(columns)}")
+        sizes = {name: self.sizes[name] for name in columns}
+        inline = {name: levels for name, levels in self.inline.items() if name in sizes}
+        return Vocabulary(sizes, inline, self.table.where(F.col("position") < sum(sizes.values())))
+
     def same_as(self, other: Vocabulary) -> bool:
         """Whether every position means the same in both."""
         if self is other:

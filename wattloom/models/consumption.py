@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.features.physics import NUMERIC, SIDE_INPUTS, PhysicsRecipe, physics_side_tables
+from wattloom.features.physics import NUMERIC, SIDE_INPUTS, PhysicsRecipe, numeric_features, physics_side_tables
 from wattloom.features.table import FeatureTable, Layout
 from wattloom.functions.sql_text import quoted
 from wattloom.models.linear import LeastSquares, Ridge
@@ -20,7 +20,8 @@ from wattloom.models.weights import LinearWeights
 from wattloom.operators.columns import numeric_columns
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.readings import with_parsed_time
-from wattloom.schemas import LABEL, PREDICTED
+from wattloom.schemas import LABEL, PREDICTED, REQUEST_SCHEMA
+from wattloom.sources.csv_files import name_by_position
 from wattloom.sources.files import Files
 from wattloom.sources.inputs import missing_inputs, read_inputs
 
@@ -38,7 +39,7 @@ def available_side_tables(spark: SparkSession, folder: str, unavailable: Sequenc
     if missing:
         log.warning("side tables unavailable: %s; using only the rows' own numeric columns", ", ".join(missing))
         return None
-    return physics_side_tables(read_inputs(spark, folder, *SIDE_INPUTS))
+    return physics_side_tables(read_inputs(spark, folder, *SIDE_INPUTS, extra=True))
 
 
 def own_numbers(rows: DataFrame) -> FeatureTable:
@@ -60,7 +61,7 @@ class ConsumptionModel:
         self.recipe: PhysicsRecipe | None = None
 
     @classmethod
-    def of_parts(cls, side: SideTables, recipe: PhysicsRecipe, regressor: Regressor) -> ConsumptionModel:
+    def of_parts(cls, side: SideTables | None, recipe: PhysicsRecipe | None, regressor: Regressor) -> ConsumptionModel:
         """A model from a recipe and a regressor that was fitted on that recipe's features."""
         model = cls(side, regressor)
         model.recipe = recipe
@@ -71,7 +72,7 @@ class ConsumptionModel:
         chosen = readings if when is None else with_parsed_time(readings).where(when)
         if self.side is None:
             self.regressor.fit(own_numbers(chosen))
-        elif self._works_from_sums(self.only or NUMERIC):
+        elif self._works_from_sums(self.only or numeric_features(readings, self.side)):
             sums = MeterSums.of(readings, self.side, None if when is None else F.when(when, 0), self.only)
             self.recipe = sums.recipe
             self.regressor.fit_equations(sums.equations())
@@ -83,8 +84,12 @@ class ConsumptionModel:
     def predict(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Raw rows, static or streaming, unchanged but for their `predicted` column.
 
-        `keep` names text columns of their homes or rooms to add, by which results can be grouped.
+        `keep` names text columns of their homes or rooms to add, by which results can be grouped. Four columns
+        without any name that the model knows are taken to be time, home, room and circuit.
         """
+        known = {*REQUEST_SCHEMA.names, *(self.regressor.layout.names if self.regressor.layout else ())}
+        if len(rows.columns) == len(REQUEST_SCHEMA) and known.isdisjoint(rows.columns):
+            rows = name_by_position(rows)
         # Features take the names of the raw columns that they come from, so copies of those ride along.
         names = [name for name in rows.columns if name != PREDICTED]
         copies = (f"{quoted(name)} AS _raw_{at}" for at, name in enumerate(names))

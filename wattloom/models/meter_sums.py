@@ -7,22 +7,26 @@ to one row per meter, and the normal equations follow exactly (the law of total
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.features.physics import VARYING, Line, PhysicsRecipe, signals
+from wattloom.features.vocabulary import count_uses
+from wattloom.functions.sql_text import double_literal
 from wattloom.models.equations import NormalEquations
+from wattloom.models.weights import LinearWeights
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.readings import labelled
 from wattloom.schemas import LABEL, METER, ROOM
 from wattloom.session import together
 from wattloom.sources.staging import Staged, stage_with
 
-_LINES = {LABEL: Line(LABEL), **VARYING}
+LINES = {LABEL: Line(LABEL), **VARYING}
 
 
 def product_sums(names: Sequence[str]) -> list[Column]:
@@ -48,6 +52,16 @@ def labelled_signals(readings: DataFrame, side: SideTables) -> DataFrame:
     return side.near_room_mates(side.with_weather(labelled(readings))).withColumns(signals())
 
 
+def meter_totals(readings: DataFrame, side: SideTables) -> DataFrame:
+    """Per meter, all that a fit needs of some raw readings. The totals of several batches can be `added_up`."""
+    sums = labelled_signals(readings, side).groupBy(*METER).agg(*product_sums([LABEL, *signals()]))
+    return added_up(sums.unionByName(count_uses(readings, *METER), allowMissingColumns=True))
+
+
+def added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*METER).agg(*(F.sum(name).alias(name) for name in totals.columns if name not in METER))
+
+
 @dataclass(frozen=True, eq=False)
 class MeterSums:
     """The physics recipe learned from some readings, and their sums per meter and segment."""
@@ -71,15 +85,43 @@ class MeterSums:
             sums = rows.groupBy("segment", *METER).agg(*product_sums([LABEL, *signals()]))
             return stage_with(sums, **typical_ids())
 
-        recipe, (sums, origin) = together(side.spark, lambda: PhysicsRecipe.fit(readings, side, only), summed)
+        uses = count_uses(readings, *ROOM)
+        recipe, (sums, origin) = together(side.spark, lambda: PhysicsRecipe.of_uses(uses, side, only), summed)
         return cls(recipe, side, sums.table.where("segment IS NOT NULL"), origin)
 
+    @classmethod
+    def of_totals(cls, totals: DataFrame, side: SideTables) -> MeterSums:
+        """From `meter_totals`, with the same result as from the readings behind them."""
+        staged, origin = stage_with(totals, **typical_ids())
+        recipe = PhysicsRecipe.of_uses(staged.table.select(*ROOM, "n_train", "n_score"), side)
+        return cls(recipe, side, staged.table.where("n > 0"), origin)
+
+    def mean_rows(self) -> DataFrame:
+        """A feature row for each meter and segment: the mean features and label of its `n` readings."""
+        means = (f"{line.at(f'sum_{line.signal} / n')} AS {name}" for name, line in LINES.items())
+        return self.recipe.with_fixed_features(self.sums, self.side).selectExpr("*", *means)
+
     def equations(self) -> NormalEquations:
         """The normal equations of the recipe's features."""
-        means = (f"{line.at(f'sum_{line.signal} / n')} AS {name}" for name, line in _LINES.items())
-        groups = self.recipe.with_fixed_features(self.sums, self.side).selectExpr("*", *means)
         scatter = {
             (a, b): f"{one.slope} * {other.slope} * {centred_sum(one.signal, other.signal)}"
-            for (a, one), (b, other) in combinations_with_replacement(_LINES.items(), 2)
+            for (a, one), (b, other) in combinations_with_replacement(LINES.items(), 2)
         }
-        return NormalEquations.of_groups(groups, self.recipe.layout, self.origin, "n", scatter)
+        return NormalEquations.of_groups(self.mean_rows(), self.recipe.layout, self.origin, "n", scatter)
+
+    def errors_by_location(self, weights: LinearWeights) -> DataFrame:
+        """The `rmse` and `bias` of a linear model on the summed readings, before negative estimates are raised to 0."""
+        factors = {LABEL: -1.0, **dict(zip(weights.layout.numeric, weights.numeric))}
+        slopes = defaultdict(list)
+        for name, line in LINES.items():
+            slopes[line.signal].append(f"{double_literal(factors[name])} * {line.slope}")
+        within = " + ".join(
+            f"{1 + (a != b)} * ({' + '.join(slopes[a])}) * ({' + '.join(slopes[b])}) * {centred_sum(a, b)}"
+            for a, b in combinations_with_replacement(slopes, 2)
+        )
+        meters = weights.score(replace(self, sums=self.side.with_location(self.sums)).mean_rows(), "estimate")
+        meters = meters.selectExpr("location", "n", f"estimate - {LABEL} AS error", f"{within} AS scatter")
+        return meters.groupBy("location").agg(
+            F.expr("sqrt(greatest(sum(n * error * error + scatter), 0D) / sum(n)) AS rmse"),
+            F.expr("sum(n * error) / sum(n) AS bias"),
+        )

@@ -19,7 +19,7 @@ from wattloom.functions.numbers import at_least_zero
 from wattloom.functions.sql_text import double_array, finite_double
 from wattloom.models.weights import LinearWeights
 from wattloom.operators.enrich import SideTables
-from wattloom.operators.lookup import Lookup
+from wattloom.operators.lookup import Lookup, Sizes
 from wattloom.operators.readings import with_parsed_time
 from wattloom.operators.weather import attach_weather
 from wattloom.schemas import METER, PREDICTED
@@ -38,10 +38,10 @@ class PhysicsScorer:
 
         The time gets parsed; other columns stay as they are.
         """
-        homes, rooms = self.recipe.side_features(self.side)
-        in_room = self._with_parts(with_parsed_time(rows), rooms, "_room_parts", "floorarea", keep)
-        at_home = self._with_parts(in_room, homes, "_home_parts", "num_residents", ["location", *keep])
-        return with_varying_features(attach_weather(at_home, self.side.weather))
+        (homes, rooms), sizes = self.recipe.side_features(self.side), self.side.key_sizes(rows)
+        in_room = self._with_parts(with_parsed_time(rows), rooms, "_room_parts", "floorarea", keep, sizes)
+        at_home = self._with_parts(in_room, homes, "_home_parts", "num_residents", ["location", *keep], sizes)
+        return with_varying_features(attach_weather(at_home, self.side.weather, sizes=sizes))
 
     def estimate(self, model: int | str) -> Column:
         """On prepared rows, the estimate, which may be negative, of the model whose number `model` gives as SQL."""
@@ -57,7 +57,13 @@ class PhysicsScorer:
         return prepared.withColumn(column, self.estimate(model)).withColumn(column, at_least_zero(F.col(column)))
 
     def _with_parts(
-        self, rows: DataFrame, features: SideFeatures, column: str, factor: str, keep: Sequence[str]
+        self,
+        rows: DataFrame,
+        features: SideFeatures,
+        column: str,
+        factor: str,
+        keep: Sequence[str],
+        sizes: Sizes | None,
     ) -> DataFrame:
         """Join each model's weighted sum of one side table's features, and the `factor` of a physics term."""
         names = [name for name in features.defaults if name == factor or self._numeric[name].any()]
@@ -67,7 +73,7 @@ class PhysicsScorer:
         parts = f"transform({double_array(weights)}, (w, model) -> {products} + {level_sum}) AS {column}"
         kept = (name for name in table.columns if name in keep)
         narrow = table.selectExpr(*features.lookup.keys, *kept, factor, parts)
-        joined = features.lookup.derive(narrow, **{column: 16 + 9 * len(self.models)}).attach(rows)
+        joined = features.lookup.derive(narrow, **{column: 16 + 9 * len(self.models)}).attach(rows, sizes=sizes)
         absent = weights @ [features.defaults[name] for name in names] + self._levels.total(features.null_indicators)
         defaults = {column: F.expr(double_array(absent)), factor: F.lit(features.defaults[factor])}
         return joined.withColumns({name: F.coalesce(name, default) for name, default in defaults.items()})

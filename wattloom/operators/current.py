@@ -2,68 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.operators.lookup import Lookup
 from wattloom.operators.readings import usable
 from wattloom.schemas import LABEL, METER, TIME
-from wattloom.sources.outputs import Output
-from wattloom.sources.versioned import Partitioning, VersionedTable
+from wattloom.sources.staging import stage_with
+from wattloom.sources.versioned import Merging, Partitioning, VersionedTable
+
+_NEWEST_REPORT = Merging(
+    (*METER, TIME, "day"),
+    {"row_id": "max(row_id)", "first_row_id": "min(first_row_id)", LABEL: f"max_by({LABEL}, row_id)"},
+)
 
 
 def arrival_batches(
     rows: DataFrame, n_batches: int, after: int | None = None
 ) -> Iterator[tuple[DataFrame, int | None]]:
-    """Cut the rows that arrived after `row_id` `after` into consecutive batches, each with its highest `row_id`.
+    """Cut the rows that arrived after `row_id` `after` into about equal batches, each with its highest `row_id`.
 
     Without such rows there is one empty batch, so that a table always comes into being.
     """
     pending = rows if after is None else rows.where(F.col("row_id") > after)
-    low, high = pending.agg(F.min("row_id"), F.max("row_id")).first()
+    quantiles = F.percentile_approx("row_id", [part / n_batches for part in range(1, n_batches + 1)], 100 * n_batches)
+    low, high, cuts = pending.agg(F.min("row_id"), F.max("row_id"), quantiles).first()
     if low is None:
         yield pending, after
         return
-    for end in sorted({low + (high - low) * part // n_batches for part in range(1, n_batches + 1)}):
+    for end in sorted({high, *(cut for cut in cuts[:-1] if low <= cut < high)}):
         yield pending.where(F.col("row_id").between(low, end)), end
         low = end + 1
 
 
-def _newest(reports: DataFrame) -> DataFrame:
-    return reports.groupBy(*METER, TIME).agg(
-        F.max("row_id").alias("row_id"),
-        F.min("first_row_id").alias("first_row_id"),
-        F.max_by(LABEL, "row_id").alias(LABEL),
-    )
-
-
 class CurrentReadings:
-    """One stored row per meter and time. Batches may be cut anyhow, come in any order and come twice."""
+    """One row per meter and time. Batches may be cut anyhow, come in any order and come twice."""
 
     def __init__(self, spark: SparkSession, path: str, period: str = "month"):
-        self.table = VersionedTable(spark, path, Partitioning.by_period(TIME, period))
-
-    def apply(self, readings: DataFrame, mark: int | None = None) -> list[str]:
-        """Merge raw readings into the table and return the periods that they touch."""
-        return self.table.merge(usable(readings).withColumn("first_row_id", F.col("row_id")), _newest, mark)
-
-
-class LiveSummary:
-    """A stored summary of the current readings, recomputed for just the periods that a batch touches.
-
-    A correction has to take an earlier value out of a sum or a maximum, so the readings are kept too.
-    `summarise` must not mix periods, and `time` names the column that places its rows in one.
-    """
-
-    def __init__(
-        self, output: Output, name: str, summarise: Callable[[DataFrame], DataFrame], time: str, period: str = "month"
-    ):
-        self.current = CurrentReadings(output.spark, output.path("current_readings"), period)
-        self.table = VersionedTable(output.spark, output.path(name), Partitioning.by_period(time, period))
-        self.summarise = summarise
+        self.table = VersionedTable(spark, path, Partitioning.by_period("day", period), _NEWEST_REPORT)
 
     def apply(self, readings: DataFrame, mark: int | None = None) -> None:
-        if not self.table.has_applied(mark):
-            touched = self.current.apply(readings, mark)
-            self.table.replace(self.summarise(self.current.table.read(touched)), mark)
+        """Merge raw readings into the table without reading it. No batch is ever skipped for its `mark`."""
+        reports = usable(readings).selectExpr(
+            *METER, TIME, "row_id", "row_id AS first_row_id", LABEL, f"to_date({TIME}) AS day"
+        )
+        self.table.append(_NEWEST_REPORT.merged(reports), mark)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("day")
+
+    def on_days_of(self, readings: DataFrame) -> DataFrame:
+        """The current rows, with their `day`, of the homes and days that some raw readings fall on."""
+        pairs = usable(readings).select("homeid", F.to_date(TIME).alias("day")).distinct()
+        touched, seen = stage_with(pairs, days=F.collect_set(F.col("day").cast("string")))
+        days = ", ".join(f"DATE '{day}'" for day in seen["days"]) or "NULL"
+        return Lookup.of(touched, "homeid", "day").attach(self.table.read().where(f"day IN ({days})"), "left_semi")

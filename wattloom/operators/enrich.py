@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from copy import copy
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattloom.functions.sql_text import quoted
+from wattloom.functions.times import nearest_hour_number
 from wattloom.operators.fill import carry_forward
 from wattloom.operators.homes import HOME_TOTALS, home_totals, with_room_type, with_zero_counts
-from wattloom.operators.lookup import Lookup
+from wattloom.operators.lookup import ROW_IDS, Lookup, Sizes, probe
 from wattloom.operators.readings import with_parsed_time
 from wattloom.operators.weather import MEASURES, METRICS, attach_weather, hourly, weather_lookup
-from wattloom.schemas import LABEL, METER, ROOM, TIME, attributes
+from wattloom.schemas import LABEL, METER, PREDICTED, ROOM, TIME, attributes
 from wattloom.session import in_background
+from wattloom.sources.staging import stage, stage_columnar
 
 WEATHER_COLUMNS = tuple(sorted(METRICS))
 ENRICHED_COLUMNS = (
@@ -67,7 +72,46 @@ class SideTables:
 
     def with_weather(self, rows: DataFrame) -> DataFrame:
         """Parse the time and add the home's `location` and the weather there at the nearest hour."""
-        return attach_weather(self.with_location(with_parsed_time(rows)), self.weather)
+        sizes = self.key_sizes(rows)
+        located = self.homes.only("location").attach(with_parsed_time(rows), sizes=sizes)
+        return attach_weather(located, self.weather, sizes=sizes)
+
+    def key_sizes(self, rows: DataFrame) -> Sizes | None:
+        """One probe of raw rows that finds the hot keys of all their joins. It only runs if one needs it."""
+
+        @cache
+        def sizes() -> DataFrame:
+            keys = (name for name in ROOM if name in rows.columns)
+            hours = probe(with_parsed_time(rows)).groupBy(*keys, nearest_hour_number(TIME).alias("weather_hour"))
+            return stage(self.with_location(hours.agg(F.sum("_n").alias("_n")))).table
+
+        return sizes if set(ROW_IDS) & set(rows.columns) and not rows.isStreaming else None
+
+    def needed_by(self, rows: DataFrame) -> SideTables:
+        """These tables for one batch of a stream: large ones are cut down to the batch's homes, rooms and days."""
+        builders = {
+            "homes": lambda: self.homes.needed_by(rows),
+            "rooms": lambda: self.rooms.needed_by(rows),
+            "weather": lambda: self._weather_on_days_of(rows),
+        }
+        narrowed = copy(self)
+        narrowed._lookups = {name: in_background(self.spark, builders[name]) for name in self._lookups}
+        return narrowed
+
+    @cached_property
+    def _weather_by_day(self) -> DataFrame:
+        return stage_columnar(self.weather.table.withColumn("day", F.floor(F.col("weather_hour") / 24)), ["day"])
+
+    def _weather_on_days_of(self, rows: DataFrame) -> Lookup:
+        if self.weather.is_broadcast:
+            return self.weather
+        days = with_parsed_time(rows).select(F.floor(nearest_hour_number(TIME) / 24)).distinct().collect()
+        chosen = self._weather_by_day.where(F.col("day").isin([day for (day,) in days if day is not None]))
+        return Lookup.of(chosen.drop("day"), *self.weather.keys)
+
+    def extra_columns(self, rows: DataFrame) -> list[DataFrame]:
+        """The undeclared columns of some raw rows, of the homes and of the rooms."""
+        return [table.drop(*ENRICHED_COLUMNS, "id", PREDICTED) for table in (rows, self.homes.table, self.rooms.table)]
 
     def near_room_mates(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of each room together if there are very many rooms; a busy room is still split.
@@ -81,6 +125,20 @@ class SideTables:
         """Add all that is known about each row's home and room."""
         return self.rooms.attach(with_zero_counts(self.homes.attach(rows)))
 
+    def per_dwelling(self, rows: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Add the many columns that `describe` joins by home and room, so that they pass through no shuffle of rows.
+
+        With large side tables, each distinct pair of home and room is described once and then joined to its rows.
+        The rows are read twice for that, and their counts show the hot pairs.
+        """
+        if self.homes.is_broadcast and self.rooms.is_broadcast:
+            return describe(rows)
+        # As a struct the pair also matches where the room is null, and such a row still has its home.
+        pair = F.struct(*ROOM)
+        dwellings = describe(rows.groupBy(*ROOM).agg(F.count("*").alias("_n")).withColumn("_dwelling", pair))
+        lookup = Lookup.of(dwellings.drop(*ROOM), "_dwelling")
+        return lookup.attach(rows.withColumn("_dwelling", pair), sizes=lambda: lookup.table).drop("_dwelling", "_n")
+
 
 def _homes_with_totals(tables: Mapping[str, DataFrame], ages: str | None) -> DataFrame:
     sources = {name: tables[name] for name in ("persons", "appliances", "other_appliances") if name in tables}
@@ -96,10 +154,10 @@ def with_carried_weather(rows: DataFrame, side: SideTables) -> DataFrame:
     return carry_forward(side.with_weather(rows).drop("location"), MEASURES, "row_id", ["split"])
 
 
-def enriched(rows: DataFrame, side: SideTables) -> DataFrame:
-    """Tagged rows with their home, room and weather. The wide columns are joined after the fill's shuffle.
+def enriched(carried: DataFrame, side: SideTables) -> DataFrame:
+    """Rows of `with_carried_weather` with their home and room, whose wide columns are joined last.
 
     Columns that the rows, homes or rooms have beyond the declared ones come last.
     """
-    joined = side.with_dwelling(with_carried_weather(rows, side))
+    joined = side.per_dwelling(carried, side.with_dwelling)
     return joined.selectExpr(*ENRICHED_COLUMNS, *map(quoted, joined.drop(*ENRICHED_COLUMNS).columns))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,9 @@ from wattloom.sources.staging import Staged, stage, stage_columnar, stage_with
 PROBE_ONE_IN = 128
 ROW_IDS = ("row_id", "id", "line_no")
 
+# Gives, when asked, a table with the join keys whose column `_n` adds up to about the number of rows of each key.
+Sizes = Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class Lookup(Staged):
@@ -38,7 +41,16 @@ class Lookup(Staged):
         threshold = self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
         return self.is_small and not threshold.startswith("-")
 
-    def attach(self, rows: DataFrame, how: str = "left", ids: Sequence[str] = ROW_IDS) -> DataFrame:
+    def needed_by(self, rows: DataFrame) -> Lookup:
+        """For a batch of few keys, only their side rows. A large table is then scanned, but not shuffled."""
+        if self.is_broadcast:
+            return self
+        wanted = Lookup.of(rows.select(*self.keys).distinct(), *self.keys)
+        return Lookup.of(wanted.attach(self.table, "left_semi"), *self.keys) if wanted.is_broadcast else self
+
+    def attach(
+        self, rows: DataFrame, how: str = "left", ids: Sequence[str] = ROW_IDS, sizes: Sizes | None = None
+    ) -> DataFrame:
         """Join the side table to `rows` (left, inner, semi or anti). Null keys match nothing.
 
         A table that cannot be broadcast is joined under a salt: each hot key is divided into parts of a fair
@@ -46,15 +58,16 @@ class Lookup(Staged):
         made from the row, so it is the same on a retry and lets filters pass the join. As no later step can
         rely on the salted partitioning, adaptive execution is always free to split whatever skew remains.
 
-        `ids` are columns that tell the rows of one key apart. Hot keys are not looked for in streams, nor in
-        rows that have none of these columns, which are taken to be reduced to a few per key already.
+        `ids` are columns that tell the rows of one key apart. Rows that have none of them are taken to be
+        reduced to a few per key already. Hot keys are read off `sizes`, or else found by a `probe` of static rows.
         """
         keys = list(self.keys)
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), keys, how)
         table, n_parts = self.table, "1"
         ids = [name for name in ids if name in rows.columns]
-        hot = _hot_keys(rows, keys, ids) if ids and not rows.isStreaming else None
+        is_measurable = ids and (sizes or not rows.isStreaming)
+        hot = _hot_keys(sizes() if sizes else probe(rows, ids), keys) if is_measurable else None
         if hot is not None:
             rows, table = (part.join(F.broadcast(hot), keys, "left") for part in (rows, table))
             n_parts = "coalesce(_n_parts, 1)"
@@ -68,15 +81,19 @@ def _all_present(keys: list[str]) -> str:
     return " AND ".join(f"{key} IS NOT NULL" for key in keys)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], ids: list[str]) -> DataFrame | None:
+def probe(rows: DataFrame, ids: Sequence[str] = ROW_IDS) -> DataFrame:
+    """A fixed few of the rows, each standing for `_n`. Spark moves this filter below any earlier joins."""
+    ids = [name for name in ids if name in rows.columns]
+    return rows.where(f"pmod(xxhash64({', '.join(ids)}), {PROBE_ONE_IN}) = 0").withColumn("_n", F.lit(PROBE_ONE_IN))
+
+
+def _hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame | None:
     """The keys with more than one shuffle partition's share of the rows, if any, and their number of parts.
 
-    So there are fewer of them than partitions, however large the data. Spark moves the probe's filter below
-    any earlier joins, which are therefore not repeated for all rows.
+    So there are fewer of them than partitions, however large the data.
     """
-    spark = rows.sparkSession
-    probed = rows.where(f"pmod(xxhash64({', '.join(ids)}), {PROBE_ONE_IN}) = 0 AND {_all_present(keys)}")
-    estimates = probed.groupBy(*keys).agg((F.count("*") * PROBE_ONE_IN).alias("_n"))
+    spark = counts.sparkSession
+    estimates = counts.where(_all_present(keys)).groupBy(*keys).agg(F.sum("_n").alias("_n"))
     sizes, seen = stage_with(estimates, total=F.expr("coalesce(sum(_n), 0)"), largest=F.expr("coalesce(max(_n), 0)"))
     fair_share = max(seen["total"] // int(spark.conf.get("spark.sql.shuffle.partitions")), GROUP_ROWS.of(spark))
     if seen["largest"] <= fair_share:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.sql_text import double_literal
+from wattloom.operators.lookup import Lookup
 from wattloom.sources.staging import stage, stage_with
 
 
@@ -45,8 +46,9 @@ def nearest_neighbours(
     around = grid.on_all_levels(queries.select(*spot).distinct()).join(filled, grid.cell, "left_semi")
     smallest = grid.in_own_cell(around.groupBy(*spot).agg(F.min("_level").alias("_level")))
     reach = search(smallest).groupBy(*spot).agg(F.max("distance").alias("_reach"))
-    found = search(grid.in_cells_within_reach(reach))
-    return queries.join(found, spot).select(key, F.col("_rank").alias("neighbour_rank"), "neighbour", "distance")
+    found = Lookup.of(search(grid.in_cells_within_reach(reach)).select(*spot, "_rank", "neighbour", "distance"), *spot)
+    pairs = found.attach(queries, "inner", ids=[key])
+    return pairs.select(key, F.col("_rank").alias("neighbour_rank"), "neighbour", "distance")
 
 
 def _first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:

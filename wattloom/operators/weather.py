@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.numbers import from_tenths, parse_decimal
 from wattloom.functions.times import HOUR, is_on_the_hour, nearest_hour_number, slot_number
-from wattloom.operators.lookup import Lookup
+from wattloom.operators.lookup import Lookup, Sizes
 from wattloom.operators.readings import with_valid_time
 from wattloom.schemas import TIME
 
@@ -35,24 +35,21 @@ def first_observations(
     """One row per location and time with each metric's first value by `arrival`, in whole units.
 
     A first value that is unreadable gives null and still hides later ones. Each `<metric>_arrival` is kept,
-    so that two such tables can be merged by `merge_observations`. `count` adds `n_observations`.
+    so that two such tables can be merged by `first_value_rules`. `count` adds `n_observations`.
     """
     rows = observations(weather, metrics).withColumn("_number", from_tenths(parse_decimal(F.col("value"))))
     values = (f"{'_number' if metric in MEASURES else 'value'} AS {metric}" for metric in metrics)
     arrivals = (f"IF(weather_type = '{metric}', {arrival}, NULL) AS {metric}_arrival" for metric in metrics)
-    counts = ["1L AS n_observations"] if count else []
-    return merge_observations(rows.selectExpr(*STATION_TIME, *values, *arrivals, *counts))
+    rules = first_value_rules(metrics) | ({"n_observations": "count(*)"} if count else {})
+    # Text values make this a sorting aggregate, and sorts are fastest when their first key has many values.
+    hours = rows.selectExpr(*STATION_TIME, *values, *arrivals).groupBy("date_hour", "locationid")
+    return hours.agg(*(F.expr(rule).alias(name) for name, rule in rules.items())).select(*STATION_TIME, *rules)
 
 
-def merge_observations(parts: DataFrame) -> DataFrame:
-    """Reduce several rows of a location and time to one; the result does not depend on their order."""
-    metrics = [metric for metric in METRICS if metric in parts.columns]
-    values = (f"min_by({metric}, {metric}_arrival) AS {metric}" for metric in metrics)
-    arrivals = (f"min({metric}_arrival) AS {metric}_arrival" for metric in metrics)
-    counts = ["sum(n_observations) AS n_observations"] if "n_observations" in parts.columns else []
-    # Text values make this a sorting aggregate, and sorts are fastest when their first key has many values.
-    merged = parts.groupBy("date_hour", "locationid").agg(*map(F.expr, (*values, *arrivals, *counts)))
-    return merged.selectExpr(*parts.columns)
+def first_value_rules(metrics: Sequence[str] = METRICS) -> dict[str, str]:
+    """Aggregates that reduce rows of `first_observations` to one, whatever their order and however often they come."""
+    values = {metric: f"min_by({metric}, {metric}_arrival)" for metric in metrics}
+    return values | {f"{metric}_arrival": f"min({metric}_arrival)" for metric in metrics}
 
 
 def hourly(weather: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
@@ -76,6 +73,7 @@ def weather_lookup(table: DataFrame) -> Lookup:
     return Lookup.of(keyed_by_hour(table), "location", "weather_hour")
 
 
-def attach_weather(rows: DataFrame, weather: Lookup, how: str = "left") -> DataFrame:
+def attach_weather(rows: DataFrame, weather: Lookup, how: str = "left", sizes: Sizes | None = None) -> DataFrame:
     """Add the weather of each row's `location` at the hour nearest to its time. No other hour is tried."""
-    return weather.attach(rows.withColumn("weather_hour", nearest_hour_number(TIME)), how).drop("weather_hour")
+    keyed = rows.withColumn("weather_hour", nearest_hour_number(TIME))
+    return weather.attach(keyed, how, sizes=sizes).drop("weather_hour")

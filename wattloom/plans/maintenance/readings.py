@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.operators.current import CurrentReadings, LiveSummary, arrival_batches
-from wattloom.schemas import LABEL, TIME
+from wattloom.operators.current import CurrentReadings, arrival_batches
+from wattloom.schemas import LABEL
 from wattloom.sources.inputs import read_input
 from wattloom.sources.outputs import Output
+from wattloom.sources.versioned import Merging, Partitioning, VersionedTable
 
 
 def upsert_readings(
@@ -23,11 +24,11 @@ def upsert_readings(
     current = CurrentReadings(spark, Output(spark, output_dir, "upsert_readings").path("current_readings"), period)
     for batch, mark in arrival_batches(readings, n_batches, after=current.table.mark):
         current.apply(batch, mark)
-    return current.table.read()
+    return current.read()
 
 
 def daily_totals(current: DataFrame) -> DataFrame:
-    return current.groupBy("homeid", F.to_date(TIME).alias("day")).agg(
+    return current.groupBy("homeid", "day").agg(
         F.count_distinct("roomid", "type").alias("n_meters"),
         F.count("*").alias("n_readings"),
         F.sum(LABEL).alias("total_wh"),
@@ -38,10 +39,13 @@ def daily_totals(current: DataFrame) -> DataFrame:
 def refresh_daily_consumption(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, n_batches: int = 3, period: str = "month"
 ) -> DataFrame:
-    """Keep each home's daily use right as late and corrected readings arrive, rewriting only the months they touch."""
+    """Keep each home's daily use right as late and corrected readings arrive, recomputing only the days they touch."""
     readings = read_input(spark, input_dir, "readings")
     output = Output(spark, output_dir, "refresh_daily_consumption")
-    daily = LiveSummary(output, "daily_consumption", daily_totals, "day", period)
-    for batch, mark in arrival_batches(readings, n_batches, after=daily.table.mark):
-        daily.apply(batch, mark)
-    return daily.table.read()
+    current = CurrentReadings(spark, output.path("current_readings"), period)
+    by_day = Partitioning.by_period("day", period)
+    daily = VersionedTable(spark, output.path("daily_consumption"), by_day, Merging(("homeid", "day")))
+    for batch, mark in arrival_batches(readings, n_batches, after=daily.mark):
+        current.apply(batch, mark)
+        daily.append(daily_totals(current.on_days_of(batch)), mark)
+    return daily.read()

@@ -15,7 +15,7 @@ from wattloom.operators.weather import (
     STATION_TIME,
     attach_weather,
     first_observations,
-    merge_observations,
+    first_value_rules,
     weather_lookup,
 )
 from wattloom.schemas import TIME, attributes
@@ -23,7 +23,7 @@ from wattloom.session import together
 from wattloom.sources.deliveries import LINE, parse_deliveries
 from wattloom.sources.inputs import read_inputs
 from wattloom.sources.outputs import Output
-from wattloom.sources.versioned import Partitioning, VersionedTable
+from wattloom.sources.versioned import Merging, Partitioning, VersionedTable
 
 # The order in which weather values count: the weather table by row, then deliveries by file and line.
 _STORED_ARRIVAL = "named_struct('delivered', false, 'file_name', '', 'position', {row_id})"
@@ -76,11 +76,12 @@ def backfill_late_weather(spark: SparkSession, input_dir: str, output_dir: str |
     """
     tables = read_inputs(spark, input_dir, "readings", "homes", "weather", "csv_lines")
     output = Output(spark, output_dir, "backfill_late_weather")
-    table = VersionedTable(spark, output.path("hourly_weather"), Partitioning.by_period("date_hour"))
+    first_values = Merging(STATION_TIME, first_value_rules())
+    table = VersionedTable(spark, output.path("hourly_weather"), Partitioning.by_period("date_hour"), first_values)
 
     def catch_up() -> None:
         for weather, mark in arrival_batches(tables["weather"], 1, after=table.mark):
-            table.merge(_ranked_as_stored(weather), merge_observations, mark)
+            table.append(_ranked_as_stored(weather), mark)
 
     _, delivered, locations = together(
         spark,
@@ -89,7 +90,7 @@ def backfill_late_weather(spark: SparkSession, input_dir: str, output_dir: str |
         lambda: home_lookup(tables["homes"], "location"),
     )
     # Only first values are kept, and no count, so merging the same delivery again changes nothing.
-    table.merge(first_observations(delivered, arrival=_DELIVERED_ARRIVAL), merge_observations)
+    table.append(first_observations(delivered, arrival=_DELIVERED_ARRIVAL))
 
     n_gained = " + ".join(f"IF({name}_arrival.delivered AND {name} IS NOT NULL, 1, 0)" for name in MEASURES)
     gains = table.read().selectExpr(*STATION_TIME, *MEASURES, f"{n_gained} AS n_gained").where("n_gained > 0")

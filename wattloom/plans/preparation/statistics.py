@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.features.physics import FIXED, NUMERIC, VARYING, PhysicsRecipe, open_physics_inputs, signals
 from wattloom.functions.sql_text import double_literal
-from wattloom.models import kernels
-from wattloom.models.meter_sums import labelled_signals, typical_ids
-from wattloom.operators.readings import labelled
+from wattloom.models.equations import NormalEquations
+from wattloom.models.meter_sums import LINES, MeterSums, labelled_signals, typical_ids
+from wattloom.operators.columns import replace_columns
 from wattloom.schemas import LABEL, METER, ROOM
 from wattloom.session import together
-from wattloom.sources.staging import spread, stage_with
+from wattloom.sources.staging import stage_with
 
 _PER_SIGNAL = {
     "mean": "avg({0})",
@@ -81,17 +83,23 @@ def _scaled_facts(feature: str) -> str:
 def gram_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sum the products of each pair of features, intercept and label that are ever non-zero together.
 
-    Ridge can be solved from these sums for any penalty without reading the rows again.
+    Ridge can be solved from these sums for any penalty without reading the rows again. Readings are summed per
+    meter and per set of varying features that are 0, so within a group a variable is always 0 or never.
     """
     readings, side = open_physics_inputs(spark, input_dir)
-    rows = PhysicsRecipe.fit(readings, side).transform(spread(labelled(readings), "row_id"), side).rows
+    bits = {name: 2**at for at, name in enumerate(LINES)}
+    pattern = " + ".join(f"IF({line.signal} <> {line.root}D, {bits[name]}, 0)" for name, line in LINES.items())
+    sums = MeterSums.of(readings, side, F.expr(pattern))
+    sums = replace(sums, sums=sums.sums.withColumnRenamed("segment", "pattern"), origin={})
+
+    flags = {name: f"double({name} <> 0)" for name in FIXED}
+    flags |= {name: f"double((pattern & {bits[name]}) > 0 AND {line.slope} <> 0)" for name, line in LINES.items()}
+    nonzero, layout = replace_columns(sums.mean_rows(), flags), sums.recipe.layout
+    products, overlaps = together(spark, sums.equations, lambda: NormalEquations.of_groups(nonzero, layout, {}))
+
     dense = ("intercept", LABEL, *NUMERIC)
-    columns = rows.selectExpr("indicators", *dense[1:])
-    entries = columns.mapInArrow(kernels.sum_products_and_overlaps, kernels.PRODUCTS_SCHEMA)
-    pairs = entries.groupBy("i", "j").agg(
-        F.expr("sum(IF(segment = 0, total, 0D)) AS product_sum"), F.expr("bool_or(segment = 1) AS overlap")
-    )
     listed = ", ".join(f"'{name}'" for name in dense)
     names = ", ".join(f"coalesce(get(array({listed}), {at}), concat('indicator_', {at} - {len(dense)}))" for at in "ij")
     in_order = (f"least({names}) AS feature_a", f"greatest({names}) AS feature_b")
-    return pairs.where("overlap").selectExpr(*in_order, "product_sum")
+    pairs = overlaps.summed().drop("total").join(products.summed(), ["i", "j"], "left")
+    return pairs.selectExpr(*in_order, "coalesce(total, 0D) AS product_sum")

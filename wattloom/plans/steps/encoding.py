@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.features.encoded import CYCLIC
+from wattloom.features.encoded import CYCLIC, DWELLING_TEXT
 from wattloom.features.physics import ENCODED, PhysicsRecipe, median_floorarea, open_physics_inputs
-from wattloom.features.table import FeatureTable
+from wattloom.features.side import with_dwelling_features
+from wattloom.features.table import Layout
 from wattloom.features.vocabulary import Vocabulary, count_uses
-from wattloom.models.mllib import with_vector
-from wattloom.operators.columns import as_features, text_columns
+from wattloom.operators.columns import as_features
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.readings import stacked
-from wattloom.schemas import ROOM, TIME
+from wattloom.schemas import METER, ROOM
 from wattloom.sources.inputs import read_inputs
 from wattloom.sources.staging import local_rows
 
@@ -44,17 +45,20 @@ def category_levels(spark: SparkSession, input_dir: str) -> DataFrame:
     return Vocabulary.fit(ENCODED, side.with_dwelling(count_uses(readings, *ROOM))).table.drop("n_score")
 
 
+def _one_hot(spark: SparkSession, input_dir: str, columns: Sequence[str]) -> DataFrame:
+    readings, side = _readings_and_dwellings(spark, input_dir, "homes", "rooms")
+    layout = Layout((), Vocabulary.fit(columns, side.with_dwelling(count_uses(readings, *METER))))
+    return with_dwelling_features(readings.select("row_id", *METER), side, layout).select("row_id", "indicators")
+
+
 def one_hot_listed(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each reading's indicators for room type, location and kind of home."""
-    readings, side = _readings_and_dwellings(spark, input_dir, "homes", "rooms")
-    return FeatureTable.from_columns(side.with_dwelling(readings), (), ENCODED).rows.select("row_id", "indicators")
+    return _one_hot(spark, input_dir, ENCODED)
 
 
 def one_hot_all_strings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each reading's indicators for its circuit and every text column of its home and room."""
-    readings, side = _readings_and_dwellings(spark, input_dir, "homes", "rooms")
-    rows = side.with_dwelling(readings.drop(TIME))
-    return FeatureTable.from_columns(rows, (), text_columns(rows)).rows.select("row_id", "indicators")
+    return _one_hot(spark, input_dir, DWELLING_TEXT)
 
 
 def table_shape(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -66,7 +70,6 @@ def table_shape(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def design_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each reading's physics features as one dense array, behind a leading 1 for the intercept."""
+    """Each reading's physics features as a sparse row of `positions` and `values`, behind a 1 for the intercept."""
     readings, side = open_physics_inputs(spark, input_dir)
-    vectors = with_vector(PhysicsRecipe.fit(readings, side).transform(readings, side))
-    return vectors.select("row_id", F.array_prepend(vector_to_array(F.col("features")), 1.0).alias("design"))
+    return PhysicsRecipe.fit(readings, side).transform(readings, side).design().select("row_id", "positions", "values")

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.features.physics import SIDE_INPUTS, physics_side_tables
+from wattloom.features.physics import SIDE_INPUTS
 from wattloom.features.table import FeatureTable
+from wattloom.models.consumption import available_side_tables
 from wattloom.operators.columns import as_doubles, numeric_columns, text_columns
 from wattloom.operators.homes import electric, with_room_type
 from wattloom.operators.readings import as_requests, of_split, stacked, tagged
 from wattloom.operators.weather import of_metrics
 from wattloom.schemas import REQUESTS, ROOM, SCORE, TRAIN
+from wattloom.session import together
 from wattloom.sources.deliveries import parse_deliveries, parse_requests
-from wattloom.sources.inputs import read_input, read_inputs
+from wattloom.sources.inputs import missing_inputs, read_input, read_inputs
 from wattloom.sources.staging import local_rows
 
 
@@ -27,11 +29,13 @@ def positional_readings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def side_tables(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The measured size of each lookup of the physics model, and whether it is small enough to broadcast."""
-    side = physics_side_tables(read_inputs(spark, input_dir, *SIDE_INPUTS))
-    lookups = {"homes": side.homes, "rooms": side.rooms, "weather": side.weather}
-    rows = [(name, lookup.n_rows, lookup.n_bytes, lookup.is_small) for name, lookup in lookups.items()]
-    return local_rows(spark, rows, "side_table string, n_rows bigint, n_bytes bigint, is_small boolean")
+    """Whether each side table of the physics model is there, with its rows. It is only used if all five are."""
+    missing = missing_inputs(spark, input_dir, *SIDE_INPUTS)
+    tables = read_inputs(spark, input_dir, *(name for name in SIDE_INPUTS if name not in missing))
+    is_used = available_side_tables(spark, input_dir) is not None
+    sizes = dict(zip(tables, together(spark, *(table.count for table in tables.values()))))
+    rows = [(name, name in sizes, sizes.get(name), is_used) for name in SIDE_INPUTS]
+    return local_rows(spark, rows, "side_table string, is_available boolean, n_rows bigint, is_used boolean")
 
 
 def filter_electric(spark: SparkSession, input_dir: str) -> DataFrame:

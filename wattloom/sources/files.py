@@ -38,6 +38,9 @@ class Files:
         summary = system.getContentSummary(location)
         return [summary.getFileCount(), summary.getLength(), system.getFileStatus(location).getModificationTime()]
 
+    def size(self, path: str) -> int:
+        return self.fingerprint(path)[1]
+
     def publish(self, draft: str, path: str) -> None:
         """Give a finished draft its final name in one step. An existing `path` is never replaced."""
         system, location = self._resolve(path)

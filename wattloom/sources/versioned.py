@@ -1,10 +1,10 @@
-"""A partitioned Parquet table that is updated batch by batch and is never seen half updated."""
+"""A partitioned Parquet table that grows batch by batch and is never seen half updated."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,125 +13,142 @@ from pyspark.sql.types import StructType
 from wattloom.sources.files import Files
 
 DEFAULT_BUCKETS = 16
-MAX_FOLDERS = 32
+FOLDERS_PER_COMPACTION = 8
+VERSION = "_version"
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The name of a table's folders, and SQL for each row's folder. The number of folders has to be bounded."""
+    """The name of a table's folders, and SQL for each row's folder. The number of folders has to be bounded.
 
-    label: str
-    rule: str
+    Files are sorted by `order`, so that a filter on it skips most of a folder.
+    """
+
+    label: str = "part"
+    rule: str = "0"
+    order: tuple[str, ...] = ()
 
     @classmethod
     def by_period(cls, time: str, period: str = "month") -> Partitioning:
         """By the first day of the 'year', 'month' or 'week' of a time column, or by its 'date'."""
         if period not in ("year", "month", "week", "date"):
             raise ValueError(f"cannot partition by {period}")
-        return cls(period, f"to_date({time})" if period == "date" else f"trunc(to_date({time}), '{period}')")
+        return cls(period, f"to_date({time})" if period == "date" else f"trunc(to_date({time}), '{period}')", (time,))
 
     @classmethod
     def by_hash(cls, *keys: str, buckets: int = DEFAULT_BUCKETS) -> Partitioning:
         return cls("bucket", f"pmod(xxhash64({', '.join(keys)}), {buckets})")
 
 
+@dataclass(frozen=True)
+class Merging:
+    """How the rows that several batches added under the same `keys` become one. The keys must fix the partition.
+
+    `rules` gives an associative SQL aggregate per column; any other column takes the value of the latest batch.
+    A merged row that fails the condition `present` stands for a removed one.
+    """
+
+    keys: Sequence[str]
+    rules: Mapping[str, str] = field(default_factory=dict)
+    present: str = "true"
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        names = [name for name in rows.columns if name not in self.keys]
+        values = (F.expr(self.rules.get(name, f"max_by({name}, {VERSION})")).alias(name) for name in names)
+        return rows.groupBy(*self.keys).agg(*values).select(rows.columns)
+
+
 class VersionedTable:
     """Parquet folders under `data/`, and under `versions/` numbered lists of the folders that are current.
 
-    An update writes new folders for the partitions it touches and then publishes the next list in one
-    step. Until then readers see the earlier version, and a run that stops leaves only unlisted folders.
-    Nothing is deleted; `unused_folders` says what a retention job may remove.
+    A batch writes only its own rows, and then publishes the next list in one step. Until then readers see the
+    earlier version, and a run that stops leaves only unlisted folders. Folders of about one size are compacted
+    once there are several, so a row is rewritten a logarithmic number of times. Nothing is deleted;
+    `unused_folders` says what a retention job may remove.
 
-    `partitioning` is only needed for writing. A rising `mark` records how far the input has been
-    applied, so that a batch that comes again after a restart is recognised.
+    `partitioning` and `merging` are only needed for writing. `mark` is the highest that any batch has given.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, partitioning: Partitioning | None = None, merging: Merging | None = None
+    ):
         self.spark, self.path, self.partitioning = spark, path, partitioning
         self._files = Files(spark)
         versions = self._files.names(f"{path}/versions")
-        self._state = {"version": 0, "mark": None, "schema": None, "rule": None, "folders": {}}
+        self._state = {"version": 0, "mark": None, "rule": None, "merging": merging and asdict(merging), "folders": {}}
         if versions:
             self._state = self._files.read_json(f"{path}/versions/{versions[-1]}")
         if partitioning and self._state["rule"] not in (None, partitioning.rule):
             raise ValueError(f"{path} is partitioned by {self._state['rule']}, not by {partitioning.rule}")
-
-    @property
-    def exists(self) -> bool:
-        return self._state["version"] > 0
+        self.merging = self._state["merging"] and Merging(**self._state["merging"])
 
     @property
     def mark(self) -> int | None:
         return self._state["mark"]
 
-    def has_applied(self, mark: int | None) -> bool:
-        return None not in (mark, self.mark) and mark <= self.mark
-
-    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The current folders of the given partitions, or of all."""
-        current = self._state["folders"]
-        wanted = sorted(current if partitions is None else partitions)
-        return [f"{self.path}/{folder}" for partition in wanted for folder in current.get(partition, ())]
+    def folders(self) -> list[str]:
+        """The current folders, by partition and then by age."""
+        return [f"{self.path}/{name}" for _, sizes in sorted(self._state["folders"].items()) for name in sizes]
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of runs that stopped. Only ask while no job is writing."""
         writes = (f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data"))
         return sorted({f"{write}/{name}" for write in writes for name in self._files.names(write)} - {*self.folders()})
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all."""
-        if not self.exists:
+    def read(self) -> DataFrame:
+        """The current rows. Filters on the keys reach the files."""
+        if not self._state["version"]:
             raise FileNotFoundError(f"{self.path} holds no table yet")
-        return self.spark.read.schema(StructType.fromJson(self._state["schema"])).parquet(*self.folders(partitions))
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that some rows belong to."""
-        found = rows.selectExpr(f"{self.partitioning.rule} AS part").distinct().selectExpr("string(part)")
-        return [part for (part,) in found.collect()]
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], mark: int | None = None) -> list[str]:
-        """Rewrite the partitions that `rows` touch as `combine` of their stored and new rows, and return them.
-
-        `rows` is read twice, so stage it first if it is costly to compute.
-        """
-        if not self.exists:
-            self.replace(combine(rows), mark)
-            return list(self._state["folders"])
-        touched = self.partitions_of(rows)
-        if not self.has_applied(mark):
-            self.replace(combine(self.read(touched).unionByName(rows)), mark)
-        return touched
-
-    def replace(self, rows: DataFrame, mark: int | None = None, partitions: Collection[str] = ()) -> None:
-        """Make `rows` the whole content of `partitions` and of each other partition that has any of them."""
-        self._commit(rows, mark, kept={partition: [] for partition in partitions})
+        partitions = self._state["folders"].values()
+        several = {name for sizes in partitions if self.merging and len(sizes) > 1 for name in sizes}
+        rows = self._scan({name for sizes in partitions for name in sizes} - several)
+        rows = rows.union(self._merged(several)) if several else rows
+        return rows.where(self.merging.present).drop(VERSION) if self.merging else rows
 
     def append(self, rows: DataFrame, mark: int | None = None) -> None:
-        """Add `rows`. A partition that has gathered many folders is rewritten as one on the way."""
-        kept = {partition: names for partition, names in self._state["folders"].items() if len(names) < MAX_FOLDERS}
-        crowded = self._state["folders"].keys() - kept.keys()
-        self._commit(rows.unionByName(self.read(crowded)) if crowded else rows, mark, kept)
-
-    def _commit(self, rows: DataFrame, mark: int | None, kept: dict[str, list[str]]) -> None:
-        """Each partition that has any of `rows` then consists of its folders in `kept` and one new folder."""
-        if self.has_applied(mark):
-            return
+        """Add a batch. In a table with `merging`, it has at most one row per key."""
         version = self._state["version"] + 1
-        write = f"data/{version:08d}-{uuid.uuid4().hex[:12]}"
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        label, rule = self.partitioning.label, self.partitioning.rule
-        balanced = rows.withColumn(label, F.expr(rule)).hint("rebalance", label)
-        balanced.write.partitionBy(label).parquet(f"{self.path}/{write}")
-        folders = self._state["folders"] | kept
-        for name in self._files.names(f"{self.path}/{write}"):
-            partition = name.partition("=")[2]
-            folders[partition] = [*kept.get(partition, ()), f"{write}/{name}"]
-        state = {
+        rows = rows.withColumn(VERSION, F.lit(version)) if self.merging else rows
+        crowded = {name for sizes in self._state["folders"].values() for name in _to_compact(sizes)}
+        folders = {
+            partition: {name: size for name, size in sizes.items() if name not in crowded}
+            for partition, sizes in self._state["folders"].items()
+        }
+        for table in [self._merged(crowded), rows] if crowded else [rows]:
+            for partition, name in self._write(table, version):
+                folders.setdefault(partition, {})[name] = self._files.size(f"{self.path}/{name}")
+        state = self._state | {
             "version": version,
-            "mark": self.mark if mark is None else mark,
+            "mark": max((one for one in (self.mark, mark) if one is not None), default=None),
             "schema": rows.schema.jsonValue(),
-            "rule": rule,
+            "rule": self.partitioning.rule,
             "folders": folders,
         }
         self._files.write_json(f"{self.path}/versions/{version:08d}.json", state)
         self._state = state
+
+    def _scan(self, names: Iterable[str]) -> DataFrame:
+        paths = (f"{self.path}/{name}" for name in sorted(names))
+        return self.spark.read.schema(StructType.fromJson(self._state["schema"])).parquet(*paths)
+
+    def _merged(self, names: Iterable[str]) -> DataFrame:
+        return self.merging.merged(self._scan(names)) if self.merging else self._scan(names)
+
+    def _write(self, rows: DataFrame, version: int) -> list[tuple[str, str]]:
+        """Write new folders, and return the partition and name of each."""
+        write, label = f"data/{version:08d}-{uuid.uuid4().hex[:12]}", self.partitioning.label
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        balanced = rows.withColumn(label, F.expr(self.partitioning.rule)).hint("rebalance", label)
+        ordered = balanced.sortWithinPartitions(label, *self.partitioning.order)
+        ordered.write.partitionBy(label).parquet(f"{self.path}/{write}")
+        return [(name.partition("=")[2], f"{write}/{name}") for name in self._files.names(f"{self.path}/{write}")]
+
+
+def _to_compact(sizes: Mapping[str, int]) -> list[str]:
+    """A partition's newest folders, back to one that is much larger than all of them together, if they are many."""
+    chosen, total = [], 0
+    for name, size in reversed(sizes.items()):
+        if len(chosen) >= FOLDERS_PER_COMPACTION // 2 and size > 2 * total:
+            break
+        chosen, total = [*chosen, name], total + size
+    return chosen if len(chosen) >= FOLDERS_PER_COMPACTION else []

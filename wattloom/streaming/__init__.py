@@ -3,6 +3,6 @@
 By default a job handles what has arrived and returns; with `interval` it keeps running. Started again
 with the same `output_dir`, it goes on where it stopped, and neither loses nor repeats a row.
 
-Readings can be months late and none may be dropped, so there is no watermark that could bound a state
-store. State therefore lives in partitioned tables, of which a batch reads and rewrites only what it touches.
+Readings can be months late and none may be dropped, so there are no watermarks. Spark's state store keeps every
+key, a batch touches only its own, and only the rows that it changes are written.
 """

@@ -1,37 +1,37 @@
-"""Streams that add something to each arriving row."""
+"""Streams that add something to each arriving row, from the side tables as they were when the stream started."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.features.physics import with_physics_terms
 from wattloom.functions.numbers import from_tenths, parse_decimal
 from wattloom.functions.times import nearest_hour
-from wattloom.models.consumption import available_side_tables
+from wattloom.models.consumption import ConsumptionModel, available_side_tables
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.homes import home_lookup
-from wattloom.operators.lookup import Lookup
+from wattloom.operators.lookup import probe
 from wattloom.operators.readings import with_valid_time
 from wattloom.operators.weather import observations
 from wattloom.plans.forecasting.physics import saved_model
 from wattloom.schemas import LABEL, METER, PREDICTED, TIME
-from wattloom.session import together
-from wattloom.sources.inputs import read_input, read_inputs, stream_input
+from wattloom.sources.inputs import arrived_input, read_input, read_inputs, stream_input
 from wattloom.sources.outputs import Output
-from wattloom.sources.staging import stage
 from wattloom.sources.versioned import Partitioning, VersionedTable
-from wattloom.streaming.running import append_stream, apply_stream
+from wattloom.streaming.running import append_stream, store_stream
 
 LIVE_FEATURES = ("floorarea", "num_residents", "temperature", "physics_heat_loss", "physics_activity")
 _PLACE_AND_HOUR = ("location", "date_hour")
 
 
-def enriched_stream(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
-    """Arriving readings with the physics terms, from the side tables as they are now."""
+def batch_enricher(spark: SparkSession, folder: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the physics terms to a batch of readings."""
     side = SideTables(read_inputs(spark, folder, "homes", "rooms", "persons", "weather"), ["temperature"], ages=None)
-    rows = with_physics_terms(stream_input(spark, folder, "readings", files_per_batch), side)
-    return rows.select("row_id", TIME, *METER, "location", "room_type", *LIVE_FEATURES, LABEL)
+    columns = ("row_id", TIME, *METER, "location", "room_type", *LIVE_FEATURES, LABEL)
+    return lambda readings: with_physics_terms(readings, side.needed_by(readings)).select(*columns)
 
 
 def stream_enrich_readings(
@@ -42,8 +42,10 @@ def stream_enrich_readings(
     interval: str | None = None,
 ) -> DataFrame:
     """Append each arriving reading to a table, with its home, room, temperature, heat loss and activity."""
-    stream = enriched_stream(spark, input_dir, files_per_batch)
-    return append_stream(stream, Output(spark, output_dir, "stream_enrich_readings"), "enriched", interval)
+    readings, enrich = stream_input(spark, input_dir, "readings", files_per_batch), batch_enricher(spark, input_dir)
+    output = Output(spark, output_dir, "stream_enrich_readings")
+    table = VersionedTable(spark, output.path("enriched"), Partitioning())
+    return store_stream(readings, output, table, interval, enrich)
 
 
 def stream_forecast(
@@ -55,47 +57,16 @@ def stream_forecast(
     model_dir: str | None = None,
 ) -> DataFrame:
     """Append a prediction for each arriving scoring row. Without `model_dir`, the first run trains a model."""
-    requests = stream_input(spark, input_dir, "scoring_rows", files_per_batch)
+    requests = stream_input(spark, input_dir, "scoring_rows", files_per_batch, extra=True)
     output = Output(spark, output_dir, "stream_forecast")
-    model = saved_model(output, input_dir, available_side_tables(spark, input_dir), model_dir)
-    return append_stream(model.predict(requests).select("id", PREDICTED), output, "predictions", interval)
-
+    saved = saved_model(output, input_dir, available_side_tables(spark, input_dir), model_dir)
 
-class WeatherMatcher:
-    """An inner join of two streams that keeps both sides for ever, in tables partitioned by time.
+    def predict(rows: DataFrame) -> DataFrame:
+        model = ConsumptionModel.of_parts(saved.side and saved.side.needed_by(rows), saved.recipe, saved.regressor)
+        return model.predict(rows).select("id", PREDICTED)
 
-    A batch's new pairs are its readings with all temperatures, plus its temperatures with earlier readings.
-    """
-
-    def __init__(self, output: Output, period: str = "month"):
-        self.spark = output.spark
-        self.readings, self.temperatures, self.pairs = (
-            VersionedTable(self.spark, output.path(name), Partitioning.by_period("date_hour", period))
-            for name in ("seen_readings", "seen_temperatures", "pairs")
-        )
-
-    def apply(self, batch: DataFrame, mark: int) -> None:
-        """Take a batch in which readings have a `row_id` and temperatures a `weather_row_id`."""
-        batch = stage(batch).table
-        readings = batch.where("row_id IS NOT NULL").select(*_PLACE_AND_HOUR, "row_id", LABEL)
-        temperatures = batch.where("row_id IS NULL").select(*_PLACE_AND_HOUR, "weather_row_id", "temperature")
-        # Pairs are stored first. If the run stops after that, they are not made again from sides that hold this batch.
-        if not self.pairs.exists:
-            self.pairs.append(_pairs(readings, temperatures), mark)
-        elif not self.pairs.has_applied(mark):
-            known = self.temperatures.read(self.pairs.partitions_of(readings)).unionByName(temperatures)
-            waiting = self.readings.read(self.pairs.partitions_of(temperatures))
-            self.pairs.append(_pairs(readings, known).unionByName(_pairs(waiting, temperatures)), mark)
-        together(
-            self.spark,
-            lambda: self.readings.append(readings, mark),
-            lambda: self.temperatures.append(temperatures, mark),
-        )
-
-
-def _pairs(readings: DataFrame, temperatures: DataFrame) -> DataFrame:
-    joined = Lookup.of(temperatures, *_PLACE_AND_HOUR).attach(readings, "inner")
-    return joined.select("row_id", "weather_row_id", *_PLACE_AND_HOUR, "temperature", LABEL)
+    table = VersionedTable(spark, output.path("predictions"), Partitioning())
+    return store_stream(requests, output, table, interval, predict)
 
 
 def stream_match_weather(
@@ -104,19 +75,31 @@ def stream_match_weather(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
-    period: str = "month",
+    salts: int = 8,
 ) -> DataFrame:
-    """Pair arriving readings with arriving temperatures of their location and nearest hour, whichever comes first."""
+    """Pair arriving readings with arriving temperatures of their location and nearest hour, whichever comes first.
+
+    A large location's current hour holds much of a batch, so its readings are dealt over `salts` keys, each with a
+    copy of the temperatures. The first run in an output folder fixes that number.
+    """
     locations = home_lookup(read_input(spark, input_dir, "homes").where("location IS NOT NULL"), "location")
-    readings = locations.attach(with_valid_time(stream_input(spark, input_dir, "readings", files_per_batch)), "inner")
-    readings = readings.select("location", nearest_hour(TIME).alias("date_hour"), "row_id", LABEL)
+    readings = with_valid_time(stream_input(spark, input_dir, "readings", files_per_batch))
+    weather = stream_input(spark, input_dir, "weather", files_per_batch)
+    output = Output(spark, output_dir, "stream_match_weather")
+    salts = output.pinned("salts", salts)
+
+    readings = (
+        locations.attach(readings, "inner", sizes=lambda: probe(arrived_input(spark, input_dir, "readings")))
+        .withColumn("date_hour", nearest_hour(TIME))
+        .selectExpr(*_PLACE_AND_HOUR, "row_id", LABEL, f"pmod(hash(row_id), {salts}) AS salt")
+    )
     temperatures = (
-        observations(stream_input(spark, input_dir, "weather", files_per_batch), ["temperature"])
+        observations(weather, ["temperature"])
         .withColumn("temperature", from_tenths(parse_decimal(F.col("value"))))
         .where("temperature IS NOT NULL")
         .selectExpr("locationid AS location", "date_hour", "row_id AS weather_row_id", "temperature")
+        .withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     )
-    output = Output(spark, output_dir, "stream_match_weather")
-    matcher = WeatherMatcher(output, period)
-    apply_stream(readings.unionByName(temperatures, allowMissingColumns=True), output, matcher.apply, interval)
-    return matcher.pairs.read()
+    pairs = readings.join(temperatures, [*_PLACE_AND_HOUR, "salt"])
+    pairs = pairs.select("row_id", "weather_row_id", *_PLACE_AND_HOUR, "temperature", LABEL)
+    return append_stream(pairs, output, "pairs", interval)

@@ -2,77 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.times import epoch_seconds, slot_number
+from wattloom.functions.times import epoch_seconds, from_epoch_seconds
 from wattloom.operators.readings import usable
 from wattloom.schemas import LABEL, TIME
 from wattloom.sources.inputs import stream_input
 from wattloom.sources.outputs import Output
-from wattloom.sources.staging import stage
-from wattloom.sources.versioned import Partitioning, VersionedTable
-from wattloom.streaming.running import apply_stream
-
-
-def _as_one_episode() -> list[Column]:
-    return [
-        F.min("episode_start").alias("episode_start"),
-        F.max("episode_end").alias("episode_end"),
-        F.sum("n_readings").alias("n_readings"),
-        F.max("peak_wh").alias("peak_wh"),
-    ]
+from wattloom.sources.versioned import Merging, Partitioning, VersionedTable
+from wattloom.streaming import episode_state
+from wattloom.streaming.running import store_stream
 
+_EDGES = ("episode_start", "episode_end")
 
-def episode_pieces(readings: DataFrame, min_wh: float, gap_seconds: int) -> DataFrame:
-    """High readings gathered by time slots as long as the gap, inside which they always belong together."""
-    high = usable(readings.where(F.col(LABEL) >= min_wh)).withColumn("slot", slot_number(TIME, gap_seconds))
-    single = (f"{TIME} AS episode_start", f"{TIME} AS episode_end", "1L AS n_readings", f"{LABEL} AS peak_wh")
-    return high.selectExpr("homeid", "slot", *single).groupBy("homeid", "slot").agg(*_as_one_episode()).drop("slot")
 
+def episode_changes(readings: DataFrame, min_wh: float, gap_seconds: int) -> DataFrame:
+    """A stream of the episodes that each batch makes or alters. One that is gone comes with 0 readings.
 
-def merge_episodes(pieces: DataFrame, gap_seconds: int) -> DataFrame:
-    """Unite a home's pieces that overlap or lie within the gap. A home has at most a few per slot of the calendar."""
-    in_time = Window.partitionBy("homeid").orderBy("episode_start")
-    reached = F.max("episode_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("begins", epoch_seconds("episode_start") - epoch_seconds(reached) > gap_seconds)
-        .withColumn("episode", F.count_if("begins").over(in_time))
-        .groupBy("homeid", "episode")
-        .agg(*_as_one_episode())
-        .drop("episode")
+    Each task unites its own readings first, so the task of a busy home gets a few pieces and not all its rows.
+    """
+    high = usable(readings.where(F.col(LABEL) >= min_wh)).withColumns(dict.fromkeys(_EDGES, epoch_seconds(TIME)))
+    pieces = high.selectExpr("homeid", *_EDGES, "1L AS n_readings", f"{LABEL} AS peak_wh")
+    pieces = pieces.mapInPandas(partial(episode_state.unite_batches, gap=gap_seconds), pieces.schema)
+    changes = pieces.groupBy("homeid").applyInPandasWithState(
+        episode_state.updater(gap_seconds), pieces.schema, "episodes binary", "update", "NoTimeout"
     )
-
-
-class Episodes:
-    """Stored episodes, partitioned by the period in which they start."""
-
-    def __init__(self, output: Output, min_wh: float, gap_seconds: int, period: str = "month"):
-        self.min_wh, self.gap_seconds = min_wh, gap_seconds
-        self.by_start, self.by_end = (Partitioning.by_period(f"episode_{edge}", period) for edge in ("start", "end"))
-        self.table = VersionedTable(output.spark, output.path("episodes"), self.by_start)
-
-    def apply(self, readings: DataFrame, mark: int) -> None:
-        if self.table.has_applied(mark):
-            return
-        pieces, affected = episode_pieces(readings, self.min_wh, self.gap_seconds), []
-        if self.table.exists:
-            pieces = stage(pieces).table
-            affected = self._affected_periods(pieces)
-            pieces = pieces.unionByName(self.table.read(affected))
-        self.table.replace(merge_episodes(pieces, self.gap_seconds), mark, affected)
-
-    def _affected_periods(self, pieces: DataFrame) -> list[str]:
-        """The periods within a gap of a new piece, and those in which an episode starts that reaches into them."""
-        gap = f"INTERVAL {self.gap_seconds} SECONDS"
-        days = f"sequence(to_date(episode_start - {gap}), to_date(episode_end + {gap}))"
-        near = self.table.partitions_of(pieces.selectExpr(f"explode({days}) AS episode_start"))
-        if not near:
-            return []
-        listed = f"CAST(split('{' '.join(near)}', ' ') AS ARRAY<DATE>)"
-        reaches = f"exists({listed}, period -> period BETWEEN {self.by_start.rule} AND {self.by_end.rule})"
-        reaching = self.table.read().where(f"episode_end >= TIMESTAMP_NTZ '{min(near)}' AND {reaches}")
-        return sorted({*near, *self.table.partitions_of(reaching)})
+    return changes.withColumns({edge: from_epoch_seconds(edge) for edge in _EDGES})
 
 
 def stream_high_use_episodes(
@@ -89,8 +47,8 @@ def stream_high_use_episodes(
 
     A late reading can unite two stored episodes.
     """
-    stream = stream_input(spark, input_dir, "readings", files_per_batch)
+    changes = episode_changes(stream_input(spark, input_dir, "readings", files_per_batch), min_wh, 60 * gap_minutes)
     output = Output(spark, output_dir, "stream_high_use_episodes")
-    episodes = Episodes(output, min_wh, 60 * gap_minutes, period)
-    apply_stream(stream, output, episodes.apply, interval)
-    return episodes.table.read()
+    latest = Merging(("homeid", "episode_start"), present="n_readings > 0")
+    table = VersionedTable(spark, output.path("episodes"), Partitioning.by_period("episode_start", period), latest)
+    return store_stream(changes, output, table, interval)

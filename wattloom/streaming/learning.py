@@ -13,14 +13,15 @@ from wattloom.models.equations import NormalEquations
 from wattloom.models.errors import error_measures
 from wattloom.models.kernels import PRODUCTS_SCHEMA
 from wattloom.models.linear import DEFAULT_PENALTY, Ridge
+from wattloom.models.meter_sums import MeterSums, added_up, meter_totals
 from wattloom.models.regressor import Regressor
+from wattloom.models.weights import LinearWeights
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.ranks import join_groups
 from wattloom.operators.readings import labelled
-from wattloom.schemas import SCHEMAS
 from wattloom.sources.inputs import read_inputs, stream_input
 from wattloom.sources.outputs import Output
-from wattloom.streaming.enrichment import LIVE_FEATURES, enriched_stream
+from wattloom.streaming.enrichment import LIVE_FEATURES, batch_enricher
 from wattloom.streaming.running import apply_stream
 
 _CHECKS_SCHEMA = (
@@ -84,12 +85,12 @@ def stream_model_refresh(
     penalty: float = DEFAULT_PENALTY,
 ) -> DataFrame:
     """Save a ridge model after each batch of labelled readings, equal to one fitted on all of them at once."""
-    stream = enriched_stream(spark, input_dir, files_per_batch).where("floorarea IS NOT NULL")
+    stream, enrich = stream_input(spark, input_dir, "readings", files_per_batch), batch_enricher(spark, input_dir)
     output = Output(spark, output_dir, "stream_model_refresh")
     ridge = RunningRidge(output, penalty)
 
     def refresh(rows: DataFrame, batch: int) -> None:
-        ridge.apply(FeatureTable.from_columns(rows, LIVE_FEATURES), batch)
+        ridge.apply(FeatureTable.from_columns(enrich(rows).where("floorarea IS NOT NULL"), LIVE_FEATURES), batch)
 
     apply_stream(stream, output, refresh, interval)
     return ridge.latest_weights()
@@ -97,7 +98,7 @@ def stream_model_refresh(
 
 @dataclass(frozen=True)
 class DriftPolicy:
-    """When a location's errors call for a new model, and on how many of the latest batches that is fitted.
+    """When a location's errors call for a new model.
 
     A location with at least `min_rows` rows in a batch has drifted if the model was fitted on none of its
     rows, or if its error has grown, or its bias moved, by more than `tolerance` times its error in that fit.
@@ -105,45 +106,39 @@ class DriftPolicy:
 
     tolerance: float = 0.25
     min_rows: int = 100
-    history_batches: int = 3
 
 
 class DriftWatcher:
     """Checks each batch with the model in use, before it can learn from that batch, and replaces it on drift.
 
-    Every step publishes one result, so a batch that comes again after a stop does only what is left of it.
+    A new model is fitted on all readings so far. None is read again for that: each batch leaves its totals per
+    meter, and each model the sum of those it was fitted on. Every step publishes one result, so a batch that
+    comes again after a stop does only what is left of it.
     """
 
     def __init__(self, output: Output, side: SideTables, policy: DriftPolicy):
         self.output, self.side, self.policy, self.spark = output, side, policy, output.spark
-        self.history, self.checks, self.models = (_Series(output, name) for name in ("history", "checks", "models"))
+        self.totals, self.checks, self.models = (_Series(output, name) for name in ("totals", "checks", "models"))
 
     def apply(self, readings: DataFrame, batch: int) -> None:
-        if not self.history.has(batch):
-            self.output.write(self.history.entry(batch), labelled(readings))
         if self.models.has(batch):
             return
-        in_use = max(self.models.batches(), default=None)
+        side, in_use = self.side.needed_by(readings), max(self.models.batches(), default=None)
+        if not self.totals.has(batch):
+            self.output.write(self.totals.entry(batch), meter_totals(readings, side))
         if in_use is not None and not self.checks.has(batch):
-            self.output.write(self.checks.entry(batch), self._check(batch, in_use))
+            self.output.write(self.checks.entry(batch), self._check(readings, side, batch, in_use))
         if in_use is None or not self.log([batch]).where("drifted").isEmpty():
-            self._retrain(batch)
+            self._retrain(batch, in_use)
 
     def log(self, batches: list[int] | None = None) -> DataFrame:
         """One row per checked batch and location; `model_batch` names the model that was in use."""
         return self.spark.read.schema(_CHECKS_SCHEMA).parquet(*map(self.checks.path, batches or self.checks.batches()))
 
-    def _readings(self, batches: list[int]) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS["readings"]).parquet(*map(self.history.path, batches))
-
-    @staticmethod
-    def _errors(model: ConsumptionModel, readings: DataFrame) -> DataFrame:
-        scored = model.predict(readings, keep=["location"])
-        return scored.groupBy("location").agg(*error_measures("n_rows", "rmse", "bias"))
-
-    def _check(self, batch: int, in_use: int) -> DataFrame:
+    def _check(self, readings: DataFrame, side: SideTables, batch: int, in_use: int) -> DataFrame:
         path = self.models.path(in_use)
-        live = self._errors(ConsumptionModel.load(self.spark, path, self.side), self._readings([batch]))
+        scored = ConsumptionModel.load(self.spark, path, side).predict(labelled(readings), keep=["location"])
+        live = scored.groupBy("location").agg(*error_measures("n_rows", "rmse", "bias"))
         fitted = self.spark.read.parquet(f"{path}/errors")
         fitted = fitted.selectExpr("location", "rmse AS fitted_rmse", "bias AS fitted_bias")
         change = f"greatest(rmse - fitted_rmse, abs(bias - fitted_bias)) > {self.policy.tolerance} * fitted_rmse"
@@ -151,12 +146,15 @@ class DriftWatcher:
         compared = join_groups(live, fitted, ["location"], "left")
         return compared.selectExpr(f"{batch}L AS batch", f"{in_use}L AS model_batch", "*", drifted)
 
-    def _retrain(self, batch: int) -> None:
-        recent = self._readings(self.history.batches()[-self.policy.history_batches :])
-        model = ConsumptionModel(self.side).fit(recent)
+    def _retrain(self, batch: int, in_use: int | None) -> None:
+        earlier = [] if in_use is None else [f"{self.models.path(in_use)}/totals"]
+        since = (self.totals.path(number) for number in self.totals.batches() if in_use is None or number > in_use)
         with self.output.drafting(self.models.entry(batch)) as draft:
-            model.save(draft)
-            self._errors(model, recent).write.parquet(f"{draft}/errors")
+            added_up(self.spark.read.parquet(*earlier, *since)).write.parquet(f"{draft}/totals")
+            sums = MeterSums.of_totals(self.spark.read.parquet(f"{draft}/totals"), self.side)
+            ridge = Ridge().fit_equations(sums.equations())
+            ConsumptionModel.of_parts(self.side, sums.recipe, ridge).save(draft)
+            sums.errors_by_location(ridge.weights or LinearWeights.zeros(ridge.layout)).write.parquet(f"{draft}/errors")
 
 
 def retrain_on_drift(
@@ -176,10 +174,9 @@ def stream_drift_retraining(
     interval: str | None = None,
     tolerance: float = DriftPolicy.tolerance,
     min_rows: int = DriftPolicy.min_rows,
-    history_batches: int = DriftPolicy.history_batches,
 ) -> DataFrame:
     """Watch the physics model's errors per location on arriving readings; retrain and swap it when they drift."""
     stream = stream_input(spark, input_dir, "readings", files_per_batch)
     side = physics_side_tables(read_inputs(spark, input_dir, *SIDE_INPUTS))
     output = Output(spark, output_dir, "stream_drift_retraining")
-    return retrain_on_drift(stream, side, output, DriftPolicy(tolerance, min_rows, history_batches), interval)
+    return retrain_on_drift(stream, side, output, DriftPolicy(tolerance, min_rows), interval)

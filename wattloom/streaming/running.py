@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattloom.sources.outputs import Output
+from wattloom.sources.versioned import VersionedTable
+
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def _run(writer: DataStreamWriter, output: Output, interval: str | None) -> None:
@@ -28,10 +31,41 @@ def append_stream(stream: DataFrame, output: Output, name: str, interval: str |
 def apply_stream(
     stream: DataFrame, output: Output, apply: Callable[[DataFrame, int], object], interval: str | None = None
 ) -> None:
-    """Call `apply` with each batch and its rising number. After a stop, the last batch may come again.
+    """Call `apply` with each batch's new or changed rows and its rising number. After a stop, the last may come again.
 
     If nothing has ever arrived, it gets an empty batch numbered -1, so that its tables exist all the same.
     """
-    _run(stream.writeStream.foreachBatch(apply), output, interval)
+
+    def as_batch_job(rows: DataFrame, batch: int) -> None:
+        # A stateful stream turns adaptive execution off for its own plan. What is done with its rows needs it.
+        settings = rows.sparkSession.conf
+        for_stream = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, output.spark.conf.get(_ADAPTIVE))
+        try:
+            apply(rows, batch)
+        finally:
+            settings.set(_ADAPTIVE, for_stream)
+
+    _run(stream.writeStream.outputMode("update").foreachBatch(as_batch_job), output, interval)
     if not output.files.names(output.path("progress/commits")):
         apply(output.spark.createDataFrame([], stream.schema), -1)
+
+
+def store_stream(
+    stream: DataFrame,
+    output: Output,
+    table: VersionedTable,
+    interval: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Add what `prepare` makes of each batch to `table` exactly once, and return the table's rows."""
+
+    def store(rows: DataFrame, batch: int) -> None:
+        if table.mark is None or batch > table.mark:
+            table.append(prepare(rows), batch)
+        else:
+            # A batch that comes again has to be computed all the same, for Spark to save its state.
+            rows.write.format("noop").mode("append").save()
+
+    apply_stream(stream, output, store, interval)
+    return table.read()

@@ -1,34 +1,28 @@
-"""Streams that keep a summary table current. Each result is the same for any arrival order and batch size."""
+"""Streaming aggregates that keep a summary table current, with the same result for any arrival order and batch size."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.numbers import is_finite
-from wattloom.functions.times import HOUR, hour_start, parse_time, slot_number
-from wattloom.operators.current import LiveSummary
+from wattloom.functions.times import clock_hour, parse_time
 from wattloom.operators.homes import home_lookup
-from wattloom.operators.readings import of_known_meter
-from wattloom.operators.weather import METRICS, STATION_TIME, first_observations, merge_observations
+from wattloom.operators.lookup import Lookup
+from wattloom.operators.readings import of_known_meter, usable
+from wattloom.operators.weather import METRICS, STATION_TIME, first_observations
 from wattloom.schemas import LABEL, METER, TIME
 from wattloom.sources.inputs import read_input, stream_input
 from wattloom.sources.outputs import Output
-from wattloom.sources.versioned import DEFAULT_BUCKETS, Partitioning, VersionedTable
-from wattloom.streaming.running import apply_stream
-
-Step = Callable[[DataFrame], DataFrame]
+from wattloom.sources.staging import stage
+from wattloom.sources.versioned import DEFAULT_BUCKETS, VERSION, Merging, Partitioning, VersionedTable
+from wattloom.streaming.running import store_stream
 
-
-def _keep_merged(
-    stream: DataFrame, output: Output, table: VersionedTable, summarise: Step, merge: Step, interval: str | None
-) -> DataFrame:
-    """Summarise each batch and merge that into the stored rows that it touches."""
-    apply_stream(stream, output, lambda batch, mark: table.merge(summarise(batch), merge, mark), interval)
-    return table.read()
+# An hour's load is the sum of its reports as they first arrived, plus the latest change of each corrected `report`.
+_LOAD_PARTS = Merging(
+    ("location", "hour_start", "report"),
+    {"n_readings": "sum(n_readings)", "total_wh": f"IF(report IS NULL, sum(total_wh), max_by(total_wh, {VERSION}))"},
+)
 
 
 def stream_hourly_weather(
@@ -40,11 +34,11 @@ def stream_hourly_weather(
     period: str = "month",
 ) -> DataFrame:
     """Keep the hourly weather table current while single metrics arrive late, repeated and out of order."""
-    stream = stream_input(spark, input_dir, "weather", files_per_batch)
+    hours = first_observations(stream_input(spark, input_dir, "weather", files_per_batch), count=True)
     output = Output(spark, output_dir, "stream_hourly_weather")
-    table = VersionedTable(spark, output.path("hourly_weather"), Partitioning.by_period("date_hour", period))
-    stored = _keep_merged(stream, output, table, partial(first_observations, count=True), merge_observations, interval)
-    return stored.select(*STATION_TIME, *METRICS, "n_observations")
+    by_time = Partitioning.by_period("date_hour", period)
+    table = VersionedTable(spark, output.path("hourly_weather"), by_time, Merging(STATION_TIME))
+    return store_stream(hours.select(*STATION_TIME, *METRICS, "n_observations"), output, table, interval)
 
 
 def stream_location_load(
@@ -55,35 +49,55 @@ def stream_location_load(
     interval: str | None = None,
     period: str = "month",
 ) -> DataFrame:
-    """Keep each location's hourly demand current, counting resent reports once and applying corrections."""
-    stream = stream_input(spark, input_dir, "readings", files_per_batch)
+    """Keep each location's hourly demand current, counting resent reports once and applying corrections.
+
+    The stored table has a row per location and hour and one per corrected report; `hourly_load` adds them up.
+    """
+    reports = usable(stream_input(spark, input_dir, "readings", files_per_batch))
+    # In a stream the current time is that of the batch, also when the batch is repeated after a stop.
+    changed = reports.withColumn("batch_time", F.unix_micros(F.current_timestamp())).groupBy(*METER, TIME).agg(
+        F.expr(f"max_by({LABEL}, row_id) AS latest_wh"),
+        F.expr(f"max_by({LABEL}, struct(-batch_time, row_id)) AS first_wh"),
+        F.expr("min(batch_time) = max(batch_time) AS is_new"),
+    )
     locations = home_lookup(read_input(spark, input_dir, "homes"), "location")
+    output = Output(spark, output_dir, "stream_location_load")
+    by_time = Partitioning.by_period("hour_start", period)
+    table = VersionedTable(spark, output.path("location_load"), by_time, _LOAD_PARTS)
+    return hourly_load(store_stream(changed, output, table, interval, lambda rows: _load_parts(rows, locations)))
 
-    def hourly_load(current: DataFrame) -> DataFrame:
-        hours = locations.attach(current).groupBy("location", slot_number(TIME, HOUR).alias("hour"))
-        totals = hours.agg(F.count("*").alias("n_readings"), F.sum(LABEL).alias("total_wh"))
-        return totals.select("location", hour_start("hour").alias("hour_start"), "n_readings", "total_wh")
 
-    output = Output(spark, output_dir, "stream_location_load")
-    load = LiveSummary(output, "location_load", hourly_load, "hour_start", period)
-    apply_stream(stream, output, load.apply, interval)
-    return load.table.read()
+def hourly_load(parts: DataFrame) -> DataFrame:
+    """The load per location and hour, from the table that `stream_location_load` keeps."""
+    return _summed(parts, "location", "hour_start")
 
 
-def meter_status(readings: DataFrame) -> DataFrame:
-    """Each meter's status over some raw readings; `latest` holds the time, row id and value of its last usable one."""
-    timed = of_known_meter(readings).withColumn("time", F.when(is_finite(LABEL), parse_time(TIME)))
-    latest = f"IF(time IS NULL, NULL, struct(time, row_id, {LABEL} AS wh)) AS latest"
-    facts = ("1L AS n_rows", "IF(time IS NULL, 1L, 0L) AS n_bad", "time AS first_time", latest)
-    return merge_statuses(timed.selectExpr(*METER, *facts))
+def _summed(parts: DataFrame, *keys: str) -> DataFrame:
+    return parts.groupBy(*keys).agg(F.sum("n_readings").alias("n_readings"), F.sum("total_wh").alias("total_wh"))
 
 
-def merge_statuses(statuses: DataFrame) -> DataFrame:
-    return statuses.groupBy(*METER).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("n_bad").alias("n_bad"),
-        F.min("first_time").alias("first_time"),
-        F.max("latest").alias("latest"),
+def _load_parts(changed: DataFrame, locations: Lookup) -> DataFrame:
+    parts = changed.withColumn("hour_start", clock_hour(TIME)).selectExpr(
+        "homeid",
+        "hour_start",
+        f"IF(is_new, NULL, struct({', '.join(METER)}, {TIME})) AS report",
+        "IF(is_new, 1, 0) AS n_readings",
+        "IF(is_new, first_wh, latest_wh - first_wh) AS total_wh",
+    )
+    if not locations.is_broadcast:
+        parts = stage(_summed(parts, "homeid", "hour_start", "report")).table
+    return _summed(locations.needed_by(parts).attach(parts, ids=["hour_start", "report"]), *_LOAD_PARTS.keys)
+
+
+def meter_status(readings: DataFrame) -> DataFrame:
+    """Each meter's status over some raw readings, static or streaming."""
+    timed = of_known_meter(readings).withColumn("time", F.when(is_finite(LABEL), parse_time(TIME)))
+    return timed.groupBy(*METER).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull("time")).alias("n_bad"),
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+        F.expr(f"max_by({LABEL}, IF(time IS NULL, NULL, struct(time, row_id))) AS last_wh"),
     )
 
 
@@ -96,9 +110,8 @@ def stream_meter_status(
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep a status for every meter: when it first and last reported, what it last read, and its bad rows."""
-    stream = stream_input(spark, input_dir, "readings", files_per_batch)
+    statuses = meter_status(stream_input(spark, input_dir, "readings", files_per_batch))
     output = Output(spark, output_dir, "stream_meter_status")
-    table = VersionedTable(spark, output.path("meter_status"), Partitioning.by_hash(*METER, buckets=buckets))
-    stored = _keep_merged(stream, output, table, meter_status, merge_statuses, interval)
-    latest = ("latest.time AS last_time", "latest.wh AS last_wh")
-    return stored.selectExpr(*METER, "n_rows", "n_bad", "first_time", *latest)
+    by_meter = Partitioning.by_hash(*METER, buckets=buckets)
+    table = VersionedTable(spark, output.path("meter_status"), by_meter, Merging(METER))
+    return store_stream(statuses, output, table, interval)
