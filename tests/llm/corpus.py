@@ -75,8 +75,9 @@ def runs(covered: set[int]) -> tuple[tuple[int, int], ...]:
 
 def covered_by_repeats(sequences: list, width: int) -> list[set[int]]:
     """By brute force, the positions of each sequence that lie in a window which occurs more than once."""
-    counts = Counter(items[at : at + width] for items in sequences for at in range(len(items) - width + 1))
-    repeated = ([at for at in range(len(items) - width + 1) if counts[items[at : at + width]] > 1] for items in sequences)
+    windows = [[items[at : at + width] for at in range(len(items) - width + 1)] for items in sequences]
+    counts = Counter(window for own in windows for window in own)
+    repeated = ([at for at, window in enumerate(own) if counts[window] > 1] for own in windows)
     return [{at + step for at in starts for step in range(width)} for starts in repeated]
 
 

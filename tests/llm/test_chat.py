@@ -33,7 +33,8 @@ def test_the_best_branches_of_random_trees(spark):
             while parents[path[0]] is not None:
                 path.insert(0, parents[path[0]])
         paths.sort(key=lambda path: (-round(fmean(scores[n] for n in path), 9), -len(path), path[-1]))
-        expected.update((conv_id, rank, at, str(n)) for rank, path in enumerate(paths[:3], 1) for at, n in enumerate(path))
+        for rank, path in enumerate(paths[:3], 1):
+            expected.update((conv_id, rank, at, str(n)) for at, n in enumerate(path))
     assert bag(best_branches(local_rows(spark, rows, MESSAGES), 3), "conv_id", "branch", "position", "text") == expected
 
 

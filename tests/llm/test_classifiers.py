@@ -69,7 +69,8 @@ def test_terms_of_an_unknown_language_are_learned(spark):
     assert "grob*" in model.terms and len(model.terms) <= len(SEED_TERMS) + 2
     kept = model.drop_toxic(docs)
     assert kept.columns == docs.columns
-    assert bag(kept.where("doc_id BETWEEN 0 AND 899"), "doc_id", "score") == Counter((n, "mine") for n, _ in rows if n % 7)
+    clean = Counter((n, "mine") for n, _ in rows if n % 7)
+    assert bag(kept.where("doc_id BETWEEN 0 AND 899"), "doc_id", "score") == clean
     scores = [row.score for row in model.score(docs).collect()]
     assert len(scores) == docs.count() and all(0 <= score <= 1 for score in scores)
 
@@ -77,7 +78,7 @@ def test_terms_of_an_unknown_language_are_learned(spark):
 def test_quality_is_learned_for_held_out_documents(spark):
     def corrupted(text: str, kind: int) -> str:
         words = text.split()
-        return [" | ".join(words), "!! ".join(words).upper(), " ".join(word for word in words[:6] for _ in range(9))][kind]
+        return [" | ".join(words), "!! ".join(words).upper(), " ".join(np.repeat(words[:6], 9))][kind]
 
     rows = [(n, prose(n, 10 + n % 90) if n % 5 else corrupted(prose(n, 50), n % 3)) for n in range(300)]
     labels = labels_table(spark, [(n, int(n % 5 > 0)) for n in range(200)] + ODD_LABELS, "quality")

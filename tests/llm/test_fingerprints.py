@@ -34,8 +34,8 @@ def test_anchors_are_the_kmers_whose_lowest_inner_run_is_at_an_edge(spark, syncm
         runs = local_rows(spark, [(tokens[at:][:length],) for at in range(len(tokens) - length + 1)], "r array<string>")
         return [row[0] for row in runs.select(F.hash(*(F.hash(runs.r[at]) for at in range(length)))).collect()]
 
-    inner = hashes(s)
-    closed = [at for at in range(len(tokens) - k + 1) if min(inner[at : at + k - s + 1]) in (inner[at], inner[at + k - s])]
+    kmers = np.lib.stride_tricks.sliding_window_view(hashes(s), k - s + 1)
+    closed = [at for at, inner in enumerate(kmers) if min(inner) in (inner[0], inner[-1])]
     found = fingerprint_documents(documents(spark, [(1, text)]), syncmers).first().anchors
     assert [tuple(anchor) for anchor in found] == [(at - k + 1, h) for at, h in enumerate(hashes(k)) if at in closed]
     assert np.diff(closed).max() <= k - s

@@ -47,7 +47,8 @@ def expected_groups(rows, width: int) -> Counter:
 
 
 @pytest.mark.parametrize(
-    "rows, width, block_shingles", [(plain_rows(), 2, 2**17), (plain_rows(), 2, 200), (plain_rows() + odd_rows(), 5, 900)]
+    "rows, width, block_shingles",
+    [(plain_rows(), 2, 2**17), (plain_rows(), 2, 200), (plain_rows() + odd_rows(), 5, 900)],
 )
 def test_groups_match_all_pairs_whatever_the_size_of_a_tile(spark, rows, width, block_shingles):
     groups = near_duplicate_groups(documents(spark, rows), Likeness(width), block_shingles=block_shingles)

@@ -49,7 +49,8 @@ def test_each_stage_takes_out_its_own_cases_and_a_second_run_repeats_none(spark,
         before = after
 
     rows = result.collect()
-    assert all(row.round_trip and row.kept_text == "mine" and row.n_chars == (row.text and len(row.text) or row.n_chars) for row in rows)
+    assert all(row.round_trip and row.kept_text == "mine" for row in rows)
+    assert all(row.n_chars == len(row.text) for row in rows if row.text is not None)
     kept = Counter((row.doc_id, row.text) for row in rows)
     assert kept >= Counter([*CLEAN, *odd_rows()[:6], (23, f"{prose(23, 90)} AB"), (24, f"CD {prose(24, 90)}")])
     assert max(kept.values()) == 1

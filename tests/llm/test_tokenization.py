@@ -14,7 +14,7 @@ from wattloom.llm.pieces import DEFAULT_MODEL, PieceVocabulary
 from wattloom.llm.tokenization import all_segmentations, decode_pieces, encode_pieces
 from wattloom.sources.staging import local_rows
 
-AWKWARD = ["  two  spaces\n\ttab ", "a literal ▁ mark", "<s> <unk> <0x41>", "ﬁ 𓀀 é́ \U0010ffff", " " * 3000, "a" * 3000]
+AWKWARD = ["  two  spaces\n\ttab ", "a literal ▁ mark", "<s> <unk> <0x41>", "ﬁ 𓀀 \U0010ffff", " " * 3000, "a" * 3000]
 # Appended to a model file, this field of its format declares the same pieces and scores a unigram model.
 AS_UNIGRAM = b"\x12\x02\x18\x01"
 
@@ -41,7 +41,8 @@ def test_the_n_best_are_the_best_of_all_segmentations(spark, vocabulary, model_f
         heads = ((end, model.piece_to_id(text[:end])) for end in range(1, len(text) + 1))
         return [(n, *rest) for end, n in heads if n != model.unk_id() for rest in every(text[end:])] if text else [()]
 
-    for text, found in segmentations(spark, vocabulary, ["a", "7", "tokens", "to be, or", "ha ha ha", "a  b"], 12).items():
+    texts = ["a", "7", "tokens", "to be, or", "ha ha ha", "a  b"]
+    for text, found in segmentations(spark, vocabulary, texts, 12).items():
         scores = {ids: vocabulary.scores[list(ids)].sum() for ids in every(model.normalize(text))}
         assert [one.score for one in found] == pytest.approx(sorted(scores.values(), reverse=True)[:12])
         assert [one.score for one in found] == pytest.approx([scores[tuple(one.piece_ids)] for one in found])

@@ -24,14 +24,14 @@ def lowest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.nd
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """From links of a `node` to a lower `root`, one row per node that is not the lowest of its component.
 
-    Each round a node keeps its lowest root and links its other roots to that one, and all links move on to their
-    target's lowest root. Paths halve, so the number of rounds is about the logarithm of the longest.
+    In each step a node keeps its lowest root and links its other roots to that one, and all links move on to
+    their target's lowest root. Paths halve, so the number of steps is about the logarithm of the longest.
     """
     links = scratch.store(links.distinct())
     while not _is_settled(links):
         lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-        source = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-        hooked = salted_join(links, lowest, "node", "root").select(source.alias("source"), F.col("lowest").alias("node"))
+        hooked = salted_join(links, lowest, "node", "root")
+        hooked = hooked.selectExpr("IF(root = lowest, node, root) AS source", "lowest AS node")
         moved = salted_join(hooked, lowest, "node", "source", "left")
         links = scratch.store(moved.selectExpr("source AS node", "coalesce(lowest, node) AS root").distinct())
     return links

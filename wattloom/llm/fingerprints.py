@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wattloom.llm.tables import text_of, with_fields
 
 # Words, where each character of the Chinese, Japanese and Thai ranges, written without spaces, counts as one.
-WORDS = r"[^\s฀-๿　-鿿]+|\S"
+WORDS = r"[^\s\x{0E00}-\x{0E7F}\x{3000}-\x{9FFF}]+|\S"
 CHARACTERS = r"(?s)."
 
 
@@ -80,8 +80,8 @@ def fingerprint(anchors: Column) -> Column:
 
 def likeness(left: Column, right: Column) -> Column:
     """The Jaccard similarity of the hashes of two lists of anchors; 1 if both are empty."""
-    left, right = left["hash"], right["hash"]
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right))), F.lit(1.0))
+    common, either = (F.size(of(left["hash"], right["hash"])) for of in (F.array_intersect, F.array_union))
+    return F.coalesce(F.try_divide(common, either), F.lit(1.0))
 
 
 def matching_passages(pairs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:

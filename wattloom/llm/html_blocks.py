@@ -142,7 +142,7 @@ def page_blocks(html: str | None) -> list[tuple]:
     `region` is what the enclosing elements call themselves, `hops` the distance in the tree from the block before,
     and `sibling` the latest earlier block under the same parent, or -1.
     """
-    page, parts = _Page(), _MARKUP.split((html or "").removeprefix("﻿"))
+    page, parts = _Page(), _MARKUP.split((html or "").removeprefix("\N{BYTE ORDER MARK}"))
     page.text(parts[0])
     for is_end, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if is_end:

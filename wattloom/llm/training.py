@@ -33,10 +33,15 @@ def bounded_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
 
     A text of more than a quarter of `max_bytes` is passed over, so that it cannot crowd out the others.
     """
+    reach, lowest = 2**64 * max_rows // max(2 * rows.count(), 2 * max_rows), []
     rows = rows.where(F.octet_length("text") <= max_bytes // 4)
     lots = rows.select(F.xxhash64("text").alias("lot"), F.octet_length("text").alias("n_bytes"))
-    lots = lots.distinct().orderBy("lot").limit(max_rows).toArrow()
-    drawn = lots["lot"].to_numpy()[np.cumsum(lots["n_bytes"].to_numpy()) <= max_bytes]
+    # Only a few times the wanted rows are ranked, however many tasks there are. Many copies take another try.
+    while len(lowest) < max_rows and reach < 2**64:
+        reach = min(8 * reach, 2**64)
+        lowest = lots.where(F.col("lot") <= reach - 2**63 - 1).distinct().orderBy("lot").take(max_rows)
+    lots, sizes = np.array(lowest, np.int64).reshape(-1, 2).T
+    drawn = lots[np.cumsum(sizes) <= max_bytes]
     return rows.where(F.xxhash64("text") <= int(drawn[-1]) if len(drawn) else F.lit(False)).dropDuplicates(["text"])
 
 
