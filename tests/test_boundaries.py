@@ -18,8 +18,8 @@ def at(hours: float) -> datetime:
     return START + timedelta(hours=hours)
 
 
-def reading(hours: float | str, wh: float | None = 1.0, home: int = 1, room: int = 1, circuit: str = "sockets") -> tuple:
-    return hours if isinstance(hours, str) else str(at(hours)), home, room, circuit, wh
+def reading(hours: float | str, wh: float | None = 1.0, home: int = 1, room: int = 1, kind: str = "sockets") -> tuple:
+    return hours if isinstance(hours, str) else str(at(hours)), home, room, kind, wh
 
 
 def observed(hours: float | str, value: object, place: str = "A", metric: str = "temperature") -> tuple:
@@ -55,8 +55,9 @@ def test_a_rolling_day_leaves_out_what_is_exactly_a_day_old(run):
 
 
 def test_peak_ties_go_to_the_earlier_hour_and_the_lower_home(run):
-    readings = [reading(0, 1.0), reading(1.5, 2.0, home=2), reading(1, 2.0), reading(2, 4.0004), reading(3, 9.0, home=2)]
-    peaks = {row[2:] for row in run("location_peak_hours", [*readings, reading(4, 99.0, home=99)])}
+    readings = [reading(0, 1.0), reading(1.5, 2.0, home=2), reading(1, 2.0), reading(2, 4.0004)]
+    readings += [reading(3, 9.0, home=2), reading(4, 99.0, home=99)]
+    peaks = {row[2:] for row in run("location_peak_hours", readings)}
     assert peaks == {(1, at(3), 9, 1, 2, 9), (2, at(1), 4, 2, 1, 2), (3, at(2), 4, 1, 1, 4)}
 
 
@@ -86,7 +87,8 @@ def test_a_monitoring_period_includes_both_ends(run):
 
 
 def test_six_missing_hours_are_interpolated_and_seven_are_not(run):
-    found = run("interpolate_weather_gaps", weather=[observed(0, 0), observed(7, 70), observed(10.5, 1), observed(15, 0)])
+    weather = [observed(0, 0), observed(7, 70), observed(10.5, 1), observed(15, 0)]
+    found = run("interpolate_weather_gaps", weather=weather)
     assert found == {*(("A", at(hours), hours, 0 < hours < 7) for hours in range(8)), ("A", at(15), 0, False)}
 
 
@@ -115,7 +117,8 @@ def test_coverage_counts_a_temperature_borrowed_from_another_place(run):
 
 def test_weather_conflicts_compare_the_stored_text(run):
     pairs = [("53", "53"), ("53", "53.0"), ("n/a", "7"), ("n/a", "?")]
-    found = run("weather_conflicts", weather=[observed(hours, text) for hours, pair in enumerate(pairs) for text in pair])
+    weather = [observed(hours, text) for hours, pair in enumerate(pairs) for text in pair]
+    found = run("weather_conflicts", weather=weather)
     assert {row[5:] for row in found} == {("53", "53.0", False), ("n/a", "7", True), ("n/a", "?", False)}
 
 

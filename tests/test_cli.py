@@ -41,7 +41,8 @@ def test_training_and_scoring_with_iso_times_and_an_undeclared_column(spark, bui
     options = ["--time-format", "yyyy-MM-dd'T'HH:mm:ss", "--penalty", "1e-4", "--save-result", f"{tmp_path}/result"]
     with settings(spark, {TIME_FORMAT: ""}):
         assert main([job, str(tmp_path), *options, "--show", "0"]) == 0
-    assert list(pd.read_parquet(tmp_path / "result").sort_values("id")["predicted"]) == pytest.approx(list(used), abs=0.1)
+    predicted = pd.read_parquet(tmp_path / "result").sort_values("id")["predicted"]
+    assert list(predicted) == pytest.approx(list(used), abs=0.1)
 
 
 def test_a_missing_input_ends_with_a_message(spark, tmp_path, capsys):

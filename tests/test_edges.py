@@ -61,7 +61,7 @@ def test_the_physics_model_may_have_more_locations_than_fit_in_memory(spark, bui
     assert_same(explained.select("id", "predicted"), dense(built, "physics").forecast(), atol=1e-4)
 
 
-def test_enrichment_shuffles_the_readings_four_times_and_never_with_wide_columns(spark, built, tiny_limits, monkeypatch):
+def test_enrichment_shuffles_readings_four_times_and_never_with_wide_columns(spark, built, tiny_limits, monkeypatch):
     staged = []
     monkeypatch.setattr(fill, "stage_columnar", lambda rows: staged.append(rows) or stage_columnar(rows))
     tables = read_inputs(spark, built.path, *DATASETS)

@@ -161,7 +161,8 @@ def test_a_failed_write_leaves_no_result_and_a_finished_one_is_never_replaced(sp
 
 def test_a_versioned_table_merges_by_key_and_survives_a_failed_batch(spark, tmp_path):
     def opened() -> VersionedTable:
-        return VersionedTable(spark, str(tmp_path), Partitioning("part", "k"), Merging(["k"], {"v": "sum(v)"}, "v <> 0"))
+        adding = Merging(["k"], {"v": "sum(v)"}, present="v <> 0")
+        return VersionedTable(spark, str(tmp_path), Partitioning("part", "k"), adding)
 
     def stored() -> list:
         return sorted(values(VersionedTable(spark, str(tmp_path)).read()))
