@@ -8,24 +8,34 @@ import pkgutil
 from collections.abc import Callable
 from functools import cache
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from wattloom import plans, streaming
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _USES = "-- uses:"
 
 
+def jobs_in(module: ModuleType) -> Jobs:
+    """A module's public functions whose first parameters are `spark` and `input_dir`."""
+    own = (pair for pair in inspect.getmembers(module, inspect.isfunction) if pair[1].__module__ == module.__name__)
+    return {
+        name: function
+        for name, function in own
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
+    }
+
+
 @cache
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of `plans` and `streaming` whose first parameters are `spark` and `input_dir`."""
+def jobs() -> Jobs:
+    """The jobs of `plans` and `streaming`."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in vars(importlib.import_module(entry.name)).items():
-                if inspect.isfunction(function) and function.__module__ == entry.name and not name.startswith("_"):
-                    if list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]:
-                        found[name] = function
+            found |= jobs_in(importlib.import_module(entry.name))
     return found
 
 

@@ -9,7 +9,7 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 
-from wattloom.catalog import jobs
+from wattloom.catalog import Jobs, jobs
 from wattloom.models.regressor import FeatureMismatch
 from wattloom.session import STRICT, TIME_FORMAT, build_session
 from wattloom.sources.inputs import InputError
@@ -36,23 +36,25 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) ->
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print; default: 20")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wattloom", description="Household energy analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         _add_job(commands, name, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> int:
+    """Run one of the `offered` jobs, by default those of the catalog."""
+    offered = offered or jobs()
+    options = vars(build_parser(offered).parse_args(arguments))
     name, result_path, n_shown = options.pop("job"), options.pop("save_result"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("wattloom").setLevel(logging.INFO)
     reading = {TIME_FORMAT: options.pop("time_format"), STRICT: options.pop("strict")}
     spark = build_session(f"wattloom {name}", settings={key: value for key, value in reading.items() if value})
     try:
-        result = jobs()[name](spark, **options)
+        result = offered[name](spark, **options)
     except (InputError, FeatureMismatch, FileExistsError, FileNotFoundError) as problem:
         print(f"error: {problem}", file=sys.stderr)
         return 1
