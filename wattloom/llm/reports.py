@@ -35,14 +35,14 @@ def toxicity_scores(spark: SparkSession, input_dir: str, threshold: float = 0.3)
     """The chance that each document is abusive. The labels of a quarter are held out, to measure the model on."""
     docs, held_out = _documents(spark, input_dir), in_fold(F.col("doc_id"), n_folds=4, fold=2)
     model = fit_toxicity(docs, read_table(spark, input_dir, "labels").where(~held_out))
-    return model.score(docs).select(*_verdict(held_out, threshold), F.array_join("terms", " ").alias("terms"))
+    return model.score(docs).select(*_decision(held_out, threshold), F.array_join("terms", " ").alias("terms"))
 
 
 def quality_scores(spark: SparkSession, input_dir: str, threshold: float = 0.3) -> DataFrame:
     """The chance that each document is good prose. The labels of a fifth are held out, to measure the model on."""
     docs, held_out = _documents(spark, input_dir), in_fold(F.col("doc_id"), n_folds=5, fold=0)
     model = fit_quality(docs, read_table(spark, input_dir, "labels").where(~held_out))
-    return model.score(docs).select(*_verdict(held_out, threshold))
+    return model.score(docs).select(*_decision(held_out, threshold))
 
 
 def near_duplicate_components(
@@ -86,5 +86,5 @@ def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return spread(read_table(spark, input_dir, "documents").select("doc_id", "text"), "doc_id")
 
 
-def _verdict(held_out: Column, threshold: float) -> list[Column | str]:
+def _decision(held_out: Column, threshold: float) -> list[Column | str]:
     return ["doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")]
