@@ -14,7 +14,8 @@ from wattloom.llm.pieces import DEFAULT_MODEL, PieceVocabulary
 from wattloom.llm.tokenization import all_segmentations, decode_pieces, encode_pieces
 from wattloom.sources.staging import local_rows
 
-AWKWARD = ["  two  spaces\n\ttab ", "a literal ▁ mark", "<s> <unk> <0x41>", "ﬁ 𓀀 \U0010ffff", " " * 3000, "a" * 3000]
+AWKWARD = ["  two  spaces\n\ttab ", "a literal ▁ mark", "<s> <unk> <0x41>", "ﬁ 𓀀 é\u0301 \U0010ffff"]
+AWKWARD += [" " * 3000, "a" * 200_000 + " b " + "—" * 50_000]
 # Appended to a model file, this field of its format declares the same pieces and scores a unigram model.
 AS_UNIGRAM = b"\x12\x02\x18\x01"
 

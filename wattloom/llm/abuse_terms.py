@@ -40,7 +40,7 @@ _CLEANING = (
 def undisguised(word: str) -> str:
     """`1d10t` and `idiooot` become `idiot`. Numbers stay as they are."""
     word = word.strip("*")
-    return re.sub(r"(.)\1{2,}", r"\1", word.translate(_DISGUISES)) if any(map(str.isalpha, word)) else word
+    return re.sub(r"(.)\1{2,}+", r"\1", word.translate(_DISGUISES)) if any(map(str.isalpha, word)) else word
 
 
 def plain_words(texts: pa.Array) -> tuple[Words, pa.Array]:

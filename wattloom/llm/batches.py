@@ -19,7 +19,7 @@ CHUNK_BYTES = 2 * 2**20
 Kernel = Callable[[pa.Array], pa.Array]
 
 
-def _slices(values: pa.Array, chunk_bytes: int) -> Iterator[slice]:
+def slices(values: pa.Array, chunk_bytes: int) -> Iterator[slice]:
     """Consecutive rows of about `chunk_bytes`, measured by the text or list that is the value or its first field."""
     measured = values.field(0) if pa.types.is_struct(values.type) else values
     sizes = pc.list_value_length(measured) if pa.types.is_list(measured.type) else pc.binary_length(measured)
@@ -30,7 +30,7 @@ def _slices(values: pa.Array, chunk_bytes: int) -> Iterator[slice]:
 def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that their column `text` holds about `chunk_bytes`. A text is never divided."""
     for batch in batches:
-        for rows in _slices(batch["text"], chunk_bytes):
+        for rows in slices(batch["text"], chunk_bytes):
             yield batch[rows]
 
 
@@ -38,7 +38,7 @@ def _function(load: Callable[[], Kernel], result_type: str, chunk_bytes: int) ->
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = load()
         for values in batches:
-            for rows in _slices(values, chunk_bytes):
+            for rows in slices(values, chunk_bytes):
                 yield kernel(values[rows])
 
     # Kernels are deterministic. Saying otherwise keeps Spark from running one again for a filter on its result.

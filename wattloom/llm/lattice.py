@@ -45,12 +45,8 @@ class Lattice:
         self.starts, self.ends, self.pieces, self.slack = (values[by_end] for values in (starts, ends, pieces, slack))
         self.incoming = offsets_of(np.bincount(ends, minlength=len(data)))
 
-    @property
-    def best_scores(self) -> np.ndarray:
-        return self.forward[self.lasts]
-
-    def best_paths(self) -> tuple[pa.ListArray, np.ndarray]:
-        """Each word's best pieces, and what its second-best path loses against them. Ties go to a longer last piece."""
+    def best_paths(self) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+        """Each word's best pieces, their score, and what its second-best path loses. Ties go to a longer last piece."""
         best_edge, exact = np.zeros(len(self.forward), np.int64), np.flatnonzero(self.slack == 0)
         np.maximum.at(best_edge, self.ends[exact], exact)
         detour, others = np.full(len(self.forward), np.inf), best_edge[self.ends] != np.arange(len(self.ends))
@@ -62,7 +58,8 @@ class Lattice:
             nodes = self.starts[best_edge[nodes]]
             nodes, firsts = nodes[nodes > firsts], firsts[nodes > firsts]
         offsets = np.append(0, np.cumsum(on_path)[self.lasts])
-        return as_lists(offsets, self.pieces[best_edge[on_path]]), np.minimum.reduceat(detour[on_path], offsets[:-1])
+        losses = np.minimum.reduceat(detour[on_path], offsets[:-1])
+        return as_lists(offsets, self.pieces[best_edge[on_path]]), self.forward[self.lasts], losses
 
     def paths(self, words: list[int]) -> Iterator[tuple[float, list[list[int]]]]:
         """All paths through a sequence of words, best first: the loss against the best, and each word's pieces.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import islice, pairwise
 
@@ -12,11 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import as_lists, as_struct, flattened
-from wattloom.llm.batches import broadcast_function
+from wattloom.llm.batches import broadcast_function, slices
 from wattloom.llm.lattice import Lattice
 from wattloom.llm.pieces import PieceVocabulary
 from wattloom.llm.tables import text_of, with_fields
-from wattloom.llm.words import Words, utf8
+from wattloom.llm.words import Words, continues_character, utf8
+
+LONGEST_WORD_BYTES = 2**16
 
 _EDIT = pa.struct({"start": pa.int32(), "end": pa.int32(), "piece_ids": pa.list_(pa.int32())})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
@@ -25,6 +28,7 @@ _ENCODED = (
     "alternatives array<struct<score: double, edits: array<struct<start: int, end: int, piece_ids: array<int>>>>>"
 )
 _CHUNK_BYTES = 3 * 2**20
+_LATTICE_BYTES = 2**18
 
 
 def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, n_best: int = 4, text_col: str = "text") -> DataFrame:
@@ -34,6 +38,9 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, n_best: int = 4,
     the text back. The others differ from it in a few words, so `alternatives` holds for each, best first, a score
     and the `edits` that replace ranges of `piece_ids`; `all_segmentations` spells them out. Equal scores keep a
     fixed order, and equal texts get equal results. A null text is encoded like an empty one, as no pieces.
+
+    The search is exact, with one exception that bounds its memory: where pieces overlap without a break for more than
+    `LONGEST_WORD_BYTES`, as in one letter repeated, a piece is made to end each time that many bytes have passed.
     """
     if n_best < 1:
         raise ValueError("n_best must be positive")
@@ -67,32 +74,48 @@ def _split(vocabulary: PieceVocabulary, texts: pa.Array) -> Words:
     is_cut[1:-1] = ~vocabulary.joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
+    for long in np.flatnonzero(np.diff(cuts) > LONGEST_WORD_BYTES)[::-1]:
+        forced = np.arange(cuts[long], cuts[long + 1], LONGEST_WORD_BYTES)[1:]
+        while (inside := continues_character(data[forced])).any():
+            forced -= inside
+        cuts = np.insert(cuts, long + 1, forced)
     return Words(offsets, data, cuts, np.ones(len(cuts) - 1, bool))
 
 
+def _viterbi(vocabulary: PieceVocabulary, words: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+    """`Lattice.best_paths` of any number of words, with lattices of a bounded size."""
+    parts = [words[rows] for rows in slices(words, _LATTICE_BYTES)] or [words]
+    best, scores, losses = zip(*(Lattice(vocabulary, part).best_paths() for part in parts))
+    return pa.concat_arrays(best), np.concatenate(scores), np.concatenate(losses)
+
+
 def _encode(vocabulary: PieceVocabulary, n_best: int, texts: pa.Array) -> pa.StructArray:
     words = _split(vocabulary, texts)
-    lattice, codes = Lattice(vocabulary, words.vocabulary), words.codes
-    best, losses = lattice.best_paths()
+    (best, word_scores, losses), codes = _viterbi(vocabulary, words.vocabulary), words.codes
     word_offsets, ids = flattened(best.take(codes))
-    piece_ids, ids = as_lists(word_offsets[words.offsets], ids), ids.to_numpy()
-    scores = np.bincount(words.owner, lattice.best_scores[codes], len(texts)).astype(float)
-
-    def alternatives(score: float, low: int, high: int) -> list[tuple]:
-        # A path that changes any other word is no better than each of the single changes to these.
-        changing = (low + np.sort(np.argsort(losses[codes[low:high]], kind="stable")[: n_best - 1])).tolist()
-        current = [ids[word_offsets[at] : word_offsets[at + 1]].tolist() for at in changing]
-        starts, found = (word_offsets[changing] - word_offsets[low]).tolist(), []
-        for loss, pieces in islice(lattice.paths(codes[changing].tolist()), 1, n_best) if changing else ():
-            edits = [(start, start + len(old), new) for start, old, new in zip(starts, current, pieces) if old != new]
-            found.append((score - loss, edits))
-        return found
-
-    others = [alternatives(score, *bounds) for score, bounds in zip(scores, pairwise(words.offsets.tolist()))]
+    piece_offsets, ids = word_offsets[words.offsets], ids.to_numpy()
+    piece_ids = as_lists(piece_offsets, ids)
+    scores = np.bincount(words.owner, word_scores[codes], len(texts)).astype(float)
+
+    # Only the words that lose least by a change are searched: a path that changes any other is no better than
+    # each of the single changes to these.
+    bounds = pairwise(words.offsets.tolist())
+    changing = [low + np.sort(np.argsort(losses[codes[low:high]], kind="stable")[: n_best - 1]) for low, high in bounds]
+    searched = np.unique(codes[np.concatenate(changing)])
+    lattice = Lattice(vocabulary, words.vocabulary.take(searched))
+
+    def alternatives(score: float, first_piece: int, places: np.ndarray) -> Iterator[tuple]:
+        current = [ids[word_offsets[at] : word_offsets[at + 1]].tolist() for at in places.tolist()]
+        starts = (word_offsets[places] - first_piece).tolist()
+        paths = lattice.paths(np.searchsorted(searched, codes[places]).tolist()) if current else ()
+        for loss, pieces in islice(paths, 1, n_best):
+            changes = zip(starts, current, pieces)
+            yield score - loss, [(start, start + len(old), new) for start, old, new in changes if old != new]
+
     return as_struct(
         piece_ids=piece_ids,
-        n_pieces=np.diff(word_offsets[words.offsets]),
+        n_pieces=np.diff(piece_offsets),
         score=scores,
         round_trip=pc.equal(vocabulary.decode(piece_ids), texts.fill_null("").cast(pa.binary())),
-        alternatives=pa.array(others, _ALTERNATIVES),
+        alternatives=pa.array([list(own) for own in map(alternatives, scores, piece_offsets, changing)], _ALTERNATIVES),
     )

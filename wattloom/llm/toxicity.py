@@ -37,6 +37,7 @@ STEM_LENGTHS = range(4, 9)
 # Bounds on the size of the model, and so on what is collected and broadcast.
 MAX_CANDIDATES = 50_000
 MAX_INNOCENT_WORDS = 100_000
+MAX_TERM_LENGTH = 64
 
 _LEAST_USES = 4
 _LEAST_PRECISION = 0.75
@@ -134,7 +135,8 @@ def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Ar
     spellings = pc.if_else(pc.utf8_is_alpha(pc.utf8_slice_codeunits(spellings, 0, 1)), spellings, None)
     lengths = pc.utf8_length(spellings)
     stems = (pc.if_else(pc.greater(lengths, n), pc.utf8_slice_codeunits(spellings, 0, n), None) for n in STEM_LENGTHS)
-    forms = [spellings, *(pc.binary_join_element_wise(stem, STEM_MARK, "") for stem in stems)]
+    whole = pc.if_else(pc.less_equal(lengths, MAX_TERM_LENGTH), spellings, None)
+    forms = [whole, *(pc.binary_join_element_wise(stem, STEM_MARK, "") for stem in stems)]
     return *distinct_pairs(words.owner, words.codes), forms
 
 
