@@ -21,7 +21,7 @@ VERSION = "_version"
 class Partitioning:
     """The name of a table's folders, and SQL for each row's folder. The number of folders has to be bounded.
 
-    Files are sorted by `order`, so that a filter on it skips most of a folder.
+    Files are sorted by `order`, so that a filter on it skips most of a folder. The default is a single partition.
     """
 
     label: str = "part"
@@ -137,10 +137,11 @@ class VersionedTable:
     def _write(self, rows: DataFrame, version: int) -> list[tuple[str, str]]:
         """Write new folders, and return the partition and name of each."""
         write, label = f"data/{version:08d}-{uuid.uuid4().hex[:12]}", self.partitioning.label
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.withColumn(label, F.expr(self.partitioning.rule)).hint("rebalance", label)
-        ordered = balanced.sortWithinPartitions(label, *self.partitioning.order)
-        ordered.write.partitionBy(label).parquet(f"{self.path}/{write}")
+        rows = rows.withColumn(label, F.expr(self.partitioning.rule))
+        if self.partitioning != Partitioning():
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", label).sortWithinPartitions(label, *self.partitioning.order)
+        rows.write.partitionBy(label).parquet(f"{self.path}/{write}")
         return [(name.partition("=")[2], f"{write}/{name}") for name in self._files.names(f"{self.path}/{write}")]
 
 
