@@ -36,17 +36,16 @@ from wattloom.llm.words import FIRST_BASE, as_binary, continues_character, utf8
 # Bounds on what is sampled, collected and sent to the tasks. They decide where suffixes are sorted, never which.
 MAX_RANGES = 4096
 SAMPLE_PER_RANGE = 64
-MAX_FREQUENT_GRAMS = 250_000
+MAX_FREQUENCY_BITS = 24
 
 _SPLITTER_BYTES = 48
 _GRAM_BYTES = 24
 _PROBE_STRIDE = 512
-_SLOT_BITS = 20
 _TILE_BYTES = 2**16
 _ROWS_AT_ONCE = 2**15
 
 # A row without an excerpt is an interval that is already known to repeat.
-_ROWS = "bucket long, key long, start int, end int, n_before int, excerpt binary"
+_ROWS = "bucket int, key long, start int, end int, n_before int, excerpt binary"
 _INTERVAL = ["key", "start", "end"]
 _RESULT = f"n_bytes long, n_removed long, spans {SPANS}, kept_bytes binary, kept_text string"
 
@@ -77,29 +76,34 @@ def remove_repeated_strings(
     shares = []
     for share in range(passes):
         suffixes = texts.mapInArrow(partial(layout.route, share=share, n_shares=passes), _ROWS)
-        found = suffixes.groupBy("bucket").applyInArrow(_bucket_sorter(min_bytes), "key long, start int, end int")
+        buckets = suffixes.repartitionById(shuffle_partitions(docs.sparkSession), F.col("bucket")).groupBy("bucket")
+        found = buckets.applyInArrow(_bucket_sorter(min_bytes), "key long, start int, end int")
         shares.append(stored(thinned(found, min_bytes)))
     result = column_function(_cut, _RESULT)(F.struct(text_of(text_col), name))
     return with_fields(join_spans(docs, key, reduce(DataFrame.union, shares), name), result).drop(name)
 
 
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
-    """A hash of the `gram` bytes at each position. Its high bits are the well-mixed ones."""
+    """A 32-bit hash of the `gram` bytes at each position."""
     step = 8 if gram % 8 == 0 else 1
     units = np.ndarray(len(data) - step + 1, f"<u{step}", np.ascontiguousarray(data), strides=(1,)).astype(np.uint64)
     hashes = np.zeros(len(data) - gram + 1, np.uint64)
     for at in range(0, gram, step):
         hashes += units[at : at + len(hashes)]
         hashes *= FIRST_BASE
-    return hashes
+    return (hashes >> 32).view(np.int64)
+
+
+def _slots(hashes: np.ndarray, n_slots: int) -> np.ndarray:
+    return hashes >> (33 - n_slots.bit_length())
 
 
 @dataclass(frozen=True)
 class _Layout:
     """Where the strings of `length` bytes are anchored, and to which bucket each suffix goes.
 
-    The anchor is the start of the string's least frequent `gram` bytes according to `frequency`, a table of fixed
-    size. Ties go to the lowest hash, then to the left. Each range between `splitters` has `n_shards` buckets.
+    The anchor is the start of the string's least frequent `gram` bytes according to `frequency`, a table by
+    hash. Ties go to the lowest hash, then to the left. Each range between `splitters` has `n_shards` buckets.
     """
 
     length: int
@@ -112,8 +116,8 @@ class _Layout:
         """Matrices with a column per excerpt: its start, anchor and end in `data`, and the hash at its anchor."""
         n_choices, held = self.length - self.gram + 1, []
         for low in range(0, len(data) - self.length + 1, _TILE_BYTES):
-            hashes = (_gram_hashes(data[low : low + _TILE_BYTES + self.length - 1], self.gram) >> 32).view(np.int64)
-            best = self.frequency[hashes >> (32 - _SLOT_BITS)].astype(np.int64) << 56
+            hashes = _gram_hashes(data[low : low + _TILE_BYTES + self.length - 1], self.gram)
+            best = self.frequency[_slots(hashes, len(self.frequency))].astype(np.int64) << 56
             best |= hashes << 24 | np.arange(len(hashes))
             reach = 1
             while step := min(reach, n_choices - reach):
@@ -131,15 +135,15 @@ class _Layout:
         if held:
             yield np.hstack(held)
 
-    def leads(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The leading bytes of the suffixes, each with a number by which to draw a sample."""
+    def leads(self, batches: Iterable[pa.RecordBatch], one_in: int) -> Iterator[pa.RecordBatch]:
+        """The leading bytes of `one_in` suffixes, each with a number by which to cut the sample to its bound."""
         for chunk in text_chunks(batches):
             keys, (offsets, data) = chunk["key"].to_numpy(), utf8(chunk["text"])
             for _, anchors, ends, _ in self.anchored(offsets, data):
-                leads = padded_rows(data, anchors, ends - anchors, _SPLITTER_BYTES)
                 lots = scramble(scramble(keys[owner_at(offsets, anchors)]).view(np.int64) + anchors).view(np.int64)
-                leads = as_binary(np.arange(len(leads) + 1) * _SPLITTER_BYTES, leads.ravel())
-                yield pa.record_batch({"lot": lots, "lead": leads.cast(pa.binary())})
+                drawn = lots % one_in == 0
+                leads = _substrings(data, anchors[drawn], np.minimum(ends - anchors, _SPLITTER_BYTES)[drawn])
+                yield pa.record_batch({"lot": lots[drawn], "lead": leads})
 
     def _range_of(self, leads: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
         cut = leads * (np.arange(_SPLITTER_BYTES) < n_bytes[:, None])
@@ -184,37 +188,45 @@ class _Layout:
 
 def _plan_layout(texts: DataFrame, length: int, passes: int, bucket_suffixes: int) -> _Layout:
     gram = min(_GRAM_BYTES, math.ceil(length / 2))
-    frequency, n_bytes = _gram_frequency(texts, gram)
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_suffixes = 2 * n_bytes // (length - gram + 2) + 1
     # Several buckets per task even out the tasks, unless that makes the buckets tiny.
     for_balance = min(4 * shuffle_partitions(texts.sparkSession), 16 * n_suffixes // (passes * bucket_suffixes))
     n_buckets = max(math.ceil(n_suffixes / (passes * bucket_suffixes)), for_balance)
     n_ranges, none = min(n_buckets, MAX_RANGES), np.array([], f"S{_SPLITTER_BYTES}")
-    layout = _Layout(length, gram, frequency, none, math.ceil(n_buckets / n_ranges))
+    layout = _Layout(length, gram, _gram_frequency(texts, gram, n_bytes), none, math.ceil(n_buckets / n_ranges))
     if n_ranges == 1:
         return layout
 
     n_sampled = SAMPLE_PER_RANGE * n_ranges
-    some = texts.where(F.pmod(F.xxhash64("key"), F.lit(max(n_suffixes // (8 * n_sampled), 1))) == 0)
-    drawn = some.mapInArrow(layout.leads, "lot long, lead binary").orderBy("lot").limit(n_sampled).toArrow()
-    sample = np.sort(np.array(drawn["lead"].to_pylist(), none.dtype))
+    texts_one_in = max(n_suffixes // (16 * n_sampled), 1)
+    leads = partial(layout.leads, one_in=math.ceil(n_suffixes / (texts_one_in * n_sampled)))
+    drawn = texts.where(F.pmod(F.xxhash64("key"), F.lit(texts_one_in)) == 0).mapInArrow(leads, "lot long, lead binary")
+    sample = np.sort(np.array([bytes(lead) for _, lead in drawn.orderBy("lot").take(n_sampled)], none.dtype))
     step = max(len(sample) // n_ranges, 1)
     return replace(layout, splitters=np.unique(sample[step::step]))
 
 
-def _gram_frequency(texts: DataFrame, gram: int) -> tuple[np.ndarray, int]:
-    """By hash, the binary logarithm of how often probes of all texts meet a frequent gram; and the texts' bytes."""
+def _gram_frequency(texts: DataFrame, gram: int, n_bytes: int) -> np.ndarray:
+    """Per slot of a hash table, the binary logarithm of how often probes of all texts meet its most frequent gram.
+
+    Grams that share a slot can only seem more frequent than they are, so no frequent one is overlooked.
+    """
+    n_slots = 2 ** min(max(n_bytes.bit_length() - 10, 16), MAX_FREQUENCY_BITS)
+
+    def slots_of(grams: pa.Array) -> pa.Array:
+        return pa.array(_slots(_gram_hashes(utf8(grams)[1], gram)[::gram], n_slots).astype(np.int32))
+
     data = texts.select(F.col("text").cast("binary").alias("data"), F.pmod(F.hash("key"), _PROBE_STRIDE).alias("first"))
     last = F.length("data") - gram
     places = F.explode(F.when(F.col("first") <= last, F.sequence("first", last, F.lit(_PROBE_STRIDE))))
     probes = data.select("data", places.alias("at")).select(F.substring("data", F.col("at") + 1, gram).alias("gram"))
-    counts = probes.groupBy("gram").count().where("count >= 3")
-    frequent = counts.orderBy(F.desc("count"), "gram").limit(MAX_FREQUENT_GRAMS).toArrow()
-    table = np.zeros(2**_SLOT_BITS, np.uint8)
-    if frequent.num_rows:
-        hashes = _gram_hashes(utf8(frequent["gram"].combine_chunks())[1], gram)[::gram]
-        np.maximum.at(table, hashes >> (64 - _SLOT_BITS), np.log2(frequent["count"].to_numpy()).astype(np.uint8))
-    return table, data.agg(F.sum(F.length("data"))).first()[0] or 0
+    frequent = probes.groupBy("gram").count().where("count >= 3")
+    slots = frequent.select(column_function(slots_of, "int")("gram").alias("slot"), "count")
+    levels = slots.groupBy("slot").agg(F.log2(F.max("count")).cast("tinyint")).toArrow()
+    table = np.zeros(n_slots, np.uint8)
+    table[levels[0].to_numpy()] = levels[1].to_numpy()
+    return table
 
 
 def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -229,7 +241,7 @@ def _surplus(excerpts: pa.Array) -> np.ndarray:
 
 
 def _rows(buckets, keys, starts, ends, n_before, excerpts: pa.Array) -> pa.RecordBatch:
-    columns = [buckets.astype(np.int64), keys, starts, ends, n_before.astype(np.int32), excerpts]
+    columns = [buckets.astype(np.int32), keys, starts, ends, n_before.astype(np.int32), excerpts]
     return pa.record_batch(columns, ["bucket", *_INTERVAL, "n_before", "excerpt"])
 
 
