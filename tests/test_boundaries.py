@@ -122,6 +122,48 @@ def test_weather_conflicts_compare_the_stored_text(run):
     assert {row[5:] for row in found} == {("53", "53.0", False), ("n/a", "7", True), ("n/a", "?", False)}
 
 
+def test_a_gap_of_a_week_is_filled_and_a_longer_one_is_not(run):
+    readings = [reading(0, 9.0), reading(0, 2.0), reading(0.5, 4.0), reading(169, -3.0), reading(339, 12.0)]
+    hours = {row[3]: row[4:] for row in run("fill_meter_gaps", readings)}
+    assert set(hours) == {at(n) for n in (*range(170), 339)}
+    assert [hours[at(n)] for n in (0, 1, 2, 3, 24, 169)] == [(6, 0), (0, 1), (5, 1), (12, 1), (6, 1), (-3, 0)]
+
+
+def test_the_format_of_most_values_wins_and_the_earlier_of_two_that_tie(run, tmp_path):
+    readings = [reading("2021-01-01T05:00:00"), reading("2021-01-01T06:00:00"), reading(7)]
+    homes = [{"homeid": 1, "starttime": "02/01/2021 00:00", "endtime": "01/13/2021 00:00"}]
+    persons = [{"personid": 1, "startdate": " 2021-01-01"}]
+    assert {row[1:] for row in run("parse_inferred_times", readings, homes=homes, persons=persons, output=True)} == {
+        *(("timestamp_local", n, "yyyy-MM-ddTHH:mm:ss", time) for n, time in enumerate([at(5), at(6), None])),
+        ("starttime", 1, "dd/MM/yyyy HH:mm", at(24)),
+        ("endtime", 1, "MM/dd/yyyy HH:mm", at(12 * 24)),
+        ("startdate", 1, None, None),
+    }
+    assert sorted(pd.read_parquet(tmp_path / "out" / "misfits")["text"]) == [" 2021-01-01", str(at(7))]
+
+
+def test_the_strict_check_skips_unused_weather_and_minds_a_null_count(run):
+    weather = [observed(0, 1), observed("junk", 1, metric="winddirection")]
+    listed = [(n, 1, "fan", number) for n, number in enumerate([" 5+ ", None, "1.5"])]
+    readings = [reading(0), (None, 1, 1, "sockets", 1.0), reading("noon"), reading("2021-02-30 00:00:00")]
+    assert run("strict_input_check", readings, weather, other_appliances=listed) == {
+        ("readings", "timestamp_local", 3, 2, 2, "noon", False),
+        ("scoring_rows", "timestamp_local", 0, 0, None, None, True),
+        ("weather", "date_hour", 1, 0, None, None, True),
+        ("other_appliances", "number", 3, 2, 1, None, False),
+    }
+
+
+def test_every_delivered_column_is_loaded_under_its_inferred_type(run, tmp_path):
+    files = {"a": ["id,ID,line_no,id", "1, x,2,9", '2,"open', "3,4,5,6,7"], "b": ["line_no,a'.`b", "NA,.5"]}
+    lines = [(name, n, "homes", line) for name, texts in files.items() for n, line in enumerate(texts, 1)]
+    cells = {(row[1], row[3]): row[4:] for row in run("load_inferred_tables", csv_lines=lines, output=True)}
+    given = {("a", "id"): (1, None, None), ("a", "ID"): (None, None, " x"), ("a", "line_no"): (2, None, None)}
+    absent = {(file, name): (None,) * 3 for file in files for name in ("id", "ID", "line_no", "a'.`b")}
+    assert cells == absent | given | {("b", "a'.`b"): (None, 0.5, None)}
+    assert sorted(pd.read_parquet(tmp_path / "out" / "rejected")["reason"]) == ["bad_quoting", "too_many_fields"]
+
+
 @pytest.mark.parametrize("name", ["enrich_readings", "physics_features", "hourly_weather"])
 def test_rows_with_an_invalid_time_are_set_aside(run, tmp_path, name):
     times = [0, "2021-02-30 00:00:00", "noon"]

@@ -18,7 +18,7 @@ from wattloom.sources.staging import stage_columnar
 # Reports that have a fixed set of rows whatever the inputs hold.
 ROWS_WITHOUT_INPUT = {
     "approx_encoding_width": 21, "category_vocabulary": 22, "load_csv_inputs": 80, "orphan_key_audit": 10,
-    "prepare_feature_tables": 6,
+    "prepare_feature_tables": 6, "strict_input_check": 4,
 }
 FULL_JOBS = [
     name

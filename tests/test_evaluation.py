@@ -17,7 +17,8 @@ from wattloom.models.meter_sums import MeterSums
 from wattloom.models.regressor import Regressor
 from wattloom.plans.evaluation import holdout, replays
 from wattloom.plans.evaluation.days import day_fold
-from wattloom.schemas import LABEL, TIME
+from wattloom.plans.forecasting.day_ahead import day_ahead_forecast
+from wattloom.schemas import LABEL, METER, TIME
 from wattloom.session import DIRECT_WIDTH
 
 PERIOD = ("starttime", "endtime")
@@ -145,3 +146,30 @@ def test_held_out_labels_do_not_reach_the_model(spark, built, tmp_path, job):
     tables["readings"] = [row | {LABEL: 9999.0} if row["row_id"] in hidden else row for row in tables["readings"]]
     altered = write_tables(tmp_path, tables)
     assert_same(job(spark, altered.path).drop("actual"), job(spark, built.path).drop("actual"), atol=1e-6)
+
+
+def last_days(folder: InputFolder) -> tuple[pd.DataFrame, pd.DataFrame]:
+    rows = folder.frame("usable_readings")
+    is_last = rows[TIME].dt.date == rows.groupby(list(METER))[TIME].transform("max").dt.date
+    return rows[is_last], rows[~is_last]
+
+
+def test_the_day_ahead_forecast_beats_the_mean_and_the_same_hour_before(spark, realistic):
+    held_out, history = (rows.assign(hour=rows[TIME].dt.hour) for rows in last_days(realistic))
+    known = history.groupby(list(METER), as_index=False).agg(n_history=(LABEL, "size"), history_mean=(LABEL, "mean"))
+    expected = held_out.merge(known).rename(columns={LABEL: "actual"})
+    scored = day_ahead_forecast(spark, realistic.path).toArrow()
+    assert_same(scored.drop_columns("predicted"), expected[scored.column_names[:-1]], atol=1e-6)
+
+    same_hour = history.sort_values([TIME, "row_id"]).groupby([*METER, "hour"], as_index=False)[LABEL].last()
+    rows = expected.merge(same_hour, how="left").merge(scored.select(["row_id", "predicted"]).to_pandas())
+    rivals = rows["predicted"], rows["history_mean"], rows[LABEL].fillna(rows["history_mean"])
+    own, of_mean, of_same_hour = (rmse(forecast - rows["actual"]) for forecast in rivals)
+    assert rows["predicted"].min() >= 0 and own < min(0.95 * of_mean, of_same_hour)
+
+
+def test_the_last_days_labels_do_not_reach_the_day_ahead_forecast(spark, built, tmp_path):
+    hidden, tables = set(last_days(built)[0]["row_id"]), built.rows("readings", *SIDE_INPUTS)
+    tables["readings"] = [row | {LABEL: 9999.0} if row["row_id"] in hidden else row for row in tables["readings"]]
+    folders = write_tables(tmp_path, tables).path, built.path
+    assert_same(*(day_ahead_forecast(spark, folder).drop("actual") for folder in folders), atol=1e-6)

@@ -1,5 +1,6 @@
 """Batch jobs that are stopped, repeated or given more input."""
 
+import json
 import shutil
 
 import pyarrow.parquet as pq
@@ -11,9 +12,11 @@ from tests.support.plans import rows_scanned
 from tests.support.stops import Stopped, stopping_at
 from wattloom.features.table import FeatureFolder
 from wattloom.operators.current import CurrentReadings, arrival_batches
+from wattloom.plans.maintenance.forecasts import refresh_stored_forecasts
 from wattloom.plans.maintenance.readings import refresh_daily_consumption, upsert_readings
 from wattloom.plans.maintenance.side_tables import backfill_late_weather, merge_home_surveys
 from wattloom.plans.preparation.features import RECIPES, prepare_feature_tables
+from wattloom.schemas import DATASETS
 from wattloom.sources.inputs import InputError, read_input
 from wattloom.sources.outputs import Output
 from wattloom.sources.versioned import VersionedTable
@@ -118,3 +121,32 @@ def test_merging_the_same_weather_again_changes_nothing(spark, built, tmp_path):
         assert_same(backfill_late_weather(spark, built.path, tmp_path), built.table("backfill_late_weather"))
         stored.append(sorted(VersionedTable(spark, f"{tmp_path}/hourly_weather").read().collect()))
     assert stored[0] == stored[1]
+
+
+@pytest.mark.parametrize("order", [("homes", "weather"), ("weather", "homes")])
+def test_a_delivery_rescores_only_its_own_rows_from_the_saved_model(spark, tmp_path, order):
+    """Home 1 reports another resident, and the temperature of one hour arrives late for both homes."""
+    times = [f"2021-01-01 0{hour}:00:00" for hour in range(5)]
+    reports = [(10 * home + hour, times[hour], home, home, "sockets") for home in (1, 2) for hour in range(5)]
+    tables = dict.fromkeys(DATASETS, []) | {
+        "readings": [(*report, 100.0 * report[2] + 30 * (report[0] % 2)) for report in reports],
+        "scoring_rows": [(*report, None) for report in reports],
+        "homes": [{"homeid": home, "location": "A", "residents": home} for home in (1, 2)],
+        "weather": [(hour, times[hour], "A", "temperature", str(80 * (hour % 2))) for hour in range(4)],
+    }
+    late = (f"{time},A,temperature,250" for time in times[3:])
+    files = {"homes": ["homeid,location,residents", "1,A,2", "2,A,2"]}
+    files["weather"] = ["date_hour,locationid,weather_type,value", *late]
+    for run, delivered in enumerate([order[:1], order, order]):
+        lines = [(name, at, name, line) for name in delivered for at, line in enumerate(files[name], 1)]
+        folder = write_tables(tmp_path / str(run), tables | {"csv_lines": lines} | ({"readings": []} if run else {}))
+        stored = refresh_stored_forecasts(spark, folder.path, tmp_path / "out")
+
+    reports = sorted((tmp_path / "out" / "reports").glob("refresh-*.json"))
+    assert [json.loads(report.read_text())["n_rescored"] for report in reports] in ([5, 2, 0], [2, 5, 0])
+    weights = json.loads((tmp_path / "out" / "model" / "weights.json").read_text())["numeric"]
+    for row in stored.collect():
+        assert (row.home_changed, row.weather_changed) == (row.id < 20, row.id % 10 == 4)
+        change = row.home_changed * weights["residents"] + row.weather_changed * (25 - 10) * weights["temperature"]
+        assert row.predicted == pytest.approx(row.predicted_before + change)
+    assert stored.count() == 10

@@ -10,11 +10,12 @@ from tests.support.compare import values
 from tests.support.folders import write_tables
 from tests.support.limits import settings
 from wattloom.features.physics import SIDE_INPUTS
+from wattloom.plans.forecasting.tables import forecast
 from wattloom.plans.loading.deliveries import LoadedTables, load_csv_inputs
 from wattloom.plans.loading.validation import validate_readings
 from wattloom.plans.steps.inputs import side_tables
 from wattloom.plans.steps.values import parse_timestamp
-from wattloom.schemas import TIME
+from wattloom.schemas import DATASETS, TIME
 from wattloom.session import RESULTS_DIR, STRICT, TIME_FORMAT
 from wattloom.sources import versioned
 from wattloom.sources.csv_files import name_by_position, read_inferred_csv
@@ -118,18 +119,29 @@ def test_times_in_another_format_or_as_timestamps(spark, tmp_path):
     folder = write_tables(tmp_path, {"readings": [{"row_id": at, TIME: text} for at, text in enumerate(texts)]})
     with settings(spark, {TIME_FORMAT: "dd.MM.yyyy HH:mm"}):
         assert values(parse_timestamp(spark, folder.path), TIME) == [datetime(2021, 3, 28, 1, 30), None, None]
-        with settings(spark, {STRICT: "true"}), pytest.raises(Exception, match="not a valid time: 31.02.2021"):
-            parse_timestamp(spark, folder.path).collect()
+        with settings(spark, {STRICT: "true"}), pytest.raises(InputError, match="row_id 1: '31.02.2021"):
+            parse_timestamp(spark, folder.path)
 
     typed = read_input(spark, folder.path, "readings").withColumn(TIME, F.expr("TIMESTAMP '2021-06-01 12:00:00.5'"))
     typed.write.parquet(f"{tmp_path}/typed/readings.parquet")
     assert values(parse_timestamp(spark, tmp_path / "typed"), TIME) == [datetime(2021, 6, 1, 12)] * 3
 
 
-def test_a_strict_session_fails_on_an_unreadable_count(spark, tmp_path):
-    folder = write_tables(tmp_path, {"other_appliances": [(1, 1, "fan", "5+"), (2, 1, "fan", "some")]})
-    with settings(spark, {STRICT: "true"}), pytest.raises(Exception, match="not a count: some"):
-        read_input(spark, folder.path, "other_appliances").collect()
+def test_a_strict_run_is_refused_before_it_writes_and_otherwise_goes_on(spark, tmp_path):
+    tables = dict.fromkeys(DATASETS, []) | {"other_appliances": [(1, 1, "fan", "5+"), (2, 1, "fan", "some")]}
+    with pytest.raises(InputError, match="other_appliances.number .* otherapplianceid 2: 'some'"):
+        forecast(spark, write_tables(tmp_path / "bad", tables).path, tmp_path / "out", "cyclic", strict=True)
+    assert not (tmp_path / "out").exists()
+    good = write_tables(tmp_path / "good", {"other_appliances": tables["other_appliances"][:1]})
+    with settings(spark, {STRICT: "true"}):
+        assert values(read_input(spark, good.path, "other_appliances")) == [(1, 1, "fan", "5+")]
+
+
+def test_the_time_format_can_be_inferred_while_reading(spark, tmp_path):
+    texts = ["02/01/2021 08:00", "02/13/2021 08:00"]
+    folder = write_tables(tmp_path, {"readings": [{"row_id": at, TIME: text} for at, text in enumerate(texts)]})
+    with settings(spark, {TIME_FORMAT: "infer"}):
+        assert values(parse_timestamp(spark, folder.path), TIME) == [datetime(2021, 2, day, 8) for day in (1, 13)]
 
 
 def test_undeclared_columns_are_kept_or_reported(spark, tmp_path, caplog):

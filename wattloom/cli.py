@@ -21,6 +21,8 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) ->
     parser.add_argument("input_dir", help="the folder that holds the input tables")
     hints = typing.get_type_hints(job)
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        if parameter.name in ("time_format", "strict"):
+            continue
         hint, required = hints[parameter.name], parameter.default is parameter.empty
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
@@ -30,8 +32,8 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) ->
             default=argparse.SUPPRESS,
             help=None if required else f"default: {parameter.default}",
         )
-    parser.add_argument("--time-format", metavar="PATTERN", help="how times are written, such as yyyy-MM-dd'T'HH:mm:ss")
-    parser.add_argument("--strict", action="store_const", const="true", help="fail on an unreadable time or count")
+    parser.add_argument("--time-format", metavar="FORMAT", help="of the times, such as dd.MM.yyyy HH:mm, or infer")
+    parser.add_argument("--strict", action="store_const", const="true", help="refuse inputs with a bad time or count")
     parser.add_argument("--save-result", metavar="PATH", help="write the returned table to this new Parquet folder")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print; default: 20")
 

@@ -15,7 +15,16 @@ HOUR = 3600
 DAY = 24 * HOUR
 
 TIME_PATTERN = r"^(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_PERIOD_PATTERN = r"^(\d\d)/(\d\d)/(\d\d\d\d) (\d\d:\d\d)\z"
+_DATE, _SLASHED = r"(\d{4}-\d\d-\d\d)", r"(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)"
+# The formats that can be inferred, in order of preference: the exact form of each, and how to make it standard.
+KNOWN_FORMATS = {
+    "yyyy-MM-dd HH:mm:ss": (rf"{_DATE} (.*)", "$1 $2"),
+    "yyyy-MM-ddTHH:mm:ss": (rf"{_DATE}T(.*)", "$1 $2"),
+    "yyyy-MM-dd HH:mm": (rf"{_DATE} (\d\d:\d\d)", "$1 $2:00"),
+    "yyyy-MM-dd": (_DATE, "$1 00:00:00"),
+    "dd/MM/yyyy HH:mm": (_SLASHED, "$3-$2-$1 $4:00"),
+    "MM/dd/yyyy HH:mm": (_SLASHED, "$3-$1-$2 $4:00"),
+}
 
 
 def _epoch() -> Column:
@@ -27,12 +36,16 @@ def _column(value: Column | str) -> Column:
 
 
 def parse_time(text: Column | str, strict: bool = False, time_format: str | None = None) -> Column:
-    """Read a real time written exactly as yyyy-MM-dd HH:mm:ss, or by a `time_format` of Spark that has no zone.
+    """Read a real time written exactly as yyyy-MM-dd HH:mm:ss, or in `time_format`.
 
-    Other text is null, or an error if `strict`. Fractions of a second are dropped.
+    That is one of the `KNOWN_FORMATS`, or any pattern of Spark without a zone. Other text is null, or an error if
+    `strict`. Fractions of a second are dropped.
     """
     text = _column(text)
-    if time_format:
+    if time_format in KNOWN_FORMATS:
+        form, standard = KNOWN_FORMATS[time_format]
+        parsed = F.when(text.rlike(rf"^{form}\z"), parse_time(F.regexp_replace(text, rf"^{form}\z", standard)))
+    elif time_format:
         # Read as if in UTC, a time is not moved by the clock changes of the session's zone.
         instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
         parsed = from_epoch_seconds(F.unix_seconds(instant))
@@ -43,10 +56,16 @@ def parse_time(text: Column | str, strict: bool = False, time_format: str | None
     return F.coalesce(parsed, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("not a valid time: "), text))))
 
 
+def likeliest_format(text: Column | str) -> Column:
+    """An aggregate: the first of the `KNOWN_FORMATS` that fit the most values, or null if none fits any."""
+    counts = F.array(*(F.count(parse_time(text, time_format=name)) for name in KNOWN_FORMATS))
+    best = F.array_position(counts, F.array_max(counts)).cast("int")
+    return F.when(F.array_max(counts) > 0, F.element_at(F.lit(list(KNOWN_FORMATS)), best))
+
+
 def parse_period_time(text: Column | str) -> Column:
     """Read either end of a monitoring period, written exactly as dd/MM/yyyy HH:mm. Other text is null."""
-    text = _column(text)
-    return F.when(text.rlike(_PERIOD_PATTERN), parse_time(F.regexp_replace(text, _PERIOD_PATTERN, "$3-$2-$1 $4:00")))
+    return parse_time(text, time_format="dd/MM/yyyy HH:mm")
 
 
 def epoch_seconds(time: Column | str) -> Column:

@@ -19,6 +19,16 @@ def numeric_columns(table: DataFrame) -> list[str]:
     return [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """The names, each with its position added if it is empty or differs from an earlier one only in case."""
+    chosen = {"": ""}
+    for position, name in enumerate(names):
+        while name.lower() in chosen:
+            name = f"{name}#{position}"
+        chosen[name.lower()] = name
+    return list(chosen.values())[1:]
+
+
 def replace_columns(table: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Replace columns in place by SQL expressions, all in one projection."""
     return table.selectExpr(

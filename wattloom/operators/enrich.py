@@ -15,7 +15,7 @@ from wattloom.operators.fill import carry_forward
 from wattloom.operators.homes import HOME_TOTALS, home_totals, with_room_type, with_zero_counts
 from wattloom.operators.lookup import ROW_IDS, Lookup, Sizes, probe
 from wattloom.operators.readings import with_parsed_time
-from wattloom.operators.weather import MEASURES, METRICS, attach_weather, hourly, weather_lookup
+from wattloom.operators.weather import MEASURES, METRICS, STATION_TIME, attach_weather, hourly, weather_lookup
 from wattloom.schemas import LABEL, METER, PREDICTED, ROOM, TIME, attributes
 from wattloom.session import in_background
 from wattloom.sources.staging import stage, stage_columnar
@@ -30,18 +30,24 @@ class SideTables:
     """The side tables among `tables`, reduced to one row per join key, computed once and measured.
 
     `homes` includes the totals of whichever of `persons`, `appliances` and `other_appliances` are given,
-    also for homes that only those tables know. `weather` holds the given `metrics`. All three lookups
-    are computed side by side, starting now.
+    also for homes that only those tables know. `weather` holds the given `metrics`, taken from
+    `hourly_weather` if that is at hand. All three lookups are computed side by side, starting now.
     """
 
     def __init__(
-        self, tables: Mapping[str, DataFrame], metrics: Sequence[str] = METRICS, ages: str | None = "substring"
+        self,
+        tables: Mapping[str, DataFrame],
+        metrics: Sequence[str] = METRICS,
+        ages: str | None = "substring",
+        hourly_weather: DataFrame | None = None,
     ):
         self.spark = next(iter(tables.values())).sparkSession
         builders = {
             "homes": lambda: Lookup.of(_homes_with_totals(tables, ages), "homeid"),
             "rooms": lambda: Lookup.of(with_room_type(tables["rooms"]), *ROOM),
-            "weather": lambda: weather_lookup(hourly(tables["weather"], metrics)),
+            "weather": lambda: weather_lookup(
+                (hourly_weather or hourly(tables["weather"], metrics)).select(*STATION_TIME, *metrics)
+            ),
         }
         self._lookups = {name: in_background(self.spark, build) for name, build in builders.items() if name in tables}
 

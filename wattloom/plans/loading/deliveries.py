@@ -3,22 +3,38 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from functools import partial, reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DataType, DoubleType, StructType
 
 from wattloom.functions.numbers import parse_decimal, parse_integer
+from wattloom.functions.sql_text import quoted, text_literal
+from wattloom.operators.columns import distinct_names
 from wattloom.schemas import DATASETS, REQUESTS, SCHEMAS, delivered_schema
 from wattloom.session import together
 from wattloom.sources.csv_files import inferred_type
-from wattloom.sources.deliveries import LINE, REJECTED_SCHEMA, distinct_lines, headers, parse_deliveries, with_values
+from wattloom.sources.deliveries import (
+    LINE,
+    REJECTED_SCHEMA,
+    distinct_lines,
+    headers,
+    parse_deliveries,
+    parse_under,
+    with_values,
+)
 from wattloom.sources.inputs import read_input
 from wattloom.sources.outputs import Output
 from wattloom.sources.staging import local_rows
 
 REJECTED = "rejected"
+_CELLS_SCHEMA = (
+    "dataset string, file_name string, line_no bigint, column_name string, "
+    "bigint_value bigint, double_value double, string_value string"
+)
 
 log = logging.getLogger(__name__)
 
@@ -101,7 +117,40 @@ def infer_csv_schema(spark: SparkSession, input_dir: str) -> DataFrame:
 
     The type decides whether a column can be a numeric feature or has to be encoded.
     """
-    lines = read_input(spark, input_dir, "csv_lines").where(F.col("dataset") != REQUESTS)
+    return _inferred_columns(read_input(spark, input_dir, "csv_lines"))
+
+
+def load_inferred_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each delivered dataset with every column of its files, typed by its values, and list the written cells.
+
+    Only malformed lines are set aside. Spark ignores case in column names, so one that is taken gets a number.
+    """
+    lines, schemas = read_input(spark, input_dir, "csv_lines"), defaultdict(StructType)
+    for dataset, name, kind, *_ in sorted(_inferred_columns(lines).collect()):
+        schemas[dataset].add(name, DataType.fromDDL(kind))
+    output, cells = Output(spark, output_dir, "load_inferred_tables"), local_rows(spark, [], _CELLS_SCHEMA)
+    if not schemas:
+        return cells
+    parsed = parse_under(lines, schemas)
+
+    def load(dataset: str) -> DataFrame:
+        rows = parsed.accepted(dataset)
+        stored = output.write(f"tables/{quote(dataset, safe='')}", rows.toDF(*distinct_names(rows.columns)))
+        structs = []
+        for field, name in zip(schemas[dataset], stored.columns[len(LINE) :]):
+            own = field.dataType.simpleString()
+            values = (quoted(name) if kind == own else f"{kind}(NULL)" for kind in ("bigint", "double", "string"))
+            fields = (f"{value} AS f{at}" for at, value in enumerate([text_literal(field.name), *values]))
+            structs.append(f"struct({', '.join(fields)})")
+        return stored.selectExpr(text_literal(dataset), *LINE, f"inline(array({', '.join(structs)}))")
+
+    set_aside = partial(output.set_aside, REJECTED, parsed.rejected(), "lines are malformed")
+    _, *loaded = together(spark, set_aside, *(partial(load, dataset) for dataset in schemas))
+    return reduce(DataFrame.union, loaded, cells)
+
+
+def _inferred_columns(csv_lines: DataFrame) -> DataFrame:
+    lines = csv_lines.where(F.col("dataset") != REQUESTS)
     columns = (
         headers(lines)
         .selectExpr("dataset", "file_name", "size(names) AS n_names", "posexplode(names) AS (position, column_name)")

@@ -28,6 +28,20 @@ from wattloom.sources.versioned import Merging, Partitioning, VersionedTable
 # The order in which weather values count: the weather table by row, then deliveries by file and line.
 _STORED_ARRIVAL = "named_struct('delivered', false, 'file_name', '', 'position', {row_id})"
 _DELIVERED_ARRIVAL = "named_struct('delivered', true, 'file_name', file_name, 'position', line_no)"
+_FIRST_VALUES = Merging(STATION_TIME, first_value_rules())
+
+
+def merged_homes(homes: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The homes after each one's last delivered row has replaced the stored one or been added, with the `action`."""
+    answers = F.struct(*attributes("homes"))
+    latest = incoming.where("homeid IS NOT NULL").groupBy("homeid").agg(F.max_by(answers, F.struct(*LINE)).alias("new"))
+    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL OR new <=> old THEN 'unchanged' ELSE 'updated' END"
+    return (
+        homes.select("homeid", answers.alias("old"))
+        .join(latest, "homeid", "full")
+        .selectExpr("homeid", "coalesce(new, old) AS kept", f"{action} AS action")
+        .select("homeid", "kept.*", "action")
+    )
 
 
 def merge_home_surveys(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,23 +53,9 @@ def merge_home_surveys(spark: SparkSession, input_dir: str, output_dir: str | No
     output = Output(spark, output_dir, "merge_home_surveys")
     delivered = parse_deliveries(tables["csv_lines"], ["homes"])
     incoming = delivered.accepted("homes")
-    answers = F.struct(*attributes("homes"))
-    latest = (
-        incoming.where("homeid IS NOT NULL")
-        .groupBy("homeid")
-        .agg(F.max_by(answers, F.struct(*LINE)).alias("new"))
-    )
-    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL OR new <=> old THEN 'unchanged' ELSE 'updated' END"
-    merged = (
-        tables["homes"]
-        .select("homeid", answers.alias("old"))
-        .join(latest, "homeid", "full")
-        .selectExpr("homeid", "coalesce(new, old) AS kept", f"{action} AS action")
-        .select("homeid", "kept.*", "action")
-    )
     stored, *_ = together(
         spark,
-        lambda: output.write("homes", merged),
+        lambda: output.write("homes", merged_homes(tables["homes"], incoming)),
         lambda: output.set_aside("rejected", delivered.rejected(), "home lines were rejected"),
         lambda: output.set_aside("without_homeid", incoming.where("homeid IS NULL"), "home rows have no id"),
     )
@@ -69,6 +69,18 @@ def _ranked_as_stored(weather: DataFrame) -> DataFrame:
     return first_observations(weather).withColumns(ranks)
 
 
+def merged_weather(weather: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The hourly weather after delivered rows have filled its gaps. A stored first value is never replaced."""
+    late = first_observations(delivered, arrival=_DELIVERED_ARRIVAL)
+    return _FIRST_VALUES.merged(_ranked_as_stored(weather).unionByName(late))
+
+
+def gained_hours(merged: DataFrame) -> DataFrame:
+    """The hours of merged weather in which `n_gained` measures came from a delivery."""
+    n_gained = " + ".join(f"IF({name}_arrival.delivered AND {name} IS NOT NULL, 1, 0)" for name in MEASURES)
+    return merged.selectExpr(*STATION_TIME, *MEASURES, f"{n_gained} AS n_gained").where("n_gained > 0")
+
+
 def backfill_late_weather(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge late weather files into the stored hourly table, and list the readings whose gaps they fill.
 
@@ -76,8 +88,7 @@ def backfill_late_weather(spark: SparkSession, input_dir: str, output_dir: str |
     """
     tables = read_inputs(spark, input_dir, "readings", "homes", "weather", "csv_lines")
     output = Output(spark, output_dir, "backfill_late_weather")
-    first_values = Merging(STATION_TIME, first_value_rules())
-    table = VersionedTable(spark, output.path("hourly_weather"), Partitioning.by_period("date_hour"), first_values)
+    table = VersionedTable(spark, output.path("hourly_weather"), Partitioning.by_period("date_hour"), _FIRST_VALUES)
 
     def catch_up() -> None:
         for weather, mark in arrival_batches(tables["weather"], 1, after=table.mark):
@@ -92,7 +103,6 @@ def backfill_late_weather(spark: SparkSession, input_dir: str, output_dir: str |
     # Only first values are kept, and no count, so merging the same delivery again changes nothing.
     table.append(first_observations(delivered, arrival=_DELIVERED_ARRIVAL))
 
-    n_gained = " + ".join(f"IF({name}_arrival.delivered AND {name} IS NOT NULL, 1, 0)" for name in MEASURES)
-    gains = table.read().selectExpr(*STATION_TIME, *MEASURES, f"{n_gained} AS n_gained").where("n_gained > 0")
+    gains = gained_hours(table.read())
     helped = attach_weather(locations.attach(with_valid_time(tables["readings"])), weather_lookup(gains), "inner")
     return helped.select("row_id", "location", nearest_hour(TIME).alias("date_hour"), *MEASURES, "n_gained")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -57,6 +58,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, values: Mapping[str, str | None]) -> Iterator[None]:
+    """Change session settings for the length of a `with` block. None leaves a setting as it is."""
+    earlier = {key: spark.conf.get(key, None) for key, value in values.items() if value is not None}
+    for key in earlier:
+        spark.conf.set(key, values[key])
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def in_background[T](spark: SparkSession, work: Callable[[], T]) -> Future[T]:
     """Submit the Spark jobs of `work` from another thread, under the caller's job group and tags."""
     pool = ThreadPoolExecutor(max_workers=1)

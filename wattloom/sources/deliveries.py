@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from wattloom.functions.csv_text import null_if_missing, split_record
 from wattloom.functions.numbers import parse_decimal, parse_integer
+from wattloom.functions.sql_text import text_literal
 from wattloom.operators.lookup import Lookup
 from wattloom.schemas import REQUEST_SCHEMA, REQUESTS, delivered_schema
 from wattloom.sources.staging import stage_columnar
@@ -29,8 +31,9 @@ class Parsed:
     def accepted(self, dataset: str) -> DataFrame:
         """One dataset's typed rows, each with its file name and line number."""
         fields = enumerate(self.schemas[dataset])
-        values = (f"try_cast(cells[{at}] AS {field.dataType.simpleString()}) AS {field.name}" for at, field in fields)
-        return self.lines.where(f"dataset = '{dataset}' AND reason IS NULL").selectExpr(*LINE, *values)
+        values = (f"try_cast(cells[{at}] AS {field.dataType.simpleString()})" for at, field in fields)
+        rows = self.lines.where(f"dataset = {text_literal(dataset)} AND reason IS NULL").selectExpr(*LINE, *values)
+        return rows.toDF(*LINE, *self.schemas[dataset].names)
 
     def rejected(self) -> DataFrame:
         return self.lines.where("reason IS NOT NULL").selectExpr("dataset", *LINE, "reason", "line")
@@ -57,8 +60,12 @@ def parse_deliveries(csv_lines: DataFrame, datasets: Sequence[str], skip: DataFr
 
     Absent columns and missing trailing fields are null. `skip` lists lines, by file name and number, to leave out.
     """
-    schemas = {dataset: delivered_schema(dataset) for dataset in datasets}
-    wanted = csv_lines.where(F.col("dataset").isin(*datasets))
+    return parse_under(csv_lines, {dataset: delivered_schema(dataset) for dataset in datasets}, skip)
+
+
+def parse_under(csv_lines: DataFrame, schemas: Mapping[str, StructType], skip: DataFrame | None = None) -> Parsed:
+    """Like `parse_deliveries`, with any columns for each of at least one dataset."""
+    wanted = csv_lines.where(F.col("dataset").isin(*schemas))
     positions = f"transform({_declared_names(schemas)}, name -> CAST(array_position(names, name) - 1 AS INT))"
     layouts = headers(wanted).selectExpr("file_name", "size(names) AS n_names", f"{positions} AS positions")
     lines = distinct_lines(wanted.where("line_no <> 1"))
@@ -79,7 +86,8 @@ def parse_requests(csv_lines: DataFrame) -> Parsed:
 
 def _by_dataset(texts: Mapping[str, Iterable[str]]) -> str:
     """SQL for the array of texts that belongs to the row's dataset."""
-    cases = (f"WHEN '{dataset}' THEN split('{' '.join(words)}', ' ')" for dataset, words in texts.items())
+    arrays = (f"from_json({text_literal(json.dumps(list(words)))}, 'array<string>')" for words in texts.values())
+    cases = (f"WHEN {text_literal(dataset)} THEN {array}" for dataset, array in zip(texts, arrays))
     return f"CASE dataset {' '.join(cases)} END"
 
 

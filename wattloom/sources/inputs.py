@@ -5,15 +5,15 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattloom.functions.household import open_ended_count
 from wattloom.functions.sql_text import quoted
-from wattloom.functions.times import parse_time
-from wattloom.schemas import PREDICTED, SCHEMAS, TIME
+from wattloom.functions.times import likeliest_format, parse_time
+from wattloom.schemas import PREDICTED, SCHEMAS
 from wattloom.session import STRICT, TIME_FORMAT, together
+from wattloom.sources.checks import CHECKED_COLUMNS, TIME_COLUMNS, bad_value_report, failing_on_bad_values
 from wattloom.sources.csv_files import read_declared_csv, read_lines
 from wattloom.sources.files import Files
 
@@ -22,7 +22,6 @@ DELIVERIES_FOLDER = "deliveries"
 _TIMESTAMPS = (T.TimestampNTZType, T.TimestampType)
 # Stored types that are accepted for, and cast to, each declared type.
 _ACCEPTED = {T.LongType: T.IntegralType, T.DoubleType: T.NumericType, T.StringType: (T.StringType, *_TIMESTAMPS)}
-_TIME_COLUMNS = {"readings": TIME, "scoring_rows": TIME, "weather": "date_hour"}
 # The inputs whose undeclared columns can be features, and what is put before their names to keep them apart.
 _EXTRA_PREFIXES = {"readings": "reading_", "scoring_rows": "reading_", "homes": "home_", "rooms": "room_"}
 # Row numbers, the label and its placeholder are no features, in whichever table they stand.
@@ -59,7 +58,7 @@ def conform(table: DataFrame, name: str, extra: bool = False) -> DataFrame:
     """
     declared = SCHEMAS[name]
     if table.schema == declared:
-        return _as_the_session_reads(table, name)
+        return table
     if name == "scoring_rows" and PREDICTED not in map(str.lower, table.columns):
         table = table.selectExpr("*", f"CAST(NULL AS DOUBLE) AS {PREDICTED}")
     stored = {field.name.lower(): field.dataType for field in table.schema}
@@ -84,35 +83,40 @@ def conform(table: DataFrame, name: str, extra: bool = False) -> DataFrame:
             columns.append(f"{value} AS {quoted(_EXTRA_PREFIXES[name] + column)}")
         else:
             log.warning("this job does not use the undeclared column %s.%s", name, column)
-    return _as_the_session_reads(table.selectExpr(*columns), name)
+    return table.selectExpr(*columns)
 
 
-def _as_the_session_reads(table: DataFrame, name: str) -> DataFrame:
-    """Rewrite times in the session's `TIME_FORMAT` to the standard form; if it is `STRICT`, fail on bad values."""
-    settings, time = table.sparkSession.conf, _TIME_COLUMNS.get(name)
+def _as_the_session_reads(table: DataFrame, name: str, known: DataFrame | None = None) -> DataFrame:
+    """Rewrite times in the session's `TIME_FORMAT` to the standard form; if it is `STRICT`, refuse bad values.
+
+    For a stream, the format 'infer' goes by the rows that are `known` already.
+    """
+    settings, time = table.sparkSession.conf, TIME_COLUMNS.get(name)
     if time and (time_format := settings.get(TIME_FORMAT, None)):
+        if time_format == "infer":
+            time_format = (known or table).agg(likeliest_format(time)).first()[0]
         table = table.withColumn(time, F.coalesce(parse_time(time, time_format=time_format).cast("string"), time))
-    if settings.get(STRICT, "false").lower() == "true":
-        if time:
-            table = table.withColumn(time, _checked(time, parse_time(time, strict=True)))
-        if name == "other_appliances":
-            table = table.withColumn("number", _checked("number", open_ended_count(F.col("number"), strict=True)))
+    if name not in CHECKED_COLUMNS or settings.get(STRICT, "false").lower() != "true":
+        return table
+    if table.isStreaming:
+        return failing_on_bad_values(table, name)
+    report = bad_value_report(table, name).first()
+    if not report["passed"]:
+        first = f"{table.columns[0]} {report['first_bad_id']}: {report['first_bad_value']!r}"
+        raise InputError(f"{name}.{report['column_name']} has {report['n_bad']} bad values, the first at {first}")
     return table
 
 
-def _checked(text: str, parsed: Column) -> Column:
-    return F.when(parsed.isNotNull(), F.col(text))
-
-
 def read_input(spark: SparkSession, folder: str, name: str, extra: bool = False) -> DataFrame:
     """One checked input table."""
     path = locate(spark, folder, name)
     if path is None:
         raise InputError(f"input {name} is missing from {folder}")
     if path.endswith(".parquet"):
-        return conform(spark.read.parquet(path), name, extra)
-    table = read_lines(spark, path) if name == "csv_lines" else read_declared_csv(spark, path, name)
-    return conform(table, name, extra)
+        table = spark.read.parquet(path)
+    else:
+        table = read_lines(spark, path) if name == "csv_lines" else read_declared_csv(spark, path, name)
+    return _as_the_session_reads(conform(table, name, extra), name)
 
 
 def read_inputs(spark: SparkSession, folder: str, *names: str, extra: bool = False) -> dict[str, DataFrame]:
@@ -148,8 +152,10 @@ def stream_input(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None, extra: bool = False
 ) -> DataFrame:
     """The Parquet files that arrive at `<name>.parquet`, as a stream under the declared schema."""
-    reader = spark.readStream.schema(_arrived(spark, folder, name).schema)
+    arrived = _arrived(spark, folder, name)
+    reader = spark.readStream.schema(arrived.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a glob, the path may name one file as well as a folder of files.
-    return conform(reader.parquet(f"{str(folder).rstrip('/')}/{{{name}}}.parquet"), name, extra)
+    stream = reader.parquet(f"{str(folder).rstrip('/')}/{{{name}}}.parquet")
+    return _as_the_session_reads(conform(stream, name, extra), name, conform(arrived, name))
