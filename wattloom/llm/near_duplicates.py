@@ -21,7 +21,7 @@ from wattloom.llm.scratch import Scratch, stored
 from wattloom.llm.tables import row_key, salted_join, text_of, unused_name
 
 BLOCK_SHINGLES = 2**17
-_BLOCK_NODES = 512
+_BLOCK_NODES = 128
 _SKETCH = "n_shingles long, digest binary, buckets array<long>"
 _SKETCH_CHUNK_BYTES = 2**19
 
@@ -107,7 +107,7 @@ def _link_sets(sets: DataFrame, texts: DataFrame, likeness: Likeness, scratch: S
     shingles = scratch.store(candidates.select("node", as_set("text").alias("shingles")))
 
     def confirmed(tiles: DataFrame) -> DataFrame:
-        filled = tiles.join(shingles.hint("merge"), "node").select("tile", "label", "shingles")
+        filled = salted_join(scratch.store(tiles), shingles, "node", "tile").select("tile", "label", "shingles")
         return filled.groupBy("tile").applyInArrow(lambda tile: likeness.link(tile), "node long, root long")
 
     around = members.select("pivot", "node", "load").distinct()
