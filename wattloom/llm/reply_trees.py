@@ -6,8 +6,6 @@ their conversation.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,32 +67,31 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
         text_of("role").alias("role"),
         text_of("text").alias("text"),
     )
-    return messages.groupBy("conv_id", "message_id").agg(F.max(content).alias("best")).select(node.alias("node"), "best.*")
+    best = messages.groupBy("conv_id", "message_id").agg(F.max(content).alias("best"))
+    return best.select(node.alias("node"), "best.*")
 
 
 def _paths(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """A row of `leaf`, `node` and `distance` for every node between a leaf and its root.
 
     `links` lead from each node to its ancestor `reach` steps up, and from leaves to all nearer ones too. Joining them
-    with themselves doubles the reach, so a depth of d takes log2(d) rounds, and no row holds a whole path.
+    with themselves doubles the reach, so a depth of d takes log2(d) joins, and no row holds a whole path. A link that
+    leads no further drops out, so one deep conversation does not make the others take part in its later joins.
     """
-    replies = nodes.where("parent IS NOT NULL").selectExpr("node AS start", "parent AS node")
-    answered = replies.select("node", F.lit(False).alias("is_leaf")).distinct()
+    answered = nodes.where("parent IS NOT NULL").selectExpr("parent AS node", "false AS is_leaf").distinct()
     kinds = scratch.store(nodes.select("node", "parent").join(answered, "node", "left").fillna({"is_leaf": True}))
     links = kinds.where("parent IS NOT NULL").selectExpr("node AS start", "is_leaf", "parent AS node", "1L AS distance")
     links = scratch.store(salted_join(links, kinds.select("node"), "node", "start"))
-    nearer, reach, n_before = [], 1, None
+    paths = kinds.selectExpr("node AS start", "is_leaf", "node", "0L AS distance").unionByName(links)
+    reach, n_before = 1, None
 
     # In a forest ever fewer nodes have an ancestor that far up. If their number stays, they lead into circles.
     while (n_far := (jumps := links.where(F.col("distance") == reach)).count()) not in (0, n_before):
-        onward = jumps.selectExpr("start AS node", "node AS ancestor")
-        joined = salted_join(reduce(DataFrame.unionByName, nearer, links), onward, "node", "start")
-        nearer.append(links.where("is_leaf"))
-        links = scratch.store(joined.selectExpr("start", "is_leaf", "ancestor AS node", f"distance + {reach} AS distance"))
+        joined = salted_join(links, jumps.selectExpr("start AS node", "node AS ancestor"), "node", "start")
+        both = f"stack(2, node, distance, ancestor, distance + {reach}) AS (node, distance)"
+        links = scratch.store(joined.selectExpr("start", "is_leaf", both).where(f"is_leaf OR distance > {reach}"))
+        paths = paths.unionByName(links.where(F.col("distance") > reach))
         reach, n_before = 2 * reach, n_far
 
-    own = kinds.where("is_leaf").selectExpr("node AS start", "is_leaf", "node", "0L AS distance")
-    paths = reduce(DataFrame.unionByName, [*nearer, links.where("is_leaf")], own)
-    if n_far:
-        paths = paths.join(jumps.select("start"), "start", "anti")
-    return paths.selectExpr("start AS leaf", "node", "distance")
+    paths = paths.join(jumps.select("start"), "start", "anti") if n_far else paths
+    return paths.where("is_leaf").selectExpr("start AS leaf", "node", "distance")
