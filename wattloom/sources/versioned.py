@@ -115,7 +115,7 @@ class VersionedTable:
             for partition, sizes in self._state["folders"].items()
         }
         for table in [self._merged(crowded), rows] if crowded else [rows]:
-            for partition, name in self._write(table, version):
+            for partition, name in self._write(table, version, table is not rows):
                 folders.setdefault(partition, {})[name] = self._files.size(f"{self.path}/{name}")
         state = self._state | {
             "version": version,
@@ -134,11 +134,11 @@ class VersionedTable:
     def _merged(self, names: Iterable[str]) -> DataFrame:
         return self.merging.merged(self._scan(names)) if self.merging else self._scan(names)
 
-    def _write(self, rows: DataFrame, version: int) -> list[tuple[str, str]]:
+    def _write(self, rows: DataFrame, version: int, is_compaction: bool) -> list[tuple[str, str]]:
         """Write new folders, and return the partition and name of each."""
         write, label = f"data/{version:08d}-{uuid.uuid4().hex[:12]}", self.partitioning.label
         rows = rows.withColumn(label, F.expr(self.partitioning.rule))
-        if self.partitioning != Partitioning():
+        if is_compaction or self.partitioning != Partitioning():
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", label).sortWithinPartitions(label, *self.partitioning.order)
         rows.write.partitionBy(label).parquet(f"{self.path}/{write}")
