@@ -21,7 +21,9 @@ from wattloom.llm.scratch import Scratch, stored
 from wattloom.llm.tables import row_key, salted_join, text_of, unused_name
 
 BLOCK_SHINGLES = 2**17
-_BLOCK_NODES = 128
+# Small tiles around a pivot even out the tasks at no cost. Blocks are large, as each is copied once per other block.
+_PIVOT_TILE_NODES = 256
+_BLOCK_NODES = 512
 _SKETCH = "n_shingles long, digest binary, buckets array<long>"
 _SKETCH_CHUNK_BYTES = 2**19
 
@@ -111,8 +113,8 @@ def _link_sets(sets: DataFrame, texts: DataFrame, likeness: Likeness, scratch: S
         return filled.groupBy("tile").applyInArrow(lambda tile: likeness.link(tile), "node long, root long")
 
     around = members.select("pivot", "node", "load").distinct()
-    pivots = around.groupBy("pivot").agg(F.count("*").alias("n_rows"), F.ceil(F.sum("load") / 2).alias("n_parts"))
-    pivots = scratch.store(pivots)
+    n_parts = F.expr(f"ceil(greatest(sum(load) / 2, count(*) / {_PIVOT_TILE_NODES})) AS n_parts")
+    pivots = scratch.store(around.groupBy("pivot").agg(F.count("*").alias("n_rows"), n_parts))
     components = connected_components(confirmed(_pivot_tiles(around, pivots)), scratch)
 
     divided = pivots.where("n_parts > 1")
