@@ -23,7 +23,7 @@ from wattloom.llm.tables import row_key, salted_join, text_of, unused_name
 BLOCK_SHINGLES = 2**17
 # Small tiles around a pivot even out the tasks at no cost. Blocks are large, as each is copied once per other block.
 _PIVOT_TILE_NODES = 256
-_BLOCK_NODES = 512
+_BLOCK_NODES = 256
 _SKETCH = "n_shingles long, digest binary, buckets array<long>"
 _SKETCH_CHUNK_BYTES = 2**19
 
