@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from base64 import b64decode
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -36,7 +38,9 @@ def test_anchors_are_the_kmers_whose_lowest_inner_run_is_at_an_edge(spark, syncm
 
     kmers = np.lib.stride_tricks.sliding_window_view(hashes(s), k - s + 1)
     closed = [at for at, inner in enumerate(kmers) if min(inner) in (inner[0], inner[-1])]
-    found = fingerprint_documents(documents(spark, [(1, text)]), syncmers).first().anchors
+    *_, found, fingerprint = fingerprint_documents(documents(spark, [(1, text)]), syncmers).first()
+    packed = np.frombuffer(b64decode(fingerprint, validate=True), ">u4")
+    assert packed.tolist() == list(dict.fromkeys(anchor.hash + 2**31 for anchor in found))
     assert [tuple(anchor) for anchor in found] == [(at - k + 1, h) for at, h in enumerate(hashes(k)) if at in closed]
     assert np.diff(closed).max() <= k - s
 

@@ -64,7 +64,7 @@ class Syncmers:
 
 
 def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = Syncmers(), text_col: str = "text") -> DataFrame:
-    """Add `anchors`, and `fingerprint`: their distinct hashes in order, in hexadecimal, separated by spaces.
+    """Add `anchors`, and `fingerprint`: their distinct hashes in order, four bytes each, in Base64.
 
     Rows are taken one by one and read whole, so equal texts get equal results. Where inner runs tie for the lowest
     hash, one at an edge is enough. A text without tokens, null included, has no anchors and an empty fingerprint.
@@ -74,8 +74,9 @@ def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = Syncmers(), text
 
 
 def fingerprint(anchors: Column) -> Column:
-    unsigned = F.transform(F.array_distinct(anchors["hash"]), lambda value: F.hex(value.cast("long") + 2**31))
-    return F.array_join(unsigned, " ")
+    hashes = F.array_distinct(anchors["hash"])
+    digits = F.transform(hashes, lambda value: F.lpad(F.hex(value.cast("long") + 2**31), 8, "0"))
+    return F.replace(F.base64(F.unhex(F.array_join(digits, ""))), F.lit("\r\n"))
 
 
 def likeness(left: Column, right: Column) -> Column:
