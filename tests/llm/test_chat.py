@@ -59,6 +59,7 @@ def test_broken_trees(spark):
 def test_turns_and_the_loss_mask_read_back_exactly(spark):
     draw = random.Random(0)
     pieces = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "\r", "%0A", "%", "$1", "😀", "assistant", " "]
+    pieces += ["\N{BYTE ORDER MARK}", "\ufffe", "\0"]
 
     def awkward() -> str:
         return "".join(draw.choices(pieces, k=draw.randrange(8)))
@@ -75,6 +76,22 @@ def test_turns_and_the_loss_mask_read_back_exactly(spark):
     assert "Python" not in plan_of(formatted)
 
 
+def test_the_mask_of_a_very_long_conversation_reads_back(spark):
+    texts = [f"é😀 answer {n:06}" for n in range(50_000)]
+    turns = [f"<|im_start|>assistant\n{text}<|im_end|>\n" for text in texts]
+    start, length = turns[0].index(texts[0]), len(texts[0])
+    spans = [{"start": start + n * len(turns[0]), "length": length} for n in range(len(turns))]
+    talk = local_rows(spark, [("".join(turns), spans)], "text string, spans array<struct<start: int, length: int>>")
+    assert talk.select(loss_texts(F.col("text"), F.col("spans"))).first()[0] == texts
+
+
+def test_broken_utf8_does_not_shift_the_mask(spark):
+    # The bytes are corrupted on purpose: a sequence that is cut short, and a byte that no character has.
+    rows = [(1, 0, "assistant", b"a\xe2\x82b\xffc"), (1, 1, "assistant", b"next")]
+    turns = local_rows(spark, rows, TURNS.replace("text string", "text binary"))
+    assert read_back(format_conversations(as_reply_chains(turns)))[1].masked == ["a\ufffdb\ufffdc", "next"]
+
+
 def test_ties_nulls_and_repeated_turns(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, "assistant", None)]
     rows += [(2, 0, "user", "Hi"), (2, 1, "assistant", "Yes?")]

@@ -7,6 +7,7 @@ and line breaks are also written as `%25` and `%0A`. Only Spark SQL functions ar
 
 from __future__ import annotations
 
+import codecs
 import re
 from collections.abc import Sequence
 
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.llm.reply_trees import best_branches
+from wattloom.llm.tables import let
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 _ROLE_ESCAPES = (("%", "%25"), ("\n", "%0A"))
@@ -62,8 +64,17 @@ def parsed_turns(formatted: Column) -> Column:
 
 
 def loss_texts(formatted: Column, loss_spans: Column) -> Column:
-    """The original text under each span of the loss mask."""
-    return F.transform(loss_spans, lambda span: _unescaped(F.substring(formatted, span["start"] + 1, span["length"])))
+    """The original text under each span of the loss mask.
+
+    Spans are cut from a copy with four bytes a code point. In UTF-8, each would be sought from the start again.
+    """
+
+    def under(span: Column, wide: Column) -> Column:
+        cut = F.substring(wide, 4 * span["start"] + 1, 4 * span["length"])
+        # Decoding takes away one leading byte order mark, which must not be the text's own.
+        return _unescaped(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32"))
+
+    return let(F.encode(formatted, "UTF-32"), lambda wide: F.transform(loss_spans, lambda span: under(span, wide)))
 
 
 def _escaped(text: Column) -> Column:

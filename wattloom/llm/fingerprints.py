@@ -7,7 +7,6 @@ it stands, and any `k - s` k-mers in a row include one, so the anchors cover the
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -15,7 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.tables import text_of, with_fields
+from wattloom.llm.tables import let, text_of, with_fields
 
 # Words, where each character of the Chinese, Japanese and Thai ranges, written without spaces, counts as one.
 WORDS = r"[^\s\x{0E00}-\x{0E7F}\x{3000}-\x{9FFF}]+|\S"
@@ -41,7 +40,7 @@ class Syncmers:
         """
         padding = F.array_repeat(_hashed(F.lit("")), self.k - 1)
         tokens = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(self.token), 0), _hashed)
-        return _let(F.concat(padding, tokens, padding), self._chosen)
+        return let(F.concat(padding, tokens, padding), self._chosen)
 
     def _chosen(self, tokens: Column) -> Column:
         def run_hash(at: Column, length: int) -> Column:
@@ -55,7 +54,7 @@ class Syncmers:
             starts = F.when(has_tokens, F.sequence(F.lit(0), F.size(tokens) - self.k)).otherwise(F.array())
             return F.transform(F.filter(starts, lambda at: self._is_closed(inner, at)), anchor)
 
-        return _let(F.transform(F.sequence(F.lit(0), F.size(tokens) - self.s), lambda at: run_hash(at, self.s)), closed)
+        return let(F.transform(F.sequence(F.lit(0), F.size(tokens) - self.s), lambda at: run_hash(at, self.s)), closed)
 
     def _is_closed(self, inner: Column, at: Column) -> Column:
         """Most k-mers fail after a comparison or two, which makes this cheaper than taking the minimum."""
@@ -109,11 +108,6 @@ def matching_passages(pairs: DataFrame, syncmers: Syncmers = Syncmers()) -> Data
     return passages.drop("shift")
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute `value` once. Named directly inside a lambda, it would be computed again for each element."""
-    return F.transform(F.array(value), lambda computed: use(computed))[0]
-
-
 def _hashed(token: Column) -> Column:
     return F.hash(token)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -23,6 +25,11 @@ def text_of(column: str) -> Column:
     return F.col(column).cast("string")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute `value` once. Named directly inside a lambda, it would be computed again for each element."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     taken = {column.lower() for column in rows.columns}
     while name in taken:
