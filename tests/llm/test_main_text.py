@@ -33,6 +33,15 @@ PAGES = {
     f"<article><p>x</article></div></p><script>never closed <p>{ASIDE}": "x",
     f"<main><p>{FIRST}</p><a href='never closed": FIRST,
     "<article>" + f"<div><p>{FIRST}</p>" * 5000: "\n".join([FIRST] * 5000),
+    f"""<main><header><h1>Title</h1></header><p>{FIRST} <span class="inlineAd">Buy <span>it</span> now</span></p>
+    <share-buttons>{ASIDE}</share-buttons><pre>x = 1 <span class="comment"># one</span></pre>
+    <div id="CommentList"><p>{ASIDE}</p></div><div class="sideBar"><p>{ASIDE}</p></div></main>""": (
+        f"Title\n{FIRST}\nx = 1 # one"
+    ),
+    "<article><p>a<span hidden>b<span>c</span>d</span> e<p><label>open<p>f<i hidden>open<p>g": "a e\nf\ng",
+    f"<app-header-layout><h1>Wrapped</h1><p>{FIRST}</p></app-header-layout>": f"Wrapped\n{FIRST}",
+    "<article><p>a <button><div>Send</div></button></p><p>b</p>": "a\nb",
+    f"<article>&#{'0' * 5000}65; &#{'9' * 5000}; &#{'0' * 5000};": "A \ufffd \ufffd",
     f"<nav>{MENU}</nav>": "",
     FIRST: FIRST,
     "": "",

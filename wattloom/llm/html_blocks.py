@@ -25,11 +25,11 @@ _CLOSED_BY = {"p": _BLOCK_TAGS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd":
 _CLOSED_BY |= {"td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 # Tag names, and words of class, id and role attributes, by which pages name their parts.
 _MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
-_BOILERPLATE_WORDS = frozenset(
-    "ad ads advert advertisement alert aside banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog disclaimer footer form header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored "
-    "subscribe widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement promo sponsor sponsored".split())
+_BOILERPLATE_WORDS = _ADVERT_WORDS.union(
+    "alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
+    "copyright dialog disclaimer footer form header masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup related replies share sidebar social subscribe widget".split()
 )
 
 _MARKUP = re.compile(
@@ -41,6 +41,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_DESCRIBES_INLINE = re.compile("class|hidden|id|style", re.IGNORECASE)
+_LONG_REFERENCE = re.compile("&#([0-9]{9,})")
 
 
 @dataclass(slots=True)
@@ -50,21 +53,36 @@ class _Element:
     depth: int = 0
     mark: int = UNMARKED
     is_silent: bool = False
+    scope: str = ""
     n_chars: int = 0
     holds_headline: bool = False
     last_child: int = -1
 
 
 def _described(tag: str, attributes: str) -> tuple[set[str], bool]:
-    """The words that name an element, and whether it is hidden."""
-    values = dict(_ATTRIBUTE.findall(attributes.lower()))
-    names = re.findall("[a-z]+", " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
-    is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return set() if tag in ("html", "body") else {tag, *names}, is_hidden
+    """The words that name an element, and whether it is hidden. `sideBar` counts both whole and as two words."""
+    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    naming = " ".join([tag, *(values.get(name, "") for name in ("class", "id", "role", "itemprop"))])
+    names = {*re.findall("[a-z]+", naming.lower()), *map(str.lower, _NAME_PART.findall(naming))}
+    is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "").lower()))
+    return set() if tag in ("html", "body") else names, is_hidden
+
+
+def _is_block(tag: str) -> bool:
+    """Of custom elements, those that name a part of the page count, such as `<cookie-banner>`."""
+    return tag in _BLOCK_TAGS or ("-" in tag and not _BOILERPLATE_WORDS.isdisjoint(tag.split("-")))
+
+
+def _decoded(text: str) -> str:
+    """Python refuses numbers of thousands of digits, and eight are already beyond every character."""
+    return unescape(_LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
 
 
 class _Page:
-    """Follows the open elements that matter: blocks, and whatever silences text."""
+    """Follows the open elements that matter: blocks, and whatever silences text.
+
+    An element's `scope` is the tag whose implied end also ends it, so a span left open goes with its paragraph.
+    """
 
     def __init__(self):
         self.current = _Element("", None)
@@ -74,34 +92,39 @@ class _Page:
 
     def text(self, text: str) -> None:
         if not self.current.is_silent:
-            self.parts.append(unescape(text))
+            self.parts.append(_decoded(text))
             self.link_chars += self.in_link and len(self.parts[-1].strip())
 
     def start(self, tag: str, attributes: str) -> None:
-        is_block, names, is_hidden = tag in _BLOCK_TAGS, {tag}, False
-        if attributes and (is_block or "hidden" in attributes or "none" in attributes):
+        is_block, names, is_hidden = _is_block(tag), {tag}, False
+        if "-" in tag or (attributes and (is_block or _DESCRIBES_INLINE.search(attributes))):
             names, is_hidden = _described(tag, attributes)
         if is_block:
             self.end_block()
-            while tag in _CLOSED_BY.get(self.current.tag, ()):
+            while tag in _CLOSED_BY.get(self.current.scope, ()):
                 self._close()
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
-        is_hidden = (is_hidden or tag in _SILENT_TAGS) and not attributes.endswith("/")
+        # Inside a block the other names mean something else, such as `comment` in highlighted code.
+        is_advert = not is_block and not names.isdisjoint(_ADVERT_WORDS)
+        # A span within a hidden one is followed too, or its end would be taken for the outer one's.
+        is_nested = not is_block and self.n_open[tag] > 0
+        is_hidden = (is_hidden or is_advert or is_nested or tag in _SILENT_TAGS) and not attributes.endswith("/")
         if tag in _VOID_TAGS or not (is_block or is_hidden):
             return
-        if self.n_open["article"]:
+        if self.n_open["article"] or self.n_open["main"]:
             names.discard("header")
         mark = BOILERPLATE if names & _BOILERPLATE_WORDS else MAIN if names & _MAIN_WORDS else UNMARKED
         self.current = _Element(tag, self.current, self.current.depth + 1, mark, is_hidden or self.current.is_silent)
         self.current.holds_headline = tag in ("h1", "main")
+        self.current.scope = tag if is_block or (tag in _SILENT_TAGS and tag != "label") else self.current.parent.scope
         self.elements.append(self.current)
         self.n_open[tag] += 1
 
     def end(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
+        if is_block := _is_block(tag):
             self.end_block()
-        self.in_link &= tag != "a" and tag not in _BLOCK_TAGS
+        self.in_link &= tag != "a" and not is_block
         remaining = self.n_open[tag] - 1
         while self.n_open[tag] > remaining >= 0:
             self._close()
