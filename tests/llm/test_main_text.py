@@ -40,6 +40,7 @@ PAGES = {
     ),
     "<article><p>a<span hidden>b<span>c</span>d</span> e<p><label>open<p>f<i hidden>open<p>g": "a e\nf\ng",
     f"<app-header-layout><h1>Wrapped</h1><p>{FIRST}</p></app-header-layout>": f"Wrapped\n{FIRST}",
+    '<article><h2><span id="Ad_hoc">a</span></h2><p class="css-1ad2x"><b class="f3ad">b</b></p>': "a\nb",
     "<article><p>a <button><div>Send</div></button></p><p>b</p>": "a\nb",
     f"<article>&#{'0' * 5000}65; &#{'9' * 5000}; &#{'0' * 5000};": "A \ufffd \ufffd",
     f"<nav>{MENU}</nav>": "",

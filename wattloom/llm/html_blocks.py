@@ -41,8 +41,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_NAME = re.compile("(?<![a-z0-9])([a-z]++)[0-9]*+(?![a-z])", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_DESCRIBES_INLINE = re.compile("class|hidden|id|style", re.IGNORECASE)
+_DESCRIBES_INLINE = re.compile("class|hidden|style", re.IGNORECASE)
 _LONG_REFERENCE = re.compile("&#([0-9]{9,})")
 
 
@@ -60,10 +61,15 @@ class _Element:
 
 
 def _described(tag: str, attributes: str) -> tuple[set[str], bool]:
-    """The words that name an element, and whether it is hidden. `sideBar` counts both whole and as two words."""
+    """The words that name an element, and whether it is hidden.
+
+    `sideBar` counts both whole and as two words. Generated names such as `1ad2x` do not count, and neither does the
+    id of an inline element, which mostly is the target of a link.
+    """
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    naming = " ".join([tag, *(values.get(name, "") for name in ("class", "id", "role", "itemprop"))])
-    names = {*re.findall("[a-z]+", naming.lower()), *map(str.lower, _NAME_PART.findall(naming))}
+    naming = ("class", "id", "role", "itemprop") if _is_block(tag) else ("class",)
+    whole = _NAME.findall(" ".join([tag, *(values.get(name, "") for name in naming)]))
+    names = {name.lower() for name in (*whole, *_NAME_PART.findall(" ".join(whole)))}
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "").lower()))
     return set() if tag in ("html", "body") else names, is_hidden
 
