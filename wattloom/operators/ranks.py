@@ -82,6 +82,19 @@ def running_counts(
     return counted if large is None else counted.unionByName(_running_in_slices(large, keys, order, each, middle_only))
 
 
+def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
+
+def running_counts_up_to(
+    rows: DataFrame, largest: int, keys: Sequence[str], order: Sequence[Column | str], weight: str | None = None
+) -> DataFrame:
+    """`running_counts` for rows whose `largest` group is known. They are staged only if that one has to be split."""
+    if largest > GROUP_ROWS.of(rows.sparkSession):
+        return running_counts(stage(rows), keys, order, weight)
+    return rows.withColumns(_running(keys, order, F.col(weight) if weight else F.lit(1)))
+
+
 def tally(rows: DataFrame, keys: Sequence[str], value: Column | str, weight: str | None = None) -> Staged:
     """One row per group and non-null `value`, with its number of rows `n`."""
     named = rows.withColumn("value", F.col(value) if isinstance(value, str) else value).where("value IS NOT NULL")
