@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import count
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.session import configured
 from wattloom.sources.files import Files
 from wattloom.sources.staging import shared_folder
 
@@ -30,14 +32,16 @@ class Scratch:
 
     def store(self, table: DataFrame) -> DataFrame:
         """Compute a table once. The stored copy needs none of the shuffle files behind it, so those are released."""
-        path, settings = f"{self._folder}/{next(self._numbers)}", self._spark.conf
-        before = settings.get(_RELEASE_SHUFFLES)
-        settings.set(_RELEASE_SHUFFLES, "true")
-        try:
-            table.write.parquet(path)
-        finally:
-            settings.set(_RELEASE_SHUFFLES, before)
-        return self._spark.read.schema(table.schema).parquet(path)
+        return self.store_all([table])
+
+    def store_all(self, parts: Iterable[DataFrame]) -> DataFrame:
+        """Store one or more tables of the same columns in turn, so that only one has shuffle files at a time."""
+        paths = []
+        for part in parts:
+            paths.append(f"{self._folder}/{next(self._numbers)}")
+            with configured(self._spark, {_RELEASE_SHUFFLES: "true"}):
+                part.write.parquet(paths[-1])
+        return self._spark.read.schema(part.schema).parquet(*paths)
 
 
 def stored(table: DataFrame) -> DataFrame:
