@@ -23,11 +23,18 @@ def table(folder, name: str) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize(
-    "report", [reports.near_duplicate_components, reports.benchmark_overlap, reports.repeated_word_removal]
+    "report",
+    [
+        reports.near_duplicate_components,
+        reports.benchmark_overlap,
+        reports.repeated_word_removal,
+        reports.nearest_vectors,
+        reports.filter_interactions,
+    ],
 )
 def test_report_matches_its_sql(spark, data_root, report):
     folder, database = data_root / "sf0.01", duckdb.connect()
-    for name in ("documents", "benchmark"):
+    for name in ("documents", "benchmark", "labels", "embeddings"):
         database.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
     assert_same(report(spark, folder), database.sql(plain_sql(report.__name__)).to_arrow_table())
 

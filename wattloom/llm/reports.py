@@ -1,7 +1,7 @@
 """Jobs that apply one operator to a whole table of an input folder, and report on every row.
 
-The folder holds `documents`, `labels`, `benchmark` and `pages` as `<name>.parquet`. Where an operator rewrites texts,
-the report gives a digest of the outcome, so that two runs can be compared without storing the corpus twice.
+The folder holds each table as `<name>.parquet`. Where an operator rewrites texts, the report gives a digest of the
+outcome, so that two runs can be compared without storing the corpus twice.
 """
 
 from __future__ import annotations
@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.llm.decontamination import mark_contamination
+from wattloom.llm.filter_audit import audit_filters, filter_failures
 from wattloom.llm.main_text import extract_main_text, fit_block_classifier
 from wattloom.llm.min_max_hash import Likeness
 from wattloom.llm.near_duplicates import near_duplicate_groups
 from wattloom.llm.pieces import PieceVocabulary
+from wattloom.llm.prefix_trie import PrefixTrie
 from wattloom.llm.quality import fit_quality
 from wattloom.llm.repeated_strings import remove_repeated_strings
 from wattloom.llm.repeated_windows import remove_repeated_windows
@@ -21,6 +23,7 @@ from wattloom.llm.tables import read_table
 from wattloom.llm.tokenization import encode_pieces
 from wattloom.llm.toxicity import fit_toxicity
 from wattloom.llm.training import in_fold
+from wattloom.llm.vector_search import BitSlicedIndex
 from wattloom.sources.staging import spread
 
 
@@ -82,6 +85,26 @@ def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def nearest_vectors(
+    spark: SparkSession, input_dir: str, k: int = 5, query_every: int = 50, scale: float = 256
+) -> DataFrame:
+    """For each vector whose id is divisible by `query_every`, the `k` others with the highest integer inner product."""
+    vectors = read_table(spark, input_dir, "embeddings").select("vec_id", "embedding")
+    index = BitSlicedIndex.build(spread(vectors, "vec_id"), scale)
+    return index.search(vectors.where(F.col("vec_id") % query_every == 0), k).withColumnRenamed("id", "vec_id")
+
+
+def conversation_prefixes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every distinct beginning of a conversation, how many share it, and the words that sharing saves below it."""
+    return PrefixTrie.of(read_table(spark, input_dir, "conversations")).with_end_digests()
+
+
+def filter_interactions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per source, what five common document filters remove at each step of each of their 120 orders."""
+    docs = spread(read_table(spark, input_dir, "documents").select("doc_id", "text", "source"), "doc_id")
+    return audit_filters(filter_failures(docs), read_table(spark, input_dir, "labels"))
+
+
 def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return spread(read_table(spark, input_dir, "documents").select("doc_id", "text"), "doc_id")
 
