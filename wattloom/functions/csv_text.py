@@ -1,4 +1,4 @@
-"""Strict RFC 4180 handling of single CSV lines.
+"""Splitting CSV records, strictly by RFC 4180 or as leniently as most writers need.
 
 Spark's CSV reader repairs broken quoting silently and needs one column order for all files. These
 expressions tell a broken line from a good one and leave the choice of fields to the caller.
@@ -6,6 +6,8 @@ expressions tell a broken line from a good one and leave the choice of fields to
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ MISSING_TOKENS = (
 )
 
 # Possessive quantifiers keep matching linear, and off the call stack, for lines of any length.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_QUOTED = '(?:[^"]++|"")*+'
+_FIELD = f'"{_QUOTED}"|[^",]*+'
 _RECORD = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
@@ -32,5 +35,24 @@ def split_record(line: Column) -> Column:
     return plain.when(line.rlike(_RECORD), F.transform(raw_fields, _unquote))
 
 
+def _lenient_field(separator: str) -> str:
+    """A field and its separator. The groups are what stands in its quotes, if it begins with one, and the rest."""
+    mark = rf"\x{{{ord(separator):x}}}"
+    return rf'(?:"({_QUOTED})"|(?!"))([^{mark}]*+){mark}'
+
+
+def ends_within_quotes(line: Column, separator: str = ",") -> Column:
+    """Whether a line that begins a record leaves a quoted field open. Only a field's first character can open one."""
+    return line.rlike(rf'^(?:{_lenient_field(separator)})*+"{_QUOTED}\z')
+
+
+def split_leniently(record: Column, separator: str = ",") -> Column:
+    """The fields of a record that leaves no quoted field open. Text after a closing quote joins the field."""
+    closed, field = F.concat(record, F.lit(separator)), F.lit(_lenient_field(separator))
+    parts = (F.regexp_extract_all(closed, field, group) for group in (1, 2))
+    unquoted = F.zip_with(*parts, lambda inside, rest: F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest))
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, re.escape(separator)))
+
+
 def null_if_missing(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_TOKENS), field)

@@ -16,7 +16,8 @@ DAY = 24 * HOUR
 
 TIME_PATTERN = r"^(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _DATE, _SLASHED = r"(\d{4}-\d\d-\d\d)", r"(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)"
-# The formats that can be inferred, in order of preference: the exact form of each, and how to make it standard.
+_BEFORE_OFFSET = r"^.*(?=(?:Z|UTC|GMT|[+-]\d\d(?::?\d\d)?)\z)"
+# The most common formats, in order of preference: the exact form of each, and how to make it standard.
 KNOWN_FORMATS = {
     "yyyy-MM-dd HH:mm:ss": (rf"{_DATE} (.*)", "$1 $2"),
     "yyyy-MM-ddTHH:mm:ss": (rf"{_DATE}T(.*)", "$1 $2"),
@@ -35,20 +36,25 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def parse_time(text: Column | str, strict: bool = False, time_format: str | None = None) -> Column:
+def parse_time(
+    text: Column | str, strict: bool = False, time_format: str | None = None, fractions: bool = False
+) -> Column:
     """Read a real time written exactly as yyyy-MM-dd HH:mm:ss, or in `time_format`.
 
-    That is one of the `KNOWN_FORMATS`, or any pattern of Spark without a zone. Other text is null, or an error if
-    `strict`. Fractions of a second are dropped.
+    That is one of the `KNOWN_FORMATS`, or any pattern of Spark. An offset at its end may be written in any usual way
+    and is not applied. Other text is null, or an error if `strict`. Parts of a second stay only with `fractions`.
     """
     text = _column(text)
     if time_format in KNOWN_FORMATS:
         form, standard = KNOWN_FORMATS[time_format]
         parsed = F.when(text.rlike(rf"^{form}\z"), parse_time(F.regexp_replace(text, rf"^{form}\z", standard)))
     elif time_format:
+        pattern = time_format.rstrip("XxZ")
+        local = text if pattern == time_format else F.regexp_substr(text, F.lit(_BEFORE_OFFSET))
         # Read as if in UTC, a time is not moved by the clock changes of the session's zone.
-        instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
-        parsed = from_epoch_seconds(F.unix_seconds(instant))
+        instant = F.try_to_timestamp(F.concat(local, F.lit(" Z")), F.lit(f"{pattern} X"))
+        seconds = F.unix_micros(instant).cast("decimal(18)") / 10**6 if fractions else F.unix_seconds(instant)
+        parsed = from_epoch_seconds(seconds)
     else:
         parsed = F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
     if not strict:

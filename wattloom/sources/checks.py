@@ -14,6 +14,10 @@ TIME_COLUMNS = {"readings": TIME, "scoring_rows": TIME, "weather": "date_hour"}
 CHECKED_COLUMNS = TIME_COLUMNS | {"other_appliances": "number"}
 
 
+class InputError(ValueError):
+    """Inputs are absent or malformed, or have the wrong columns. The message names every such problem."""
+
+
 def _checked_and_bad(name: str) -> tuple[Column, Column]:
     """Which rows of an input are checked, and which of them fail. Weather that no job uses is not checked."""
     text = F.col(CHECKED_COLUMNS[name])

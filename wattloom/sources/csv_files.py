@@ -6,22 +6,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType
 
 from wattloom.functions.csv_text import null_if_missing
 from wattloom.functions.numbers import parse_decimal, parse_integer
-from wattloom.functions.sql_text import quoted
+from wattloom.operators.columns import distinct_names
 from wattloom.operators.lookup import Lookup
 from wattloom.operators.ranks import running_counts
 from wattloom.schemas import REQUEST_SCHEMA, SCHEMAS
+from wattloom.sources.csv_records import RECORD_NO, Records, read_records
 from wattloom.sources.staging import stage, stage_columnar
 
-_RFC_4180 = {"quote": '"', "escape": '"', "mode": "FAILFAST"}
+# The spellings of a flag.
+_FLAGS = ("True", "False", "TRUE", "FALSE", "true", "false")
+
+
+def _parse_flag(text: Column) -> Column:
+    return F.when(text.isin(*_FLAGS), text.cast("boolean"))
 
 
 def typed(text: Column, kind: DataType) -> Column:
     """Text as a value of the given type, or null if it is none."""
-    parsers = {LongType: parse_integer, DoubleType: parse_decimal}
+    parsers = {LongType: parse_integer, DoubleType: parse_decimal, BooleanType: _parse_flag}
     return parsers[type(kind)](text) if type(kind) in parsers else text
 
 
@@ -31,8 +37,8 @@ def inferred_type(n_values: Column, n_decimal: Column, n_integer: Column) -> Col
     return F.when(n_decimal < n_values, "string").when(whole, "bigint").otherwise("double")
 
 
-def _with_position(records: DataFrame, name: str, per_file: bool) -> DataFrame:
-    """Number the rows of a file scan from 1 in file order, per file or across files in path order.
+def _with_position(records: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a file scan from 1 within each file.
 
     Each split numbers its own rows, and only the splits' sizes are sorted. The rows are staged first,
     because a later scan may be cut into other splits.
@@ -41,15 +47,15 @@ def _with_position(records: DataFrame, name: str, per_file: bool) -> DataFrame:
     origin = ("_metadata.file_path AS _file", "_metadata.file_block_start AS _start")
     rows = stage_columnar(records.selectExpr("*", *origin, "monotonically_increasing_id() AS _sequence"))
     sizes = rows.groupBy(*split).agg(F.count("*").alias("n"), F.min("_sequence").alias("_first"))
-    sizes = stage(sizes.withColumn("_scope", F.col("_file") if per_file else F.lit("")))
-    offsets = running_counts(sizes, ["_scope"], split, "n").selectExpr(*split, "n_before - _first + 1 AS _offset")
+    sizes = running_counts(stage(sizes), ["_file"], ["_start"], "n")
+    offsets = sizes.selectExpr(*split, "n_before - _first + 1 AS _offset")
     numbered = Lookup.of(offsets, *split).attach(rows).withColumn(name, F.expr("_sequence + _offset"))
     return numbered.drop("_start", "_sequence", "_offset")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of delivered files `<folder>/<dataset>/<file>`, with their dataset, file name and line number."""
-    lines = _with_position(spark.read.text(f"{folder}/*/*"), "line_no", per_file=True)
+    lines = _with_position(spark.read.text(f"{folder}/*/*"), "line_no")
     name = F.url_decode(F.replace(F.substring_index("_file", "/", -2), F.lit("+"), F.lit("%2B")))
     dataset = F.substring_index(name, "/", 1)
     return lines.select(name.alias("file_name"), "line_no", dataset.alias("dataset"), F.col("value").alias("line"))
@@ -64,33 +70,48 @@ def _strictly_typed(text: Column, kind: DataType, name: str) -> Column:
 
 
 def read_declared_csv(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """One input from CSV files with a header, under its declared types. A malformed line or number is an error.
+    """One input from CSV files with a header, under its declared types. A malformed record or number is an error.
 
     Column names match in any case, and undeclared columns get the types that their values suggest. A `row_id` or
     `id` that the files lack is the row's position in them.
     """
-    rows = read_inferred_csv(spark, path, {field.name: field.dataType for field in SCHEMAS[dataset]}, f"{dataset}.")
-    key = SCHEMAS[dataset].names[0]
-    if key in ("row_id", "id") and key not in map(str.lower, rows.columns):
-        return _with_position(rows, key, per_file=False).drop("_file")
-    return rows
+    records, key = read_records(spark, path), SCHEMAS[dataset].names[0]
+    lacks_key = key in ("row_id", "id") and key not in map(str.lower, records.names)
+    declared = {field.name: field.dataType for field in SCHEMAS[dataset]}
+    return _typed_records(records, declared, f"{dataset}.", key if lacks_key else None)
 
 
 def read_inferred_csv(
-    spark: SparkSession, path: str, declared: Mapping[str, DataType] | None = None, label: str = ""
+    spark: SparkSession,
+    path: str,
+    declared: Mapping[str, DataType] | None = None,
+    number_as: str | None = None,
+    separator: str = ",",
 ) -> DataFrame:
-    """Any CSV files with a header. Missing-value tokens are null; a column's type follows from all its values.
+    """Any CSV files with a header, as `read_records` reads them. Missing-value tokens are null.
 
-    Only the types in `declared` are given instead, by lower-case name. `label` goes before names in errors.
+    A column is bigint, double, boolean or string according to all its values, unless `declared` gives its type by
+    lower-case name. `number_as` names a first column for the record numbers. Repeated names get a suffix.
     """
-    records = spark.read.options(header=True, enforceSchema=False, **_RFC_4180).csv(path)
-    kinds = {name: (declared or {}).get(name.lower()) for name in records.columns}
-    if unknown := [name for name, kind in kinds.items() if kind is None]:
-        values = (null_if_missing(F.col(quoted(name))) for name in unknown)
-        counts = ((F.count(text), F.count(parse_decimal(text)), F.count(parse_integer(text))) for text in values)
-        inferred = records.agg(*(inferred_type(*triple) for triple in counts)).first()
+    return _typed_records(read_records(spark, path, separator), declared or {}, "", number_as)
+
+
+def _typed_records(records: Records, declared: Mapping[str, DataType], label: str, number_as: str | None) -> DataFrame:
+    """`label` goes before a column's name in errors."""
+    kinds = {f"_{at}": declared.get(name.lower()) for at, name in enumerate(records.names)}
+    if unknown := [cell for cell, kind in kinds.items() if kind is None]:
+        inferred = records.cells.agg(*(_type_of(null_if_missing(F.col(cell))) for cell in unknown)).first()
         kinds |= zip(unknown, map(DataType.fromDDL, inferred))
-    return records.select(*(_strictly_typed(F.col(quoted(n)), kind, label + n).alias(n) for n, kind in kinds.items()))
+    numbers = {number_as: F.col(RECORD_NO)} if number_as else {}
+    values = map(_strictly_typed, map(F.col, kinds), kinds.values(), (label + name for name in records.names))
+    return records.cells.select(*numbers.values(), *values).toDF(*distinct_names([*numbers, *records.names]))
+
+
+def _type_of(text: Column) -> Column:
+    n_values = F.count(text)
+    are_flags = (n_values > 0) & (F.count(_parse_flag(text)) == n_values)
+    numbers = F.count(parse_decimal(text)), F.count(parse_integer(text))
+    return F.when(are_flags, "boolean").otherwise(inferred_type(n_values, *numbers))
 
 
 def name_by_position(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -60,12 +62,18 @@ class Files:
             stream.close()
 
     def write_json(self, path: str, content) -> None:
-        """Write a new file that readers see whole or not at all."""
+        self.concatenate(path, json.dumps(content, indent=1).encode())
+
+    def concatenate(self, path: str, start: bytes, parts: Sequence[str] = ()) -> None:
+        """Write a new file, of some bytes and then those of other files, that readers see whole or not at all."""
         draft = draft_of(path)
         system, location = self._resolve(draft)
         stream = system.create(location, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(start)
+            for part in parts:
+                with closing(system.open(self._path_class(part))) as source:
+                    source.transferTo(stream)
         finally:
             stream.close()
         self.publish(draft, path)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattloom.functions.sql_text import quoted
-from wattloom.functions.times import likeliest_format, parse_time
+from wattloom.functions.times import parse_time
+from wattloom.operators.time_formats import infer_time_formats
 from wattloom.schemas import PREDICTED, SCHEMAS
 from wattloom.session import STRICT, TIME_FORMAT, together
-from wattloom.sources.checks import CHECKED_COLUMNS, TIME_COLUMNS, bad_value_report, failing_on_bad_values
+from wattloom.sources.checks import CHECKED_COLUMNS, TIME_COLUMNS, InputError, bad_value_report, failing_on_bad_values
 from wattloom.sources.csv_files import read_declared_csv, read_lines
 from wattloom.sources.files import Files
 
@@ -30,10 +31,6 @@ _NEVER_EXTRA = {*SCHEMAS["readings"].names, *SCHEMAS["scoring_rows"].names}
 log = logging.getLogger(__name__)
 
 
-class InputError(ValueError):
-    """Inputs are absent or have the wrong columns. The message names every such problem."""
-
-
 def _fits(stored: T.DataType, declared: T.DataType) -> bool:
     return isinstance(stored, _ACCEPTED[type(declared)])
 
@@ -94,7 +91,7 @@ def _as_the_session_reads(table: DataFrame, name: str, known: DataFrame | None =
     settings, time = table.sparkSession.conf, TIME_COLUMNS.get(name)
     if time and (time_format := settings.get(TIME_FORMAT, None)):
         if time_format == "infer":
-            time_format = (known or table).agg(likeliest_format(time)).first()[0]
+            time_format = infer_time_formats(known or table, [time])[time]
         table = table.withColumn(time, F.coalesce(parse_time(time, time_format=time_format).cast("string"), time))
     if name not in CHECKED_COLUMNS or settings.get(STRICT, "false").lower() != "true":
         return table
