@@ -26,7 +26,8 @@ def ridge(x: np.ndarray, y: np.ndarray, penalty: float = 10.0) -> Fit:
     if not len(y):
         return Fit(0.0, np.zeros(x.shape[1]))
     extended = np.vstack([x - x.mean(axis=0), np.sqrt(penalty) * np.eye(x.shape[1])])
-    weights = np.linalg.lstsq(extended, np.concatenate([y - y.mean(), np.zeros(x.shape[1])]), rcond=1e-15)[0]
+    target = np.concatenate([y - y.mean(), np.zeros(x.shape[1])])
+    weights = np.linalg.lstsq(extended, target, rcond=1e-15 if penalty else 1e-11)[0]
     return Fit(y.mean() - x.mean(axis=0) @ weights, weights)
 
 

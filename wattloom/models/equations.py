@@ -15,6 +15,7 @@ from wattloom.features.table import FeatureTable, Layout, first_values
 from wattloom.functions.sql_text import double_literal, quoted
 from wattloom.models import kernels
 from wattloom.models.sparse import SparseProblem
+from wattloom.models.tiles import HeldMatrix, least_norm_weights
 from wattloom.models.variables import CONSTANT, FIRST_FEATURE, NOISE, TARGET, first_indicator, in_spans, variable_spans
 from wattloom.models.weights import Accuracy, LinearWeights
 from wattloom.models.wide import as_linear_weights, problems_at_once, solve_wide_ridge
@@ -31,6 +32,7 @@ class RidgeCase:
     """Minimising Σ(label − b − x·w)² + penalty·Σw² over the chosen segments, or over all.
 
     Features are unscaled and b is unpenalised. Constant features, and those named in `without`, get weight 0.
+    Where a penalty of 0 leaves several minima, that with the least Σw² is taken.
     """
 
     penalty: float
@@ -192,11 +194,12 @@ class NormalEquations:
     def _narrow_ridge(self, case: RidgeCase) -> LinearWeights:
         moments = self.moments(case.segments)
         free = np.setdiff1d(moments.varying_features, list(chain.from_iterable(self._dropped(case))))
-        values, error = _solve_scaled(
-            moments.scatter[np.ix_(free, free)] + case.penalty * np.eye(len(free)),
-            moments.scatter[free, TARGET],
-            is_regular=case.penalty > 0,
-        )
+        if not case.penalty:
+            is_free = np.isin(range(len(moments.means)), free)
+            values, accuracy = least_norm_weights(HeldMatrix(moments.scatter), is_free, 0.0)
+            return moments.weights(self.layout, free, values[free], accuracy)
+        curvature = moments.scatter[np.ix_(free, free)] + case.penalty * np.eye(len(free))
+        values, error = _solve_scaled(curvature, moments.scatter[free, TARGET])
         return moments.weights(self.layout, free, values, Accuracy("direct", 1, error, _DIRECT_TOLERANCE).required())
 
     def _wide_ridges(self, cases: Sequence[RidgeCase]) -> list[LinearWeights]:
@@ -231,11 +234,11 @@ class NormalEquations:
         return {name: base.get(name, 0.0) + (total or 0.0) / self.n_rows() for name, total in zip(spans, totals)}
 
 
-def _solve_scaled(matrix: np.ndarray, target: np.ndarray, is_regular: bool) -> tuple[np.ndarray, float]:
+def _solve_scaled(matrix: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, float]:
     """Solve after scaling to a unit diagonal, as ids and 0/1 flags differ by many orders of magnitude."""
     if not target.any():
         return np.zeros(len(target)), 0.0
     scale = np.sqrt(np.diag(matrix))
     matrix, target = matrix / np.outer(scale, scale), target / scale
-    solution = np.linalg.solve(matrix, target) if is_regular else np.linalg.lstsq(matrix, target, rcond=1e-12)[0]
+    solution = np.linalg.solve(matrix, target)
     return solution / scale, float(np.linalg.norm(matrix @ solution - target) / np.linalg.norm(target))

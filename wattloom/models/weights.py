@@ -86,6 +86,11 @@ class LinearWeights:
         positions = np.arange(len(self.indicators), dtype=np.int32)
         return local_columns(self.layout.spark, [positions, self.indicators], "position int, weight double")
 
+    def vector(self) -> np.ndarray:
+        """All weights by position, as `pyspark.ml` holds those of any linear model."""
+        positions, values = (column.to_numpy() for column in self.indicator_table().toArrow().columns)
+        return np.concatenate([self.numeric, np.bincount(positions, values, self.layout.vocabulary.width)])
+
     def listing(self) -> DataFrame:
         """One row per weight: its `feature` name and its `kind` (intercept, numeric, level or null)."""
         numeric = [(name, "numeric", float(weight)) for name, weight in zip(self.layout.numeric, self.numeric)]

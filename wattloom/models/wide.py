@@ -4,6 +4,9 @@ Two indicators of one column never meet in a row, so the widest column's block o
 is diagonal and can be eliminated exactly (its Schur complement). If the remaining variables fit in memory,
 they are solved directly. Otherwise conjugate gradients find them, preconditioned exactly for those that
 do fit, the *core*. The weights of every wide column stay in tables throughout.
+
+Without a penalty the equations are singular, and conjugate gradients would not find the shortest solution. If
+several columns are wide, such a problem is therefore swept in dense tiles, whose cost is cubic in the width.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from wattloom.features.table import Layout
 from wattloom.functions.sql_text import double_array
 from wattloom.models import kernels
+from wattloom.models.tiles import SWEEP_TOLERANCE, HeldMatrix, gram_of_entries, ridge_of_sums
 from wattloom.models.variables import CONSTANT, FIRST_FEATURE, TARGET, first_indicator, in_spans, variable_spans
 from wattloom.models.vectors import conjugate_gradients
 from wattloom.models.weights import Accuracy, LinearWeights
@@ -48,7 +52,7 @@ class _ReducedSystem:
     """The equations that remain when the widest column is eliminated. Core variables also have a `slot` from 0."""
 
     def __init__(self, entries: DataFrame, layout: Layout, penalties: Sequence[float]):
-        self.spark, self.penalties = layout.spark, np.array(penalties, dtype=float)
+        self.spark, self.layout, self.penalties = layout.spark, layout, np.array(penalties, dtype=float)
         self.core_spans, self.wide_spans, widest = _divided(layout)
         self.core = np.concatenate([np.arange(span.start, span.stop, dtype=np.int32) for span in self.core_spans])
         self.penalty = f"IF(variable < {FIRST_FEATURE}, 0D, {double_array(penalties)}[segment])"
@@ -96,19 +100,30 @@ class _ReducedSystem:
         )
         return terms.where(f"variable <> {TARGET}").groupBy(*_KEYS).agg(F.sum("value").alias("value"))
 
-    def core_problems(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per problem the core's block scaled to a unit diagonal, its right-hand side scaled alike, and the scale."""
-        width, slot = len(self.core), self._slot("variable")
-        scaled = self.links.selectExpr("segment", "other", f"{slot} AS slot", "total / sqrt(pivot) AS value").dropna()
+    def _core_blocks(self, entries: DataFrame) -> np.ndarray:
+        """Per problem a symmetric matrix over the core's slots, from parts of the cells of its upper triangle."""
+        summed = entries.groupBy("segment", "i", "j").sum("total")
+        segment, i, j, total = (column.to_numpy() for column in summed.toArrow().columns)
+        blocks = np.zeros((len(self.penalties), len(self.core), len(self.core)))
+        blocks[segment, i, j] = blocks[segment, j, i] = total
+        return blocks
+
+    def _own_products(self) -> DataFrame:
+        slots = f"{self._slot('other')} AS i", f"{self._slot('variable')} AS j"
+        return self.inner.selectExpr("segment", *slots, "total").where("i <= j")
+
+    def _link_products(self, divisor: str) -> DataFrame:
+        """Σvvᵀ over the eliminated variables, where v holds one's sums of products with the core over `divisor`."""
+        slot = self._slot("variable")
+        scaled = self.links.selectExpr("segment", "other", f"{slot} AS slot", f"total / {divisor} AS value").dropna()
         vectors = scaled.groupBy("segment", "other").agg(F.expr("collect_list(struct(slot, value)) AS v"))
-        kernel = partial(kernels.sum_outer_products, width=width)
-        lost = vectors.select("segment", "v.slot", "v.value").mapInArrow(kernel, kernels.PRODUCTS_SCHEMA)
-        own = self.inner.selectExpr("segment", f"{self._slot('other')} AS i", f"{slot} AS j", "total").where("i <= j")
-        entries = own.union(lost.selectExpr("segment", "i", "j", "-total")).groupBy("segment", "i", "j").sum("total")
-        segment, i, j, total = (column.to_numpy() for column in entries.toArrow().columns)
+        kernel = partial(kernels.sum_outer_products, width=len(self.core))
+        return vectors.select("segment", "v.slot", "v.value").mapInArrow(kernel, kernels.PRODUCTS_SCHEMA)
 
-        blocks = np.zeros((len(self.penalties), width, width))
-        blocks[segment, i, j] = blocks[segment, j, i] = total
+    def core_problems(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per problem the core's block scaled to a unit diagonal, its right-hand side scaled alike, and the scale."""
+        lost = self._link_products("sqrt(pivot)").selectExpr("segment", "i", "j", "-total")
+        blocks = self._core_blocks(self._own_products().union(lost))
         blocks += self.penalties[:, None, None] * np.diag(self.core >= FIRST_FEATURE)
         targets = blocks[:, TARGET] * (self.core != TARGET)
         blocks[:, TARGET] = blocks[:, :, TARGET] = self.core == TARGET
@@ -122,6 +137,28 @@ class _ReducedSystem:
         accuracy = Accuracy("elimination", 1, float(np.max(misses / np.where(sizes > 0, sizes, 1))), TOLERANCE)
         return self.core_vector(solution[..., 0] / scale).where(f"variable <> {TARGET}"), accuracy.required()
 
+    def solve_unpenalised(self) -> tuple[DataFrame, Accuracy]:
+        """Of all solutions of one singular problem, that whose weights are shortest with the eliminated ones."""
+        parts = self._own_products(), self._link_products("sqrt(pivot)"), self._link_products("pivot")
+        (own,), (lost,), (norm,) = together(self.spark, *(partial(self._core_blocks, part) for part in parts))
+        label, free = self.core == TARGET, (self.core != TARGET) & (np.diag(own) > 0)
+        scale = 1 / np.sqrt(np.where(free, np.diag(own), 1))
+        swept, independent = HeldMatrix(own - lost).rescaled(scale, scale).swept(free)
+        # The label's column is a solution, and each dependent variable's is a change that leaves the fit as it is.
+        changes = swept.rescaled(independent * scale, 1 / scale, plus=-1).cells
+        solution, idle = changes[:, TARGET], changes[:, free & ~independent]
+        weighted = idle.T @ (norm + np.diag(self.core >= FIRST_FEATURE))
+        solution = solution - idle @ np.linalg.solve(weighted @ idle, weighted @ solution)
+        miss = np.abs(free * scale * ((own - lost) @ solution)).max() / (np.sqrt(own[TARGET, TARGET]) or 1)
+        accuracy = Accuracy("elimination", 1, float(miss), SWEEP_TOLERANCE)
+        return self.core_vector((solution + label)[None]).where(f"variable <> {TARGET}"), accuracy.required()
+
+    def completed(self, solution: DataFrame, accuracy: Accuracy) -> list[LinearWeights]:
+        """The models of a solution, with the weights of the eliminated variables."""
+        less_label = self.core_vector(-np.ones((len(self.penalties), len(self.core)))).where(f"variable = {TARGET}")
+        weights = solution.union(self.eliminated_weights(solution.union(less_label)))
+        return as_linear_weights(weights, len(self.penalties), self.layout, accuracy)
+
     def solve_iteratively(self) -> tuple[DataFrame, Accuracy]:
         blocks, _, scale = self.core_problems()
         inverses, squares = np.linalg.inv(blocks), self.inner.where("other = variable")
@@ -145,15 +182,21 @@ class _ReducedSystem:
 def solve_wide_ridge(entries: DataFrame, layout: Layout, penalties: Sequence[float]) -> list[LinearWeights]:
     """One fit per penalty, from the upper triangle `entries` (segment, i, j, total) of its sums of products.
 
-    The segment is the penalty's place in the list. Spark runs the same jobs however long that is.
+    The segment is the penalty's place in the list. Spark runs the same jobs however many positive ones it holds.
     """
-    if min(penalties) <= 0:
-        raise ValueError("a fit this wide needs a positive penalty")
-    system = _ReducedSystem(entries, layout, penalties)
-    solution, accuracy = system.solve_iteratively() if system.wide_spans else system.solve_directly()
-    less_label = system.core_vector(-np.ones((len(penalties), len(system.core)))).where(f"variable = {TARGET}")
-    weights = solution.union(system.eliminated_weights(solution.union(less_label)))
-    return as_linear_weights(weights, len(penalties), layout, accuracy)
+    if min(penalties) > 0:
+        system = _ReducedSystem(entries, layout, penalties)
+        return system.completed(*(system.solve_iteratively() if system.wide_spans else system.solve_directly()))
+    if len(penalties) > 1:
+        alone = (entries.where(f"segment = {at}").withColumn("segment", F.lit(0)) for at in range(len(penalties)))
+        return [solve_wide_ridge(own, layout, [penalty])[0] for own, penalty in zip(alone, penalties)]
+    if not _divided(layout)[1]:
+        system = _ReducedSystem(entries, layout, penalties)
+        return system.completed(*system.solve_unpenalised())
+    intercept, weights, accuracy = ridge_of_sums(gram_of_entries(entries, FIRST_FEATURE + layout.width), 0.0)
+    values = [range(FIRST_FEATURE + layout.width), [intercept, 0.0, *weights]]
+    solution = local_columns(layout.spark, values, "variable int, value double").selectExpr("0 AS segment", "*")
+    return as_linear_weights(solution, 1, layout, accuracy)
 
 
 def as_linear_weights(weights: DataFrame, n_segments: int, layout: Layout, accuracy: Accuracy) -> list[LinearWeights]:
