@@ -18,13 +18,13 @@ from wattloom.sources.staging import stage_columnar
 # Reports that have a fixed set of rows whatever the inputs hold.
 ROWS_WITHOUT_INPUT = {
     "approx_encoding_width": 21, "category_vocabulary": 22, "load_csv_inputs": 80, "orphan_key_audit": 10,
-    "prepare_feature_tables": 6, "strict_input_check": 4,
+    "prepare_feature_tables": 6, "strict_input_check": 4, "publish_side_store": 3,
 }
-FULL_JOBS = [
-    name
-    for name, job in jobs().items()
-    if "steps" not in job.__module__ and name not in ("score_saved_model", "forecast_stored_features")
-]
+# Jobs that read something other than the tables of an input folder.
+OTHER_INPUTS = (
+    "score_saved_model", "forecast_stored_features", "score_from_store", "forecast_matrix", "load_csv_export",
+)
+FULL_JOBS = [name for name, job in jobs().items() if "steps" not in job.__module__ and name not in OTHER_INPUTS]
 
 
 @pytest.fixture(scope="module")

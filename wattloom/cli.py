@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 
 from wattloom.catalog import Jobs, jobs
 from wattloom.models.regressor import FeatureMismatch
-from wattloom.session import STRICT, TIME_FORMAT, build_session
+from wattloom.session import SIDE_STORE, STRICT, TIME_FORMAT, build_session
 from wattloom.sources.inputs import InputError
 
 
@@ -34,6 +34,7 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) ->
         )
     parser.add_argument("--time-format", metavar="FORMAT", help="of the times, such as dd.MM.yyyy HH:mm, or infer")
     parser.add_argument("--strict", action="store_const", const="true", help="refuse inputs with a bad time or count")
+    parser.add_argument("--side-store", metavar="PATH", help="take the side tables from this published store")
     parser.add_argument("--save-result", metavar="PATH", help="write the returned table to this new Parquet folder")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print; default: 20")
 
@@ -54,6 +55,7 @@ def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) ->
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("wattloom").setLevel(logging.INFO)
     reading = {TIME_FORMAT: options.pop("time_format"), STRICT: options.pop("strict")}
+    reading[SIDE_STORE] = options.pop("side_store")
     spark = build_session(f"wattloom {name}", settings={key: value for key, value in reading.items() if value})
     try:
         result = offered[name](spark, **options)

@@ -20,17 +20,19 @@ from wattloom.functions.physics import (
     room_heat_loss,
     temperature_or_default,
 )
+from wattloom.functions.sql_text import quoted
 from wattloom.operators.columns import as_features
-from wattloom.operators.enrich import SideTables
+from wattloom.operators.enrich import SideTables, undeclared
 from wattloom.operators.homes import with_zero_counts
 from wattloom.operators.lookup import Lookup, Sizes
 from wattloom.operators.ranks import overall_median
 from wattloom.operators.readings import with_parsed_time
+from wattloom.operators.side_store import SideStore
 from wattloom.operators.weather import MEASURES, attach_weather
 from wattloom.schemas import METER, ROOM, TIME, attributes
 from wattloom.session import together
 from wattloom.sources.files import Files
-from wattloom.sources.inputs import read_inputs
+from wattloom.sources.inputs import read_input, read_inputs
 from wattloom.sources.staging import stage
 
 SIDE_INPUTS = ("homes", "rooms", "persons", "appliances", "weather")
@@ -69,20 +71,34 @@ VARYING = {
 NUMERIC = (*FIXED, *VARYING)
 
 
-def physics_side_tables(tables: Mapping[str, DataFrame]) -> SideTables:
-    """Only what this recipe needs of the side tables."""
-    return SideTables({name: tables[name] for name in SIDE_INPUTS}, MEASURES, ages=None)
+def physics_side_tables(tables: Mapping[str, DataFrame], rows: DataFrame | None = None) -> SideTables:
+    """Only what this recipe needs of the side tables, for any rows or just for the given ones."""
+    return SideTables({name: tables[name] for name in SIDE_INPUTS}, MEASURES, ages=None, rows=rows)
 
 
 def open_physics_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, SideTables]:
-    """The readings of an input folder and its side tables."""
-    tables = read_inputs(spark, folder, "readings", *SIDE_INPUTS)
+    """The readings of an input folder, and its side tables or those of the session's store. Undeclared columns stay."""
+    if store := SideStore.of_session(spark, SIDE_INPUTS):
+        return read_input(spark, folder, "readings", extra=True), store.side_tables(MEASURES)
+    tables = read_inputs(spark, folder, "readings", *SIDE_INPUTS, extra=True)
     return tables["readings"], physics_side_tables(tables)
 
 
-def numeric_features(readings: DataFrame, side: SideTables) -> tuple[str, ...]:
-    """`NUMERIC`, and then the undeclared columns of readings, homes and rooms, which are read as numbers too."""
-    return (*NUMERIC, *(name for table in side.extra_columns(readings) for name in table.columns))
+def numeric_features(own: Sequence[str], side: SideTables) -> tuple[str, ...]:
+    """`NUMERIC`, and then the readings' `own` undeclared columns and those of homes and rooms, all read as numbers."""
+    return (*NUMERIC, *own, *undeclared(side.homes.table).columns, *undeclared(side.rooms.table).columns)
+
+
+def own_lines(own: Sequence[str]) -> dict[str, Line]:
+    """Each undeclared column of the readings is a signal of its own, under a name that needs no quoting."""
+    return {name: Line(f"own{at}") for at, name in enumerate(own)}
+
+
+def with_own_signals(rows: DataFrame, own: Sequence[str]) -> DataFrame:
+    """Add the signals of `own_lines`. What is absent or no finite number is 0."""
+    lines = own_lines(own).items()
+    copies = {line.signal: F.col(quoted(name)) if name in rows.columns else F.lit(0.0) for name, line in lines}
+    return as_features(rows.withColumns(copies), dict.fromkeys(copies, 0.0)) if copies else rows
 
 
 def signals() -> dict[str, Column]:
@@ -140,13 +156,13 @@ class PhysicsRecipe:
 
         The physics terms need both `floorarea` and `num_residents` among them.
         """
-        return cls.of_uses(count_uses(readings, *ROOM), side, only, only or numeric_features(readings, side))
+        return cls.of_uses(count_uses(readings, *ROOM), side, only, undeclared(readings).columns)
 
     @classmethod
     def of_uses(
-        cls, per_room: DataFrame, side: SideTables, only: Sequence[str] | None = None, numeric: Sequence[str] = NUMERIC
+        cls, per_room: DataFrame, side: SideTables, only: Sequence[str] | None = None, own: Sequence[str] = ()
     ) -> PhysicsRecipe:
-        """Learn from the readings' `count_uses` per room, which is all that matters of them."""
+        """Learn from the readings' `count_uses` per room and their `own` columns' names, which is all that matters."""
         if only is not None:
             median = median_floorarea(per_room, side.rooms) if "floorarea" in only else None
             return cls(Layout.of_numbers(side.spark, only), median)
@@ -155,7 +171,7 @@ class PhysicsRecipe:
         vocabulary, median = together(
             side.spark, lambda: Vocabulary.fit(ENCODED, with_text), lambda: median_floorarea(per_room, side.rooms)
         )
-        return cls(Layout(tuple(numeric), vocabulary), median)
+        return cls(Layout(numeric_features(own, side), vocabulary), median)
 
     def save(self, path: str) -> None:
         self.layout.save(path)

@@ -97,6 +97,11 @@ class Vocabulary:
         sizes = {name: len(known) + 1 for name, known in levels.items()}
         return cls(sizes, levels, local_rows(spark, rows, "position int, column_name string, level string"))
 
+    @classmethod
+    def unnamed(cls, spark: SparkSession, sizes: Sequence[int]) -> Vocabulary:
+        """A vocabulary of which only the columns' sizes are known. That is enough for fitting, but not for encoding."""
+        return cls({str(at): size for at, size in enumerate(sizes)}, {}, cls.of_levels(spark, {}).table)
+
     @property
     def width(self) -> int:
         return sum(self.sizes.values())

@@ -9,37 +9,45 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.features.physics import NUMERIC, SIDE_INPUTS, PhysicsRecipe, numeric_features, physics_side_tables
+from wattloom.features.physics import NUMERIC, SIDE_INPUTS, PhysicsRecipe, physics_side_tables
 from wattloom.features.table import FeatureTable, Layout
-from wattloom.functions.sql_text import quoted
 from wattloom.models.linear import LeastSquares, Ridge
 from wattloom.models.meter_sums import MeterSums
 from wattloom.models.regressor import Regressor
 from wattloom.models.scoring import PhysicsScorer
 from wattloom.models.weights import LinearWeights
-from wattloom.operators.columns import numeric_columns
-from wattloom.operators.enrich import SideTables
+from wattloom.operators.columns import numeric_columns, with_copies
+from wattloom.operators.enrich import SideTables, undeclared
 from wattloom.operators.readings import with_parsed_time
+from wattloom.operators.side_store import SideStore
+from wattloom.operators.weather import MEASURES
 from wattloom.schemas import LABEL, PREDICTED, REQUEST_SCHEMA
 from wattloom.sources.csv_files import name_by_position
 from wattloom.sources.files import Files
 from wattloom.sources.inputs import missing_inputs, read_inputs
 
 _NO_FEATURES = ("row_id", "id", PREDICTED, LABEL)
+# Sums per meter have a column for each pair of signals. With more undeclared ones, summing whole rows is cheaper.
+_MOST_OWN_SIGNALS = 12
 
 log = logging.getLogger(__name__)
 
 
-def available_side_tables(spark: SparkSession, folder: str, unavailable: Sequence[str] = ()) -> SideTables | None:
+def available_side_tables(
+    spark: SparkSession, folder: str, unavailable: Sequence[str] = (), rows: DataFrame | None = None
+) -> SideTables | None:
     """The physics side tables of a folder, or None, with a warning, if one is absent or declared `unavailable`.
 
-    A table that is there but cannot be read is an error, not a reason to do without.
+    A table that is there but cannot be read is an error, not a reason to do without. The session's store, if it
+    names one, takes the folder's place. Given `rows`, the tables hold only the weather that those need.
     """
+    if not unavailable and (store := SideStore.of_session(spark, SIDE_INPUTS)):
+        return store.side_tables(MEASURES, rows)
     missing = sorted({*missing_inputs(spark, folder, *SIDE_INPUTS), *unavailable})
     if missing:
         log.warning("side tables unavailable: %s; using only the rows' own numeric columns", ", ".join(missing))
         return None
-    return physics_side_tables(read_inputs(spark, folder, *SIDE_INPUTS, extra=True))
+    return physics_side_tables(read_inputs(spark, folder, *SIDE_INPUTS, extra=True), rows)
 
 
 def own_numbers(rows: DataFrame) -> FeatureTable:
@@ -72,7 +80,7 @@ class ConsumptionModel:
         chosen = readings if when is None else with_parsed_time(readings).where(when)
         if self.side is None:
             self.regressor.fit(own_numbers(chosen))
-        elif self._works_from_sums(self.only or numeric_features(readings, self.side)):
+        elif self._works_from_sums(self.only or NUMERIC) and len(undeclared(readings).columns) <= _MOST_OWN_SIGNALS:
             sums = MeterSums.of(readings, self.side, None if when is None else F.when(when, 0), self.only)
             self.recipe = sums.recipe
             self.regressor.fit_equations(sums.equations())
@@ -90,15 +98,12 @@ class ConsumptionModel:
         known = {*REQUEST_SCHEMA.names, *(self.regressor.layout.names if self.regressor.layout else ())}
         if len(rows.columns) == len(REQUEST_SCHEMA) and known.isdisjoint(rows.columns):
             rows = name_by_position(rows)
-        # Features take the names of the raw columns that they come from, so copies of those ride along.
-        names = [name for name in rows.columns if name != PREDICTED]
-        copies = (f"{quoted(name)} AS _raw_{at}" for at, name in enumerate(names))
-        scored = self._scored(rows.selectExpr(*map(quoted, names), *copies), keep)
-        return scored.selectExpr(*(f"_raw_{at} AS {quoted(name)}" for at, name in enumerate(names)), *keep, PREDICTED)
+        rows, originals = with_copies(rows.drop(PREDICTED))
+        return self._scored(rows, keep).selectExpr(*originals, *keep, PREDICTED)
 
     def _works_from_sums(self, numeric: Sequence[str]) -> bool:
         """Whether sums per meter and parts per home and room can stand in for the rows' features."""
-        return isinstance(self.regressor, LeastSquares) and tuple(numeric) == NUMERIC
+        return isinstance(self.regressor, LeastSquares) and set(numeric) >= set(NUMERIC)
 
     def _scored(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         regressor = self.regressor

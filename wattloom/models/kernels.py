@@ -209,3 +209,20 @@ def day_effects_of_location(cells: pa.Table, penalty: float, tolerance: float =
         direction, steps = residual / diagonal + energy / previous * direction, steps + 1
     days = cells.select(["location", "day"]).take(first)
     return days.append_column("effect", pa.array(effects)).append_column("steps", pa.array([steps] * len(first)))
+
+
+def home_loads(meters: pa.Table, hours: pa.Table) -> pa.Table:
+    """The `mean` and `peak` over all hours of each home's load, the sum of its meters' estimates raised to 0.
+
+    `meters` has location, part, home and coefficients; `hours` has location, part, month and what those multiply.
+    """
+    meters = meters.sort_by("homeid")[: None if hours.num_rows else 0]
+    lines, signals = (np.column_stack([column.to_numpy() for column in table.columns[3:]]) for table in (meters, hours))
+    _, firsts, n_meters = np.unique(meters["homeid"].to_numpy(), return_index=True, return_counts=True)
+    (mean, peak), step = np.zeros((2, len(firsts))), CHUNK_CELLS // (len(lines) + 1) + 1
+    for start in range(0, len(signals), step):
+        loads = np.add.reduceat(np.maximum(lines @ signals[start : start + step].T, 0), firsts)
+        mean, peak = mean + loads.sum(axis=1) / len(signals), np.maximum(peak, loads.max(axis=1))
+    n_hours, n_months = np.full(len(firsts), len(signals)), np.full(len(firsts), len(hours["month"].unique()), np.int32)
+    homes = {name: meters[name].take(firsts) for name in ("homeid", "location")}
+    return pa.table(homes | {"n_meters": n_meters, "n_hours": n_hours, "n_months": n_months, "mean": mean, "peak": peak})

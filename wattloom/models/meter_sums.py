@@ -1,6 +1,6 @@
 """Fitting on physics features without ever building them for each reading.
 
-All but seven of those features are the same for every reading of a meter. So the readings are reduced,
+All but a few of those features are the same for every reading of a meter. So the readings are reduced,
 before any wide join, to sums per meter of the few signals that do vary. Homes and rooms are then joined
 to one row per meter, and the normal equations follow exactly (the law of total covariance).
 """
@@ -8,26 +8,25 @@ to one row per meter, and the normal equations follow exactly (the law of total
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.features.physics import VARYING, Line, PhysicsRecipe, signals
+from wattloom.features.physics import VARYING, Line, PhysicsRecipe, own_lines, signals, with_own_signals
 from wattloom.features.vocabulary import count_uses
-from wattloom.functions.sql_text import double_literal
+from wattloom.functions.sql_text import double_literal, quoted
 from wattloom.models.equations import NormalEquations
+from wattloom.models.variables import CONSTANT, FIRST_FEATURE, first_indicator
 from wattloom.models.weights import LinearWeights
-from wattloom.operators.enrich import SideTables
+from wattloom.operators.enrich import SideTables, undeclared
 from wattloom.operators.readings import labelled
 from wattloom.schemas import LABEL, METER, ROOM
 from wattloom.session import together
 from wattloom.sources.staging import Staged, stage_with
 
-LINES = {LABEL: Line(LABEL), **VARYING}
-
 
 def product_sums(names: Sequence[str]) -> list[Column]:
     """Aggregates `n`, `sum_<a>` and `sum_<a>_<b>` for the named columns and their pairs."""
@@ -49,12 +48,23 @@ def typical_ids() -> dict[str, Column]:
 
 def labelled_signals(readings: DataFrame, side: SideTables) -> DataFrame:
     """Readings with a finite label, their parsed time and their signals, ready to be summed per meter."""
-    return side.near_room_mates(side.with_weather(labelled(readings))).withColumns(signals())
+    rows = side.near_room_mates(side.with_weather(labelled(readings))).withColumns(signals())
+    return with_own_signals(rows, undeclared(readings).columns)
+
+
+def varying_lines(own: Sequence[str]) -> dict[str, Line]:
+    """The label and every feature that varies within a meter."""
+    return {LABEL: Line(LABEL), **VARYING, **own_lines(own)}
+
+
+def signal_names(own: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(line.signal for line in varying_lines(own).values()))
 
 
 def meter_totals(readings: DataFrame, side: SideTables) -> DataFrame:
     """Per meter, all that a fit needs of some raw readings. The totals of several batches can be `added_up`."""
-    sums = labelled_signals(readings, side).groupBy(*METER).agg(*product_sums([LABEL, *signals()]))
+    totals = product_sums(signal_names(undeclared(readings).columns))
+    sums = labelled_signals(readings, side).groupBy(*METER).agg(*totals)
     return added_up(sums.unionByName(count_uses(readings, *METER), allowMissingColumns=True))
 
 
@@ -64,12 +74,16 @@ def added_up(totals: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class MeterSums:
-    """The physics recipe learned from some readings, and their sums per meter and segment."""
+    """The physics recipe learned from some readings, and their sums per meter and segment.
+
+    `own` names the readings' undeclared columns that are features.
+    """
 
     recipe: PhysicsRecipe
     side: SideTables
     sums: DataFrame
     origin: dict[str, float]
+    own: Sequence[str]
 
     @classmethod
     def of(
@@ -79,44 +93,46 @@ class MeterSums:
 
         The recipe is learned from all the readings, and `only` is as for `PhysicsRecipe.fit`.
         """
+        own = [name for name in undeclared(readings).columns if only is None or name in only]
 
         def summed() -> tuple[Staged, dict]:
             rows = labelled_signals(readings, side).withColumn("segment", F.lit(0) if segment is None else segment)
-            sums = rows.groupBy("segment", *METER).agg(*product_sums([LABEL, *signals()]))
+            sums = rows.groupBy("segment", *METER).agg(*product_sums(signal_names(own)))
             return stage_with(sums, **typical_ids())
 
         uses = count_uses(readings, *ROOM)
-        recipe, (sums, origin) = together(side.spark, lambda: PhysicsRecipe.of_uses(uses, side, only), summed)
-        return cls(recipe, side, sums.table.where("segment IS NOT NULL"), origin)
+        recipe, (sums, origin) = together(side.spark, lambda: PhysicsRecipe.of_uses(uses, side, only, own), summed)
+        return cls(recipe, side, sums.table.where("segment IS NOT NULL"), origin, own)
 
     @classmethod
-    def of_totals(cls, totals: DataFrame, side: SideTables) -> MeterSums:
+    def of_totals(cls, totals: DataFrame, side: SideTables, own: Sequence[str] = ()) -> MeterSums:
         """From `meter_totals`, with the same result as from the readings behind them."""
         staged, origin = stage_with(totals, **typical_ids())
-        recipe = PhysicsRecipe.of_uses(staged.table.select(*ROOM, "n_train", "n_score"), side)
-        return cls(recipe, side, staged.table.where("n > 0"), origin)
+        recipe = PhysicsRecipe.of_uses(staged.table.select(*ROOM, "n_train", "n_score"), side, own=own)
+        return cls(recipe, side, staged.table.where("n > 0"), origin, own)
+
+    @property
+    def lines(self) -> dict[str, Line]:
+        return varying_lines(self.own)
 
     def mean_rows(self) -> DataFrame:
         """A feature row for each meter and segment: the mean features and label of its `n` readings."""
-        means = (f"{line.at(f'sum_{line.signal} / n')} AS {name}" for name, line in LINES.items())
+        means = (f"{line.at(f'sum_{line.signal} / n')} AS {quoted(name)}" for name, line in self.lines.items())
         return self.recipe.with_fixed_features(self.sums, self.side).selectExpr("*", *means)
 
     def equations(self) -> NormalEquations:
         """The normal equations of the recipe's features."""
         scatter = {
             (a, b): f"{one.slope} * {other.slope} * {centred_sum(one.signal, other.signal)}"
-            for (a, one), (b, other) in combinations_with_replacement(LINES.items(), 2)
+            for (a, one), (b, other) in combinations_with_replacement(self.lines.items(), 2)
         }
         return NormalEquations.of_groups(self.mean_rows(), self.recipe.layout, self.origin, "n", scatter)
 
     def errors_by_location(self, weights: LinearWeights) -> DataFrame:
         """The `rmse` and `bias` of a linear model on the summed readings, before negative estimates are raised to 0."""
-        factors = {LABEL: -1.0, **dict(zip(weights.layout.numeric, weights.numeric))}
-        slopes = defaultdict(list)
-        for name, line in LINES.items():
-            slopes[line.signal].append(f"{double_literal(factors[name])} * {line.slope}")
+        slopes = _slopes(weights, self.lines)
         within = " + ".join(
-            f"{1 + (a != b)} * ({' + '.join(slopes[a])}) * ({' + '.join(slopes[b])}) * {centred_sum(a, b)}"
+            f"{1 + (a != b)} * {slopes[a]} * {slopes[b]} * {centred_sum(a, b)}"
             for a, b in combinations_with_replacement(slopes, 2)
         )
         meters = weights.score(replace(self, sums=self.side.with_location(self.sums)).mean_rows(), "estimate")
@@ -125,3 +141,36 @@ class MeterSums:
             F.expr("sqrt(greatest(sum(n * error * error + scatter), 0D) / sum(n)) AS rmse"),
             F.expr("sum(n * error) / sum(n) AS bias"),
         )
+
+    def residual_products(self, weights: LinearWeights) -> DataFrame:
+        """Per meter and `variable`, the `value` Σ residual × (variable − origin), with the meter's home as `group`."""
+        layout, slopes = self.recipe.layout, _slopes(weights, self.lines)
+        meters = replace(self, sums=self.sums.withColumn("group", F.col("homeid"))).mean_rows()
+        within = (
+            f"{' + '.join(f'{slope} * {centred_sum(a, b)}' for b, slope in slopes.items())} AS error_with_{a}"
+            for a in slopes
+        )
+        meters = weights.score(meters, "estimate").selectExpr("*", f"n * ({LABEL} - estimate) AS residual", *within)
+        values = {n: f"residual * ({quoted(n)} - {double_literal(self.origin.get(n, 0))})" for n in layout.numeric}
+        for name in values.keys() & self.lines.keys():
+            values[name] += f" - {self.lines[name].slope} * error_with_{self.lines[name].signal}"
+        first = first_indicator(layout)
+        variables = f"array({CONSTANT}), sequence({FIRST_FEATURE}, {first - 1}), transform(indicators, i -> i + {first})"
+        amounts = f"array(residual, {', '.join(values.values())}), array_repeat(residual, size(indicators))"
+        lists = meters.selectExpr("group", f"concat({variables}) AS variable", f"concat({amounts}) AS value")
+        return lists.select("group", F.inline(F.arrays_zip("variable", "value")))
+
+    def lines_of(self, meters: DataFrame, weights: LinearWeights) -> DataFrame:
+        """Add to any meters the `base` and the slope `per_<signal>` of their estimate, without undeclared readings."""
+        at_zero = (f"{line.at('0D')} AS {quoted(name)}" for name, line in self.lines.items())
+        slopes = (f"{slope} AS per_{signal}" for signal, slope in _slopes(weights, VARYING).items())
+        rows = self.recipe.with_fixed_features(meters, self.side).selectExpr("*", *at_zero, *slopes)
+        return weights.score(rows, "base")
+
+
+def _slopes(weights: LinearWeights, lines: Mapping[str, Line]) -> dict[str, str]:
+    """SQL for how a meter's estimate, less its label, changes with each signal."""
+    factors, terms = {LABEL: -1.0, **dict(zip(weights.layout.numeric, weights.numeric))}, defaultdict(list)
+    for name, line in lines.items():
+        terms[line.signal].append(f"{double_literal(factors[name])} * {line.slope}")
+    return {signal: f"({' + '.join(own)})" for signal, own in terms.items()}

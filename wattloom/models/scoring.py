@@ -13,10 +13,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.features.physics import VARYING, PhysicsRecipe, with_varying_features
+from wattloom.features.physics import (
+    VARYING,
+    PhysicsRecipe,
+    numeric_features,
+    own_lines,
+    with_own_signals,
+    with_varying_features,
+)
 from wattloom.features.side import SideFeatures
 from wattloom.functions.numbers import at_least_zero
-from wattloom.functions.sql_text import double_array, finite_double
+from wattloom.functions.sql_text import double_array, finite_double, quoted
 from wattloom.models.weights import LinearWeights
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.lookup import Lookup, Sizes
@@ -32,6 +39,8 @@ class PhysicsScorer:
         self.recipe, self.side, self.models = recipe, side, models
         self._numeric = dict(zip(recipe.layout.numeric, np.array([model.numeric for model in models]).T))
         self._levels = _LevelArrays(models) if all(model.is_narrow for model in models) else _LevelTable(models)
+        elsewhere = numeric_features((), side)
+        self._own = [name for name in recipe.layout.numeric if name not in elsewhere]
 
     def prepare(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Add what `estimate` needs, the `location`, and the text columns of homes or rooms in `keep`.
@@ -41,12 +50,13 @@ class PhysicsScorer:
         (homes, rooms), sizes = self.recipe.side_features(self.side), self.side.key_sizes(rows)
         in_room = self._with_parts(with_parsed_time(rows), rooms, "_room_parts", "floorarea", keep, sizes)
         at_home = self._with_parts(in_room, homes, "_home_parts", "num_residents", ["location", *keep], sizes)
-        return with_varying_features(attach_weather(at_home, self.side.weather, sizes=sizes))
+        outside = attach_weather(at_home, self.side.weather, sizes=sizes)
+        return with_own_signals(with_varying_features(outside), self._own)
 
     def estimate(self, model: int | str) -> Column:
         """On prepared rows, the estimate, which may be negative, of the model whose number `model` gives as SQL."""
         values = {name: f"coalesce({finite_double(name, is_text=name == 'type')}, 0D)" for name in METER}
-        values |= {name: name for name in VARYING}
+        values |= {name: name for name in VARYING} | {name: line.signal for name, line in own_lines(self._own).items()}
         used = (name for name in values if self._numeric[name].any())
         terms = [f"{double_array(self._numeric[name])}[{model}] * {values[name]}" for name in used]
         parts = (double_array([each.intercept for each in self.models]), "_home_parts", "_room_parts")
@@ -68,7 +78,7 @@ class PhysicsScorer:
         """Join each model's weighted sum of one side table's features, and the `factor` of a physics term."""
         names = [name for name in features.defaults if name == factor or self._numeric[name].any()]
         weights = np.array([self._numeric[name] for name in names]).T
-        products = " + ".join(f"w[{at}] * {name}" for at, name in enumerate(names))
+        products = " + ".join(f"w[{at}] * {quoted(name)}" for at, name in enumerate(names))
         table, level_sum = self._levels.summed(features)
         parts = f"transform({double_array(weights)}, (w, model) -> {products} + {level_sum}) AS {column}"
         kept = (name for name in table.columns if name in keep)

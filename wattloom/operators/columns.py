@@ -29,6 +29,13 @@ def distinct_names(names: Iterable[str]) -> list[str]:
     return list(chosen.values())[1:]
 
 
+def with_copies(table: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add a copy of each column, for features take the names of their sources. Also returns SQL that restores them."""
+    names = list(map(quoted, table.columns))
+    copied = table.selectExpr(*names, *(f"{name} AS _raw_{at}" for at, name in enumerate(names)))
+    return copied, [f"_raw_{at} AS {name}" for at, name in enumerate(names)]
+
+
 def replace_columns(table: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Replace columns in place by SQL expressions, all in one projection."""
     return table.selectExpr(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from copy import copy
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,15 @@ from wattloom.operators.fill import carry_forward
 from wattloom.operators.homes import HOME_TOTALS, home_totals, with_room_type, with_zero_counts
 from wattloom.operators.lookup import ROW_IDS, Lookup, Sizes, probe
 from wattloom.operators.readings import with_parsed_time
-from wattloom.operators.weather import MEASURES, METRICS, STATION_TIME, attach_weather, hourly, weather_lookup
+from wattloom.operators.weather import (
+    MEASURES,
+    METRICS,
+    STATION_TIME,
+    WeatherNeeds,
+    attach_weather,
+    hourly,
+    weather_lookup,
+)
 from wattloom.schemas import LABEL, METER, PREDICTED, ROOM, TIME, attributes
 from wattloom.session import in_background
 from wattloom.sources.staging import stage, stage_columnar
@@ -31,7 +38,8 @@ class SideTables:
 
     `homes` includes the totals of whichever of `persons`, `appliances` and `other_appliances` are given,
     also for homes that only those tables know. `weather` holds the given `metrics`, taken from
-    `hourly_weather` if that is at hand. All three lookups are computed side by side, starting now.
+    `hourly_weather` if that is at hand. All three lookups are computed side by side, starting now. If they are
+    to serve only some raw `rows`, just the weather of their places and days is pivoted.
     """
 
     def __init__(
@@ -40,21 +48,36 @@ class SideTables:
         metrics: Sequence[str] = METRICS,
         ages: str | None = "substring",
         hourly_weather: DataFrame | None = None,
+        rows: DataFrame | None = None,
     ):
-        self.spark = next(iter(tables.values())).sparkSession
+        def weather() -> Lookup:
+            raw = tables["weather"]
+            needed = raw if rows is None else WeatherNeeds.of(rows, self.homes).observations(raw)
+            return weather_lookup((hourly_weather or hourly(needed, metrics)).select(*STATION_TIME, *metrics))
+
+        self.spark, self._lookups = next(iter(tables.values())).sparkSession, {}
         builders = {
             "homes": lambda: Lookup.of(_homes_with_totals(tables, ages), "homeid"),
             "rooms": lambda: Lookup.of(with_room_type(tables["rooms"]), *ROOM),
-            "weather": lambda: weather_lookup(
-                (hourly_weather or hourly(tables["weather"], metrics)).select(*STATION_TIME, *metrics)
-            ),
+            "weather": weather,
         }
-        self._lookups = {name: in_background(self.spark, build) for name, build in builders.items() if name in tables}
+        for name in (name for name in builders if name in tables):
+            self._lookups[name] = in_background(self.spark, builders[name])
+
+    @classmethod
+    def of_lookups(cls, spark: SparkSession, **builders: Callable[[], Lookup]) -> SideTables:
+        """From functions that give `homes`, `rooms` and `weather` as they are to be joined."""
+        side = cls.__new__(cls)
+        side.spark, side._lookups = spark, {name: in_background(spark, build) for name, build in builders.items()}
+        return side
 
     @classmethod
-    def for_weather(cls, tables: Mapping[str, DataFrame], metrics: Sequence[str]) -> SideTables:
+    def for_weather(
+        cls, tables: Mapping[str, DataFrame], metrics: Sequence[str], rows: DataFrame | None = None
+    ) -> SideTables:
         """Only what `with_weather` needs."""
-        return cls({"homes": tables["homes"].select("homeid", "location"), "weather": tables["weather"]}, metrics)
+        homes = tables["homes"].select("homeid", "location")
+        return cls({"homes": homes, "weather": tables["weather"]}, metrics, rows=rows)
 
     @property
     def homes(self) -> Lookup:
@@ -100,9 +123,7 @@ class SideTables:
             "rooms": lambda: self.rooms.needed_by(rows),
             "weather": lambda: self._weather_on_days_of(rows),
         }
-        narrowed = copy(self)
-        narrowed._lookups = {name: in_background(self.spark, builders[name]) for name in self._lookups}
-        return narrowed
+        return self.of_lookups(self.spark, **{name: builders[name] for name in self._lookups})
 
     @cached_property
     def _weather_by_day(self) -> DataFrame:
@@ -117,7 +138,7 @@ class SideTables:
 
     def extra_columns(self, rows: DataFrame) -> list[DataFrame]:
         """The undeclared columns of some raw rows, of the homes and of the rooms."""
-        return [table.drop(*ENRICHED_COLUMNS, "id", PREDICTED) for table in (rows, self.homes.table, self.rooms.table)]
+        return [undeclared(table) for table in (rows, self.homes.table, self.rooms.table)]
 
     def near_room_mates(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of each room together if there are very many rooms; a busy room is still split.
@@ -146,6 +167,10 @@ class SideTables:
         return lookup.attach(rows.withColumn("_dwelling", pair), sizes=lambda: lookup.table).drop("_dwelling", "_n")
 
 
+def undeclared(table: DataFrame) -> DataFrame:
+    return table.drop(*ENRICHED_COLUMNS, "id", PREDICTED)
+
+
 def _homes_with_totals(tables: Mapping[str, DataFrame], ages: str | None) -> DataFrame:
     sources = {name: tables[name] for name in ("persons", "appliances", "other_appliances") if name in tables}
     return tables["homes"].join(home_totals(**sources, ages=ages), "homeid", "full") if sources else tables["homes"]

@@ -65,22 +65,29 @@ class Lookup(Staged):
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), keys, how)
         table, n_parts = self.table, "1"
-        ids = [name for name in ids if name in rows.columns]
-        is_measurable = ids and (sizes or not rows.isStreaming)
-        hot = _hot_keys(sizes() if sizes else probe(rows, ids), keys) if is_measurable else None
-        if hot is not None:
+        if (hot := self.hot_keys(rows, ids, sizes)) is not None:
             rows, table = (part.join(F.broadcast(hot), keys, "left") for part in (rows, table))
             n_parts = "coalesce(_n_parts, 1)"
-        scatter = f"hash({', '.join(ids or (quoted(name) for name, kind in rows.dtypes if '<' not in kind))})"
-        salted = rows.selectExpr("*", f"IF({_all_present(keys)}, pmod({scatter}, {n_parts}), {scatter}) AS _salt")
+        scatter = row_hash(rows, ids)
+        salted = rows.selectExpr("*", f"IF({all_present(keys)}, pmod({scatter}, {n_parts}), {scatter}) AS _salt")
         copies = table.selectExpr("*", f"explode(sequence(0, {n_parts} - 1)) AS _salt").drop("_n_parts")
         return salted.drop("_n_parts").join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
+    def hot_keys(self, rows: DataFrame, ids: Sequence[str], sizes: Sizes | None) -> DataFrame | None:
+        is_measurable = set(ids) & set(rows.columns) and (sizes or not rows.isStreaming)
+        return _hot_keys(sizes() if sizes else probe(rows, ids), list(self.keys)) if is_measurable else None
 
-def _all_present(keys: list[str]) -> str:
+
+def all_present(keys: list[str]) -> str:
     return " AND ".join(f"{key} IS NOT NULL" for key in keys)
 
 
+def row_hash(rows: DataFrame, ids: Sequence[str]) -> str:
+    """SQL for a hash of those `ids` that the rows have, or else of all their plain columns."""
+    ids = [name for name in ids if name in rows.columns]
+    return f"hash({', '.join(ids or (quoted(name) for name, kind in rows.dtypes if '<' not in kind))})"
+
+
 def probe(rows: DataFrame, ids: Sequence[str] = ROW_IDS) -> DataFrame:
     """A fixed few of the rows, each standing for `_n`. Spark moves this filter below any earlier joins."""
     ids = [name for name in ids if name in rows.columns]
@@ -93,7 +100,7 @@ def _hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame | None:
     So there are fewer of them than partitions, however large the data.
     """
     spark = counts.sparkSession
-    estimates = counts.where(_all_present(keys)).groupBy(*keys).agg(F.sum("_n").alias("_n"))
+    estimates = counts.where(all_present(keys)).groupBy(*keys).agg(F.sum("_n").alias("_n"))
     sizes, seen = stage_with(estimates, total=F.expr("coalesce(sum(_n), 0)"), largest=F.expr("coalesce(max(_n), 0)"))
     fair_share = max(seen["total"] // int(spark.conf.get("spark.sql.shuffle.partitions")), GROUP_ROWS.of(spark))
     if seen["largest"] <= fair_share:

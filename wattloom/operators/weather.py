@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.numbers import from_tenths, parse_decimal
 from wattloom.functions.times import HOUR, is_on_the_hour, nearest_hour_number, slot_number
 from wattloom.operators.lookup import Lookup, Sizes
-from wattloom.operators.readings import with_valid_time
+from wattloom.operators.readings import with_parsed_time, with_valid_time
 from wattloom.schemas import TIME
+from wattloom.sources.staging import stage_with
 
 # Metrics that are reported in tenths of their unit, and all metrics that are kept.
 MEASURES = ("temperature", "humidity", "windspeed")
 METRICS = (*MEASURES, "conditions")
 STATION_TIME = ("locationid", "date_hour")
+# A scan is told at most this many ranges of days. They may span days that are not needed, but never miss one.
+SCAN_RANGES = 32
 
 
 def of_metrics(weather: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
@@ -77,3 +82,33 @@ def attach_weather(rows: DataFrame, weather: Lookup, how: str = "left", sizes: S
     """Add the weather of each row's `location` at the hour nearest to its time. No other hour is tried."""
     keyed = rows.withColumn("weather_hour", nearest_hour_number(TIME))
     return weather.attach(keyed, how, sizes=sizes).drop("weather_hour")
+
+
+@dataclass(frozen=True)
+class WeatherNeeds:
+    """The `places` (location and day number) whose weather some rows need, and those `days`, which a calendar bounds."""
+
+    places: Lookup
+    days: list[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, homes: Lookup) -> WeatherNeeds:
+        day = F.floor(nearest_hour_number(TIME) / 24).alias("_day")
+        located = homes.only("location AS _place").attach(with_parsed_time(rows).select("homeid", day).distinct())
+        places, seen = stage_with(located.select("_place", "_day").distinct().dropna(), days=F.collect_set("_day"))
+        return cls(Lookup.of(places, "_place", "_day"), sorted(seen["days"]))
+
+    def observations(self, weather: DataFrame) -> DataFrame:
+        """Raw weather cut down before it is pivoted. Valid times sort as text, so the scan itself can skip the rest."""
+        dates = np.array(self.days, "datetime64[D]").clip(max=np.datetime64("9999-12-31"))
+        runs = np.split(dates, np.sort(np.argsort(-np.diff(self.days))[: SCAN_RANGES - 1]) + 1)
+        ranges = " OR ".join(f"date_hour BETWEEN '{run[0]}' AND '{run[-1]}~'" for run in runs if len(run))
+        day = F.unix_date(F.substring("date_hour", 1, 10).try_cast("date"))
+        return self.of_places(weather.where(ranges or "false"), F.col("locationid"), day)
+
+    def of_places(self, weather: DataFrame, location: Column, day: Column) -> DataFrame:
+        """The rows of the needed places. If those are too many to broadcast, most weather is needed, and all stays."""
+        if not self.places.is_broadcast:
+            return weather
+        placed = weather.withColumns({"_place": location, "_day": day})
+        return self.places.attach(placed, "left_semi").drop("_place", "_day")

@@ -1,14 +1,20 @@
-"""Which physics features drive consumption, under objectives other than least squares."""
+"""Which physics features drive consumption, under other objectives than least squares and by standard errors."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattloom.features.physics import NUMERIC, open_physics_inputs
+from wattloom.features.physics import numeric_features, open_physics_inputs
 from wattloom.models.consumption import ConsumptionModel
-from wattloom.models.linear import Huber, Lasso
+from wattloom.models.linear import DEFAULT_PENALTY, Huber, Lasso
+from wattloom.models.meter_sums import MeterSums
+from wattloom.models.uncertainty import clustered_errors
+from wattloom.models.variables import CONSTANT, FIRST_FEATURE
+from wattloom.models.weights import LinearWeights
+from wattloom.operators.enrich import undeclared
 from wattloom.sources.outputs import Output
-from wattloom.sources.staging import spread
+from wattloom.sources.staging import local_rows, spread
 
 ROBUST_FEATURES = (
     "floorarea", "temperature", "humidity", "windspeed", "num_residents", "num_appliances", "is_active",
@@ -31,5 +37,21 @@ def sparse_consumption_fit(spark: SparkSession, input_dir: str, strength: float
     """The few numeric features that carry the prediction, found by a lasso that sets the other weights to 0."""
     readings, side = open_physics_inputs(spark, input_dir)
     model = Lasso(strength)
-    ConsumptionModel(side, model, only=NUMERIC).fit(readings)
+    ConsumptionModel(side, model, only=numeric_features(undeclared(readings).columns, side)).fit(readings)
     return model.listing().selectExpr("feature", "weight", "weight <> 0 AS selected")
+
+
+def weight_uncertainty(spark: SparkSession, input_dir: str, penalty: float = DEFAULT_PENALTY) -> DataFrame:
+    """The physics model's weights, with standard errors that allow for one home's readings not being independent.
+
+    Readings without a home form one more group. The homes' sums follow from those per meter that the fit needs
+    anyway, so the readings are not read again.
+    """
+    sums = MeterSums.of(*open_physics_inputs(spark, input_dir))
+    equations = sums.equations()
+    if (weights := equations.ridge(penalty)) is None:
+        return local_rows(spark, [], "feature string, kind string, weight double, std_error double, n_groups bigint")
+    errors, n_groups = clustered_errors(equations, penalty, sums.residual_products(weights))
+    errors = LinearWeights.of_vector(weights.layout, errors[CONSTANT], errors[FIRST_FEATURE:], weights.accuracy)
+    listed = weights.listing().join(errors.listing().withColumnRenamed("weight", "std_error"), ["feature", "kind"])
+    return listed.withColumn("n_groups", F.lit(n_groups).cast("bigint"))

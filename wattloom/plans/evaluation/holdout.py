@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.features.encoded import CALENDAR, CYCLIC, PERIOD_COLUMNS, EncodedRecipe
-from wattloom.features.physics import ENCODED, SIDE_INPUTS, open_physics_inputs
+from wattloom.features.physics import ENCODED, open_physics_inputs
 from wattloom.functions.numbers import at_least_zero
 from wattloom.models.consumption import ConsumptionModel
 from wattloom.models.equations import NormalEquations, RidgeCase
@@ -19,10 +19,10 @@ from wattloom.models.rooms import ROOM_FEATURES, RoomProfiles, RoomQuantiles
 from wattloom.models.scoring import PhysicsScorer
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.readings import labelled, tagged
+from wattloom.operators.side_store import open_all_inputs
 from wattloom.plans.evaluation.days import held_out, is_training_day
 from wattloom.schemas import LABEL, PREDICTED, ROOM, TIME, TRAIN
 from wattloom.session import together
-from wattloom.sources.inputs import read_inputs
 from wattloom.sources.staging import local_rows
 
 FEATURE_GROUPS = {
@@ -38,8 +38,8 @@ _COMPARED = ("n_rows", "rmse", "mae", "r_squared")
 
 def compare_recipes(spark: SparkSession, input_dir: str, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """Held-out errors of ridge on each recipe's features, and of the plain mean."""
-    tables = read_inputs(spark, input_dir, "readings", "other_appliances", *SIDE_INPUTS)
-    readings, side = tables["readings"], SideTables(tables)
+    tables, side = open_all_inputs(spark, input_dir, "readings")
+    readings = tables["readings"]
     physics, others = together(
         spark, lambda: _measure_physics(readings, side, penalty), lambda: _measure_others(readings, side, penalty)
     )
@@ -63,9 +63,10 @@ def _measure_others(readings: DataFrame, side: SideTables, penalty: float) -> li
     equations = NormalEquations.of(features.where(is_training_day()))
     if not equations.n_rows():
         return []
+    extras = [name for table in side.extra_columns(readings) for name in table.columns]
     subsets = {
-        "cyclic": (*CYCLIC.numeric, *CYCLIC.encoded),
-        "calendar": (*CALENDAR.numeric, *CALENDAR.encoded),
+        "cyclic": (*CYCLIC.numeric, *CYCLIC.encoded, *extras),
+        "calendar": (*CALENDAR.numeric, *CALENDAR.encoded, *extras),
         "fallback": ROOM,
         "mean": (),
     }

@@ -7,11 +7,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.features.physics import FIXED, NUMERIC, VARYING, PhysicsRecipe, open_physics_inputs, signals
-from wattloom.functions.sql_text import double_literal
+from wattloom.features.physics import Line, PhysicsRecipe, open_physics_inputs
+from wattloom.functions.sql_text import double_literal, quoted, text_literal
 from wattloom.models.equations import NormalEquations
-from wattloom.models.meter_sums import LINES, MeterSums, labelled_signals, typical_ids
+from wattloom.models.meter_sums import MeterSums, labelled_signals, signal_names, typical_ids, varying_lines
 from wattloom.operators.columns import replace_columns
+from wattloom.operators.enrich import undeclared
 from wattloom.schemas import LABEL, METER, ROOM
 from wattloom.session import together
 from wattloom.sources.staging import stage_with
@@ -31,11 +32,13 @@ def feature_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
     Readings are summarised per meter first, so only meters, not readings, are turned into a row per feature.
     """
     readings, side = open_physics_inputs(spark, input_dir)
+    own = undeclared(readings).columns
+    lines = {name: line for name, line in varying_lines(own).items() if name != LABEL}
 
     def summarise_meters() -> tuple:
-        names = (*signals(), LABEL)
+        names = signal_names(own)
         facts = (f"{sql.format(name)} AS {name}_{fact}" for name in names for fact, sql in _PER_SIGNAL.items())
-        nonzero = (f"count_if({line.signal} <> {line.root}D) AS {name}_nonzero" for name, line in VARYING.items())
+        nonzero = (f"count_if({line.signal} <> {line.root}D) AS nonzero_{at}" for at, line in enumerate(lines.values()))
         return stage_with(
             labelled_signals(readings, side).groupBy(*METER).agg(*map(F.expr, ("count(*) AS n", *facts, *nonzero))),
             mean=F.expr(f"try_divide(sum(n * {LABEL}_mean), sum(n))"),
@@ -48,9 +51,10 @@ def feature_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
     meters = meters.withColumn("label_offset", F.col(f"{LABEL}_mean") - (overall["mean"] or 0.0))
     shared = ["n", "label_offset", f"{LABEL}_variance"]
     constant_in_meter = ("mean", "0D AS variance", "0D AS covariance", "mean AS low", "mean AS high")
-    fixed = meters.unpivot(shared, list(FIXED), "feature", "mean")
+    fixed = meters.unpivot(shared, [quoted(name) for name in recipe.layout.numeric if name not in lines], "feature", "mean")
     fixed = fixed.selectExpr(*shared, "feature", *constant_in_meter, "IF(mean = 0, 0, n) AS nonzero")
-    varying = meters.selectExpr(*shared, f"stack({len(VARYING)}, {', '.join(map(_scaled_facts, VARYING))})")
+    scaled = ", ".join(_scaled_facts(at, *feature) for at, feature in enumerate(lines.items()))
+    varying = meters.selectExpr(*shared, f"stack({len(lines)}, {scaled})")
 
     origin = " ".join(f"WHEN '{name}' THEN {double_literal(overall[name])}" for name in ROOM)
     cells = fixed.union(varying).withColumn("offset", F.expr(f"mean - CASE feature {origin} ELSE 0D END"))
@@ -69,14 +73,13 @@ def feature_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
     return totals.withColumn("stddev", stddev).selectExpr(*described)
 
 
-def _scaled_facts(feature: str) -> str:
+def _scaled_facts(number: int, feature: str, line: Line) -> str:
     """A varying feature's facts within one meter, from those of its signal."""
-    line = VARYING[feature]
     signal, slope = line.signal, line.slope
     mean, low, high = (f"{line.at(f'{signal}_{fact}')} + 0D" for fact in ("mean", "low", "high"))
     return (
-        f"'{feature}', {mean}, {slope} * {slope} * {signal}_variance, {slope} * {signal}_covariance, "
-        f"least({low}, {high}), greatest({low}, {high}), IF({slope} = 0, 0, {feature}_nonzero)"
+        f"{text_literal(feature)}, {mean}, {slope} * {slope} * {signal}_variance, {slope} * {signal}_covariance, "
+        f"least({low}, {high}), greatest({low}, {high}), IF({slope} = 0, 0, nonzero_{number})"
     )
 
 
@@ -87,18 +90,20 @@ def gram_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     meter and per set of varying features that are 0, so within a group a variable is always 0 or never.
     """
     readings, side = open_physics_inputs(spark, input_dir)
-    bits = {name: 2**at for at, name in enumerate(LINES)}
-    pattern = " + ".join(f"IF({line.signal} <> {line.root}D, {bits[name]}, 0)" for name, line in LINES.items())
-    sums = MeterSums.of(readings, side, F.expr(pattern))
+    lines = varying_lines(undeclared(readings).columns)
+    pattern = ", ".join(f"IF({line.signal} <> {line.root}D, '1', '0')" for line in lines.values())
+    sums = MeterSums.of(readings, side, F.expr(f"concat({pattern})"))
     sums = replace(sums, sums=sums.sums.withColumnRenamed("segment", "pattern"), origin={})
 
-    flags = {name: f"double({name} <> 0)" for name in FIXED}
-    flags |= {name: f"double((pattern & {bits[name]}) > 0 AND {line.slope} <> 0)" for name, line in LINES.items()}
-    nonzero, layout = replace_columns(sums.mean_rows(), flags), sums.recipe.layout
+    layout = sums.recipe.layout
+    flags = {name: f"double({quoted(name)} <> 0)" for name in layout.numeric}
+    for at, (name, line) in enumerate(lines.items(), 1):
+        flags[name] = f"double(substring(pattern, {at}, 1) = '1' AND {line.slope} <> 0)"
+    nonzero = replace_columns(sums.mean_rows(), flags)
     products, overlaps = together(spark, sums.equations, lambda: NormalEquations.of_groups(nonzero, layout, {}))
 
-    dense = ("intercept", LABEL, *NUMERIC)
-    listed = ", ".join(f"'{name}'" for name in dense)
+    dense = ("intercept", LABEL, *layout.numeric)
+    listed = ", ".join(map(text_literal, dense))
     names = ", ".join(f"coalesce(get(array({listed}), {at}), concat('indicator_', {at} - {len(dense)}))" for at in "ij")
     in_order = (f"least({names}) AS feature_a", f"greatest({names}) AS feature_b")
     pairs = overlaps.summed().drop("total").join(products.summed(), ["i", "j"], "left")

@@ -64,4 +64,4 @@ def unfitted_predict(spark: SparkSession, input_dir: str) -> DataFrame:
 def consumption_model(spark: SparkSession, input_dir: str) -> DataFrame:
     """Raw scoring rows with the physics model's predictions, without storing anything."""
     readings, side = open_physics_inputs(spark, input_dir)
-    return ConsumptionModel(side).fit(readings).predict(read_input(spark, input_dir, "scoring_rows"))
+    return ConsumptionModel(side).fit(readings).predict(read_input(spark, input_dir, "scoring_rows", extra=True))

@@ -72,7 +72,7 @@ def join_other_appliances(spark: SparkSession, input_dir: str) -> DataFrame:
 def join_weather_nearest_hour(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every reading with the weather of its location and nearest hour, before any gap is filled."""
     tables = read_inputs(spark, input_dir, "readings", "homes", "weather")
-    joined = SideTables.for_weather(tables, METRICS).with_weather(tables["readings"])
+    joined = SideTables.for_weather(tables, METRICS, tables["readings"]).with_weather(tables["readings"])
     return joined.select(*tables["readings"].columns, "location", *METRICS)
 
 

@@ -32,6 +32,8 @@ RECOMMENDED_SETTINGS = {
 TIME_FORMAT = "spark.wattloom.timeFormat"
 STRICT = "spark.wattloom.strict"
 RESULTS_DIR = "spark.wattloom.resultsDir"
+# A published store, from which jobs take the prepared side tables instead of making them from their input folder.
+SIDE_STORE = "spark.wattloom.sideStore"
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from wattloom.models.linear import DEFAULT_PENALTY, Ridge
 from wattloom.models.meter_sums import MeterSums, added_up, meter_totals
 from wattloom.models.regressor import Regressor
 from wattloom.models.weights import LinearWeights
-from wattloom.operators.enrich import SideTables
+from wattloom.operators.enrich import SideTables, undeclared
 from wattloom.operators.ranks import join_groups
 from wattloom.operators.readings import labelled
 from wattloom.sources.inputs import read_inputs, stream_input
@@ -129,7 +129,7 @@ class DriftWatcher:
         if in_use is not None and not self.checks.has(batch):
             self.output.write(self.checks.entry(batch), self._check(readings, side, batch, in_use))
         if in_use is None or not self.log([batch]).where("drifted").isEmpty():
-            self._retrain(batch, in_use)
+            self._retrain(batch, in_use, undeclared(readings).columns)
 
     def log(self, batches: list[int] | None = None) -> DataFrame:
         """One row per checked batch and location; `model_batch` names the model that was in use."""
@@ -146,12 +146,12 @@ class DriftWatcher:
         compared = join_groups(live, fitted, ["location"], "left")
         return compared.selectExpr(f"{batch}L AS batch", f"{in_use}L AS model_batch", "*", drifted)
 
-    def _retrain(self, batch: int, in_use: int | None) -> None:
+    def _retrain(self, batch: int, in_use: int | None, own: list[str]) -> None:
         earlier = [] if in_use is None else [f"{self.models.path(in_use)}/totals"]
         since = (self.totals.path(number) for number in self.totals.batches() if in_use is None or number > in_use)
         with self.output.drafting(self.models.entry(batch)) as draft:
             added_up(self.spark.read.parquet(*earlier, *since)).write.parquet(f"{draft}/totals")
-            sums = MeterSums.of_totals(self.spark.read.parquet(f"{draft}/totals"), self.side)
+            sums = MeterSums.of_totals(self.spark.read.parquet(f"{draft}/totals"), self.side, own)
             ridge = Ridge().fit_equations(sums.equations())
             ConsumptionModel.of_parts(self.side, sums.recipe, ridge).save(draft)
             sums.errors_by_location(ridge.weights or LinearWeights.zeros(ridge.layout)).write.parquet(f"{draft}/errors")
@@ -176,7 +176,7 @@ def stream_drift_retraining(
     min_rows: int = DriftPolicy.min_rows,
 ) -> DataFrame:
     """Watch the physics model's errors per location on arriving readings; retrain and swap it when they drift."""
-    stream = stream_input(spark, input_dir, "readings", files_per_batch)
-    side = physics_side_tables(read_inputs(spark, input_dir, *SIDE_INPUTS))
+    stream = stream_input(spark, input_dir, "readings", files_per_batch, extra=True)
+    side = physics_side_tables(read_inputs(spark, input_dir, *SIDE_INPUTS, extra=True))
     output = Output(spark, output_dir, "stream_drift_retraining")
     return retrain_on_drift(stream, side, output, DriftPolicy(tolerance, min_rows), interval)
