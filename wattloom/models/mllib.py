@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSlicer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.features.table import FeatureTable
+from wattloom.features.table import FeatureTable, Layout
+from wattloom.features.vocabulary import Vocabulary
 from wattloom.functions.sql_text import quoted
 from wattloom.models.regressor import Regressor
 from wattloom.schemas import LABEL
 from wattloom.sources.staging import stage_columnar
 
+# The metadata that gives a vector's count of numeric features, and then of each encoded column's indicators.
+_SIZES = "wattloom_sizes"
+
 
 def with_vector(features: FeatureTable, column: str = "features") -> DataFrame:
     """Add an ML vector that holds the numeric features and then a 0 or 1 for each indicator."""
@@ -30,7 +35,26 @@ def with_vector(features: FeatureTable, column: str = "features") -> DataFrame:
     if spans:
         rows = OneHotEncoder(inputCols=indices, outputCols=blocks).fit(rows).transform(rows)
     assembler = VectorAssembler(inputCols=[*numbers, *blocks], outputCol=column)
-    return assembler.transform(rows).drop(*numbers, *indices, *blocks)
+    rows = assembler.transform(rows).drop(*numbers, *indices, *blocks)
+    return rows.withMetadata(column, rows.schema[column].metadata | {_SIZES: [len(numbers), *map(len, spans)]})
+
+
+def from_vector(rows: DataFrame, column: str, label: str) -> FeatureTable | None:
+    """The labelled features, without their names, behind a vector of `with_vector`; None for any other column."""
+    vector, metadata = F.col(quoted(column)), rows.select(quoted(column)).schema[0].metadata
+    if _SIZES not in metadata:
+        return None
+    n_numbers, *sizes = metadata[_SIZES]
+    parts = F.unwrap_udt(vector)
+    positions = F.coalesce(parts["indices"], F.transform(parts["values"], lambda _, at: at))
+    target = F.col(quoted(label)).cast("double").alias(LABEL)
+    indicators = F.zip_with(positions, parts["values"], lambda at, x: F.when((at >= n_numbers) & (x > 0), at - n_numbers))
+    rows = rows.select(target, vector.alias("vector"), F.array_compact(indicators).alias("indicators"))
+    if numeric := tuple(f"x{at}" for at in range(n_numbers)):
+        rows = VectorSlicer(inputCol="vector", outputCol="numbers", indices=list(range(n_numbers))).transform(rows)
+        rows = rows.withColumn("numbers", vector_to_array("numbers"))
+    rows = rows.selectExpr(LABEL, "indicators", *(f"numbers[{at}] AS {name}" for at, name in enumerate(numeric)))
+    return FeatureTable(rows, Layout(numeric, Vocabulary.unnamed(rows.sparkSession, sizes)))
 
 
 class MLlibRegressor(Regressor):
