@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import heapq
 import os
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from wattloom.llm import tokenization
 from wattloom.llm.pieces import DEFAULT_MODEL, PieceVocabulary
 from wattloom.llm.tokenization import all_segmentations, decode_pieces, encode_pieces
 from wattloom.sources.staging import local_rows
@@ -73,6 +76,33 @@ def test_every_segmentation_decodes_to_its_text(spark, vocabulary, model_file):
         assert (np.diff([one.score for one in row.all]) <= 0).all()
 
 
+def test_the_n_best_of_an_endless_word_equal_a_plain_dynamic_program(spark, vocabulary, model_file):
+    model, text = SentencePieceProcessor(model_file=str(model_file)), "information" * 18_200 + "ally"
+    scores = {model.id_to_piece(n): float(score) for n, score in enumerate(vocabulary.scores)}
+    word, best = model.normalize(text), [[0.0]]
+    for end in range(1, len(word) + 1):
+        edges = ((best[at], scores.get(word[at:end])) for at in range(max(end - 16, 0), end))
+        best.append(heapq.nlargest(4, [before + score for paths, score in edges if score for before in paths]))
+    found = segmentations(spark, vocabulary, [text], 4)[text]
+    assert [one.score for one in found] == pytest.approx(best[-1], abs=1e-4)
+    assert [vocabulary.scores[one.piece_ids].sum() for one in found] == pytest.approx(best[-1], abs=1e-4)
+    assert len({tuple(one.piece_ids) for one in found}) == 4
+
+
+@pytest.mark.parametrize("slice_bytes", [1, 7, 100])
+def test_results_do_not_depend_on_where_a_word_is_sliced(vocabulary, monkeypatch, slice_bytes):
+    texts = pa.array(["—" * 150, "a" * 333 + " b", prose(1, 60).replace(" ", ""), "𓀀𓀀", "информация" * 20, ""])
+    whole = tokenization._encode(vocabulary, 5, texts)
+    monkeypatch.setattr(tokenization, "_SLICE_BYTES", slice_bytes)
+    assert tokenization._encode(vocabulary, 5, texts).tolist() == whole.tolist()
+
+
+def test_a_missing_model_folder_gets_a_message(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(FileNotFoundError, match="set TOKENIZER_DIR"):
+        PieceVocabulary.load()
+
+
 def test_results_do_not_depend_on_the_other_rows_of_a_batch(spark, vocabulary):
     alone = segmentations(spark, vocabulary, ["ha ha ha ha"], 4)
     assert alone.items() <= segmentations(spark, vocabulary, [prose(1, 99), "ha ha ha ha", "ah ha"], 4).items()

@@ -3,28 +3,40 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from wattloom.llm.arrays import as_lists, begins_run, offsets_of, owners, ranges
 from wattloom.llm.pieces import PieceVocabulary
-from wattloom.llm.words import continues_character, utf8
+from wattloom.llm.words import as_binary, continues_character, utf8
 
 # This byte occurs in no UTF-8 text, so no piece crosses it.
 _WORD_END = 0xFF
 
 
+class Word(NamedTuple):
+    """A word's first and last node, and a function from a node to the start, piece and slack of each edge into it."""
+
+    first: int
+    last: int
+    edges_into: Callable[[int], Iterable[tuple[int, int, float]]]
+
+
 class Lattice:
     """A node before each byte of a word and one after the last; an edge for each piece that occurs there.
 
     `forward` is the score of the best path from the word's first node to each node. An edge's `slack` is what is
-    lost by reaching its end through it, and the best edge into each node has none.
+    lost by reaching its end through it, and the best edge into each node has none. For a slice of one longer word,
+    `carried` gives the forward scores of its first nodes.
     """
 
-    def __init__(self, vocabulary: PieceVocabulary, words: pa.Array):
+    def __init__(self, vocabulary: PieceVocabulary, words: pa.Array, carried: Sequence[float] = ()):
         offsets, data = utf8(words)
         data, offsets = np.insert(data, offsets[1:], _WORD_END), offsets + np.arange(len(offsets))
         self.firsts, self.lasts = offsets[:-1], offsets[1:] - 1
@@ -33,10 +45,11 @@ class Lattice:
 
         self.forward = np.full(len(data), -np.inf)
         self.forward[self.firsts] = 0
+        self.forward[: len(carried)] = carried
         depths = np.arange(len(data)) - self.firsts[owners(offsets)]
         depths = depths.astype(np.min_scalar_type(depths.max(initial=0)))[ends]
-        by_depth = np.argsort(depths, kind="stable")
-        for low, high in pairwise([*np.flatnonzero(begins_run(depths[by_depth])), len(ends)]):
+        by_depth = np.argsort(depths, kind="stable")[np.count_nonzero(ends < len(carried)) :]
+        for low, high in pairwise([*np.flatnonzero(begins_run(depths[by_depth])), len(by_depth)]):
             edges = by_depth[low:high]
             np.maximum.at(self.forward, ends[edges], self.forward[starts[edges]] + scores[edges])
         slack = self.forward[ends] - (self.forward[starts] + scores)
@@ -61,29 +74,72 @@ class Lattice:
         losses = np.minimum.reduceat(detour[on_path], offsets[:-1])
         return as_lists(offsets, self.pieces[best_edge[on_path]]), self.forward[self.lasts], losses
 
-    def paths(self, words: list[int]) -> Iterator[tuple[float, list[list[int]]]]:
-        """All paths through a sequence of words, best first: the loss against the best, and each word's pieces.
-
-        A hypothesis is a path from some node to the end. Its priority is its own score plus the forward score of
-        that node, which is exactly the best that any completion can reach; as a loss, that is the sum of its slacks.
-        So the search never takes a step in vain, and with the newest first among equals, ties cannot widen it.
-        """
-        firsts, lasts, age = self.firsts[words].tolist(), self.lasts[words].tolist(), count(0, -1)
-        agenda = [(0.0, next(age), len(words) - 1, lasts[-1], None)]
-        while agenda:
-            loss, _, word, node, tail = heapq.heappop(agenda)
-            if node == firsts[word] and word == 0:
-                pieces = [[] for _ in words]
-                while tail:
-                    word, piece, tail = tail
-                    pieces[word].append(piece)
-                yield loss, pieces
-                continue
-            if node == firsts[word]:
-                word, node = word - 1, lasts[word - 1]
-            edges = slice(*self.incoming[node : node + 2].tolist())
-            for start, piece, slack in zip(*(of[edges].tolist() for of in (self.starts, self.pieces, self.slack))):
-                heapq.heappush(agenda, (loss + slack, next(age), word, start, (word, piece, tail)))
+    def word(self, number: int) -> Word:
+        return Word(int(self.firsts[number]), int(self.lasts[number]), self.edges_into)
+
+    def edges_into(self, node: int) -> Iterable[tuple[int, int, float]]:
+        edges = slice(*self.incoming[node : node + 2].tolist())
+        return zip(*(values[edges].tolist() for values in (self.starts, self.pieces, self.slack)))
+
+
+def sliced_word(vocabulary: PieceVocabulary, text: bytes, slice_bytes: int) -> tuple[Word, float]:
+    """A word of any length and its best score, with the edges of only one slice in memory at a time.
+
+    Slices overlap by the longest piece, and the forward scores of the overlap are carried over, so they are the same
+    as in one whole lattice. They are kept, and the search makes a slice's edges again when it gets there.
+    """
+    data, forward = np.frombuffer(text, np.uint8), np.zeros(len(text) + 1)
+
+    def character_at(position: int) -> int:
+        while position > 0 and continues_character(data[position]):
+            position -= 1
+        return max(position, 0)
+
+    ends = sorted({*map(character_at, range(0, len(data), slice_bytes)), len(data)})
+
+    @lru_cache(maxsize=1)
+    def part(number: int, known: int) -> tuple[int, Lattice]:
+        low = character_at(ends[number - 1] - vocabulary.longest_piece)
+        own = data[low : ends[number]]
+        return low, Lattice(vocabulary, as_binary(np.array([0, len(own)]), own), forward[low : ends[known] + 1])
+
+    def edges_into(node: int) -> Iterable[tuple[int, int, float]]:
+        number = bisect_left(ends, node)
+        low, lattice = part(number, number)
+        return ((low + start, piece, slack) for start, piece, slack in lattice.edges_into(node - low))
+
+    for number in range(1, len(ends)):
+        low, lattice = part(number, number - 1)
+        forward[low : ends[number] + 1] = lattice.forward
+    return Word(0, len(data), edges_into), float(forward[-1])
+
+
+def n_best_paths(words: Sequence[Word], n_best: int) -> list[tuple[float, list[list[int]]]]:
+    """The best paths through a sequence of words, best first: the loss against the best, and each word's pieces.
+
+    A hypothesis is a path from some node to the end. Its priority is its own score plus the forward score of
+    that node, which is exactly the best that any completion can reach; as a loss, that is the sum of its slacks.
+    So the search never takes a step in vain, and with the newest first among equals, ties cannot widen it. For the
+    same reason no hypothesis beyond the first `n_best` can ever matter.
+    """
+    age, found = count(0, -1), []
+    agenda = [(0.0, next(age), len(words) - 1, words[-1].last, None)] if words else []
+    while agenda and len(found) < n_best:
+        loss, _, word, node, tail = heapq.heappop(agenda)
+        if node == words[word].first and word == 0:
+            pieces = [[] for _ in words]
+            while tail:
+                word, piece, tail = tail
+                pieces[word].append(piece)
+            found.append((loss, pieces))
+            continue
+        if node == words[word].first:
+            word, node = word - 1, words[word - 1].last
+        for start, piece, slack in words[word].edges_into(node):
+            heapq.heappush(agenda, (loss + slack, next(age), word, start, (word, piece, tail)))
+        if len(agenda) > 64 * n_best:
+            agenda = heapq.nsmallest(n_best, agenda)
+    return found
 
 
 def _edges(vocabulary: PieceVocabulary, data: np.ndarray, word_ends: np.ndarray) -> Iterator[np.ndarray]:

@@ -48,6 +48,8 @@ class PieceVocabulary:
 
         A unigram model's scores are log-probabilities. A BPE model only ranks its pieces, so Zipf's law stands in.
         """
+        if not (path or os.environ.get("TOKENIZER_DIR")):
+            raise FileNotFoundError(f"name a model file, or set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL}")
         model = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
         ids = range(model.get_piece_size())
         ordinary = [n for n in ids if not (model.is_control(n) or model.is_unknown(n) or model.is_byte(n))]
@@ -87,6 +89,11 @@ class PieceVocabulary:
             None if keeps_text else model.serialized_model_proto(),
         )
 
+    @cached_property
+    def longest_piece(self) -> int:
+        """In bytes."""
+        return pc.max(pc.binary_length(self.surfaces)).as_py()
+
     @cached_property
     def _move_index(self) -> pd.Index:
         return pd.Index(self.moves)

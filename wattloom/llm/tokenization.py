@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import as_lists, as_struct, flattened
 from wattloom.llm.batches import broadcast_function, slices
-from wattloom.llm.lattice import Lattice
+from wattloom.llm.lattice import Lattice, Word, n_best_paths, sliced_word
 from wattloom.llm.pieces import PieceVocabulary
 from wattloom.llm.tables import text_of, with_fields
-from wattloom.llm.words import Words, continues_character, utf8
-
-LONGEST_WORD_BYTES = 2**16
+from wattloom.llm.words import Words, utf8
 
 _EDIT = pa.struct({"start": pa.int32(), "end": pa.int32(), "piece_ids": pa.list_(pa.int32())})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
@@ -29,6 +27,7 @@ _ENCODED = (
 )
 _CHUNK_BYTES = 3 * 2**20
 _LATTICE_BYTES = 2**18
+_SLICE_BYTES = 2**15
 
 
 def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, n_best: int = 4, text_col: str = "text") -> DataFrame:
@@ -39,8 +38,7 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, n_best: int = 4,
     and the `edits` that replace ranges of `piece_ids`; `all_segmentations` spells them out. Equal scores keep a
     fixed order, and equal texts get equal results. A null text is encoded like an empty one, as no pieces.
 
-    The search is exact, with one exception that bounds its memory: where pieces overlap without a break for more than
-    `LONGEST_WORD_BYTES`, as in one letter repeated, a piece is made to end each time that many bytes have passed.
+    The search is exact for texts of any length, also where pieces overlap without a break, as in one letter repeated.
     """
     if n_best < 1:
         raise ValueError("n_best must be positive")
@@ -74,24 +72,28 @@ def _split(vocabulary: PieceVocabulary, texts: pa.Array) -> Words:
     is_cut[1:-1] = ~vocabulary.joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    for long in np.flatnonzero(np.diff(cuts) > LONGEST_WORD_BYTES)[::-1]:
-        forced = np.arange(cuts[long], cuts[long + 1], LONGEST_WORD_BYTES)[1:]
-        while (inside := continues_character(data[forced])).any():
-            forced -= inside
-        cuts = np.insert(cuts, long + 1, forced)
     return Words(offsets, data, cuts, np.ones(len(cuts) - 1, bool))
 
 
-def _viterbi(vocabulary: PieceVocabulary, words: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
-    """`Lattice.best_paths` of any number of words, with lattices of a bounded size."""
-    parts = [words[rows] for rows in slices(words, _LATTICE_BYTES)] or [words]
-    best, scores, losses = zip(*(Lattice(vocabulary, part).best_paths() for part in parts))
-    return pa.concat_arrays(best), np.concatenate(scores), np.concatenate(losses)
+def _viterbi(
+    vocabulary: PieceVocabulary, words: pa.Array
+) -> tuple[pa.ListArray, np.ndarray, np.ndarray, dict[int, Word]]:
+    """`Lattice.best_paths` of any words, with lattices of a bounded size, and by number the words that took several."""
+    is_long = pc.binary_length(words).to_numpy() > _SLICE_BYTES
+    short, sliced = words.filter(pa.array(~is_long)), {}
+    parts = [short[rows] for rows in slices(short, _LATTICE_BYTES)] or [short]
+    found = [Lattice(vocabulary, part).best_paths() for part in parts]
+    for number in np.flatnonzero(is_long).tolist():
+        sliced[number], score = sliced_word(vocabulary, words[number].as_py(), _SLICE_BYTES)
+        (_, pieces), (loss, _), *_ = *n_best_paths([sliced[number]], 2), (np.inf, None)
+        found.append((pa.array(pieces, found[0][0].type), [score], [loss]))
+    (best, scores, losses), place = zip(*found), np.argsort(np.argsort(is_long, kind="stable"), kind="stable")
+    return pa.concat_arrays(best).take(place), np.concatenate(scores)[place], np.concatenate(losses)[place], sliced
 
 
 def _encode(vocabulary: PieceVocabulary, n_best: int, texts: pa.Array) -> pa.StructArray:
     words = _split(vocabulary, texts)
-    (best, word_scores, losses), codes = _viterbi(vocabulary, words.vocabulary), words.codes
+    (best, word_scores, losses, sliced), codes = _viterbi(vocabulary, words.vocabulary), words.codes
     word_offsets, ids = flattened(best.take(codes))
     piece_offsets, ids = word_offsets[words.offsets], ids.to_numpy()
     piece_ids = as_lists(piece_offsets, ids)
@@ -101,14 +103,14 @@ def _encode(vocabulary: PieceVocabulary, n_best: int, texts: pa.Array) -> pa.Str
     # each of the single changes to these.
     bounds = pairwise(words.offsets.tolist())
     changing = [low + np.sort(np.argsort(losses[codes[low:high]], kind="stable")[: n_best - 1]) for low, high in bounds]
-    searched = np.unique(codes[np.concatenate(changing)])
-    lattice = Lattice(vocabulary, words.vocabulary.take(searched))
+    short = np.setdiff1d(codes[np.concatenate(changing)], list(sliced))
+    lattice = Lattice(vocabulary, words.vocabulary.take(short))
+    searched = sliced | {code: lattice.word(at) for at, code in enumerate(short.tolist())}
 
     def alternatives(score: float, first_piece: int, places: np.ndarray) -> Iterator[tuple]:
         current = [ids[word_offsets[at] : word_offsets[at + 1]].tolist() for at in places.tolist()]
         starts = (word_offsets[places] - first_piece).tolist()
-        paths = lattice.paths(np.searchsorted(searched, codes[places]).tolist()) if current else ()
-        for loss, pieces in islice(paths, 1, n_best):
+        for loss, pieces in n_best_paths([searched[code] for code in codes[places].tolist()], n_best)[1:]:
             changes = zip(starts, current, pieces)
             yield score - loss, [(start, start + len(old), new) for start, old, new in changes if old != new]
 
