@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import bag, documents, odd_rows, plan_of, prose, runs, with_clashing_columns
+from tests.support.limits import TINY_LIMITS, settings
 from wattloom.llm.decontamination import _Ngrams, drop_contaminated, mark_contamination
+from wattloom.llm.scratch import Scratch
 from wattloom.sources.staging import local_rows
 
 QUESTION = "Which of the 12 river ports, named in the Old Charter, was the first to levy a toll on salt?"
@@ -58,6 +60,24 @@ def test_hits_match_a_plain_search_however_the_benchmark_is_divided(spark, width
     assert bag(marked, "doc_id", "n_words", "n_hit", "spans", "item_ids", "contaminated") == expected_hits(width)
 
 
+@pytest.mark.parametrize("limits", [{}, TINY_LIMITS], ids=["few hits", "many hits"])
+def test_a_benchmark_of_four_shares_stores_hits_but_no_text(spark, monkeypatch, limits):
+    store_all, stored = Scratch.store_all, []
+
+    def recording(scratch, parts):
+        parts = list(parts)
+        table = store_all(scratch, parts)
+        stored.append((len(parts), table.columns, table.select("digest").distinct().count()))
+        return table
+
+    monkeypatch.setattr(Scratch, "store_all", recording)
+    with settings(spark, limits):
+        docs = with_clashing_columns(documents(spark, ROWS))
+        marked = mark_contamination(docs, benchmark(spark), 10, broadcast_bytes=240)
+        assert bag(marked, "doc_id", "n_words", "n_hit", "spans", "item_ids", "contaminated") == expected_hits(10)
+    assert stored == [(4, ["digest", "spans", "item_ids"], 6)] and set(docs.columns) < set(marked.columns)
+
+
 def test_spans_or_whole_documents_are_removed(spark):
     docs = with_clashing_columns(documents(spark, [(1, TEXTS[0]), (2, "Clean, and\tleft alone. "), (3, None)]))
     marked = mark_contamination(docs, with_clashing_columns(benchmark(spark)), 10)

@@ -1,9 +1,8 @@
-"""Finding and removing benchmark text in training documents, without shuffling the documents."""
+"""Finding and removing benchmark text in training documents."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -14,10 +13,11 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import as_struct, distinct_pairs, lists_by_owner, offsets_of, ranges, scramble
 from wattloom.llm.batches import broadcast_function, column_function
-from wattloom.llm.scratch import stored
+from wattloom.llm.scratch import Scratch
 from wattloom.llm.spans import SPANS, Spans, without_words
 from wattloom.llm.tables import text_of, unused_name, with_fields
 from wattloom.llm.words import ALPHANUMERIC, Words, window_hashes
+from wattloom.operators.lookup import Lookup, row_hash
 
 BROADCAST_BYTES = 16 * 2**20
 _ITEM_OVERHEAD_BYTES = 16
@@ -41,7 +41,8 @@ def mark_contamination(
     or empty text has no words and stays as it is.
 
     About `broadcast_bytes` of benchmark text are broadcast at once. A larger benchmark takes one scan of the
-    documents for each such share, with the same result.
+    documents for each such share, with the same result. Only the digests and hits of the texts that have any are then
+    stored, and joined back in one more scan.
     """
     docs, name = _with_hits(docs, benchmark, width, text_col, broadcast_bytes)
     hits = F.col(name)
@@ -70,23 +71,29 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, width: int, text_col: str,
     """Add a struct of the `spans` and `item_ids` found by all shares of the benchmark, and return its name."""
     if width < 1:
         raise ValueError("a window needs at least one word")
-    name, latest = unused_name(docs, "hits"), unused_name(docs, "latest_hits")
-    both = F.struct(*(F.array_union(f"{name}.{f}", f"{latest}.{f}").alias(f) for f in ("spans", "item_ids")))
-    for number, items in enumerate(_shares(benchmark, limit)):
-        hits = broadcast_function(_NgramSet(items, width).scan, _HITS)(text_of(text_col))
-        if number == 0:
-            docs = docs.withColumn(name, hits)
-        else:
-            docs = stored(docs).withColumn(latest, hits).withColumn(name, both).drop(latest)
-    return docs, name
-
-
-def _shares(benchmark: DataFrame, limit: int) -> Iterator[pa.Table]:
+    name, text = unused_name(docs, "hits"), text_of(text_col)
+    shares = _shares(benchmark, limit)
+    scans = (broadcast_function(_NgramSet(items.toArrow(), width).scan, _HITS)(text) for items in shares)
+    if len(shares) == 1:
+        return docs.withColumn(name, next(scans)), name
+
+    found = (docs.select(text.alias("text"), hits.alias("hits")).where(_any_hit(F.col("hits"))) for hits in scans)
+    with Scratch(docs.sparkSession) as scratch:
+        hits = scratch.store_all(part.select(F.sha2("text", 256).alias("digest"), "hits.*").distinct() for part in found)
+        lists = (F.array_distinct(F.flatten(F.collect_list(field))).alias(field) for field in hits.columns[1:])
+        per_text = Lookup.of(hits.groupBy("digest").agg(F.struct(*lists).alias("hits")), "digest")
+    # The other columns tell copies of one text apart, so that the join can deal them out.
+    lot = F.expr(row_hash(docs, ids=())).alias("lot")
+    rows = docs.select(F.struct("*").alias("row"), F.sha2(text, 256).alias("digest"), lot)
+    nothing = F.struct(F.array(), F.array()).cast(per_text.table.schema["hits"].dataType.simpleString())
+    return per_text.attach(rows, ids=["lot"]).select("row.*", F.coalesce("hits", nothing).alias(name)), name
+
+
+def _shares(benchmark: DataFrame, limit: int) -> list[DataFrame]:
     items = benchmark.select(text_of("item_id").alias("item_id"), text_of("text").alias("text")).distinct()
     size = F.octet_length(F.concat_ws("", "item_id", "text")) + _ITEM_OVERHEAD_BYTES
     n_shares = math.ceil((items.agg(F.sum(size)).first()[0] or 1) / limit)
-    for share in range(n_shares):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shares)) == share).toArrow()
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shares)) == share) for share in range(n_shares)]
 
 
 class _NgramSet:
