@@ -55,6 +55,32 @@ def test_groups_match_all_pairs_whatever_the_size_of_a_tile(spark, rows, width,
     assert bag(groups, "doc_id", "n_shingles", "component_id", "kept") == expected_groups(rows, width)
 
 
+def test_links_hidden_in_a_template_family_are_found(spark):
+    """The pages' own parts come from few words and differ in length, so that some pairs just reach the threshold."""
+    draw, template = random.Random(1), prose(4, 70)
+    own = [draw.choices("abcdefghijkl", k=draw.randint(11, 18)) for _ in range(150)]
+    rows = [(n, " ".join([template, *words])) for n, words in enumerate(sorted(own, key=len, reverse=True))]
+    groups = near_duplicate_groups(documents(spark, rows), Likeness(2), block_shingles=900)
+    expected = expected_groups(rows, 2)
+    assert bag(groups, "doc_id", "n_shingles", "component_id", "kept") == expected
+    assert 20 < sum(kept for *_, kept in expected) < 130
+
+
+def test_the_sets_sent_to_tiles_grow_linearly_with_a_template_family(spark, monkeypatch):
+    store, sent, template = Scratch.store, Counter(), " ".join(f"t{at}" for at in range(200))
+
+    def recording(scratch, table):
+        kept = store(scratch, table)
+        sent[n_docs] += kept.count() if "tile" in table.columns else 0
+        return kept
+
+    monkeypatch.setattr(Scratch, "store", recording)
+    for n_docs in (2000, 8000):
+        rows = [(n, " ".join([template, *(f"d{n}w{at}" for at in range(35))])) for n in range(n_docs)]
+        assert near_duplicate_groups(documents(spark, rows), Likeness(2)).where("kept").count() == n_docs
+    assert sent[8000] <= 5 * sent[2000] and sent[8000] < 30 * 8000
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     text = prose(1, 200)
     stay = [(3, edited(text, 1, 1)), (4, None), (5, None), (6, ""), (7, prose(2, 50)), (None, prose(3, 50))]

@@ -38,6 +38,11 @@ class Likeness:
         if min(self.shingle_words, self.band_rows) < 1 or not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1):
             raise ValueError(f"settings out of range: {self}")
 
+    @property
+    def least(self) -> Fraction:
+        """The threshold, for comparisons in whole numbers."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     @property
     def n_permutations(self) -> int:
         """Half as many as the signature has values."""
@@ -72,8 +77,7 @@ class Likeness:
         """Compare the full `shingles` of a tile's rows. Returns no pairs, only each `label`'s lowest linked label."""
         offsets, shingles = flattened(tile["shingles"].combine_chunks())
         sizes, common = np.diff(offsets), _intersections(offsets, shingles.to_numpy())
-        least = Fraction(self.threshold).limit_denominator(10**6)
-        alike = least.denominator * common >= least.numerator * (sizes[:, None] + sizes - common)
+        alike = self.least.denominator * common >= self.least.numerator * (sizes[:, None] + sizes - common)
         labels, label_of = np.unique(tile["label"].to_numpy(), return_inverse=True)
         roots = labels[lowest_reachable(len(labels), *(label_of[side] for side in np.nonzero(np.triu(alike, 1))))]
         return pa.table({"node": labels[roots != labels], "root": roots[roots != labels]})

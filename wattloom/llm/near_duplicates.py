@@ -3,14 +3,18 @@
 1. Documents with equal sets become one node, however many copies there are.
 2. Nodes that agree in a band share a bucket, whose lowest node is its *pivot*. All buckets of a pivot make up one
    *tile*, which a task compares. A tile that would be too large is divided, and the pivot joins each part.
-3. That settles every bucket that lay within one tile or is now within one component. In the few others, the
-   members outside the largest component are compared with all the rest, block by block, so no candidate is dropped.
+3. That settles every bucket that lay within one tile or is now within one component. The nodes of the few others are
+   bucketed anew by their rarest shingles, through the prefix and position filters of Xiao et al. (2008). Those lose
+   no link, but part the pages of one template, which agree in many bands without being near duplicates.
+4. In the new buckets, the members outside the largest component are compared with all the rest, block by block.
 
 Tasks return a spanning forest of their tile, and no step lists the pairs of a bucket.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,10 +125,49 @@ def _link_sets(sets: DataFrame, texts: DataFrame, likeness: Likeness, scratch: S
     if divided.isEmpty():
         return components
     unsettled = salted_join(members, divided.select("pivot"), "pivot", "node", sizes=divided)
-    further = scratch.store(confirmed(_block_tiles(scratch.store(_labelled(unsettled, components)), scratch)))
+    unsettled = scratch.store(_labelled(unsettled.select("bucket", "node", "load"), components))
+    mixed = scratch.store(_mixed(unsettled))
+    nodes = salted_join(unsettled, mixed, "bucket", "node", sizes=mixed).select("node", "load", "label").distinct()
+    rebucketed = _rare_shingle_buckets(scratch.store(nodes), shingles, likeness.least, scratch)
+    if rebucketed.isEmpty():
+        return components
+    further = scratch.store(confirmed(_block_tiles(rebucketed, scratch)))
     return components if further.isEmpty() else connected_components(components.union(further), scratch)
 
 
+def _mixed(members: DataFrame, *totals: str) -> DataFrame:
+    """The buckets whose members lie in several components, with their `n_rows` and further `totals`."""
+    totals = ("count(*) AS n_rows", "min(label) < max(label) AS is_mixed", *totals)
+    return members.groupBy("bucket").agg(*map(F.expr, totals)).where("is_mixed").drop("is_mixed")
+
+
+def _rare_shingle_buckets(nodes: DataFrame, shingles: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
+    """The members of buckets in which any two of the nodes meet if they are linked.
+
+    With every set in the order of rising frequency, two sets of sizes n and m share at most what `remains` of each
+    from their first common shingle on, and a link needs t(n + m)/(1 + t) for the threshold t. So a set enters the
+    bucket of a shingle only with a `reach`: the size of the largest set that it could first meet there.
+    """
+    p, q = least.as_integer_ratio()
+    places = shingles.join(nodes, "node", "semi").select("node", F.explode("shingles").alias("bucket"))
+    # A shingle of one set alone comes first and meets nothing, so only the others are ordered.
+    counts = scratch.store(places.groupBy("bucket").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
+    remains = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n_rows"), "bucket")).cast("long")
+    places = salted_join(places, counts, "bucket", "node", sizes=counts).withColumn("remains", remains)
+    sized = nodes.join(shingles.selectExpr("node", "bigint(size(shingles)) AS n"), "node")
+    entries = places.join(sized, "node").where(f"{q} * remains >= {p} * n")
+    entries = entries.selectExpr("bucket", *sized.columns, f"remains * {p + q} DIV {p} - n AS reach")
+    entries = scratch.store(entries)
+
+    bounds = scratch.store(_mixed(entries, "min(n) AS smallest", "max(reach) AS farthest").where("smallest <= farthest"))
+    members = salted_join(entries, bounds, "bucket", "node", sizes=bounds).where("smallest <= reach AND n <= farthest")
+    members = scratch.store(members.select("bucket", *nodes.columns))
+    # The shingles of one passage gather the same members, and one such bucket is enough.
+    alike = _mixed(members, "bit_xor(xxhash64(node)) AS lineup").groupBy("lineup", "n_rows")
+    chosen = scratch.store(alike.agg(F.min("bucket").alias("bucket")))
+    return scratch.store(salted_join(members, chosen.select("bucket"), "bucket", "node", sizes=chosen))
+
+
 def _pivot_tiles(around: DataFrame, pivots: DataFrame) -> DataFrame:
     parts = "IF(node = pivot, sequence(0, n_parts - 1), array(pmod(xxhash64(node, pivot), n_parts)))"
     placed = salted_join(around, pivots, "pivot", "node", sizes=pivots).selectExpr("*", f"explode({parts}) AS part")
