@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import product
 
@@ -49,6 +50,41 @@ PAGES = {
     None: "",
 }
 
+TITLE, BODY, TEXT = "<h2>A title</h2>", f"<p>{FIRST}</p><p>{SECOND}</p>", f"A title\n{FIRST}\n{SECOND}"
+# Reader comments, made up for the tests, that are longer than the article.
+REMARKS = "".join(f"<div><div>Reader {n}</div><p>{prose(10 + n, 90)}.</p></div>" for n in range(4))
+LEGAL = "<p>© 2020 Example Press. All rights reserved.</p>"
+# Pages whose names mislead or are of no help.
+MISLEADING = {
+    f'<div class="layout has-sidebar"><article>{TITLE}{BODY}</article><aside><p>{ASIDE}</p></aside></div>': TEXT,
+    f'<article class="post category-cookies">{TITLE}{BODY}</article><div id="comments">{REMARKS}</div>': TEXT,
+    f'<main><h1>A title</h1><article class="post tag-social-media">{BODY}</article></main>': TEXT,
+    f'<article>{TITLE}{BODY}<section id="related-work"><h2>Related work</h2><p>{ASIDE}</p></section></article>': (
+        f"{TEXT}\nRelated work\n{ASIDE}"
+    ),
+    f'<main><article>{TITLE}{BODY}</article><div class="discussion"><p>{ASIDE}</p></div></main>': TEXT,
+    f'<div id="content">{TITLE}{BODY}<div>{REMARKS}</div>{LEGAL}</div>': TEXT,
+    f'<div id="content"><div>{TITLE}{BODY}</div><div><p>{ASIDE}</p></div><div>Copyright Example</div></div>': TEXT,
+    f'<div id="content">{TITLE}{BODY}<div><h3>4 comments</h3>{REMARKS}</div></div>': TEXT,
+    f'<div class="site menu-closed"><nav>{MENU}</nav><div class="no-ads">{TITLE}{BODY}</div>{REMARKS}</div>': TEXT,
+    f"""<header><div>Example Press</div>{MENU}</header><div class="row"><div class="col"><h1>A title</h1>
+    <div class="entry-content">{BODY}</div></div><div class="sidebar"><h3>About</h3><p>{ASIDE}</p>{MENU}</div></div>
+    <footer>{LEGAL}</footer>""": TEXT,
+    f'<table><tr><td class="menu">{MENU}<td class="main">{TITLE}{BODY}<tr><td class="footer">{LEGAL}</table>': TEXT,
+    f'<nav>{MENU}</nav><main>{TITLE}<div class="p"><p>{FIRST}</div><div class="p"><p>{SECOND}</div></main>': TEXT,
+    f"""<div class="cookie-banner"><p>{ASIDE}</p></div><article>{TITLE}<p>{FIRST}</p><p><a href=x>Its source</a></p>
+    <p>{SECOND}</p></article>{LEGAL}""": f"A title\n{FIRST}\nIts source\n{SECOND}",
+    f'<div class="post"><div class="post-header">{TITLE}</div><div class="post-body">{BODY}</div></div>': TEXT,
+    f"<article>{TITLE}{BODY}<h3>Comments (4)</h3>{REMARKS}</article>": TEXT,
+    f'<main>{TITLE}{BODY}<div class="highlight"><pre>x = 1</pre></div></main>': f"{TEXT}\nx = 1",
+    f"<main>{TITLE}{BODY}<div>{BODY * 2}</div></main>": TEXT + f"\n{FIRST}\n{SECOND}" * 2,
+    f"<div>{MENU}</div><div><b>A title</b><br>{FIRST}<br><br>{SECOND}</div>{LEGAL}": TEXT,
+}
+
+
+def without_names(html: str) -> str:
+    return re.sub(r"(?<=[</])(article|aside|footer|header|main|nav)>", "div>", re.sub(' (class|id)="[^"]*"', "", html))
+
 
 def pages_table(spark, pages):
     return local_rows(spark, [(None, html) for html in pages], "page_id long, html string")
@@ -60,6 +96,18 @@ def test_articles_are_told_from_what_surrounds_them(spark):
     assert "Exchange" not in plan_of(extracted)
 
 
+@pytest.mark.parametrize("is_fitted", [False, True], ids=["prior", "fitted"])
+def test_text_and_place_decide_where_names_mislead_or_are_missing(spark, data_root, is_fitted):
+    given = spark.read.parquet(str(data_root / "sf0.01" / "pages.parquet"))
+    weights = fit_block_classifier(given) if is_fitted else PRIOR_WEIGHTS
+    expected = PAGES | MISLEADING | {without_names(html): text for html, text in MISLEADING.items()}
+    assert dict(extract_main_text(pages_table(spark, expected), weights).select("html", "text").collect()) == expected
+
+
+def test_nothing_but_the_classifier_tells_content_from_boilerplate(spark):
+    assert bag(extract_main_text(pages_table(spark, MISLEADING), [0] * len(PRIOR_WEIGHTS)), "text").keys() == {("",)}
+
+
 def test_the_classifier_learns_from_marked_pages_what_to_keep_of_unmarked_ones(spark):
     marked = [f"<nav>{MENU}</nav><main>{f'<div>verse {n}</div>' * 8}</main>" for n in range(100)]
     poem = pages_table(spark, [f"{MENU}<div>short verse</div>"])

@@ -6,11 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
-
-BLOCKS = (
-    "array<struct<text: string, tag: string, n_words: int, link_share: double, region: int, hops: int, sibling: int>>"
-)
-MAIN, UNMARKED, BOILERPLATE = 1, 0, -1
+from typing import NamedTuple
 
 # Elements that end a block, those without an end tag, and those whose text is not shown as prose.
 _BLOCK_TAGS = frozenset(
@@ -23,7 +19,8 @@ _SILENT_TAGS = frozenset("audio button canvas datalist label object select svg t
 # An open element that the start of one of these others closes.
 _CLOSED_BY = {"p": _BLOCK_TAGS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 _CLOSED_BY |= {"td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
-# Tag names, and words of class, id and role attributes, by which pages name their parts.
+# Elements that frame a text, and the words of class, id and role attributes by which pages name their parts.
+_FRAME_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
 _ADVERT_WORDS = frozenset("ad ads advert advertisement promo sponsor sponsored".split())
 _BOILERPLATE_WORDS = _ADVERT_WORDS.union(
@@ -31,6 +28,7 @@ _BOILERPLATE_WORDS = _ADVERT_WORDS.union(
     "copyright dialog disclaimer footer form header masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup related replies share sidebar social subscribe widget".split()
 )
+_KNOWN = _MAIN_WORDS | _BOILERPLATE_WORDS
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -47,31 +45,62 @@ _DESCRIBES_INLINE = re.compile("class|hidden|style", re.IGNORECASE)
 _LONG_REFERENCE = re.compile("&#([0-9]{9,})")
 
 
-@dataclass(slots=True)
-class _Element:
+@dataclass(slots=True, eq=False)
+class Element:
+    """`class_share` and `id_share` are the `boilerplate_share` of its most telling class or role, and of its id."""
+
     tag: str
-    parent: _Element | None
-    depth: int = 0
-    mark: int = UNMARKED
+    parent: Element | None = None
+    classes: str = ""
+    class_share: float = 0.0
+    id_share: float = 0.0
+    is_main: bool = False
+    is_frame: bool = False
+    is_advert: bool = False
     is_silent: bool = False
+    depth: int = 0
     scope: str = ""
-    n_chars: int = 0
-    holds_headline: bool = False
     last_child: int = -1
 
+    def describe(self, attributes: str) -> None:
+        """The id of an inline element does not count, as it mostly is the target of a link."""
+        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        self.is_silent = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "").lower()))
+        if self.tag not in ("html", "body"):
+            self.classes, own_id = values.get("class", ""), values.get("id", "") if _is_block(self.tag) else ""
+            names = " ".join([self.tag * ("-" in self.tag), *(values.get(n, "") for n in ("class", "role", "itemprop"))])
+            self.class_share = max(map(boilerplate_share, names.split()), default=0.0)
+            self.id_share, self.is_advert = boilerplate_share(own_id), not _ADVERT_WORDS.isdisjoint(_words_of(names))
+            self.is_main |= any(words and words <= _MAIN_WORDS for words in map(_words_of, [*names.split(), own_id]))
 
-def _described(tag: str, attributes: str) -> tuple[set[str], bool]:
-    """The words that name an element, and whether it is hidden.
+    def forget_names(self) -> None:
+        """Become what a page without any telling markup would have in this place."""
+        if self.is_main or self.is_frame:
+            self.tag = "div"
+        self.classes, self.class_share, self.id_share, self.is_main, self.is_frame = "", 0.0, 0.0, False, False
 
-    `sideBar` counts both whole and as two words. Generated names such as `1ad2x` do not count, and neither does the
-    id of an inline element, which mostly is the target of a link.
-    """
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    naming = ("class", "id", "role", "itemprop") if _is_block(tag) else ("class",)
-    whole = _NAME.findall(" ".join([tag, *(values.get(name, "") for name in naming)]))
-    names = {name.lower() for name in (*whole, *_NAME_PART.findall(" ".join(whole)))}
-    is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "").lower()))
-    return set() if tag in ("html", "body") else names, is_hidden
+
+class Block(NamedTuple):
+    """`hops` is its distance in the tree from the block before, and `sibling` the latest under its parent, or -1."""
+
+    text: str
+    element: Element
+    n_words: int
+    link_share: float
+    hops: int
+    sibling: int
+
+
+def _words_of(name: str) -> set[str]:
+    """`commentList` is two words, unless it is known as one, like `sideBar`. Generated names like `1ad2x` have none."""
+    whole = _NAME.findall(name)
+    return {word.lower() for run in whole for word in ([run] if run.lower() in _KNOWN else _NAME_PART.findall(run))}
+
+
+def boilerplate_share(name: str) -> float:
+    """The share of a name's words that speak of boilerplate: 1 for `cookie-notice`, and a half for `has-sidebar`."""
+    words = _words_of(name)
+    return len(words & _BOILERPLATE_WORDS) / (len(words) or 1)
 
 
 def _is_block(tag: str) -> bool:
@@ -91,7 +120,7 @@ class _Page:
     """
 
     def __init__(self):
-        self.current = _Element("", None)
+        self.current = Element("")
         self.elements, self.n_open, self.blocks = [self.current], Counter(), []
         self.parts, self.link_chars, self.in_link = [], 0, False
         self.last_depth = self.lowest_depth = 0
@@ -102,9 +131,9 @@ class _Page:
             self.link_chars += self.in_link and len(self.parts[-1].strip())
 
     def start(self, tag: str, attributes: str) -> None:
-        is_block, names, is_hidden = _is_block(tag), {tag}, False
+        is_block, element = _is_block(tag), Element(tag, is_main=tag in ("article", "main"))
         if "-" in tag or (attributes and (is_block or _DESCRIBES_INLINE.search(attributes))):
-            names, is_hidden = _described(tag, attributes)
+            element.describe(attributes)
         if is_block:
             self.end_block()
             while tag in _CLOSED_BY.get(self.current.scope, ()):
@@ -112,19 +141,20 @@ class _Page:
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
         # Inside a block the other names mean something else, such as `comment` in highlighted code.
-        is_advert = not is_block and not names.isdisjoint(_ADVERT_WORDS)
+        is_advert = not is_block and element.is_advert
         # A span within a hidden one is followed too, or its end would be taken for the outer one's.
         is_nested = not is_block and self.n_open[tag] > 0
-        is_hidden = (is_hidden or is_advert or is_nested or tag in _SILENT_TAGS) and not attributes.endswith("/")
+        is_hidden = element.is_silent or is_advert or is_nested or tag in _SILENT_TAGS
+        is_hidden &= not attributes.endswith("/")
         if tag in _VOID_TAGS or not (is_block or is_hidden):
             return
-        if self.n_open["article"] or self.n_open["main"]:
-            names.discard("header")
-        mark = BOILERPLATE if names & _BOILERPLATE_WORDS else MAIN if names & _MAIN_WORDS else UNMARKED
-        self.current = _Element(tag, self.current, self.current.depth + 1, mark, is_hidden or self.current.is_silent)
-        self.current.holds_headline = tag in ("h1", "main")
-        self.current.scope = tag if is_block or (tag in _SILENT_TAGS and tag != "label") else self.current.parent.scope
-        self.elements.append(self.current)
+        is_own_header = tag == "header" and (self.n_open["article"] or self.n_open["main"])
+        element.parent, element.depth = self.current, self.current.depth + 1
+        element.is_frame = tag in _FRAME_TAGS and not is_own_header
+        element.is_silent = is_hidden or self.current.is_silent
+        element.scope = tag if is_block or (tag in _SILENT_TAGS and tag != "label") else self.current.scope
+        self.current = element
+        self.elements.append(element)
         self.n_open[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -146,31 +176,14 @@ class _Page:
             hops = self.last_depth + element.depth - 2 * self.lowest_depth
             container = element.parent or element
             link_share = min(self.link_chars / len(text), 1.0)
-            self.blocks.append((text, element, len(words), link_share, hops, container.last_child))
+            self.blocks.append(Block(text, element, len(words), link_share, hops, container.last_child))
             container.last_child = len(self.blocks) - 1
-            element.n_chars += len(text)
             self.last_depth = self.lowest_depth = element.depth
         self.parts, self.link_chars = [], 0
 
-    def settle_regions(self) -> None:
-        """Hand marks down the tree. Boilerplate wins, except on a wrapper around a headline and most of the text."""
-        for element in reversed(self.elements[1:]):
-            element.parent.n_chars += element.n_chars
-            element.parent.holds_headline |= element.holds_headline
-        for element in self.elements[1:]:
-            is_wrapper = element.holds_headline and 2 * element.n_chars > self.elements[0].n_chars
-            if element.mark == BOILERPLATE and is_wrapper and element.tag not in ("aside", "footer", "header", "nav"):
-                element.mark = MAIN if element.tag in _MAIN_WORDS else UNMARKED
-            if element.mark == UNMARKED or element.parent.mark == BOILERPLATE:
-                element.mark = element.parent.mark
 
-
-def page_blocks(html: str | None) -> list[tuple]:
-    """The blocks in page order, as `BLOCKS` describes them.
-
-    `region` is what the enclosing elements call themselves, `hops` the distance in the tree from the block before,
-    and `sibling` the latest earlier block under the same parent, or -1.
-    """
+def parse_page(html: str | None) -> tuple[list[Element], list[Block]]:
+    """The elements, with a root around all others first, and the blocks, both in page order."""
     page, parts = _Page(), _MARKUP.split((html or "").removeprefix("\N{BYTE ORDER MARK}"))
     page.text(parts[0])
     for is_end, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -181,5 +194,4 @@ def page_blocks(html: str | None) -> list[tuple]:
         if text:
             page.text(text)
     page.end_block()
-    page.settle_regions()
-    return [(text, at.tag, n_words, links, at.mark, *place) for text, at, n_words, links, *place in page.blocks]
+    return page.elements, page.blocks

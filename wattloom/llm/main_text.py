@@ -7,27 +7,45 @@ So a short line stays with the article around it, and a long one goes with the m
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.arrays import flattened
 from wattloom.llm.batches import column_function
-from wattloom.llm.html_blocks import BLOCKS, BOILERPLATE, MAIN, UNMARKED, page_blocks
+from wattloom.llm.block_features import Features, block_features
+from wattloom.llm.html_blocks import parse_page
 from wattloom.llm.min_cut import source_side
-from wattloom.llm.tables import text_of, unused_name, with_fields
+from wattloom.llm.tables import text_of, with_fields
 from wattloom.llm.training import bounded_sample, fit_logistic
 
-# The classifier before any fit: an intercept, then the weights of the features in `_features`.
-PRIOR_WEIGHTS = (-3.0, 0.9, -4.0, 0.8, 1.2, 2.0)
-
-# Costs in units of log-odds. What a page says about its own parts outweighs what their text looks like.
-_MOST_FROM_TEXT = 3.0
-_IN_MAIN, _BESIDE_MAIN, _IN_BOILERPLATE, _ALL_LINKS = 4.0, -3.5, -12.0, -3.0
+# The classifier before any fit.
+PRIOR_WEIGHTS = Features(
+    constant=-6.0,
+    length=0.6,
+    link_share=-3.0,
+    is_all_links=-2.0,
+    ends_sentence=0.8,
+    is_paragraph=1.0,
+    is_heading=1.5,
+    is_legal_line=-9.0,
+    density=0.5,
+    in_core=4.0,
+    in_sure_core=3.0,
+    is_headline=7.0,
+    beside_article=-1.5,
+    is_appended=-9.0,
+    in_entry=-10.0,
+    in_frame=-13.0,
+    named_boilerplate=-13.0,
+    partly_named=-11.5,
+)
+
+# The costs of a change of label, in units of log-odds.
 _ADJACENT, _SIBLINGS = 3.0, 0.5
 _CAPACITY_PER_COST = 1000
 
@@ -38,70 +56,53 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] = PRIOR_WEIGHTS
     Pages are judged one by one and read whole. The text is empty for null html and where no block is content.
     A block whose two labels cost the same is left out.
     """
-    blocks, labels = unused_name(pages, "blocks"), unused_name(pages, "is_content")
-    pages = pages.withColumn(blocks, _blocks(text_of(html_col)))
-    evidence = F.transform(blocks, lambda block: _evidence(block, weights))
-    pages = pages.withColumn(labels, column_function(_label_blocks, "array<boolean>", 2**16)(evidence))
-    content = F.filter(F.col(blocks)["text"], lambda _, at: F.col(labels)[at])
-    return with_fields(pages, F.struct(F.array_join(content, "\n").alias("text"))).drop(blocks, labels)
+    extract = column_function(partial(_main_texts, list(weights)), "string")
+    return with_fields(pages, F.struct(extract(F.make_valid_utf8(text_of(html_col))).alias("text")))
 
 
 def fit_block_classifier(
     pages: DataFrame, html_col: str = "html", max_fit_pages: int = 1000, max_fit_bytes: int = 16 * 2**20
-) -> tuple[float, ...]:
-    """Learn what content looks like from blocks that markup such as `<article>` or `<nav>` labels.
+) -> Features:
+    """Learn the weights from blocks that markup such as `<article>` or `<nav>` labels beyond doubt.
 
-    The fit takes a sample of at most `max_fit_pages` distinct pages and `max_fit_bytes`. Without such blocks the
-    weights are the prior ones.
+    Each such page is also learned from with that markup and all names taken away, so that text and place alone come
+    to tell content where a page gives no hint. The fit takes a sample of at most `max_fit_pages` distinct pages and
+    `max_fit_bytes`. Without such blocks the weights are the prior ones.
     """
     sample = bounded_sample(pages.select(text_of(html_col).alias("text")), max_fit_pages, max_fit_bytes)
-    block = F.col("block")
-    marked = sample.select(F.explode(_blocks(F.col("text"))).alias("block")).where(block["region"] != UNMARKED)
-    rows = marked.select((block["region"] == MAIN).cast("int"), *_features(block)).toArrow()
-    labels, *features = (column.to_numpy() for column in rows.columns)
-    return tuple(fit_logistic(np.column_stack(features), labels, PRIOR_WEIGHTS, strength=10).round(4).tolist())
-
+    examples = column_function(_example_lists, "array<float>")(F.make_valid_utf8("text"))
+    rows = sample.select(examples).toArrow()[0].combine_chunks().flatten().to_numpy().reshape(-1, len(PRIOR_WEIGHTS))
+    return Features(*fit_logistic(rows[:, 1:], rows[:, 0], PRIOR_WEIGHTS, strength=10).round(4).tolist())
 
-def _blocks(html: Column) -> Column:
-    return column_function(_parse, BLOCKS)(F.make_valid_utf8(html))
 
+def _main_texts(weights: list[float], pages: pa.Array) -> pa.Array:
+    return pa.array([_main_text(weights, html) for html in pages.to_pylist()], pa.string())
 
-def _parse(pages: pa.Array) -> pa.Array:
-    fields = {"text": pa.string(), "tag": pa.string(), "n_words": pa.int32(), "link_share": pa.float64()}
-    fields |= dict.fromkeys(("region", "hops", "sibling"), pa.int32())
-    return pa.array([page_blocks(html) for html in pages.to_pylist()], pa.list_(pa.struct(fields)))
 
+def _main_text(weights: Sequence[float], html: str | None) -> str:
+    elements, blocks = parse_page(html)
+    odds = np.reshape(block_features(elements, blocks), (-1, len(weights))) @ weights
+    edges = [(at, at + 1, _capacity(_ADJACENT / max(block.hops, 1))) for at, block in enumerate(blocks[1:])]
+    edges += [(block.sibling, at, _capacity(_SIBLINGS)) for at, block in enumerate(blocks) if block.sibling >= 0]
+    return "\n".join(block.text for block in compress(blocks, source_side(list(map(_capacity, odds.tolist())), edges)))
 
-def _features(block: Column) -> list[Column]:
-    """Length, share of link text, and whether the block ends a sentence, is a paragraph and is a heading."""
-    flags = (
-        F.right(block["text"], F.lit(1)).isin(*'.!?"”。'),
-        block["tag"].isin("p", "blockquote", "pre"),
-        block["tag"].isin("h1", "h2", "h3"),
-    )
-    return [F.log1p(block["n_words"]), block["link_share"], *(flag.cast("double") for flag in flags)]
 
-
-def _evidence(block: Column, weights: Sequence[float]) -> Column:
-    odds = sum((weight * feature for weight, feature in zip(weights[1:], _features(block))), F.lit(weights[0]))
-    odds = F.least(F.greatest(odds, F.lit(-_MOST_FROM_TEXT)), F.lit(_MOST_FROM_TEXT))
-    is_link = (block["link_share"] > 0.8) & (block["tag"] != "h1")
-    place = (block[name].alias(name) for name in ("region", "hops", "sibling"))
-    return F.struct((odds + _ALL_LINKS * is_link.cast("double")).alias("odds"), *place)
+def _capacity(cost: float) -> int:
+    return round(cost * _CAPACITY_PER_COST)
 
 
-def _label_blocks(pages: pa.ListArray) -> pa.Array:
-    offsets, blocks = flattened(pages)
-    odds, regions, hops, siblings = (field.to_numpy().tolist() for field in blocks.flatten())
-    labels = []
-    for low, high in pairwise(offsets.tolist()):
-        by_region = {MAIN: _IN_MAIN, BOILERPLATE: _IN_BOILERPLATE, UNMARKED: _BESIDE_MAIN * (MAIN in regions[low:high])}
-        gains = [_capacity(odds[at] + by_region[regions[at]]) for at in range(low, high)]
-        edges = [(at, at + 1, _capacity(_ADJACENT / max(n, 1))) for at, n in enumerate(hops[low + 1 : high])]
-        edges += [(other, at, _capacity(_SIBLINGS)) for at, other in enumerate(siblings[low:high]) if other >= 0]
-        labels.append(source_side(gains, edges))
-    return pa.array(labels, pa.list_(pa.bool_()))
+def _example_lists(pages: pa.Array) -> pa.Array:
+    return pa.array([np.ravel(list(_examples(html))).tolist() for html in pages.to_pylist()], pa.list_(pa.float32()))
 
 
-def _capacity(cost: float) -> int:
-    return round(cost * _CAPACITY_PER_COST)
+def _examples(html: str | None) -> Iterator[tuple]:
+    """The label, in the place of the constant, and the features of each labelled block, with and without markup."""
+    elements, blocks = parse_page(html)
+    marked, declares_main = block_features(elements, blocks), any(element.is_main for element in elements)
+    for element in elements:
+        element.forget_names()
+    for block, plain in zip(marked, block_features(elements, blocks)):
+        is_doubtful = block.is_all_links or block.is_appended or block.in_entry or block.is_legal_line
+        is_boilerplate = block.in_frame or block.named_boilerplate
+        if declares_main and (is_boilerplate or (block.in_core and not is_doubtful and not block.partly_named)):
+            yield from ((not is_boilerplate, *features[1:]) for features in (block, plain))
