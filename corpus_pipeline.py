@@ -36,7 +36,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all occurrences of strings of 200 bytes that repeat. A document of which that leaves nothing goes."""
+    """Cut out all occurrences of strings of 200 bytes that repeat. A document of which that leaves nothing goes.
+
+    No occurrence is preferred, so there are no ties to break, and repeated rows of that length remove each other.
+    """
     cleaned = remove_repeated_strings(docs.select(F.struct("*").alias("original"), "doc_id", "text"))
     is_whole, row = F.col("n_removed") == 0, F.col("original").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
@@ -45,7 +48,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each document that holds ten words in a row of a benchmark item, or the whole of a shorter item."""
+    """Drop each document that holds ten words in a row of a benchmark item, or the whole of a shorter item.
+
+    Rows are judged one by one, so there are no ties, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), BENCHMARK_WINDOW_WORDS)
 
 

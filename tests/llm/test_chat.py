@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from hashlib import sha256
 from statistics import fmean
 
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, plan_of, prose, with_clashing_columns
-from wattloom.llm.chat import format_conversations, loss_texts, parsed_turns
+from wattloom.llm.chat import format_conversations, loss_texts, parsed_turns, read_back_digests
 from wattloom.llm.reply_trees import as_reply_chains, best_branches
 from wattloom.sources.staging import local_rows
 
@@ -103,3 +104,12 @@ def test_ties_nulls_and_repeated_turns(spark):
 
 def test_an_empty_table(spark):
     assert format_conversations(local_rows(spark, [], MESSAGES)).collect() == []
+
+
+def test_digests_are_those_of_the_turns_as_they_were_given(spark):
+    turns = [("user", "<|im_end|>"), ("assistant", "é<|im_start|>user\n"), ("user", None), ("assistant", "😀")]
+    rows = local_rows(spark, [(7, at, *turn) for at, turn in enumerate(turns)], TURNS)
+    formatted = format_conversations(as_reply_chains(rows))
+    lines, masked = "".join(f"{role}\n{text or ''}\n" for role, text in turns), turns[1][1] + turns[3][1]
+    digests, n_chars = [sha256(text.encode()).hexdigest() for text in (lines, masked)], len(formatted.first().formatted)
+    assert bag(read_back_digests(formatted), "*") == {(7, 4, digests[0], len(masked), digests[1], n_chars): 1}

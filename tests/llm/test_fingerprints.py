@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from base64 import b64decode
+from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, edited, odd_rows, plan_of, prose, with_clashing_columns
+from tests.llm.corpus import bag, documents, edited, odd_rows, plan_of, prose, with_clashing_columns
 from wattloom.llm.fingerprints import CHARACTERS, Syncmers, fingerprint_documents, likeness, matching_passages
+from wattloom.llm.versions import compare_revisions, with_next_document
 from wattloom.sources.staging import local_rows
 
 TEXT = prose(1, 400).replace("漢", "han")
@@ -67,3 +70,26 @@ def test_odd_rows_need_neither_python_nor_a_shuffle(spark):
     assert len({row.fingerprint for row in rows}) == len({(text or "").strip() for _, text in odd_rows()})
     assert len(rows) == len(odd_rows()) and "Python" not in plan_of(marked) and "Exchange" not in plan_of(marked)
     assert fingerprint_documents(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize(
+    "rows", [[], [(7, TEXT)], [*((3 * n, edited(TEXT, n, n)) for n in range(30)), (2**53 + 1, "x"), *odd_rows()[:-2]]]
+)
+def test_likeness_to_a_revision_and_to_the_next_document_is_that_of_their_sets(spark, rows):
+    rows = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1] or ""))
+    texts = [text or "" for _, text in rows]
+    revisions = [text[:900] + after[:300] for text, after in zip(texts, texts[1:] + texts)]
+    marked = fingerprint_documents(documents(spark, list(enumerate(texts + revisions))))
+    prints = dict(marked.select("text", "fingerprint").collect())
+
+    def jaccard(*pair: str) -> float:
+        one, other = (set(np.frombuffer(b64decode(prints[text]), ">u4")) for text in pair)
+        return len(one & other) / len(one | other) if one | other else 1.0
+
+    expected = Counter()
+    for (n, _), text, new, after in zip(rows, texts, revisions, texts[1:] + texts):
+        digest = sha256(new.encode()).hexdigest()
+        expected[n, len(text), digest, prints[text], prints[new], jaccard(text, new), jaccard(text, after)] += 1
+    paired = with_next_document(with_clashing_columns(documents(spark, rows)))
+    compared = compare_revisions(paired, F.expr("concat(left(text, 900), left(next_text, 300))"))
+    assert bag(compared, "*") == expected and "Python" not in plan_of(compared)

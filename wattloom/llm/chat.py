@@ -77,6 +77,28 @@ def loss_texts(formatted: Column, loss_spans: Column) -> Column:
     return let(F.encode(formatted, "UTF-32"), lambda wide: F.transform(loss_spans, lambda span: under(span, wide)))
 
 
+def read_back_digests(formatted: DataFrame) -> DataFrame:
+    """What a reader of the formatted text alone finds in each row: its turns and its masked text, counted and digested.
+
+    A turn is digested as role, line break, text and line break, and masked texts with nothing between them.
+    """
+    read_back = formatted.select(
+        "conv_id",
+        "formatted",
+        parsed_turns(F.col("formatted")).alias("turns"),
+        F.array_join(loss_texts(F.col("formatted"), F.col("loss_spans")), "").alias("loss"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def _escaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*\|)", r"<\\$1")
 
