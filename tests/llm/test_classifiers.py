@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import SYLLABLES, bag, documents, edited, odd_rows, prose, with_clashing_columns
+from wattloom.llm.abuse_terms import ADDRESS_CUES, DENIAL_CUES, REPORT_CUES, Context
+from wattloom.llm.arrays import scramble
 from wattloom.llm.lexicon import NO_MATCH, Lexicon, allowed_edits
 from wattloom.llm.quality import fit_hinge, fit_quality, log_count_ratios
-from wattloom.llm.toxicity import SEED_TERMS, ToxicityModel, fit_toxicity
+from wattloom.llm.toxicity import PRIOR_WEIGHTS, SEED_TERMS, ToxicityModel, fit_toxicity
 from wattloom.llm.training import bounded_sample, labelled_texts
+from wattloom.llm.words import FIRST_BASE
 from wattloom.sources.staging import local_rows
 
 ODD_LABELS = [(None, 1), (900, 0), (901, None), (903, 1), (903, 0), (12345, 1)]
@@ -55,6 +63,62 @@ def test_misspelled_abuse_scores_high_and_quotation_low(spark):
     assert scored.where("doc_id = 3").first().terms == ["stupid", "worthless"]
 
 
+@pytest.mark.parametrize("is_fitted", [False, True], ids=["without labels", "with labels"])
+def test_plain_english_falls_on_the_right_side(spark, data_root, is_fitted):
+    abusive = [
+        "You are not smart, idiot.", "I never liked you; what a moron.", "She said hello. Pathetic!", "Such losers",
+        "shut up, b*tch", "you stuped basterd", "That was stupid", "what a stupid ideot",
+    ]
+    harmless = [
+        "Tell me where you live.", "The whole day.", "You are getting closer.", "Your banker lost a batch of idioms.",
+        "You look apathetic on the lower pitch.", "You are not an idiot.", "He was called a loser at school.",
+        f'The review ran: "{"and so on " * 30}a worthless, stupid book{" and so on" * 30}".',
+    ]
+    tables = (spark.read.parquet(str(data_root / "sf0.1" / f"{name}.parquet")) for name in ("documents", "labels"))
+    model = fit_toxicity(*tables) if is_fitted else ToxicityModel()
+    scored = model.score(documents(spark, list(enumerate(abusive + harmless)), 1))
+    assert {row.text for row in scored.where("score >= 0.3").collect()} == set(abusive)
+
+
+def plain_toxicity(text: str, context: Context) -> float:
+    """For texts whose only near misses are `idiott`, which sounds like its term, and `idiom`, which does not."""
+    words = [(found[0], found.start()) for found in re.finditer('[a-z]+|"', text)]
+    marks, totals = [at for at, (word, _) in enumerate(words) if word == '"'], np.zeros(4)
+
+    def nearness(at: int, cues: list[str], ends: str, steps: range) -> float:
+        others = [other for other, (word, _) in enumerate(words) if word in cues and other - at in set(steps) - {0}]
+        between = {other: text[slice(*sorted((words[at][1], words[other][1])))] for other in others}
+        reached = (abs(other - at) for other in others if not set(between[other]) & set(ends))
+        return max((1 - (distance - 1) / (2 * context.window) for distance in reached), default=0)
+
+    both_ways, before = range(-context.window, context.window + 1), range(-context.window, 0)
+    for at, (word, _) in enumerate(words):
+        sure = ["idiot", "idiott", "moron"]
+        if word in sure or (word == "idiom" and nearness(at, sure, ".!\n", both_ways)):
+            quotations = zip(marks[::2], marks[1::2])
+            quoted = any(low < at < high <= low + 1 + context.longest_quotation for low, high in quotations)
+            cued = nearness(at, REPORT_CUES, ".!\n,", both_ways), nearness(at, DENIAL_CUES, ".!\n,", before)
+            used, is_listed = 1 - max(quoted, *cued), word in SEED_TERMS
+            address = nearness(at, ADDRESS_CUES, ".!\n", both_ways)
+            totals += [used * is_listed, used * (not is_listed), used * address, 1 - used]
+    return 1 / (1 + math.exp(-PRIOR_WEIGHTS[0] - np.log1p([*totals, 0, len(words) / 100]) @ PRIOR_WEIGHTS[1:]))
+
+
+@pytest.mark.parametrize("context", [Context(), Context(window=2, longest_quotation=3)])
+def test_context_scores_match_a_plain_reading_of_each_text(spark, context):
+    draw, pieces = random.Random(0), [*'idiot idiott idiom moron you not said " . , !'.split(), "\n", *["la"] * 6]
+    texts = [" ".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(400)]
+    scored = ToxicityModel(context=context).score(documents(spark, list(enumerate(texts)))).collect()
+    assert [row.score for row in scored] == pytest.approx([plain_toxicity(row.text, context) for row in scored])
+
+
+def test_a_term_of_any_length_can_be_learned(spark):
+    term = "x" + "ab" * 100
+    rows = [(n, f"{prose(n, 9)} {term if n % 2 else term[:150]}") for n in range(40)]
+    labels = labels_table(spark, [(n, n % 2) for n in range(40)], "toxic")
+    assert term in fit_toxicity(documents(spark, rows), labels).terms
+
+
 def test_terms_of_an_unknown_language_are_learned(spark):
     draw, rows = random.Random(0), []
     for n in range(400):
@@ -89,6 +153,32 @@ def test_quality_is_learned_for_held_out_documents(spark):
     assert len({row.score for row in scored if not row.text}) == len({r.score for r in scored if r.doc_id == 905}) == 1
 
 
+def plain_ngrams(text: str, bits: int) -> set[int]:
+    def kind(byte: int) -> int:
+        classes = rb"[a-z\x80-\xFF]", rb"[A-Z]", rb"[0-9]", rb"[.,;:]"
+        return sum(n for n, pattern in enumerate(classes, 1) if re.match(pattern, bytes([byte])))
+
+    tokens = re.findall(rb"[0-9A-Za-z\x80-\xFF]+|[^0-9A-Za-z\x80-\xFF\s]+", text.encode())
+    shapes = [1 + (own != last) + 2 * kind(own[0]) + 16 * kind(own[-1]) for last, own in pairwise([b"", *tokens])]
+    hashed = list(map(xxhash.xxh3_64_intdigest, tokens)), scramble(np.array(shapes)).tolist()
+    orders = zip(hashed, [(1, 2), (1, 2, 4)])
+    runs = [own[at - n : at] for own, lengths in orders for n in lengths for at in range(n, len(own) + 1)]
+    return {sum(value * FIRST_BASE**at for at, value in enumerate(run)) % 2**64 >> 64 - bits for run in runs}
+
+
+def test_ngram_ratios_and_quality_scores_match_plain_counting(spark):
+    texts = [prose(n, 12) if n % 3 else f"{prose(n, 4).upper()} | buy buy 4you!! ." for n in range(60)] + ["", "x"]
+    docs, labels = documents(spark, list(enumerate(texts))), [(n, int(n % 3 > 0)) for n in range(45)]
+    model, counts = fit_quality(docs, labels_table(spark, labels, "quality"), bits=12), np.zeros((2**12, 2))
+    for n, label in labels:
+        counts[list(plain_ngrams(texts[n], 12)), label] += 1
+    assert model.ratios == pytest.approx(log_count_ratios(counts))
+    for row in model.score(docs).collect():
+        own = list(plain_ngrams(row.text, 12))
+        margin = model.bias + model.weights[own] @ model.ratios[own] / (np.linalg.norm(model.ratios[own]) or 1)
+        assert row.score == pytest.approx(1 / (1 + math.exp(-np.dot(model.calibration, [1, margin]))), abs=1e-5)
+
+
 def test_coordinate_descent_reaches_the_least_hinge_loss():
     draw = np.random.default_rng(0)
     points = draw.normal(size=(80, 2))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import string
 from dataclasses import dataclass
@@ -14,25 +15,29 @@ from wattloom.llm.arrays import offsets_of
 from wattloom.llm.lexicon import Lexicon
 from wattloom.llm.words import Words, byte_classes
 
-CONTEXT_WORDS = 4
-LONGEST_QUOTATION = 40
-
-# Words that address the reader, and words that report, discuss or deny a term: English, German, French, Spanish.
+# Words that address the reader, that report or discuss a term, and that deny it: English, German, French, Spanish.
 ADDRESS_CUES = "you your youre yourself u ur dich dir dein deine bist tu toi vous eres tú usted sois".split()
-MENTION_CUES = (
-    "said says called calls calling wrote quoted word term insult slur means not never "
+REPORT_CUES = (
+    "said says called calls calling wrote quoted word term insult slur means "
     "sagte nannte wort beleidigung traité mot insulte dijo llamó palabra insulto"
 ).split()
+DENIAL_CUES = "not never nicht kein keine pas jamais nunca".split()
 
+# What ends a sentence, and what ends a clause.
+_SENTENCE_ENDS, _CLAUSE_ENDS = b".!?\n", b".!?\n,;()"
+# Letters that sound alike.
+_SAME_SOUND = str.maketrans("kqyz", "ccis")
+_LEAST_LETTERS_WITHOUT_VOWELS = 6
 # Digits and signs that stand in for letters.
 _DISGUISES = str.maketrans("013457@$", "oieastas")
 _MAYBE_DISGUISED = "[0-9@$*]|" + "|".join(3 * letter for letter in string.ascii_lowercase)
 _QUOTE = '"'
 _CLASSES = byte_classes(rb"[0-9a-z@$*\x80-\xFF]", _QUOTE.encode())
-# In this order: invisible characters, typographic quotation marks, and other signs that separate words.
+# In this order: invisible characters, typographic quotation marks, dashes, and other signs that separate words.
 _CLEANING = (
     (r"[\x{AD}\x{200B}-\x{200D}\x{2060}\x{FEFF}]", ""),
     ("[“”„«»]", _QUOTE),
+    ("[–—…]", ","),
     (r"[@$*]{3,}|[^\x00-\x7F\pL\pM\pN]", " "),
 )
 
@@ -62,44 +67,92 @@ def match_all(lexicon: Lexicon, spellings: pa.Array) -> tuple[np.ndarray, np.nda
     return found["term"].copy(), found["edits"].copy()
 
 
+def sounds_like(word: str, term: str) -> bool:
+    """Whether a near miss is just another spelling of the term, as `pathetik` is, and not another word, like `where`.
+
+    It may have letters masked, doubled or replaced by their like, or be a plural. Only longer terms stay themselves
+    with other vowels.
+    """
+
+    def sounds(spelling: str) -> str:
+        letters = spelling.translate(_SAME_SOUND)
+        if len(term) >= _LEAST_LETTERS_WITHOUT_VOWELS:
+            letters = letters[0] + re.sub("[aeiou]", "", letters[1:])
+        return re.sub(r"(.)\1+", r"\1", letters).removesuffix("s")
+
+    return "*" in word or sounds(word) == sounds(term)
+
+
+@dataclass(frozen=True)
+class Context:
+    """How far the words around a hit are read.
+
+    A cue counts up to `window` words away: one that reports or denies within the hit's clause, and one that addresses
+    the reader within its sentence. Quotation marks excuse what they enclose, unless that is over `longest_quotation`
+    words; by default there is no such limit.
+    """
+
+    window: int = 4
+    longest_quotation: float = math.inf
+
+
 @dataclass(frozen=True)
 class Hits:
-    """Occurrences of terms. `mention` and `address` run from 0 to 1: is it only quoted, is it aimed at the reader?"""
+    """Occurrences of terms `at` some of the `words`.
 
-    n_words: np.ndarray
-    owner: np.ndarray
+    `mention` and `address` run from 0 to 1: is it only quoted, is it aimed at the reader?
+    """
+
+    words: Words
+    at: np.ndarray
     term: np.ndarray
     edits: np.ndarray
     mention: np.ndarray
     address: np.ndarray
 
     @classmethod
-    def of(cls, lexicon: Lexicon, texts: pa.Array) -> Hits:
+    def of(cls, lexicon: Lexicon, texts: pa.Array, context: Context = Context()) -> Hits:
+        """A near miss that does not sound like its term is a hit only within the window of a sure one."""
         words, spellings = plain_words(texts)
         terms, edits = match_all(lexicon, spellings)
+        is_sure = terms >= 0
+        for entry in np.flatnonzero(edits).tolist():
+            is_sure[entry] = sounds_like(spellings[entry].as_py(), lexicon.terms[terms[entry]])
         at = np.flatnonzero(terms[words.codes] >= 0)
 
+        distances = np.arange(-context.window, context.window + 1)
+        around = np.clip(at[:, None] + distances, 0, len(words.codes) - 1)
+        is_there = (around == at[:, None] + distances) & (words.owner[around] == words.owner[at, None])
+
+        def within(ends: bytes) -> np.ndarray:
+            breaks = np.flatnonzero(np.isin(np.arange(256), list(ends))[words.data])
+            parts = np.searchsorted(breaks, words.starts[around])
+            return is_there & (parts == parts[:, distances == 0])
+
         def is_among(cues: list[str]) -> np.ndarray:
-            return pc.is_in(spellings, pa.array(cues)).to_numpy(zero_copy_only=False)[words.codes]
+            return pc.is_in(spellings, pa.array(cues)).to_numpy(zero_copy_only=False)
 
-        quoted, reported = _is_quoted(words, is_among([_QUOTE]), at), _nearness(words, is_among(MENTION_CUES), at)
-        mention = 1 - (1 - 0.8 * quoted) * (1 - 0.7 * reported)
-        address = _nearness(words, is_among(ADDRESS_CUES), at)
-        return cls(words.counts, words.owner[at], terms[words.codes[at]], edits[words.codes[at]], mention, address)
+        def nearness(cues: list[str], reach: np.ndarray) -> np.ndarray:
+            """1 next to a cue, and falling towards a half at the edge of the window."""
+            counts = is_among(cues)[words.codes[around]] & reach & (distances != 0)
+            return (counts * (1 - (np.abs(distances) - 1) / (2 * context.window))).max(axis=1)
 
+        sentence, clause = within(_SENTENCE_ENDS), within(_CLAUSE_ENDS)
+        quoted = _is_quoted(words, is_among([_QUOTE])[words.codes], at, context.longest_quotation)
+        mention = np.max([quoted, nearness(REPORT_CUES, clause), nearness(DENIAL_CUES, clause & (distances < 0))], 0)
+        stands, codes = (is_sure[words.codes[around]] & sentence).any(axis=1), words.codes[at]
+        found = at, terms[codes], edits[codes], mention, nearness(ADDRESS_CUES, sentence)
+        return cls(words, *(values[stands] for values in found))
 
-def _nearness(words: Words, is_cue: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """1 next to a cue of the same text, falling to 0 beyond the context window."""
-    distances = np.arange(-CONTEXT_WORDS, CONTEXT_WORDS + 1)
-    around = np.clip(at[:, None] + distances, 0, len(is_cue) - 1)
-    counts = is_cue[around] & (words.owner[around] == words.owner[at, None]) & (around != at[:, None])
-    return (counts * (1 - (np.abs(distances) - 1) / CONTEXT_WORDS)).max(axis=1)
+    @property
+    def owner(self) -> np.ndarray:
+        return self.words.owner[self.at]
 
 
-def _is_quoted(words: Words, is_mark: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Whether a quotation mark of the same text is open, and is closed within `LONGEST_QUOTATION` words."""
+def _is_quoted(words: Words, is_mark: np.ndarray, at: np.ndarray, longest: float) -> np.ndarray:
+    """Whether a quotation mark of the same text is open, and is closed after at most `longest` words."""
     n_before, owner = offsets_of(is_mark), words.owner[at]
     marks = np.append(np.flatnonzero(is_mark), len(is_mark))
     opening, closing = marks[n_before[at] - 1], marks[n_before[at]]
     is_open = (n_before[at] - n_before[words.offsets[owner]]) % 2 == 1
-    return is_open & (closing < words.offsets[owner + 1]) & (closing - opening <= LONGEST_QUOTATION)
+    return is_open & (closing < words.offsets[owner + 1]) & (closing - opening - 1 <= longest)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.abuse_terms import Hits, match_all, plain_words
+from wattloom.llm.abuse_terms import Context, Hits, match_all, plain_words
 from wattloom.llm.arrays import as_struct, begins_run, distinct_pairs, flattened, lists_by_owner, owners
 from wattloom.llm.batches import broadcast_function, column_function, text_chunks
 from wattloom.llm.lexicon import STEM_MARK, Lexicon
@@ -30,18 +31,16 @@ SEED_TERMS = tuple(
     "motherfucker pathetic scum scumbag shithead slut stupid wanker whore worthless".split()
 )
 # The log-odds without labels: an intercept, then the weights of the logarithms of the listed terms used, the
-# misspelled ones used, those aimed at the reader, those only mentioned, and the length in hundreds of words.
-PRIOR_WEIGHTS = (-3.0, 4.0, 3.5, 2.0, 0.5, -0.3)
+# misspelled ones used, those aimed at the reader, those only mentioned, the stems used that also begin harmless
+# words, and the length in hundreds of words.
+PRIOR_WEIGHTS = (-3.0, 4.0, 3.5, 2.0, 0.5, 3.0, -0.3)
 
 STEM_LENGTHS = range(4, 9)
-# Bounds on the size of the model, and so on what is collected and broadcast.
-MAX_CANDIDATES = 50_000
-MAX_INNOCENT_WORDS = 100_000
-MAX_TERM_LENGTH = 64
 
 _LEAST_USES = 4
 _LEAST_PRECISION = 0.75
 _WORDS_TO_EXPLAIN = 3
+_EXCERPT_WORDS = 8
 _CHUNK_BYTES = 4 * 2**20
 
 
@@ -52,6 +51,7 @@ class ToxicityModel:
     terms: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_TERMS, 1.0))
     innocent: Sequence[str] = ()
     weights: Sequence[float] = PRIOR_WEIGHTS
+    context: Context = Context()
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add `score`, the chance of abuse, and `terms`, the distinct lexicon terms found.
@@ -78,19 +78,39 @@ class ToxicityModel:
         terms, edits = match_all(Lexicon(list(self.terms)), pa.array(self.innocent, pa.string()))
         return 1 + np.bincount(terms[edits > 0], minlength=len(self.terms))
 
+    @cached_property
+    def _is_broad(self) -> np.ndarray:
+        """Which terms are stems that clean texts have used too. One such hit alone means little."""
+        return np.array([term.endswith(STEM_MARK) and worth < 1 for term, worth in self.terms.items()], bool)
+
     def _features(self, hits: Hits) -> np.ndarray:
-        misspelled = hits.edits > 0
+        misspelled, broad = hits.edits > 0, self._is_broad[hits.term]
         worth = np.array(list(self.terms.values()))[hits.term] / np.where(misspelled, self._crowding[hits.term], 1)
         used = worth * (1 - hits.mention)
-        amounts = used * ~misspelled, used * misspelled, used * hits.address, worth * hits.mention
-        totals = [np.bincount(hits.owner, amount, len(hits.n_words)) for amount in amounts]
-        return np.log1p(np.column_stack([*totals, hits.n_words / 100]))
+        listed = ~misspelled & ~broad
+        amounts = used * listed, used * misspelled, used * hits.address, worth * hits.mention, used * broad
+        totals = [np.bincount(hits.owner, amount, len(hits.words.counts)) for amount in amounts]
+        return np.log1p(np.column_stack([*totals, hits.words.counts / 100]))
 
     def _feature_lists(self, texts: pa.Array) -> pa.Array:
-        return pa.array(list(self._features(Hits.of(self._lexicon, texts))))
+        return pa.array(list(self._features(Hits.of(self._lexicon, texts, self.context))))
+
+    def _variants(self, texts: pa.Array) -> pa.Array:
+        """Of each toxic text, the words around its surest hit: as they are, misspelled, quoted, and without terms."""
+        hits, variants = Hits.of(self._lexicon, texts, self.context), [[] for _ in texts]
+        sureness = (~self._is_broad * list(self.terms.values()))[hits.term] * (hits.edits == 0) * (hits.mention == 0)
+        order, words = np.argsort(sureness, kind="stable")[np.count_nonzero(sureness == 0) :], hits.words
+        is_hit = np.isin(np.arange(len(words.codes)), hits.at)
+        for text, at in dict(zip(hits.owner[order], hits.at[order].tolist())).items():
+            around = np.arange(*np.clip([at - _EXCERPT_WORDS, at + _EXCERPT_WORDS], *words.offsets[text : text + 2]))
+            excerpt = [word.decode().strip('"') for word in words.vocabulary.take(words.codes[around]).to_pylist()]
+            misspelled = (word + word[-1:] * (place == at) for place, word in zip(around.tolist(), excerpt))
+            kinds = (excerpt, 1), (misspelled, 1), (['"', *excerpt, '"'], 0), (compress(excerpt, ~is_hit[around]), 0)
+            variants[text] = [(" ".join(own), label) for own, label in kinds]
+        return pa.array(variants, pa.list_(pa.struct({"text": pa.string(), "label": pa.int32()})))
 
     def _assess(self, texts: pa.Array) -> pa.StructArray:
-        hits = Hits.of(self._lexicon, texts)
+        hits = Hits.of(self._lexicon, texts, self.context)
         owner, terms = distinct_pairs(hits.owner, hits.term)
         found = lists_by_owner(owner, len(texts), pa.array(list(self.terms), pa.string()).take(terms))
         return as_struct(score=sigmoid(self.weights[0] + self._features(hits) @ self.weights[1:]), terms=found)
@@ -105,26 +125,31 @@ def fit_toxicity(
     seed_terms: Sequence[str] = SEED_TERMS,
     max_fit_rows: int = 15_000,
     max_fit_bytes: int = 48 * 2**20,
+    context: Context = Context(),
 ) -> ToxicityModel:
     """Learn a model from the documents that have a label, as `labelled_texts` resolves them.
 
-    Words and stems are counted over all of those. The choice among the candidates that this yields, and the
-    weights, are fitted on a sample of at most `max_fit_rows` texts and `max_fit_bytes`. Without any label the
-    model has the seed terms and the prior weights.
+    The fit takes a sample of at most `max_fit_rows` of those texts and `max_fit_bytes`. That alone bounds the model:
+    every word and stem of the sample can become a term or an innocent word. Labelled texts seldom misspell or quote
+    their terms, so the weights are also fitted on excerpts of the toxic ones that are made to do so. Without any label
+    the model has the seed terms and the prior weights.
     """
     with Scratch(docs.sparkSession) as scratch:
         texts = labelled_texts(docs, labels, label_col, id_col, text_col)
         texts = scratch.store(texts.withColumn("text", F.make_valid_utf8("text")))
-        counts = texts.mapInArrow(_count_terms, "term string, n_toxic long, n_uses long").groupBy("term")
+        sample = scratch.store(bounded_sample(texts, max_fit_rows, max_fit_bytes))
+        counts = sample.mapInArrow(_count_terms, "term string, n_toxic long, n_uses long").groupBy("term")
         counts = counts.agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_uses").alias("n_uses"))
         counts = scratch.store(counts.where("n_uses > 1"))
-        sample = scratch.store(bounded_sample(texts, max_fit_rows, max_fit_bytes))
 
         terms = [*seed_terms, *_learned_terms(counts, sample, list(seed_terms))]
         known = counts.where(F.col("term").isin(terms)).selectExpr("term", "(n_toxic + 2) / (n_uses + 2)")
-        model = ToxicityModel(dict.fromkeys(terms, 1.0) | dict(known.collect()), _innocent_words(counts, terms))
+        reliability = dict.fromkeys(terms, 1.0) | dict(known.collect())
+        model = ToxicityModel(reliability, _innocent_words(counts, terms), context=context)
 
-        rows = sample.select("label", broadcast_function(model._feature_lists, "array<double>")("text")).toArrow()
+        variants = broadcast_function(model._variants, "array<struct<text: string, label: int>>")("text")
+        examples = sample.unionByName(sample.where("label = 1").select(variants.alias("all")).select(F.inline("all")))
+        rows = examples.select("label", broadcast_function(model._feature_lists, "array<double>")("text")).toArrow()
     features = rows[1].combine_chunks().flatten().to_numpy().reshape(-1, len(PRIOR_WEIGHTS) - 1)
     return replace(model, weights=fit_logistic(features, rows["label"].to_numpy(), PRIOR_WEIGHTS).round(4).tolist())
 
@@ -135,8 +160,7 @@ def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Ar
     spellings = pc.if_else(pc.utf8_is_alpha(pc.utf8_slice_codeunits(spellings, 0, 1)), spellings, None)
     lengths = pc.utf8_length(spellings)
     stems = (pc.if_else(pc.greater(lengths, n), pc.utf8_slice_codeunits(spellings, 0, n), None) for n in STEM_LENGTHS)
-    whole = pc.if_else(pc.less_equal(lengths, MAX_TERM_LENGTH), spellings, None)
-    forms = [whole, *(pc.binary_join_element_wise(stem, STEM_MARK, "") for stem in stems)]
+    forms = [spellings, *(pc.binary_join_element_wise(stem, STEM_MARK, "") for stem in stems)]
     return *distinct_pairs(words.owner, words.codes), forms
 
 
@@ -159,7 +183,7 @@ def _learned_terms(counts: DataFrame, sample: DataFrame, seeds: list[str]) -> li
     likely = counts.where(f"n_toxic >= greatest({_LEAST_USES}, {_LEAST_PRECISION} * n_uses)")
     # Among equals the narrowest term comes first: a whole word, or else the longest stem.
     order = F.desc("n_toxic"), "n_uses", F.col("term").endswith(STEM_MARK), F.desc(F.length("term")), "term"
-    likely = likely.where(~F.col("term").isin(seeds)).orderBy(*order).limit(MAX_CANDIDATES)
+    likely = likely.where(~F.col("term").isin(seeds)).orderBy(*order)
     candidates = seeds + likely.toArrow()["term"].to_pylist()
 
     matches = broadcast_function(partial(_matches, pa.array(candidates, pa.string())), "array<long>")
@@ -207,5 +231,4 @@ def _innocent_words(counts: DataFrame, terms: list[str]) -> list[str]:
     lexicon = Lexicon(terms)
     matches = column_function(lambda words: pa.array(match_all(lexicon, words)[0] >= 0), "boolean")
     words = counts.where("2 * n_toxic < n_uses").where(~F.col("term").endswith(STEM_MARK) & ~F.col("term").isin(terms))
-    found = words.where(matches("term")).orderBy(F.desc("n_uses"), "term").limit(MAX_INNOCENT_WORDS)
-    return found.toArrow()["term"].to_pylist()
+    return sorted(words.where(matches("term")).toArrow()["term"].to_pylist())
