@@ -79,7 +79,7 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, width: int, text_col: str,
 
     found = (docs.select(text.alias("text"), hits.alias("hits")).where(_any_hit(F.col("hits"))) for hits in scans)
     with Scratch(docs.sparkSession) as scratch:
-        hits = scratch.store_all(part.select(F.sha2("text", 256).alias("digest"), "hits.*").distinct() for part in found)
+        hits = scratch.store_all(part.selectExpr("sha2(text, 256) AS digest", "hits.*").distinct() for part in found)
         lists = (F.array_distinct(F.flatten(F.collect_list(field))).alias(field) for field in hits.columns[1:])
         per_text = Lookup.of(hits.groupBy("digest").agg(F.struct(*lists).alias("hits")), "digest")
     # The other columns tell copies of one text apart, so that the join can deal them out.

@@ -68,7 +68,8 @@ class Element:
         self.is_silent = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "").lower()))
         if self.tag not in ("html", "body"):
             self.classes, own_id = values.get("class", ""), values.get("id", "") if _is_block(self.tag) else ""
-            names = " ".join([self.tag * ("-" in self.tag), *(values.get(n, "") for n in ("class", "role", "itemprop"))])
+            custom_tag = self.tag if "-" in self.tag else ""
+            names = " ".join([custom_tag, self.classes, values.get("role", ""), values.get("itemprop", "")])
             self.class_share = max(map(boilerplate_share, names.split()), default=0.0)
             self.id_share, self.is_advert = boilerplate_share(own_id), not _ADVERT_WORDS.isdisjoint(_words_of(names))
             self.is_main |= any(words and words <= _MAIN_WORDS for words in map(_words_of, [*names.split(), own_id]))

@@ -159,7 +159,8 @@ def _rare_shingle_buckets(nodes: DataFrame, shingles: DataFrame, least: Fraction
     entries = entries.selectExpr("bucket", *sized.columns, f"remains * {p + q} DIV {p} - n AS reach")
     entries = scratch.store(entries)
 
-    bounds = scratch.store(_mixed(entries, "min(n) AS smallest", "max(reach) AS farthest").where("smallest <= farthest"))
+    bounds = _mixed(entries, "min(n) AS smallest", "max(reach) AS farthest")
+    bounds = scratch.store(bounds.where("smallest <= farthest"))
     members = salted_join(entries, bounds, "bucket", "node", sizes=bounds).where("smallest <= reach AND n <= farthest")
     members = scratch.store(members.select("bucket", *nodes.columns))
     # The shingles of one passage gather the same members, and one such bucket is enough.
