@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import shutil
 from datetime import datetime, timedelta
 from itertools import count
@@ -21,6 +22,7 @@ from tests.support.limits import settings
 from tests.support.stops import stopping_at
 from wattloom.features.physics import open_physics_inputs
 from wattloom.models.regressor import Regressor
+from wattloom.operators.lookup import Lookup
 from wattloom.schemas import DATASETS, LABEL
 from wattloom.session import GROUP_ROWS, SMALL_TABLE_BYTES
 from wattloom.sources import versioned
@@ -162,6 +164,34 @@ def test_streams_with_side_tables_too_large_to_broadcast(spark, built, job):
         assert_same(job(spark, built.path), built.table(job.__name__))
 
 
+def test_a_batch_that_is_matched_with_weather_joins_only_its_own_homes(spark, built, tmp_path, monkeypatch):
+    joined, attach = [], Lookup.attach
+
+    def recording(lookup, rows, how="left", **options):
+        joined.extend([(lookup.is_broadcast, rows.isStreaming)] * (how == "inner"))
+        return attach(lookup, rows, how, **options)
+
+    monkeypatch.setattr(Lookup, "attach", recording)
+    inbox, job = Inbox(built, tmp_path / "in", "readings", "weather"), enrichment.stream_match_weather
+    # All homes exceed this limit, but those that have readings do not.
+    with settings(spark, {SMALL_TABLE_BYTES.key: "2000", "spark.sql.shuffle.partitions": "2"}):
+        assert_same(run_with_stops(spark, job, inbox, tmp_path / "out", "located/batch-2"), built.table(job.__name__))
+    assert set(joined) == {(True, False)}
+
+
+def test_a_correction_counts_after_a_restart_on_a_clock_that_is_behind(spark, built, tmp_path):
+    inbox, output = Inbox(built, tmp_path / "in", "readings"), tmp_path / "out"
+    for part, wh in enumerate([5.0, 8.0]):
+        inbox.put("readings", part, arrow_table("readings", [(part, "2021-01-01 00:00:00", 1, 1, "cooker", wh)]))
+    with stopping_at("versions/00000002.json"), pytest.raises(StreamingQueryException, match="Stopped"):
+        summaries.stream_location_load(spark, inbox.path, output, files_per_batch=1)
+    # The time that Spark noted for the second batch is deliberately set back to 1970.
+    planned = output / "progress" / "offsets" / "1"
+    planned.write_text(re.sub(r'"batchTimestampMs":\d+', '"batchTimestampMs":1', planned.read_text()))
+    planned.with_name(".1.crc").unlink(missing_ok=True)
+    assert values(summaries.stream_location_load(spark, inbox.path, output), "n_readings", "total_wh") == [(1, 8.0)]
+
+
 def test_models_in_streams_with_side_tables_too_large_to_broadcast(spark, built):
     refreshed = learning.stream_model_refresh(spark, built.path).toArrow()
     with settings(spark, LARGE_SIDE_TABLES):

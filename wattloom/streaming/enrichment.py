@@ -21,7 +21,7 @@ from wattloom.schemas import LABEL, METER, PREDICTED, TIME
 from wattloom.sources.inputs import arrived_input, read_input, read_inputs, stream_input
 from wattloom.sources.outputs import Output
 from wattloom.sources.versioned import Partitioning, VersionedTable
-from wattloom.streaming.running import append_stream, store_stream
+from wattloom.streaming.running import Relay, append_stream, store_stream
 
 LIVE_FEATURES = ("floorarea", "num_residents", "temperature", "physics_heat_loss", "physics_activity")
 _PLACE_AND_HOUR = ("location", "date_hour")
@@ -80,7 +80,8 @@ def stream_match_weather(
     """Pair arriving readings with arriving temperatures of their location and nearest hour, whichever comes first.
 
     A large location's current hour holds much of a batch, so its readings are dealt over `salts` keys, each with a
-    copy of the temperatures. The first run in an output folder fixes that number.
+    copy of the temperatures. If the homes are too many to broadcast, a stream of its own first gives each batch the
+    locations of just its homes. The first run in an output folder fixes both choices.
     """
     locations = home_lookup(read_input(spark, input_dir, "homes").where("location IS NOT NULL"), "location")
     readings = with_valid_time(stream_input(spark, input_dir, "readings", files_per_batch))
@@ -88,11 +89,14 @@ def stream_match_weather(
     output = Output(spark, output_dir, "stream_match_weather")
     salts = output.pinned("salts", salts)
 
-    readings = (
-        locations.attach(readings, "inner", sizes=lambda: probe(arrived_input(spark, input_dir, "readings")))
-        .withColumn("date_hour", nearest_hour(TIME))
-        .selectExpr(*_PLACE_AND_HOUR, "row_id", LABEL, f"pmod(hash(row_id), {salts}) AS salt")
-    )
+    readings, relay = readings.select("homeid", nearest_hour(TIME).alias("date_hour"), "row_id", LABEL), None
+    if output.pinned("locates_per_batch", not locations.is_broadcast):
+        schema = readings.withColumn("location", F.lit(None).cast("string")).schema
+        relay = Relay(readings, lambda rows: locations.needed_by(rows).attach(rows, "inner"), schema, output, "located")
+        readings = relay.stream
+    else:
+        readings = locations.attach(readings, "inner", sizes=lambda: probe(arrived_input(spark, input_dir, "readings")))
+    readings = readings.selectExpr(*_PLACE_AND_HOUR, "row_id", LABEL, f"pmod(hash(row_id), {salts}) AS salt")
     temperatures = (
         observations(weather, ["temperature"])
         .withColumn("temperature", from_tenths(parse_decimal(F.col("value"))))
@@ -102,4 +106,4 @@ def stream_match_weather(
     )
     pairs = readings.join(temperatures, [*_PLACE_AND_HOUR, "salt"])
     pairs = pairs.select("row_id", "weather_row_id", *_PLACE_AND_HOUR, "temperature", LABEL)
-    return append_stream(pairs, output, "pairs", interval)
+    return append_stream(pairs, output, "pairs", interval, relay)

@@ -2,42 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from wattloom.sources.outputs import Output
 from wattloom.sources.versioned import VersionedTable
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_PROGRESS = "progress"
 
 
-def _run(writer: DataStreamWriter, output: Output, interval: str | None) -> None:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", output.path("progress")).trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+def batch_number() -> Column:
+    """The number of the batch in which a row arrives. Unlike a clock it always rises, also across restarts."""
 
+    def of_task(rows: pa.Array) -> pa.Array:
+        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
 
-def append_stream(stream: DataFrame, output: Output, name: str, interval: str | None = None) -> DataFrame:
-    """Append each row exactly once to the table `name`, and return that table."""
-    _run(stream.writeStream.format("parquet").option("path", output.path(name)), output, interval)
-    return output.spark.read.schema(stream.schema).parquet(output.path(name))
+    return F.arrow_udf(of_task, "bigint")(F.lit(True))
 
 
-def apply_stream(
-    stream: DataFrame, output: Output, apply: Callable[[DataFrame, int], object], interval: str | None = None
-) -> None:
-    """Call `apply` with each batch's new or changed rows and its rising number. After a stop, the last may come again.
+def _run(writers: Mapping[str, DataStreamWriter], output: Output, interval: str | None) -> None:
+    """Run streams, named by their checkpoints: in turn over what is there, or side by side until one of them ends."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    with ExitStack() as running:
+        queries = []
+        for name, writer in writers.items():
+            queries.append(writer.option("checkpointLocation", output.path(name)).trigger(**trigger).start())
+            running.callback(queries[-1].stop)
+            if not interval:
+                queries[-1].awaitTermination()
+        while not any(query.awaitTermination(1) for query in queries):
+            continue
 
-    If nothing has ever arrived, it gets an empty batch numbered -1, so that its tables exist all the same.
+
+class Relay:
+    """A `stream` of what a batch function makes of another stream's batches, handed over through the folder `name`.
+
+    That puts a step which has to plan for each batch ahead of stateful ones, where `foreachBatch` cannot stand.
     """
 
-    def as_batch_job(rows: DataFrame, batch: int) -> None:
-        # A stateful stream turns adaptive execution off for its own plan. What is done with its rows needs it.
+    def __init__(self, source: DataFrame, prepare: Callable, schema: StructType, output: Output, name: str):
+        def hand_over(rows: DataFrame, batch: int) -> None:
+            if not output.has(entry := f"{name}/batch-{batch}"):
+                output.write(entry, prepare(rows))
+
+        self.writers = {f"{name}_{_PROGRESS}": source.writeStream.foreachBatch(_as_batch_job(hand_over, output))}
+        self.stream = output.spark.readStream.schema(schema).parquet(output.path(f"{name}/batch-*"))
+
+
+def append_stream(
+    stream: DataFrame, output: Output, name: str, interval: str | None = None, relay: Relay | None = None
+) -> DataFrame:
+    """Append each row exactly once to the table `name`, and return that table. A `relay` that feeds it is run too."""
+    writer = stream.writeStream.format("parquet").option("path", output.path(name))
+    _run({**(relay.writers if relay else {}), _PROGRESS: writer}, output, interval)
+    return output.spark.read.schema(stream.schema).parquet(output.path(name))
+
+
+def _as_batch_job(apply: Callable[[DataFrame, int], object], output: Output) -> Callable[[DataFrame, int], None]:
+    """A stateful stream turns adaptive execution off for its own plan. What is done with its rows needs it."""
+
+    def adaptively(rows: DataFrame, batch: int) -> None:
         settings = rows.sparkSession.conf
         for_stream = settings.get(_ADAPTIVE)
         settings.set(_ADAPTIVE, output.spark.conf.get(_ADAPTIVE))
@@ -46,8 +78,19 @@ def apply_stream(
         finally:
             settings.set(_ADAPTIVE, for_stream)
 
-    _run(stream.writeStream.outputMode("update").foreachBatch(as_batch_job), output, interval)
-    if not output.files.names(output.path("progress/commits")):
+    return adaptively
+
+
+def apply_stream(
+    stream: DataFrame, output: Output, apply: Callable[[DataFrame, int], object], interval: str | None = None
+) -> None:
+    """Call `apply` with each batch's new or changed rows and its rising number. After a stop, the last may come again.
+
+    If nothing has ever arrived, it gets an empty batch numbered -1, so that its tables exist all the same.
+    """
+    writer = stream.writeStream.outputMode("update").foreachBatch(_as_batch_job(apply, output))
+    _run({_PROGRESS: writer}, output, interval)
+    if not output.files.names(output.path(f"{_PROGRESS}/commits")):
         apply(output.spark.createDataFrame([], stream.schema), -1)
 
 

@@ -16,7 +16,7 @@ from wattloom.sources.inputs import read_input, stream_input
 from wattloom.sources.outputs import Output
 from wattloom.sources.staging import stage
 from wattloom.sources.versioned import DEFAULT_BUCKETS, VERSION, Merging, Partitioning, VersionedTable
-from wattloom.streaming.running import store_stream
+from wattloom.streaming.running import batch_number, store_stream
 
 # An hour's load is the sum of its reports as they first arrived, plus the latest change of each corrected `report`.
 _LOAD_PARTS = Merging(
@@ -54,11 +54,10 @@ def stream_location_load(
     The stored table has a row per location and hour and one per corrected report; `hourly_load` adds them up.
     """
     reports = usable(stream_input(spark, input_dir, "readings", files_per_batch))
-    # In a stream the current time is that of the batch, also when the batch is repeated after a stop.
-    changed = reports.withColumn("batch_time", F.unix_micros(F.current_timestamp())).groupBy(*METER, TIME).agg(
+    changed = reports.withColumn("batch", batch_number()).groupBy(*METER, TIME).agg(
         F.expr(f"max_by({LABEL}, row_id) AS latest_wh"),
-        F.expr(f"max_by({LABEL}, struct(-batch_time, row_id)) AS first_wh"),
-        F.expr("min(batch_time) = max(batch_time) AS is_new"),
+        F.expr(f"max_by({LABEL}, struct(-batch, row_id)) AS first_wh"),
+        F.expr("min(batch) = max(batch) AS is_new"),
     )
     locations = home_lookup(read_input(spark, input_dir, "homes"), "location")
     output = Output(spark, output_dir, "stream_location_load")
