@@ -187,3 +187,70 @@ def test_training_reports_the_rows_without_a_label(run, tmp_path):
     run("train_physics_model", [reading(0, wh) for wh in (1.0, 2.0, 3.0, None, float("inf"))], output=True)
     (report,) = (tmp_path / "out" / "reports").glob("training-*.json")
     assert json.loads(report.read_text()).items() >= {"n_fitted": 3, "n_without_label": 2}.items()
+
+
+def test_levels_of_only_one_side_and_null_get_their_shares(run):
+    requests = [(1, *reading("soon", None, kind="Sockets")), (2, *reading(0, None))]
+    readings = [reading(0), reading(0), reading(0.99, home=9, kind="cooker")]
+    found = run("scoring_level_shift", readings, scoring_rows=requests)
+    assert {row[1:] for row in found if row[0] in ("type", "hour")} == {
+        ("sockets", 2, 1, 0.666667, 0.5, False), ("cooker", 1, 0, 0.333333, 0, False), ("Sockets", 0, 1, 0, 0.5, True),
+        ("0", 3, 1, 1, 0.5, False), (None, 0, 1, 0, 0.5, True),
+    }
+
+
+def test_feature_statistics_describe_labelled_rows_after_filling(run):
+    readings = [reading(0, 10.0), reading(8, 30.0), reading(9, None)]
+    found = {row[0]: row[1:] for row in run("feature_statistics", readings, [observed(8, 40)])}
+    assert len(found) == 44 and found["homeid"] == (2, 1, 0, 1, 1, None)
+    assert found["hour"] == (1, 4, 4, 0, 8, 1) and found["temperature"] == (2, 7, 3, 4, 10, -1)
+
+
+def test_the_baseline_takes_the_latest_earlier_day_at_that_hour(run):
+    readings = [reading(5, 1.0), reading(29.5, 2.0), reading(29.5, -3.0), reading(30, 4.0), reading(53, 5.0)]
+    requests = [(n, *reading(hours, None)) for n, hours in enumerate([53.9, 29, 5.5, "soon"])]
+    assert run("same_hour_baseline", readings, scoring_rows=requests) == {
+        (0, 2, at(29.5), 0), (1, 0, at(5), 1), (2, None, None, None), (3, None, None, None),
+    }
+
+
+def test_a_declared_count_that_is_wrong_or_missing_is_a_mismatch(run):
+    homes = [{"homeid": home, "residents": declared} for home, declared in enumerate([2, 3, None, 0], 1)]
+    persons = [{"personid": n, "homeid": home} for n, home in enumerate([1, 1, 2, 9, None])]
+    found = run("resident_count_mismatches", [reading("soon", None, home=2)] * 2, homes=homes, persons=persons)
+    assert found == {(2, 3, 1, -2, 2), (3, None, 0, None, 0)}
+
+
+def test_a_home_dominates_from_one_percent_of_the_readings_that_name_a_home(run):
+    homes = [1] * 982 + [2] * 10 + [3] * 8 + [None] * 500
+    assert run("dominant_homes", [reading(0, home=home) for home in homes]) == {(1, 982, 1000), (2, 10, 1000)}
+
+
+def test_a_weekly_profile_counts_repeats_and_averages_the_middle_two(run):
+    friday = [reading(0, 1.0), reading(0, 2.0), reading(0.9, -4.0, home=9), reading(168, 9.0)]
+    assert run("weekly_load_profiles", [*friday, reading(73, 5.0), reading(0, None)]) == {
+        (None, "sockets", 4, 0, 4, 2, 2, 1.5), (None, "sockets", 0, 1, 1, 1, 5, 5),
+    }
+
+
+def test_intensity_is_per_metered_hour_and_weighs_rooms_alike(run):
+    rooms = [{"homeid": 1, "roomid": n, "type": "hall", "floorarea": area} for n, area in enumerate([10, 20, 5, 0], 1)]
+    first = [reading(0, 999.0), reading(0, 10.0), reading(0.5, 20.0, kind="cooker"), reading(1, 30.0)]
+    others = [reading(0, 20.0, room=2), reading(0, 55.0, room=3), reading(0, 7.0, room=4), reading(0, 7.0, home=2)]
+    assert run("room_energy_intensity", first + others, rooms=rooms) == {(None, "hall", 3, 5, 3)}
+
+
+def test_temperatures_are_floored_and_activity_goes_by_the_unrounded_hour(run):
+    readings = [reading(6.6, 10.0), reading(7, 20.0), reading(7.4, 40.0), reading(7.5, 5.0), reading(12, 99.0)]
+    assert run("temperature_response", readings, [observed(7, -1), observed(8, 30)]) == {
+        ("sockets", 0, -1, 1, 10, 0), ("sockets", 1, -1, 2, 30, 10), ("sockets", 1, 3, 1, 5, 0),
+    }
+
+
+def test_degree_days_ignore_warm_hours_and_start_again_each_year(run):
+    weather = [observed(-1, 100), observed(0, 160), observed(1, 260), observed(1.5, 0), observed(72, 170)]
+    assert run("heating_degree_days", weather=weather) == {
+        ("A", date(2020, 12, 31), 1, 10, 10, 10, 10, 10),
+        ("A", date(2021, 1, 1), 2, 16, 21, 26, 2, 2),
+        ("A", date(2021, 1, 4), 1, 17, 17, 17, 3, 5),
+    }
