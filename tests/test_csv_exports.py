@@ -70,8 +70,8 @@ def test_one_file_read_by_several_tasks_gives_the_records_of_a_plain_reader(spar
 
 def test_records_are_numbered_across_files_that_may_be_compressed_or_empty(spark, tmp_path):
     first, last = untidy_text(1, 20), untidy_text(2, 20)
-    contents = {"1.csv.gz": gzip.compress(first.encode()), "2.csv": b"", "3.csv": b'\nA,"B\nb",C', "4.csv": last.encode()}
-    for name, content in contents.items():
+    contents = {"1.csv.gz": gzip.compress(first.encode()), "2.csv": b"", "3.csv": b'\nA,"B\nb",C'}
+    for name, content in (contents | {"4.csv": last.encode()}).items():
         (tmp_path / name).write_bytes(content)
     with settings(spark, splits_of(200)):
         cells = read_records(spark, str(tmp_path)).cells

@@ -105,4 +105,5 @@ def test_nested_indicators_get_the_same_weights_without_a_penalty_at_any_width(s
         (weights,) = equations.ridges([RidgeCase(0.0)])
     expected = brute_force.ridge(x, y, 0.0)
     assert (weights.accuracy.method, weights.is_narrow) == (method, direct_width == 2048)
-    np.testing.assert_allclose([weights.intercept, *weights.vector()], [expected.intercept, *expected.weights], atol=1e-5)
+    found = [weights.intercept, *weights.vector()]
+    np.testing.assert_allclose(found, [expected.intercept, *expected.weights], atol=1e-5)

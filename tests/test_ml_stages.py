@@ -49,7 +49,7 @@ def test_the_encoded_recipes_give_the_vectors_of_their_feature_tables(spark, bui
 
 
 def test_the_penalty_can_be_searched_on_vectors_from_elsewhere(spark):
-    rows = spark.range(0, 200, 1, 2).selectExpr("id", "id % 2 AS a", "0 AS b", "0 AS c", f"3D + 8 * (id % 2) AS {LABEL}")
+    rows = spark.range(0, 200, 1, 2).selectExpr("id % 2 AS a", "0 AS b", "0 AS c", f"3D + 8 * (id % 2) AS {LABEL}")
     rows, ridge = VectorAssembler(inputCols=[*"abc"], outputCol="features").transform(rows), RidgeRegression()
     grid = ParamGridBuilder().addGrid(ridge.penalty, [1000.0, 0.0]).build()
     errors = RegressionEvaluator(labelCol=LABEL, predictionCol="predicted")

@@ -126,5 +126,5 @@ def test_a_run_reads_only_its_own_period_of_the_stored_weather(spark, tmp_path,
     monkeypatch.setattr(Lookup, "of", lambda table, *keys: staged.append(table) or stage(table, *keys))
     side = SideStore(spark, f"{tmp_path}/store").side_tables(MEASURES, read_input(spark, folder, "readings"))
     assert side.weather.n_rows == 2 and rows_scanned(staged[-1]) <= 28 * 4
-    with settings(spark, {SIDE_STORE: f"{tmp_path}/store"}), pytest.raises(InputError, match="without other_appliances"):
+    with settings(spark, {SIDE_STORE: f"{tmp_path}/store"}), pytest.raises(InputError, match="other_appliances"):
         enrich_readings(spark, folder)

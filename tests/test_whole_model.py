@@ -47,7 +47,8 @@ def with_extras(inputs: InputFolder) -> Dense:
     plain = dense(inputs, "physics")
     rows = plain.rows
     tariff = np.array([0, 2, 0.5, 0])[rows["row_id"] % 4]
-    extras = [tariff, rows["has_home"] & (rows["homeid"] % 3 == 0), (rows["roomid"] % 7 * 1.5).where(rows["has_room"], 0)]
+    volume = (rows["roomid"] % 7 * 1.5).where(rows["has_room"], 0)
+    extras = [tariff, rows["has_home"] & (rows["homeid"] % 3 == 0), volume]
     return replace(plain, x=np.column_stack([plain.x, *extras]), sources=np.array([*plain.sources, *EXTRAS]))
 
 
@@ -130,10 +131,11 @@ def test_a_year_is_estimated_from_a_prediction_for_every_meter_and_hour(spark, b
     counts = built.frame("usable_readings").groupby(list(METER), as_index=False).size()
     meters = counts[counts["size"] >= 48].merge(built.frame("homes")[["homeid", "location"]])
     pairs = meters.merge(built.frame("hourly_temperatures"), left_on="location", right_on="locationid")
-    pairs = pairs.assign(id=pairs.index, timestamp_local=pairs["date_hour"].astype(str), month=pairs["date_hour"].dt.month)
+    hours = pairs["date_hour"]
+    pairs = pairs.assign(id=pairs.index, timestamp_local=hours.astype(str), month=hours.dt.month)
     rows = built.rows("readings", *SIDE_INPUTS) | {"scoring_rows": pairs.to_dict("records")}
     pairs = pairs.merge(dense(write_tables(tmp_path, rows), "physics").forecast())
-    loads = pairs.groupby(["homeid", "location", "month", "date_hour"], as_index=False)["predicted"].agg(["sum", "size"])
+    loads = pairs.groupby(["homeid", "location", "month", "date_hour"])["predicted"].agg(["sum", "size"]).reset_index()
     expected = loads.groupby(["homeid", "location"], as_index=False).agg(
         n_meters=("size", "max"),
         n_hours=("sum", "size"),

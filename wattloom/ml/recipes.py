@@ -54,8 +54,8 @@ class _RecipeParams(HasOutputCol):
             raise ValueError("set sideDir or sideStore")
         path = self.getOrDefault(source)
         if (key := (spark, source.name, path)) not in self._opened:
-            is_raw = source.name == "sideDir"
-            self._opened[key] = self._prepare(spark, path) if is_raw else SideStore(spark, path).side_tables(self._metrics)
+            store = SideStore(spark, path) if source.name == "sideStore" else None
+            self._opened[key] = store.side_tables(self._metrics) if store else self._prepare(spark, path)
         return self._opened[key]
 
     def _prepare(self, spark: SparkSession, folder: str) -> SideTables:

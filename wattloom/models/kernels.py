@@ -225,4 +225,4 @@ def home_loads(meters: pa.Table, hours: pa.Table) -> pa.Table:
         mean, peak = mean + loads.sum(axis=1) / len(signals), np.maximum(peak, loads.max(axis=1))
     n_hours, n_months = np.full(len(firsts), len(signals)), np.full(len(firsts), len(hours["month"].unique()), np.int32)
     homes = {name: meters[name].take(firsts) for name in ("homeid", "location")}
-    return pa.table(homes | {"n_meters": n_meters, "n_hours": n_hours, "n_months": n_months, "mean": mean, "peak": peak})
+    return pa.table(dict(homes, n_meters=n_meters, n_hours=n_hours, n_months=n_months, mean=mean, peak=peak))

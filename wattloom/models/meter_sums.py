@@ -155,7 +155,8 @@ class MeterSums:
         for name in values.keys() & self.lines.keys():
             values[name] += f" - {self.lines[name].slope} * error_with_{self.lines[name].signal}"
         first = first_indicator(layout)
-        variables = f"array({CONSTANT}), sequence({FIRST_FEATURE}, {first - 1}), transform(indicators, i -> i + {first})"
+        levels = f"transform(indicators, at -> at + {first})"
+        variables = f"array({CONSTANT}), sequence({FIRST_FEATURE}, {first - 1}), {levels}"
         amounts = f"array(residual, {', '.join(values.values())}), array_repeat(residual, size(indicators))"
         lists = meters.selectExpr("group", f"concat({variables}) AS variable", f"concat({amounts}) AS value")
         return lists.select("group", F.inline(F.arrays_zip("variable", "value")))

@@ -48,8 +48,8 @@ def from_vector(rows: DataFrame, column: str, label: str) -> FeatureTable | None
     parts = F.unwrap_udt(vector)
     positions = F.coalesce(parts["indices"], F.transform(parts["values"], lambda _, at: at))
     target = F.col(quoted(label)).cast("double").alias(LABEL)
-    indicators = F.zip_with(positions, parts["values"], lambda at, x: F.when((at >= n_numbers) & (x > 0), at - n_numbers))
-    rows = rows.select(target, vector.alias("vector"), F.array_compact(indicators).alias("indicators"))
+    non_zero = F.zip_with(positions, parts["values"], lambda at, value: F.when(value != 0, at - n_numbers))
+    rows = rows.select(target, vector.alias("vector"), F.filter(non_zero, lambda at: at >= 0).alias("indicators"))
     if numeric := tuple(f"x{at}" for at in range(n_numbers)):
         rows = VectorSlicer(inputCol="vector", outputCol="numbers", indices=list(range(n_numbers))).transform(rows)
         rows = rows.withColumn("numbers", vector_to_array("numbers"))

@@ -39,7 +39,8 @@ def clustered_errors(equations: NormalEquations, penalty: float, scores: DataFra
         for at, name in enumerate(layout.numeric, FIRST_FEATURE):
             wanted[at, band == CONSTANT] = -equations.origin.get(name, 0.0)
         sent = layout.spark.sparkContext.broadcast(inverse.times(wanted))
-        squares = groups.table.mapInArrow(partial(tile_kernels.squared_images, matrix=sent), "column long, total double")
+        kernel = partial(tile_kernels.squared_images, matrix=sent)
+        squares = groups.table.mapInArrow(kernel, "column long, total double")
         variances.append(squares.groupBy("column").sum("total").toArrow().sort_by("column")[1].to_numpy())
         sent.destroy()
     return np.sqrt(np.concatenate(variances)), groups.n_rows

@@ -17,7 +17,7 @@ from wattloom.sources.files import Files
 
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
-    """Spark knows buckets only of catalog tables. The entry is dropped again, which leaves an external table's files."""
+    """Spark knows buckets only of catalog tables. Dropping the entry again leaves an external table's files."""
     name = f"wattloom_{uuid.uuid4().hex}"
     try:
         yield name

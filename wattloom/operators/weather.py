@@ -86,7 +86,7 @@ def attach_weather(rows: DataFrame, weather: Lookup, how: str = "left", sizes: S
 
 @dataclass(frozen=True)
 class WeatherNeeds:
-    """The `places` (location and day number) whose weather some rows need, and those `days`, which a calendar bounds."""
+    """The `places` (location and day) whose weather some rows need, and those `days`, which the calendar bounds."""
 
     places: Lookup
     days: list[int]

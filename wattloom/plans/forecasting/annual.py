@@ -43,7 +43,8 @@ def annual_consumption_estimate(
 
     parts = meters.groupBy("location").agg(F.ceil(F.count("*") / METERS_PER_PART).alias("n_parts"))
     parts = Lookup.of(parts, "location")
-    lines = sums.lines_of(parts.attach(meters, "inner"), weights).withColumn("part", F.expr("pmod(hash(_home), n_parts)"))
+    dealt = parts.attach(meters, "inner").withColumn("part", F.expr("pmod(hash(_home), n_parts)"))
+    lines = sums.lines_of(dealt, weights)
     lines = lines.selectExpr("location", "part", "_home AS homeid", "base", *(f"per_{name}" for name in signals()))
     hours = parts.attach(hours, "inner").withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
     hours = hours.select("location", "part", "month", F.lit(1.0).alias("one"), *signals())

@@ -86,8 +86,8 @@ def score_from_store(
 
     Returns what the run matched and predicted. Repeating a run changes nothing.
     """
-    rows, output = read_input(spark, input_dir, "scoring_rows", extra=True), Output(spark, output_dir, "score_from_store")
-    log = scoring_run(output, run, rows, SideStore(spark, store_dir), model_dir)
+    rows, store = read_input(spark, input_dir, "scoring_rows", extra=True), SideStore(spark, store_dir)
+    log = scoring_run(Output(spark, output_dir, "score_from_store"), run, rows, store, model_dir)
     return local_rows(spark, [(run, *log.values())], f"run string, {_LOG}")
 
 

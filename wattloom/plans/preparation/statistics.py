@@ -51,7 +51,8 @@ def feature_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
     meters = meters.withColumn("label_offset", F.col(f"{LABEL}_mean") - (overall["mean"] or 0.0))
     shared = ["n", "label_offset", f"{LABEL}_variance"]
     constant_in_meter = ("mean", "0D AS variance", "0D AS covariance", "mean AS low", "mean AS high")
-    fixed = meters.unpivot(shared, [quoted(name) for name in recipe.layout.numeric if name not in lines], "feature", "mean")
+    of_meter = [quoted(name) for name in recipe.layout.numeric if name not in lines]
+    fixed = meters.unpivot(shared, of_meter, "feature", "mean")
     fixed = fixed.selectExpr(*shared, "feature", *constant_in_meter, "IF(mean = 0, 0, n) AS nonzero")
     scaled = ", ".join(_scaled_facts(at, *feature) for at, feature in enumerate(lines.items()))
     varying = meters.selectExpr(*shared, f"stack({len(lines)}, {scaled})")
