@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import as_lists, as_struct, begins_run, beyond_second, scramble
 from wattloom.llm.batches import column_function, text_chunks
-from wattloom.llm.scratch import stored
+from wattloom.llm.scratch import Scratch
 from wattloom.llm.spans import SPANS, Spans, join_spans, thinned, without_words
 from wattloom.llm.tables import keyed_texts, row_key, shuffle_partitions, text_of, unused_name, with_fields
 from wattloom.llm.words import NON_SPACE, SECOND_BASE, Words, window_hashes
@@ -23,7 +23,7 @@ _CHUNK_BYTES = 4 * 2**20
 
 
 def remove_repeated_windows(
-    docs: DataFrame, width: int = 50, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, width: int = 50, id_col: str = "doc_id", text_col: str = "text", n_passes: int = 2
 ) -> DataFrame:
     """Remove each word that lies in a run of `width` words which also starts anywhere else, in any document.
 
@@ -33,20 +33,23 @@ def remove_repeated_windows(
     included, stay as they are; long ones are read whole.
 
     Windows are equal if two independent hashes are: one picks the shuffle partition, and the other has 64 bits.
-    A window is thus mistaken with a chance of the windows in one partition over 2**64.
+    A window is thus mistaken with a chance of the windows in one partition over 2**64. The windows are counted
+    in `n_passes` equal shares, each with a scan of its own, so only one share's shuffle is on disk at a time.
     """
     if width < 1:
         raise ValueError("a window needs at least one word")
     key, name = row_key(docs, id_col, text_col), unused_name(docs, "intervals")
-    intervals = stored(thinned(_repeated_windows(keyed_texts(docs, key, text_col), width), width))
+    shares = (_repeated_windows(keyed_texts(docs, key, text_col), width, at, n_passes) for at in range(n_passes))
+    intervals = Scratch(docs.sparkSession).store_all(thinned(windows, width) for windows in shares)
     result = column_function(_cut, _RESULT)(F.struct(text_of(text_col), name))
     return with_fields(join_spans(docs, key, intervals, name), result).drop(name)
 
 
-def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
+def _repeated_windows(texts: DataFrame, width: int, share: int, n_shares: int) -> DataFrame:
     """Windows cross the shuffle in arrays, which take a third of the bytes of rows, and are counted as rows."""
     n_buckets = shuffle_partitions(texts.sparkSession)
-    blocks = texts.mapInArrow(partial(_hash_windows, width=width, n_buckets=n_buckets), _BLOCKS)
+    hashed = partial(_hash_windows, width=width, n_buckets=n_buckets, share=share, n_shares=n_shares)
+    blocks = texts.mapInArrow(hashed, _BLOCKS)
     windows = blocks.repartitionById(n_buckets, F.col("bucket"))
     windows = windows.select("bucket", F.inline(F.arrays_zip("hash", "key", "start", "end")))
     counted = windows.withColumn("n_places", F.count("*").over(Window.partitionBy("hash", "bucket")))
@@ -54,8 +57,10 @@ def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
     return repeated.select("key", "start", F.coalesce("end", F.col("start") + width).alias("end"))
 
 
-def _hash_windows(batches: Iterable[pa.RecordBatch], width: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """All windows, of which two per batch and hash are sent to be counted, however frequent a passage is.
+def _hash_windows(
+    batches: Iterable[pa.RecordBatch], width: int, n_buckets: int, share: int = 0, n_shares: int = 1
+) -> Iterator[pa.RecordBatch]:
+    """One share's windows, of which two per batch and hash are sent to be counted, however frequent a passage is.
 
     Further occurrences are known to repeat. They are merged into intervals with an `end`, and scattered.
     """
@@ -63,6 +68,8 @@ def _hash_windows(batches: Iterable[pa.RecordBatch], width: int, n_buckets: int)
         keys, words = chunk["key"].to_numpy(), Words.of(chunk["text"], NON_SPACE)
         starts = words.windows(width)
         hashes = window_hashes(words.hashes, starts, width)
+        in_share = (hashes >> 32) % n_shares == share
+        starts, hashes = starts[in_share], hashes[in_share]
         known = beyond_second(hashes)
 
         owner, start, end = Spans.merged(words.offsets, starts[known], starts[known] + width).located()
