@@ -75,6 +75,10 @@ MISLEADING = {
     f"""<div class="cookie-banner"><p>{ASIDE}</p></div><article>{TITLE}<p>{FIRST}</p><p><a href=x>Its source</a></p>
     <p>{SECOND}</p></article>{LEGAL}""": f"A title\n{FIRST}\nIts source\n{SECOND}",
     f'<div class="post"><div class="post-header">{TITLE}</div><div class="post-body">{BODY}</div></div>': TEXT,
+    f'<div id="content">{TITLE}{BODY}<div><p>{ASIDE}</p></div><div>Great post, thanks!</div>{LEGAL}</div>': TEXT,
+    f'<main>{MENU}<div>{TITLE}<p>{FIRST}</div><div><p>{SECOND}<p>{FIRST}</div>{MENU}</main>': (
+        f"{TEXT}\n{FIRST}"
+    ),
     f"<article>{TITLE}{BODY}<h3>Comments (4)</h3>{REMARKS}</article>": TEXT,
     f'<main>{TITLE}{BODY}<div class="highlight"><pre>x = 1</pre></div></main>': f"{TEXT}\nx = 1",
     f"<main>{TITLE}{BODY}<div>{BODY * 2}</div></main>": TEXT + f"\n{FIRST}\n{SECOND}" * 2,

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import compress
 from typing import NamedTuple
 
 from wattloom.llm.html_blocks import Block, Element
@@ -19,11 +21,11 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that structure a text from within, so that their content is as much their parent's as their own.
 _INNER_TAGS = HEADINGS.union(
     "blockquote caption dd dl dt figcaption figure header hgroup li ol p pre section".split(),
-    "table tbody td th thead tr ul".split(),
+    "table tbody th thead tr ul".split(),
 )
-_LEGAL_LINE = re.compile(r"^(?:©|\(c\)|copyright\b)|all rights reserved\W*$", re.IGNORECASE)
 _REPLY_HEADING = re.compile(r"[\W\d]*(?:comments?|replies)[\W\d]*", re.IGNORECASE)
-_PROSE_WORDS = 10
+_SENTENCE_ENDS = '.!?"”。'
+_PROSE_WORDS, _LINE_WORDS = 10, 35
 _ALL_LINKS = 0.8
 
 
@@ -74,16 +76,19 @@ class _Outline:
             self.own[block.element] += len(block.text) * (1 - block.link_share)
             self.first.setdefault(block.element, at)
             self.last[block.element] = at
-        self.total, self.titled = self.own.copy(), {e for e in elements if e.tag in ("h1", "main")}
+        self.total, self.headed = self.own.copy(), {e for e in elements if e.tag in ("h1", "main")}
         for element in reversed(elements[1:]):
             if element in self.first:
                 parent = element.parent
                 self.total[parent] += self.total[element]
                 self.first[parent] = min(self.first.get(parent, math.inf), self.first[element])
                 self.last[parent] = max(self.last.get(parent, 0), self.last[element])
-                self.titled |= {parent} if element in self.titled else set()
+                self.headed |= {parent} if element in self.headed else set()
         self.filled = [element for element in elements[1:] if element in self.first]
-        self.entries, self.reach = self._repeated_entries(), self.own.copy()
+        self.entries, self.trust = self._repeated_entries(), self._trust()
+        self.reach = self._reach()
+        tells = (self.trust[block.element] and (block.element.tag in HEADINGS or _is_prose(block)) for block in blocks)
+        self.telling = [*compress(range(len(blocks)), tells), len(blocks)]
         self.core = self._densest()
 
     def begins_with_heading(self, element: Element) -> bool:
@@ -91,7 +96,7 @@ class _Outline:
 
     def is_wrapper(self, element: Element) -> bool:
         """Whether it holds the headline and most of the prose, as a form around a whole page does."""
-        holds_page = element in self.titled and 2 * self.total[element] > self.total[self.elements[0]]
+        holds_page = element in self.headed and 2 * self.total[element] > self.total[self.elements[0]]
         return holds_page and element.tag not in ("aside", "footer", "header", "nav")
 
     def blocks_in(self, element: Element) -> Sequence[Block]:
@@ -114,27 +119,40 @@ class _Outline:
                 kinds[_kind(element)] += [element] * has_byline
         return {element for alike in kinds.values() if len(alike) > 1 for element in alike}
 
-    def _densest(self) -> Element:
-        """Prose counts half with each container that it passes on its way up, and does not get out of a frame.
+    def _trust(self) -> dict[Element, float]:
+        """0 within a frame, and otherwise the less, the more the names from the root down speak of boilerplate."""
+        trust = {self.elements[0]: 1.0}
+        for element in self.filled:
+            is_frame = element.is_frame and not self.is_wrapper(element)
+            trust[element] = trust[element.parent] * (not is_frame) * math.sqrt(1 - self.naming(element))
+        return trust
+
+    def _reach(self) -> Counter:
+        """Each element's prose, which counts half with each container that it passes, and stays within a frame."""
+        reach = self.own.copy()
+        for element in reversed(self.filled):
+            passes = 0.02 if element in self.entries else 1 if element.tag in _INNER_TAGS else 0.5
+            reach[element.parent] += reach[element] * passes * (self.trust[element] > 0) * (1 - self.naming(element))
+        return reach
+
+    def has_title(self, element: Element) -> bool:
+        """Whether a heading comes before all its prose."""
+        at = self.telling[bisect_left(self.telling, self.first[element])]
+        return at <= self.last[element] and self.blocks[at].element.tag in HEADINGS
 
-        An element gains by a heading at its start and by markup that calls it, or what it lies in, the main part.
-        """
+    def _densest(self) -> Element:
+        """An element gains by a title, and by markup that calls it, or what it lies in, the main part."""
         root = self.elements[0]
-        trust, declared, article, reach = {root: 1.0}, {root: 0}, {root: None}, self.reach
+        declared, article = {root: 0}, {root: None}
         for element in self.filled:
-            parent, is_frame = element.parent, element.is_frame and not self.is_wrapper(element)
-            trust[element] = trust[parent] * (not is_frame) * math.sqrt(1 - self.naming(element))
-            declared[element] = max(declared[parent], element.is_main + (element.tag == "article"))
-            article[element] = article[parent] or (element if element.tag == "article" else None)
-        for element in reversed(self.filled):
-            passes = 0.05 if element in self.entries else 1 if element.tag in _INNER_TAGS else 0.5
-            reach[element.parent] += reach[element] * passes * (trust[element] > 0)
+            declared[element] = max(declared[element.parent], element.is_main + (element.tag == "article"))
+            article[element] = article[element.parent] or (element if element.tag == "article" else None)
 
         def score(element: Element) -> float:
-            title = (1 + 2 * self.begins_with_heading(element)) * (1 + 0.25 * (element in self.titled))
-            return math.sqrt(reach[element]) * trust[element] * title * (1 + declared[element])
+            title = (1 + 2 * self.has_title(element)) * (1 + 0.25 * (element in self.headed))
+            return math.sqrt(self.reach[element]) * self.trust[element] * title * (1 + declared[element])
 
-        best = max([root, *(e for e in self.filled if e.tag not in _INNER_TAGS or e.tag == "td")], key=score)
+        best = max([root, *(e for e in self.filled if e.tag not in _INNER_TAGS)], key=score)
         return article[best] or best
 
     def places(self) -> dict[Element, _Place]:
@@ -173,14 +191,15 @@ class _Outline:
         for element in self.filled:
             if element.parent in direct and element.tag in _INNER_TAGS - {"section", "li"}:
                 direct.add(element)
-        prose = [at for at, b in enumerate(self.blocks) if b.element in direct and b.n_words >= _PROSE_WORDS]
+        prose = [at for at, block in enumerate(self.blocks) if block.element in direct and _is_prose(block)]
         if not prose or self.core.tag == "article":
             return set(), set()
         later = {e for e in self.filled if self.first[e] > prose[-1] and not self.begins_with_heading(e)}
         # A container with more prose of its own than all before it is the body after a lead.
-        lead = sum(len(self.blocks[at].text) for at in prose) * (len(prose) > 1)
+        lead = sum(len(self.blocks[at].text) for at in prose) * min(len(prose) / 2, 1)
         appended = {e for e in later if e.parent in direct and e.tag not in _INNER_TAGS and self.reach[e] < lead}
-        return appended, later & self.entries
+        is_closing_note = self.core.tag == "main" and sum(len(self.blocks_in(element)) for element in appended) == 1
+        return set() if is_closing_note else appended, later & self.entries
 
     def under_reply_headings(self) -> set[int]:
         """The blocks from a heading such as "3 comments" up to the next heading."""
@@ -193,7 +212,7 @@ class _Outline:
 
     def headline(self, places: dict[Element, _Place]) -> int | None:
         """For a core without a title, the nearest h1 before it, or else the heading right before it."""
-        if self.begins_with_heading(self.core):
+        if self.has_title(self.core):
             return None
         start = self.first[self.core]
         for at in reversed(range(start)):
@@ -203,6 +222,17 @@ class _Outline:
         return None
 
 
+def _is_prose(block: Block) -> bool:
+    least = _PROSE_WORDS // 2 if block.text[-1] in _SENTENCE_ENDS else _PROSE_WORDS
+    n_own_words = block.n_words * (1 - block.link_share)
+    return n_own_words >= least and block.element.tag not in HEADINGS and not _is_legal_line(block)
+
+
+def _is_legal_line(block: Block) -> bool:
+    text = block.text.lower() if block.n_words <= _LINE_WORDS else ""
+    return text.startswith(("©", "(c) ", "copyright ")) or text.rstrip(".").endswith("all rights reserved")
+
+
 def _kind(element: Element) -> tuple:
     return element.parent, element.tag, element.classes
 
@@ -213,8 +243,8 @@ def block_features(elements: Sequence[Element], blocks: Sequence[Block]) -> list
     page = _Outline(elements, blocks)
     places = page.places()
     headline, everything = page.headline(places), page.total[elements[0]] or 1
-    is_sure = page.core.is_main or page.begins_with_heading(page.core) or headline is not None
-    is_sure |= sum(block.n_words >= _PROSE_WORDS for block in page.blocks_in(page.core)) > 1
+    is_sure = page.core.is_main or page.has_title(page.core) or headline is not None
+    is_sure |= sum(map(_is_prose, page.blocks_in(page.core))) > 1
     replies = page.under_reply_headings()
 
     def described(at: int, block: Block) -> Features:
@@ -224,10 +254,10 @@ def block_features(elements: Sequence[Element], blocks: Sequence[Block]) -> list
             length=math.log1p(block.n_words),
             link_share=block.link_share,
             is_all_links=block.link_share > _ALL_LINKS and element.tag != "h1",
-            ends_sentence=block.text[-1] in '.!?"”。',
+            ends_sentence=block.text[-1] in _SENTENCE_ENDS,
             is_paragraph=element.tag in ("p", "blockquote", "pre"),
             is_heading=element.tag in HEADINGS,
-            is_legal_line=is_late and bool(_LEGAL_LINE.search(block.text)),
+            is_legal_line=is_late and _is_legal_line(block),
             density=page.total[element.parent or element] / everything,
             in_core=place.in_core,
             in_sure_core=place.in_core and is_sure,

@@ -38,7 +38,7 @@ PRIOR_WEIGHTS = Features(
     in_sure_core=3.0,
     is_headline=7.0,
     beside_article=-1.5,
-    is_appended=-9.0,
+    is_appended=-11.0,
     in_entry=-10.0,
     in_frame=-13.0,
     named_boilerplate=-13.0,
