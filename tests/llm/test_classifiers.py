@@ -72,6 +72,7 @@ def test_plain_english_falls_on_the_right_side(spark, data_root, is_fitted):
     harmless = [
         "Tell me where you live.", "The whole day.", "You are getting closer.", "Your banker lost a batch of idioms.",
         "You look apathetic on the lower pitch.", "You are not an idiot.", "He was called a loser at school.",
+        "Your screws are looser than ever.", "Whose chore is it? A lover of wordless songs.",
         f'The review ran: "{"and so on " * 30}a worthless, stupid book{" and so on" * 30}".',
     ]
     tables = (spark.read.parquet(str(data_root / "sf0.1" / f"{name}.parquet")) for name in ("documents", "labels"))

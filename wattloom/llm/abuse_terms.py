@@ -78,7 +78,7 @@ def sounds_like(word: str, term: str) -> bool:
         letters = spelling.translate(_SAME_SOUND)
         if len(term) >= _LEAST_LETTERS_WITHOUT_VOWELS:
             letters = letters[0] + re.sub("[aeiou]", "", letters[1:])
-        return re.sub(r"(.)\1+", r"\1", letters).removesuffix("s")
+        return re.sub(r"([^aeiou])\1+|(.)\2+$", r"\1\2", letters).removesuffix("s")
 
     return "*" in word or sounds(word) == sounds(term)
 
