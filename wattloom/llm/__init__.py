@@ -1,4 +1,4 @@
-"""Preparing text for training language models: extraction, filtering, deduplication, formatting and tokenizing.
+"""Preparing text for language models: extraction, filtering, deduplication, search, formatting, tokenizing.
 
 These rules hold for every operator here:
 

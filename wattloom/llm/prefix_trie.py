@@ -77,7 +77,8 @@ class PrefixTrie:
         pieces = self.ends.selectExpr("conv_id", "depth", "array_join(conv_ids, ',') AS ids", "conv_ids[0] AS first")
         pieces = pieces.repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", "first")
         digests = pieces.mapInArrow(_digests, "conv_id long, depth long, ends_sha256 string")
-        return self.nodes.join(digests, ["conv_id", "depth"], "left").fillna({"ends_sha256": sha256().hexdigest()})
+        nodes = self.nodes.join(digests, ["conv_id", "depth"], "left").fillna({"ends_sha256": sha256().hexdigest()})
+        return nodes.select(*nodes.drop("n_words").columns, "n_words")
 
 
 def _steps(turns: DataFrame, conversations: DataFrame) -> DataFrame:
