@@ -162,6 +162,7 @@ def test_a_tree_recovers_steps_in_both_physics_terms(spark, tmp_path):
         "homes": [{"homeid": 1}],
         "persons": [{"homeid": 1, "personid": 1}],
         "weather": [],
+        "appliances": [],
     }
     assert sorted(values(fitting.pluggable_estimator(spark, write_tables(tmp_path, tables).path))) == [*enumerate(used)]
 

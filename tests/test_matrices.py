@@ -5,13 +5,17 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 
 from tests.support import brute_force
 from tests.support.compare import assert_same, values
 from tests.support.limits import settings
 from wattloom.features.table import FeatureTable
 from wattloom.models.equations import NormalEquations, RidgeCase
+from wattloom.models.linear import Lasso, Ridge
 from wattloom.models.matrix import MatrixModel, MatrixSums
+from wattloom.models.mllib import MLlibRegressor
+from wattloom.models.regressor import FeatureMismatch, Regressor
 from wattloom.models.tiles import HeldMatrix, TiledMatrix, gram_of_rows, ridge_of_sums
 from wattloom.plans.forecasting.matrices import forecast_matrix
 from wattloom.schemas import LABEL
@@ -74,11 +78,25 @@ def test_a_vector_of_a_thousand_features_is_fitted_saved_and_scored_as_one_colum
     assert_same(forecast_matrix(spark, tmp_path / "later", model_dir=f"{tmp_path}/out/models"), expected, atol=1e-6)
 
 
+def test_a_ready_matrix_goes_through_the_interface_of_all_regressors(spark, tmp_path):
+    x, y = collinear(100)
+    features = FeatureTable.from_columns(matrix(spark, x[:, :5], y), ["x"])
+    expected = pd.DataFrame({"id": range(100), "predicted": brute_force.ridge(x[:, :5], y, 0.0).predict(x[:, :5])})
+    for name, regressor in {"ridge": Ridge(0.0), "mllib": MLlibRegressor(LinearRegression())}.items():
+        regressor.fit(features).save(f"{tmp_path}/{name}")
+        scored = Regressor.load(spark, f"{tmp_path}/{name}").predict(features)
+        assert_same(scored.select("id", "predicted"), expected, atol=1e-5)
+    with pytest.raises(FeatureMismatch, match="differ"):
+        regressor.predict(FeatureTable.from_columns(matrix(spark, x, y), ["x"]))
+    with pytest.raises(FeatureMismatch, match="columns of their own"):
+        Lasso().fit(features)
+
+
 def test_unknown_features_are_zero_and_rows_without_a_label_are_left_out(spark):
     rows = [(0, [None], 1.0), (1, [np.inf], 1.0), (2, [2.0], 5.0), (3, [-9.0], None), (4, [4.0], np.nan)]
     rows = local_rows(spark, rows, SCHEMA)
     assert values(MatrixSums.of(rows, "x").ridge(0).predict(rows, "x"), "predicted") == pytest.approx([1, 1, 5, 0, 9])
-    assert values(MatrixSums.of(rows.where("id > 2"), "x").ridge().predict(rows, "x"), "predicted") == [0] * 5
+    assert values(MatrixSums.of(rows.where("id > 2"), "x").ridge(10).predict(rows, "x"), "predicted") == [0] * 5
 
 
 @pytest.mark.parametrize("other", [[1.0], None])

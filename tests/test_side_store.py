@@ -22,7 +22,7 @@ from wattloom.operators.weather import MEASURES, hourly
 from wattloom.plans.forecasting.physics import physics_forecast, score_saved_model
 from wattloom.plans.forecasting.store import publish_side_store, score_from_feature_store, score_from_store
 from wattloom.plans.preparation.enrichment import enrich_readings
-from wattloom.plans.steps.joins import join_weather_nearest_hour
+from wattloom.plans.steps.joins import join_residents, join_rooms, join_weather_nearest_hour
 from wattloom.schemas import TIME
 from wattloom.session import SIDE_STORE
 from wattloom.sources.inputs import InputError, read_input
@@ -85,6 +85,14 @@ def test_without_broadcasts_a_later_job_shuffles_only_its_own_rows(spark, built,
     assert_same(scored, dense(built, "physics").forecast(), atol=1e-6)
 
 
+@pytest.mark.parametrize("job", [join_rooms, join_residents])
+def test_a_single_join_with_the_store_has_one_shuffle(spark, built, published, only_rows, tiny_limits, job):
+    with settings(spark, {SIDE_STORE: f"{published}/store"}):
+        joined = job(spark, only_rows)
+    assert ["row_id" in names for names in shuffled_columns(joined)] == [True]
+    assert_same(joined, built.table(job.__name__))
+
+
 @pytest.mark.parametrize("hot_key", ["7", "-1", "NULL"])
 def test_a_home_with_half_of_all_rows_is_still_split(spark, tmp_path, hot_key):
     homes = spark.range(900).selectExpr("id AS homeid", "string(id % 9) AS `a.b`")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.features.vocabulary import Vocabulary, count_uses
+from wattloom.functions.arrays import as_array, is_packed
 from wattloom.functions.numbers import is_finite
 from wattloom.functions.sql_text import quoted
 from wattloom.operators.columns import as_features
@@ -19,6 +20,8 @@ from wattloom.session import together
 from wattloom.sources.files import Files
 from wattloom.sources.outputs import Output
 
+MAX_DENSE_COLUMNS = 10_000
+
 _SHAPE = "_shape.json"
 
 
@@ -30,10 +33,14 @@ def first_values(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:
 
 @dataclass(frozen=True, eq=False)
 class Layout:
-    """The features of a table: its numeric columns in order, then the indicators of its vocabulary."""
+    """The features of a table: its numeric columns in order, then the indicators of its vocabulary.
+
+    In a ready matrix the numeric features are no columns, but the positions of the one column `packed`.
+    """
 
     numeric: tuple[str, ...]
     vocabulary: Vocabulary
+    packed: str | None = None
 
     @classmethod
     def of_numbers(cls, spark: SparkSession, numeric: Sequence[str]) -> Layout:
@@ -60,7 +67,7 @@ class Layout:
         words = self.vocabulary
         if listing or words.wide_columns:
             words.named().write.parquet(f"{path}/indicators")
-        content = {"numeric": self.numeric, "sizes": words.sizes, "inline": words.inline}
+        content = {"numeric": self.numeric, "sizes": words.sizes, "inline": words.inline, "packed": self.packed}
         Files(self.spark).write_json(f"{path}/layout.json", content)
 
     @classmethod
@@ -70,7 +77,7 @@ class Layout:
             words = Vocabulary.of_levels(spark, saved["inline"])
         else:
             words = Vocabulary(saved["sizes"], saved["inline"], spark.read.parquet(f"{path}/indicators"))
-        return cls(tuple(saved["numeric"]), words)
+        return cls(tuple(saved["numeric"]), words, saved.get("packed"))
 
 
 @dataclass(frozen=True, eq=False)
@@ -87,11 +94,25 @@ class FeatureTable:
 
     @classmethod
     def from_columns(cls, rows: DataFrame, numeric: Sequence[str], encoded: Sequence[str] = ()) -> FeatureTable:
-        """Use columns of any table as features, learning the levels of the `encoded` text columns from it."""
+        """Use columns of any table as features, learning the levels of the `encoded` text columns from it.
+
+        An array or ML vector is a ready matrix, and has to be the only feature column.
+        """
+        if any(is_packed(rows, name) for name in numeric):
+            if len(numeric) > 1 or encoded:
+                raise ValueError("an array or vector has to hold all the features")
+            return cls.from_matrix(rows, *numeric)
         if LABEL in numeric:
             raise ValueError(f"{LABEL} is the label and cannot be a feature")
         return cls.in_layout(rows, Layout(tuple(numeric), Vocabulary.fit(encoded, count_uses(rows, *encoded))))
 
+    @classmethod
+    def from_matrix(cls, rows: DataFrame, column: str) -> FeatureTable:
+        """For `Ridge` and the regressors of MLlib. The first row gives the width, which all others must have."""
+        (width,) = rows.select(F.array_size(as_array(rows, column))).dropna().first() or (0,)
+        names = tuple(f"{column}[{at}]" for at in range(width))
+        return cls.in_layout(rows, replace(Layout.of_numbers(rows.sparkSession, names), packed=column))
+
     @classmethod
     def in_layout(cls, rows: DataFrame, layout: Layout) -> FeatureTable:
         """Bring a table with the layout's columns into that layout. What is no finite number becomes 0."""
@@ -117,6 +138,8 @@ class FeatureTable:
     def dense(self) -> DataFrame:
         """The rows with a named 0/1 column for each indicator, for tools that need a plain matrix."""
         words = self.layout.vocabulary
+        if words.width > MAX_DENSE_COLUMNS:
+            raise ValueError(f"{words.width} indicators are too many for a column each; use `design` or a vector")
         kept = [name for name in self.rows.columns if name != "indicators" and name not in words.sizes]
         taken, flags = {name.lower() for name in kept}, []
         for position, name in sorted(words.named().select("position", "feature").collect()):

@@ -78,6 +78,7 @@ class _RecipeModel(StoredModel):
 
 
 class _PhysicsParams(_RecipeParams):
+    only = Param(Params._dummy(), "only", "if set, the only numeric features to make", TypeConverters.toListString)
     _metrics = MEASURES
 
     def _prepare(self, spark: SparkSession, folder: str) -> SideTables:
@@ -88,8 +89,8 @@ class PhysicsFeatures(_PhysicsParams, Estimator, DefaultParamsReadable, DefaultP
     """Learns the floor-area median and the vocabulary of the physics recipe."""
 
     def _fit(self, dataset: DataFrame) -> PhysicsFeaturesModel:
-        model = self._handed_to(PhysicsFeaturesModel())
-        model.recipe = PhysicsRecipe.fit(_sources(dataset), self._side_tables(dataset.sparkSession))
+        model, only = self._handed_to(PhysicsFeaturesModel()), self.extractParamMap().get(self.only)
+        model.recipe = PhysicsRecipe.fit(_sources(dataset), self._side_tables(dataset.sparkSession), only)
         return model
 
 

@@ -124,7 +124,12 @@ class ConsumptionModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str, side: SideTables | None) -> ConsumptionModel:
         """Read a saved model. It needs the current side tables, but no training row."""
-        regressor = Regressor.load(spark, path)
+        return cls.around(Regressor.load(spark, path), path, side)
+
+    @classmethod
+    def around(cls, regressor: Regressor, path: str, side: SideTables | None) -> ConsumptionModel:
+        """The saved model whose regressor has been read already."""
+        spark = regressor.layout.spark
         if not Files(spark).exists(f"{path}/recipe"):
             return cls(None, regressor)
         if side is None:

@@ -14,6 +14,7 @@ from wattloom.features.table import FeatureTable
 from wattloom.functions.sql_text import quoted
 from wattloom.models import kernels
 from wattloom.models.equations import NormalEquations
+from wattloom.models.matrix import MatrixSums
 from wattloom.models.regressor import Regressor
 from wattloom.models.sparse import SparseProblem
 from wattloom.models.weights import MAX_STEPS, Accuracy, LinearWeights
@@ -72,7 +73,7 @@ class LeastSquares(LinearRegressor):
 
 
 class Ridge(LeastSquares):
-    """Minimises Σ(label − b − x·w)² + penalty·Σw², for any number of indicators.
+    """Minimises Σ(label − b − x·w)² + penalty·Σw², for any number of indicators or a ready matrix of any width.
 
     Features are unscaled and b is unpenalised. `without` names features or encoded columns to ignore.
     """
@@ -85,6 +86,16 @@ class Ridge(LeastSquares):
     def settings(self) -> dict:
         return {"penalty": self.penalty, "without": self.without}
 
+    @property
+    def takes_matrix(self) -> bool:
+        return not self.without
+
+    def _learn(self, train: FeatureTable) -> None:
+        if not self.layout.packed:
+            return super()._learn(train)
+        fit = MatrixSums.of(train.rows, self.layout.packed).ridge(self.penalty)
+        self.weights = fit.accuracy and LinearWeights.of_vector(self.layout, fit.intercept, fit.weights, fit.accuracy)
+
     def _solve(self, equations: NormalEquations, segments: Collection[int] | None) -> LinearWeights:
         return equations.ridge(self.penalty, segments, self.without)
 

@@ -5,55 +5,33 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from wattloom.functions.numbers import at_least_zero, is_finite
-from wattloom.functions.sql_text import double_array, quoted
-from wattloom.models.linear import DEFAULT_PENALTY
+from wattloom.functions.arrays import as_array, if_of_width, is_packed, weighted_sum
+from wattloom.functions.numbers import is_finite
+from wattloom.functions.sql_text import quoted
 from wattloom.models.regressor import FeatureMismatch
 from wattloom.models.tiles import SquareMatrix, gram_of_rows, ridge_of_sums
 from wattloom.models.variables import CONSTANT, FIRST_FEATURE, TARGET
+from wattloom.models.weights import Accuracy
 from wattloom.schemas import LABEL, PREDICTED
 from wattloom.sources.files import Files
 
 
-def _is_vector(rows: DataFrame, column: str) -> bool:
-    kind = rows.select(quoted(column)).schema[0].dataType
-    if not isinstance(kind, (ArrayType, VectorUDT)):
-        raise FeatureMismatch(f"{column} is {kind.simpleString()}, not an array or a vector")
-    return isinstance(kind, VectorUDT)
-
-
-def _of_width(value: Column, size: Column, width: int) -> Column:
-    complaint = F.format_string(f"a row has %s features, but the model has {width}", size)
-    return F.when(size == width, value).otherwise(F.raise_error(complaint))
-
-
 @dataclass(frozen=True, eq=False)
 class MatrixModel:
     """An intercept and a weight per position. Without `weights`, nothing has been learned and all predictions are 0."""
 
     intercept: float = 0.0
     weights: np.ndarray | None = None
+    accuracy: Accuracy | None = None
 
     def predict(self, rows: DataFrame, features: str, column: str = PREDICTED) -> DataFrame:
         """Add the prediction, raised to 0 if negative. A row of another width, or of none, fails the job."""
         if self.weights is None:
             return rows.withColumn(column, F.lit(0.0))
-        values, weights = F.col(quoted(features)), F.expr(double_array(self.weights))
-        if _is_vector(rows, features):
-            vector = F.unwrap_udt(values)
-            values, size = vector["values"], F.coalesce(vector["size"], F.size(vector["values"]))
-            used = F.coalesce(F.transform(vector["indices"], lambda at: weights[at]), weights)
-        else:
-            values, size, used = values.cast("array<double>"), F.array_size(values), weights
-        terms = F.zip_with(values, used, lambda value, weight: F.when(is_finite(value), value * weight).otherwise(0.0))
-        estimate = F.aggregate(terms, F.lit(float(self.intercept)), lambda total, term: total + term, at_least_zero)
-        return rows.withColumn(column, _of_width(estimate, size, len(self.weights)))
+        return rows.withColumn(column, F.greatest(weighted_sum(rows, features, self.intercept, self.weights), F.lit(0)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         weights = None if self.weights is None else self.weights.tolist()
@@ -78,8 +56,9 @@ class MatrixSums:
 
         A feature that is no finite number counts as 0.
         """
-        values, target = F.col(quoted(features)), F.col(quoted(label)).cast("double")
-        values = vector_to_array(values) if _is_vector(rows, features) else values.cast("array<double>")
+        if not is_packed(rows, features):
+            raise FeatureMismatch(f"{features} is neither an array nor a vector")
+        values, target = as_array(rows, features), F.col(quoted(label)).cast("double")
         rows, variables = rows.where(is_finite(target)), F.concat(F.array(F.lit(1.0), target), values)
         if (first := rows.select(variables).first()) is None:
             return cls()
@@ -88,14 +67,15 @@ class MatrixSums:
         # Measuring from one row keeps the precision of features far from 0, and makes constant ones exactly 0.
         origin = np.nan_to_num(np.array(first[0], float), posinf=0, neginf=0)
         origin[CONSTANT] = 0
-        checked = _of_width(variables, F.array_size(values), len(origin) - FIRST_FEATURE)
+        checked = if_of_width(variables, F.array_size(values), len(origin) - FIRST_FEATURE)
         return cls(gram_of_rows(rows.select(checked.alias("variables")), origin), origin)
 
-    def ridge(self, penalty: float = DEFAULT_PENALTY) -> MatrixModel:
+    def ridge(self, penalty: float) -> MatrixModel:
         """Minimise Σ(label − b − x·w)² + penalty·Σw². Among the minima of collinear features, the least Σw² wins."""
         if not penalty >= 0:
             raise ValueError(f"the penalty must be at least 0, not {penalty}")
         if self.products is None:
             return MatrixModel()
-        intercept, weights, _ = ridge_of_sums(self.products, penalty)
-        return MatrixModel(float(intercept + self.origin[TARGET] - self.origin[FIRST_FEATURE:] @ weights), weights)
+        intercept, weights, accuracy = ridge_of_sums(self.products, penalty)
+        shift = self.origin[TARGET] - self.origin[FIRST_FEATURE:] @ weights
+        return MatrixModel(float(intercept + shift), weights, accuracy)

@@ -93,7 +93,8 @@ class MeterSums:
 
         The recipe is learned from all the readings, and `only` is as for `PhysicsRecipe.fit`.
         """
-        own = [name for name in undeclared(readings).columns if only is None or name in only]
+        readings = readings.drop(*(name for name in undeclared(readings).columns if only and name not in only))
+        own = undeclared(readings).columns
 
         def summed() -> tuple[Staged, dict]:
             rows = labelled_signals(readings, side).withColumn("segment", F.lit(0) if segment is None else segment)

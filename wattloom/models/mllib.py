@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSlicer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.features.table import FeatureTable, Layout
 from wattloom.features.vocabulary import Vocabulary
+from wattloom.functions.arrays import as_array
+from wattloom.functions.numbers import finite_or_null
 from wattloom.functions.sql_text import quoted
 from wattloom.models.regressor import Regressor
 from wattloom.schemas import LABEL
@@ -21,6 +23,9 @@ _SIZES = "wattloom_sizes"
 
 def with_vector(features: FeatureTable, column: str = "features") -> DataFrame:
     """Add an ML vector that holds the numeric features and then a 0 or 1 for each indicator."""
+    if features.layout.packed:
+        values = F.transform(as_array(features.rows, features.layout.packed), lambda x: F.zeroifnull(finite_or_null(x)))
+        return features.rows.withColumn(column, array_to_vector(values))
     spans = list(features.layout.vocabulary.spans.values())
     numbers = {f"_number_{at}": F.col(quoted(name)) for at, name in enumerate(features.layout.numeric)}
     indices, blocks = ([f"_{kind}_{at}" for at in range(len(spans))] for kind in ("index", "block"))
@@ -60,6 +65,8 @@ def from_vector(rows: DataFrame, column: str, label: str) -> FeatureTable | None
 class MLlibRegressor(Regressor):
     """Wraps an estimator such as `GBTRegressor()`. Its column parameters are set here."""
 
+    takes_matrix = True
+
     def __init__(self, estimator: Estimator | None = None):
         self.estimator = estimator
         self.model: PipelineModel | None = None
@@ -70,7 +77,8 @@ class MLlibRegressor(Regressor):
 
     def _learn(self, train: FeatureTable) -> None:
         # Estimators read their input several times, so the joins behind it are run once first.
-        rows = stage_columnar(train.rows.selectExpr(LABEL, "indicators", *map(quoted, train.layout.numeric)))
+        sources = [train.layout.packed] if train.layout.packed else train.layout.numeric
+        rows = stage_columnar(train.rows.selectExpr(LABEL, "indicators", *map(quoted, sources)))
         estimator = self.estimator.copy().setParams(featuresCol="_vector", labelCol=LABEL, predictionCol="_estimate")
         vectors = with_vector(FeatureTable(rows, train.layout), "_vector")
         self.model = None if rows.isEmpty() else Pipeline(stages=[estimator]).fit(vectors)

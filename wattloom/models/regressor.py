@@ -29,11 +29,14 @@ class Regressor(ABC):
 
     _kinds: ClassVar[dict[str, type[Regressor]]] = {}
     layout: Layout | None = None
+    takes_matrix = False
 
     def __init_subclass__(cls) -> None:
         Regressor._kinds[cls.__name__] = cls
 
     def fit(self, train: FeatureTable) -> Self:
+        if train.layout.packed and not self.takes_matrix:
+            raise FeatureMismatch(f"this {type(self).__name__} needs its features in columns of their own")
         self.layout = train.layout
         self._learn(replace(train, rows=labelled(train.rows)))
         return self

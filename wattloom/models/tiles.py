@@ -192,7 +192,8 @@ def gram_of_entries(entries: DataFrame, size: int) -> SquareMatrix:
     places = (f"CAST({at} DIV {tile} AS INT) AS {at}" for at in "ij")
     cells = entries.select("i", "j", "total").union(below).union(corners)
     cells = cells.selectExpr(*places, f"struct(i % {tile} * {tile} + j % {tile} AS position, total) AS cell")
-    lists = cells.groupBy("i", "j").agg(F.collect_list("cell").alias("all")).select("i", "j", "all.position", "all.total")
+    lists = cells.groupBy("i", "j").agg(F.collect_list("cell").alias("cells"))
+    lists = lists.select("i", "j", "cells.position", "cells.total")
     tiles = lists.mapInArrow(partial(kernels.filled, tile=tile), _TILES)
     return _of_upper_triangle(tiles, size, tile)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wattloom.features.table import Layout
 from wattloom.features.vocabulary import Vocabulary
+from wattloom.functions.arrays import weighted_sum
 from wattloom.functions.sql_text import double_array, double_literal, quoted
 from wattloom.models.variables import in_spans
 from wattloom.operators.lookup import Lookup
@@ -115,6 +116,8 @@ class LinearWeights:
 
     def score(self, rows: DataFrame, column: str) -> DataFrame:
         """Add `column`: the intercept plus the weighted features, which may be negative."""
+        if self.layout.packed:
+            return rows.withColumn(column, weighted_sum(rows, self.layout.packed, self.intercept, self.numeric))
         terms = [double_literal(self.intercept)]
         terms += [f"{double_literal(w)} * {quoted(name)}" for name, w in zip(self.layout.numeric, self.numeric) if w]
         if not self.is_narrow:

@@ -94,8 +94,9 @@ class WeatherNeeds:
     @classmethod
     def of(cls, rows: DataFrame, homes: Lookup) -> WeatherNeeds:
         day = F.floor(nearest_hour_number(TIME) / 24).alias("_day")
-        located = homes.only("location AS _place").attach(with_parsed_time(rows).select("homeid", day).distinct())
-        places, seen = stage_with(located.select("_place", "_day").distinct().dropna(), days=F.collect_set("_day"))
+        located = homes.only("location").attach(with_parsed_time(rows).select("homeid", day).distinct())
+        places = located.selectExpr("location AS _place", "_day").distinct().dropna()
+        places, seen = stage_with(places, days=F.collect_set("_day"))
         return cls(Lookup.of(places, "_place", "_day"), sorted(seen["days"]))
 
     def observations(self, weather: DataFrame) -> DataFrame:

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.features.physics import open_physics_inputs, with_physics_terms
 from wattloom.features.table import FeatureTable
+from wattloom.ml.recipes import PhysicsFeatures
+from wattloom.ml.regression import FloorAtZero
 from wattloom.models.consumption import ConsumptionModel, own_numbers
 from wattloom.models.linear import DEFAULT_PENALTY, Ridge
-from wattloom.models.mllib import MLlibRegressor
-from wattloom.models.regressor import Regressor
 from wattloom.operators.enrich import SideTables
-from wattloom.operators.readings import stacked
-from wattloom.schemas import PREDICTED, SCORE, TRAIN
+from wattloom.operators.readings import labelled, stacked
+from wattloom.schemas import LABEL, PREDICTED, SCORE, TRAIN
 from wattloom.sources.inputs import read_input, read_inputs
+from wattloom.sources.outputs import Output
 
 PHYSICS_TERMS = ("physics_heat_loss", "physics_activity")
 
@@ -26,10 +28,6 @@ def _two_terms(spark: SparkSession, input_dir: str) -> FeatureTable:
     return FeatureTable.from_columns(with_physics_terms(rows, side), PHYSICS_TERMS)
 
 
-def _forecast(regressor: Regressor, features: FeatureTable) -> DataFrame:
-    return regressor.fit(features.split(TRAIN)).predict(features.split(SCORE)).selectExpr("row_id AS id", PREDICTED)
-
-
 def fallback_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """The features that each reading has when there are no side tables."""
     features = own_numbers(read_input(spark, input_dir, "readings"))
@@ -48,12 +46,25 @@ def ridge_fit(spark: SparkSession, input_dir: str, penalty: float = DEFAULT_PENA
 
 def ridge_predict(spark: SparkSession, input_dir: str, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """Every scoring row predicted by ridge on the two physics terms."""
-    return _forecast(Ridge(penalty), _two_terms(spark, input_dir))
-
-
-def pluggable_estimator(spark: SparkSession, input_dir: str, max_depth: int = 5) -> DataFrame:
-    """Every scoring row predicted by a decision tree from `pyspark.ml` in the place of ridge."""
-    return _forecast(MLlibRegressor(DecisionTreeRegressor(maxDepth=max_depth, seed=0)), _two_terms(spark, input_dir))
+    features = _two_terms(spark, input_dir)
+    scored = Ridge(penalty).fit(features.split(TRAIN)).predict(features.split(SCORE))
+    return scored.selectExpr("row_id AS id", PREDICTED)
+
+
+def pluggable_estimator(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_depth: int = 5
+) -> DataFrame:
+    """Every scoring row predicted by a saved `pyspark.ml` pipeline of the physics terms and a decision tree."""
+    tables = read_inputs(spark, input_dir, "readings", "scoring_rows")
+    train, output = labelled(tables["readings"]), Output(spark, output_dir, "pluggable_estimator")
+    if train.isEmpty():
+        return unfitted_predict(spark, input_dir)
+    recipe = PhysicsFeatures(sideDir=str(input_dir), only=[*PHYSICS_TERMS, "floorarea", "num_residents"])
+    tree = DecisionTreeRegressor(labelCol=LABEL, predictionCol=PREDICTED, maxDepth=max_depth, seed=0)
+    with output.drafting("pipeline") as draft:
+        Pipeline(stages=[recipe, tree, FloorAtZero(predictionCol=PREDICTED)]).fit(train).save(draft)
+    model = PipelineModel.load(output.path("pipeline"))
+    return model.transform(tables["scoring_rows"].drop(PREDICTED)).select("id", PREDICTED)
 
 
 def unfitted_predict(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.operators.enrich import SideTables, with_carried_weather
 from wattloom.operators.homes import home_totals, with_room_type, with_zero_counts
 from wattloom.operators.lookup import Lookup
 from wattloom.operators.readings import tagged
+from wattloom.operators.side_store import SideStore
 from wattloom.operators.weather import MEASURES, METRICS, first_observations
-from wattloom.schemas import ROOM, TRAIN
+from wattloom.schemas import ROOM, TRAIN, attributes
 from wattloom.sources.inputs import read_input, read_inputs
 
 
@@ -38,35 +41,43 @@ def weather_pivot(spark: SparkSession, input_dir: str) -> DataFrame:
     return first_observations(read_input(spark, input_dir, "weather"))
 
 
-def _joined(spark: SparkSession, input_dir: str, side_table: DataFrame, *keys: str) -> DataFrame:
+def _joined(spark: SparkSession, input_dir: str, source: str, columns: Sequence[str]) -> DataFrame:
+    """The readings with the columns that come from one side table, or from the session's store in its place."""
+    if store := SideStore.of_session(spark, [source]):
+        side = store.side_tables()
+        lookup = side.rooms if source == "rooms" else side.homes
+    elif source == "rooms":
+        lookup = Lookup.of(with_room_type(read_input(spark, input_dir, source)), *ROOM)
+    else:
+        table = read_input(spark, input_dir, source)
+        lookup = Lookup.of(table if source == "homes" else home_totals(**{source: table}), "homeid")
     readings = read_input(spark, input_dir, "readings")
-    joined = with_zero_counts(Lookup.of(side_table, *keys).attach(readings))
-    return joined.select(*readings.columns, *side_table.drop(*keys).columns)
+    return with_zero_counts(lookup.only(*columns).attach(readings)).select(*readings.columns, *columns)
 
 
 def join_homes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every reading with its home's attributes."""
-    return _joined(spark, input_dir, read_input(spark, input_dir, "homes"), "homeid")
+    return _joined(spark, input_dir, "homes", attributes("homes"))
 
 
 def join_rooms(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every reading with its room's attributes; a room of another home is no match."""
-    return _joined(spark, input_dir, with_room_type(read_input(spark, input_dir, "rooms")), *ROOM)
+    return _joined(spark, input_dir, "rooms", attributes("rooms"))
 
 
 def join_residents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every reading with its home's residents and their mean age."""
-    return _joined(spark, input_dir, mean_resident_age(spark, input_dir), "homeid")
+    return _joined(spark, input_dir, "persons", ["num_residents", "avg_resident_age"])
 
 
 def join_electric_appliances(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every reading with the electric appliances of its whole home."""
-    return _joined(spark, input_dir, electric_appliance_total(spark, input_dir), "homeid")
+    return _joined(spark, input_dir, "appliances", ["num_electric_appliances"])
 
 
 def join_other_appliances(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every reading with its home's small appliances."""
-    return _joined(spark, input_dir, other_appliance_total(spark, input_dir), "homeid")
+    return _joined(spark, input_dir, "other_appliances", ["num_other_appliances"])
 
 
 def join_weather_nearest_hour(spark: SparkSession, input_dir: str) -> DataFrame:
