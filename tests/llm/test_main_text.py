@@ -79,6 +79,8 @@ MISLEADING = {
     f'<main>{MENU}<div>{TITLE}<p>{FIRST}</div><div><p>{SECOND}<p>{FIRST}</div>{MENU}</main>': (
         f"{TEXT}\n{FIRST}"
     ),
+    f'<div class="widget">{MENU}</div><div class="widget blog">{TITLE}{BODY}</div>{LEGAL}': TEXT,
+    f"<article><article>{TITLE}{BODY}</article></article>": TEXT,
     f"<article>{TITLE}{BODY}<h3>Comments (4)</h3>{REMARKS}</article>": TEXT,
     f'<main>{TITLE}{BODY}<div class="highlight"><pre>x = 1</pre></div></main>': f"{TEXT}\nx = 1",
     f"<main>{TITLE}{BODY}<div>{BODY * 2}</div></main>": TEXT + f"\n{FIRST}\n{SECOND}" * 2,

@@ -10,8 +10,8 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Sequence
-from itertools import compress
+from collections.abc import Sequence, Set
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 from wattloom.llm.html_blocks import Block, Element
@@ -76,23 +76,35 @@ class _Outline:
             self.own[block.element] += len(block.text) * (1 - block.link_share)
             self.first.setdefault(block.element, at)
             self.last[block.element] = at
-        self.total, self.headed = self.own.copy(), {e for e in elements if e.tag in ("h1", "main")}
+        self.total = self.own.copy()
         for element in reversed(elements[1:]):
             if element in self.first:
                 parent = element.parent
                 self.total[parent] += self.total[element]
                 self.first[parent] = min(self.first.get(parent, math.inf), self.first[element])
                 self.last[parent] = max(self.last.get(parent, 0), self.last[element])
-                self.headed |= {parent} if element in self.headed else set()
         self.filled = [element for element in elements[1:] if element in self.first]
-        self.entries, self.trust = self._repeated_entries(), self._trust()
+        # If names would leave no titled text at all, a lesser heading is enough to make a wrapper.
+        for headlines in ({"h1", "main"}, HEADINGS | {"main"}):
+            self.headed = self._holders(headlines)
+            self.trust = self._trust()
+            tells = (self.trust[block.element] and (_is_title(block) or _is_prose(block)) for block in blocks)
+            self.telling = list(compress(range(len(blocks)), tells))
+            if any(_is_title(blocks[at]) and _is_prose(blocks[after]) for at, after in pairwise(self.telling)):
+                break
+        self.entries = self._repeated_entries()
         self.reach = self._reach()
-        tells = (self.trust[block.element] and (block.element.tag in HEADINGS or _is_prose(block)) for block in blocks)
-        self.telling = [*compress(range(len(blocks)), tells), len(blocks)]
         self.core = self._densest()
 
+    def _holders(self, tags: Set[str]) -> set[Element]:
+        found = set()
+        for element in reversed(self.filled):
+            if element in found or element.tag in tags:
+                found |= {element, element.parent}
+        return found
+
     def begins_with_heading(self, element: Element) -> bool:
-        return self.blocks[self.first[element]].element.tag in HEADINGS
+        return _is_title(self.blocks[self.first[element]])
 
     def is_wrapper(self, element: Element) -> bool:
         """Whether it holds the headline and most of the prose, as a form around a whole page does."""
@@ -137,8 +149,8 @@ class _Outline:
 
     def has_title(self, element: Element) -> bool:
         """Whether a heading comes before all its prose."""
-        at = self.telling[bisect_left(self.telling, self.first[element])]
-        return at <= self.last[element] and self.blocks[at].element.tag in HEADINGS
+        start = bisect_left(self.telling, self.first[element])
+        return any(at <= self.last[element] and _is_title(self.blocks[at]) for at in self.telling[start : start + 1])
 
     def _densest(self) -> Element:
         """An element gains by a title, and by markup that calls it, or what it lies in, the main part."""
@@ -169,7 +181,7 @@ class _Outline:
                 above.in_core or self._is_core_or_twin(element),
                 above.in_article or element.tag == "article",
                 above.is_appended or element in appended,
-                above.in_entry or element in entries or (above.in_article and element.tag == "article"),
+                above.in_entry or element in entries,
                 above.in_frame or (counts and element.is_frame and not self.is_wrapper(element)),
                 max(above.naming, counts * self.naming(element)),
             )
@@ -186,13 +198,20 @@ class _Outline:
         return is_next and not any(block.link_share > _ALL_LINKS for block in self.blocks_in(element))
 
     def _after_the_text(self) -> tuple[set[Element], set[Element]]:
-        """Containers that follow the core's own paragraphs: the untitled ones, and the repeated entries."""
+        """Containers that follow the core's own paragraphs: the untitled ones, and the repeated entries.
+
+        All that an article holds is its own, but for the further articles after its first prose, which are replies.
+        """
+        if self.core.tag == "article":
+            prose = (at for at in self.telling if at >= self.first[self.core] and _is_prose(self.blocks[at]))
+            start, end = next(prose, math.inf), self.last[self.core]
+            return set(), {e for e in self.filled if e.tag == "article" and start < self.first[e] <= end}
         direct = {self.core}
         for element in self.filled:
             if element.parent in direct and element.tag in _INNER_TAGS - {"section", "li"}:
                 direct.add(element)
         prose = [at for at, block in enumerate(self.blocks) if block.element in direct and _is_prose(block)]
-        if not prose or self.core.tag == "article":
+        if not prose:
             return set(), set()
         later = {e for e in self.filled if self.first[e] > prose[-1] and not self.begins_with_heading(e)}
         # A container with more prose of its own than all before it is the body after a lead.
@@ -205,7 +224,7 @@ class _Outline:
         """The blocks from a heading such as "3 comments" up to the next heading."""
         found, is_under = set(), False
         for at, block in enumerate(self.blocks):
-            if block.element.tag in HEADINGS:
+            if _is_title(block):
                 is_under = at > self.first[self.core] and bool(_REPLY_HEADING.fullmatch(block.text))
             found.update([at] * is_under)
         return found
@@ -222,10 +241,14 @@ class _Outline:
         return None
 
 
+def _is_title(block: Block) -> bool:
+    return block.element.tag in HEADINGS
+
+
 def _is_prose(block: Block) -> bool:
     least = _PROSE_WORDS // 2 if block.text[-1] in _SENTENCE_ENDS else _PROSE_WORDS
     n_own_words = block.n_words * (1 - block.link_share)
-    return n_own_words >= least and block.element.tag not in HEADINGS and not _is_legal_line(block)
+    return n_own_words >= least and not _is_title(block) and not _is_legal_line(block)
 
 
 def _is_legal_line(block: Block) -> bool:
@@ -256,7 +279,7 @@ def block_features(elements: Sequence[Element], blocks: Sequence[Block]) -> list
             is_all_links=block.link_share > _ALL_LINKS and element.tag != "h1",
             ends_sentence=block.text[-1] in _SENTENCE_ENDS,
             is_paragraph=element.tag in ("p", "blockquote", "pre"),
-            is_heading=element.tag in HEADINGS,
+            is_heading=_is_title(block),
             is_legal_line=is_late and _is_legal_line(block),
             density=page.total[element.parent or element] / everything,
             in_core=place.in_core,
