@@ -31,7 +31,6 @@ END_LIST_IDS = 2**16
 _TURN_HASH = """IF(depth = 0, 0, CAST(
     CAST(xxhash64(depth, high, low) AS DECIMAL(19)) * 536870912 + (xxhash64(low, high, depth) & 536870911)
 AS DECIMAL(28)))"""
-_SUMS = ("n_children", "n_leaves", "saved_tokens")
 
 
 @dataclass(frozen=True)
@@ -64,7 +63,7 @@ class PrefixTrie:
             whole = prefixes.where("is_whole").groupBy("node", "depth", F.expr(f"conv_id DIV {END_LIST_IDS} AS part"))
             end_lists = stored(whole.agg(F.sort_array(F.collect_list("conv_id")).alias("conv_ids")))
             paths = scratch.store(_weighted_paths(prefixes, end_lists, longest))
-            nodes = stored(_with_subtree_sums(paths, longest))
+            nodes = stored(_with_subtree_sums(scratch.store(_nodes(paths)), paths, longest))
         owners = nodes.select("node", "conv_id")
         ends = salted_join(end_lists, owners, "node", "part").select("conv_id", "depth", "conv_ids")
         return cls(_with_parents(nodes), ends)
@@ -113,25 +112,21 @@ def _weighted_paths(prefixes: DataFrame, end_lists: DataFrame, longest: int) ->
     return prefixes.join(sequences, "conv_id")
 
 
-def _with_subtree_sums(paths: DataFrame, longest: int) -> DataFrame:
-    """The nodes. Below a node lie, of each sequence through it, those nodes from that depth on that are its own."""
-    nodes = paths.groupBy("node", "parent", "depth", "n_words").agg(
+def _nodes(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("node", "parent", "depth", "n_words").agg(
         F.min("conv_id").alias("conv_id"), F.sum("weight").alias("n_convs"), F.count("is_leaf").alias("n_leaves")
     )
-    passing = paths.select("conv_id", "depth", "node", "parent", "n_words")
-    # A node's figures meet the one prefix that owns it by their unique key, so a popular node is no hot key here.
-    places = passing.join(nodes.select("conv_id", "depth", "n_convs", "n_leaves"), ["conv_id", "depth"], "left")
-    places = places.withColumn("saved", F.expr("coalesce((n_convs - 1) * n_words, 0)"))
+
+
+def _with_subtree_sums(nodes: DataFrame, paths: DataFrame, longest: int) -> DataFrame:
+    """Below a node lie, of each sequence through it, those nodes from that depth on that are the sequence's own."""
+    # A node meets the one prefix that owns it by their unique key, so a popular node is no hot key here.
+    savings = nodes.where("n_convs > 1").selectExpr("conv_id", "depth", "(n_convs - 1) * n_words AS saved")
+    places = paths.select("conv_id", "depth", "node").join(savings, ["conv_id", "depth"], "left").fillna({"saved": 0})
     below = running_counts_up_to(places, longest, ["conv_id"], [F.desc("depth")], "saved")
-    owned = "IF(n_convs IS NULL, NULL, conv_id)"
-    shares = below.selectExpr(
-        f"""stack(2,
-            node, {owned}, depth, parent, n_convs, n_words, 0L, n_leaves, n_before + saved,
-            IF(n_convs IS NULL, NULL, parent), NULL, NULL, NULL, NULL, NULL, 1L, NULL, NULL
-        ) AS (node, conv_id, depth, parent, n_convs, n_words, {", ".join(_SUMS)})"""
-    )
-    totals = ((F.sum if name in _SUMS else F.max)(name).alias(name) for name in shares.columns[1:])
-    return shares.where("node IS NOT NULL").groupBy("node").agg(*totals)
+    subtrees = below.groupBy("node").agg(F.expr("sum(n_before + saved) AS saved_tokens"))
+    children = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
+    return nodes.join(subtrees, "node").join(children, "node", "left").fillna({"n_children": 0})
 
 
 def _with_parents(nodes: DataFrame) -> DataFrame:
@@ -139,7 +134,7 @@ def _with_parents(nodes: DataFrame) -> DataFrame:
     shared = nodes.where("n_convs > 1").selectExpr("node AS parent", "conv_id AS owner", "n_children AS n_rows")
     joined = salted_join(nodes, shared.drop("n_rows"), "parent", "node", "left", sizes=shared)
     parent = "IF(depth = 0, NULL, coalesce(owner, conv_id)) AS parent_conv_id"
-    return joined.selectExpr("conv_id", "depth", parent, "n_convs", *_SUMS, "n_words")
+    return joined.selectExpr("conv_id", "depth", parent, "n_convs", "n_children", "n_leaves", "saved_tokens", "n_words")
 
 
 def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
