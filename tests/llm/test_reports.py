@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 
 from tests.llm.corpus import bag, covered_by_repeats, runs
+from tests.llm.tries import COLUMNS, plain_trie
 from tests.support.compare import assert_same
 from wattloom.catalog import plain_sql
 from wattloom.llm import reports
@@ -57,6 +58,12 @@ def test_page_texts_are_the_blocks_of_each_article(spark, data_root):
     assert bag(reports.page_texts(spark, data_root / "sf0.01"), "*") == expected
 
 
+def test_conversation_prefixes_match_a_plain_trie(spark, data_root):
+    turns = table(data_root / "sf0.01", "conversations").sort_values("turn").groupby("conv_id")
+    expected = plain_trie({conv_id: tuple(zip(own["role"], own["text"])) for conv_id, own in turns})
+    assert bag(reports.conversation_prefixes(spark, data_root / "sf0.01"), *COLUMNS) == expected
+
+
 def test_every_document_survives_the_round_trip_through_pieces(spark, data_root):
     encoded = reports.piece_segmentations(spark, data_root / "sf0.01")
     assert bag(encoded, "round_trip") == {(True,): len(table(data_root / "sf0.01", "documents"))}
