@@ -156,6 +156,13 @@ def test_results_go_to_their_own_folder(spark, tmp_path):
         assert Output(spark, None, "job").folder.startswith(f"{tmp_path}/job-")
 
 
+def test_files_are_concatenated_in_the_given_order(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / name).write_text(name)
+    Output(spark, tmp_path).files.concatenate(f"{tmp_path}/all", b"start ", [f"{tmp_path}/b", f"{tmp_path}/a"])
+    assert (tmp_path / "all").read_text() == "start ba"
+
+
 def failing(spark):
     return spark.range(0, 10, 1, 5).selectExpr("id % 2 AS k", "IF(id = 9, raise_error('stopped'), id) AS v")
 

@@ -5,14 +5,17 @@ import os
 import re
 import shutil
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import count
 from pathlib import Path
+from time import monotonic, sleep
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
 from tests.support.brute_force import dense, ridge, rmse
@@ -24,7 +27,7 @@ from wattloom.features.physics import open_physics_inputs
 from wattloom.models.regressor import Regressor
 from wattloom.operators.lookup import Lookup
 from wattloom.schemas import DATASETS, LABEL
-from wattloom.session import GROUP_ROWS, SMALL_TABLE_BYTES
+from wattloom.session import GROUP_ROWS, SMALL_TABLE_BYTES, in_background
 from wattloom.sources import versioned
 from wattloom.streaming import enrichment, episodes, learning, summaries
 
@@ -179,6 +182,21 @@ def test_a_batch_that_is_matched_with_weather_joins_only_its_own_homes(spark, bu
     assert set(joined) == {(True, False)}
 
 
+def test_a_relay_runs_beside_its_stream_and_stops_with_it(spark, built, tmp_path):
+    inbox, expected = Inbox(built, tmp_path / "in", "readings"), built.table("stream_match_weather")
+    pairs = spark.read.schema(from_arrow_schema(expected.schema, prefer_timestamp_ntz=True))
+    with settings(spark, LARGE_SIDE_TABLES | {"spark.sql.shuffle.partitions": "2"}):
+        job = partial(enrichment.stream_match_weather, spark, inbox.deliver(0, 1, 2), tmp_path, interval="1 second")
+        running, deadline = in_background(spark, job), monotonic() + 180
+        while not running.done() and monotonic() < deadline:
+            sleep(2)
+            if (tmp_path / "progress/commits/0").exists() and pairs.parquet(f"{tmp_path}/pairs").count():
+                break
+        spark.streams.active[0].stop()
+        assert_same(running.result(timeout=120), expected)
+    assert not spark.streams.active
+
+
 def test_a_correction_counts_after_a_restart_on_a_clock_that_is_behind(spark, built, tmp_path):
     inbox, output = Inbox(built, tmp_path / "in", "readings"), tmp_path / "out"
     for part, wh in enumerate([5.0, 8.0]):

@@ -18,6 +18,10 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PRODUCTS_SCHEMA = "segment int, i int, j int, total double"
+HOME_LOADS = pa.schema(
+    {"homeid": pa.int64(), "location": pa.string(), "n_hours": pa.int64(), "n_months": pa.int32()}
+    | {"n_meters": pa.int64(), "mean": pa.float64(), "peaks": pa.list_(pa.float64())}
+)
 CHUNK_CELLS = 2_000_000
 MAX_HELD_ENTRIES = 2_000_000
 
@@ -212,17 +216,19 @@ def day_effects_of_location(cells: pa.Table, penalty: float, tolerance: float =
 
 
 def home_loads(meters: pa.Table, hours: pa.Table) -> pa.Table:
-    """The `mean` and `peak` over all hours of each home's load, the sum of its meters' estimates raised to 0.
+    """Per home the `mean` over all hours of its load, the sum of its meters' estimates raised to 0, and its `peaks`.
 
-    `meters` has location, part, home and coefficients; `hours` has location, part, month and what those multiply.
+    An estimate is a meter's `line` times an hour's `signals`. `peaks` holds just the largest load, unless the home
+    `is_split` and has further meters elsewhere; then any hour may be its peak, and all are given in order.
     """
-    meters = meters.sort_by("homeid")[: None if hours.num_rows else 0]
-    lines, signals = (np.column_stack([column.to_numpy() for column in table.columns[3:]]) for table in (meters, hours))
-    _, firsts, n_meters = np.unique(meters["homeid"].to_numpy(), return_index=True, return_counts=True)
-    (mean, peak), step = np.zeros((2, len(firsts))), CHUNK_CELLS // (len(lines) + 1) + 1
-    for start in range(0, len(signals), step):
-        loads = np.add.reduceat(np.maximum(lines @ signals[start : start + step].T, 0), firsts)
-        mean, peak = mean + loads.sum(axis=1) / len(signals), np.maximum(peak, loads.max(axis=1))
-    n_hours, n_months = np.full(len(firsts), len(signals)), np.full(len(firsts), len(hours["month"].unique()), np.int32)
-    homes = {name: meters[name].take(firsts) for name in ("homeid", "location")}
-    return pa.table(dict(homes, n_meters=n_meters, n_hours=n_hours, n_months=n_months, mean=mean, peak=peak))
+    meters, hours = meters.sort_by("homeid"), hours.sort_by("weather_hour")
+    if not (meters.num_rows and hours.num_rows):
+        return HOME_LOADS.empty_table()
+    lines, signals = np.stack(meters["line"].to_numpy()), np.stack(hours["signals"].to_numpy()).T
+    shared, homes = (meters["location"][0].as_py(), hours.num_rows, len(hours["month"].unique())), []
+    ids, firsts = np.unique(meters["homeid"].to_numpy(), return_index=True)
+    step = CHUNK_CELLS // hours.num_rows + 1
+    for home, own, is_split in zip(ids, np.split(lines, firsts[1:]), meters["is_split"].take(firsts).to_pylist()):
+        loads = sum(np.maximum(own[at : at + step] @ signals, 0).sum(axis=0) for at in range(0, len(own), step))
+        homes.append((home, *shared, len(own), loads.mean(), loads if is_split else loads.max(keepdims=True)))
+    return pa.table(list(map(list, zip(*homes))), schema=HOME_LOADS)

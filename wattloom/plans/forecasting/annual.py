@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattloom.features.physics import open_physics_inputs, signals
 from wattloom.functions.times import hour_start
@@ -19,6 +20,7 @@ from wattloom.sources.staging import stage
 
 HOURS_PER_YEAR = 8760
 # A location's homes are dealt into parts of about this many meters, each of which gets a copy of its hours.
+# A home that has even more is split as well.
 METERS_PER_PART = 2048
 
 
@@ -38,17 +40,28 @@ def annual_consumption_estimate(
         lambda: stage(side.with_location(counted.selectExpr(*METER, "homeid AS _home"))).table,
     )
     weights = sums.equations().ridge(penalty) or LinearWeights.zeros(sums.recipe.layout)
-    hours = side.weather.table.where("temperature IS NOT NULL").withColumn(TIME, hour_start("weather_hour"))
-    hours = hours.withColumns({"month": F.month(TIME), **signals()})
+    parts, pieces = _counts_of_parts(meters, "location", "n_parts"), _counts_of_parts(meters, "_home", "n_pieces")
+
+    piece = f"pmod(hash({', '.join(METER)}), n_pieces)"
+    dealt = pieces.attach(parts.attach(meters, "inner", ids=METER), ids=METER)
+    dealt = dealt.selectExpr("*", f"pmod(hash(_home, {piece}), n_parts) AS part", "n_pieces > 1 AS is_split")
+    line = f"array(base, {', '.join(f'per_{name}' for name in signals())}) AS line"
+    lines = sums.lines_of(dealt, weights).selectExpr("location", "part", "_home AS homeid", "is_split", line)
 
-    parts = meters.groupBy("location").agg(F.ceil(F.count("*") / METERS_PER_PART).alias("n_parts"))
-    parts = Lookup.of(parts, "location")
-    dealt = parts.attach(meters, "inner").withColumn("part", F.expr("pmod(hash(_home), n_parts)"))
-    lines = sums.lines_of(dealt, weights)
-    lines = lines.selectExpr("location", "part", "_home AS homeid", "base", *(f"per_{name}" for name in signals()))
+    hours = side.weather.table.where("temperature IS NOT NULL").withColumn(TIME, hour_start("weather_hour"))
     hours = parts.attach(hours, "inner").withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
-    hours = hours.select("location", "part", "month", F.lit(1.0).alias("one"), *signals())
-    schema = "homeid bigint, location string, n_meters bigint, n_hours bigint, n_months int, mean double, peak double"
+    of_hour = F.month(TIME).alias("month"), F.array(F.lit(1.0), *signals().values()).alias("signals")
+    hours = hours.select("location", "part", "weather_hour", *of_hour)
+
     both = lines.groupBy("location", "part").cogroup(hours.groupBy("location", "part"))
-    loads = both.applyInArrow(kernels.home_loads, schema)
-    return loads.selectExpr(*loads.columns[:-2], f"mean * {HOURS_PER_YEAR} / 1000 AS annual_kwh", "peak AS peak_wh")
+    loads = both.applyInArrow(kernels.home_loads, from_arrow_schema(kernels.HOME_LOADS))
+    home, amounts = ("homeid", "location", "n_hours", "n_months"), ("n_meters", "mean", "peak_wh")
+    loads = loads.selectExpr("*", "posexplode(peaks) AS (hour, peak_wh)").groupBy(*home, "hour")
+    loads = loads.agg(*(F.sum(name).alias(name) for name in amounts)).groupBy(*home)
+    return loads.agg(*(F.max(name).alias(name) for name in amounts)).selectExpr(
+        *home[:2], "n_meters", *home[2:], f"mean * {HOURS_PER_YEAR} / 1000 AS annual_kwh", "peak_wh"
+    )
+
+
+def _counts_of_parts(meters: DataFrame, key: str, name: str) -> Lookup:
+    return Lookup.of(meters.groupBy(key).agg(F.ceil(F.count("*") / METERS_PER_PART).alias(name)), key)
