@@ -148,7 +148,9 @@ def fit_toxicity(
         model = ToxicityModel(reliability, _innocent_words(counts, terms), context=context)
 
         variants = broadcast_function(model._variants, "array<struct<text: string, label: int>>")("text")
-        examples = sample.unionByName(sample.where("label = 1").select(variants.alias("all")).select(F.inline("all")))
+        # Two kernels in one task would double the Python workers, and with them the executors' memory.
+        excerpts = scratch.store(sample.where("label = 1").select(variants.alias("all")).select(F.inline("all")))
+        examples = sample.unionByName(excerpts)
         rows = examples.select("label", broadcast_function(model._feature_lists, "array<double>")("text")).toArrow()
     features = rows[1].combine_chunks().flatten().to_numpy().reshape(-1, len(PRIOR_WEIGHTS) - 1)
     return replace(model, weights=fit_logistic(features, rows["label"].to_numpy(), PRIOR_WEIGHTS).round(4).tolist())
