@@ -79,6 +79,11 @@ def test_records_are_numbered_across_files_that_may_be_compressed_or_empty(spark
     assert sorted(values(cells)) == [(at, *fields) for at, fields in enumerate(expected, 1)]
 
 
+def test_lines_may_end_in_a_carriage_return_alone(spark, tmp_path):
+    (tmp_path / "old 100%+.csv").write_bytes(b'a,b\r1,"x\ry"\r\r2,z\r')
+    assert sorted(values(read_records(spark, str(tmp_path)).cells)) == [(1, "1", "x\ry"), (2, "2", "z")]
+
+
 def test_records_of_one_line_are_not_shuffled(spark, tmp_path, staged):
     (tmp_path / "export.csv").write_text('a|b\n1,5|"x|y"\n2|\n')
     assert values(read_records(spark, str(tmp_path), "|").cells) == [(1, "1,5", "x|y"), (2, "2", "")]

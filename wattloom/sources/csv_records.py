@@ -8,6 +8,7 @@ the true one and how many records came before. Only the lines of records that sp
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,38 +39,45 @@ class Records:
 def read_records(spark: SparkSession, path: str, separator: str = ",") -> Records:
     """The records of a UTF-8 file, or of a folder of files with the same header, numbered from 1 in path order.
 
-    Lines end in LF or CRLF, and blank ones between records are skipped. Quoted fields come back character for
-    character. A quote that does not begin a field is an ordinary character, and the fields that a short record lacks
-    are null. A record with too many fields, and a quote that is never closed, are errors.
+    Lines end in LF or CRLF, or all in CR, and blank ones between records are skipped. Quoted fields come back character
+    for character. A quote that does not begin a field is an ordinary character, and the fields that a short record
+    lacks are null. A record with too many fields, and a quote that is never closed, are errors.
     """
     if len(separator) != 1 or separator in '"\r\n':
         raise ValueError(f"{separator!r} cannot separate fields")
-    scratch = Files(spark)
+    scratch, line_end = Files(spark), _line_end(spark, path)
     try:
         # The lines are stored, because a second scan of the files might be cut into other splits.
-        lines = stage_columnar(_scanned_lines(spark, path, separator), files=scratch)
+        lines = stage_columnar(_scanned_lines(spark.read.text(path, lineSep=line_end), separator), files=scratch)
         splits, spans_lines = _split_starts(lines)
         lines = _placed(lines, splits)
         if spans_lines:
             _refuse_endless_records(lines)
         fields = split_leniently(F.col("text"), separator).alias("fields")
         # The first condition follows from the second, and lets the scan skip nearly all lines.
-        first = _joined(lines.where("(n_if_outside <= 1 OR n_if_within <= 1) AND place = 0"), spans_lines)
+        first = _joined(lines.where("(n_if_outside <= 1 OR n_if_within <= 1) AND place = 0"), spans_lines, line_end)
         names = _header(first.select("file", fields))
-        records = _joined(lines.where("place > 0"), spans_lines).select("file", "place", RECORD_NO, fields)
+        records = _joined(lines.where("place > 0"), spans_lines, line_end).select("file", "place", RECORD_NO, fields)
         return Records(names, _stored_cells(records, len(names)))
     finally:
         scratch.remove_temporary_folders()
 
 
-def _scanned_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
+def _line_end(spark: SparkSession, path: str) -> str:
+    """CR if the first file begins with uncompressed text that has only such line ends, and otherwise LF."""
+    first = min(spark.read.text(path).inputFiles(), default=None)
+    start = Files(spark).first_bytes(unquote(first), 2**20).decode(errors="replace")[:-1] if first else ""
+    return "\r" if "\r" in start and not {"\n", "\N{REPLACEMENT CHARACTER}"} & set(start) else "\n"
+
+
+def _scanned_lines(scan: DataFrame, separator: str) -> DataFrame:
     line = F.col("value")
     ends = (ends_within_quotes(text, separator).cast("int") for text in (line, F.concat(F.lit('"'), line)))
     move = F.when(line.contains('"'), next(ends) + 2 * next(ends)).otherwise(KEEPS)
     origin = ("_metadata.file_path AS file", "_metadata.file_block_start AS start")
-    lines = spark.read.text(path, lineSep="\n").selectExpr("value", *origin, "monotonically_increasing_id() AS line_no")
-    scan = F.arrow_udf(scan_splits, SCAN_SCHEMA).asNondeterministic()
-    scanned = lines.withColumn("scan", scan(F.xxhash64(*_SPLIT), move, line.isin("", "\r")))
+    lines = scan.selectExpr("value", *origin, "monotonically_increasing_id() AS line_no")
+    follow = F.arrow_udf(scan_splits, SCAN_SCHEMA).asNondeterministic()
+    scanned = lines.withColumn("scan", follow(F.xxhash64(*_SPLIT), move, line.isin("", "\r")))
     return scanned.select(*lines.columns, "scan.*")
 
 
@@ -114,7 +122,7 @@ def _refuse_endless_records(lines: DataFrame) -> None:
         raise InputError(f"record {endless['place']} of {endless['file']} has over {MAX_RECORD_BYTES} bytes")
 
 
-def _joined(lines: DataFrame, spans_lines: bool) -> DataFrame:
+def _joined(lines: DataFrame, spans_lines: bool, line_end: str) -> DataFrame:
     """Each record's `text`, without its line end."""
     record = ("file", "place", RECORD_NO)
     records = lines.where("is_whole").select(*record, "value")
@@ -122,7 +130,7 @@ def _joined(lines: DataFrame, spans_lines: bool) -> DataFrame:
         pieces = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
         # Nothing shrinks by being gathered before the shuffle, so the lines are sent as they are.
         spanning = lines.where("NOT is_whole").select(*record, "line_no", "value").repartition(RECORD_NO)
-        gathered = spanning.groupBy(*reversed(record)).agg(F.array_join(pieces, "\n").alias("value"))
+        gathered = spanning.groupBy(*reversed(record)).agg(F.array_join(pieces, line_end).alias("value"))
         records = records.unionByName(gathered)
     text = F.col("value")
     return records.withColumn("text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))

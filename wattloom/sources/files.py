@@ -51,6 +51,11 @@ class Files:
         if not system.rename(self._path_class(draft), location):
             raise OSError(f"could not rename {draft} to {path}")
 
+    def first_bytes(self, path: str, n_bytes: int) -> bytes:
+        system, location = self._resolve(path)
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readNBytes(n_bytes))
+
     def read_json(self, path: str):
         system, location = self._resolve(path)
         if not system.exists(location):
