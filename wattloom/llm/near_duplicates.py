@@ -3,10 +3,11 @@
 1. Documents with equal sets become one node, however many copies there are.
 2. Nodes that agree in a band share a bucket, whose lowest node is its *pivot*. All buckets of a pivot make up one
    *tile*, which a task compares. A tile that would be too large is divided, and the pivot joins each part.
-3. That settles every bucket that lay within one tile or is now within one component. The nodes of the few others are
-   bucketed anew by their rarest shingles, through the prefix and position filters of Xiao et al. (2008). Those lose
-   no link, but part the pages of one template, which agree in many bands without being near duplicates.
-4. In the new buckets, the members outside the largest component are compared with all the rest, block by block.
+3. That settles every bucket that lay within one tile or is now within one component. In the few others, the members
+   outside the largest component, the *strays*, are bucketed anew by their rarest shingles, through the prefix and
+   position filters of Xiao et al. (2008). Those lose no link, but part the pages of one template, which agree in many
+   bands without being near duplicates.
+4. In the new buckets, the strays are compared with all other members, block by block.
 
 Tasks return a spanning forest of their tile, and no step lists the pairs of a bucket.
 """
@@ -30,6 +31,7 @@ _PIVOT_TILE_NODES = 256
 _BLOCK_NODES = 256
 _SKETCH = "n_shingles long, digest binary, buckets array<long>"
 _SKETCH_CHUNK_BYTES = 2**19
+_MEMBER = ("node", "load", "label", "n")
 
 
 def near_duplicate_groups(
@@ -125,47 +127,65 @@ def _link_sets(sets: DataFrame, texts: DataFrame, likeness: Likeness, scratch: S
     if divided.isEmpty():
         return components
     unsettled = salted_join(members, divided.select("pivot"), "pivot", "node", sizes=divided)
-    unsettled = scratch.store(_labelled(unsettled.select("bucket", "node", "load"), components))
-    mixed = scratch.store(_mixed(unsettled))
-    nodes = salted_join(unsettled, mixed, "bucket", "node", sizes=mixed).select("node", "load", "label").distinct()
-    rebucketed = _rare_shingle_buckets(scratch.store(nodes), shingles, likeness.least, scratch)
-    if rebucketed.isEmpty():
+    sizes = _labelled(shingles.selectExpr("node", "bigint(size(shingles)) AS n"), components)
+    unsettled = scratch.store(unsettled.select("bucket", "node", "load").join(sizes, "node"))
+    makeup = scratch.store(_makeup(unsettled))
+    nodes = salted_join(unsettled, makeup, "bucket", "node", sizes=makeup).groupBy(*_MEMBER)
+    nodes = scratch.store(nodes.agg(F.expr("bool_or(label <> largest) AS is_stray"), F.expr("min(smallest) AS m")))
+    if (rebucketed := _rare_shingle_buckets(nodes, shingles, likeness.least, scratch)) is None:
         return components
     further = scratch.store(confirmed(_block_tiles(rebucketed, scratch)))
     return components if further.isEmpty() else connected_components(components.union(further), scratch)
 
 
-def _mixed(members: DataFrame, *totals: str) -> DataFrame:
-    """The buckets whose members lie in several components, with their `n_rows` and further `totals`."""
-    totals = ("count(*) AS n_rows", "min(label) < max(label) AS is_mixed", *totals)
-    return members.groupBy("bucket").agg(*map(F.expr, totals)).where("is_mixed").drop("is_mixed")
+def _makeup(members: DataFrame) -> DataFrame:
+    """Of each bucket of several components the `largest`, the blocks it and the strays fill, and the least size."""
+    totals = "sum(load) AS load", "count(*) AS n_rows", "min(n) AS n"
+    parts = members.groupBy("bucket", "label").agg(*map(F.expr, totals))
+    buckets = parts.groupBy("bucket").agg(
+        F.count("*").alias("n_components"),
+        F.sum("n_rows").alias("n_rows"),
+        F.max_by("label", "load").alias("largest"),
+        F.min("n").alias("smallest"),
+        F.ceil(F.max("load")).alias("n_main"),
+        F.ceil(F.sum("load") - F.max("load")).alias("n_stray"),
+    )
+    return buckets.where("n_components > 1")
 
 
-def _rare_shingle_buckets(nodes: DataFrame, shingles: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
-    """The members of buckets in which any two of the nodes meet if they are linked.
+def _rare_shingle_buckets(nodes: DataFrame, shingles: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame | None:
+    """The members of buckets in which a stray meets every set of another component that it is linked with, if any.
 
-    With every set in the order of rising frequency, two sets of sizes n and m share at most what `remains` of each
-    from their first common shingle on, and a link needs t(n + m)/(1 + t) for the threshold t. So a set enters the
-    bucket of a shingle only with a `reach`: the size of the largest set that it could first meet there.
+    In the order of rising frequency, a set of size n shares with one of size m at most what `remains` of it from their
+    first common shingle on, and a link needs t(n + m)/(1 + t) for the threshold t. So a stray enters the bucket of a
+    shingle only with a `reach`: the size of the largest set that it could first meet there.
     """
     p, q = least.as_integer_ratio()
-    places = shingles.join(nodes, "node", "semi").select("node", F.explode("shingles").alias("bucket"))
-    # A shingle of one set alone comes first and meets nothing, so only the others are ordered.
-    counts = scratch.store(places.groupBy("bucket").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
+    tally = F.expr("count(*) AS n_rows"), F.expr("min(label) < max(label) AS is_mixed")
+
+    def places(some: DataFrame) -> DataFrame:
+        return some.join(shingles, "node").select(*_MEMBER, F.explode("shingles").alias("bucket"))
+
+    counts = places(nodes).groupBy("bucket").agg(*tally, F.min("n").alias("smallest"), F.min("node").alias("node"))
+    counts = scratch.store(counts.where("is_mixed OR n_rows = 1"))
+    # Most strays have so many shingles all to themselves that they reach no one, and need no order at all.
+    own = counts.where("n_rows = 1").groupBy("node").agg(F.count("*").alias("n_own"))
+    hopeful = nodes.join(own, "node", "left").where(f"is_stray AND (n - coalesce(n_own, 0)) * {p + q} >= {p} * (n + m)")
+    # A shingle of one component alone links nothing new and comes first, so only the others are ordered.
+    shared = counts.where("is_mixed").select("bucket", "n_rows", "smallest")
     remains = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n_rows"), "bucket")).cast("long")
-    places = salted_join(places, counts, "bucket", "node", sizes=counts).withColumn("remains", remains)
-    sized = nodes.join(shingles.selectExpr("node", "bigint(size(shingles)) AS n"), "node")
-    entries = places.join(sized, "node").where(f"{q} * remains >= {p} * n")
-    entries = entries.selectExpr("bucket", *sized.columns, f"remains * {p + q} DIV {p} - n AS reach")
-    entries = scratch.store(entries)
-
-    bounds = _mixed(entries, "min(n) AS smallest", "max(reach) AS farthest")
-    bounds = scratch.store(bounds.where("smallest <= farthest"))
-    members = salted_join(entries, bounds, "bucket", "node", sizes=bounds).where("smallest <= reach AND n <= farthest")
-    members = scratch.store(members.select("bucket", *nodes.columns))
+    strays = salted_join(places(hopeful), shared, "bucket", "node", sizes=shared)
+    strays = strays.withColumn("remains", remains).withColumn("reach", F.expr(f"remains * {p + q} DIV {p} - n"))
+    strays = scratch.store(strays.where(f"{q} * remains >= {p} * n AND smallest <= reach"))
+    if strays.isEmpty():
+        return None
+
+    entered = scratch.store(strays.groupBy("bucket", "n_rows").agg(F.max("reach").alias("reach")))
+    others = salted_join(places(nodes.where("NOT is_stray")), entered, "bucket", "node", sizes=entered)
+    members = scratch.store(others.where("n <= reach").union(strays.select(others.columns)).select("bucket", *_MEMBER))
     # The shingles of one passage gather the same members, and one such bucket is enough.
-    alike = _mixed(members, "bit_xor(xxhash64(node)) AS lineup").groupBy("lineup", "n_rows")
-    chosen = scratch.store(alike.agg(F.min("bucket").alias("bucket")))
+    lineups = members.groupBy("bucket").agg(*tally, F.expr("bit_xor(xxhash64(node)) AS lineup")).where("is_mixed")
+    chosen = scratch.store(lineups.groupBy("lineup", "n_rows").agg(F.min("bucket").alias("bucket")))
     return scratch.store(salted_join(members, chosen.select("bucket"), "bucket", "node", sizes=chosen))
 
 
@@ -180,15 +200,7 @@ def _block_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
 
     The others, the strays, fill the first blocks. Each block meets all blocks of strays, and only those.
     """
-    parts = members.groupBy("bucket", "label").agg(F.sum("load").alias("load"), F.count("*").alias("n_rows"))
-    buckets = parts.groupBy("bucket").agg(
-        F.count("*").alias("n_components"),
-        F.sum("n_rows").alias("n_rows"),
-        F.max_by("label", "load").alias("largest"),
-        F.ceil(F.max("load")).alias("n_main"),
-        F.ceil(F.sum("load") - F.max("load")).alias("n_stray"),
-    )
-    buckets = scratch.store(buckets.where("n_components > 1"))
+    buckets = scratch.store(_makeup(members))
     block = "IF(label = largest, n_stray + pmod(xxhash64(node), n_main), pmod(xxhash64(node), n_stray))"
     others = "sequence(0, n_stray - 1 + IF(label = largest, 0, n_main))"
     placed = salted_join(members, buckets, "bucket", "node", sizes=buckets)
