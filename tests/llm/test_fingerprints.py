@@ -72,15 +72,18 @@ def test_odd_rows_need_neither_python_nor_a_shuffle(spark):
     assert fingerprint_documents(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize(
-    "rows", [[], [(7, TEXT)], [*((3 * n, edited(TEXT, n, n)) for n in range(30)), (2**53 + 1, "x"), *odd_rows()[:-2]]]
-)
+# Besides near copies, texts whose spaces say little about their tokens.
+REVISED = [*(edited(TEXT, n, n) for n in range(30)), *(TEXT.replace(" ", gap) for gap in ("\n", "    ", "漢"))]
+REVISED += [" " * 800 + TEXT, TEXT[:500] + " " * 500]
+
+
+@pytest.mark.parametrize("rows", [[], [(7, TEXT)], [*enumerate(REVISED), (2**53 + 1, "x"), *odd_rows()[:-2]]])
 def test_likeness_to_a_revision_and_to_the_next_document_is_that_of_their_sets(spark, rows):
     rows = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1] or ""))
     texts = [text or "" for _, text in rows]
     revisions = [text[:900] + after[:300] for text, after in zip(texts, texts[1:] + texts)]
     marked = fingerprint_documents(documents(spark, list(enumerate(texts + revisions))))
-    prints = dict(marked.select("text", "fingerprint").collect())
+    prints, anchors = (dict(marked.select("text", name).collect()) for name in ("fingerprint", "anchors"))
 
     def jaccard(*pair: str) -> float:
         one, other = (set(np.frombuffer(b64decode(prints[text]), ">u4")) for text in pair)
@@ -88,8 +91,8 @@ def test_likeness_to_a_revision_and_to_the_next_document_is_that_of_their_sets(s
 
     expected = Counter()
     for (n, _), text, new, after in zip(rows, texts, revisions, texts[1:] + texts):
-        digest = sha256(new.encode()).hexdigest()
-        expected[n, len(text), digest, prints[text], prints[new], jaccard(text, new), jaccard(text, after)] += 1
+        measures = jaccard(text, new), jaccard(text, after), len(set(anchors[text]) & set(anchors[new]))
+        expected[n, len(text), sha256(new.encode()).hexdigest(), prints[text], prints[new], *measures] += 1
     paired = with_next_document(with_clashing_columns(documents(spark, rows)))
-    compared = compare_revisions(paired, F.expr("concat(left(text, 900), left(next_text, 300))"))
+    compared = compare_revisions(paired, F.lit(900), F.expr("left(next_text, 300)"))
     assert bag(compared, "*") == expected and "Python" not in plan_of(compared)

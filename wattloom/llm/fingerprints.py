@@ -84,6 +84,15 @@ def likeness(left: Column, right: Column) -> Column:
     return F.coalesce(F.try_divide(common, either), F.lit(1.0))
 
 
+def anchors_in_place(left: Column, right: Column) -> Column:
+    """How many anchors two lists have at the same position with the same hash."""
+
+    def placed(anchor: Column) -> Column:
+        return F.shiftleft(anchor["position"].cast("long"), 32) + anchor["hash"]
+
+    return F.size(F.array_intersect(F.transform(left, placed), F.transform(right, placed)))
+
+
 def matching_passages(pairs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
     """Where two documents agree, from rows of a `pair_id` and the `left` and `right` lists of anchors.
 

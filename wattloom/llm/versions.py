@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.llm.fingerprints import fingerprint_documents, likeness
+from wattloom.llm.fingerprints import Syncmers, anchors_in_place, fingerprint, fingerprint_documents, likeness
 from wattloom.llm.tables import shuffle_partitions, text_of
 
 _LAST_ID = 2**63 - 1
@@ -31,20 +31,41 @@ def with_next_document(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return paired.where("NOT is_guest").drop("place", "is_guest", "range")
 
 
-def compare_revisions(paired: DataFrame, edited: Column) -> DataFrame:
-    """For rows of `with_next_document` and an `edited` text of each, both fingerprints and both likenesses."""
-    rows = paired.withColumn("edited", edited).withColumnsRenamed({"anchors": "own_anchors", "fingerprint": "own"})
-    return fingerprint_documents(rows, text_col="edited").select(
+def compare_revisions(paired: DataFrame, n_kept: Column, ending: Column) -> DataFrame:
+    """For rows of `with_next_document`, a revision that keeps `n_kept` code points and goes on with another `ending`.
+
+    Returns both fingerprints, both likenesses, and `n_in_place`: the anchors that the revision has at their old places.
+    """
+    rows = paired.withColumns({"kept": F.left("text", n_kept), "ending": F.coalesce(ending, F.lit(""))})
+    own, revised = F.col("anchors"), F.col("revised")
+    return _with_revised_anchors(rows, Syncmers()).select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        F.col("own").alias("fingerprint"),
-        F.col("fingerprint").alias("edited_fingerprint"),
-        likeness(F.col("own_anchors"), F.col("anchors")).alias("near_edited"),
-        likeness(F.col("own_anchors"), F.col("next_anchors")).alias("near_next"),
+        F.sha2(F.concat("kept", "ending"), 256).alias("edited_sha256"),
+        "fingerprint",
+        fingerprint(revised).alias("edited_fingerprint"),
+        likeness(own, revised).alias("near_edited"),
+        likeness(own, F.col("next_anchors")).alias("near_next"),
+        anchors_in_place(own, revised).alias("n_in_place"),
     )
 
 
+def _with_revised_anchors(rows: DataFrame, syncmers: Syncmers) -> DataFrame:
+    """An anchor depends on its own tokens alone, so only those from the last `k` kept tokens on are made anew."""
+
+    def n_tokens(text: Column) -> Column:
+        return F.regexp_count(text, F.lit(syncmers.token))
+
+    last_words, n_before = F.substring_index("kept", " ", -2 * syncmers.k), F.col("n_before")
+    rows = rows.withColumn("overlap", F.when(n_tokens(last_words) >= syncmers.k, last_words).otherwise(F.col("kept")))
+    rows = rows.withColumn("n_before", n_tokens(F.left("kept", F.length("kept") - F.length("overlap"))))
+    fresh = syncmers.anchors(F.concat("overlap", "ending"))
+    fresh = F.filter(fresh, lambda anchor: (anchor["position"] >= 0) | (n_before == 0))
+    fresh = F.transform(fresh, lambda anchor: anchor.withField("position", anchor["position"] + n_before))
+    unchanged = F.filter("anchors", lambda anchor: (anchor["position"] < n_before) & (n_before > 0))
+    return rows.withColumn("revised", F.concat(unchanged, fresh))
+
+
 def _in_ranges(docs: DataFrame) -> DataFrame:
     """Deal the rows into one range of ids per partition. A range's first rows are also guests of the range before."""
     n_wanted = shuffle_partitions(docs.sparkSession)
