@@ -36,9 +36,14 @@ def split_record(line: Column) -> Column:
 
 
 def _lenient_field(separator: str) -> str:
-    """A field and its separator. The groups are what stands in its quotes, if it begins with one, and the rest."""
+    """A field, as a group, and its separator. Only a quote at its start has a meaning, and has to be closed."""
     mark = rf"\x{{{ord(separator):x}}}"
-    return rf'(?:"({_QUOTED})"|(?!"))([^{mark}]*+){mark}'
+    return rf'((?:"{_QUOTED}"|(?!"))[^{mark}]*+){mark}'
+
+
+def _unquote_leniently(field: Column) -> Column:
+    inside, rest = (F.regexp_extract(field, rf'(?s)^"({_QUOTED})"(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 
 def ends_within_quotes(line: Column, separator: str = ",") -> Column:
@@ -48,9 +53,8 @@ def ends_within_quotes(line: Column, separator: str = ",") -> Column:
 
 def split_leniently(record: Column, separator: str = ",") -> Column:
     """The fields of a record that leaves no quoted field open. Text after a closing quote joins the field."""
-    closed, field = F.concat(record, F.lit(separator)), F.lit(_lenient_field(separator))
-    parts = (F.regexp_extract_all(closed, field, group) for group in (1, 2))
-    unquoted = F.zip_with(*parts, lambda inside, rest: F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest))
+    raw_fields = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(_lenient_field(separator)), 1)
+    unquoted = F.transform(raw_fields, _unquote_leniently)
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, re.escape(separator)))
 
 

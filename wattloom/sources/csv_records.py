@@ -2,15 +2,17 @@
 
 Spark's reader can either split a file or allow such fields. Here every split is read as plain lines, and follows its
 quotes for both states in which it might begin. A prefix scan over one summary per split then says which state was
-the true one and how many records came before. Only the lines of records that span several are shuffled.
+the true one and how many records came before. Each task joins the lines of its own records, so only those records
+are shuffled that cross the border of a split or batch.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.csv_text import ends_within_quotes, split_leniently
@@ -18,14 +20,16 @@ from wattloom.operators.lookup import Lookup
 from wattloom.operators.ranks import running_counts
 from wattloom.sources.checks import InputError
 from wattloom.sources.files import Files
-from wattloom.sources.quote_scan import FLIPS, KEEPS, SCAN_SCHEMA, scan_splits
-from wattloom.sources.staging import stage_columnar, stage_with
+from wattloom.sources.quote_scan import FLIPS, KEEPS, SCAN_SCHEMA, join_neighbours, scan_splits
+from wattloom.sources.staging import stage, stage_columnar, stage_with
 
 RECORD_NO = "record_no"
 # A record has to fit one task. A longer one is refused; it usually comes from two stray quotes far apart.
 MAX_RECORD_BYTES = 256 * 2**20
 
 _SPLIT = ("file", "start")
+# A piece is one or more consecutive lines of a record. It is the whole record if it both opens and closes it.
+_PIECE = (*_SPLIT, "line_no", "place", RECORD_NO, "opens", "closes", "value")
 
 
 @dataclass(frozen=True)
@@ -39,9 +43,10 @@ class Records:
 def read_records(spark: SparkSession, path: str, separator: str = ",") -> Records:
     """The records of a UTF-8 file, or of a folder of files with the same header, numbered from 1 in path order.
 
-    Lines end in LF or CRLF, or all in CR, and blank ones between records are skipped. Quoted fields come back character
-    for character. A quote that does not begin a field is an ordinary character, and the fields that a short record
-    lacks are null. A record with too many fields, and a quote that is never closed, are errors.
+    Lines end in LF or CRLF, or all in CR. Between records, those of nothing but spaces and tabs are skipped. Quoted
+    fields come back character for character. A quote that does not begin a field is an ordinary character, and the
+    fields that a short record lacks are null. A record with too many fields, and a quote that is never closed, are
+    errors.
     """
     if len(separator) != 1 or separator in '"\r\n':
         raise ValueError(f"{separator!r} cannot separate fields")
@@ -51,14 +56,18 @@ def read_records(spark: SparkSession, path: str, separator: str = ",") -> Record
         lines = stage_columnar(_scanned_lines(spark.read.text(path, lineSep=line_end), separator), files=scratch)
         splits, spans_lines = _split_starts(lines)
         lines = _placed(lines, splits)
-        if spans_lines:
-            _refuse_endless_records(lines)
-        fields = split_leniently(F.col("text"), separator).alias("fields")
+        fields = split_leniently(_without_line_end(F.col("value")), separator)
         # The first condition follows from the second, and lets the scan skip nearly all lines.
-        first = _joined(lines.where("(n_if_outside <= 1 OR n_if_within <= 1) AND place = 0"), spans_lines, line_end)
-        names = _header(first.select("file", fields))
-        records = _joined(lines.where("place > 0"), spans_lines, line_end).select("file", "place", RECORD_NO, fields)
-        return Records(names, _stored_cells(records, len(names)))
+        first = lines.where("(n_if_outside <= 1 OR n_if_within <= 1) AND place = 0").select(*_PIECE)
+        pieces = lines.where("place > 0").select(*_PIECE)
+        if spans_lines:
+            first = _gathered(first, line_end)
+            pieces = pieces.mapInArrow(partial(join_neighbours, line_end=line_end), pieces.schema)
+        names = _header(first.select("file", fields.alias("fields")))
+        cells, left_over = _stored_cells(pieces, fields, len(names))
+        if left_over is not None:
+            cells = cells.union(_stored_cells(_gathered(left_over, line_end), fields, len(names))[0])
+        return Records(names, cells)
     finally:
         scratch.remove_temporary_folders()
 
@@ -71,13 +80,14 @@ def _line_end(spark: SparkSession, path: str) -> str:
 
 
 def _scanned_lines(scan: DataFrame, separator: str) -> DataFrame:
-    line = F.col("value")
+    line, blanks = F.col("value"), " \t\r".replace(separator, "")
     ends = (ends_within_quotes(text, separator).cast("int") for text in (line, F.concat(F.lit('"'), line)))
     move = F.when(line.contains('"'), next(ends) + 2 * next(ends)).otherwise(KEEPS)
     origin = ("_metadata.file_path AS file", "_metadata.file_block_start AS start")
     lines = scan.selectExpr("value", *origin, "monotonically_increasing_id() AS line_no")
+    lines = lines.withColumn("is_blank", line.rlike(rf"^[{blanks}]*+\z"))
     follow = F.arrow_udf(scan_splits, SCAN_SCHEMA).asNondeterministic()
-    scanned = lines.withColumn("scan", follow(F.xxhash64(*_SPLIT), move, line.isin("", "\r")))
+    scanned = lines.withColumn("scan", follow(F.xxhash64(*_SPLIT), move, "is_blank"))
     return scanned.select(*lines.columns, "scan.*")
 
 
@@ -111,29 +121,36 @@ def _split_starts(lines: DataFrame) -> tuple[Lookup, bool]:
 def _placed(lines: DataFrame, splits: Lookup) -> DataFrame:
     """The lines that belong to a record, with its `place` in its file, from 0 for the header, and its number."""
     begun = F.expr("IF(state = 0, n_if_outside, n_if_within)")
-    is_whole = F.expr("getbit(before | after, state) = 0")
-    numbers = {"place": F.col("n_in_file") + begun - 1, RECORD_NO: F.col("n_in_all") + begun, "is_whole": is_whole}
-    return splits.attach(lines).withColumns(numbers).where(~(is_whole & F.col("value").isin("", "\r")))
+    numbers = {"place": F.col("n_in_file") + begun - 1, RECORD_NO: F.col("n_in_all") + begun}
+    edges = {"opens": F.expr("getbit(before, state) = 0"), "closes": F.expr("getbit(after, state) = 0")}
+    return splits.attach(lines).withColumns(numbers | edges).where("NOT (opens AND is_blank)")
+
+
+def _without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def _refuse_endless_records(lines: DataFrame) -> None:
-    sizes = lines.where("NOT is_whole").groupBy("file", "place").agg(F.expr("sum(octet_length(value) + 1) AS n_bytes"))
-    if endless := sizes.where(F.col("n_bytes") > MAX_RECORD_BYTES).agg(F.min(F.struct("file", "place"))).first()[0]:
-        raise InputError(f"record {endless['place']} of {endless['file']} has over {MAX_RECORD_BYTES} bytes")
+def _first_record(condition: Column) -> Column:
+    """An aggregate that names the first record to meet a condition by its place and file, and is empty if none does."""
+    first = F.min(F.when(condition, F.struct("file", "place")))
+    return F.concat_ws(" of ", first["place"].cast("string"), first["file"])
 
 
-def _joined(lines: DataFrame, spans_lines: bool, line_end: str) -> DataFrame:
-    """Each record's `text`, without its line end."""
-    record = ("file", "place", RECORD_NO)
-    records = lines.where("is_whole").select(*record, "value")
-    if spans_lines:
-        pieces = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
-        # Nothing shrinks by being gathered before the shuffle, so the lines are sent as they are.
-        spanning = lines.where("NOT is_whole").select(*record, "line_no", "value").repartition(RECORD_NO)
-        gathered = spanning.groupBy(*reversed(record)).agg(F.array_join(pieces, line_end).alias("value"))
-        records = records.unionByName(gathered)
-    text = F.col("value")
-    return records.withColumn("text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+def _refuse_endless(record: str) -> None:
+    if record:
+        raise InputError(f"record {record} has over {MAX_RECORD_BYTES} bytes")
+
+
+def _gathered(pieces: DataFrame, line_end: str) -> DataFrame:
+    """Bring all pieces of each record together, once it is certain that they fit one task."""
+    staged = stage(pieces)
+    records = staged.table.groupBy(RECORD_NO, "place", "file")
+    if staged.n_bytes > MAX_RECORD_BYTES:
+        sizes = records.agg(F.expr("sum(octet_length(value) + 1) AS n_bytes"))
+        _refuse_endless(sizes.agg(_first_record(F.col("n_bytes") > MAX_RECORD_BYTES)).first()[0])
+    in_order = F.sort_array(F.collect_list(F.struct("start", "line_no", "value")))["value"]
+    whole = records.agg(F.array_join(in_order, line_end).alias("value"))
+    return whole.selectExpr("*", "true AS opens", "true AS closes")
 
 
 def _header(headers: DataFrame) -> list[str]:
@@ -144,11 +161,20 @@ def _header(headers: DataFrame) -> list[str]:
     return found[0]["fields"] if found else []
 
 
-def _stored_cells(records: DataFrame, n_names: int) -> DataFrame:
-    check, too_long = Observation(), F.when(F.size("fields") > n_names, F.struct(RECORD_NO, "place", "file"))
-    first = F.concat_ws(" of ", *(F.min(too_long)[name].cast("string") for name in ("place", "file")))
-    cells = (f"get(fields, {at}) AS _{at}" for at in range(n_names))
-    stored = stage_columnar(records.observe(check, first.alias("too_long")).selectExpr(RECORD_NO, *cells))
+def _stored_cells(pieces: DataFrame, fields: Column, n_names: int) -> tuple[DataFrame, DataFrame | None]:
+    """In one pass, the cells of those pieces that are whole records, and the other pieces, if there are any."""
+    is_whole, check = F.col("opens") & F.col("closes"), Observation()
+    parts = {"fields": F.when(is_whole, fields), "piece": F.when(~is_whole, F.struct(*pieces.columns))}
+    observed = pieces.withColumns(parts).observe(
+        check,
+        _first_record(F.octet_length("value") >= MAX_RECORD_BYTES).alias("endless"),
+        _first_record(F.size("fields") > n_names).alias("too_long"),
+        F.count_if(~is_whole).alias("n_left_over"),
+    )
+    cells = {f"_{at}": F.get("fields", at) for at in range(n_names)}
+    stored = stage_columnar(observed.withColumns(cells).select(RECORD_NO, *cells, is_whole.alias("is_whole"), "piece"))
+    _refuse_endless(check.get["endless"])
     if check.get["too_long"]:
         raise InputError(f"record {check.get['too_long']} has more fields than the header's {n_names}")
-    return stored
+    left_over = stored.where("NOT is_whole").select("piece.*") if check.get["n_left_over"] else None
+    return stored.where("is_whole").select(RECORD_NO, *cells), left_over

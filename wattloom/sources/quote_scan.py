@@ -1,4 +1,4 @@
-"""Following the quotes of CSV lines inside a task, before it is known whether its split begins within a field.
+"""CSV lines inside a task: following their quotes before it is known where records begin, and joining them afterwards.
 
 What a line does to the state is a *move* of two bits: whether it ends within quotes if it begins outside them (bit 0),
 and if it begins within them (bit 1). The module travels with each task, so it imports nothing from the library.
@@ -12,6 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,6 +39,22 @@ def scan_splits(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Itera
         yield pa.StructArray.from_arrays(columns, ["before", "after", "n_if_outside", "n_if_within"])
 
 
+def join_neighbours(batches: Iterator[pa.RecordBatch], line_end: str) -> Iterator[pa.RecordBatch]:
+    """Make one row of each run of consecutive lines of a record. It `opens` as its first line and `closes` as its last.
+
+    Nothing is carried between batches and no order is relied on, so a record may come out in several pieces.
+    """
+    for batch in filter(len, batches):
+        opens, line_no = (batch[name].to_numpy(zero_copy_only=False) for name in ("opens", "line_no"))
+        start, record_no = (batch[name].to_numpy() for name in ("start", "record_no"))
+        continues = ~opens[1:] & (np.diff(line_no) == 1) & (np.diff(start) == 0) & (np.diff(record_no) == 0)
+        bounds, lines = np.flatnonzero(np.r_[True, ~continues, True]).astype(np.int32), batch["value"]
+        runs = pc.binary_join(pa.ListArray.from_arrays(bounds, lines), pa.scalar(line_end, lines.type))
+        joined = {"value": runs, "closes": batch["closes"].take(bounds[1:] - 1)}
+        columns = [joined[name] if name in joined else batch[name].take(bounds[:-1]) for name in batch.schema.names]
+        yield pa.record_batch(columns, schema=batch.schema)
+
+
 def _states_after(moves: np.ndarray, start: np.ndarray) -> np.ndarray:
     """The parity of the flips since the start, or since the last line that leads to one state from both."""
     n_flips = np.cumsum(moves == FLIPS)
