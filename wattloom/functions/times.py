@@ -7,6 +7,7 @@ change. These functions count from a zoneless epoch instead.
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ DAY = 24 * HOUR
 
 TIME_PATTERN = r"^(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _DATE, _SLASHED = r"(\d{4}-\d\d-\d\d)", r"(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)"
-_BEFORE_OFFSET = r"^.*(?=(?:Z|UTC|GMT|[+-]\d\d(?::?\d\d)?)\z)"
+OFFSET = r"(?:Z|UTC|GMT|[+-]\d\d(?::?\d\d)?)"
+WEEKDAY = "(?i:(?:Mon|Tues?|Wed(?:nes)?|Thu(?:rs?)?|Fri|Sat(?:ur)?|Sun)(?:day)?)(?=,? )"
 # The most common formats, in order of preference: the exact form of each, and how to make it standard.
 KNOWN_FORMATS = {
     "yyyy-MM-dd HH:mm:ss": (rf"{_DATE} (.*)", "$1 $2"),
@@ -41,16 +43,16 @@ def parse_time(
 ) -> Column:
     """Read a real time written exactly as yyyy-MM-dd HH:mm:ss, or in `time_format`.
 
-    That is one of the `KNOWN_FORMATS`, or any pattern of Spark. An offset at its end may be written in any usual way
-    and is not applied. Other text is null, or an error if `strict`. Parts of a second stay only with `fractions`.
+    That is one of the `KNOWN_FORMATS`, or any pattern of Spark. It may begin with a weekday, which is not checked
+    against the date. An offset at its end, or before a final year, may be written in any usual way and is not applied.
+    Other text is null, or an error if `strict`. Parts of a second stay only with `fractions`.
     """
     text = _column(text)
     if time_format in KNOWN_FORMATS:
         form, standard = KNOWN_FORMATS[time_format]
         parsed = F.when(text.rlike(rf"^{form}\z"), parse_time(F.regexp_replace(text, rf"^{form}\z", standard)))
     elif time_format:
-        pattern = time_format.rstrip("XxZ")
-        local = text if pattern == time_format else F.regexp_substr(text, F.lit(_BEFORE_OFFSET))
+        local, pattern = _without_weekday_and_offset(text, time_format)
         # Read as if in UTC, a time is not moved by the clock changes of the session's zone.
         instant = F.try_to_timestamp(F.concat(local, F.lit(" Z")), F.lit(f"{pattern} X"))
         seconds = F.unix_micros(instant).cast("decimal(18)") / 10**6 if fractions else F.unix_seconds(instant)
@@ -62,6 +64,17 @@ def parse_time(
     return F.coalesce(parsed, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("not a valid time: "), text))))
 
 
+def _without_weekday_and_offset(text: Column, pattern: str) -> tuple[Column, str]:
+    """Spark cannot read the one and would apply the other, so both are taken out of the text and its pattern."""
+    if (rest := re.sub("^( *)E+", r"\1", pattern)) != pattern:
+        text, pattern = F.regexp_replace(text, f"^( *){WEEKDAY}", "$1"), rest
+    if (rest := re.sub("[XxZ]+(?= y+$)", "", pattern)) != pattern:
+        return F.regexp_replace(text, rf"{OFFSET}(?= \d+\z)", ""), rest
+    if (rest := pattern.rstrip("XxZ")) != pattern:
+        return F.regexp_substr(text, F.lit(rf"^.*(?={OFFSET}\z)")), rest
+    return text, pattern
+
+
 def likeliest_format(text: Column | str) -> Column:
     """An aggregate: the first of the `KNOWN_FORMATS` that fit the most values, or null if none fits any."""
     counts = F.array(*(F.count(parse_time(text, time_format=name)) for name in KNOWN_FORMATS))

@@ -9,38 +9,67 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from enum import IntEnum
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.sql_text import quoted
+from wattloom.functions.times import OFFSET, WEEKDAY
 
-# After digits have become 0, these rules reduce zones, fractions and words to one spelling each.
+# After digits have become 0, these rules reduce zones, fractions, weekdays, ordinals and words to one spelling each.
 _SIMPLIFICATIONS = (
-    (r"((?::00|T0{4,6})(?:[.,]0+)?(?: ?[APap][Mm])? ?)(?:Z|UTC|GMT|[+-]00(?::?00)?)\z", "$1Z"),
-    (r"(00:00[.,])0+", "$1f"),
+    (rf"((?::00?|T0{{2,6}})(?:[.,]0+)?(?: ?[APap][Mm])? ?){OFFSET}(?=(?: 0000)?\z)", "$1Z"),
+    (r"(0:00?[.,])0+", "$1f"),
+    (f"^( *){WEEKDAY}", "$1E"),
+    ("(?i)(?<=0)(?:st|nd|rd|th)(?![a-z])", "o"),
     ("(?i)(?<=[0 ])[AP]M", "AM"),
     ("[A-Za-z]{4,}", "wwww"),
     ("(?<!w)[A-Za-z]{3}(?!w)", "www"),
 )
-_FIELD = "(0{4}|00?|w{3,4})"
-# The shapes of times. There are finitely many, which bounds what is collected however much junk a column holds.
-_GRAMMAR = (
-    rf"^(?:0{{8}}|{_FIELD}([-/. ]){_FIELD}(\2|, ){_FIELD})"
-    r"(?:(T|_|,? |)(00?:00(?::00)?|0{6}|0{4})(?:([.,])f)?( ?AM)?( ?Z)?)?(?!(?s:.))"
+_FIELDS = ("first", "second", "third")
+_FIRST, _SECOND, _THIRD = (f"(?P<{name}>0{{4}}|00?o?|w{{3,4}})" for name in _FIELDS)
+_CLOCK = "(?P<clock>(?P<digits>00?:00?(?::00?)?|0{6}|0{4}|00?)(?:(?P<point>[.,])f)?(?P<half> ?AM)?(?P<zone> ?Z)?)"
+_DATES = (
+    "(?P<packed>0{8})",
+    f"(?=0+w){_FIRST}{_SECOND}{_THIRD}",
+    *(f"{_FIRST}{mark}{_SECOND}(?:{mark}|, ){_THIRD}" for mark in ("-", "/", r"\.", "  ?")),
+)
+# The clock follows the date, precedes it or stands before its year; or a time is just a month.
+_LAYOUTS = tuple(
+    f" {{0,2}}(?:E,?  ?)?{layout}(?:(?<!Z)  ?)?"
+    for layout in (
+        *(f"{date}(?:(?:[T_:]|,?  ?|(?<=0{{8}})(?=0{{4}})){_CLOCK})?" for date in _DATES),
+        *(f"(?=00?:){_CLOCK}(?<!Z),?  ?{date}" for date in _DATES),
+        f"{_FIRST}  ?{_SECOND}  ?(?=00?:){_CLOCK} (?=0{{4}}){_THIRD}",
+        f"(?=.*0{{4}}){_FIRST}[-/ ]{_SECOND}",
+    )
 )
+# The shapes of times. There are finitely many, which bounds what is collected however much junk a column holds.
+_GRAMMAR = re.sub(r"\?P<\w+>", "?:", rf"^(?:{'|'.join(_LAYOUTS)})\z")
+_NUMBER_OF_DATE = "(?:^ *[0-9]{1,2}:[0-9:.,]++[^0-9]*+)?+([0-9]+)"
 _LAST_MONTH, _LAST_DAY = 12, 31
 # The orders of a date's fields; where the values allow several, the earliest is taken.
 _ORDERS = ("dMy", "Mdy", "yMd")
+_ORDINAL = "['st']['nd']['rd']['th']"
+
+
+class _Padding(IntEnum):
+    """Which numbers of a pattern must have two digits. Where none must, spaces may stand in for the zeros."""
+
+    ALL = 0
+    MINUTES_AND_SECONDS = 1
+    NONE = 2
 
 
 def infer_time_formats(table: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
     """For each text column the pattern for `parse_time` that suits most of its values, or None if none is a time.
 
-    Known are dates in three orders, with or without padding, separators and English month names; clocks of 12 or 24
-    hours; fractions of a second; and offsets. Of patterns that suit equally many values, the strictest is taken.
+    Known are months, and dates in three orders, with or without padding, separators, ordinals and English names of
+    months and weekdays; clocks of 12 or 24 hours, from whole hours to fractions of a second, after or before the date
+    or its year; and offsets. Of patterns that suit equally many values, the strictest is taken.
     """
     if not columns:
         return {}
@@ -48,7 +77,7 @@ def infer_time_formats(table: DataFrame, columns: Sequence[str]) -> dict[str, st
     values = table.selectExpr(f"posexplode(array({texts})) AS (position, text)").where("length(text) < 64")
     numbers = (f"try_cast(get(numbers, {at}) AS INT)" for at in range(3))
     ranges = (f"IF({n} BETWEEN 1 AND {_LAST_DAY}, IF({n} > {_LAST_MONTH}, {_LAST_DAY}, 1), 99)" for n in numbers)
-    values = values.withColumn("numbers", F.regexp_extract_all("text", F.lit("[0-9]+"), 0))
+    values = values.withColumn("numbers", F.regexp_extract_all("text", F.lit(_NUMBER_OF_DATE), 1))
     shapes = values.selectExpr("position", "translate(text, '123456789', '000000000') AS shape", *ranges)
     shapes = shapes.toDF("position", "shape", "first", "second", "third")
     counted = shapes.groupBy(*shapes.columns).count()
@@ -66,41 +95,52 @@ def infer_time_formats(table: DataFrame, columns: Sequence[str]) -> dict[str, st
 
 def _patterns(shape: str, numbers: Sequence[int]) -> Iterator[tuple[tuple, str]]:
     """Each pattern that can read a shape, after a key by which stricter and more usual ones sort first."""
-    first, mark, second, other_mark, third, *clock = re.match(_GRAMMAR, shape).groups("")
-    for is_padded, (rank, order) in product((True, False), enumerate(_ORDERS)):
-        fields = _date_fields((first, second, third), order, numbers, is_padded) if first else ["yyyy", "MM", "dd"]
-        if None not in fields:
-            date = f"{fields[0]}{mark}{fields[1]}{other_mark}{fields[2]}"
+    match = next(filter(None, (re.fullmatch(layout, shape) for layout in _LAYOUTS)))
+    found = {name: text for name, text in match.groupdict().items() if text}
+    for padding, (rank, order) in product(_Padding, enumerate(_ORDERS)):
+        choices = {"packed": ["yyyyMMdd"]} if "packed" in found else _date_fields(found, order, numbers, padding)
+        choices |= {"clock": _clocks(found, padding)} if "clock" in found else {}
+        for chosen in product(*choices.values()):
+            pattern = _filled_in(match, dict(zip(choices, chosen)))
+            pattern = re.sub("(?<=[^ ])  ?(?=[dHhM])", " [ ]", pattern) if padding == _Padding.NONE else pattern
+            yield (rank, padding, len(pattern)), pattern
+
+
+def _filled_in(match: re.Match, letters: Mapping[str, str]) -> str:
+    """The shape with the given letters in place of its named parts."""
+    pieces = [{"E": "EEE", "T": "'T'"}.get(sign, sign) for sign in match.string]
+    for name in sorted(letters, key=match.start, reverse=True):
+        pieces[slice(*match.span(name))] = [letters[name]]
+    return "".join(pieces)
+
+
+def _date_fields(found: Mapping[str, str], order: str, numbers: Sequence[int], padding: _Padding) -> dict[str, list]:
+    """Each field's possible letters in the role that `order` gives it; none where it cannot have that role."""
+    choices, numbers, width = {}, iter(numbers), 2 if padding == _Padding.ALL else 1
+    for name, role in zip(_FIELDS, order if "third" in found else order.replace("d", "")):
+        token, is_ordinal, _ = found[name].partition("o")
+        if token[0] == "w":
             # May is the one month whose short name is also its long one.
-            for spelled in {date, date.replace("MMM", "MMMM")} if "MMM" in fields else {date}:
-                for pattern in (spelled + rest for rest in _clocks(*clock, is_padded)):
-                    yield (rank, not is_padded, len(pattern)), pattern
-
-
-def _date_fields(tokens: Sequence[str], order: str, numbers: Sequence[int], is_padded: bool) -> list[str | None]:
-    """Each token's letters in the role that `order` gives it, or None where it cannot have that role."""
-    fields, numbers = [], iter(numbers)
-    for token, role in zip(tokens, order):
-        number = None if token[0] == "w" else next(numbers)
-        if number is None:
-            fields.append("M" * len(token) if role == "M" else None)
+            fits, letters = role == "M", sorted({"M" * len(token), "MMMM"})
         elif role == "y":
-            fields.append("y" * len(token) if len(token) > 1 else None)
-        elif number <= (_LAST_MONTH if role == "M" else _LAST_DAY) and 1 + is_padded <= len(token) <= 2:
-            fields.append(role * (1 + is_padded))
+            next(numbers)
+            fits, letters = len(token) > 1, ["y" * len(token)]
         else:
-            fields.append(None)
-    return fields
-
-
-def _clocks(gap: str, digits: str, point: str, half_day: str, zone: str, is_padded: bool) -> Iterator[str]:
-    """The patterns for all that follows the date. A fraction is optional, as many writers leave out one of 0."""
-    if not digits:
-        yield ""
-    elif not (is_padded and digits.startswith("0:")):
-        colon = ":" * (":" in digits)
-        hour = ("h" if half_day else "H") * (2 if is_padded or not colon else 1)
-        has_seconds = digits.count("0") > 4
-        start = gap.replace("T", "'T'") + colon.join([hour, "mm", "ss"][: 2 + has_seconds])
-        for mark in [point] if point or not has_seconds else ["", ".", ","]:
-            yield start + (mark and f"[{mark}{'S' * 9}]") + half_day.replace("AM", "a") + zone.replace("Z", "XXX")
+            fits = next(numbers) <= (_LAST_MONTH if role == "M" else _LAST_DAY) and width <= len(token) <= 2
+            letters = [role * width + (is_ordinal and _ORDINAL)]
+        choices[name] = letters if fits and (role == "d" or not is_ordinal) else []
+    return choices
+
+
+def _clocks(found: Mapping[str, str], padding: _Padding) -> list[str]:
+    """The patterns for a clock and its zone. A fraction is optional, as many writers leave out one of 0."""
+    digits, point, half_day, zone = (found.get(name, "") for name in ("digits", "point", "half", "zone"))
+    tokens, colon = re.findall("00?", digits), ":" * (":" in digits)
+    padding = _Padding.ALL if len(tokens) > 1 and not colon else padding
+    hour, others = 1 + (padding == _Padding.ALL), 1 + (padding != _Padding.NONE)
+    letters = [("h" if half_day else "H") * hour, "m" * others, "s" * others][: len(tokens)]
+    if any(len(token) < len(own) for token, own in zip(tokens, letters)):
+        return []
+    marks = [point] if point or len(tokens) < 3 else ["", ".", ","]
+    ending = half_day.replace("AM", "a") + zone.replace("Z", "XXX")
+    return [colon.join(letters) + (mark and f"[{mark}{'S' * 9}]") + ending for mark in marks]
