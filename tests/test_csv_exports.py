@@ -7,6 +7,7 @@ import json
 import random
 from datetime import datetime
 
+import pandas as pd
 import pytest
 
 from tests.support.compare import values
@@ -90,6 +91,33 @@ def test_records_of_one_line_are_not_shuffled(spark, tmp_path, staged):
     assert [shuffled_columns(table) for table in staged] == [[], []]
 
 
+def test_only_the_records_that_cross_a_border_are_shuffled(spark, tmp_path, staged):
+    text = "a,b,c\n" + "".join(f'{n},"one\ntwo\nthree {n}",end\r\n' for n in range(5000))
+    (tmp_path / "export.csv").write_bytes(text.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000", "spark.sql.files.openCostInBytes": "0"}):
+        cells = read_records(spark, str(tmp_path)).cells
+    lines, within_tasks, crossing = staged
+    assert shuffled_columns(lines) == shuffled_columns(within_tasks) == [] and 0 < crossing.count() < 100
+    assert sorted(values(cells)) == [(at, *fields) for at, fields in enumerate(plain_records(text), 1)]
+
+
+@pytest.mark.parametrize("separator", [",", "\t"])
+def test_lines_of_white_space_are_skipped_between_records_but_not_within_them(spark, tmp_path, separator):
+    text = ' \na,b\n1,"x\n \t\ny"\n  \r\n\t\n2,z\n '.replace(",", separator)
+    (tmp_path / "export.csv").write_bytes(text.encode())
+    expected = pd.read_csv(io.StringIO(text), sep=separator, dtype=str, keep_default_na=False).to_numpy()
+    cells = read_records(spark, str(tmp_path), separator).cells
+    assert sorted(values(cells)) == [(at, *fields) for at, fields in enumerate(expected, 1)]
+
+
+@pytest.mark.parametrize(("header", "place"), [("a,b\n", 1), ("", 0)])
+def test_an_endless_record_is_refused_although_each_of_its_pieces_fits(spark, tmp_path, monkeypatch, header, place):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 100)
+    (tmp_path / "export.csv").write_text(header + '1,"stray\n' + "2,3\n" * 50 + '4,stray"\n')
+    with settings(spark, splits_of(40)), pytest.raises(InputError, match=f"record {place} of .* has over 100 bytes"):
+        read_records(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("texts", "complaint"),
     [
@@ -143,7 +171,10 @@ SPELLINGS = [
     "%Y/%m/%d %H:%M:%S", "%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%d %H:%M:%S,%f123", "%Y-%m-%dT%H:%M:%S+01:00",
     "%Y-%m-%dT%H:%M:%S.%fZ", "%Y-%m-%d %H:%M:%S -0530", "%Y-%m-%d %H:%M UTC", "%Y-%m-%d", "%d.%m.%Y %H:%M",
     "%m/%d/%Y %I:%M:%S %p", "%-m/%-d/%Y %-H:%M", "%d-%m-%y", "%d-%b-%Y %H:%M", "%B %-d, %Y %-I:%M%p", "%Y%m%d",
-    "%Y%m%dT%H%M%SZ", "%Y%m%d%H%M%S",
+    "%Y%m%dT%H%M%SZ", "%Y%m%d%H%M%S", "%a, %d %b %Y %H:%M:%S GMT", "%A, %B %-d, %Y %I:%M %p", "%a %b %e %H:%M:%S %Y",
+    "%a %b %d %H:%M:%S +0000 %Y", "%a %d %b %H:%M:%S UTC %Y", "%d%b%Y", "%d%b%Y:%H:%M:%S", "%d/%b/%Y:%H:%M:%S +0100",
+    "%Y-%m-%dT%H", "%Y-%m-%d %H", "%Y-%m-%d %-I %p", "%Y-%-m-%-d %-H:%-M:%-S", "%H:%M %m/%d/%Y", "%H:%M:%S.%f %d.%m.%Y",
+    "%-I:%M %p, %d %B %Y", "%Y-%m", "%m/%Y", "%B %Y", " %Y-%m-%d %H:%M:%S", "%Y-%m-%d  %H:%M:%S ",
 ]
 
 
@@ -153,11 +184,28 @@ def test_formats_are_induced_from_the_values_despite_junk(spark):
     table = local_rows(spark, rows + junk, ", ".join(f"c{at} string" for at in range(len(SPELLINGS))))
     formats = infer_time_formats(table, table.columns)
     parsed = values(table.select(*(parse_time(name, time_format=formats[name], fractions=True) for name in formats)))
-    readers = [spelling.replace("%-", "%") for spelling in SPELLINGS]
+    readers = [spelling.replace("%-", "%").replace("%e", "%d") for spelling in SPELLINGS]
     assert parsed[: len(rows)] == [tuple(map(datetime.strptime, row, readers)) for row in rows]
     assert not any(map(any, parsed[len(rows) :]))
 
 
+def test_ordinals_and_capitals_are_read_as_pandas_reads_them(spark):
+    rows = [
+        ("March 1st, 2021", "22nd May 2021 10:00", "25MAR2021 10:00:00", "THU 25 MAR 2021"),
+        ("May 23rd, 2021", "4th June 2021 23:59", "01MAY2021 00:00:01", "SAT 01 MAY 2021"),
+    ]
+    table = local_rows(spark, rows, "a string, b string, c string, d string")
+    formats = infer_time_formats(table, table.columns)
+    parsed = values(table.select(*(parse_time(name, time_format=pattern) for name, pattern in formats.items())))
+    assert parsed == [tuple(map(pd.Timestamp, row)) for row in rows]
+
+
+def test_numbers_and_codes_are_no_times(spark):
+    texts = ["1616666400", "12.2021", "10.11.123", "10:30", "3-4", "1st", "Monday", "2021-13", "1st/2nd/3rd"]
+    table = local_rows(spark, [texts], ", ".join(f"c{at} string" for at in range(len(texts))))
+    assert set(infer_time_formats(table, table.columns).values()) == {None}
+
+
 def test_ranges_settle_day_and_month_and_the_strictest_pattern_wins_a_tie(spark):
     rows = [("01/02/2021", "01/02/2021", "2021-01-02 03:04:05", "12")] * 50 + [("01/13/2021", None, None, None)]
     table = local_rows(spark, rows, "settled string, open string, standard string, number string")
