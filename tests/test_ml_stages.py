@@ -8,7 +8,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import functions as F
 
 from tests.support.brute_force import dense
@@ -16,6 +16,7 @@ from tests.support.compare import assert_same, values
 from wattloom.ml.recipes import EncodedFeatures, EncodedFeaturesModel, PhysicsFeatures
 from wattloom.ml.regression import FloorAtZero, RidgeRegression
 from wattloom.operators.readings import labelled, stacked
+from wattloom.plans.forecasting.store import publish_side_store
 from wattloom.schemas import LABEL
 from wattloom.sources.inputs import read_input, read_inputs
 
@@ -29,6 +30,26 @@ def test_a_pipeline_is_saved_fitted_saved_again_and_equals_the_consumption_model
     assert_same(scored.drop_columns("predicted"), built.table("scoring_rows").drop_columns("predicted"))
 
 
+def test_a_whole_pipeline_is_cross_validated_from_a_store_and_then_pointed_at_a_folder(spark, built, tmp_path):
+    readings, requests = read_inputs(spark, built.path, "readings", "scoring_rows").values()
+    publish_side_store(spark, built.path, f"{tmp_path}/side")
+    recipe = PhysicsFeatures().setSideStore(f"{tmp_path}/side/store").setOutputCol("x")
+    ridge = RidgeRegression().setFeaturesCol("x").setLabelCol(LABEL).setPredictionCol("wh").setPenalty(1)
+    search = CrossValidator(estimator=Pipeline(stages=[recipe, ridge]), numFolds=2, parallelism=2, seed=0)
+    search.setEstimatorParamMaps(ParamGridBuilder().addGrid(ridge.penalty, [1e18, 10.0]).build())
+    search.setEvaluator(RegressionEvaluator(labelCol=LABEL, predictionCol="wh", metricName="var"))
+    search.fit(labelled(readings)).save(f"{tmp_path}/search")
+
+    best = CrossValidatorModel.load(f"{tmp_path}/search").bestModel
+    features, regression = best.stages
+    assert not features.setSideDir(built.path).isSet("sideStore") and regression.getPenalty() == 10
+    scored = best.transform(requests).select("id", F.col("wh").alias("predicted"), vector_to_array("x").alias("x"))
+    scored = scored.toArrow()
+    assert_same(scored.drop_columns("x"), dense(built, "physics").forecast(), atol=1e-6)
+    by_hand = np.array(scored["x"].to_pylist()) @ regression.coefficients.toArray() + regression.intercept
+    np.testing.assert_allclose(scored["predicted"], by_hand.clip(0), atol=1e-6)
+
+
 def test_any_regressor_of_mllib_can_follow_a_recipe(spark, built):
     readings = labelled(read_input(spark, built.path, "readings")).withColumn(LABEL, F.col(LABEL) - 60)
     regressor = LinearRegression(labelCol=LABEL, regParam=1.0)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from dataclasses import replace
+from typing import Self
 
 from pyspark.ml import Estimator
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -47,6 +48,17 @@ class _RecipeParams(HasOutputCol):
         self._set(**params)
         self._opened: dict[tuple, SideTables] = {}
 
+    def setSideDir(self, folder: str) -> Self:
+        """Take the side tables from this input folder from now on, also in place of a store."""
+        self.clear(self.sideStore)
+        return self._set(sideDir=folder)
+
+    def setSideStore(self, path: str) -> Self:
+        return self._set(sideStore=path)
+
+    def setOutputCol(self, name: str) -> Self:
+        return self._set(outputCol=name)
+
     def _side_tables(self, spark: SparkSession) -> SideTables:
         """They are prepared once for a stage, its copies and the models that it fits."""
         source = self.sideStore if self.isSet(self.sideStore) else self.sideDir

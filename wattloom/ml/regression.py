@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from typing import Self
+
 from pyspark.ml import Estimator, Transformer
+from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -26,6 +29,15 @@ class _RidgeParams(HasFeaturesCol, HasLabelCol, HasPredictionCol):
         self._setDefault(labelCol=LABEL, predictionCol=PREDICTED, penalty=DEFAULT_PENALTY)
         self._set(**params)
 
+    def getPenalty(self) -> float:
+        return self.getOrDefault(self.penalty)
+
+    def setFeaturesCol(self, name: str) -> Self:
+        return self._set(featuresCol=name)
+
+    def setPredictionCol(self, name: str) -> Self:
+        return self._set(predictionCol=name)
+
 
 class RidgeRegression(_RidgeParams, Estimator, DefaultParamsReadable, DefaultParamsWritable):
     """Minimises Σ(label − b − x·w)² + penalty·Σw² exactly, over the rows with a finite label.
@@ -34,8 +46,14 @@ class RidgeRegression(_RidgeParams, Estimator, DefaultParamsReadable, DefaultPar
     are any vector or array column. In the vectors of a recipe, indicators are counted instead of multiplied.
     """
 
+    def setPenalty(self, penalty: float) -> Self:
+        return self._set(penalty=penalty)
+
+    def setLabelCol(self, name: str) -> Self:
+        return self._set(labelCol=name)
+
     def _fit(self, dataset: DataFrame) -> RidgeRegressionModel:
-        model, penalty = self._copyValues(RidgeRegressionModel()), self.getOrDefault(self.penalty)
+        model, penalty = self._copyValues(RidgeRegressionModel()), self.getPenalty()
         columns = self.getFeaturesCol(), self.getLabelCol()
         if (features := from_vector(dataset, *columns)) is None:
             model.fitted = MatrixSums.of(dataset, *columns).ridge(penalty)
@@ -45,10 +63,18 @@ class RidgeRegression(_RidgeParams, Estimator, DefaultParamsReadable, DefaultPar
 
 
 class RidgeRegressionModel(_RidgeParams, StoredModel):
-    """Adds a prediction that is never negative. `fitted` has the intercept and the weights."""
+    """Adds a prediction that is never negative. Fitted without a labelled row, it has no coefficients and predicts 0."""
 
     fitted = MatrixModel()
 
+    @property
+    def intercept(self) -> float:
+        return self.fitted.intercept
+
+    @property
+    def coefficients(self) -> DenseVector:
+        return DenseVector([] if self.fitted.weights is None else self.fitted.weights)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.fitted.predict(dataset, self.getFeaturesCol(), self.getPredictionCol())
 
