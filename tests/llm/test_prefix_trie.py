@@ -29,8 +29,20 @@ def made_up_conversations() -> dict[int, tuple]:
     return conversations | {2**63 - 1: long, -(2**63): long[:200], 777: (*long[:99], ("user", prose(1, 60_000)))}
 
 
+def unpacked(trie: PrefixTrie, turns) -> dict[int, tuple]:
+    """Each conversation, read from the node where it ends back to the root."""
+    nodes, conversations = {(row.conv_id, row.depth): row for row in trie.with_turns(turns).collect()}, {}
+    for conv_id, depth, members in trie.ends.collect():
+        node, said = nodes[conv_id, depth], []
+        while node.text is not None:
+            said.append((node.role, node.text))
+            node = nodes[node.parent_conv_id, node.depth - 1]
+        conversations |= dict.fromkeys(members, tuple(reversed(said)))
+    return conversations
+
+
 @pytest.mark.parametrize("limits", [{}, TINY_LIMITS], ids=["whole conversations", "long ones split"])
-def test_nodes_match_a_plain_trie(spark, limits):
+def test_nodes_match_a_plain_trie_and_give_all_conversations_back(spark, limits):
     conversations = made_up_conversations()
     rows = [
         (conv_id, None if at == 0 else 3 * at - 7, role or None, text or None)
@@ -40,6 +52,7 @@ def test_nodes_match_a_plain_trie(spark, limits):
     with settings(spark, limits):
         trie = PrefixTrie.of(turn_rows(spark, rows), local_rows(spark, zip(conversations), "conv_id long"))
         assert bag(trie.with_end_digests(), *COLUMNS) == plain_trie(conversations)
+        assert unpacked(trie, turn_rows(spark, rows)) == conversations
     lists = [row.conv_ids for row in trie.ends.collect()]
     assert sorted(n for own in lists for n in own) == sorted(conversations)
     assert all(own == sorted(own) and own[-1] - own[0] < 2 * END_LIST_IDS for own in lists)
@@ -48,7 +61,8 @@ def test_nodes_match_a_plain_trie(spark, limits):
 def test_tied_turns_have_one_order_and_repeated_rows_are_turns(spark):
     tied = [(0, "user", "one"), (0, "user", "two words"), (0, "user", "one")]
     rows = [(1, *turn) for turn in tied] + [(2, *turn) for turn in sorted(tied)] + [(None, *tied[0])]
-    nodes = PrefixTrie.of(turn_rows(spark, rows)).nodes
+    nodes = PrefixTrie.of(turn_rows(spark, rows)).with_turns(turn_rows(spark, rows[::-1]))
+    assert bag(nodes, "text", "n_words") == Counter([(None, 0), ("one", 1), ("one", 1), ("two words", 2)])
     assert bag(nodes, "conv_id", "depth", "n_convs", "n_leaves") == Counter((1, depth, 2, 1) for depth in range(4))
 
 

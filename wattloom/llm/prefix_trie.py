@@ -27,6 +27,7 @@ from wattloom.session import GROUP_ROWS
 
 END_LIST_IDS = 2**16
 
+_TURN_ORDER = ("turn", "high", "low")
 # 93 bits, which leaves a decimal room for the sum over ten billion turns. The root is 0.
 _TURN_HASH = """IF(depth = 0, 0, CAST(
     CAST(xxhash64(depth, high, low) AS DECIMAL(19)) * 536870912 + (xxhash64(low, high, depth) & 536870911)
@@ -79,20 +80,34 @@ class PrefixTrie:
         nodes = self.nodes.join(digests, ["conv_id", "depth"], "left").fillna({"ends_sha256": sha256().hexdigest()})
         return nodes.select(*nodes.drop("n_words").columns, "n_words")
 
+    def with_turns(self, turns: DataFrame) -> DataFrame:
+        """`nodes` with the `role` and `text` of their last turn, from the `turns` that the trie was made of.
+
+        The root has neither. Together with `ends` this holds every conversation, and each shared turn only once. So
+        training on each node with the weight `n_convs` gives the loss of training on all conversations.
+        """
+        longest = self.nodes.agg(F.max("depth")).first()[0] or 0
+        numbered = running_counts_up_to(_hashed(turns), longest, ["conv_id"], _TURN_ORDER)
+        said = numbered.selectExpr("conv_id", "n_before + 1 AS depth", "role", "text")
+        return self.nodes.join(said, ["conv_id", "depth"], "left")
+
+
+def _hashed(turns: DataFrame) -> DataFrame:
+    conv_id, turn = (F.col(name).cast("long").alias(name) for name in ("conv_id", "turn"))
+    role, text = (F.coalesce(text_of(name), F.lit("")).alias(name) for name in ("role", "text"))
+    hashes = {name: F.xxhash64(F.lit(name), "role", "text") for name in ("high", "low")}
+    return turns.select(conv_id, turn, role, text).where("conv_id IS NOT NULL").withColumns(hashes)
+
 
 def _steps(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """Each turn as two hashes and its words, and a step without hashes for the start of each conversation."""
-    conv_id = F.col("conv_id").cast("long").alias("conv_id")
-    role, text = (F.coalesce(text_of(name), F.lit("")) for name in ("role", "text"))
-    high, low = (F.xxhash64(F.lit(name), role, text).alias(name) for name in ("high", "low"))
-    n_words = F.regexp_count(text, F.lit(r"\S+")).cast("long").alias("n_words")
-    starts = conversations.select(conv_id).distinct().withColumn("n_words", F.lit(0))
-    steps = turns.select(conv_id, F.col("turn").cast("long").alias("turn"), high, low, n_words)
-    return steps.unionByName(starts, allowMissingColumns=True).where("conv_id IS NOT NULL")
+    n_words = F.regexp_count("text", F.lit(r"\S+")).cast("long").alias("n_words")
+    starts = conversations.selectExpr("bigint(conv_id) AS conv_id", "0 AS n_words").dropna().distinct()
+    return _hashed(turns).select("conv_id", *_TURN_ORDER, n_words).unionByName(starts, allowMissingColumns=True)
 
 
 def _prefixes(steps: DataFrame, longest: int) -> DataFrame:
-    numbered = running_counts_up_to(steps, longest, ["conv_id"], [F.isnotnull("high"), "turn", "high", "low"])
+    numbered = running_counts_up_to(steps, longest, ["conv_id"], [F.isnotnull("high"), *_TURN_ORDER])
     numbered = numbered.selectExpr("conv_id", "n_words", "high", "low", "n_before AS depth", "n_group - 1 AS n_turns")
     hashed = numbered.withColumn("hash", F.expr(_TURN_HASH))
     summed = running_counts_up_to(hashed, longest, ["conv_id"], ["depth"], "hash")
