@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import bag, with_clashing_columns
-from tests.support.limits import settings
+from tests.support.limits import TINY_LIMITS, settings
 from wattloom.llm.bit_slices import add_bitmaps, as_bitmap, as_slices, highest_rows, values_at
-from wattloom.llm.vector_search import BitSlicedIndex
+from wattloom.llm.scratch import Scratch
+from wattloom.llm.vector_search import BitSlicedIndex, _query_blocks
 from wattloom.sources.staging import local_rows
 
 ODD_VECTORS = [
@@ -81,6 +82,21 @@ def test_search_matches_all_inner_products_with_ties_and_odd_rows(spark, spread,
     assert bag(found, "query_id", "rank", "id", "score") == brute_force(rows, queries, k)
 
 
+@pytest.mark.parametrize("limits", [{}, TINY_LIMITS], ids=["few queries", "very many"])
+def test_every_query_is_in_one_block_and_no_block_exceeds_its_bound(spark, limits):
+    queries = spark.range(0, 60, 1, 3).selectExpr("id % 30 AS id", "array_repeat(1D, int(id % 7)) AS vector")
+    with settings(spark, limits), Scratch(spark) as scratch:
+        blocks = [bag(block, "id", "vector") for block in _query_blocks(queries, 2, 50, scratch)]
+    assert sum(blocks, Counter()) == bag(queries, "*")
+    assert all(sum(len(vector) + 2 for _, vector in block.elements()) < 50 + 8 for block in blocks)
+
+
+def test_a_query_may_be_longer_than_a_block(spark):
+    rows = random_rows(2, 1.0)
+    found = BitSlicedIndex.build(vectors(spark, rows)).search(vectors(spark, rows), 1, broadcast_components=8)
+    assert bag(found, "*") == brute_force(rows, rows, 1)
+
+
 def test_a_saved_index_answers_queries_from_elsewhere_with_all_its_few_rows(spark, tmp_path):
     rows, queries = random_rows(3, 1.0), [(0, [1.0, -2.0])]
     BitSlicedIndex.build(vectors(spark, rows)).save(str(tmp_path))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from wattloom.llm.arrays import flattened, owners
 from wattloom.llm.bit_slices import WORD_ROWS, add_bitmaps, as_bitmap, as_slices, highest_rows, values_at
 from wattloom.llm.scratch import Scratch, stored
+from wattloom.operators.ranks import running_counts_up_to
 from wattloom.sources.files import Files
 
 BROADCAST_COMPONENTS = 2**21
@@ -75,16 +76,14 @@ class BitSlicedIndex:
         Ranks count from 1, and ties go to the smaller id. With `skip_own`, rows that have the query's id are no
         candidates. Without queries or rows there is no result.
 
-        Queries are broadcast in blocks of about `broadcast_components` numbers, and each takes one scan of the index.
+        Queries are broadcast in blocks of at most `broadcast_components` numbers plus one vector. Each block takes one
+        scan of the index.
         """
         if k < 1:
             raise ValueError("k must be positive")
         spark = queries.sparkSession
         with Scratch(spark) as scratch:
-            numbered = _vectors(queries, id_col, vector_col).withColumn("number", F.monotonically_increasing_id())
-            numbered = scratch.store(numbered)
-            n_blocks = math.ceil((numbered.agg(F.sum(F.size("vector") + k)).first()[0] or 1) / broadcast_components)
-            blocks = (numbered.where(f"pmod(xxhash64(number), {n_blocks}) = {at}") for at in range(n_blocks))
+            blocks = _query_blocks(_vectors(queries, id_col, vector_col), k, broadcast_components, scratch)
             return Scratch(spark).store_all(self._answers(blocks, k, skip_own))
 
     def _answers(self, query_blocks: Iterable[DataFrame], k: int, skip_own: bool) -> Iterator[DataFrame]:
@@ -102,6 +101,21 @@ def _vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.select(*columns).dropna()
 
 
+def _query_blocks(queries: DataFrame, k: int, limit: int, scratch: Scratch) -> Iterator[DataFrame]:
+    """Cut the queries wherever the running sum of their components and results passes a multiple of `limit`.
+
+    They are stored in that order, so reading one block skips the files of the others.
+    """
+    sizes = "monotonically_increasing_id() AS number", f"size(vector) + {k} AS n_numbers", "0 AS everything"
+    sized = scratch.store(queries.selectExpr("*", *sizes))
+    n_queries, total = sized.agg(F.count("*"), F.zeroifnull(F.sum("n_numbers"))).first()
+    if total <= limit:
+        yield sized
+    else:
+        placed = scratch.store(running_counts_up_to(sized, n_queries, ["everything"], ["number"], "n_numbers"))
+        yield from (placed.where(F.col("n_before").between(low, low + limit - 1)) for low in range(0, total, limit))
+
+
 def _quantised(batches: Iterable[pa.RecordBatch], scale: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Ids and matrices of the vectors that take part. Only vectors of a similar length are padded to one matrix."""
     for batch in batches:
