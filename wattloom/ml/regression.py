@@ -63,7 +63,7 @@ class RidgeRegression(_RidgeParams, Estimator, DefaultParamsReadable, DefaultPar
 
 
 class RidgeRegressionModel(_RidgeParams, StoredModel):
-    """Adds a prediction that is never negative. Fitted without a labelled row, it has no coefficients and predicts 0."""
+    """Adds a prediction that is never negative. Fitted on no labelled row, it has no coefficients and predicts 0."""
 
     fitted = MatrixModel()
 
