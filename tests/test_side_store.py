@@ -1,6 +1,7 @@
 """Side tables that are stored once for later jobs, and weather that is read only where it is needed."""
 
 from datetime import date, timedelta
+from time import sleep
 
 import pandas as pd
 import pytest
@@ -24,7 +25,7 @@ from wattloom.plans.forecasting.store import publish_side_store, score_from_feat
 from wattloom.plans.preparation.enrichment import enrich_readings
 from wattloom.plans.steps.joins import join_residents, join_rooms, join_weather_nearest_hour
 from wattloom.schemas import TIME
-from wattloom.session import SIDE_STORE
+from wattloom.session import SIDE_STORE, SMALL_TABLE_BYTES
 from wattloom.sources.inputs import InputError, read_input
 
 
@@ -136,3 +137,28 @@ def test_a_run_reads_only_its_own_period_of_the_stored_weather(spark, tmp_path,
     assert side.weather.n_rows == 2 and rows_scanned(staged[-1]) <= 28 * 4
     with settings(spark, {SIDE_STORE: f"{tmp_path}/store"}), pytest.raises(InputError, match="other_appliances"):
         enrich_readings(spark, folder)
+
+
+def test_a_run_broadcasts_only_its_own_homes_and_rooms_of_a_large_store(spark, built, published):
+    rooms = read_input(spark, built.path, "rooms").join(read_input(spark, built.path, "homes"), "homeid", "left_semi")
+    home, room = rooms.select("homeid", "roomid").first()
+    rows = spark.sql(f"SELECT 1L AS id, '2021-03-01 00:00:00' AS {TIME}, {home}L AS homeid, {room}L AS roomid")
+    with settings(spark, {SMALL_TABLE_BYTES.key: "1000"}):
+        side = SideStore(spark, f"{published}/store").side_tables(MEASURES, rows)
+        assert [(lookup.n_rows, lookup.is_broadcast) for lookup in (side.homes, side.rooms)] == [(1, True)] * 2
+
+
+def test_few_runs_are_under_way_at_a_time(spark, built, published, tmp_path, monkeypatch):
+    under_way, counts = set(), []
+
+    def slow_run(output, name, *_):
+        under_way.add(name)
+        sleep(0.5)
+        counts.append(len(under_way))
+        under_way.remove(name)
+        return dict(enumerate([0, 0, 0, 0, 0.0, 0.0]))
+
+    monkeypatch.setattr("wattloom.plans.forecasting.store.scoring_run", slow_run)
+    requests = [(year, f"{year}-01-01 00:00:00", 1, 1, "sockets", None) for year in range(2015, 2021)]
+    score_from_feature_store(spark, write_tables(tmp_path, {"scoring_rows": requests}).path, published)
+    assert len(counts) == 6 and max(counts) <= 2

@@ -49,6 +49,11 @@ class BucketedLookup(Lookup):
             spark.sql(f"CREATE TABLE {name} ({saved['columns']}) USING parquet {layout} LOCATION '{location}'")
             return cls(spark.table(name), saved["n_rows"], saved["variable_bytes"], tuple(saved["keys"]))
 
+    def needed_by(self, rows: DataFrame) -> Lookup:
+        """A part of the table has no buckets, so it is only taken if it can be broadcast."""
+        needed = super().needed_by(rows)
+        return needed if needed.is_broadcast else self
+
     def attach(
         self, rows: DataFrame, how: str = "left", ids: Sequence[str] = ROW_IDS, sizes: Sizes | None = None
     ) -> DataFrame:

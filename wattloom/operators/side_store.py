@@ -63,7 +63,10 @@ class SideStore:
         return store
 
     def side_tables(self, metrics: Sequence[str] = METRICS, rows: DataFrame | None = None) -> SideTables:
-        """The stored tables, ready to be joined. Given `rows`, only the weather of their places and days is read."""
+        """The stored tables, ready to be joined. Given `rows`, only the weather of their places and days is read.
+
+        Large tables of homes and rooms are then cut down to theirs as well.
+        """
 
         def weather() -> Lookup:
             hours = self.spark.read.schema(self._facts["weather_columns"]).parquet(f"{self.path}/weather")
@@ -75,7 +78,8 @@ class SideStore:
             needed = needs.of_places(hours, F.col("location"), _day())
             return Lookup.of(needed.select(*whole.keys, *metrics), *whole.keys)
 
-        return SideTables.of_lookups(self.spark, homes=lambda: self._homes, rooms=lambda: self._rooms, weather=weather)
+        side = SideTables.of_lookups(self.spark, homes=lambda: self._homes, rooms=lambda: self._rooms, weather=weather)
+        return side if rows is None else side.of_dwellings(rows)
 
 
 def _day() -> Column:

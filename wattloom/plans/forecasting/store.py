@@ -23,6 +23,9 @@ from wattloom.sources.outputs import Output
 from wattloom.sources.staging import local_rows, stage_columnar
 
 STORE = "store"
+# Each run holds broadcasts of its own, so memory grows with the number of runs that are under way.
+RUNS_AT_ONCE = 2
+REQUESTS_PER_FILE = 250_000
 
 _LOG = "n_rows bigint, n_homes bigint, n_rooms bigint, n_weather_hours bigint, total_wh double, max_wh double"
 
@@ -106,11 +109,11 @@ def score_from_feature_store(spark: SparkSession, input_dir: str, output_dir: st
         return store
 
     dated = requests.withColumn("quarter", F.trunc(F.to_date(parse_time(TIME)), "quarter"))
-    store, by_quarter = together(spark, prepare, lambda: stage_columnar(dated, ["quarter"]))
+    store, by_quarter = together(spark, prepare, lambda: stage_columnar(dated, ["quarter"], None, REQUESTS_PER_FILE))
 
     def run(quarter: date | None) -> tuple:
         rows = by_quarter.where(F.col("quarter").cast("string").eqNullSafe(quarter and str(quarter))).drop("quarter")
         return quarter, *scoring_run(output, str(quarter or "undated"), rows, store, output.path(MODEL)).values()
 
     runs = (partial(run, quarter) for (quarter,) in by_quarter.select("quarter").distinct().collect())
-    return local_rows(spark, together(spark, *runs), f"quarter date, {_LOG}")
+    return local_rows(spark, together(spark, *runs, at_once=RUNS_AT_ONCE), f"quarter date, {_LOG}")
