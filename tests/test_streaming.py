@@ -27,7 +27,7 @@ from wattloom.features.physics import open_physics_inputs
 from wattloom.models.regressor import Regressor
 from wattloom.operators.lookup import Lookup
 from wattloom.schemas import DATASETS, LABEL
-from wattloom.session import GROUP_ROWS, SMALL_TABLE_BYTES, in_background
+from wattloom.session import GROUP_ROWS, SMALL_TABLE_BYTES, STATE_ON_DISK, in_background
 from wattloom.sources import versioned
 from wattloom.streaming import enrichment, episodes, learning, summaries
 
@@ -274,3 +274,24 @@ def test_the_model_is_swapped_when_one_location_drifts_and_only_then(spark, buil
     errors = pd.Series(fit.intercept + train.x @ fit.weights - train.y).groupby(train.rows["location"].to_numpy())
     stored = pd.read_parquet(latest / "errors").dropna().sort_values("location")
     np.testing.assert_allclose(stored[["rmse", "bias"]], errors.agg([rmse, "mean"]), atol=1e-4)
+
+
+def state_after_a_busy_day(spark, job, folder: Path, monkeypatch) -> dict:
+    """Check a stream's result on 2,880 readings of one day, in a session that chose no state store."""
+    times = [str(datetime(2021, 3, 1) + timedelta(minutes=minute)) for minute in range(1440)]
+    readings = [(at, times[at // 2], 1, at % 2, "cooker", float(at)) for at in range(2880)]
+    weather = [(at, time, "here", "temperature", str(at)) for at, time in enumerate(times[::60])]
+    homes = [{"homeid": 1, "location": "here"}]
+    inputs = write_tables(folder, {"readings": readings, "weather": weather, "homes": homes})
+    progress, stop = [], StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: progress.extend(query.recentProgress) or stop(query))
+    with settings(spark, STATE_ON_DISK):
+        for key in STATE_ON_DISK:
+            spark.conf.unset(key)
+        assert_same(job(spark, inputs.path), inputs.table(job.__name__))
+    return json.loads(progress[0].json)["stateOperators"][0]
+
+
+def test_the_reports_behind_the_load_are_kept_packed_and_on_disk(spark, tmp_path, monkeypatch):
+    state = state_after_a_busy_day(spark, summaries.stream_location_load, tmp_path, monkeypatch)
+    assert state["numRowsTotal"] == 1 and "rocksdbSstFileSize" in state["customMetrics"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.numbers import is_finite
-from wattloom.functions.times import clock_hour, parse_time
+from wattloom.functions.times import DAY, clock_hour, epoch_seconds, from_epoch_seconds, parse_time
 from wattloom.operators.homes import home_lookup
 from wattloom.operators.lookup import Lookup
 from wattloom.operators.readings import of_known_meter, usable
@@ -16,7 +16,8 @@ from wattloom.sources.inputs import read_input, stream_input
 from wattloom.sources.outputs import Output
 from wattloom.sources.staging import stage
 from wattloom.sources.versioned import DEFAULT_BUCKETS, VERSION, Merging, Partitioning, VersionedTable
-from wattloom.streaming.running import batch_number, store_stream
+from wattloom.streaming import report_state
+from wattloom.streaming.running import state_on_disk, store_stream
 
 # An hour's load is the sum of its reports as they first arrived, plus the latest change of each corrected `report`.
 _LOAD_PARTS = Merging(
@@ -48,22 +49,30 @@ def stream_location_load(
     files_per_batch: int | None = None,
     interval: str | None = None,
     period: str = "month",
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep each location's hourly demand current, counting resent reports once and applying corrections.
 
     The stored table has a row per location and hour and one per corrected report; `hourly_load` adds them up.
+    The reports seen so far are kept on disk, in one compressed entry per day and bucket of homes. A task holds
+    one entry at a time, so many millions of reports a day call for more `buckets`. The first run fixes their number.
     """
     reports = usable(stream_input(spark, input_dir, "readings", files_per_batch))
-    changed = reports.withColumn("batch", batch_number()).groupBy(*METER, TIME).agg(
-        F.expr(f"max_by({LABEL}, row_id) AS latest_wh"),
-        F.expr(f"max_by({LABEL}, struct(-batch, row_id)) AS first_wh"),
-        F.expr("min(batch) = max(batch) AS is_new"),
-    )
     locations = home_lookup(read_input(spark, input_dir, "homes"), "location")
     output = Output(spark, output_dir, "stream_location_load")
+    bucket = F.pmod(F.xxhash64("homeid"), F.lit(output.pinned("buckets", buckets)))
+    changed = (
+        reports.select(*METER, epoch_seconds(TIME).alias("second"), "row_id", F.col(LABEL).alias("wh"))
+        .withColumn("entry", F.shiftleft(F.floor(F.col("second") / DAY), 32) + bucket)
+        .groupBy("entry")
+        .applyInPandasWithState(
+            report_state.load_parts, report_state.PARTS_SCHEMA, report_state.STATE_SCHEMA, "update", "NoTimeout"
+        )
+    )
     by_time = Partitioning.by_period("hour_start", period)
     table = VersionedTable(spark, output.path("location_load"), by_time, _LOAD_PARTS)
-    return hourly_load(store_stream(changed, output, table, interval, lambda rows: _load_parts(rows, locations)))
+    with state_on_disk(spark):
+        return hourly_load(store_stream(changed, output, table, interval, lambda rows: _load_parts(rows, locations)))
 
 
 def hourly_load(parts: DataFrame) -> DataFrame:
@@ -76,13 +85,9 @@ def _summed(parts: DataFrame, *keys: str) -> DataFrame:
 
 
 def _load_parts(changed: DataFrame, locations: Lookup) -> DataFrame:
-    parts = changed.withColumn("hour_start", clock_hour(TIME)).selectExpr(
-        "homeid",
-        "hour_start",
-        f"IF(is_new, NULL, struct({', '.join(METER)}, {TIME})) AS report",
-        "IF(is_new, 1, 0) AS n_readings",
-        "IF(is_new, first_wh, latest_wh - first_wh) AS total_wh",
-    )
+    timed = changed.withColumn(TIME, from_epoch_seconds("second")).withColumn("hour_start", clock_hour(TIME))
+    report = f"IF(n_readings > 0, NULL, struct({', '.join(METER)}, {TIME})) AS report"
+    parts = timed.selectExpr("homeid", "hour_start", report, "n_readings", "total_wh")
     if not locations.is_broadcast:
         parts = stage(_summed(parts, "homeid", "hour_start", "report")).table
     return _summed(locations.needed_by(parts).attach(parts, ids=["hour_start", "report"]), *_LOAD_PARTS.keys)
