@@ -295,3 +295,9 @@ def state_after_a_busy_day(spark, job, folder: Path, monkeypatch) -> dict:
 def test_the_reports_behind_the_load_are_kept_packed_and_on_disk(spark, tmp_path, monkeypatch):
     state = state_after_a_busy_day(spark, summaries.stream_location_load, tmp_path, monkeypatch)
     assert state["numRowsTotal"] == 1 and "rocksdbSstFileSize" in state["customMetrics"]
+
+
+def test_readings_and_temperatures_wait_in_bundles_and_on_disk(spark, tmp_path, monkeypatch):
+    state = state_after_a_busy_day(spark, enrichment.stream_match_weather, tmp_path, monkeypatch)
+    # Two bundles for the day, one for the readings nearest to the next, and eight copies of the temperatures.
+    assert state["numRowsTotal"] == 11 and "rocksdbSstFileSize" in state["customMetrics"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.features.physics import with_physics_terms
 from wattloom.functions.numbers import from_tenths, parse_decimal
-from wattloom.functions.times import nearest_hour
+from wattloom.functions.times import day_number, nearest_hour
 from wattloom.models.consumption import ConsumptionModel, available_side_tables
 from wattloom.operators.enrich import SideTables
 from wattloom.operators.homes import home_lookup
@@ -21,10 +21,11 @@ from wattloom.schemas import LABEL, METER, PREDICTED, TIME
 from wattloom.sources.inputs import arrived_input, read_input, read_inputs, stream_input
 from wattloom.sources.outputs import Output
 from wattloom.sources.versioned import Partitioning, VersionedTable
-from wattloom.streaming.running import Relay, append_stream, store_stream
+from wattloom.streaming.bundles import bundled, paired
+from wattloom.streaming.running import Relay, append_stream, state_on_disk, store_stream
 
 LIVE_FEATURES = ("floorarea", "num_residents", "temperature", "physics_heat_loss", "physics_activity")
-_PLACE_AND_HOUR = ("location", "date_hour")
+_PLACE_AND_DAY = ("location", "day")
 
 
 def batch_enricher(spark: SparkSession, folder: str) -> Callable[[DataFrame], DataFrame]:
@@ -79,9 +80,10 @@ def stream_match_weather(
 ) -> DataFrame:
     """Pair arriving readings with arriving temperatures of their location and nearest hour, whichever comes first.
 
-    A large location's current hour holds much of a batch, so its readings are dealt over `salts` keys, each with a
-    copy of the temperatures. If the homes are too many to broadcast, a stream of its own first gives each batch the
-    locations of just its homes. The first run in an output folder fixes both choices.
+    Both sides wait on disk, in bundles of one location and day. A large location's current day holds much of a batch,
+    so its bundles of readings are dealt over `salts` keys, each with a copy of the temperatures. If the homes are too
+    many to broadcast, a stream of its own first gives each batch the locations of just its homes. The first run in an
+    output folder fixes both choices.
     """
     locations = home_lookup(read_input(spark, input_dir, "homes").where("location IS NOT NULL"), "location")
     readings = with_valid_time(stream_input(spark, input_dir, "readings", files_per_batch))
@@ -96,14 +98,26 @@ def stream_match_weather(
         readings = relay.stream
     else:
         readings = locations.attach(readings, "inner", sizes=lambda: probe(arrived_input(spark, input_dir, "readings")))
-    readings = readings.selectExpr(*_PLACE_AND_HOUR, "row_id", LABEL, f"pmod(hash(row_id), {salts}) AS salt")
     temperatures = (
         observations(weather, ["temperature"])
         .withColumn("temperature", from_tenths(parse_decimal(F.col("value"))))
         .where("temperature IS NOT NULL")
-        .selectExpr("locationid AS location", "date_hour", "row_id AS weather_row_id", "temperature")
-        .withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+        .selectExpr("locationid AS location", "date_hour AS observed", "row_id AS weather_row_id", "temperature")
     )
-    pairs = readings.join(temperatures, [*_PLACE_AND_HOUR, "salt"])
-    pairs = pairs.select("row_id", "weather_row_id", *_PLACE_AND_HOUR, "temperature", LABEL)
-    return append_stream(pairs, output, "pairs", interval, relay)
+    with state_on_disk(spark):
+        return append_stream(_pairs(readings, temperatures, salts), output, "pairs", interval, relay)
+
+
+def _pairs(readings: DataFrame, temperatures: DataFrame, salts: int) -> DataFrame:
+    """Join bundles by location and day, and then pair the rows within them by their hour."""
+    readings = readings.select("location", day_number("date_hour").alias("day"), "date_hour", "row_id", LABEL)
+    readings = bundled(readings, _PLACE_AND_DAY).withColumn("salt", F.expr(f"pmod(hash(row_id), {salts})"))
+    temperatures = bundled(temperatures.withColumn("day", day_number("observed")), _PLACE_AND_DAY)
+    copies = temperatures.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+    pairs = paired(
+        readings.join(copies, [*_PLACE_AND_DAY, "salt"]),
+        ["location"],
+        ["date_hour", "row_id", LABEL],
+        ["observed", "weather_row_id", "temperature"],
+    )
+    return pairs.select("row_id", "weather_row_id", "location", "date_hour", "temperature", LABEL)
