@@ -47,7 +47,7 @@ class PhysicsScorer:
 
         The time gets parsed; other columns stay as they are.
         """
-        (homes, rooms), sizes = self.recipe.side_features(self.side), self.side.key_sizes(rows)
+        (homes, rooms), sizes = self.recipe.side_features(self.side.of_dwellings(rows)), self.side.key_sizes(rows)
         in_room = self._with_parts(with_parsed_time(rows), rooms, "_room_parts", "floorarea", keep, sizes)
         at_home = self._with_parts(in_room, homes, "_home_parts", "num_residents", ["location", *keep], sizes)
         outside = attach_weather(at_home, self.side.weather, sizes=sizes)
