@@ -62,3 +62,15 @@ def test_scoring_with_many_models_shuffles_no_reading(spark, crowded):
         scored = scorer.predict(scorer.prepare(readings), 24).select("row_id", "predicted")
         assert shuffled_columns(scored) == []
         assert_same(scored, expected)
+
+
+def test_readings_are_never_shuffled_with_the_parts_of_many_models(spark, built):
+    readings, side = open_physics_inputs(spark, built.path)
+    model = ConsumptionModel(side).fit(readings)
+    expected = model.predict(readings).select("row_id", "predicted").toArrow()
+    with settings(spark, {SMALL_TABLE_BYTES.key: "0"}):
+        scorer = PhysicsScorer(model.recipe, side, [model.regressor.weights] * 3)
+        scored = scorer.predict(scorer.prepare(readings), "int(pmod(row_id, 3))").select("row_id", "predicted")
+        carried = set().union(*(names for names in shuffled_columns(scored) if "row_id" in names))
+        assert carried and carried.isdisjoint(["_home_parts", "_room_parts"])
+        assert_same(scored, expected)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,10 +26,8 @@ from wattloom.features.side import SideFeatures
 from wattloom.functions.numbers import at_least_zero
 from wattloom.functions.sql_text import double_array, finite_double, quoted
 from wattloom.models.weights import LinearWeights
-from wattloom.operators.enrich import SideTables
+from wattloom.operators.enrich import SideTables, joined_per_dwelling
 from wattloom.operators.lookup import Lookup, Sizes
-from wattloom.operators.readings import with_parsed_time
-from wattloom.operators.weather import attach_weather
 from wattloom.schemas import METER, PREDICTED
 
 
@@ -45,13 +44,18 @@ class PhysicsScorer:
     def prepare(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Add what `estimate` needs, the `location`, and the text columns of homes or rooms in `keep`.
 
-        The time gets parsed; other columns stay as they are.
+        The time gets parsed; other columns stay as they are. The parts grow with the number of models, so they are
+        joined after the weather, and those of several models pass through no shuffle of rows.
         """
         (homes, rooms), sizes = self.recipe.side_features(self.side.of_dwellings(rows)), self.side.key_sizes(rows)
-        in_room = self._with_parts(with_parsed_time(rows), rooms, "_room_parts", "floorarea", keep, sizes)
-        at_home = self._with_parts(in_room, homes, "_home_parts", "num_residents", ["location", *keep], sizes)
-        outside = attach_weather(at_home, self.side.weather, sizes=sizes)
-        return with_own_signals(with_varying_features(outside), self._own)
+        of_rooms = self._parts(rooms, "_room_parts", "floorarea", keep)
+        of_homes = self._parts(homes, "_home_parts", "num_residents", [name for name in keep if name != "location"])
+        outside = self.side.with_weather(rows, sizes)
+        if len(self.models) == 1 or of_homes.lookup.is_broadcast:
+            joined = of_homes.attach(of_rooms.attach(outside, sizes), sizes)
+        else:
+            joined = joined_per_dwelling(outside, lambda dwellings: of_homes.attach(of_rooms.attach(dwellings)), rows)
+        return with_own_signals(with_varying_features(joined), self._own)
 
     def estimate(self, model: int | str) -> Column:
         """On prepared rows, the estimate, which may be negative, of the model whose number `model` gives as SQL."""
@@ -66,16 +70,8 @@ class PhysicsScorer:
         """Add a model's estimate, raised to 0 if negative."""
         return prepared.withColumn(column, self.estimate(model)).withColumn(column, at_least_zero(F.col(column)))
 
-    def _with_parts(
-        self,
-        rows: DataFrame,
-        features: SideFeatures,
-        column: str,
-        factor: str,
-        keep: Sequence[str],
-        sizes: Sizes | None,
-    ) -> DataFrame:
-        """Join each model's weighted sum of one side table's features, and the `factor` of a physics term."""
+    def _parts(self, features: SideFeatures, column: str, factor: str, keep: Sequence[str]) -> _Parts:
+        """Each model's weighted sum of one side table's features, and the `factor` of a physics term."""
         names = [name for name in features.defaults if name == factor or self._numeric[name].any()]
         weights = np.array([self._numeric[name] for name in names]).T
         products = " + ".join(f"w[{at}] * {quoted(name)}" for at, name in enumerate(names))
@@ -83,10 +79,20 @@ class PhysicsScorer:
         parts = f"transform({double_array(weights)}, (w, model) -> {products} + {level_sum}) AS {column}"
         kept = (name for name in table.columns if name in keep)
         narrow = table.selectExpr(*features.lookup.keys, *kept, factor, parts)
-        joined = features.lookup.derive(narrow, **{column: 16 + 9 * len(self.models)}).attach(rows, sizes=sizes)
+        lookup = features.lookup.derive(narrow, **{column: 16 + 9 * len(self.models)})
         absent = weights @ [features.defaults[name] for name in names] + self._levels.total(features.null_indicators)
-        defaults = {column: F.expr(double_array(absent)), factor: F.lit(features.defaults[factor])}
-        return joined.withColumns({name: F.coalesce(name, default) for name, default in defaults.items()})
+        return _Parts(lookup, {column: F.expr(double_array(absent)), factor: F.lit(features.defaults[factor])})
+
+
+class _Parts(NamedTuple):
+    """What the homes or the rooms add to the estimates, and the `defaults` for rows without a match."""
+
+    lookup: Lookup
+    defaults: dict[str, Column]
+
+    def attach(self, rows: DataFrame, sizes: Sizes | None = None) -> DataFrame:
+        filled = {name: F.coalesce(name, default) for name, default in self.defaults.items()}
+        return self.lookup.attach(rows, sizes=sizes).withColumns(filled)
 
 
 class _LevelArrays:
