@@ -11,7 +11,10 @@ from tests.support.plans import shuffled_columns
 from wattloom.features.physics import open_physics_inputs
 from wattloom.models.consumption import ConsumptionModel
 from wattloom.models.scoring import PhysicsScorer
+from wattloom.operators.enrich import enriched, with_carried_weather
 from wattloom.operators.lookup import Lookup
+from wattloom.operators.readings import stacked
+from wattloom.operators.side_store import open_all_inputs
 from wattloom.operators.weather import attach_weather
 from wattloom.schemas import DATASETS, TIME
 from wattloom.session import SMALL_TABLE_BYTES
@@ -74,3 +77,22 @@ def test_readings_are_never_shuffled_with_the_parts_of_many_models(spark, built)
         carried = set().union(*(names for names in shuffled_columns(scored) if "row_id" in names))
         assert carried and carried.isdisjoint(["_home_parts", "_room_parts"])
         assert_same(scored, expected)
+
+
+def test_rooms_without_readings_cause_no_shuffle_of_enriched_rows(spark, crowded):
+    with settings(spark, MIDDLING):
+        tables, side = open_all_inputs(spark, crowded.path, "readings", "scoring_rows")
+        rows = enriched(with_carried_weather(stacked(**tables), side), side)
+        assert not side.rooms.is_broadcast and not any("row_id" in names for names in shuffled_columns(rows))
+        assert_same(rows, crowded.table("enrich_readings"))
+
+
+@pytest.mark.parametrize(("limit", "is_sorted"), [("30000", False), ("3000", True)])
+def test_rows_are_only_sorted_for_a_join_if_a_task_cannot_hold_its_side_rows(spark, capsys, limit, is_sorted):
+    homes = spark.range(1000).selectExpr("id AS homeid", "id * 2 AS residents")
+    rows = spark.range(2000).selectExpr("id", "id % 1100 AS homeid")
+    with settings(spark, {SMALL_TABLE_BYTES.key: limit}):
+        joined = Lookup.of(homes, "homeid").attach(rows)
+        joined.explain()
+        assert shuffled_columns(joined) and ("SortMergeJoin" in capsys.readouterr().out) == is_sorted
+        assert_same(joined, rows.join(homes, "homeid", "left"))
