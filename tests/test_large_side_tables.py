@@ -16,8 +16,9 @@ from wattloom.operators.lookup import Lookup
 from wattloom.operators.readings import stacked
 from wattloom.operators.side_store import open_all_inputs
 from wattloom.operators.weather import attach_weather
+from wattloom.plans.forecasting.tables import full_width_forecast
 from wattloom.schemas import DATASETS, TIME
-from wattloom.session import SMALL_TABLE_BYTES
+from wattloom.session import DIRECT_WIDTH, SMALL_TABLE_BYTES
 
 # The hourly weather and all rooms of `crowded` exceed this limit. Its packed weather and its metered rooms do not.
 MIDDLING = {SMALL_TABLE_BYTES.key: "30000", "spark.sql.shuffle.partitions": "2"}
@@ -96,3 +97,10 @@ def test_rows_are_only_sorted_for_a_join_if_a_task_cannot_hold_its_side_rows(spa
         joined.explain()
         assert shuffled_columns(joined) and ("SortMergeJoin" in capsys.readouterr().out) == is_sorted
         assert_same(joined, rows.join(homes, "homeid", "left"))
+
+
+def test_several_wide_columns_take_no_spark_job_per_step_if_few_cells_remain(spark, built, monkeypatch):
+    expected = full_width_forecast(spark, built.path).toArrow()
+    monkeypatch.delattr("wattloom.models.wide.conjugate_gradients")
+    with settings(spark, {DIRECT_WIDTH.key: "12"}):
+        assert_same(full_width_forecast(spark, built.path), expected, atol=0.01)

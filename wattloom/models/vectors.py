@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +41,20 @@ def conjugate_gradients(
         inertia, steps = energy / previous, steps + 1
     accuracy = Accuracy("conjugate gradients", steps, math.sqrt(abs(energy / initial)) if initial else 0.0, tolerance)
     return state.selectExpr(*keys, "solution AS value"), accuracy.required()
+
+
+def held_conjugate_gradients(
+    target: np.ndarray, multiply: Callable, precondition: Callable, tolerance: float
+) -> tuple[np.ndarray, Accuracy]:
+    """The same for a system that fits in memory, where a step takes no Spark job."""
+    solution, residual, direction, steps = np.zeros_like(target), target, precondition(target), 0
+    initial = energy = residual @ direction
+    while energy > tolerance**2 * initial and steps < MAX_STEPS:
+        image = multiply(direction)
+        stride, previous = energy / (direction @ image), energy
+        solution, residual = solution + stride * direction, residual - stride * image
+        mapped = precondition(residual)
+        energy = residual @ mapped
+        direction, steps = mapped + energy / previous * direction, steps + 1
+    accuracy = Accuracy("conjugate gradients", steps, math.sqrt(abs(energy / initial)) if initial else 0.0, tolerance)
+    return solution, accuracy.required()

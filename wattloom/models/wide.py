@@ -3,7 +3,8 @@
 Two indicators of one column never meet in a row, so the widest column's block of the normal equations
 is diagonal and can be eliminated exactly (its Schur complement). If the remaining variables fit in memory,
 they are solved directly. Otherwise conjugate gradients find them, preconditioned exactly for those that
-do fit, the *core*. The weights of every wide column stay in tables throughout.
+do fit, the *core*. Their steps are Spark jobs, unless the non-zero cells that remain are measured to be few.
+The weights of the widest column stay in tables throughout.
 
 Without a penalty the equations are singular, and conjugate gradients would not find the shortest solution. If
 several columns are wide, such a problem is therefore swept in dense tiles, whose cost is cubic in the width.
@@ -24,16 +25,19 @@ from wattloom.functions.sql_text import double_array
 from wattloom.models import kernels
 from wattloom.models.tiles import SWEEP_TOLERANCE, HeldMatrix, gram_of_entries, ridge_of_sums
 from wattloom.models.variables import CONSTANT, FIRST_FEATURE, TARGET, first_indicator, in_spans, variable_spans
-from wattloom.models.vectors import conjugate_gradients
+from wattloom.models.vectors import conjugate_gradients, held_conjugate_gradients
 from wattloom.models.weights import Accuracy, LinearWeights
 from wattloom.operators.lookup import Lookup
-from wattloom.session import DIRECT_WIDTH, together
+from wattloom.session import DIRECT_WIDTH, SMALL_TABLE_BYTES, together
 from wattloom.sources.staging import local_columns, stage
 
 TOLERANCE = 1e-7
 # The cells of all the problems' core blocks that may be held at once.
 MAX_CORE_CELLS = 2**23
+# Elimination is only spelled out if it takes no more products than that, plus this many per eliminated cell.
+MAX_FILL_IN = 16
 
+_CELL_BYTES = 20
 _KEYS = ("segment", "variable")
 
 
@@ -159,7 +163,48 @@ class _ReducedSystem:
         weights = solution.union(self.eliminated_weights(solution.union(less_label)))
         return as_linear_weights(weights, len(self.penalties), self.layout, accuracy)
 
+    def _held_wide_rows(self) -> list[np.ndarray] | None:
+        """Segment, row, column and total of the reduced matrix's non-zero cells below the core, if they are few."""
+        is_wide, level = in_spans("variable", self.wide_spans), ["segment", "other"]
+        counts = self.links.groupBy(*level).agg(F.count("*").alias("n"), F.expr(f"count_if({is_wide}) AS n_wide"))
+        if counts.agg(F.expr(f"sum(n * n_wide) > {MAX_CORE_CELLS} + {MAX_FILL_IN} * sum(n)")).first()[0]:
+            return None
+        factors = self.links.where(is_wide).selectExpr(*level, "variable AS wide", "total / pivot AS factor")
+        lost = self.links.join(factors, level).selectExpr("segment", "wide", "variable", "-factor * total AS total")
+        own = self.inner.where(in_spans("other", self.wide_spans)).select(*level, "variable", "total")
+        cells = stage(lost.union(own).groupBy("segment", "wide", "variable").agg(F.sum("total").alias("total")))
+        if cells.n_rows * _CELL_BYTES >= SMALL_TABLE_BYTES.of(self.spark):
+            return None
+        return [column.to_numpy() for column in cells.table.toArrow().columns]
+
+    def _solve_held(self, cells: list[np.ndarray]) -> tuple[DataFrame, Accuracy]:
+        """Conjugate gradients in memory. The unknowns are the cores of all problems, and then their wide variables."""
+        (segment, row, column, total), (blocks, targets, scale) = cells, self.core_problems()
+        width, n_core, inverses = np.int64(FIRST_FEATURE + self.layout.width), scale.size, np.linalg.inv(blocks)
+        cores = np.add.outer(np.arange(len(blocks)) * width, self.core).ravel()
+        unknowns = np.r_[cores, np.unique(segment * width + row)]
+        order, summed = np.argsort(unknowns), partial(np.bincount, minlength=len(unknowns))
+        i, j = (order[np.searchsorted(unknowns, segment * width + at, sorter=order)] for at in (row, column))
+        diagonal = summed(i, total * (i == j)) + self.penalties[unknowns // width]
+        scales = np.r_[scale.ravel(), np.sqrt(diagonal[n_core:])]
+        target = np.r_[targets.ravel(), (summed(i, total * (column == TARGET)) / scales)[n_core:]]
+        below = total * ((column != TARGET) & (i != j)) / (scales[i] * scales[j])
+        beside = below * (j < n_core)
+
+        def on_core(matrices: np.ndarray, vector: np.ndarray) -> np.ndarray:
+            return np.r_[(matrices @ vector[:n_core].reshape(*scale.shape, 1)).ravel(), vector[n_core:]]
+
+        def multiply(vector: np.ndarray) -> np.ndarray:
+            return on_core(blocks, vector) + summed(i, below * vector[j]) + summed(j, beside * vector[i])
+
+        solution, accuracy = held_conjugate_gradients(target, multiply, partial(on_core, inverses), TOLERANCE)
+        columns = [*(part.astype(np.int32) for part in np.divmod(unknowns, width)), solution / scales]
+        vector = local_columns(self.spark, columns, "segment int, variable int, value double")
+        return vector.where(f"variable <> {TARGET}"), accuracy
+
     def solve_iteratively(self) -> tuple[DataFrame, Accuracy]:
+        if (cells := self._held_wide_rows()) is not None:
+            return self._solve_held(cells)
         blocks, _, scale = self.core_problems()
         inverses, squares = np.linalg.inv(blocks), self.inner.where("other = variable")
         diagonal = squares.selectExpr(*_KEYS, f"total + {self.penalty} AS term")
