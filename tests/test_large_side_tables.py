@@ -10,6 +10,7 @@ from tests.support.limits import settings
 from tests.support.plans import shuffled_columns
 from wattloom.features.physics import open_physics_inputs
 from wattloom.models.consumption import ConsumptionModel
+from wattloom.models.meter_sums import labelled_signals
 from wattloom.models.scoring import PhysicsScorer
 from wattloom.operators.enrich import enriched, with_carried_weather
 from wattloom.operators.lookup import Lookup
@@ -104,3 +105,9 @@ def test_several_wide_columns_take_no_spark_job_per_step_if_few_cells_remain(spa
     monkeypatch.delattr("wattloom.models.wide.conjugate_gradients")
     with settings(spark, {DIRECT_WIDTH.key: "12"}):
         assert_same(full_width_forecast(spark, built.path), expected, atol=0.01)
+
+
+def test_a_fit_shuffles_its_readings_once_if_weather_and_rooms_are_both_very_large(spark, crowded):
+    with settings(spark, {SMALL_TABLE_BYTES.key: "1000"}):
+        rows = labelled_signals(*open_physics_inputs(spark, crowded.path))
+        assert sum("row_id" in names for names in shuffled_columns(rows)) == 1
