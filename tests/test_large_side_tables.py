@@ -17,6 +17,7 @@ from wattloom.operators.lookup import Lookup
 from wattloom.operators.readings import stacked
 from wattloom.operators.side_store import open_all_inputs
 from wattloom.operators.weather import attach_weather
+from wattloom.plans.analysis.responses import per_meter_ridge
 from wattloom.plans.forecasting.tables import full_width_forecast
 from wattloom.schemas import DATASETS, TIME
 from wattloom.session import DIRECT_WIDTH, SMALL_TABLE_BYTES
@@ -111,3 +112,10 @@ def test_a_fit_shuffles_its_readings_once_if_weather_and_rooms_are_both_very_lar
     with settings(spark, {SMALL_TABLE_BYTES.key: "1000"}):
         rows = labelled_signals(*open_physics_inputs(spark, crowded.path))
         assert sum("row_id" in names for names in shuffled_columns(rows)) == 1
+
+
+def test_models_per_meter_store_no_copy_of_readings_whose_joins_are_broadcast(spark, crowded, monkeypatch):
+    expected = per_meter_ridge(spark, crowded.path).toArrow()
+    monkeypatch.delattr("wattloom.operators.lookup.stage_columnar")
+    with settings(spark, MIDDLING):
+        assert_same(per_meter_ridge(spark, crowded.path), expected)
