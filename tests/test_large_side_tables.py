@@ -8,7 +8,7 @@ from tests.support.compare import assert_same
 from tests.support.folders import write_tables
 from tests.support.limits import settings
 from tests.support.plans import shuffled_columns
-from wattloom.features.physics import open_physics_inputs
+from wattloom.features.physics import PhysicsRecipe, open_physics_inputs
 from wattloom.models.consumption import ConsumptionModel
 from wattloom.models.meter_sums import labelled_signals
 from wattloom.models.scoring import PhysicsScorer
@@ -119,3 +119,12 @@ def test_models_per_meter_store_no_copy_of_readings_whose_joins_are_broadcast(sp
     monkeypatch.delattr("wattloom.operators.lookup.stage_columnar")
     with settings(spark, MIDDLING):
         assert_same(per_meter_ridge(spark, crowded.path), expected)
+
+
+@pytest.mark.parametrize("limit", ["30000", "0"])
+def test_physics_features_pass_through_no_shuffle_of_rows(spark, crowded, limit):
+    with settings(spark, {SMALL_TABLE_BYTES.key: limit}):
+        tables, side = open_all_inputs(spark, crowded.path, "readings", "scoring_rows")
+        rows = PhysicsRecipe.fit(tables["readings"], side).transform(stacked(**tables), side).published()
+        assert not any({"row_id", "indicators"} <= names for names in shuffled_columns(rows))
+        assert_same(rows, crowded.table("physics_features"))

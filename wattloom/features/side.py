@@ -32,16 +32,20 @@ class SideFeatures:
         table = words.with_indicators(as_features(lookup.table, defaults))
         return cls(lookup.derive(table, indicators=16 + 8 * len(nulls)), defaults, nulls)
 
-    def attach(self, rows: DataFrame, keep: Sequence[str] = (), sizes: Sizes | None = None) -> DataFrame:
-        """Add the numeric features, extend the rows' `indicators`, and bring along the table's columns in `keep`.
+    def packed(self, keep: Sequence[str] = ()) -> Lookup:
+        """The table as it is joined: its keys, its columns in `keep`, and the features as one struct.
 
-        The features cross the join as one struct. As separate columns they would make Spark's generated
-        code too long for the JVM to compile, and the join several times slower.
+        As separate columns they would make Spark's generated code too long for the JVM to compile, and the
+        join several times slower.
         """
         keep = [name for name in self.lookup.table.columns if name in keep]
         fields = ", ".join(map(quoted, (*self.defaults, "indicators")))
         table = self.lookup.table.selectExpr(*self.lookup.keys, *keep, f"struct({fields}) AS _side")
-        packed = self.lookup.derive(table, _side=40 + 9 * (len(self.defaults) + len(self.null_indicators)))
+        return self.lookup.derive(table, _side=40 + 9 * (len(self.defaults) + len(self.null_indicators)))
+
+    def attach(self, rows: DataFrame, keep: Sequence[str] = (), sizes: Sizes | None = None) -> DataFrame:
+        """Add the numeric features, extend the rows' `indicators`, and bring along the table's columns in `keep`."""
+        keep, packed = [name for name in self.lookup.table.columns if name in keep], self.packed(keep)
         absent = [f"{double_literal(value)} AS {quoted(name)}" for name, value in self.defaults.items()]
         absent.append(f"CAST(array({', '.join(map(str, self.null_indicators))}) AS ARRAY<INT>) AS indicators")
         own = [*(quoted(name) for name in rows.columns if name != "indicators"), *keep]
