@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tests.support.folders import InputFolder, write_tables
 from tests.support.limits import TINY_LIMITS, settings
 from tests.support.odd_rows import odd_tables
+from wattloom.schemas import DATASETS
 from wattloom.session import build_session
 
 BUILT = "built"
@@ -48,6 +50,21 @@ def built(tmp_path_factory) -> InputFolder:
     return write_tables(tmp_path_factory.mktemp("inputs"), odd_tables())
 
 
+@pytest.fixture(scope="session")
+def crowded(tmp_path_factory) -> InputFolder:
+    """Small inputs with a long weather history and many rooms, few of which have readings."""
+    times = [str(datetime(2021, 3, 1) + timedelta(hours=hour)) for hour in range(1000)]
+    tables = {
+        "weather": [(at, time, "here", "temperature", str(at % 200)) for at, time in enumerate(times)],
+        "homes": [{"homeid": home, "location": "here"} for home in range(2)],
+        "rooms": [{"roomid": room, "homeid": room % 2, "type": "den", "floorarea": 50 + room} for room in range(600)],
+        "readings": [(at, time, at % 2, at % 4, "cooker", float(at % 37)) for at, time in enumerate(times)],
+        "scoring_rows": [(0, times[5], 0, 8, "cooker", None), (1, None, 1, None, "cooker", None)],
+        "csv_lines": [("requests.csv", 1, "requests", f"{times[5]},0,8,cooker")],
+    }
+    return write_tables(tmp_path_factory.mktemp("crowded"), dict.fromkeys(DATASETS, []) | tables)
+
+
 @pytest.fixture(scope="session")
 def inputs(request) -> InputFolder:
     """The inputs chosen by --inputs."""

@@ -1,12 +1,9 @@
 """Side tables that are too large to broadcast as they are, and what the rows have to pass through because of that."""
 
-from datetime import datetime, timedelta
-
 import pytest
 
 from tests.support.compare import assert_same
-from tests.support.folders import write_tables
-from tests.support.limits import settings
+from tests.support.limits import MIDDLING, settings
 from tests.support.plans import shuffled_columns
 from wattloom.features.physics import PhysicsRecipe, open_physics_inputs
 from wattloom.models.consumption import ConsumptionModel
@@ -19,25 +16,9 @@ from wattloom.operators.side_store import open_all_inputs
 from wattloom.operators.weather import attach_weather
 from wattloom.plans.analysis.responses import per_meter_ridge
 from wattloom.plans.forecasting.tables import full_width_forecast
-from wattloom.schemas import DATASETS, TIME
+from wattloom.schemas import TIME
 from wattloom.session import DIRECT_WIDTH, SMALL_TABLE_BYTES
 
-# The hourly weather and all rooms of `crowded` exceed this limit. Its packed weather and its metered rooms do not.
-MIDDLING = {SMALL_TABLE_BYTES.key: "30000", "spark.sql.shuffle.partitions": "2"}
-
-
-@pytest.fixture(scope="module")
-def crowded(tmp_path_factory):
-    times = [str(datetime(2021, 3, 1) + timedelta(hours=hour)) for hour in range(1000)]
-    tables = {
-        "weather": [(at, time, "here", "temperature", str(at % 200)) for at, time in enumerate(times)],
-        "homes": [{"homeid": home, "location": "here"} for home in range(2)],
-        "rooms": [{"roomid": room, "homeid": room % 2, "type": "den", "floorarea": 50 + room} for room in range(600)],
-        "readings": [(at, time, at % 2, at % 4, "cooker", float(at % 37)) for at, time in enumerate(times)],
-        "scoring_rows": [(0, times[5], 0, 8, "cooker", None), (1, None, 1, None, "cooker", None)],
-    }
-    return write_tables(tmp_path_factory.mktemp("crowded"), dict.fromkeys(DATASETS, []) | tables)
-
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 @pytest.mark.parametrize("limit", ["30000", "0"])
