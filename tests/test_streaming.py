@@ -29,7 +29,7 @@ from wattloom.operators.lookup import Lookup
 from wattloom.schemas import DATASETS, LABEL
 from wattloom.session import GROUP_ROWS, SMALL_TABLE_BYTES, STATE_ON_DISK, in_background
 from wattloom.sources import versioned
-from wattloom.streaming import enrichment, episodes, learning, summaries
+from wattloom.streaming import enrichment, episodes, learning, report_state, summaries
 
 N_PARTS = 3
 LARGE_SIDE_TABLES = {SMALL_TABLE_BYTES.key: "0", GROUP_ROWS.key: "200", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -301,3 +301,18 @@ def test_readings_and_temperatures_wait_in_bundles_and_on_disk(spark, tmp_path,
     state = state_after_a_busy_day(spark, enrichment.stream_match_weather, tmp_path, monkeypatch)
     # Two bundles for the day, one for the readings nearest to the next, and eight copies of the temperatures.
     assert state["numRowsTotal"] == 11 and "rocksdbSstFileSize" in state["customMetrics"]
+
+
+def test_reports_that_are_resent_without_end_are_not_all_held():
+    def bundle(number: int) -> pd.DataFrame:
+        seconds, ones = np.arange(10), np.ones(10, dtype=int)
+        lists = {"homeid": ones, "roomid": ones, "second": seconds, "row_id": 10 * number + seconds, "wh": 1.0 * ones}
+        return pd.DataFrame({"type": ["cooker"], **{name: [column] for name, column in lists.items()}})
+
+    held = report_state.arrivals(map(bundle, [*range(0, 500, 2), *range(499, 0, -2)]), {})
+    assert len(held["row_id"]) <= 30 and set(range(4990, 5000)) <= set(held["row_id"])
+
+
+def test_the_load_is_the_same_if_a_day_reaches_its_state_in_many_pieces(spark, built):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert_same(summaries.stream_location_load(spark, built.path), built.table("stream_location_load"))

@@ -20,13 +20,13 @@ HELD_ROWS = 500_000
 BUNDLE_ROWS = 2048
 
 
-def bundled(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def bundled(rows: DataFrame, keys: Sequence[str], size: int = BUNDLE_ROWS) -> DataFrame:
     """The `keys`, which may not be null, and a list of each other column, for rows that arrive near each other.
 
-    Nothing is shuffled, and a key has as many bundles as it takes.
+    Nothing is shuffled, and a key has as many bundles of at most `size` rows as it takes.
     """
     schema = ", ".join(f"{name} {kind if name in keys else f'array<{kind}>'}" for name, kind in rows.dtypes)
-    return rows.mapInArrow(partial(_bundle_batches, keys=keys), schema)
+    return rows.mapInArrow(partial(_bundle_batches, keys=keys, size=size), schema)
 
 
 def paired(joined: DataFrame, keys: Sequence[str], left: Sequence[str], right: Sequence[str]) -> DataFrame:
@@ -39,23 +39,23 @@ def paired(joined: DataFrame, keys: Sequence[str], left: Sequence[str], right: S
     return joined.select(entries.columns).mapInArrow(pair, entries.schema)
 
 
-def _bundle_batches(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _bundle_batches(batches: Iterable[pa.RecordBatch], keys: Sequence[str], size: int) -> Iterator[pa.RecordBatch]:
     held, n_held = [], 0
     for batch in batches:
         held.append(batch)
         n_held += batch.num_rows
         if n_held >= HELD_ROWS:
-            yield _bundles(pa.concat_batches(held), keys)
+            yield _bundles(pa.concat_batches(held), keys, size)
             held, n_held = [], 0
     if n_held:
-        yield _bundles(pa.concat_batches(held), keys)
+        yield _bundles(pa.concat_batches(held), keys, size)
 
 
-def _bundles(rows: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
+def _bundles(rows: pa.RecordBatch, keys: Sequence[str], size: int) -> pa.RecordBatch:
     codes = np.stack([rows[key].dictionary_encode().indices.to_numpy() for key in keys])
     order = np.lexsort(codes)
     begins = np.diff(codes[:, order], prepend=-1).any(axis=0)
-    begins[::BUNDLE_ROWS] = True
+    begins[::size] = True
     starts = np.flatnonzero(begins)
     offsets = pa.array(np.r_[starts, len(order)], pa.int32())
     columns = [

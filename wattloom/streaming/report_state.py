@@ -18,6 +18,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STATE_SCHEMA = "reports binary"
 PARTS_SCHEMA = "homeid bigint, roomid bigint, type string, second bigint, n_readings bigint, total_wh double"
+# Spark hands the state function thousands of bundles at once, so each has to be small.
+BUNDLE_REPORTS = 32
 
 _REPORTS = pa.schema(
     dict.fromkeys(("homeid", "second", "roomid", "row_id"), pa.int64()) | {"type": pa.string(), "wh": pa.float64()}
@@ -38,20 +40,53 @@ def _run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def _stacked(pieces: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    return {name: np.concatenate([piece[name] for piece in pieces]) for name in _REPORTS.names}
+
+
+def _newest_and_earliest(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each report, in the order of home and time, the position of its highest `row_id` and its first position."""
+    # Circuits are ranked by their first report, so that the order of a sum does not depend on that of the bundles.
+    first_ids = np.full(rows["type"].max() + 1, rows["row_id"].max())
+    np.minimum.at(first_ids, rows["type"], rows["row_id"])
+    identity = [first_ids.argsort().argsort()[rows["type"]], rows["roomid"], rows["second"], rows["homeid"]]
+    order = np.lexsort([rows["row_id"], *identity])
+    starts = _run_starts(*(column[order] for column in identity))
+    return order[np.r_[starts[1:], len(order)] - 1], np.minimum.reduceat(order, starts)
+
+
+def _numbered(types: np.ndarray, circuits: dict[str, int]) -> np.ndarray:
+    """The number that each text has in `circuits`, to which new ones are added."""
+    encoded = pa.array(types, pa.string()).dictionary_encode()
+    numbers = [circuits.setdefault(text, len(circuits)) for text in encoded.dictionary.to_pylist()]
+    return np.array(numbers, dtype=np.int32)[encoded.indices.to_numpy()]
+
+
+def arrivals(frames: Iterable[pd.DataFrame], circuits: dict[str, int]) -> dict[str, np.ndarray]:
+    """The reports in some bundles, with numbered circuits. Replaced ones are dropped whenever the rows have doubled."""
+    pieces, n_distinct = [], 0
+    for frame in frames:
+        if sum(len(piece["wh"]) for piece in pieces) > 2 * n_distinct:
+            rows = _stacked(pieces)
+            newest, _ = _newest_and_earliest(rows)
+            pieces, n_distinct = [{name: rows[name][newest] for name in rows}], len(newest)
+        piece = {name: np.concatenate(frame[name].to_numpy()) for name in _REPORTS.names if name != "type"}
+        piece["type"] = np.repeat(_numbered(frame["type"].to_numpy(), circuits), list(map(len, frame["wh"])))
+        pieces.append(piece)
+    return _stacked(pieces)
+
+
 def load_parts(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The state function for a group of reports. It keeps each one's highest `row_id` and first counted `wh`.
+    """The state function for bundles of reports. It keeps each one's highest `row_id` and first counted `wh`.
 
     New reports are given summed per home and hour. A correction has no `n_readings`, and its `total_wh` is its
     difference from the value that was counted first.
     """
     known = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else _REPORTS.empty_table()
-    pieces = [known, *frames]
-    rows = {name: np.concatenate([piece[name].to_numpy() for piece in pieces]) for name in _REPORTS.names}
-    circuits = pa.array(rows["type"], pa.string()).dictionary_encode().indices.to_numpy()
-    identity = [circuits, rows["roomid"], rows["second"], rows["homeid"]]
-    order = np.lexsort([rows["row_id"], *identity])
-    starts = _run_starts(*(column[order] for column in identity))
-    newest, earliest = order[np.r_[starts[1:], len(order)] - 1], np.minimum.reduceat(order, starts)
+    stored, circuits = {name: known[name].to_numpy() for name in _REPORTS.names}, {}
+    rows = _stacked([stored | {"type": _numbered(stored["type"], circuits)}, arrivals(frames, circuits)])
+    newest, earliest = _newest_and_earliest(rows)
+    rows["type"] = np.array(list(circuits), dtype=object)[rows["type"]]
     is_new = earliest >= known.num_rows
     counted = np.where(is_new, newest, earliest)
     state.update((_to_bytes({name: rows[name][counted if name == "wh" else newest] for name in rows}),))

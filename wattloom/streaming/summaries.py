@@ -17,6 +17,7 @@ from wattloom.sources.outputs import Output
 from wattloom.sources.staging import stage
 from wattloom.sources.versioned import DEFAULT_BUCKETS, VERSION, Merging, Partitioning, VersionedTable
 from wattloom.streaming import report_state
+from wattloom.streaming.bundles import bundled
 from wattloom.streaming.running import state_on_disk, store_stream
 
 # An hour's load is the sum of its reports as they first arrived, plus the latest change of each corrected `report`.
@@ -56,14 +57,16 @@ def stream_location_load(
     The stored table has a row per location and hour and one per corrected report; `hourly_load` adds them up.
     The reports seen so far are kept on disk, in one compressed entry per day and bucket of homes. A task holds
     one entry at a time, so many millions of reports a day call for more `buckets`. The first run fixes their number.
+    Reports reach their entry in small bundles, and resent ones are dropped on the way in, however many they are.
     """
     reports = usable(stream_input(spark, input_dir, "readings", files_per_batch))
     locations = home_lookup(read_input(spark, input_dir, "homes"), "location")
     output = Output(spark, output_dir, "stream_location_load")
     bucket = F.pmod(F.xxhash64("homeid"), F.lit(output.pinned("buckets", buckets)))
+    timed = reports.select(*METER, epoch_seconds(TIME).alias("second"), "row_id", F.col(LABEL).alias("wh"))
+    keyed = timed.withColumn("entry", F.shiftleft(F.floor(F.col("second") / DAY), 32) + bucket)
     changed = (
-        reports.select(*METER, epoch_seconds(TIME).alias("second"), "row_id", F.col(LABEL).alias("wh"))
-        .withColumn("entry", F.shiftleft(F.floor(F.col("second") / DAY), 32) + bucket)
+        bundled(keyed, ["entry", "type"], report_state.BUNDLE_REPORTS)
         .groupBy("entry")
         .applyInPandasWithState(
             report_state.load_parts, report_state.PARTS_SCHEMA, report_state.STATE_SCHEMA, "update", "NoTimeout"
