@@ -31,6 +31,13 @@ def shuffled_columns(table: DataFrame) -> list[set[str]]:
     return [{column.name() for column in _items(node.output())} for node in _named(table, "Exchange")]
 
 
+def rows_shuffled(table: DataFrame, column: str) -> int:
+    """How many rows that have the column pass through shuffles when the table is computed."""
+    table.collect()
+    carrying = (node for node in _named(table, "Exchange") if column in (each.name() for each in _items(node.output())))
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in carrying)
+
+
 def rows_scanned(table: DataFrame) -> int:
     """How many rows come out of Parquet files when the table is computed."""
     table.collect()
