@@ -76,3 +76,7 @@ def test_only_the_rows_of_quiet_locations_are_shuffled_to_their_weather(spark, t
 
 def test_comparing_two_regressors_leaves_the_city_unshuffled(moved_by):
     assert moved_by("nonlinear_model_holdout") <= 3 * N_VILLAGE_READINGS
+
+
+def test_a_held_out_reading_is_not_joined_to_its_weather_for_the_fit(moved_by):
+    assert moved_by("error_by_segment") == N_VILLAGE_READINGS

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattloom.features.physics import NUMERIC, SIDE_INPUTS, PhysicsRecipe, physics_side_tables
 from wattloom.features.table import FeatureTable, Layout
@@ -81,7 +80,7 @@ class ConsumptionModel:
         if self.side is None:
             self.regressor.fit(own_numbers(chosen))
         elif self._works_from_sums(self.only or NUMERIC) and len(undeclared(readings).columns) <= _MOST_OWN_SIGNALS:
-            sums = MeterSums.of(readings, self.side, None if when is None else F.when(when, 0), self.only)
+            sums = MeterSums.of(readings, self.side, only=self.only, when=when)
             self.recipe = sums.recipe
             self.regressor.fit_equations(sums.equations())
         else:

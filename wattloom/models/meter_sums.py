@@ -22,7 +22,7 @@ from wattloom.models.equations import NormalEquations
 from wattloom.models.variables import CONSTANT, FIRST_FEATURE, first_indicator
 from wattloom.models.weights import LinearWeights
 from wattloom.operators.enrich import SideTables, undeclared
-from wattloom.operators.readings import labelled
+from wattloom.operators.readings import labelled, with_parsed_time
 from wattloom.schemas import LABEL, METER, ROOM
 from wattloom.session import together
 from wattloom.sources.staging import Staged, stage_with
@@ -87,17 +87,24 @@ class MeterSums:
 
     @classmethod
     def of(
-        cls, readings: DataFrame, side: SideTables, segment: Column | None = None, only: Sequence[str] | None = None
+        cls,
+        readings: DataFrame,
+        side: SideTables,
+        segment: Column | None = None,
+        only: Sequence[str] | None = None,
+        when: Column | None = None,
     ) -> MeterSums:
         """Sum labelled readings. `segment` may use the parsed time; rows for which it is null are left out.
 
-        The recipe is learned from all the readings, and `only` is as for `PhysicsRecipe.fit`.
+        The recipe is learned from all the readings, and `only` is as for `PhysicsRecipe.fit`. Readings whose parsed
+        time does not meet `when` are left out before they are joined to anything.
         """
         readings = readings.drop(*(name for name in undeclared(readings).columns if only and name not in only))
         own = undeclared(readings).columns
+        chosen = readings if when is None else with_parsed_time(readings).where(when)
 
         def summed() -> tuple[Staged, dict]:
-            rows = labelled_signals(readings, side).withColumn("segment", F.lit(0) if segment is None else segment)
+            rows = labelled_signals(chosen, side).withColumn("segment", F.lit(0) if segment is None else segment)
             sums = rows.groupBy("segment", *METER).agg(*product_sums(signal_names(own)))
             return stage_with(sums, **typical_ids())
 
