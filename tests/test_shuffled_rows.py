@@ -9,8 +9,11 @@ from tests.support.folders import write_tables
 from tests.support.limits import settings
 from tests.support.plans import rows_shuffled
 from wattloom.catalog import jobs
+from wattloom.features.encoded import CALENDAR
 from wattloom.features.physics import open_physics_inputs
+from wattloom.models.equations import NormalEquations
 from wattloom.operators.lookup import Lookup
+from wattloom.plans.preparation.features import encoded_features
 from wattloom.schemas import DATASETS, TIME
 from wattloom.session import SMALL_TABLE_BYTES
 
@@ -80,3 +83,19 @@ def test_comparing_two_regressors_leaves_the_city_unshuffled(moved_by):
 
 def test_a_held_out_reading_is_not_joined_to_its_weather_for_the_fit(moved_by):
     assert moved_by("error_by_segment") == N_VILLAGE_READINGS
+
+
+def test_a_fit_on_encoded_features_joins_no_reading_to_its_dwelling(spark, built, shuffle_joins):
+    def sums(features, condition):
+        return NormalEquations.of(features.split("train").where(condition)).moments()
+
+    broadcast = encoded_features(spark, built.path, CALENDAR)
+    with settings(spark, ONE_TOWN | {SMALL_TABLE_BYTES.key: "0"}):
+        features = encoded_features(spark, built.path, CALENDAR)
+        for condition, is_apart in {"homeid % 3 = 0": True, "size(indicators) > 9": False}.items():
+            shuffle_joins.clear()
+            found, expected = sums(features, condition), sums(broadcast, condition)
+            assert any(TIME not in rows.columns for _, rows in shuffle_joins) == is_apart
+            assert found.n_rows == expected.n_rows > 0
+            assert found.means == pytest.approx(expected.means, rel=1e-9)
+            assert found.scatter == pytest.approx(expected.scatter, rel=1e-9, abs=1e-6)

@@ -8,11 +8,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import NumericType, StringType
 
-from wattloom.features.side import with_dwelling_features
+from wattloom.features.side import dwelling_feature_table
 from wattloom.features.table import FeatureTable, Layout, first_values
 from wattloom.features.vocabulary import Vocabulary, count_uses
 from wattloom.functions.times import calendar_categories, cyclic_coordinates
-from wattloom.operators.columns import as_features, numeric_columns, text_columns
+from wattloom.operators.columns import numeric_columns, text_columns
 from wattloom.operators.enrich import SideTables, with_carried_weather
 from wattloom.operators.homes import HOME_TOTALS
 from wattloom.operators.weather import MEASURES
@@ -69,8 +69,7 @@ class EncodedRecipe:
         """Features of rows with carried weather, under a vocabulary that begins with this recipe's text columns."""
         layout = Layout(self.numeric, words.leading(self.encoded))
         timed = carried.withColumns(self.time_columns(TIME))
-        own = dict.fromkeys(set(self.numeric) & set(timed.columns), 0.0)
-        return FeatureTable(as_features(with_dwelling_features(timed, side, layout), own), layout)
+        return dwelling_feature_table(timed, side, layout, [name for name in self.numeric if name in timed.columns])
 
 
 CYCLIC = EncodedRecipe(

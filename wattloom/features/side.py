@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.features.table import Layout
+from wattloom.features.table import FeatureTable, Layout, Unjoined
 from wattloom.functions.sql_text import double_literal, quoted
 from wattloom.operators.columns import as_features
-from wattloom.operators.enrich import SideTables
+from wattloom.operators.enrich import SideTables, attach_dwellings, dwelling_lookup, with_dwelling_key
 from wattloom.operators.lookup import Lookup, Sizes
 
 
@@ -58,8 +58,19 @@ class SideFeatures:
 
 def with_dwelling_features(rows: DataFrame, side: SideTables, layout: Layout) -> DataFrame:
     """Encode the rows' own text, and add the features of their homes and rooms, encoded before they are joined."""
-    side = side.of_dwellings(rows)
+    return dwelling_feature_table(rows, side, layout).rows
+
+
+def dwelling_feature_table(rows: DataFrame, side: SideTables, layout: Layout, own: Sequence[str] = ()) -> FeatureTable:
+    """The rows of `with_dwelling_features`, with their `own` numeric columns turned into features as well."""
+    side, fill = side.of_dwellings(rows), dict.fromkeys(own, 0.0)
     homes, rooms = (SideFeatures.of(lookup, layout) for lookup in (side.homes, side.rooms))
-    own = layout.vocabulary.with_indicators(rows).withColumnRenamed("indicators", "_own")
-    joined = side.per_dwelling(own, lambda dwellings: rooms.attach(homes.attach(dwellings)))
-    return joined.withColumn("indicators", F.sort_array(F.concat("_own", "indicators"))).drop("_own")
+    encoded = layout.vocabulary.with_indicators(rows).withColumnRenamed("indicators", "_own")
+    if homes.packed().is_broadcast and rooms.packed().is_broadcast:
+        joined, unjoined = rooms.attach(homes.attach(encoded)), None
+    else:
+        dwellings = dwelling_lookup(rows, lambda pairs: rooms.attach(homes.attach(pairs)))
+        joined = attach_dwellings(encoded, dwellings)
+        unjoined = Unjoined(as_features(with_dwelling_key(encoded), fill), dwellings)
+    joined = joined.withColumn("indicators", F.sort_array(F.concat("_own", "indicators"))).drop("_own")
+    return FeatureTable(as_features(joined, fill), layout, unjoined=unjoined)

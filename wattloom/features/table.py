@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from wattloom.functions.arrays import as_array, is_packed
 from wattloom.functions.numbers import is_finite
 from wattloom.functions.sql_text import quoted
 from wattloom.operators.columns import as_features
-from wattloom.operators.readings import of_split
+from wattloom.operators.lookup import Lookup
 from wattloom.schemas import LABEL, SCORE, TRAIN
 from wattloom.session import together
 from wattloom.sources.files import Files
@@ -80,17 +81,36 @@ class Layout:
         return cls(tuple(saved["numeric"]), words, saved.get("packed"))
 
 
+@dataclass(frozen=True, eq=False)
+class Unjoined:
+    """A feature table in two parts: `rows` with their own numbers and `_own` indicators, and their `dwellings`."""
+
+    rows: DataFrame
+    dwellings: Lookup
+
+    def where(self, condition: Column | str) -> Unjoined | None:
+        """None if the condition needs the joined rows."""
+        try:
+            # The alias keeps a condition from reaching back to a column that the rows have given up.
+            return replace(self, rows=self.rows.alias("own").where(condition))
+        except AnalysisException:
+            return None
+
+
 @dataclass(frozen=True, eq=False)
 class FeatureTable:
     """Rows with a finite double for each numeric feature and an `indicators` array. Other columns ride along.
 
     `origin` gives a typical value for those features that may lie far from 0. Fits measure from there, so
     that sums of squares keep their precision. Without it they look at the first row.
+
+    If it takes a shuffle to give the rows the features of home and room, `unjoined` holds the same table before it.
     """
 
     rows: DataFrame
     layout: Layout
     origin: Mapping[str, float] | None = None
+    unjoined: Unjoined | None = None
 
     @classmethod
     def from_columns(cls, rows: DataFrame, numeric: Sequence[str], encoded: Sequence[str] = ()) -> FeatureTable:
@@ -119,10 +139,10 @@ class FeatureTable:
         return cls(layout.vocabulary.with_indicators(as_features(rows, dict.fromkeys(layout.numeric, 0.0))), layout)
 
     def where(self, condition: Column | str) -> FeatureTable:
-        return replace(self, rows=self.rows.where(condition))
+        return replace(self, rows=self.rows.where(condition), unjoined=self.unjoined and self.unjoined.where(condition))
 
     def split(self, name: str) -> FeatureTable:
-        return replace(self, rows=of_split(self.rows, name))
+        return self.where(F.col("split") == name)
 
     def published(self) -> DataFrame:
         """The columns that are stored: split, row id, features, and the label last."""
@@ -162,7 +182,7 @@ class FeatureFolder:
     def save(self, features: FeatureTable) -> FeatureTable:
         """Write all parts, report the training table's shape and return the stored copy."""
         _, train, score = self._write(features, self.PARTS)
-        return replace(features, rows=train.unionByName(score))
+        return replace(features, rows=train.unionByName(score), unjoined=None)
 
     def missing_parts(self) -> list[str]:
         return [part for part in self.PARTS if not self.output.has(part)]

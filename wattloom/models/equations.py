@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.features.table import FeatureTable, Layout, first_values
+from wattloom.features.table import FeatureTable, Layout, Unjoined, first_values
 from wattloom.functions.sql_text import double_literal, quoted
 from wattloom.models import kernels
 from wattloom.models.sparse import SparseProblem
@@ -19,8 +19,9 @@ from wattloom.models.tiles import HeldMatrix, least_norm_weights
 from wattloom.models.variables import CONSTANT, FIRST_FEATURE, NOISE, TARGET, first_indicator, in_spans, variable_spans
 from wattloom.models.weights import Accuracy, LinearWeights
 from wattloom.models.wide import as_linear_weights, problems_at_once, solve_wide_ridge
+from wattloom.operators.enrich import with_dwelling_key
 from wattloom.operators.readings import labelled
-from wattloom.schemas import LABEL
+from wattloom.schemas import LABEL, ROOM
 from wattloom.session import DIRECT_WIDTH
 from wattloom.sources.staging import local_rows, stage
 
@@ -85,6 +86,8 @@ class NormalEquations:
         rows, origin = labelled(features.rows), features.origin
         if origin is None:
             origin = first_values(rows, (LABEL, *features.layout.numeric))
+        if features.unjoined and "segment" not in rows.columns:
+            return cls(_unjoined_products(features.unjoined, features.layout, origin), features.layout, origin)
         return cls.of_groups(rows, features.layout, origin)
 
     @classmethod
@@ -100,19 +103,7 @@ class NormalEquations:
 
         `scatter` holds SQL for the centred sum of products within the group, for each pair that varies in it.
         """
-        scatter = scatter or {}
-        dense = (LABEL, *layout.numeric)
-        number = {name: at for at, name in enumerate(dense, TARGET)}
-        pairs = [tuple(sorted((number[a], number[b]))) for a, b in scatter]
-        shifted = (quoted(name) + (f" - {double_literal(origin[name])}" if name in origin else "") for name in dense)
-        columns = groups.selectExpr(
-            f"CAST({'segment' if 'segment' in groups.columns else 0} AS INT) AS _segment",
-            f"CAST({size} AS DOUBLE) AS _size",
-            "indicators",
-            *(f"{value} AS _x{at}" for at, value in enumerate([*shifted, *scatter.values()])),
-        )
-        kernel = partial(kernels.sum_products, n_dense=len(dense), extra_pairs=pairs)
-        return cls(columns.mapInArrow(kernel, kernels.PRODUCTS_SCHEMA), layout, origin)
+        return cls(_products(groups, (LABEL, *layout.numeric), origin, size, scatter or {}), layout, origin)
 
     def _at_origin(self, weights: LinearWeights) -> dict[str, float]:
         return {name: w * self.origin.get(name, 0.0) for name, w in zip(self.layout.numeric, weights.numeric.tolist())}
@@ -234,6 +225,68 @@ class NormalEquations:
         return {name: base.get(name, 0.0) + (total or 0.0) / self.n_rows() for name, total in zip(spans, totals)}
 
 
+def _shifted(name: str, origin: Mapping[str, float]) -> str:
+    return quoted(name) + (f" - {double_literal(origin[name])}" if name in origin else "")
+
+
+def _products(
+    groups: DataFrame,
+    dense: Sequence[str],
+    origin: Mapping[str, float],
+    size: str,
+    scatter: Mapping[tuple[str, str], str],
+) -> DataFrame:
+    """Partial sums of products, with the variables numbered as the constant, the `dense` columns, the indicators."""
+    number = {name: at for at, name in enumerate(dense, TARGET)}
+    pairs = [tuple(sorted((number[a], number[b]))) for a, b in scatter]
+    shifted = (_shifted(name, origin) for name in dense)
+    columns = groups.selectExpr(
+        f"CAST({'segment' if 'segment' in groups.columns else 0} AS INT) AS _segment",
+        f"CAST({size} AS DOUBLE) AS _size",
+        "indicators",
+        *(f"{value} AS _x{at}" for at, value in enumerate([*shifted, *scatter.values()])),
+    )
+    kernel = partial(kernels.sum_products, n_dense=len(dense), extra_pairs=pairs)
+    return columns.mapInArrow(kernel, kernels.PRODUCTS_SCHEMA)
+
+
+def _unjoined_products(parts: Unjoined, layout: Layout, origin: Mapping[str, float]) -> DataFrame:
+    """The sums of products over the labelled rows, without joining any of them to its dwelling.
+
+    A dwelling's features are the same in all its rows, so they only need to meet the sums of those rows' own.
+    """
+    rows, dense, first = labelled(parts.rows), (LABEL, *layout.numeric), first_indicator(layout)
+    shared = {name: at for at, name in enumerate(dense, TARGET) if name in parts.dwellings.table.columns}
+    own = {name: at for at, name in enumerate(dense, TARGET) if name not in shared}
+    own_numbers = ", ".join(map(str, [CONSTANT, *own.values()]))
+    renumbered = (f"coalesce(get(array({own_numbers}), {at}), {at} + {len(shared)}) AS {at}" for at in "ij")
+    within_rows = _products(rows.withColumnRenamed("_own", "indicators"), list(own), origin, "1", {})
+
+    pair = [F.col(f"_dwelling.{name}").alias(name) for name in ROOM]
+    means = (F.expr(f"avg({_shifted(name, origin)}) AS _mean{at}") for name, at in own.items())
+    averaged = with_dwelling_key(rows.groupBy(*pair).agg(F.count("*").alias("_rows"), *means))
+    averaged = averaged.selectExpr("_dwelling", "_rows", *(f"_mean{at} AS {quoted(name)}" for name, at in own.items()))
+    shared_origin = {name: value for name, value in origin.items() if name in shared}
+    with_numbers = _products(parts.dwellings.attach(averaged), dense, shared_origin, "_rows", {})
+
+    # For a plain explode Spark would add a filter that encodes every row again.
+    counts = rows.select(*pair, F.explode_outer("_own").alias("_level")).dropna(subset="_level")
+    counts = counts.groupBy(*ROOM, "_level").count()
+    counts = with_dwelling_key(counts).selectExpr("_dwelling", f"_level + {first} AS _i", "double(count) AS _rows")
+    counts = parts.dwellings.attach(counts)
+    levels = counts.select("_i", "_rows", F.explode("indicators").alias("_level"))
+    with_levels = levels.groupBy("_i", (F.col("_level") + first).alias("_j")).agg(F.sum("_rows").alias("total"))
+    if shared:
+        sums = ", ".join(f"{at}, sum(_rows * ({_shifted(name, origin)}))" for name, at in shared.items())
+        per_level = counts.groupBy("_i").agg(F.expr(f"map({sums}) AS totals"))
+        with_levels = with_levels.union(per_level.select("_i", F.explode("totals")))
+    return (
+        within_rows.selectExpr("segment", *renumbered, "total")
+        .unionByName(with_numbers.where(f"i NOT IN ({own_numbers}) OR j NOT IN ({own_numbers})"))
+        .union(with_levels.where("total <> 0").selectExpr("0", "least(_i, _j)", "greatest(_i, _j)", "total"))
+    )
+
+
 def _solve_scaled(matrix: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, float]:
     """Solve after scaling to a unit diagonal, as ids and 0/1 flags differ by many orders of magnitude."""
     if not target.any():
