@@ -12,6 +12,7 @@ from wattloom.catalog import jobs
 from wattloom.features.encoded import CALENDAR
 from wattloom.features.physics import open_physics_inputs
 from wattloom.models.equations import NormalEquations
+from wattloom.operators import fill
 from wattloom.operators.lookup import Lookup
 from wattloom.plans.preparation.features import encoded_features
 from wattloom.schemas import DATASETS, TIME
@@ -99,3 +100,15 @@ def test_a_fit_on_encoded_features_joins_no_reading_to_its_dwelling(spark, built
             assert found.n_rows == expected.n_rows > 0
             assert found.means == pytest.approx(expected.means, rel=1e-9)
             assert found.scatter == pytest.approx(expected.scatter, rel=1e-9, abs=1e-6)
+
+
+@pytest.mark.parametrize(("limit", "most"), [("100000", 400), ("0", 3000)])
+def test_carrying_forward_sorts_only_gaps_and_the_values_they_may_take(spark, monkeypatch, limit, most):
+    windowed, within = [], fill._within
+    monkeypatch.setattr(fill, "_within", lambda rows, *others: windowed.append(rows) or within(rows, *others))
+    positions = spark.range(-1500, 1500).selectExpr("3 * id AS at", "id AS payload")
+    rows = positions.selectExpr("*", "IF(pmod(payload, 100) IN (7, 8), NULL, payload) AS value")
+    expected = positions.selectExpr("*", "payload - decode(pmod(payload, 100), 7, 1, 8, 2, 0) AS value")
+    with settings(spark, {SMALL_TABLE_BYTES.key: limit}):
+        assert_same(fill.carry_forward(rows, ["value"], "at"), expected)
+    assert windowed[0].count() <= most and windowed[0].where("payload IS NOT NULL").count() == 60
