@@ -12,6 +12,7 @@ from wattloom.catalog import jobs
 from wattloom.features.encoded import CALENDAR
 from wattloom.features.physics import open_physics_inputs
 from wattloom.models.equations import NormalEquations
+from wattloom.models.meter_sums import MeterSums
 from wattloom.operators import fill
 from wattloom.operators.lookup import Lookup
 from wattloom.plans.preparation.features import encoded_features
@@ -112,3 +113,16 @@ def test_carrying_forward_sorts_only_gaps_and_the_values_they_may_take(spark, mo
     with settings(spark, {SMALL_TABLE_BYTES.key: limit}):
         assert_same(fill.carry_forward(rows, ["value"], "at"), expected)
     assert windowed[0].count() <= most and windowed[0].where("payload IS NOT NULL").count() == 60
+
+
+def test_with_many_rooms_the_gram_matrix_joins_one_row_of_products_per_meter(spark, crowded, monkeypatch):
+    expected = jobs()["gram_matrix"](spark, crowded.path).toArrow()
+    sizes, equations = [], MeterSums.equations
+    monkeypatch.setattr(MeterSums, "equations", lambda sums: sizes.append(sums.sums.count()) or equations(sums))
+    with settings(spark, ONE_TOWN):
+        assert_same(jobs()["gram_matrix"](spark, crowded.path), expected)
+    assert sizes == [4]
+
+
+def test_the_gram_matrix_leaves_the_city_unshuffled(moved_by):
+    assert moved_by("gram_matrix") == N_VILLAGE_READINGS

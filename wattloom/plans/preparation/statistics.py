@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from wattloom.features.physics import Line, PhysicsRecipe, open_physics_inputs
 from wattloom.functions.sql_text import double_literal, quoted, text_literal
 from wattloom.models.equations import NormalEquations
-from wattloom.models.meter_sums import MeterSums, labelled_signals, signal_names, typical_ids, varying_lines
+from wattloom.models.meter_sums import MeterSums, added_up, labelled_signals, signal_names, typical_ids, varying_lines
 from wattloom.operators.columns import replace_columns
 from wattloom.operators.enrich import undeclared
 from wattloom.schemas import LABEL, METER, ROOM
 from wattloom.session import together
-from wattloom.sources.staging import stage_with
+from wattloom.sources.staging import stage, stage_with
 
 _PER_SIGNAL = {
     "mean": "avg({0})",
@@ -88,7 +88,8 @@ def gram_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sum the products of each pair of features, intercept and label that are ever non-zero together.
 
     Ridge can be solved from these sums for any penalty without reading the rows again. Readings are summed per
-    meter and per set of varying features that are 0, so within a group a variable is always 0 or never.
+    meter and per set of varying features that are 0, so within a group a variable is always 0 or never. That
+    only tells which pairs are listed; with many rooms, the sums behind the products are added up per meter first.
     """
     readings, side = open_physics_inputs(spark, input_dir)
     lines = varying_lines(undeclared(readings).columns)
@@ -101,7 +102,8 @@ def gram_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     for at, (name, line) in enumerate(lines.items(), 1):
         flags[name] = f"double(substring(pattern, {at}, 1) = '1' AND {line.slope} <> 0)"
     nonzero = replace_columns(sums.mean_rows(), flags)
-    products, overlaps = together(spark, sums.equations, lambda: NormalEquations.of_groups(nonzero, layout, {}))
+    meters = sums if side.rooms.is_broadcast else replace(sums, sums=stage(added_up(sums.sums.drop("pattern"))).table)
+    products, overlaps = together(spark, meters.equations, lambda: NormalEquations.of_groups(nonzero, layout, {}))
 
     dense = ("intercept", LABEL, *layout.numeric)
     listed = ", ".join(map(text_literal, dense))
