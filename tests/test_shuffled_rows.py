@@ -6,7 +6,7 @@ import pytest
 
 from tests.support.compare import assert_same
 from tests.support.folders import write_tables
-from tests.support.limits import settings
+from tests.support.limits import MIDDLING, settings
 from tests.support.plans import rows_shuffled
 from wattloom.catalog import jobs
 from wattloom.features.encoded import CALENDAR
@@ -126,3 +126,9 @@ def test_with_many_rooms_the_gram_matrix_joins_one_row_of_products_per_meter(spa
 
 def test_the_gram_matrix_leaves_the_city_unshuffled(moved_by):
     assert moved_by("gram_matrix") == N_VILLAGE_READINGS
+
+
+def test_rooms_without_readings_cause_no_shuffle_of_the_statistics_per_meter(spark, crowded, shuffle_joins):
+    with settings(spark, MIDDLING):
+        assert_same(jobs()["feature_statistics"](spark, crowded.path), crowded.table("feature_statistics"))
+    assert not any("temperature_mean" in rows.columns for _, rows in shuffle_joins)
