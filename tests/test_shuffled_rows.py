@@ -7,7 +7,7 @@ import pytest
 from tests.support.compare import assert_same
 from tests.support.folders import write_tables
 from tests.support.limits import MIDDLING, settings
-from tests.support.plans import rows_shuffled
+from tests.support.plans import rows_shuffled, shuffled_columns
 from wattloom.catalog import jobs
 from wattloom.features.encoded import CALENDAR
 from wattloom.features.physics import open_physics_inputs
@@ -132,3 +132,12 @@ def test_rooms_without_readings_cause_no_shuffle_of_the_statistics_per_meter(spa
     with settings(spark, MIDDLING):
         assert_same(jobs()["feature_statistics"](spark, crowded.path), crowded.table("feature_statistics"))
     assert not any("temperature_mean" in rows.columns for _, rows in shuffle_joins)
+
+
+def test_a_shuffled_request_carries_its_meter_only_once(spark, towns):
+    expected = jobs()["consumption_model"](spark, towns.path).toArrow()
+    with settings(spark, ONE_TOWN):
+        scored = jobs()["consumption_model"](spark, towns.path)
+        (carried,) = (names for names in shuffled_columns(scored) if "roomid" in names)
+        assert len(carried - {TIME, "location", "weather_hour", "_spell", "_salt"}) <= len(scored.columns) - 1
+        assert_same(scored, expected, atol=1e-6)

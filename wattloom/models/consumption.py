@@ -20,7 +20,7 @@ from wattloom.operators.enrich import SideTables, undeclared
 from wattloom.operators.readings import with_parsed_time
 from wattloom.operators.side_store import SideStore
 from wattloom.operators.weather import MEASURES
-from wattloom.schemas import LABEL, PREDICTED, REQUEST_SCHEMA
+from wattloom.schemas import LABEL, METER, PREDICTED, REQUEST_SCHEMA
 from wattloom.sources.csv_files import name_by_position
 from wattloom.sources.files import Files
 from wattloom.sources.inputs import missing_inputs, read_inputs
@@ -97,7 +97,8 @@ class ConsumptionModel:
         known = {*REQUEST_SCHEMA.names, *(self.regressor.layout.names if self.regressor.layout else ())}
         if len(rows.columns) == len(REQUEST_SCHEMA) and known.isdisjoint(rows.columns):
             rows = name_by_position(rows)
-        rows, originals = with_copies(rows.drop(PREDICTED))
+        is_linear = self.recipe is not None and self._works_from_sums(self.recipe.layout.numeric)
+        rows, originals = with_copies(rows.drop(PREDICTED), METER if is_linear else ())
         return self._scored(rows, keep).selectExpr(*originals, *keep, PREDICTED)
 
     def _works_from_sums(self, numeric: Sequence[str]) -> bool:
