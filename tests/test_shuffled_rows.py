@@ -141,3 +141,7 @@ def test_a_shuffled_request_carries_its_meter_only_once(spark, towns):
         (carried,) = (names for names in shuffled_columns(scored) if "roomid" in names)
         assert len(carried - {TIME, "location", "weather_hour", "_spell", "_salt"}) <= len(scored.columns) - 1
         assert_same(scored, expected, atol=1e-6)
+
+
+def test_validating_on_unseen_homes_leaves_the_city_unshuffled(moved_by):
+    assert moved_by("validate_on_unseen_homes") == 2 * N_VILLAGE_READINGS
