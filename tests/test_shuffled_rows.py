@@ -145,3 +145,7 @@ def test_a_shuffled_request_carries_its_meter_only_once(spark, towns):
 
 def test_validating_on_unseen_homes_leaves_the_city_unshuffled(moved_by):
     assert moved_by("validate_on_unseen_homes") == 2 * N_VILLAGE_READINGS
+
+
+def test_explaining_forecasts_leaves_the_city_unshuffled(moved_by):
+    assert moved_by("explain_forecasts") == N_VILLAGE_READINGS + 3
