@@ -149,3 +149,7 @@ def test_validating_on_unseen_homes_leaves_the_city_unshuffled(moved_by):
 
 def test_explaining_forecasts_leaves_the_city_unshuffled(moved_by):
     assert moved_by("explain_forecasts") == N_VILLAGE_READINGS + 3
+
+
+def test_scoring_request_files_leaves_the_city_unshuffled(moved_by):
+    assert moved_by("score_headerless_files") == N_VILLAGE_READINGS + 3
