@@ -153,3 +153,7 @@ def test_explaining_forecasts_leaves_the_city_unshuffled(moved_by):
 
 def test_scoring_request_files_leaves_the_city_unshuffled(moved_by):
     assert moved_by("score_headerless_files") == N_VILLAGE_READINGS + 3
+
+
+def test_forecasting_the_demand_of_locations_leaves_the_city_unshuffled(moved_by):
+    assert moved_by("location_demand_forecast") == N_VILLAGE_READINGS + 3
