@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same
 from tests.support.folders import write_tables
@@ -10,14 +11,15 @@ from tests.support.limits import MIDDLING, settings
 from tests.support.plans import rows_shuffled, shuffled_columns
 from wattloom.catalog import jobs
 from wattloom.features.encoded import CALENDAR
-from wattloom.features.physics import open_physics_inputs
+from wattloom.features.physics import SIDE_INPUTS, open_physics_inputs, physics_side_tables
 from wattloom.models.equations import NormalEquations
-from wattloom.models.meter_sums import MeterSums
+from wattloom.models.meter_sums import MeterSums, meter_totals
 from wattloom.operators import fill
 from wattloom.operators.lookup import Lookup
 from wattloom.plans.preparation.features import encoded_features
-from wattloom.schemas import DATASETS, TIME
+from wattloom.schemas import DATASETS, LABEL, TIME
 from wattloom.session import SMALL_TABLE_BYTES
+from wattloom.sources.inputs import read_inputs
 
 # The packed weather of one location of `towns` is under this limit, but not that of two.
 ONE_TOWN = {SMALL_TABLE_BYTES.key: "15000", "spark.sql.shuffle.partitions": "2"}
@@ -157,3 +159,24 @@ def test_scoring_request_files_leaves_the_city_unshuffled(moved_by):
 
 def test_forecasting_the_demand_of_locations_leaves_the_city_unshuffled(moved_by):
     assert moved_by("location_demand_forecast") == N_VILLAGE_READINGS + 3
+
+
+@pytest.mark.parametrize("is_scattered", [True, False])
+@pytest.mark.parametrize("limit", ["15000", "60000"])
+def test_readings_are_brought_together_for_their_sums_only_if_scattered(spark, towns, limit, is_scattered):
+    n_rooms, n_hours = 2000, 20
+    room, hour = f"id % {n_rooms}", f"id DIV {n_rooms}"
+    if not is_scattered:
+        room, hour = f"id DIV {n_hours}", f"id % {n_hours}"
+    time = f"string(timestampadd(HOUR, {hour}, TIMESTAMP_NTZ '2021-03-02')) AS {TIME}"
+    columns = "id AS row_id", time, "0L AS homeid", f"{room} AS roomid", "'cooker' AS type", f"id % 37D AS {LABEL}"
+    readings = spark.range(0, n_rooms * n_hours, 1, n_hours).selectExpr(*columns)
+    tables = read_inputs(spark, towns.path, *SIDE_INPUTS)
+    rooms = tables["rooms"].where("roomid = 0").withColumn("roomid", F.expr(f"explode(sequence(0L, {n_rooms}L))"))
+    side = physics_side_tables(tables | {"rooms": rooms})
+    expected = meter_totals(readings, side).toArrow()
+    with settings(spark, ONE_TOWN | {SMALL_TABLE_BYTES.key: limit}):
+        totals = meter_totals(readings, side)
+        assert rows_shuffled(totals, "sum") <= 4 * n_rooms
+        assert rows_shuffled(totals, LABEL) == is_scattered * n_rooms * n_hours
+        assert_same(totals, expected)

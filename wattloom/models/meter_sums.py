@@ -48,7 +48,7 @@ def typical_ids() -> dict[str, Column]:
 
 def labelled_signals(readings: DataFrame, side: SideTables) -> DataFrame:
     """Readings with a finite label, their parsed time and their signals, ready to be summed per meter."""
-    rows = side.near_room_mates(side.with_weather(labelled(readings))).withColumns(signals())
+    rows = side.with_weather_near_room_mates(labelled(readings)).withColumns(signals())
     return with_own_signals(rows, undeclared(readings).columns)
 
 
