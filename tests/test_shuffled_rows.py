@@ -18,7 +18,7 @@ from wattloom.operators import fill
 from wattloom.operators.lookup import Lookup
 from wattloom.plans.preparation.features import encoded_features
 from wattloom.schemas import DATASETS, LABEL, TIME
-from wattloom.session import SMALL_TABLE_BYTES
+from wattloom.session import DIRECT_WIDTH, SMALL_TABLE_BYTES
 from wattloom.sources.inputs import read_inputs
 
 # The packed weather of one location of `towns` is under this limit, but not that of two.
@@ -180,3 +180,23 @@ def test_readings_are_brought_together_for_their_sums_only_if_scattered(spark, t
         assert rows_shuffled(totals, "sum") <= 4 * n_rooms
         assert rows_shuffled(totals, LABEL) == is_scattered * n_rooms * n_hours
         assert_same(totals, expected)
+
+
+@pytest.mark.parametrize("width", ["2048", "2"])
+def test_explained_requests_are_not_shuffled_for_parts_that_are_zero(spark, tmp_path, shuffle_joins, width):
+    times, n_rooms = [str(datetime(2021, 3, 1, hour)) for hour in range(24)], 400
+    meters = [(room % 3, room, "cooker") for room in range(n_rooms + 1)]
+    rooms = [{"roomid": room, "homeid": room % 3, "floorarea": 50 + room % 41} for room in range(n_rooms)]
+    tables = {
+        "weather": [(at, time, "here", "temperature", str(at * at % 97)) for at, time in enumerate(times)],
+        "homes": [{"homeid": home, "location": "here", "hometype": f"kind {home}"} for home in range(2)],
+        "rooms": [room | {"type": f"use {at % 5}"} for at, room in enumerate(rooms)],
+        "readings": [(at, times[at % 24], *meter, float(at % 37)) for at, meter in enumerate(meters)],
+        "scoring_rows": [(at, times[at % 23], *meter, None) for at, meter in enumerate(meters)],
+    }
+    folder = write_tables(tmp_path, dict.fromkeys(DATASETS, []) | tables)
+    with settings(spark, MIDDLING | {DIRECT_WIDTH.key: width}):
+        explained = jobs()["explain_forecasts"](spark, folder.path).toArrow()
+    assert not any(TIME in rows.columns for _, rows in shuffle_joins)
+    assert_same(explained, jobs()["explain_forecasts"](spark, folder.path), atol=1e-4)
+    assert_same(explained.select(["id", "predicted"]), jobs()["physics_forecast"](spark, folder.path), atol=1e-4)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,8 @@ from wattloom.features.physics import (
 )
 from wattloom.features.side import SideFeatures
 from wattloom.functions.numbers import at_least_zero
-from wattloom.functions.sql_text import double_array, finite_double, quoted
+from wattloom.functions.sql_text import double_array, double_literal, finite_double, quoted
+from wattloom.models.variables import in_spans
 from wattloom.models.weights import LinearWeights
 from wattloom.operators.enrich import SideTables, joined_per_dwelling
 from wattloom.operators.lookup import Lookup, Sizes
@@ -76,23 +78,37 @@ class PhysicsScorer:
         weights = np.array([self._numeric[name] for name in names]).T
         products = " + ".join(f"w[{at}] * {quoted(name)}" for at, name in enumerate(names))
         table, level_sum = self._levels.summed(features)
-        parts = f"transform({double_array(weights)}, (w, model) -> {products} + {level_sum}) AS {column}"
-        kept = (name for name in table.columns if name in keep)
-        narrow = table.selectExpr(*features.lookup.keys, *kept, factor, parts)
-        lookup = features.lookup.derive(narrow, **{column: 16 + 9 * len(self.models)})
+        parts = f"transform({double_array(weights)}, (w, model) -> {products} + {level_sum})"
         absent = weights @ [features.defaults[name] for name in names] + self._levels.total(features.null_indicators)
-        return _Parts(lookup, {column: F.expr(double_array(absent)), factor: F.lit(features.defaults[factor])})
+        if (sole := self._sole_user(features, weights)) is None:
+            joined, n_bytes = f"coalesce({column}, {double_array(absent)})", 16 + 9 * len(self.models)
+        else:
+            # The other parts are 0. Joining one plain number lets far more homes or rooms fit a broadcast.
+            found = f"coalesce({column}, {double_literal(absent[sole])})"
+            listed = ", ".join(found if model == sole else "0D" for model in range(len(self.models)))
+            parts, joined, n_bytes = f"{parts}[{sole}]", f"array({listed})", 0
+        kept = (name for name in table.columns if name in keep)
+        narrow = table.selectExpr(*features.lookup.keys, *kept, factor, f"{parts} AS {column}")
+        finished = {column: F.expr(joined), factor: F.coalesce(factor, F.lit(features.defaults[factor]))}
+        return _Parts(features.lookup.derive(narrow, **{column: n_bytes}), finished)
+
+    def _sole_user(self, features: SideFeatures, weights: np.ndarray) -> int | None:
+        """The number of a model besides which none weighs these features, given each model's numeric `weights`."""
+        uses = weights.any(axis=1)
+        spans = [span for span in self.recipe.layout.vocabulary.spans.values() if span[-1] in features.null_indicators]
+        if spans and len(self.models) > 1 and uses.sum() <= 1:
+            uses |= self._levels.any_within(spans)
+        return int(uses.argmax()) if uses.sum() <= 1 else None
 
 
 class _Parts(NamedTuple):
-    """What the homes or the rooms add to the estimates, and the `defaults` for rows without a match."""
+    """What the homes or the rooms add to the estimates, and its `finished` columns, also for rows without a match."""
 
     lookup: Lookup
-    defaults: dict[str, Column]
+    finished: dict[str, Column]
 
     def attach(self, rows: DataFrame, sizes: Sizes | None = None) -> DataFrame:
-        filled = {name: F.coalesce(name, default) for name, default in self.defaults.items()}
-        return self.lookup.attach(rows, sizes=sizes).withColumns(filled)
+        return self.lookup.attach(rows, sizes=sizes).withColumns(self.finished)
 
 
 class _LevelArrays:
@@ -104,6 +120,10 @@ class _LevelArrays:
     def total(self, positions: list[int]) -> np.ndarray:
         return self.weights[:, positions].sum(axis=1)
 
+    def any_within(self, spans: list[range]) -> np.ndarray:
+        """For each model, whether it gives weight to any of these positions."""
+        return self.weights[:, list(chain(*spans))].any(axis=1)
+
     def summed(self, features: SideFeatures) -> tuple[DataFrame, str]:
         """The side table, and SQL for the summed weight of a row's indicators under the numbered `model`."""
         weight = f"{double_array(self.weights)}[model][at]"
@@ -123,6 +143,11 @@ class _LevelTable:
         found = self.lookup.table.where(F.col("position").isin(positions)).collect()
         return np.array([sum(row["weights"].get(model, 0.0) for row in found) for model in range(self.n_models)])
 
+    def any_within(self, spans: list[range]) -> np.ndarray:
+        weights = self.lookup.table.where(in_spans("position", spans)).select(F.explode("weights"))
+        (users,) = weights.where("value <> 0").agg(F.collect_set("key")).first()
+        return np.isin(range(self.n_models), users)
+
     def summed(self, features: SideFeatures) -> tuple[DataFrame, str]:
         table, slots = features.lookup.table, range(len(features.null_indicators))
         for slot in slots:
