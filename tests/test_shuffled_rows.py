@@ -14,7 +14,7 @@ from wattloom.features.encoded import CALENDAR
 from wattloom.features.physics import SIDE_INPUTS, open_physics_inputs, physics_side_tables
 from wattloom.models.equations import NormalEquations
 from wattloom.models.meter_sums import MeterSums, meter_totals
-from wattloom.operators import fill
+from wattloom.operators import fill, weather_spells
 from wattloom.operators.lookup import Lookup
 from wattloom.plans.preparation.features import encoded_features
 from wattloom.schemas import DATASETS, LABEL, TIME
@@ -200,3 +200,16 @@ def test_explained_requests_are_not_shuffled_for_parts_that_are_zero(spark, tmp_
     assert not any(TIME in rows.columns for _, rows in shuffle_joins)
     assert_same(explained, jobs()["explain_forecasts"](spark, folder.path), atol=1e-4)
     assert_same(explained.select(["id", "predicted"]), jobs()["physics_forecast"](spark, folder.path), atol=1e-4)
+
+
+@pytest.mark.parametrize("limit", ["45000", "15000", "0"])
+def test_the_batches_of_a_stream_share_one_packing_of_the_weather(spark, towns, monkeypatch, limit):
+    readings, side = open_physics_inputs(spark, towns.path)
+    batches = [readings.where(f"row_id DIV 100 % 3 = {batch}") for batch in range(4)]
+    expected = [side.with_weather(batch).toArrow() for batch in batches]
+    packed, encoded = [], weather_spells._encoded
+    monkeypatch.setattr(weather_spells, "_encoded", lambda values, kind: packed.append(values) or encoded(values, kind))
+    with settings(spark, ONE_TOWN | {SMALL_TABLE_BYTES.key: limit}):
+        for batch, rows in zip(batches, expected):
+            assert_same(side.needed_by(batch).with_weather(batch), rows)
+    assert packed.count("_rows.temperature") == 1
