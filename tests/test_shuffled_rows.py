@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same
 from tests.support.folders import write_tables
 from tests.support.limits import MIDDLING, settings
-from tests.support.plans import rows_shuffled, shuffled_columns
+from tests.support.plans import rows_scanned, rows_shuffled, shuffled_columns
 from wattloom.catalog import jobs
 from wattloom.features.encoded import CALENDAR
 from wattloom.features.physics import SIDE_INPUTS, open_physics_inputs, physics_side_tables
@@ -16,6 +16,7 @@ from wattloom.models.equations import NormalEquations
 from wattloom.models.meter_sums import MeterSums, meter_totals
 from wattloom.operators import fill, weather_spells
 from wattloom.operators.lookup import Lookup
+from wattloom.operators.readings import labelled
 from wattloom.plans.preparation.features import encoded_features
 from wattloom.schemas import DATASETS, LABEL, TIME
 from wattloom.session import DIRECT_WIDTH, SMALL_TABLE_BYTES
@@ -213,3 +214,17 @@ def test_the_batches_of_a_stream_share_one_packing_of_the_weather(spark, towns,
         for batch, rows in zip(batches, expected):
             assert_same(side.needed_by(batch).with_weather(batch), rows)
     assert packed.count("_rows.temperature") == 1
+
+
+def test_one_pass_gives_the_sums_and_the_uses_of_each_meter(spark, built):
+    readings, side = open_physics_inputs(spark, built.path)
+    totals = meter_totals(readings, side)
+    assert len(shuffled_columns(totals)) == 1 and rows_scanned(totals) == readings.count()
+    assert tuple(totals.agg(F.sum("n"), F.sum("n_train")).first()) == (labelled(readings).count(), readings.count())
+
+
+def test_training_for_request_files_does_not_count_many_rooms_apart(spark, built, monkeypatch):
+    expected = jobs()["score_headerless_files"](spark, built.path).toArrow()
+    monkeypatch.delattr("wattloom.models.meter_sums.count_uses")
+    with settings(spark, ONE_TOWN | {SMALL_TABLE_BYTES.key: "1000"}):
+        assert_same(jobs()["score_headerless_files"](spark, built.path), expected, atol=1e-6)

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.features.physics import VARYING, Line, PhysicsRecipe, own_lines, signals, with_own_signals
-from wattloom.features.vocabulary import count_uses
+from wattloom.features.vocabulary import count_uses, use_counts
+from wattloom.functions.numbers import is_finite
 from wattloom.functions.sql_text import double_literal, quoted
 from wattloom.models.equations import NormalEquations
 from wattloom.models.variables import CONSTANT, FIRST_FEATURE, first_indicator
@@ -48,7 +49,11 @@ def typical_ids() -> dict[str, Column]:
 
 def labelled_signals(readings: DataFrame, side: SideTables) -> DataFrame:
     """Readings with a finite label, their parsed time and their signals, ready to be summed per meter."""
-    rows = side.with_weather_near_room_mates(labelled(readings)).withColumns(signals())
+    return _with_signals(labelled(readings), side)
+
+
+def _with_signals(readings: DataFrame, side: SideTables) -> DataFrame:
+    rows = side.with_weather_near_room_mates(readings).withColumns(signals())
     return with_own_signals(rows, undeclared(readings).columns)
 
 
@@ -62,10 +67,15 @@ def signal_names(own: Sequence[str]) -> list[str]:
 
 
 def meter_totals(readings: DataFrame, side: SideTables) -> DataFrame:
-    """Per meter, all that a fit needs of some raw readings. The totals of several batches can be `added_up`."""
-    totals = product_sums(signal_names(undeclared(readings).columns))
-    sums = labelled_signals(readings, side).groupBy(*METER).agg(*totals)
-    return added_up(sums.unionByName(count_uses(readings, *METER), allowMissingColumns=True))
+    """Per meter, all that a fit needs of some raw readings. The totals of several batches can be `added_up`.
+
+    A reading without a finite label counts as a use of its meter, but adds neither to `n` nor to any sum.
+    """
+    names, has_label = signal_names(undeclared(readings).columns), is_finite(LABEL)
+    masked = {name: F.when(has_label, F.col(name)).otherwise(0.0) for name in names}
+    rows = _with_signals(readings, side).withColumns({"_has_label": has_label, **masked})
+    _, *sums = product_sums(names)
+    return rows.groupBy(*METER).agg(F.count_if("_has_label").alias("n"), *sums, *use_counts(readings))
 
 
 def added_up(totals: DataFrame) -> DataFrame:
@@ -101,6 +111,9 @@ class MeterSums:
         """
         readings = readings.drop(*(name for name in undeclared(readings).columns if only and name not in only))
         own = undeclared(readings).columns
+        if segment is None and only is None and when is None and not side.rooms.is_small:
+            # Counting the uses of many rooms in a pass of their own costs more than waiting for the sums.
+            return cls.of_totals(meter_totals(readings, side), side, own)
         chosen = readings if when is None else with_parsed_time(readings).where(when)
 
         def summed() -> tuple[Staged, dict]:
