@@ -228,3 +228,17 @@ def test_training_for_request_files_does_not_count_many_rooms_apart(spark, built
     monkeypatch.delattr("wattloom.models.meter_sums.count_uses")
     with settings(spark, ONE_TOWN | {SMALL_TABLE_BYTES.key: "1000"}):
         assert_same(jobs()["score_headerless_files"](spark, built.path), expected, atol=1e-6)
+
+
+def test_the_demand_of_locations_shuffles_its_requests_once(spark, built):
+    demand = jobs()["location_demand_forecast"](spark, built.path)
+    assert sum("homeid" in names for names in shuffled_columns(demand)) == 1
+
+
+def test_requests_are_not_shuffled_again_to_find_the_rooms_in_demand(spark, crowded, monkeypatch):
+    expected = jobs()["location_demand_forecast"](spark, crowded.path).toArrow()
+    searched, needed_by = [], Lookup.needed_by
+    monkeypatch.setattr(Lookup, "needed_by", lambda lookup, rows: searched.append(rows) or needed_by(lookup, rows))
+    with settings(spark, MIDDLING):
+        assert_same(jobs()["location_demand_forecast"](spark, crowded.path), expected, atol=1e-6)
+    assert {len(shuffled_columns(rows)) for rows in searched if TIME in rows.columns} == {0}
