@@ -31,6 +31,12 @@ def shuffled_columns(table: DataFrame) -> list[set[str]]:
     return [{column.name() for column in _items(node.output())} for node in _named(table, "Exchange")]
 
 
+def shuffle_partitions(table: DataFrame, column: str) -> list[int]:
+    """Into how many partitions each shuffle of a table's plan deals the rows that have the column."""
+    shuffles = zip(_named(table, "Exchange"), shuffled_columns(table))
+    return [node.numPartitions() for node, names in shuffles if column in names]
+
+
 def rows_shuffled(table: DataFrame, column: str) -> int:
     """How many rows that have the column pass through shuffles when the table is computed."""
     table.collect()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same
 from tests.support.folders import write_tables
 from tests.support.limits import MIDDLING, settings
-from tests.support.plans import rows_scanned, rows_shuffled, shuffled_columns
+from tests.support.plans import rows_scanned, rows_shuffled, shuffle_partitions, shuffled_columns
 from wattloom.catalog import jobs
 from wattloom.features.encoded import CALENDAR
 from wattloom.features.physics import SIDE_INPUTS, open_physics_inputs, physics_side_tables
@@ -19,7 +19,7 @@ from wattloom.operators.lookup import Lookup
 from wattloom.operators.readings import labelled
 from wattloom.plans.preparation.features import encoded_features
 from wattloom.schemas import DATASETS, LABEL, TIME
-from wattloom.session import DIRECT_WIDTH, SMALL_TABLE_BYTES
+from wattloom.session import DIRECT_WIDTH, SMALL_TABLE_BYTES, TASK_ROWS
 from wattloom.sources.inputs import read_inputs
 
 # The packed weather of one location of `towns` is under this limit, but not that of two.
@@ -242,3 +242,19 @@ def test_requests_are_not_shuffled_again_to_find_the_rooms_in_demand(spark, crow
     with settings(spark, MIDDLING):
         assert_same(jobs()["location_demand_forecast"](spark, crowded.path), expected, atol=1e-6)
     assert {len(shuffled_columns(rows)) for rows in searched if TIME in rows.columns} == {0}
+
+
+@pytest.mark.parametrize(("task_rows", "n_tasks"), [("100", 2), ("2", 3), ("1", 6)])
+def test_repeated_requests_are_dropped_in_tasks_of_a_bounded_size(spark, towns, task_rows, n_tasks):
+    expected = jobs()["location_demand_forecast"](spark, towns.path).toArrow()
+    with settings(spark, {TASK_ROWS.key: task_rows, "spark.sql.shuffle.partitions": "2"}):
+        demand = jobs()["location_demand_forecast"](spark, towns.path)
+        assert shuffle_partitions(demand, "roomid") == [n_tasks]
+        assert_same(demand, expected, atol=1e-6)
+
+
+def test_busy_and_quiet_locations_share_the_shuffle_that_drops_repeated_requests(spark, towns):
+    n_requests, n_outside_the_city = 6, 3
+    with settings(spark, ONE_TOWN):
+        demand = jobs()["location_demand_forecast"](spark, towns.path)
+        assert rows_shuffled(demand, "roomid") == n_requests + n_outside_the_city
